@@ -8,6 +8,7 @@ was reported. Repeated lookup rows multiply it. Both effects are part of the fac
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,10 @@ from tantiem.marts import staging
 from tantiem.marts.staging import PROCESS_KEY
 from tantiem.operators.joins import join_skewed
 from tantiem.operators.shape import conform_schema
+from tantiem.session import run_together
 from tantiem.sources import Sources, Years
 from tantiem.sources.schemas import DATE, INT, LONG, MONEY, PERCENT, SHARE, TEXT
+from tantiem.storage import materialize
 
 # Approval codes that mean "reserved"; 3 and 4 are other kinds of stop.
 RESERVING_APPROVALS = (0, 1, 2, 5, 6, 7, 8, 9)
@@ -172,6 +175,12 @@ class FactLookups:
             sources.read("report_works"),
         )
 
+    def materialized(self) -> FactLookups:
+        """The same lookups with their joins computed once, for use by many builds."""
+        steps = [partial(materialize, self.terms, "terms"), partial(materialize, self.usages, "usages")]
+        terms, usages = run_together(self.terms.sparkSession, steps)
+        return FactLookups(terms, self.report_rows, usages)
+
 
 def match_payments(payments: DataFrame, lookups: FactLookups) -> DataFrame:
     """Payment lines with their terms and reported usage, still under the source's names."""

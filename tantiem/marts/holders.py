@@ -13,9 +13,15 @@ from tantiem.operators.versions import keep_latest_version
 from tantiem.sources import Sources
 
 
+def latest_holders(sources: Sources) -> DataFrame:
+    """Each holder's snapshots of its latest run, with the ``member_number`` that they state."""
+    snapshots = sources.read("holder_history", "holder")
+    latest = keep_latest_version(snapshots, "iceipbasekey", "distributionkey")
+    return latest.withColumn("member_number", read_number("localsocietyaffnbr"))
+
+
 def describe_holders(sources: Sources, members: DataFrame) -> DataFrame:
     """The rights-holder dimension, given the rows of ``stg_member``."""
-    snapshots = sources.read("holder_history", "holder")
     name = full_name("ipbfirstname", "ipbname")
     own = {
         "IPBaseKey": F.col("iceipbasekey"),
@@ -23,10 +29,8 @@ def describe_holders(sources: Sources, members: DataFrame) -> DataFrame:
         "IPBaseNameAndKey": label_with_key(name, "iceipbasekey"),
         "IPBDateOfDeath": date_of_death("dateofdeath"),
     }
-    latest = keep_latest_version(snapshots, "iceipbasekey", "distributionkey")
-    numbered = latest.withColumn("member_number", read_number("localsocietyaffnbr"))
     profiles = members.withColumn("member_number", F.col("MdlMedlemsnr"))
-    holders = join_skewed(numbered, profiles, "member_number", "left")
+    holders = join_skewed(latest_holders(sources), profiles, "member_number", "left")
     return holders.withColumns(own).selectExpr(*own, *PROFILE_COLUMNS)
 
 

@@ -66,21 +66,24 @@ PROFILE_COLUMNS = (
 def member_identity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Members' display names, birth dates or organisation numbers, and membership dates."""
     columns = _identity_columns()
-    return _members(Sources(spark, source_dir)).withColumns(columns).selectExpr(*columns)
+    members = authors_and_publishers(Sources(spark, source_dir))
+    return members.withColumns(columns).selectExpr(*columns)
 
 
 def member_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Members' status, closing, gender and payout codes as labels; unknown codes are quoted."""
     sources = Sources(spark, source_dir)
     columns = _status_columns()
-    return _with_reason(_members(sources), sources).withColumns(columns).selectExpr(*columns)
+    members = _with_reason(authors_and_publishers(sources), sources)
+    return members.withColumns(columns).selectExpr(*columns)
 
 
 def member_address(spark: SparkSession, source_dir: str) -> DataFrame:
     """Country, town, postcode, municipality and county of each member's main address."""
     sources = Sources(spark, source_dir)
     columns = _address_columns()
-    return _with_address(_members(sources), sources).withColumns(columns).selectExpr(*columns)
+    members = _with_address(authors_and_publishers(sources), sources)
+    return members.withColumns(columns).selectExpr(*columns)
 
 
 def stg_member(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -90,7 +93,7 @@ def stg_member(spark: SparkSession, source_dir: str) -> DataFrame:
     :func:`repeated_member_numbers` reports them, and the staging load refuses to publish them.
     """
     sources = Sources(spark, source_dir)
-    members = _with_address(_with_reason(_members(sources), sources), sources)
+    members = _with_address(_with_reason(authors_and_publishers(sources), sources), sources)
     columns = {**_identity_columns(), **_status_columns(), **_address_columns()}
     return members.withColumns(columns).selectExpr(*PROFILE_COLUMNS)
 
@@ -100,7 +103,8 @@ def repeated_member_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
     return repeated_keys_with_variants(stg_member(spark, source_dir), ["MdlMedlemsnr"])
 
 
-def _members(sources: Sources) -> DataFrame:
+def authors_and_publishers(sources: Sources) -> DataFrame:
+    """The register's member rows of the types that get a profile."""
     members = sources.read("member_register", "member")
     return members.where(F.col("mdmdty").isin(*PERSON_TYPES, *ORGANISATION_TYPES))
 

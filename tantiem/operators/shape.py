@@ -14,6 +14,11 @@ def project(rows: DataFrame, **columns: str) -> DataFrame:
     return rows.selectExpr(*(f"{source} AS {name}" for name, source in columns.items()))
 
 
+def extend(rows: DataFrame, **columns: str) -> DataFrame:
+    """Keep all columns and add SQL expressions, named as the keywords."""
+    return rows.withColumns({name: F.expr(source) for name, source in columns.items()})
+
+
 def conform_schema(rows: DataFrame, schema: Mapping[str, str]) -> DataFrame:
     """Give rows the names, order and types of ``schema``, with typed nulls for what they lack."""
     present = {name.lower() for name in rows.columns}

@@ -76,7 +76,7 @@ class StoredTable:
     def __init__(self, warehouse: Warehouse, name: str) -> None:
         self.name = name
         self.path = f"{warehouse.root}/{name}"
-        self._spark = warehouse.spark
+        self.spark = warehouse.spark
         self._files = warehouse.files
 
     def version(self) -> int:
@@ -97,7 +97,7 @@ class StoredTable:
         manifest = draft or self._newest()[1]
         if not manifest.schema:
             raise MissingTableError(f"{self.path} has not been loaded")
-        reader = self._spark.read.schema(StructType.fromJson(manifest.schema))
+        reader = self.spark.read.schema(StructType.fromJson(manifest.schema))
         paths = [f"{self.path}/{folder}" for folder in manifest.folders]
         return reader.option("basePath", self.path).parquet(*paths).selectExpr(*_names(manifest))
 
@@ -115,6 +115,10 @@ class StoredTable:
         """Make a draft the whole table."""
         self._commit(self.version() + 1, Manifest(draft.schema, draft.folders, progress or {}))
 
+    def publish_addition(self, draft: Manifest, progress: Progress | None = None) -> None:
+        """Add a draft's rows to those already there."""
+        self._extend(draft, [], progress)
+
     def replace(
         self, rows: DataFrame, partition_by: Sequence[str] = (), progress: Progress | None = None
     ) -> None:
@@ -136,7 +140,7 @@ class StoredTable:
         self, rows: DataFrame, partition_by: Sequence[str] = (), progress: Progress | None = None
     ) -> None:
         """Add rows to those already there."""
-        self._extend(self.draft(rows, partition_by), [], progress)
+        self.publish_addition(self.draft(rows, partition_by), progress)
 
     def unused_folders(self) -> list[str]:
         """Replaced, refused and half-written data folders. Ask while no job is writing."""
