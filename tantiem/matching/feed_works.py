@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tantiem.functions.dates import duration_seconds
 from tantiem.marts.feed import feed_holder_map, feed_reference, feed_work_map
-from tantiem.marts.works import latest_works
 from tantiem.models.evaluation import is_held_out
 from tantiem.operators.aggregates import row_count
 from tantiem.operators.joins import join_skewed
@@ -32,6 +31,7 @@ _CLUES = {
     "holder, role, share, seconds": 2,
     "holder, seconds": 1,
     "holder, role, share, split": 1,
+    "holder, role, share": 0.5,
 }
 
 
@@ -73,19 +73,21 @@ def suggest_feed_work_matches(
 
 
 def _feed_works(sources: Sources) -> DataFrame:
-    """Each feed work with the duration that most of its lines give."""
-    lines = project(
-        sources.read("feed_payments").where("workkey IS NOT NULL"),
-        work="workkey",
-        seconds="nullif(workduration, 0)",
-    )
-    tallies = lines.groupBy("work", "seconds").agg(F.count("seconds").alias("lines"))
-    return tallies.groupBy("work").agg(F.expr("max((lines, seconds)).seconds AS seconds"))
+    lines = sources.read("feed_payments")
+    return _usual_duration(project(lines, work="workkey", seconds="workduration"))
 
 
 def _catalogue_works(sources: Sources) -> DataFrame:
-    seconds = F.nullifzero(duration_seconds("workduration")).cast("bigint")
-    return latest_works(sources).select(F.col("iceworkkey").alias("work"), seconds.alias("seconds"))
+    snapshots = sources.read("work_history", "work")
+    seconds = duration_seconds("workduration").cast("bigint")
+    return _usual_duration(snapshots.select("iceworkkey", seconds).toDF("work", "seconds"))
+
+
+def _usual_duration(rows: DataFrame) -> DataFrame:
+    """Each work with the duration that most of its rows give, 0 counting as none."""
+    stated = project(rows.where("work IS NOT NULL"), work="work", seconds="nullif(seconds, 0)")
+    tallies = stated.groupBy("work", "seconds").agg(F.count("seconds").alias("times"))
+    return tallies.groupBy("work").agg(F.expr("max((times, seconds)).seconds AS seconds"))
 
 
 def _feed_owners(sources: Sources) -> DataFrame:
@@ -114,7 +116,7 @@ def _clues(owners: DataFrame, durations: DataFrame) -> DataFrame:
     clues = [
         F.when(
             F.expr(" AND ".join(f"{part} IS NOT NULL" for part in parts.split(", "))),
-            F.expr(f"struct(xxhash64('{parts}', {parts}) AS clue, {weight} AS weight)"),
+            F.expr(f"struct(xxhash64('{parts}', {parts}) AS clue, {weight}D AS weight)"),
         )
         for parts, weight in _CLUES.items()
     ]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tantiem.functions.money import totals
 from tantiem.marts.codes import MECHANICAL_RIGHT
 from tantiem.models.registry import current_model_folder, new_model_folder, publish_model
-from tantiem.operators.shape import extend, inline_rows
+from tantiem.operators.shape import extend, inline_rows, project
 from tantiem.sources import Sources
 from tantiem.storage import Warehouse, materialize
 
@@ -64,17 +64,20 @@ def load_segment_model(warehouse: Warehouse) -> PipelineModel:
 def segment_holders(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, segments: int = 5
 ) -> DataFrame:
-    """Divide the holders into segments, and store scaling and centres for placing new ones."""
+    """Divide the holders into segments, and store scaling and centres for placing new ones.
+
+    If no two holders differ there is nothing to learn: all get segment 0 and no model is stored.
+    """
     payments = Sources(spark, source_dir).read("payments")
     profiles = materialize(holder_profiles(payments), "holder-profiles")
-    holders = profiles.count()
-    if not holders:
+    if len(project(profiles, **_COORDINATES).distinct().take(2)) < 2:
         return profiles.withColumn("segment", F.lit(0))
     model = fit_segments(profiles, segments)
 
     warehouse = Warehouse(spark, warehouse_dir)
     folder = new_model_folder(warehouse, SEGMENT_MODEL)
     model.save(folder)
+    holders = profiles.count()
     figures = (holders, model.stages[-1].summary.trainingCost / holders)
     quality = inline_rows(spark, [figures], {"holders": "bigint", "squared_distance": "double"})
     publish_model(warehouse, SEGMENT_MODEL, folder, quality)

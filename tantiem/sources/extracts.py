@@ -20,7 +20,6 @@ _YEAR_FOLDER = "load_year="
 _FORMAT = {
     "header": True,
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -28,7 +27,7 @@ _FORMAT = {
 
 def write_extracts(rows: DataFrame, folder: str) -> None:
     """Write rows as extracts into a folder that does not exist yet."""
-    rows.write.options(**_FORMAT).partitionBy("load_year").csv(folder)
+    rows.write.options(**_FORMAT, lineSep="\n").partitionBy("load_year").csv(folder)
 
 
 def extract_years(spark: SparkSession, folder: str) -> list[int]:

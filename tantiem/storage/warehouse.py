@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,9 +39,15 @@ class Manifest:
     """A set of data folders with their schema, and how far the jobs that wrote them had come."""
 
     schema: dict = field(default_factory=dict)
+    partition_by: Sequence[str] = ()
     folders: Sequence[str] = ()
     progress: Progress = field(default_factory=dict)
 
+    @property
+    def columns(self) -> dict[str, object]:
+        """The type of each column, by name."""
+        return {column["name"]: column["type"] for column in self.schema["fields"]}
+
 
 class Warehouse:
     """A folder of stored tables. Without ``root`` it is a new, empty one in scratch space."""
@@ -99,21 +105,22 @@ class StoredTable:
             raise MissingTableError(f"{self.path} has not been loaded")
         reader = self.spark.read.schema(StructType.fromJson(manifest.schema))
         paths = [f"{self.path}/{folder}" for folder in manifest.folders]
-        return reader.option("basePath", self.path).parquet(*paths).selectExpr(*_names(manifest))
+        rows = reader.option("basePath", self.path).parquet(*paths)
+        return rows.selectExpr(*(f"`{name}`" for name in manifest.columns))
 
     def draft(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Manifest:
         """Write rows without publishing them, so that they can be checked first."""
         folder = f"write_id=w{uuid4().hex}"
         path = f"{self.path}/{folder}"
         rows.write.parquet(path, partitionBy=list(partition_by), compression=COMPRESSION)
-        if not partition_by:
-            return Manifest(rows.schema.jsonValue(), [folder])
-        partitions = self._files.names(path, f"{partition_by[0]}=*")
-        return Manifest(rows.schema.jsonValue(), [f"{folder}/{name}" for name in partitions])
+        folders = [folder]
+        if partition_by:
+            folders = [f"{folder}/{name}" for name in self._files.names(path, "*=*")]
+        return Manifest(rows.schema.jsonValue(), list(partition_by), folders)
 
     def publish(self, draft: Manifest, progress: Progress | None = None) -> None:
         """Make a draft the whole table."""
-        self._commit(self.version() + 1, Manifest(draft.schema, draft.folders, progress or {}))
+        self._commit(self.version() + 1, replace(draft, progress=progress or {}))
 
     def publish_addition(self, draft: Manifest, progress: Progress | None = None) -> None:
         """Add a draft's rows to those already there."""
@@ -159,10 +166,10 @@ class StoredTable:
         version, current = self._newest()
         endings = tuple(f"/{partition}" for partition in dropped)
         kept = [folder for folder in current.folders if not folder.endswith(endings)]
-        if kept and _columns(current) != _columns(draft):
-            raise ValueError(f"the new rows' columns differ from those stored in {self.path}")
+        if kept and (current.columns, current.partition_by) != (draft.columns, draft.partition_by):
+            raise ValueError(f"the new rows' columns or folders differ from those of {self.path}")
         marks = {**current.progress, **(progress or {})}
-        self._commit(version + 1, Manifest(draft.schema, [*kept, *draft.folders], marks))
+        self._commit(version + 1, replace(draft, folders=[*kept, *draft.folders], progress=marks))
 
     def _newest(self) -> tuple[int, Manifest]:
         version = self.version()
@@ -175,11 +182,3 @@ class StoredTable:
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/_manifests/{version:08d}.json"
-
-
-def _names(manifest: Manifest) -> list[str]:
-    return [f"`{name}`" for name, _ in _columns(manifest)]
-
-
-def _columns(manifest: Manifest) -> list[tuple[str, object]]:
-    return [(column["name"], column["type"]) for column in manifest.schema["fields"]]

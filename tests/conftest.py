@@ -56,11 +56,6 @@ def empty_sources(tmp_path_factory) -> str:
     return write_sources(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(scope="session", params=["regular", "rough", "empty"])
-def any_sources(request) -> str:
-    return request.getfixturevalue(f"{request.param}_sources")
-
-
 @pytest.fixture
 def sources_of(tmp_path):
     """Write hand-made rows, given per table, to a new source folder and return its path."""

@@ -8,13 +8,17 @@ from collections import Counter
 from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tantiem.sources import SOURCE_TABLES, schemas
+from tantiem.storage import StoredTable
 
 _ARROW_TYPES = {
     schemas.INT: pa.int32(),
@@ -28,6 +32,13 @@ _ARROW_TYPES = {
 }
 
 
+def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A DataFrame of hand-made rows, passed through Arrow so that no Python worker starts."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    named = [dict(zip(arrow_schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, arrow_schema))
+
+
 def source_table(table: str, rows: list[dict]) -> pa.Table:
     """Rows in a table's declared schema. ``load_year`` is 2017 and the rest null unless given."""
     declared = SOURCE_TABLES[table].columns
@@ -83,7 +94,7 @@ def run_sql(statement: str, source_dir: str) -> pa.Table:
 def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
     """Same column names and types, and the same rows in any order. Only doubles may be inexact."""
     actual = result.toArrow()
-    assert _columns(actual) == _columns(expected)
+    assert _columns(actual) == _columns(expected), f"{actual.schema}\n\n{expected.schema}"
     doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     exact = [name for name in actual.column_names if name not in doubles]
     found, wanted = (Counter(_tuples(table.select(exact))) for table in (actual, expected))
@@ -103,6 +114,11 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def data_files(table: StoredTable) -> list[str]:
+    """The local paths of a stored table's Parquet files, in the order of their names."""
+    return sorted(unquote(urlparse(file).path) for file in table.read().inputFiles())
+
+
 def final_plan(result: DataFrame) -> str:
     """Run a result and return the physical plan that adaptive execution ended up with."""
     result.collect()
