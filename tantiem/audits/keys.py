@@ -61,10 +61,8 @@ def audit_orphan_keys(
     star = Star(spark, source_dir, warehouse_dir)
     used = stack(
         [
-            _values_used(star.read(marts.fact_payments), list(_PAYMENT_LINKS), "AmountDistributed"),
-            _values_used(
-                star.read(marts.fact_reservations), list(_RESERVATION_LINKS), "AmountReserved"
-            ),
+            _values_used(star.payments(), list(_PAYMENT_LINKS), "AmountDistributed"),
+            _values_used(star.reservations(), list(_RESERVATION_LINKS), "AmountReserved"),
         ]
     )
     described = {}

@@ -54,7 +54,7 @@ _STREAMS = {
 }
 # What some streams also need from the sources that are at rest.
 _AT_REST = {
-    "payment_fact": lambda *sources: FactLookups.from_sources(*sources).materialized(),
+    "payment_fact": FactLookups.from_sources,
     "reservation_pairs": lambda *sources: materialize(marts.stg_report_process(*sources), "routes"),
 }
 

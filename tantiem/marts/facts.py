@@ -8,7 +8,6 @@ was reported. Repeated lookup rows multiply it. Both effects are part of the fac
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +19,6 @@ from tantiem.marts import staging
 from tantiem.marts.staging import PROCESS_KEY
 from tantiem.operators.joins import join_skewed
 from tantiem.operators.shape import conform_schema
-from tantiem.session import run_together
 from tantiem.sources import Sources, Years
 from tantiem.sources.schemas import DATE, INT, LONG, MONEY, PERCENT, SHARE, TEXT
 from tantiem.storage import materialize
@@ -121,19 +119,20 @@ _DEDUCTION_PARTS = {
 class FactLookups:
     """Everything a source line is joined to, combined beforehand.
 
-    The lines are by far the largest input. Combining the six staging tables first means that
-    they take part in two joins, and so in two shuffles at most, instead of six.
+    The lines are by far the largest input. With the six staging tables combined they take part in
+    two joins instead of six. The terms are written out once, so that Spark decides by their true
+    size whether to broadcast them; its estimate for a join of four tables would never allow it.
 
     Attributes:
         terms: per load year and process, the area, commission, report process and, as a map
             with one entry per type of right, the deduction shares.
         report_rows: country and time of use per report row.
-        usages: the report rows together with their works and durations.
+        report_works: duration per work on a report row.
     """
 
     terms: DataFrame
     report_rows: DataFrame
-    usages: DataFrame
+    report_works: DataFrame
 
     @classmethod
     def combine(
@@ -145,7 +144,7 @@ class FactLookups:
         stg_report_rows: DataFrame,
         stg_report_works: DataFrame,
     ) -> FactLookups:
-        """Combine staging tables. The two report tables must be those of a single load year."""
+        """Combine staging tables. The two report tables must not repeat a row per load year."""
         entry = F.struct("typeofright", F.struct(*_DEDUCTION_PARTS.values()))
         shares = stg_deduction_shares.groupBy(*PROCESS_KEY).agg(
             F.map_from_entries(F.collect_list(entry)).alias("shares_by_right")
@@ -156,17 +155,22 @@ class FactLookups:
             .join(shares, PROCESS_KEY, "left")
         )
         row_key = ["processkey AS ReportProcessKey", "reportkey", "reportrowkey"]
-        rows = stg_report_rows.selectExpr(*row_key, "countryofuse", "dateofuse AS used_at")
-        works = stg_report_works.selectExpr(*row_key, "workkey", "duration")
-        return cls(terms, rows, join_skewed(works, rows, REPORTED_ROW))
+        return cls(
+            materialize(terms, "process-terms"),
+            stg_report_rows.selectExpr(*row_key, "countryofuse", "dateofuse AS used_at"),
+            stg_report_works.selectExpr(*row_key, "workkey", "duration"),
+        )
 
     @classmethod
     def from_sources(
         cls, spark: SparkSession, source_dir: str, years: Years | None = None
     ) -> FactLookups:
-        """The lookups for lines of the given load years, with the reports of all years."""
+        """The lookups for the lines of some load years, or of all.
+
+        Reports of any year can be needed, but only those that the years' processes point at.
+        """
         sources = Sources(spark, source_dir)
-        return cls.combine(
+        lookups = cls.combine(
             staging.stg_completed_process(spark, source_dir, years),
             staging.stg_commission(spark, source_dir, years),
             staging.stg_report_process(spark, source_dir, years),
@@ -174,18 +178,21 @@ class FactLookups:
             sources.read("report_rows"),
             sources.read("report_works"),
         )
-
-    def materialized(self) -> FactLookups:
-        """The same lookups with their joins computed once, for use by many builds."""
-        steps = [partial(materialize, self.terms, "terms"), partial(materialize, self.usages, "usages")]
-        terms, usages = run_together(self.terms.sparkSession, steps)
-        return FactLookups(terms, self.report_rows, usages)
+        if years is None:
+            return lookups
+        in_use = lookups.terms.select("ReportProcessKey")
+        rows, works = (
+            join_skewed(reported, in_use, "ReportProcessKey", "semi")
+            for reported in (lookups.report_rows, lookups.report_works)
+        )
+        return cls(lookups.terms, rows, works)
 
 
 def match_payments(payments: DataFrame, lookups: FactLookups) -> DataFrame:
     """Payment lines with their terms and reported usage, still under the source's names."""
     with_terms = join_skewed(payments, lookups.terms, PROCESS_KEY)
-    return join_skewed(with_terms, lookups.usages, REPORTED_WORK)
+    usages = join_skewed(lookups.report_works, lookups.report_rows, REPORTED_ROW)
+    return join_skewed(with_terms, usages, REPORTED_WORK)
 
 
 def build_payment_fact(payments: DataFrame, lookups: FactLookups) -> DataFrame:

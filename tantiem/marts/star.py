@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tantiem.marts import facts
 from tantiem.sources import Sources
 from tantiem.storage import Warehouse
 
@@ -21,6 +23,22 @@ class Star:
 
     def read(self, build: Build) -> DataFrame:
         """The table that ``build`` makes. A table is stored under the name of its function."""
-        if self._warehouse is None:
-            return build(self.sources.spark, self.sources.folder)
-        return self._warehouse.table(build.__name__).read()
+        if self._warehouse:
+            return self._warehouse.table(build.__name__).read()
+        return build(self.sources.spark, self.sources.folder)
+
+    def payments(self) -> DataFrame:
+        """The payment fact."""
+        if self._warehouse:
+            return self.read(facts.fact_payments)
+        return facts.build_payment_fact(self.sources.read("payments"), self._lookups)
+
+    def reservations(self) -> DataFrame:
+        """The reservation fact."""
+        if self._warehouse:
+            return self.read(facts.fact_reservations)
+        return facts.build_reservation_fact(self.sources.read("reservations"), self._lookups)
+
+    @cached_property
+    def _lookups(self) -> facts.FactLookups:
+        return facts.FactLookups.from_sources(self.sources.spark, self.sources.folder)

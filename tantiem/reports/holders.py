@@ -45,7 +45,7 @@ def holder_statements(
         deductions="DeductAmountTot",
         net="AmountDistributed",
     )
-    payments = star.read(marts.fact_payments).dropna(subset=key)
+    payments = star.payments().dropna(subset=key)
     per_run = payments.groupBy(*key).agg(
         row_count("line_count"), F.count_distinct("IceWorkKey").alias("works"), *amounts
     )
@@ -67,7 +67,7 @@ def holder_year_change(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Each holder's income from its first paid year on, marking who is new, lapsed or back."""
-    payments = Star(spark, source_dir, warehouse_dir).read(marts.fact_payments)
+    payments = Star(spark, source_dir, warehouse_dir).payments()
     paid_years = materialize(yearly_net(payments), "holder-years")
     last_year = paid_years.agg(F.max("load_year")).scalar()
     history = Window.partitionBy(HOLDER).orderBy("load_year")
@@ -106,7 +106,7 @@ def member_earnings_by_region(
     nulls_last = F.struct(*(part for name in _PROFILE for part in (F.isnull(name), name)))
     holders = star.read(marts.dim_rights_holder).withColumnRenamed("IPBaseKey", HOLDER)
     profiles = holders.groupBy(HOLDER).agg(F.min(nulls_last).alias("first"))
-    earners = yearly_net(star.read(marts.fact_payments)).join(
+    earners = yearly_net(star.payments()).join(
         profiles.select(HOLDER, *(f"first.{name}" for name in _PROFILE)), HOLDER, "left"
     )
     group = ["load_year", *_PROFILE]
@@ -128,7 +128,7 @@ def earnings_concentration(
 
     Gives the Gini coefficient, the share of the top percent, and how few holders make up half.
     """
-    payments = Star(spark, source_dir, warehouse_dir).read(marts.fact_payments)
+    payments = Star(spark, source_dir, warehouse_dir).payments()
     ranked = rank_values(yearly_net(payments).where("net > 0"), ["load_year"], "net")
     net, copies = F.col("net"), F.col("copies")
     holders, everything = F.col("group_rows"), F.col("group_sum")
@@ -159,7 +159,7 @@ def payments_to_flagged_holders(
         F.min("IPBDateOfDeath").alias("date_of_death"),
         F.bool_or(holders.MdlStoppadUtbetalning.eqNullSafe(_PAYOUTS_STOPPED)).alias("stopped"),
     )
-    per_run = star.read(marts.fact_payments).where("DistKey IS NOT NULL").groupBy(HOLDER, "DistKey")
+    per_run = star.payments().where("DistKey IS NOT NULL").groupBy(HOLDER, "DistKey")
     paid = per_run.agg(row_count("line_count"), *totals(net="AmountDistributed"))
     flagged = paid.join(flags.where("stopped OR date_of_death IS NOT NULL"), HOLDER)
     return project(

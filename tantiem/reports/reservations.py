@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tantiem import marts
 from tantiem.functions.money import or_zero, total, totals
 from tantiem.marts.runs import run_dates
 from tantiem.marts.star import Star
@@ -27,7 +26,7 @@ def reservation_ageing(
 ) -> DataFrame:
     """The reservations open on a closing date, by area, reason and days since their run."""
     star = Star(spark, source_dir, warehouse_dir)
-    reservations = star.read(marts.fact_reservations)
+    reservations = star.reservations()
     dated = join_skewed(reservations, run_dates(star.sources), "DistKey", "left")
     age = F.datediff(F.lit(closing_date), "run_date")
     was_made = age.isNull() | (age >= 0)
@@ -47,7 +46,7 @@ def reservation_balance(
     A reservation is added in the month of its run and never released before that month.
     """
     star = Star(spark, source_dir, warehouse_dir)
-    reservations = star.read(marts.fact_reservations).where("AmountReserved IS NOT NULL")
+    reservations = star.reservations().where("AmountReserved IS NOT NULL")
     movements = _monthly_movements(join_skewed(reservations, run_dates(star.sources), "DistKey"))
 
     months = Window.partitionBy(AREA).orderBy("month")

@@ -35,7 +35,7 @@ def area_right_rollup(
     subtotal from a null in the data.
     """
     levels = ["load_year", "DistAreaCodeKey", "TypeOfRight"]
-    payments = Star(spark, source_dir, warehouse_dir).read(marts.fact_payments)
+    payments = Star(spark, source_dir, warehouse_dir).payments()
     # A rollup copies its input once per level, so it gets the finest totals and not the fact.
     finest = payments.groupBy(*levels).agg(row_count("line_count"), *totals(**_ROLLUP_AMOUNTS))
     rolled_up = finest.rollup(*levels).agg(
@@ -54,8 +54,8 @@ def event_totals(
     shared = ["DistKey", "DistAreaCodeKey", "CommissionAmount"]
     facts = stack(
         [
-            star.read(marts.fact_payments).select(*shared, "AmountDistributed"),
-            star.read(marts.fact_reservations).select(*shared, "AmountReserved"),
+            star.payments().select(*shared, "AmountDistributed"),
+            star.reservations().select(*shared, "AmountReserved"),
         ]
     )
     per_run = facts.groupBy("DistKey", "DistAreaCodeKey").agg(
@@ -81,7 +81,7 @@ def society_flows(
     """Yearly money from reporting societies to holders' societies, net of the opposite flow."""
     star = Star(spark, source_dir, warehouse_dir)
     ends = {"UsageReportSocietyCode": "from_society", "SocietyCode": "to_society"}
-    payments = star.read(marts.fact_payments).withColumnsRenamed(ends)
+    payments = star.payments().withColumnsRenamed(ends)
     flows = payments.groupBy("load_year", *ends.values()).agg(
         row_count("line_count"), *totals(amount="AmountDistributed")
     )

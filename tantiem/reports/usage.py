@@ -25,7 +25,7 @@ def country_usage_by_quarter(
 
     Every owner's line repeats the plays and duration of its usage, so those count once per usage.
     """
-    payments = Star(spark, source_dir, warehouse_dir).read(marts.fact_payments)
+    payments = Star(spark, source_dir, warehouse_dir).payments()
     group = ["CountryOfUseCode", "quarter_start"]
     usages = (
         payments.withColumn("quarter_start", F.trunc("DateOfUse", "quarter"))
@@ -49,7 +49,7 @@ def production_earnings(
 ) -> DataFrame:
     """What each programme or film earned, in total and per minute of its music."""
     star = Star(spark, source_dir, warehouse_dir)
-    payments = star.read(marts.fact_payments).where("ProductionKey IS NOT NULL")
+    payments = star.payments().where("ProductionKey IS NOT NULL")
     earnings = payments.groupBy("ProductionKey").agg(
         row_count("line_count"),
         F.count_distinct("IceWorkKey").alias("works"),
@@ -76,7 +76,7 @@ def payout_delay(
     """The days from use to run by year and area: mean, exact median and 90th percentile."""
     star = Star(spark, source_dir, warehouse_dir)
     group = ["load_year", "DistAreaCodeKey"]
-    payments = star.read(marts.fact_payments).where("DateOfUse IS NOT NULL")
+    payments = star.payments().where("DateOfUse IS NOT NULL")
     dated = join_skewed(payments, run_dates(star.sources), "DistKey")
     delays = dated.groupBy(*group, F.datediff("run_date", "DateOfUse").alias("days")).agg(
         row_count("copies"), F.sum("AmountDistributed").alias("amount")

@@ -23,7 +23,7 @@ def top_works_by_area(
     """The best-earning works of each year and distribution area, with their latest titles."""
     star = Star(spark, source_dir, warehouse_dir)
     chart = ["load_year", "DistAreaCodeKey"]
-    payments = star.read(marts.fact_payments).where(F.isnotnull(WORK))
+    payments = star.payments().where(F.isnotnull(WORK))
     earnings = payments.groupBy(*chart, WORK).agg(
         *totals(net="AmountDistributed"), F.count_distinct("IceIPBaseKey").alias("holders")
     )
@@ -43,9 +43,9 @@ def work_earnings_all_sources(
     star = Star(spark, source_dir, warehouse_dir)
     paid = [WORK, "IceIPBaseKey", "AmountDistributed"]
     facts = {
-        "main": star.read(marts.fact_payments).select(*paid),
+        "main": star.payments().select(*paid),
         "feed": star.read(marts.fact_feed_payments).select(*paid),
-        "held": star.read(marts.fact_reservations).select(WORK, "AmountReserved", "SettledDate"),
+        "held": star.reservations().select(WORK, "AmountReserved", "SettledDate"),
     }
     in_main, in_feed = F.col("fact") == "main", F.col("fact") == "feed"
     per_holder = (
@@ -75,7 +75,7 @@ def earnings_by_grade_as_of(
     grades = grade_rows(star.sources.read("work_history", "attribute")).select(
         WORK, F.col("distributionkey").alias("DistKey"), scored_grade().alias("grade")
     )
-    per_run = star.read(marts.fact_payments).groupBy(WORK, "DistKey", "load_year")
+    per_run = star.payments().groupBy(WORK, "DistKey", "load_year")
     earnings = per_run.agg(row_count("lines"), *totals(net="AmountDistributed"))
     history = collapse_max(grades, [WORK, "DistKey"])
     return (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tantiem.session import run_together
 from tantiem.sources.schemas import CODE, SOURCE_TABLES, ddl
 
-Years = int | Iterable[int]
+Years = int | Collection[int]
 
 
 class SourceSchemaError(ValueError):

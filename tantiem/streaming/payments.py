@@ -24,8 +24,7 @@ def extend_payment_fact(
 ) -> StreamingQuery:
     """Append arriving payment lines to their years of the stored fact, as the batch load would.
 
-    Lines that yield no fact row go, as delivered, to the table ``unplaced_payments``. Every batch
-    reads ``lookups``, so pass them :meth:`~tantiem.marts.facts.FactLookups.materialized`.
+    Lines that yield no fact row go, as delivered, to the table ``unplaced_payments``.
     """
     fact, unplaced = warehouse.table(PAYMENT_FACT), warehouse.table(UNPLACED_PAYMENTS)
 

@@ -61,7 +61,7 @@ def test_streamed_payments_equal_the_batch_fact(
     first = [payment(), payment(workkey=99, amount=1)]
     second = [payment(), payment(load_year=2013), payment(processkey=None, amount=2)]
     folder = sources_of(**ledger((2013, 2017), payments=first + second))
-    lookups = FactLookups.from_sources(spark, folder).materialized()
+    lookups = FactLookups.from_sources(spark, folder)
 
     streaming.extend_payment_fact(deliver("payments", *first), lookups, warehouse).awaitTermination()
     run_with_a_stop(streaming.extend_payment_fact, deliver("payments", *second), lookups, warehouse)
