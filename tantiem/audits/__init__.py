@@ -1,12 +1,22 @@
 """Checks that show where the sources are damaged and what that does to the money in the facts."""
 
-from tantiem.audits.coverage import catalogue_split_check, feed_match_rates, unpaid_usage
+from tantiem.audits.coverage import catalogue_split_check, unpaid_usage
+from tantiem.audits.feed import feed_match_rates, unmatched_feed_works
 from tantiem.audits.keys import audit_orphan_keys, check_unique_keys
 from tantiem.audits.lines import audit_repeated_payments, audit_share_totals
-from tantiem.audits.reconciliation import reconcile_deductions, reconcile_payment_load
-from tantiem.audits.values import audit_grade_case, audit_unconvertible_values
+from tantiem.audits.reconciliation import (
+    reconcile_deductions,
+    reconcile_payment_load,
+    reconcile_reservation_load,
+)
+from tantiem.audits.values import (
+    audit_commission_conflicts,
+    audit_grade_case,
+    audit_unconvertible_values,
+)
 
 __all__ = [
+    "audit_commission_conflicts",
     "audit_grade_case",
     "audit_orphan_keys",
     "audit_repeated_payments",
@@ -17,5 +27,7 @@ __all__ = [
     "feed_match_rates",
     "reconcile_deductions",
     "reconcile_payment_load",
+    "reconcile_reservation_load",
+    "unmatched_feed_works",
     "unpaid_usage",
 ]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tantiem.functions.money import total, totals
 from tantiem.operators.aggregates import row_count
-from tantiem.operators.shape import stack
+from tantiem.operators.shape import extend, stack
 from tantiem.sources import Sources
 
 # Percentage points by which a usage's shares may miss 100 through rounding.
@@ -33,10 +33,10 @@ def audit_share_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Usages whose paid and reserved shares miss 100 percent. A reversal takes its share back."""
     sources = Sources(spark, source_dir)
     usage = ["processkey", "usagekey"]
-    paid = sources.read("payments").selectExpr(*usage, "if(amount < 0, -shareprc, shareprc) AS paid")
+    paid = extend(sources.read("payments"), paid="if(amount < 0, -shareprc, shareprc)")
     reserved = sources.read("reservations").select(*usage, "reservedshare")
     shares = (
-        stack([paid, reserved])
+        stack([paid.select(*usage, "paid"), reserved])
         .dropna(subset=usage)
         .groupBy(*usage)
         .agg(row_count("line_count"), *totals(paid_share="paid", reserved_share="reservedshare"))

@@ -1,60 +1,47 @@
-"""Setting the payment lines against the fact built from them and against the ledger."""
+"""Setting the source lines against the facts built from them and against the ledger."""
 
 from __future__ import annotations
 
+import operator
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tantiem import marts
-from tantiem.functions.money import total, totals
-from tantiem.marts.facts import REPORTED_ROW, REPORTED_WORK
-from tantiem.marts.staging import PROCESS_KEY, USAGE_KEY
+from tantiem.functions.money import total
+from tantiem.marts.facts import REPORTED_ROW, REPORTED_WORK, RESERVING_APPROVALS
+from tantiem.marts.staging import PROCESS_KEY, REPORT_ROW_KEY, USAGE_KEY
 from tantiem.operators.aggregates import row_count
 from tantiem.operators.joins import join_skewed
 from tantiem.operators.shape import stack_named
 from tantiem.sources import Sources
 
-_LINE_KEY = ["load_year", *USAGE_KEY]
+# Per report table: the key that a line is matched on, and the outcome if it finds nothing.
+_REPORT_LOOKUPS = {
+    "report_rows": (REPORTED_ROW, "no_report_row"),
+    "report_works": (REPORTED_WORK, "no_report_work"),
+}
 
 
 def reconcile_payment_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per year, why payment lines miss the fact or enter it several times, and for how much.
+    """Per year, why payment lines miss the fact or enter it several times, and for how much."""
+    sources = Sources(spark, source_dir)
+    lines = sources.read("payments").selectExpr("load_year", *USAGE_KEY, "true AS wanted", "amount")
+    return _reconcile_load(lines, sources, ["report_rows", "report_works"])
 
-    Matches are counted and multiplied, never produced, so the job stays small even where the
-    load itself would blow up.
+
+def reconcile_reservation_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per year, why reservations miss the fact or enter it several times, and for how much.
+
+    A line is ``excluded`` if its approval code does not mean "reserved".
     """
     sources = Sources(spark, source_dir)
-    usages = (
-        sources.read("payments")
-        .groupBy(*_LINE_KEY)
-        .agg(row_count("lines"), F.sum("amount").alias("amount"))
-    )
-    routes = join_skewed(usages, _routes(sources), PROCESS_KEY, "left")
-    for table, key in (("report_rows", REPORTED_ROW), ("report_works", REPORTED_WORK)):
-        reported = sources.read(table).withColumnRenamed("processkey", "ReportProcessKey")
-        routes = join_skewed(routes, reported.groupBy(*key).agg(row_count(table)), key, "left")
-
-    traced = routes.groupBy(*usages.columns, "completions", "has_commission").agg(
-        F.max("routes").alias("routes"),
-        F.max("report_rows").alias("report_rows"),
-        F.expr("sum(completions * routes * report_rows * report_works) AS matches"),
-    )
-    outcome = (
-        F.when(F.isnull("routes"), "no_process")
-        .when(F.isnull("completions"), "not_complete")
-        .when(F.isnull("has_commission"), "no_commission")
-        .when(F.isnull("report_rows"), "no_report_row")
-        .when(F.isnull("matches"), "no_report_work")
-        .when(F.col("matches") > 1, "multiplied")
-        .otherwise("loaded")
-    )
-    rows_per_line = F.zeroifnull(F.when(F.col("has_commission"), F.col("matches")))
-    return traced.groupBy("load_year", outcome.alias("outcome")).agg(
-        F.sum("lines").alias("source_lines"),
-        total("amount").alias("source_amount"),
-        F.sum(rows_per_line * F.col("lines")).alias("fact_rows"),
-        total(rows_per_line * F.col("amount")).alias("fact_amount"),
+    wanted = F.col("approvedfordistribution").isin(*RESERVING_APPROVALS).eqNullSafe(True)
+    lines = sources.read("reservations").select(
+        "load_year", *REPORT_ROW_KEY, wanted.alias("wanted"), F.expr("reservedamount AS amount")
     )
+    return _reconcile_load(lines, sources, ["report_rows"])
 
 
 def reconcile_deductions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -94,6 +81,39 @@ def reconcile_deductions(spark: SparkSession, source_dir: str) -> DataFrame:
     return judged.drop("has_ledger", "has_payments")
 
 
+def _reconcile_load(lines: DataFrame, sources: Sources, report_tables: list[str]) -> DataFrame:
+    """Give every line the first reason why it yields no fact row, or else count its rows.
+
+    Matches are counted and multiplied, never produced, so the job stays small even where the
+    load itself would blow up.
+    """
+    alike = lines.groupBy(*lines.drop("amount").columns)
+    alike = alike.agg(row_count("lines"), F.sum("amount").alias("amount"))
+    routes = join_skewed(alike, _routes(sources), PROCESS_KEY, "left")
+    steps = {"routes": "no_process", "completions": "not_complete", "commissions": "no_commission"}
+    for table in report_tables:
+        key, steps[table] = _REPORT_LOOKUPS[table]
+        reported = sources.read(table).withColumnRenamed("processkey", "ReportProcessKey")
+        routes = join_skewed(routes, reported.groupBy(*key).agg(row_count(table)), key, "left")
+
+    # Along one route, the number of combinations after each step; null from where it breaks off.
+    combinations = list(accumulate(map(F.col, steps), operator.mul))
+    traced = routes.groupBy(*alike.columns).agg(
+        *(F.count(so_far).alias(step) for step, so_far in zip(steps, combinations)),
+        F.zeroifnull(F.sum(F.when(routes.wanted, combinations[-1]))).alias("yielded"),
+    )
+    outcome = F.when(~traced.wanted, "excluded")
+    for step, failure in steps.items():
+        outcome = outcome.when(traced[step] == 0, failure)
+    outcome = outcome.when(traced.yielded > 1, "multiplied").otherwise("loaded")
+    return traced.groupBy("load_year", outcome.alias("outcome")).agg(
+        F.sum("lines").alias("source_lines"),
+        total("amount").alias("source_amount"),
+        F.sum(traced.yielded * traced.lines).alias("fact_rows"),
+        total(traced.yielded * traced.amount).alias("fact_amount"),
+    )
+
+
 def _routes(sources: Sources) -> DataFrame:
     """One row per process and report process, with how often each of its terms is recorded."""
     spark, folder = sources.spark, sources.folder
@@ -103,5 +123,5 @@ def _routes(sources: Sources) -> DataFrame:
     return (
         routes.agg(row_count("routes"))
         .join(completed.agg(row_count("completions")), PROCESS_KEY, "left")
-        .join(commission.selectExpr(*PROCESS_KEY, "true AS has_commission"), PROCESS_KEY, "left")
+        .join(commission.selectExpr(*PROCESS_KEY, "1 AS commissions"), PROCESS_KEY, "left")
     )

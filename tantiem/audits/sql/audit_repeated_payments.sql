@@ -1,7 +1,10 @@
 WITH trimmed AS (
     SELECT * EXCLUDE (load_year, distributioncode, selectiontype, societycode,
             usagereportsocietycode, helpsocietycode, caecode, typeofright, currency),
-        rtrim(COLUMNS('^(distributioncode|selectiontype|.*societycode|caecode|typeofright|currency)$'), ' ')
+        rtrim(COLUMNS([
+            'distributioncode', 'selectiontype', 'societycode', 'usagereportsocietycode',
+            'helpsocietycode', 'caecode', 'typeofright', 'currency'
+        ]), ' ')
     FROM payments
 ), copied AS (
     SELECT *, count(*) AS copies FROM trimmed GROUP BY ALL HAVING copies > 1

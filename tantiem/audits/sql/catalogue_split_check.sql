@@ -17,4 +17,5 @@ SELECT iceworkkey, iceipbasekey,
     sum(owned) OVER work AS work_share_total
 FROM paid FULL JOIN registered USING (iceworkkey, iceipbasekey)
 WINDOW work AS (PARTITION BY iceworkkey)
-QUALIFY (lines IS NULL OR owned IS NULL) AND count(lines) OVER work > 0 AND count(owned) OVER work > 0
+QUALIFY (lines IS NULL OR owned IS NULL)
+    AND count(lines) OVER work > 0 AND count(owned) OVER work > 0

@@ -5,7 +5,8 @@ WITH traced AS (
          FROM process_terms AS terms
          JOIN report_rows AS reported ON reported.processkey = terms.ReportProcessKey
          JOIN report_works AS listed ON listed.processkey = terms.ReportProcessKey
-            AND listed.reportkey = reported.reportkey AND listed.reportrowkey = reported.reportrowkey
+            AND listed.reportkey = reported.reportkey
+            AND listed.reportrowkey = reported.reportrowkey
          WHERE terms.load_year = line.load_year AND terms.processkey = line.processkey
             AND listed.reportkey = line.reportkey AND listed.reportrowkey = line.reportrowkey
             AND listed.workkey = line.workkey
@@ -20,7 +21,7 @@ WITH traced AS (
             FROM stg_report_process AS route
             JOIN report_rows AS reported ON reported.processkey = route.ReportProcessKey
             WHERE route.load_year = line.load_year AND route.processkey = line.processkey
-                AND reported.reportkey = line.reportkey AND reported.reportrowkey = line.reportrowkey
+                AND reportkey = line.reportkey AND reportrowkey = line.reportrowkey
         ) AS has_row
     FROM payments AS line
 )

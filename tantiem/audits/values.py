@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tantiem.functions.columns import as_text
 from tantiem.functions.dates import birth_date, date_from_number, duration_seconds
-from tantiem.functions.money import totals
+from tantiem.functions.money import commission_factor, or_zero, portion, totals
 from tantiem.functions.text import is_numeric
 from tantiem.marts.members import PERSON_TYPES
+from tantiem.marts.staging import PROCESS_KEY
 from tantiem.marts.works import SCORED_GRADES, grade_rows
 from tantiem.operators.aggregates import row_count
 from tantiem.operators.shape import stack_named
@@ -63,5 +64,31 @@ def audit_grade_case(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def audit_commission_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Processes with several different commission percents, and the commission that hangs on it.
+
+    The facts use the greatest. ``commission_at_stake`` is how much less the process's payment
+    lines would show under the smallest.
+    """
+    sources = Sources(spark, source_dir)
+    commissions = sources.read("process_records", "commission").where("processkey IS NOT NULL")
+    factor = commission_factor("commissionpercent")
+    ranges = commissions.groupBy(*PROCESS_KEY).agg(
+        F.min("commissionpercent").alias("lowest_percent"),
+        F.max("commissionpercent").alias("highest_percent"),
+        (F.max(factor) - F.min(factor)).alias("factor_gap"),
+    )
+    per_process = sources.read("payments").groupBy(*PROCESS_KEY)
+    paid = per_process.agg(row_count("lines"), F.expr("sum(amount + deductamount) AS charged"))
+    conflicts = ranges.where("lowest_percent < highest_percent").join(paid, PROCESS_KEY, "left")
+    return conflicts.select(
+        *PROCESS_KEY,
+        "lowest_percent",
+        "highest_percent",
+        F.zeroifnull("lines").alias("line_count"),
+        or_zero(portion("charged", "factor_gap")).alias("commission_at_stake"),
+    )
+
+
 def _failing(rows: DataFrame, value: str, fails: Column) -> DataFrame:
     return rows.where(F.isnotnull(value) & fails).select(as_text(value).alias("bad_value"))

@@ -84,6 +84,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_option(stream, "source_dir", default=None)
     stream.add_argument("--every", help='keep running, with a batch every "5 minutes" or so')
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--state-partitions", type=int)
     _add_option(_add_command(commands, "unused", _list_unused, _list_unused), "warehouse_dir")
     return parser
 
@@ -119,6 +120,7 @@ def _run_stream(
     source_dir: str | None,
     every: str | None,
     files_per_batch: int | None,
+    state_partitions: int | None,
 ) -> None:
     """Keep a warehouse table current from the Parquet files that arrive in an inbox."""
     job, tables = _STREAMS[name]
@@ -130,7 +132,8 @@ def _run_stream(
         if source_dir is None:
             raise SystemExit(f"the {name} stream needs --sources")
         inputs.append(_AT_REST[name](spark, source_dir))
-    job(*inputs, Warehouse(spark, warehouse_dir), every).awaitTermination()
+    options = streaming.StreamOptions(every, state_partitions)
+    job(*inputs, Warehouse(spark, warehouse_dir), options).awaitTermination()
 
 
 def _list_unused(spark: SparkSession, warehouse_dir: str) -> None:

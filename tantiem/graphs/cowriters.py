@@ -9,7 +9,7 @@ from tantiem.marts.codes import PUBLISHER_ROLES
 from tantiem.operators.aggregates import row_count
 from tantiem.operators.graphs import connected_components, count_fellows
 from tantiem.operators.joins import join_skewed
-from tantiem.operators.shape import project
+from tantiem.operators.shape import extend, project
 from tantiem.sources import Sources
 from tantiem.storage import materialize
 
@@ -29,7 +29,7 @@ def cowriter_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     components = connected_components(project(credits, one="member", other="lead"))
     writers = credits.groupBy("member").agg(F.expr("count_if(member = lead) AS works_led"))
     writers = writers.join(components.toDF("member", "component"), "member", "left")
-    writers = materialize(writers.withColumn("component", F.coalesce("component", "member")), "writers")
+    writers = materialize(extend(writers, component="coalesce(component, member)"), "writers")
     groups = writers.groupBy("component").agg(
         F.min("member").alias("group_key"),
         row_count("group_holders"),

@@ -7,13 +7,14 @@ WITH RECURSIVE credits AS (
     SELECT DISTINCT credits.ipbasekey, fellow.ipbasekey AS fellow
     FROM credits JOIN credits AS fellow USING (workkey)
 ), reached AS (
-    SELECT ipbasekey, ipbasekey AS origin FROM links GROUP BY ipbasekey HAVING min(fellow) = ipbasekey
+    SELECT ipbasekey, ipbasekey AS origin FROM links GROUP BY 1 HAVING min(fellow) = ipbasekey
     UNION
     SELECT fellow, origin FROM reached JOIN links USING (ipbasekey) WHERE fellow > origin
 ), writers AS (
     SELECT ipbasekey, min(origin) AS group_key FROM reached GROUP BY ipbasekey
 ), repertoires AS (
-    SELECT group_key, count(DISTINCT ipbasekey) AS group_holders, count(DISTINCT workkey) AS group_works
+    SELECT group_key,
+        count(DISTINCT ipbasekey) AS group_holders, count(DISTINCT workkey) AS group_works
     FROM writers JOIN credits USING (ipbasekey)
     GROUP BY group_key
 )

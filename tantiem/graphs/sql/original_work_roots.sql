@@ -7,7 +7,8 @@ WITH RECURSIVE works AS (
     FROM works
     WHERE parent IS NULL OR parent NOT IN (SELECT IceWorkKey FROM works)
     UNION ALL
-    SELECT works.IceWorkKey, root_key, depth + 1 FROM rooted JOIN works ON parent = rooted.IceWorkKey
+    SELECT works.IceWorkKey, root_key, depth + 1
+    FROM rooted JOIN works ON parent = rooted.IceWorkKey
 ), families AS (
     SELECT root_key, count(DISTINCT IceWorkKey) AS family_works,
         coalesce(sum(amount), 0) AS family_amount

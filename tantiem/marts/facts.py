@@ -29,6 +29,7 @@ RESERVING_APPROVALS = (0, 1, 2, 5, 6, 7, 8, 9)
 REPORTED_ROW = ["ReportProcessKey", "reportkey", "reportrowkey"]
 REPORTED_WORK = [*REPORTED_ROW, "workkey"]
 
+# The facts' columns, under the names and in the order that reports know them by.
 _LEADING_COLUMNS = {
     "load_year": INT,
     "DistKey": LONG,
@@ -165,10 +166,7 @@ class FactLookups:
     def from_sources(
         cls, spark: SparkSession, source_dir: str, years: Years | None = None
     ) -> FactLookups:
-        """The lookups for the lines of some load years, or of all.
-
-        Reports of any year can be needed, but only those that the years' processes point at.
-        """
+        """The lookups for the lines of some load years, or of all."""
         sources = Sources(spark, source_dir)
         lookups = cls.combine(
             staging.stg_completed_process(spark, source_dir, years),
@@ -178,14 +176,16 @@ class FactLookups:
             sources.read("report_rows"),
             sources.read("report_works"),
         )
-        if years is None:
-            return lookups
-        in_use = lookups.terms.select("ReportProcessKey")
+        return lookups if years is None else lookups.with_reports_in_use()
+
+    def with_reports_in_use(self) -> FactLookups:
+        """The same lookups with only those reports, of any year, that the terms point at."""
+        in_use = self.terms.select("ReportProcessKey")
         rows, works = (
             join_skewed(reported, in_use, "ReportProcessKey", "semi")
-            for reported in (lookups.report_rows, lookups.report_works)
+            for reported in (self.report_rows, self.report_works)
         )
-        return cls(lookups.terms, rows, works)
+        return FactLookups(self.terms, rows, works)
 
 
 def match_payments(payments: DataFrame, lookups: FactLookups) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tantiem.functions.dates import date_of_death
 from tantiem.functions.text import full_name, label_with_key, read_number
-from tantiem.marts.members import PROFILE_COLUMNS, stg_member
+from tantiem.marts.members import PROFILE_COLUMNS, member_profiles
 from tantiem.operators.joins import join_skewed
 from tantiem.operators.versions import keep_latest_version
 from tantiem.sources import Sources
@@ -36,7 +36,7 @@ def describe_holders(sources: Sources, members: DataFrame) -> DataFrame:
 
 def dim_rights_holder(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each holder's latest snapshot, ties included, with the profile of its member number."""
-    return describe_holders(Sources(spark, source_dir), stg_member(spark, source_dir))
+    return describe_holders(Sources(spark, source_dir), member_profiles(spark, source_dir))
 
 
 def dim_rights_holder_name(spark: SparkSession, source_dir: str) -> DataFrame:

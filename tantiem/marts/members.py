@@ -5,15 +5,20 @@ A profile has three parts, which are also tables of their own: identity, status
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tantiem.functions.dates import birth_date
 from tantiem.functions.text import decode_number, organisation_number, register_name
 from tantiem.operators.joins import join_skewed
-from tantiem.operators.keys import repeated_keys_with_variants
+from tantiem.operators.keys import examples, repeated_keys, repeated_keys_with_variants
 from tantiem.sources import Sources
 
+log = logging.getLogger(__name__)
+
+# The register's member types, its type of main address, and the country of a domestic address.
 PERSON_TYPES = ("01", "03")
 ORGANISATION_TYPES = ("02", "04", "07")
 MAIN_ADDRESS = "01"
@@ -34,6 +39,7 @@ NO_OR_YES = {0: "Nej", 1: "Ja"}
 UNKNOWN_STATUS, UNKNOWN_VALUE = "Okänd status", "Okänt värde"
 NOT_CEASED, CEASED = "Ej avliden/upphört", "Avliden/upphört"
 
+# The columns of a profile, under the names and in the order that reports know them by.
 PROFILE_COLUMNS = (
     "MdlMedlemsnr",
     "MdlMedlemstyp",
@@ -86,21 +92,29 @@ def member_address(spark: SparkSession, source_dir: str) -> DataFrame:
     return members.withColumns(columns).selectExpr(*columns)
 
 
-def stg_member(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The whole profile of every author and publisher.
-
-    A member with two main addresses, or listed twice, gets two rows.
-    :func:`repeated_member_numbers` reports them, and the staging load refuses to publish them.
-    """
+def member_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Identity, status and address together, each member row combined with its own lookups only."""
     sources = Sources(spark, source_dir)
     members = _with_address(_with_reason(authors_and_publishers(sources), sources), sources)
     columns = {**_identity_columns(), **_status_columns(), **_address_columns()}
     return members.withColumns(columns).selectExpr(*PROFILE_COLUMNS)
 
 
+def stg_member(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole profile of every author and publisher, with a warning if member numbers repeat.
+
+    A member with two main addresses, or listed twice, gets two rows. The staging load refuses to
+    publish those, and :func:`repeated_member_numbers` lists them all.
+    """
+    profiles = member_profiles(spark, source_dir)
+    if repeated := examples(repeated_keys(profiles, ["MdlMedlemsnr"])):
+        log.warning("member numbers occur more than once, such as %s", repeated)
+    return profiles
+
+
 def repeated_member_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Member numbers with more than one profile, which would make the staging load refuse all."""
-    return repeated_keys_with_variants(stg_member(spark, source_dir), ["MdlMedlemsnr"])
+    return repeated_keys_with_variants(member_profiles(spark, source_dir), ["MdlMedlemsnr"])
 
 
 def authors_and_publishers(sources: Sources) -> DataFrame:

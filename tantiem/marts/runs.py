@@ -30,6 +30,7 @@ NO_EVENT = {
 # How the descriptions of the regular quarterly payouts begin, in any case.
 REGULAR_EVENT = "(?iu)^Avräkning"
 
+# The columns of both process dimensions, and the source columns that they come from.
 PROCESS_COLUMNS = {
     "ProcessKey": LONG,
     "DistKey": LONG,
@@ -99,7 +100,7 @@ def dim_process(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def feed_process(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The second feed's processes in the shape of ``dim_process``, with nulls for what they lack."""
+    """The second feed's processes in the shape of ``dim_process``, padded with nulls."""
     return _processes(Sources(spark, source_dir), "feed_process")
 
 

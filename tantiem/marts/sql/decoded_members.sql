@@ -19,7 +19,8 @@ SELECT mdmdst, mdsokd,
         AS MdlFodelseDatum,
     if(is_person, mdmedb, NULL) AS MdlFolkbokforingLand,
     if(is_person, NULL,
-       regexp_replace(id_text, if(mdopnr > 9999999999, '(.{8})', '(.{0,6})') || '(.{0,4}).*', '\1-\2')
+       regexp_replace(
+           id_text, if(mdopnr > 9999999999, '(.{8})', '(.{0,6})') || '(.{0,4}).*', '\1-\2')
     ) AS MdlOrganisationsnr,
     crtdte AS MdlUpplaggningsdatum,
     mdafdt AS MdlAnslutenFranDatum,

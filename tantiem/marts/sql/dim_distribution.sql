@@ -9,7 +9,8 @@ WITH runs (DistKey, DistDesc, DistDate) AS (
         AND rtrim(anjbss, ' ') = '+' AND rtrim(anjbst, ' ') IN ('08', '11')
 ), links AS (
     SELECT link.kind, link.distributionkey, link.distatnr,
-        {id: payout.disteventkey, text: payout.disteventdesc, day: payout.disteventorderdate} AS payout
+        {id: payout.disteventkey, text: payout.disteventdesc, day: payout.disteventorderdate}
+            AS payout
     FROM code_lists AS link
     LEFT JOIN (FROM code_lists WHERE kind = 'event') AS payout
         ON payout.disteventkey = link.disteventkey

@@ -1,5 +1,6 @@
 WITH seen AS (
-    SELECT DISTINCT rtrim(unnest([societycode, usagereportsocietycode, helpsocietycode]), ' ') AS code
+    SELECT DISTINCT
+        rtrim(unnest([societycode, usagereportsocietycode, helpsocietycode]), ' ') AS code
     FROM payments
 ), known AS (
     SELECT rtrim(society.scslsk, ' ') AS code, society.scakny, rtrim(society.scland, ' ') AS land,

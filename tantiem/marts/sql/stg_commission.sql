@@ -1,17 +1,5 @@
--- Decimal division is inexact in DuckDB, so the factor is rounded in whole numbers.
-WITH hundredths AS (
-    SELECT *, (commissionpercent::DECIMAL(9, 2) * 100)::HUGEINT AS taken, 10000 - taken AS kept
-    FROM process_records
-    WHERE kind = 'commission'
-), factors AS (
-    SELECT *,
-        if(kept = 0, error('a commission of 100 percent'),
-           sign(taken * kept) * ((2 * abs(taken) * 1000000000000 + abs(kept)) // (2 * abs(kept)))
-        ) AS trillionths
-    FROM hundredths
-)
+-- uses: commission_factors
 SELECT load_year, processkey,
-    (max(trillionths)::DECIMAL(24, 0) * 0.000000000001)::DECIMAL(18, 12) AS comfact,
-    max(COLUMNS(['commtype', 'commissionpercent']))
-FROM factors
+    max(comfact) AS comfact, max(COLUMNS(['commtype', 'commissionpercent']))
+FROM commission_factors
 GROUP BY load_year, processkey

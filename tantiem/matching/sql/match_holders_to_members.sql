@@ -18,8 +18,9 @@ WITH people (side, key, written) AS (
     WHERE holder.side = 'holder' AND member.side = 'member'
 ), near AS (
     SELECT IPBaseKey, mdmdnr,
-        min(levenshtein(translate(one, alphabet, bytes), translate(other, alphabet, bytes)))::INTEGER
-            AS edits
+        min(
+            levenshtein(translate(one, alphabet, bytes), translate(other, alphabet, bytes))
+        )::INTEGER AS edits
     FROM pairs
     GROUP BY IPBaseKey, mdmdnr
     HAVING edits <= 2

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tantiem.functions.text import comparable
-from tantiem.operators.joins import join_skewed
+from tantiem.operators.shape import project
 from tantiem.operators.similarity import similar_texts
 from tantiem.sources import Sources
-from tantiem.storage import materialize
 
 
 def similar_catalogue_titles(
@@ -22,8 +21,12 @@ def similar_catalogue_titles(
     """
     headers = Sources(spark, source_dir).read("catalogue_records", "header").dropna()
     per_title = headers.groupBy(comparable("label").alias("text"))
-    titles = materialize(per_title.agg(F.count_distinct("workkey").alias("works")), "titles")
-    pairs = similar_texts(titles, threshold).toDF("title_a", "title_b", "similarity")
-    for side in "ab":
-        pairs = join_skewed(pairs, titles.toDF(f"title_{side}", f"works_{side}"), f"title_{side}")
-    return pairs.select("title_a", "title_b", "similarity", "works_a", "works_b")
+    titles = per_title.agg(F.count_distinct("workkey").alias("works"))
+    return project(
+        similar_texts(titles, threshold),
+        title_a="a.text",
+        title_b="b.text",
+        similarity="similarity",
+        works_a="a.works",
+        works_b="b.works",
+    )

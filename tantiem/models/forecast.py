@@ -56,7 +56,8 @@ def _forecast(history: DataFrame, year: int) -> DataFrame:
     known = _looking_back(history, first_year, year - 1).withColumn("label", F.log1p("actual"))
     model = LinearRegression(regParam=_REGULARISATION).fit(known)
     bounded = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_LARGEST_LOG_TOTAL))
-    return model.transform(upcoming).select(*shown, F.expm1(bounded).alias("forecast"))
+    forecast = F.round(F.expm1(bounded), 4)
+    return model.transform(upcoming).select(*shown, forecast.alias("forecast"))
 
 
 def _looking_back(history: DataFrame, first_year: int, year: int) -> DataFrame:

@@ -46,7 +46,9 @@ def fit_segments(profiles: DataFrame, segments: int) -> PipelineModel:
     stages = [
         VectorAssembler(inputCols=list(_COORDINATES), outputCol="point"),
         StandardScaler(inputCol="point", outputCol="features", withMean=True),
-        KMeans(k=segments, seed=_SEED, maxIter=_MAX_PASSES, tol=_TOLERANCE, predictionCol="segment"),
+        KMeans(
+            k=segments, seed=_SEED, maxIter=_MAX_PASSES, tol=_TOLERANCE, predictionCol="segment"
+        ),
     ]
     return Pipeline(stages=stages).fit(extend(profiles, **_COORDINATES))
 

@@ -7,6 +7,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tantiem.functions.dates import settled_date
 from tantiem.models.evaluation import is_held_out, squared_errors
@@ -49,7 +50,7 @@ def fit_settlement(reservations: DataFrame) -> PipelineModel:
 def score_settlement(model: PipelineModel, reservations: DataFrame) -> DataFrame:
     """Add to reservation lines the ``probability`` that they are settled."""
     scored = model.transform(extend(reservations, **_FEATURES))
-    probability = vector_to_array(scored.probability)[1]
+    probability = F.round(vector_to_array(scored.probability)[1], 6)
     return scored.select(*reservations.columns, probability.alias("probability"))
 
 

@@ -50,7 +50,8 @@ class UsageValueModel:
             F.avg("label").alias("label"), F.expr("double(count(*)) AS usages")
         )
         # An all but weightless case keeps the fit defined without data.
-        prior = inline_rows(usages.sparkSession, [("prior", 0.0, 0.0, 0.0, 1e-6)], dict(cases.dtypes))
+        imagined = [("prior", 0.0, 0.0, 0.0, 1e-6)]
+        prior = inline_rows(usages.sparkSession, imagined, dict(cases.dtypes))
         stages = [
             StringIndexer(inputCol="area", outputCol="area_index", handleInvalid="keep"),
             OneHotEncoder(inputCol="area_index", outputCol="areas"),
@@ -67,7 +68,8 @@ class UsageValueModel:
         with_premium = join_skewed(extend(usages, **_FEATURES), self.premiums, "workkey", "left")
         log_value = F.col("prediction") + F.zeroifnull("premium")
         lowest, highest = map(F.lit, _LOG_VALUE_RANGE)
-        predicted = F.exp(F.least(F.greatest(log_value, lowest), highest)).alias("predicted")
+        amount = F.exp(F.least(F.greatest(log_value, lowest), highest))
+        predicted = F.round(amount, 4).alias("predicted")
         return self.tariff.transform(with_premium).select(*usages.columns, predicted)
 
     def save(self, folder: str) -> UsageValueModel:

@@ -26,7 +26,7 @@ def near_texts(
     max_edits: int,
     largest_side: int = LARGEST_COMPARED_SIDE,
 ) -> DataFrame:
-    """Every ``probe`` and ``target`` text that are at most ``max_edits`` apart, with their ``edits``.
+    """Every ``probe`` and ``target`` text at most ``max_edits`` apart, with their ``edits``.
 
     Both inputs have a column ``text``. Probes cost several times more than targets, so they should
     be the smaller set.

@@ -23,6 +23,11 @@ def repeated_keys_with_variants(rows: DataFrame, keys: Sequence[str]) -> DataFra
     return per_key.where("copies > 1")
 
 
+def examples(findings: DataFrame, count: int = 5) -> list[dict]:
+    """A few rows to quote in a log message; none if there are no findings."""
+    return [row.asDict() for row in findings.take(count)]
+
+
 def key_counts(key_columns: Mapping[str, DataFrame]) -> DataFrame:
     """``row_count``, ``key_count`` and ``null_keys`` per ``table_name``, also for an empty table.
 

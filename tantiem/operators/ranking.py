@@ -55,7 +55,7 @@ def rank_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 
 def quantile(value: str, percent: int) -> Column:
-    """Aggregate over :func:`rank_values`: the least value that ``percent`` of rows do not exceed."""
+    """Aggregate over ranked values: the least one that ``percent`` of the rows do not exceed."""
     reached = (F.col("rows_below") + F.col("copies")) * 100 >= F.col("group_rows") * percent
     return F.min(F.when(reached, F.col(value)))
 

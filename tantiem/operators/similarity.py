@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from tantiem.operators.aggregates import row_count
 from tantiem.operators.joins import join_skewed
-from tantiem.operators.shape import project
 from tantiem.storage import materialize
 
 PIECE_LENGTH = 3
@@ -25,63 +24,69 @@ HASHES_PER_BAND = 6
 MISS_CHANCE = 0.0025
 LARGEST_PAIRED_BUCKET = 32
 
+_BITS_PER_CODE_POINT = 21
 _ROUNDING_SLACK = 1e-9
 
 
 def pieces(text: str) -> Column:
-    """The distinct substrings of three code points in a text that has at least one."""
-    characters = F.split(text, "")
+    """A text's distinct runs of three code points, each packed without loss into one number."""
+    code_points = F.transform(F.split(text, ""), lambda letter: F.ascii(letter).cast("bigint"))
     count = F.length(text) - (PIECE_LENGTH - 1)
-    joined = F.slice(characters, 1, count)
+    packed = F.slice(code_points, 1, count)
     for start in range(2, PIECE_LENGTH + 1):
-        joined = F.zip_with(joined, F.slice(characters, start, count), lambda a, b: F.concat(a, b))
-    return F.array_distinct(joined)
+        packed = F.zip_with(
+            packed,
+            F.slice(code_points, start, count),
+            lambda head, last: F.shiftleft(head, _BITS_PER_CODE_POINT) + last,
+        )
+    return F.array_distinct(packed)
 
 
 def similar_texts(
     texts: DataFrame, threshold: float, largest_paired: int = LARGEST_PAIRED_BUCKET
 ) -> DataFrame:
-    """Pairs ``text_a < text_b`` whose pieces have a Jaccard ``similarity`` of ``threshold`` or more.
+    """Pairs of rows whose texts' pieces have a Jaccard ``similarity`` of ``threshold`` or more.
 
-    ``texts`` has a column ``text`` of distinct values and is read several times.
+    ``texts`` has a column ``text`` of distinct values. The rows come back as the structs ``a``
+    and ``b``, with the smaller text in ``a``.
     """
     if not 0 < threshold < 1:
         raise ValueError("the similarity threshold must lie between 0 and 1")
-    long_enough = texts.where(F.length("text") >= PIECE_LENGTH)
-    texts = long_enough.select(F.xxhash64("text").alias("id"), "text")
+    sets = texts.where(F.length("text") >= PIECE_LENGTH).select(
+        F.xxhash64("text").alias("id"), F.struct("*").alias("row"), pieces("text").alias("pieces")
+    )
+    sets = materialize(sets, "piece-sets")
 
-    buckets = materialize(_buckets(texts, threshold), "minhash-buckets")
+    buckets = materialize(_buckets(sets, threshold), "minhash-buckets")
     sizes = buckets.groupBy("bucket").agg(row_count("texts")).where("texts > 1")
     shared = materialize(join_skewed(buckets, sizes, "bucket"), "shared-buckets")
     is_crowded = F.col("texts") > largest_paired
     small, crowded = shared.where(~is_crowded), shared.where(is_crowded)
     candidates = _candidates(small, small, ["bucket"], threshold)
     if not crowded.isEmpty():
-        candidates = candidates.union(_by_rare_pieces(crowded, texts, threshold))
-    return _verified(candidates.distinct(), texts, threshold)
+        candidates = candidates.union(_by_rare_pieces(crowded, sets, threshold))
+    return _verified(candidates.distinct(), sets, threshold)
 
 
-def _buckets(texts: DataFrame, threshold: float) -> DataFrame:
+def _buckets(sets: DataFrame, threshold: float) -> DataFrame:
     bands = math.ceil(math.log(MISS_CHANCE) / math.log1p(-(threshold**HASHES_PER_BAND)))
-    # Hashing costs far more than the texts' size suggests, so keep every shuffle partition busy.
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hashed = texts.repartition(tasks, "id").select(
-        "id", F.transform(pieces("text"), lambda piece: F.xxhash64(piece)).alias("pieces")
-    )
-    minima = ", ".join(
-        f"array_min(transform(pieces, piece -> xxhash64(piece, band * {HASHES_PER_BAND} + {row})))"
-        for row in range(HASHES_PER_BAND)
+    # Shuffling the sets rather than their many hashes also spreads the hashing over all tasks.
+    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hashed = (
+        sets.repartition(tasks, "id")
+        .selectExpr("id", "size(pieces) AS size", "explode(pieces) AS piece")
+        .selectExpr("*", f"explode(sequence(1, {bands})) AS band")
     )
-    banded = hashed.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-    return project(banded, bucket=f"xxhash64({minima})", id="id", size="size(pieces)")
+    minima = [F.min(F.xxhash64(F.lit(row), "band", "piece")) for row in range(HASHES_PER_BAND)]
+    signatures = hashed.groupBy("id", "size", "band").agg(F.xxhash64(*minima).alias("bucket"))
+    return signatures.drop("band")
 
 
-def _by_rare_pieces(crowded: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+def _by_rare_pieces(crowded: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Candidates within crowded buckets: texts that share one of their rarest pieces there."""
     key = ["bucket", "piece"]
-    members = crowded.join(texts, "id").select(
-        "bucket", "id", "size", F.explode(pieces("text")).alias("piece")
-    )
+    members = crowded.join(sets, "id").withColumn("piece", F.explode("pieces"))
+    members = members.select(*key, "id", "size")
     counted = join_skewed(members, members.groupBy(*key).agg(row_count("owners")), key)
     rarer = F.row_number().over(Window.partitionBy("bucket", "id").orderBy("owners", "piece")) - 1
 
@@ -108,13 +113,14 @@ def _candidates(
     return pairs.where(ordered & close).select("one", "other")
 
 
-def _verified(candidates: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+def _verified(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     for end in ("one", "other"):
-        candidates = join_skewed(candidates, texts.toDF(end, f"{end}_text"), end)
-    compared = candidates.select(
-        F.least("one_text", "other_text").alias("text_a"),
-        F.greatest("one_text", "other_text").alias("text_b"),
+        candidates = join_skewed(candidates, sets.toDF(end, f"{end}_row", f"{end}_pieces"), end)
+    in_both = F.size(F.array_intersect("one_pieces", "other_pieces"))
+    similarity = in_both / (F.size("one_pieces") + F.size("other_pieces") - in_both)
+    in_order = "one_row.text < other_row.text"
+    return candidates.where(similarity >= threshold).select(
+        F.expr(f"if({in_order}, one_row, other_row) AS a"),
+        F.expr(f"if({in_order}, other_row, one_row) AS b"),
+        similarity.alias("similarity"),
     )
-    a, b = pieces("text_a"), pieces("text_b")
-    similarity = F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
-    return compared.withColumn("similarity", similarity).where(F.col("similarity") >= threshold)

@@ -56,6 +56,7 @@ def run_attempt(sources: Sources, warehouse: Warehouse, max_units: int | None =
     years = sorted({year for fact in _FACTS for year in sources.load_years(fact.source)})
     units = [(year, fact) for year in years for fact in _FACTS]
     remaining = [(year, fact) for year, fact in units if (year, fact.source) not in finished]
+    # Built per year, so that a bad record stops its own year and not the earlier ones.
     lookups = cache(partial(FactLookups.from_sources, sources.spark, sources.folder))
     for year, fact in remaining[:max_units]:
         done = {f"{_MARK_PREFIX}{year}": attempt}

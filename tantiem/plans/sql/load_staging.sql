@@ -16,7 +16,8 @@ WITH counts (table_name, row_count, key_count) AS (
     SELECT 'stg_report_rows', count(*), count(DISTINCT [processkey, reportkey, reportrowkey])
     FROM stg_report_rows WHERE load_year = 2017
     UNION ALL
-    SELECT 'stg_report_works', count(*), count(DISTINCT [processkey, reportkey, reportrowkey, workkey])
+    SELECT 'stg_report_works', count(*),
+        count(DISTINCT [processkey, reportkey, reportrowkey, workkey])
     FROM stg_report_works WHERE load_year = 2017
     UNION ALL
     SELECT 'stg_work_grade', count(*), count(DISTINCT [iceworkkey]) FROM stg_work_grade

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +11,12 @@ from pyspark.sql import functions as F
 
 from tantiem import marts
 from tantiem.marts.facts import FactLookups
+from tantiem.marts.members import member_profiles
 from tantiem.marts.staging import REPORT_ROW_KEY, USAGE_KEY
-from tantiem.marts.star import Build
 from tantiem.operators.keys import key_counts
 from tantiem.plans.unique import Offer, publish_if_unique
 from tantiem.session import run_together
-from tantiem.sources import Sources
+from tantiem.sources import Sources, of_years
 from tantiem.storage import Warehouse
 from tantiem.storage.layout import in_key_order
 
@@ -29,33 +31,39 @@ STAGING_SOURCES = (
     "code_lists",
 )
 
-# Each staging table with its key. Only the keys of the global tables have to be unique.
+
+@dataclass(frozen=True)
+class _Staged:
+    build: Callable[..., DataFrame]
+    key: list[str]
+    in_key_order: bool = False
+
+
 _YEARLY_TABLES = {
-    marts.stg_commission: ["processkey"],
-    marts.stg_deduction_shares: ["processkey", "typeofright"],
-    marts.stg_report_process: ["processkey"],
-    marts.stg_completed_process: ["processkey"],
-    marts.stg_report_rows: REPORT_ROW_KEY,
-    marts.stg_report_works: USAGE_KEY,
+    "stg_commission": _Staged(marts.stg_commission, ["processkey"]),
+    "stg_deduction_shares": _Staged(marts.stg_deduction_shares, ["processkey", "typeofright"]),
+    "stg_report_process": _Staged(marts.stg_report_process, ["processkey"]),
+    "stg_completed_process": _Staged(marts.stg_completed_process, ["processkey"]),
+    "stg_report_rows": _Staged(marts.stg_report_rows, REPORT_ROW_KEY, in_key_order=True),
+    "stg_report_works": _Staged(marts.stg_report_works, USAGE_KEY, in_key_order=True),
+}
+# These two are not by year, and their keys must be unique.
+_GLOBAL_TABLES = {
+    "stg_member": _Staged(member_profiles, ["MdlMedlemsnr"]),
+    "stg_work_grade": _Staged(marts.stg_work_grade, ["iceworkkey"]),
 }
-_GLOBAL_TABLES = {marts.stg_member: ["MdlMedlemsnr"], marts.stg_work_grade: ["iceworkkey"]}
-_KEPT_IN_KEY_ORDER = (marts.stg_report_rows, marts.stg_report_works)
 
 
 def store_staging(sources: Sources, warehouse: Warehouse, year: int) -> dict[str, Offer]:
     """Replace a year in the six yearly staging tables, and the two global ones whole."""
-    steps = {
-        build.__name__: partial(_store_global, sources, warehouse, build)
-        for build in _GLOBAL_TABLES
-    }
-    for build in _YEARLY_TABLES:
-        steps[build.__name__] = partial(_store_year, sources, warehouse, build, year)
+    steps = {name: partial(_store_global, sources, warehouse, name) for name in _GLOBAL_TABLES}
+    steps |= {name: partial(_store_year, sources, warehouse, name, year) for name in _YEARLY_TABLES}
     return dict(zip(steps, run_together(sources.spark, steps.values())))
 
 
 def staged_lookups(warehouse: Warehouse, year: int) -> FactLookups:
     """The fact lookups of one year, read from its stored staging tables."""
-    tables = {build.__name__: _read_year(warehouse, build, year) for build in _YEARLY_TABLES}
+    tables = {name: of_years(warehouse.table(name).read(), year) for name in _YEARLY_TABLES}
     return FactLookups.combine(**tables)
 
 
@@ -70,23 +78,22 @@ def load_staging(
     sources = Sources(spark, source_dir)
     sources.verify(STAGING_SOURCES)
     offers = store_staging(sources, Warehouse(spark, warehouse_dir), year)
-    keys = {build.__name__: key for build, key in {**_YEARLY_TABLES, **_GLOBAL_TABLES}.items()}
-    counts = key_counts({name: offer.rows.select(*keys[name]) for name, offer in offers.items()})
+    tables = _YEARLY_TABLES | _GLOBAL_TABLES
+    counts = key_counts({name: offers[name].rows.select(*tables[name].key) for name in tables})
     accepted = [name for name, offer in offers.items() if offer.accepted]
     return counts.drop("null_keys").withColumn("accepted", F.col("table_name").isin(accepted))
 
 
-def _store_year(sources: Sources, warehouse: Warehouse, build: Build, year: int) -> Offer:
-    rows, key = build(sources.spark, sources.folder, year), ["load_year", *_YEARLY_TABLES[build]]
-    rows = in_key_order(rows, key) if build in _KEPT_IN_KEY_ORDER else rows
-    warehouse.table(build.__name__).replace_partitions(rows, ["load_year"], [year])
-    return Offer(_read_year(warehouse, build, year))
-
-
-def _store_global(sources: Sources, warehouse: Warehouse, build: Build) -> Offer:
-    rows = build(sources.spark, sources.folder)
-    return publish_if_unique(warehouse, build.__name__, rows, _GLOBAL_TABLES[build])
+def _store_year(sources: Sources, warehouse: Warehouse, name: str, year: int) -> Offer:
+    staged, table = _YEARLY_TABLES[name], warehouse.table(name)
+    rows = staged.build(sources.spark, sources.folder, year)
+    if staged.in_key_order:
+        rows = in_key_order(rows, ["load_year", *staged.key])
+    table.replace_partitions(rows, ["load_year"], [year])
+    return Offer(of_years(table.read(), year))
 
 
-def _read_year(warehouse: Warehouse, build: Build, year: int) -> DataFrame:
-    return warehouse.table(build.__name__).read().where(F.col("load_year") == year)
+def _store_global(sources: Sources, warehouse: Warehouse, name: str) -> Offer:
+    staged = _GLOBAL_TABLES[name]
+    rows = staged.build(sources.spark, sources.folder)
+    return publish_if_unique(warehouse, name, rows, staged.key)

@@ -50,9 +50,9 @@ def holder_statements(
         row_count("line_count"), F.count_distinct("IceWorkKey").alias("works"), *amounts
     )
     holders = star.read(marts.dim_rights_holder)
-    names = collapse_max(project(holders, IceIPBaseKey="IPBaseKey", holder_name="IPBaseName"), HOLDER)
+    names = collapse_max(holders.select("IPBaseKey", "IPBaseName"), "IPBaseKey")
     year_so_far = Window.partitionBy(HOLDER, "load_year").orderBy("DistKey")
-    statements = per_run.join(names, HOLDER, "left").select(
+    statements = per_run.join(names.toDF(HOLDER, "holder_name"), HOLDER, "left").select(
         *key,
         "holder_name",
         *per_run.drop(*key).columns,

@@ -2,7 +2,8 @@
 WITH usages AS (
     SELECT CountryOfUseCode, date_trunc('quarter', DateOfUse)::DATE AS quarter_start,
         ProcessKey, ReportKey, ReportRowKey, WorkKey,
-        max(NumberOfUsesByWork) AS uses, max(DurationSecByWork) AS length, sum(AmountDistributed) AS money
+        max(NumberOfUsesByWork) AS uses, max(DurationSecByWork) AS length,
+        sum(AmountDistributed) AS money
     FROM fact_payments
     GROUP BY ALL
 )

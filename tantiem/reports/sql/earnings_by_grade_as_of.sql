@@ -1,8 +1,7 @@
 -- uses: fact_payments
 WITH grades AS (
     SELECT iceworkkey AS graded_work, distributionkey AS graded_in,
-        max(if(rtrim(localattributevalue, ' ') IN ('b', 'c', 'd', 'e'), localattributevalue[1], 'a'))
-            AS grade
+        max(if(localattributevalue SIMILAR TO '[bcde] *', localattributevalue[1], 'a')) AS grade
     FROM work_history
     WHERE kind = 'attribute' AND localattributetype = 2 AND distributionkey IS NOT NULL
     GROUP BY 1, 2

@@ -11,7 +11,8 @@ WITH ranked AS (
 )
 SELECT load_year, n AS holders, everything AS net,
     2 * sum((n + 1 - place) * earned)::DOUBLE / (n * everything::DOUBLE) - (n + 1) / n AS gini,
-    (sum(earned) FILTER (place <= (n + 99) // 100))::DOUBLE / everything::DOUBLE AS top_percent_share,
+    (sum(earned) FILTER (place <= (n + 99) // 100))::DOUBLE / everything::DOUBLE
+        AS top_percent_share,
     count(*) FILTER (2 * above < everything) AS holders_for_half
 FROM ranked
 GROUP BY load_year, n, everything

@@ -1,7 +1,8 @@
 -- uses: fact_payments, dim_rights_holder
 WITH statements AS (
     SELECT load_year, DistKey, IceIPBaseKey,
-        (SELECT max(IPBaseName) FROM dim_rights_holder WHERE IPBaseKey = IceIPBaseKey) AS holder_name,
+        (SELECT max(IPBaseName) FROM dim_rights_holder WHERE IPBaseKey = IceIPBaseKey)
+            AS holder_name,
         count(*) AS line_count,
         count(DISTINCT IceWorkKey) AS works,
         coalesce(sum(AmountToDistribute), 0) AS gross,

@@ -1,6 +1,7 @@
 -- uses: fact_payments, run_dates
 WITH delays AS (
-    SELECT *, (run_date - DateOfUse)::INTEGER AS delay FROM fact_payments JOIN run_dates USING (DistKey)
+    SELECT *, (run_date - DateOfUse)::INTEGER AS delay
+    FROM fact_payments JOIN run_dates USING (DistKey)
 )
 SELECT load_year, DistAreaCodeKey, count(*) AS line_count, avg(delay) AS mean_days,
     list(delay ORDER BY delay)[(count(*) + 1) // 2] AS median_days,

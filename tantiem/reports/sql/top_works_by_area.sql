@@ -7,8 +7,9 @@ WITH earnings AS (
     GROUP BY 1, 2, 3
 )
 SELECT load_year, DistAreaCodeKey,
-    (row_number() OVER (PARTITION BY load_year, DistAreaCodeKey ORDER BY net DESC, IceWorkKey))::INTEGER
-        AS place,
+    (row_number() OVER (
+        PARTITION BY load_year, DistAreaCodeKey ORDER BY net DESC, IceWorkKey
+    ))::INTEGER AS place,
     IceWorkKey, WorkTitle, net, holders
 FROM earnings LEFT JOIN (SELECT DISTINCT IceWorkKey, WorkTitle FROM dim_work) USING (IceWorkKey)
 QUALIFY place <= 10

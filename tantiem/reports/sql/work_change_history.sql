@@ -8,7 +8,8 @@ WITH states AS (
     FROM states
 )
 SELECT iceworkkey, min(distributionkey) AS from_run,
-    lead(min(distributionkey)) OVER (PARTITION BY iceworkkey ORDER BY min(distributionkey)) AS until_run,
+    lead(min(distributionkey)) OVER (PARTITION BY iceworkkey ORDER BY min(distributionkey))
+        AS until_run,
     worktitle, workduration, iceworkkeyorig, count(*) AS snapshots
 FROM islands
 GROUP BY iceworkkey, worktitle, workduration, iceworkkeyorig, island

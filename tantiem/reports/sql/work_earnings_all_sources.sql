@@ -2,7 +2,8 @@
 WITH facts AS (
     SELECT IceWorkKey, IceIPBaseKey AS main_holder, AmountDistributed AS main FROM fact_payments
     UNION ALL BY NAME
-    SELECT IceWorkKey, IceIPBaseKey AS feed_holder, AmountDistributed AS feed FROM fact_feed_payments
+    SELECT IceWorkKey, IceIPBaseKey AS feed_holder, AmountDistributed AS feed
+    FROM fact_feed_payments
     UNION ALL BY NAME
     SELECT IceWorkKey, AmountReserved, SettledDate FROM fact_reservations
 )

@@ -18,6 +18,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Where every partition of a lookup is measured to be this small, hash it instead of sorting
+    # the lines that are joined to it.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording a call site for every Column makes wide plans several times slower to declare.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One yearly load compiles far more than the default 100 classes.

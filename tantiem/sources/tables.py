@@ -24,6 +24,11 @@ def as_years(years: Years) -> list[int]:
     return [years] if isinstance(years, int) else sorted(set(years))
 
 
+def of_years(rows: DataFrame, years: Years) -> DataFrame:
+    """The rows whose ``load_year`` is among the given ones."""
+    return rows.where(F.col("load_year").isin(as_years(years)))
+
+
 def tidy(rows: DataFrame, table: str, kind: str | None = None) -> DataFrame:
     """Cut delivered rows, batch or stream, down to one relation and right-trim its codes."""
     columns = SOURCE_TABLES[table].relation(kind)
@@ -52,7 +57,7 @@ class Sources:
     def read(self, table: str, kind: str | None = None, years: Years | None = None) -> DataFrame:
         """One relation with right-trimmed codes, for the given load years or for all."""
         rows = tidy(self.raw(table), table, kind)
-        return rows if years is None else rows.where(F.col("load_year").isin(as_years(years)))
+        return rows if years is None else of_years(rows, years)
 
     def code_list(self, kind: str) -> DataFrame:
         """One of the small lists of runs, events and codes."""

@@ -32,3 +32,7 @@ class Files:
             stream.write(text.encode())
         if self._system.exists(final) or not self._system.rename(unfinished, final):
             raise FileExistsError(f"{path} was created by another job in the meantime")
+
+    def remove_at_exit(self, path: str) -> None:
+        """Have a folder that this run has made removed when the application ends."""
+        self._system.deleteOnExit(self._path(path))

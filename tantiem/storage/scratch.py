@@ -7,6 +7,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tantiem.storage.files import Files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -19,11 +21,14 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows to scratch space and read them back.
 
     This computes them once for several readers, cuts their lineage in a way that survives lost
-    executors, and tells the optimizer their true size.
+    executors, and tells the optimizer their true size. The write fails unless its folder is new,
+    and that folder alone is removed again when the application ends.
     """
-    folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, purpose)
+    rows.write.mode("errorifexists").parquet(folder)
+    Files(spark, folder).remove_at_exit(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def _shared_folder(spark: SparkSession) -> str:

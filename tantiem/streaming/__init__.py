@@ -1,9 +1,8 @@
 """Jobs that keep warehouse tables current as source rows arrive.
 
 Each takes streaming DataFrames in a source table's declared schema and returns the running query.
-With ``every=None`` it takes in what has arrived and stops, and a later call carries on from there;
-with an interval such as ``"5 minutes"`` it keeps running. Usage is reported years late, so no job
-has a watermark, and neither the order of arrival nor a restart changes a result.
+Usage is reported years late, so no job has a watermark, and neither the order of arrival nor a
+restart changes a result.
 """
 
 from tantiem.streaming.feed import distinct_feed_lines, store_distinct_feed_lines
@@ -15,10 +14,11 @@ from tantiem.streaming.holders import (
 )
 from tantiem.streaming.payments import extend_payment_fact, unplaced_payments
 from tantiem.streaming.reservations import pair_reservations, reservations_with_reports
-from tantiem.streaming.runtime import read_arrivals
+from tantiem.streaming.runtime import StreamOptions, read_arrivals
 from tantiem.streaming.usage import maintain_usage_weeks, usage_weeks
 
 __all__ = [
+    "StreamOptions",
     "distinct_feed_lines",
     "extend_payment_fact",
     "holder_totals",

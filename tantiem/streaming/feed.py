@@ -8,13 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tantiem.sources import tidy
 from tantiem.storage import Warehouse
-from tantiem.streaming.runtime import AppendBatch, start
+from tantiem.streaming.runtime import CATCH_UP, AppendBatch, StreamOptions, start
 
 FEED_LINES = "feed_lines"
 
 
 def store_distinct_feed_lines(
-    feed_payments: DataFrame, warehouse: Warehouse, every: str | None = None
+    feed_payments: DataFrame, warehouse: Warehouse, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
     """Append each feed line to the stored table the first time it arrives, and never again.
 
@@ -27,7 +27,7 @@ def store_distinct_feed_lines(
     seen = sightings.agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
     table = warehouse.table(FEED_LINES)
     writer = seen.where("is_new").drop("is_new").writeStream.outputMode("update")
-    return start(writer.foreachBatch(AppendBatch(table)), table, every)
+    return start(writer.foreachBatch(AppendBatch(table)), table, options)
 
 
 def distinct_feed_lines(warehouse: Warehouse) -> DataFrame:

@@ -11,7 +11,14 @@ from tantiem.operators.aggregates import row_count
 from tantiem.operators.versions import keep_latest_version
 from tantiem.sources import tidy
 from tantiem.storage import Warehouse
-from tantiem.streaming.runtime import PART, MergeBatch, replace_by_key, start
+from tantiem.streaming.runtime import (
+    CATCH_UP,
+    PART,
+    MergeBatch,
+    StreamOptions,
+    replace_by_key,
+    start,
+)
 
 HOLDER_TOTALS = "holder_totals"
 HOLDER_SNAPSHOTS = "holder_snapshots"
@@ -21,7 +28,7 @@ _SNAPSHOT_PARTS = 16
 
 
 def maintain_holder_totals(
-    payments: DataFrame, warehouse: Warehouse, every: str | None = None
+    payments: DataFrame, warehouse: Warehouse, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
     """Keep every holder's yearly paid and withheld totals current as payment lines arrive."""
     key = ["load_year", "iceipbasekey"]
@@ -33,7 +40,7 @@ def maintain_holder_totals(
     )
     table = warehouse.table(HOLDER_TOTALS)
     upsert = MergeBatch(table, F.col("load_year"), replace_by_key(key))
-    return start(running.writeStream.outputMode("update").foreachBatch(upsert), table, every)
+    return start(running.writeStream.outputMode("update").foreachBatch(upsert), table, options)
 
 
 def holder_totals(warehouse: Warehouse) -> DataFrame:
@@ -42,7 +49,7 @@ def holder_totals(warehouse: Warehouse) -> DataFrame:
 
 
 def maintain_holder_snapshots(
-    holder_history: DataFrame, warehouse: Warehouse, every: str | None = None
+    holder_history: DataFrame, warehouse: Warehouse, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
     """Keep each holder's snapshots of its latest run, ties included, in whatever order they come.
 
@@ -57,7 +64,7 @@ def maintain_holder_snapshots(
     table = warehouse.table(HOLDER_SNAPSHOTS)
     upsert = MergeBatch(table, F.pmod(F.hash(key), F.lit(_SNAPSHOT_PARTS)), merge)
     writer = snapshots.dropna(subset=[key, version]).writeStream
-    return start(writer.foreachBatch(upsert), table, every)
+    return start(writer.foreachBatch(upsert), table, options)
 
 
 def latest_holder_snapshots(warehouse: Warehouse) -> DataFrame:

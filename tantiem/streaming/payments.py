@@ -11,7 +11,7 @@ from tantiem.operators.joins import join_skewed
 from tantiem.plans.facts import PAYMENT_FACT, arrange_payment_fact
 from tantiem.sources import tidy
 from tantiem.storage import Warehouse
-from tantiem.streaming.runtime import batch_mark, is_stored, start
+from tantiem.streaming.runtime import CATCH_UP, StreamOptions, batch_mark, is_stored, start
 
 UNPLACED_PAYMENTS = "unplaced_payments"
 
@@ -20,7 +20,10 @@ _PLACING_KEY = ["load_year", *USAGE_KEY]
 
 
 def extend_payment_fact(
-    payments: DataFrame, lookups: FactLookups, warehouse: Warehouse, every: str | None = None
+    payments: DataFrame,
+    lookups: FactLookups,
+    warehouse: Warehouse,
+    options: StreamOptions = CATCH_UP,
 ) -> StreamingQuery:
     """Append arriving payment lines to their years of the stored fact, as the batch load would.
 
@@ -39,7 +42,7 @@ def extend_payment_fact(
             unplaced.append(left_over, progress=batch_mark(batch_id))
         fact.publish_addition(draft, batch_mark(batch_id))
 
-    return start(payments.writeStream.foreachBatch(store), fact, every)
+    return start(payments.writeStream.foreachBatch(store), fact, options)
 
 
 def unplaced_payments(warehouse: Warehouse) -> DataFrame:

@@ -12,7 +12,7 @@ from tantiem.operators.joins import join_skewed
 from tantiem.operators.shape import stack
 from tantiem.sources import tidy
 from tantiem.storage import Warehouse
-from tantiem.streaming.runtime import AppendBatch, start
+from tantiem.streaming.runtime import CATCH_UP, AppendBatch, StreamOptions, start
 
 RESERVATION_PAIRS = "reservation_pairs"
 
@@ -27,7 +27,7 @@ def pair_reservations(
     report_rows: DataFrame,
     report_process: DataFrame,
     warehouse: Warehouse,
-    every: str | None = None,
+    options: StreamOptions = CATCH_UP,
     salts: int = 4,
 ) -> StreamingQuery:
     """Store each reservation when it arrives, and each pair when its second half does.
@@ -54,7 +54,7 @@ def pair_reservations(
         ]
     )
     table = warehouse.table(RESERVATION_PAIRS)
-    return start(events.writeStream.foreachBatch(AppendBatch(table, ["matched"])), table, every)
+    return start(events.writeStream.foreachBatch(AppendBatch(table, ["matched"])), table, options)
 
 
 def reservations_with_reports(warehouse: Warehouse) -> DataFrame:

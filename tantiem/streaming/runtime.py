@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tantiem.operators.shape import inline_rows
 from tantiem.sources.schemas import SOURCE_TABLES, ddl
 from tantiem.storage import StoredTable
 from tantiem.storage.warehouse import Progress
@@ -18,6 +19,7 @@ from tantiem.storage.warehouse import Progress
 PART = "part"
 
 _LAST_BATCH = "last stream batch"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 # State that never expires has to live on disk. A session's own choice of these takes precedence.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -27,6 +29,25 @@ _STATE_SETTINGS = {
 }
 
 
+@dataclass(frozen=True)
+class StreamOptions:
+    """How a stream is run.
+
+    Attributes:
+        every: the time between batches, such as ``"5 minutes"``. Without it the stream takes in
+            what has arrived and stops, and a later start carries on from there.
+        state_partitions: how many tasks share the stream's state. The first start fixes it for
+            good. The default is the session's number of shuffle partitions if that was set, and
+            else one per core.
+    """
+
+    every: str | None = None
+    state_partitions: int | None = None
+
+
+CATCH_UP = StreamOptions()
+
+
 def read_arrivals(
     spark: SparkSession, table: str, inbox: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -37,11 +58,16 @@ def read_arrivals(
     return reader.parquet(inbox)
 
 
-def start(writer: DataStreamWriter, table: StoredTable, every: str | None) -> StreamingQuery:
+def start(writer: DataStreamWriter, table: StoredTable, options: StreamOptions) -> StreamingQuery:
     """Start the query that feeds ``table``. Its checkpoint lives and moves with that table."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
+    trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     writer = writer.trigger(**trigger).option("checkpointLocation", f"{table.path}/_checkpoint")
-    with _state_settings(table.spark):
+    spark = table.spark
+    defaults = {**_STATE_SETTINGS, _PARTITIONS: spark.sparkContext.defaultParallelism}
+    settings = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    if options.state_partitions:
+        settings[_PARTITIONS] = options.state_partitions
+    with _for_a_moment(spark, settings):
         return writer.start()
 
 
@@ -90,8 +116,11 @@ class MergeBatch:
             parts = [row[PART] for row in changes.select(PART).distinct().collect()]
             if is_stored(self.table, batch_id):
                 return
-            stored = self.table.read() if self.table.exists() else changes.where("false")
-            merged = self.merge(stored.where(F.col(PART).isin(parts)), changes)
+            if self.table.exists():
+                stored = self.table.read().where(F.col(PART).isin(parts))
+            else:
+                stored = inline_rows(self.table.spark, [], dict(changes.dtypes))
+            merged = self.merge(stored, changes)
             self.table.replace_partitions(
                 merged.hint("rebalance", PART), [PART], parts, batch_mark(batch_id)
             )
@@ -111,13 +140,16 @@ def replace_by_key(keys: Sequence[str]) -> Callable[[DataFrame, DataFrame], Data
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
+def _for_a_moment(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they are needed only until then."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -10,7 +10,14 @@ from tantiem.functions.dates import date_of_use
 from tantiem.operators.aggregates import row_count
 from tantiem.sources import tidy
 from tantiem.storage import Warehouse
-from tantiem.streaming.runtime import PART, MergeBatch, replace_by_key, start
+from tantiem.streaming.runtime import (
+    CATCH_UP,
+    PART,
+    MergeBatch,
+    StreamOptions,
+    replace_by_key,
+    start,
+)
 
 USAGE_WEEKS = "usage_weeks"
 # A row counts as late if it is delivered this many calendar years after the use, or more.
@@ -18,7 +25,7 @@ LATE_AFTER_YEARS = 2
 
 
 def maintain_usage_weeks(
-    report_rows: DataFrame, warehouse: Warehouse, every: str | None = None
+    report_rows: DataFrame, warehouse: Warehouse, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
     """Keep counts per week of use, from Monday, and reporting system. No week is ever closed."""
     key = ["week_start", "selecttype"]
@@ -36,7 +43,7 @@ def maintain_usage_weeks(
     )
     table = warehouse.table(USAGE_WEEKS)
     upsert = MergeBatch(table, F.year("week_start"), replace_by_key(key))
-    return start(weeks.writeStream.outputMode("update").foreachBatch(upsert), table, every)
+    return start(weeks.writeStream.outputMode("update").foreachBatch(upsert), table, options)
 
 
 def usage_weeks(warehouse: Warehouse) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 
 from tantiem.session import build_session
 from tantiem.storage import Warehouse
+from tests.scramble import scramble
 from tests.support import roughen, write_sources
 
 
@@ -51,6 +52,11 @@ def rough_sources(regular_sources, tmp_path_factory) -> str:
     return roughen(regular_sources, tmp_path_factory.mktemp("rough"))
 
 
+@pytest.fixture(scope="session")
+def scrambled_sources(tmp_path_factory) -> str:
+    return scramble(tmp_path_factory.mktemp("scrambled"), seed=0)
+
+
 @pytest.fixture(scope="session")
 def empty_sources(tmp_path_factory) -> str:
     return write_sources(tmp_path_factory.mktemp("empty"))

@@ -20,7 +20,8 @@ def deduction(deducttype, deductamount):
 
 
 def analogy(selectionkey, selectedprocesskey):
-    return {"kind": "analogy", "selectionkey": selectionkey, "selectedprocesskey": selectedprocesskey}
+    link = {"selectionkey": selectionkey, "selectedprocesskey": selectedprocesskey}
+    return {"kind": "analogy", **link}
 
 
 def report_row(**changes):

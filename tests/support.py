@@ -91,9 +91,9 @@ def run_sql(statement: str, source_dir: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
-def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Same column names and types, and the same rows in any order. Only doubles may be inexact."""
-    actual = result.toArrow()
+    actual = result if isinstance(result, pa.Table) else result.toArrow()
     assert _columns(actual) == _columns(expected), f"{actual.schema}\n\n{expected.schema}"
     doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     exact = [name for name in actual.column_names if name not in doubles]

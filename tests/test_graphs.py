@@ -30,14 +30,15 @@ def test_shortest_paths_follow_chains_loops_and_shortcuts(spark):
     chance = random.Random(3)
     chain = [(node, node + 1) for node in range(100, 140)] + [(105, 130)]
     loops = [(200, 200), (201, 202), (202, 201), *((300 + n, 300 + (n + 1) % 8) for n in range(8))]
-    links = chain + loops + loops + [(chance.randrange(40), chance.randrange(40)) for _ in range(55)]
+    links = chain + loops * 2 + [(chance.randrange(40), chance.randrange(40)) for _ in range(55)]
     neighbours = _neighbours(links)
     expected = [
         (source, target, hops)
         for source in sorted(neighbours)
         for target, hops in sorted(_hops_from(source, neighbours).items())
     ]
-    assert rows_of(graphs.shortest_paths(frame(spark, links, "source long, target long"))) == expected
+    paths = graphs.shortest_paths(frame(spark, links, "source long, target long"))
+    assert rows_of(paths) == expected
 
 
 def test_roots_are_found_at_any_depth_and_loops_have_none(spark):
@@ -82,5 +83,5 @@ def test_fellows_are_counted_once_across_teams_and_crowds(spark, largest_paired)
 
 def test_members_of_huge_crowds_are_not_paired(spark):
     everyone = spark.range(200_000).selectExpr("id AS member")
-    teams = everyone.selectExpr("explode(array(-1, -2 - member % 2, member div 2)) AS team", "member")
+    teams = everyone.selectExpr("explode(array(-1, -2 - member % 2, member div 2)) AS team", "*")
     assert rows_of(graphs.count_fellows(teams).groupBy("fellows").count()) == [(199_999, 200_000)]

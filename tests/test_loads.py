@@ -52,7 +52,7 @@ def test_every_stored_table_equals_its_definition(loaded, small_sources):
 
 
 @pytest.mark.parametrize("report", [reports.event_totals, reports.holder_statements])
-def test_reports_can_read_the_warehouse_instead(spark, loaded, small_sources, empty_sources, report):
+def test_reports_can_read_the_warehouse(spark, loaded, small_sources, empty_sources, report):
     expected = run_sql(sql_definition(report.__name__), small_sources)
     assert_same_table(report(spark, empty_sources, loaded.root), expected)
 
@@ -84,7 +84,8 @@ def test_a_grade_list_is_replaced_only_by_one_without_repeats(spark, sources_of,
     tied = attributes(grade(1, 1, "b"), grade(1, 1, "c"))
     grades.publish_resolved_grades(warehouse, tied)
     assert rows_of(grades.reload_grades(warehouse, tied)) == [(1, "c", 1, 2)]
-    assert rows_of(grades.reload_grades(warehouse, attributes(grade(1, 2, "e")))) == [(1, "e", 2, 1)]
+    unique = attributes(grade(1, 2, "e"))
+    assert rows_of(grades.reload_grades(warehouse, unique)) == [(1, "e", 2, 1)]
 
 
 def test_reloading_years_corrects_one_clears_one_and_leaves_the_rest(spark, sources_of, warehouse):
@@ -92,7 +93,7 @@ def test_reloading_years_corrects_one_clears_one_and_leaves_the_rest(spark, sour
     plans.load_payment_fact(spark, sources_of(**ledger(years)), warehouse.root)
     table = warehouse.table(facts.PAYMENT_FACT)
     before = set(data_files(table))
-    corrected = ledger(years, payments=[payment(load_year=year, amount=30) for year in (2015, 2016)])
+    corrected = ledger(years, payments=[payment(load_year=year, amount=30) for year in years[:2]])
     plans.load_payment_fact(spark, sources_of(**corrected), warehouse.root, [2016, 2017])
 
     totals = facts.stored_payment_totals(warehouse)
@@ -100,11 +101,12 @@ def test_reloading_years_corrects_one_clears_one_and_leaves_the_rest(spark, sour
     assert before & set(data_files(table)) == {file for file in before if "load_year=2015" in file}
 
 
-def test_a_backfill_that_fails_midway_resumes_without_redoing_anything(spark, sources_of, warehouse):
+def test_a_backfill_that_fails_resumes_without_redoing_anything(spark, sources_of, warehouse):
     tables = ledger((2016, 2017), reservations=[reservation()])
     broken = [*tables["process_records"], commission(commissionpercent=100)]
     with pytest.raises(PySparkException, match="100 percent"):
-        plans.backfill_facts(spark, sources_of(**{**tables, "process_records": broken}), warehouse.root)
+        folder = sources_of(**{**tables, "process_records": broken})
+        plans.backfill_facts(spark, folder, warehouse.root)
     assert finished_units(warehouse) == {(2016, "payments"): 1, (2016, "reservations"): 1}
     finished = data_files(warehouse.table(facts.PAYMENT_FACT))
 
@@ -135,7 +137,8 @@ def test_a_narrow_date_range_is_found_in_few_files(spark, sources_of, warehouse)
     day = days[3].date()
     assert 0 < _share_of_files_covering(warehouse.table(facts.PAYMENT_FACT), "DateOfUse", day) < 0.4
     for column in ("DateOfUse", "SettledDate"):
-        assert 0 < _share_of_files_covering(warehouse.table(facts.RESERVATION_FACT), column, day) < 0.4
+        table = warehouse.table(facts.RESERVATION_FACT)
+        assert 0 < _share_of_files_covering(table, column, day) < 0.4
     settled = facts.reservations_settled(warehouse, day, date(2015, 12, 31))
     assert settled.count() == facts.reservations_used(warehouse, day, day).count() == len(days)
     assert "PartitionFilters: [isnotnull(settled_year" in final_plan(settled)
@@ -147,11 +150,14 @@ def test_the_feed_takes_holder_names_from_the_stored_catalogue(spark, sources_of
         link = {"kind": "holder_link", "veikey": 1, "vecaen": 5}
         return sources_of(catalogue_records=[name, link], feed_payments=[{"ipkey": 1}])
 
+    def loaded_holders(folder):
+        return rows_of(plans.load_second_feed(spark, folder, warehouse.root), "IceIPBaseKey")
+
     first, second = delivery(100), delivery(200)
-    assert rows_of(plans.load_second_feed(spark, first, warehouse.root), "IceIPBaseKey") == [(100,)]
-    assert rows_of(plans.load_second_feed(spark, second, warehouse.root), "IceIPBaseKey") == [(100,)]
+    assert loaded_holders(first) == [(100,)]
+    assert loaded_holders(second) == [(100,)]
     plans.load_catalogue(spark, second, warehouse.root)
-    assert rows_of(plans.load_second_feed(spark, second, warehouse.root), "IceIPBaseKey") == [(200,)]
+    assert loaded_holders(second) == [(200,)]
     assert {"feed_distribution", "feed_process"} < {table.name for table in warehouse.tables()}
 
 

@@ -54,7 +54,8 @@ def test_near_texts_misses_no_pair(spark, max_edits, largest_side):
 
 def test_long_names_are_compared_whole(spark):
     name = "".join(random.Random(7).choices("abcdef", k=3000))
-    targets = frame(spark, [(name + "xy",), (name[:-3] + "xyz",), ("x" + name[:-1],)], "text string")
+    variants = [(name + "xy",), (name[:-3] + "xyz",), ("x" + name[:-1],)]
+    targets = frame(spark, variants, "text string")
     found = near_texts(frame(spark, [(name,)], "text string"), targets, 2)
     assert rows_of(found, "target", "edits") == [(name + "xy", 2), ("x" + name[:-1], 2)]
 
@@ -66,8 +67,9 @@ def test_crowded_buckets_lose_no_similar_pair(spark):
     texts = {_edited(chance, seed, alphabet, chance.randint(0, 1)) for seed in seeds * 2}
     rows, expected = frame(spark, list(zip(texts)), "text string"), _similar_pairs(texts)
 
-    all_paired = rows_of(similar_texts(rows, 0.8, largest_paired=10_000))
-    assert rows_of(similar_texts(rows, 0.8, largest_paired=2)) == all_paired
+    shown = ("a.text", "b.text", "similarity")
+    all_paired = rows_of(similar_texts(rows, 0.8, largest_paired=10_000), *shown)
+    assert rows_of(similar_texts(rows, 0.8, largest_paired=2), *shown) == all_paired
     assert len(all_paired) == len(set(all_paired) & expected) >= 0.99 * len(expected) > 100
 
 
@@ -92,7 +94,7 @@ def test_feed_works_are_recognised_without_their_references(
         if line["WorkKey"] is not None:
             loaded[line["WorkKey"]] |= {line["IceWorkKey"]} - {None}
     assert sorted(work[:3] for work in works) == sorted(
-        (key, key % 5 == 0, min(found) if len(found) == 1 else None) for key, found in loaded.items()
+        (key, key % 5 == 0, min(seen) if len(seen) == 1 else None) for key, seen in loaded.items()
     )
     tested = [work for work in works if work.held_out and work.known_work]
     assert sum(work.suggested_work == work.known_work for work in tested) >= 0.85 * len(tested) > 40

@@ -14,6 +14,10 @@ from tests.support import assert_same_table, read_source, rows_of, run_sql
 USAGE = ["processkey", "reportkey", "reportrowkey", "workkey"]
 
 
+def _is_held_out(key):
+    return key is not None and key % 5 == 0
+
+
 def _error(estimate, truth):
     return np.mean((np.asarray(estimate, float) - np.asarray(truth, float)) ** 2)
 
@@ -41,11 +45,12 @@ def test_settlement_beats_the_rate_per_reason(spark, rough_sources, sources_of,
     assert (reported.rows_tested, reported.model_error) == (len(tested), pytest.approx(error))
 
     stored = settlement.load_settlement_model(warehouse)
-    unlabelled = Sources(spark, rough_sources).read("reservations").drop("settledtimestp", "resstatus")
+    reservations = Sources(spark, rough_sources).read("reservations")
+    unlabelled = reservations.drop("settledtimestp", "resstatus")
     _assert_same_estimates(settlement.score_settlement(stored, unlabelled), lines, "probability")
 
     relabelled = [
-        {**line, "settledtimestp": datetime(2017, 1, 1)} if (line["usagekey"] or 1) % 5 == 0 else line
+        {**line, "settledtimestp": datetime(2017, 1, 1)} if _is_held_out(line["usagekey"]) else line
         for line in read_source(rough_sources, "reservations")
     ]
     again = models.predict_settlement(spark, sources_of(reservations=relabelled))
@@ -56,14 +61,14 @@ def test_usage_value_beats_the_mean_per_area(spark, rough_sources, sources_of, w
     result = models.predict_usage_value(spark, rough_sources, warehouse.root)
     labels = f"""
         SELECT {", ".join(USAGE)}, reportrowkey % 5 = 0 AS held_out, sum(amount) AS paid
-        FROM (SELECT DISTINCT {", ".join(USAGE)} FROM report_works WHERE COLUMNS('key$') IS NOT NULL)
+        FROM (SELECT DISTINCT COLUMNS('key$') FROM report_works WHERE COLUMNS('key$') IS NOT NULL)
         LEFT JOIN payments USING ({", ".join(USAGE)})
         GROUP BY ALL"""
     assert_same_table(result.drop("predicted"), run_sql(labels, rough_sources))
 
     areas = """
         SELECT processkey, max(rtrim(distributionareacode, ' ')) AS area
-        FROM process_records WHERE kind = 'process' AND processkey IS NOT NULL GROUP BY processkey"""
+        FROM process_records WHERE kind = 'process' AND processkey IS NOT NULL GROUP BY 1"""
     usages = result.toPandas().merge(run_sql(areas, rough_sources).to_pandas(), how="left")
     usages = usages.fillna({"area": "none"}).astype({"paid": float})
     labelled = usages[usages.paid > 0].assign(log_paid=lambda rows: np.log(rows.paid))
@@ -79,8 +84,9 @@ def test_usage_value_beats_the_mean_per_area(spark, rough_sources, sources_of, w
     stored = usage_value.UsageValueModel.load(warehouse)
     _assert_same_estimates(stored.value(reports_alone), usages, "predicted")
 
-    tables = {name: read_source(rough_sources, name) for name in ("report_works", "process_records")}
-    kept = [line for line in read_source(rough_sources, "payments") if (line["reportrowkey"] or 1) % 5]
+    names = ("report_works", "process_records", "payments")
+    tables = {name: read_source(rough_sources, name) for name in names}
+    kept = [line for line in tables.pop("payments") if not _is_held_out(line["reportrowkey"])]
     again = models.predict_usage_value(spark, sources_of(**tables, payments=kept))
     _assert_same_estimates(again, usages, "predicted")
 
@@ -91,11 +97,12 @@ def test_forecast_beats_repeating_the_previous_year(spark, rough_sources, source
         SELECT iceworkkey,
             greatest(sum(amount) FILTER (load_year = 2016), 0) AS previous,
             greatest(sum(amount) FILTER (load_year = 2017), 0) AS actual
-        FROM payments WHERE iceworkkey IS NOT NULL GROUP BY iceworkkey HAVING min(load_year) < 2017"""
+        FROM payments WHERE iceworkkey IS NOT NULL GROUP BY 1 HAVING min(load_year) < 2017"""
     assert_same_table(result.drop("forecast"), run_sql(totals, rough_sources))
 
     works = result.toPandas().astype(float)
-    errors = [_error(np.log1p(works[name]), np.log1p(works.actual)) for name in ("forecast", "previous")]
+    logs = np.log1p(works)
+    errors = [_error(logs[name], logs.actual) for name in ("forecast", "previous")]
     assert (works.forecast >= 0).all() and errors[0] < 0.8 * errors[1]
     reported = warehouse.table(forecast.FORECAST_QUALITY).read().first()
     assert [reported.model_error, reported.previous_year_error] == pytest.approx(errors)

@@ -64,7 +64,7 @@ def test_reserved_balance_is_carried_through_quiet_months(spark, sources_of):
         assert rows_of(ageing) == [("RR", 1, band, 1, 40, 50)]
 
 
-def test_reach_is_within_five_percent_and_years_can_be_added(spark, rough_sources, lines, warehouse):
+def test_reach_is_close_and_years_can_be_added(spark, rough_sources, lines, warehouse):
     groups = defaultdict(list)
     for line in lines:
         for year in (line["load_year"], None):
@@ -89,7 +89,8 @@ def test_quantiles_are_amounts_near_their_rank(spark, rough_sources, lines):
     assert Counter(row[:2] for row in summaries) == Counter(list(groups))
     for row in summaries:
         amounts = sorted(groups[row[:2]])
-        assert (row.line_count, row.smallest, row.largest) == (len(amounts), amounts[0], amounts[-1])
+        assert row.line_count == len(amounts)
+        assert (row.smallest, row.largest) == (amounts[0], amounts[-1])
         for percent in (10, 50, 90, 99):
             value, slack = row[f"p{percent}"], 0.001 * len(amounts) + 1
             first, last = bisect_left(amounts, value) + 1, bisect_right(amounts, value)

@@ -58,9 +58,10 @@ def test_a_source_in_yearly_folders_is_read_one_folder_at_a_time(spark, tmp_path
     assert "PartitionFilters: [isnotnull(load_year" in final_plan(one_year)
 
 
-def test_landed_and_quarantined_lines_are_exactly_the_source(spark, sources_of, warehouse, tmp_path):
+def test_landed_and_quarantined_lines_equal_the_source(spark, sources_of, warehouse, tmp_path):
     # Codes made up to break a careless reader of delimited text.
-    awkward = [None, "", " ", " a ", '"', '""', 'a,"b"', "\\N", "\\", "#", "ä𝄞", "x\ny", "x\r\ny", "\r"]
+    awkward = [None, "", " ", " a ", '"', '""', 'a,"b"', "\\N", "\\", "#", "ä𝄞"]
+    awkward += ["x\ny", "x\r\ny", "\r"]
     rows = [{**KEYS, "societycode": code, "amount": "-123456789012345.6789"} for code in awkward]
     rows += [{**KEYS, "workkey": None, "load_year": 2016}, {"load_year": 2016}]
     source = Sources(spark, sources_of(payments=rows)).raw("payments")

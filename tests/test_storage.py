@@ -41,7 +41,7 @@ def test_replacing_partitions_leaves_the_others_and_can_clear_one(warehouse, yea
 def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse, yearly):
     table = warehouse.table("t")
     table.replace(yearly((2016, "a")), progress={"step": 1})
-    failing = spark.range(100).select(F.when(F.col("id") == 99, F.raise_error("stopped")).cast("int"))
+    failing = spark.range(100).select(F.expr("if(id = 99, raise_error('stopped'), 2017)"))
     with pytest.raises(PySparkException, match="stopped"):
         table.replace(failing.toDF("year"), progress={"step": 2})
     assert rows_of(table.read()) == [(2016, "a")]
@@ -72,7 +72,8 @@ def test_unused_folders_are_listed_but_not_removed(warehouse, yearly):
     table.replace(yearly((2016, "a"), (2017, "b")), ["year"])
     table.replace_partitions(yearly((2017, "c")), ["year"], [2017])
     table.draft(yearly((2018, "never published")), ["year"])
-    unused = {str(file) for folder in table.unused_folders() for file in Path(folder).rglob("part-*")}
+    folders = map(Path, table.unused_folders())
+    unused = {str(file) for folder in folders for file in folder.rglob("part-*")}
     everything = set(map(str, Path(table.path).rglob("part-*")))
     assert len(unused) == 2
     assert everything - unused == set(data_files(table))

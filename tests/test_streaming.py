@@ -63,7 +63,8 @@ def test_streamed_payments_equal_the_batch_fact(
     folder = sources_of(**ledger((2013, 2017), payments=first + second))
     lookups = FactLookups.from_sources(spark, folder)
 
-    streaming.extend_payment_fact(deliver("payments", *first), lookups, warehouse).awaitTermination()
+    arrivals = deliver("payments", *first)
+    streaming.extend_payment_fact(arrivals, lookups, warehouse).awaitTermination()
     run_with_a_stop(streaming.extend_payment_fact, deliver("payments", *second), lookups, warehouse)
 
     stored = rows_of(warehouse.table(PAYMENT_FACT).read())
@@ -84,13 +85,14 @@ def test_holder_totals_take_late_lines_and_null_holders(warehouse, deliver, run_
     ]
 
 
-def test_snapshots_keep_ties_across_batches_and_ignore_old_runs(warehouse, deliver, run_with_a_stop):
+def test_snapshots_keep_late_ties_and_ignore_old_runs(warehouse, deliver, run_with_a_stop):
     def snapshots(*rows):
         columns = ("iceipbasekey", "distributionkey", "ipbname")
-        return deliver("holder_history", *({"kind": "holder", **dict(zip(columns, r))} for r in rows))
+        return deliver("holder_history", *(dict(zip(columns, row), kind="holder") for row in rows))
 
     job = streaming.maintain_holder_snapshots
-    job(snapshots((1, 5, "tied "), (2, 1, "old"), (3, None, "no run")), warehouse).awaitTermination()
+    first = snapshots((1, 5, "tied "), (2, 1, "old"), (3, None, "no run"))
+    job(first, warehouse).awaitTermination()
     run_with_a_stop(job, snapshots((1, 5, "tied "), (1, 4, "late"), (2, 2, "new")), warehouse)
     latest = streaming.latest_holder_snapshots(warehouse)
     assert rows_of(latest, "iceipbasekey", "ipbname") == [(1, "tied "), (1, "tied "), (2, "new")]
@@ -98,7 +100,7 @@ def test_snapshots_keep_ties_across_batches_and_ignore_old_runs(warehouse, deliv
 
 def test_a_week_is_updated_however_late_its_rows_come(warehouse, deliver, run_with_a_stop):
     monday, sunday = datetime(2012, 12, 31), datetime(2013, 1, 6, 23, 59)
-    first = [report_row(dateofuse=monday, load_year=2013), report_row(dateofuse=datetime(2017, 1, 2))]
+    first = [report_row(dateofuse=day, load_year=2013) for day in (monday, datetime(2017, 1, 2))]
     second = [report_row(dateofuse=day) for day in (sunday, datetime(1900, 1, 1), None)]
     streaming.maintain_usage_weeks(deliver("report_rows", *first), warehouse).awaitTermination()
     run_with_a_stop(streaming.maintain_usage_weeks, deliver("report_rows", *second), warehouse)
@@ -150,12 +152,14 @@ def test_reservations_wait_for_their_reports_across_a_stop(
 
 def test_a_stream_can_keep_running_and_leaves_the_session_as_it_was(spark, warehouse, deliver):
     before = spark.conf.getAll
-    query = streaming.maintain_holder_totals(deliver("payments", payment()), warehouse, "1 second")
+    options = streaming.StreamOptions(every="1 second", state_partitions=3)
+    query = streaming.maintain_holder_totals(deliver("payments", payment()), warehouse, options)
     try:
         query.processAllAvailable()
         deliver("payments", payment())
         query.processAllAvailable()
-        assert "rocksdbPutCount" in query.recentProgress[0].stateOperators[0].customMetrics
+        state = query.recentProgress[0].stateOperators[0]
+        assert "rocksdbPutCount" in state.customMetrics and state.numShufflePartitions == 3
     finally:
         query.stop()
     assert rows_of(streaming.holder_totals(warehouse), "line_count") == [(2,)]
