@@ -1,4 +1,4 @@
-"""Staging tables, dimensions and facts, each as a lazy DataFrame over the sources."""
+"""Staging tables, dimensions and facts, each as a DataFrame built from the sources."""
 
 from tantiem.marts.codes import dim_area, dim_code_lists, dim_country, dim_mandate, dim_society
 from tantiem.marts.facts import fact_payments, fact_reservations

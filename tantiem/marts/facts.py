@@ -150,11 +150,9 @@ class FactLookups:
         shares = stg_deduction_shares.groupBy(*PROCESS_KEY).agg(
             F.map_from_entries(F.collect_list(entry)).alias("shares_by_right")
         )
-        terms = (
-            stg_completed_process.join(stg_commission, PROCESS_KEY)
-            .join(stg_report_process, PROCESS_KEY)
-            .join(shares, PROCESS_KEY, "left")
-        )
+        prices = stg_commission.join(shares, PROCESS_KEY, "left")
+        terms = join_skewed(stg_completed_process, prices, PROCESS_KEY)
+        terms = join_skewed(stg_report_process, terms, PROCESS_KEY)
         row_key = ["processkey AS ReportProcessKey", "reportkey", "reportrowkey"]
         return cls(
             materialize(terms, "process-terms"),
@@ -176,16 +174,21 @@ class FactLookups:
             sources.read("report_rows"),
             sources.read("report_works"),
         )
-        return lookups if years is None else lookups.with_reports_in_use()
+        return lookups if years is None else lookups._narrowed_to(lookups.terms)
+
+    def for_lines(self, lines: DataFrame) -> FactLookups:
+        """Only what the given lines' processes need, so that a few lines shuffle few reports."""
+        terms = self.terms.join(lines.select(*PROCESS_KEY).distinct(), PROCESS_KEY, "semi")
+        return self._narrowed_to(materialize(terms, "process-terms"))
 
-    def with_reports_in_use(self) -> FactLookups:
-        """The same lookups with only those reports, of any year, that the terms point at."""
-        in_use = self.terms.select("ReportProcessKey")
+    def _narrowed_to(self, terms: DataFrame) -> FactLookups:
+        """These terms with only the reports, of any year, that they point at."""
+        in_use = terms.select("ReportProcessKey").distinct()
         rows, works = (
             join_skewed(reported, in_use, "ReportProcessKey", "semi")
             for reported in (self.report_rows, self.report_works)
         )
-        return FactLookups(self.terms, rows, works)
+        return FactLookups(terms, rows, works)
 
 
 def match_payments(payments: DataFrame, lookups: FactLookups) -> DataFrame:

@@ -62,20 +62,17 @@ def trace_roots(pointers: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` that has an edge from ``one`` to ``other`` with its ``component``.
 
-    The label is one of the component's nodes. In each pass every node merges into the neighbour
-    that a fresh hash ranks first, which shrinks any graph by a constant factor on average
+    The label is one of the component's nodes. In each pass every node merges into whichever of
+    itself and its neighbours a fresh hash ranks first, which shrinks any graph by a constant factor
     (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     merges = []
     edges = materialize(_both_ways(edges), "edges")
     while not edges.isEmpty():
-        salt = F.lit(len(merges))
-        ranked = [
-            F.struct(F.xxhash64(end, salt).alias("rank"), F.col(end).alias("node"))
-            for end in ("one", "other")
-        ]
-        merge = edges.groupBy(F.col("one").alias("node")).agg(
-            F.min(F.least(*ranked))["node"].alias("component")
+        own_rank, other_rank = (F.xxhash64(F.lit(len(merges)), end) for end in ("one", "other"))
+        first = F.when(own_rank < other_rank, edges.one).otherwise(edges.other)
+        merge = edges.groupBy(edges.one.alias("node")).agg(
+            F.min_by(first, F.least(own_rank, other_rank)).alias("component")
         )
         merges.append(merge)
         merged = edges.where("one < other")

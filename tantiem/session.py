@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,20 +12,21 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+    # Recording a call site for every Column makes wide plans several times slower to declare.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One yearly load compiles far more than the default 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# Used unless the cluster or the caller says otherwise. No result depends on them.
+DEFAULT_SETTINGS = {
     # Hot join keys are split at run time, even where that costs one more shuffle.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Where every partition of a lookup is measured to be this small, hash it instead of sorting
     # the lines that are joined to it.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Recording a call site for every Column makes wide plans several times slower to declare.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # One yearly load compiles far more than the default 100 classes.
-    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 MAX_CONCURRENT_STEPS = 8
@@ -32,8 +34,32 @@ MAX_CONCURRENT_STEPS = 8
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the library's settings, overridden by ``settings``."""
-    options = {**SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
+    options = {**STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
+    for key, value in where_unset(spark, DEFAULT_SETTINGS).items():
+        spark.conf.set(key, value)
+    return spark
+
+
+def where_unset(spark: SparkSession, settings: Mapping[str, T]) -> dict[str, T]:
+    """Those of the settings for which the session has no value of its own."""
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from contextlib import closing
 from uuid import uuid4
 
@@ -17,8 +18,12 @@ class Files:
 
     def names(self, folder: str, pattern: str) -> list[str]:
         """Sorted names in a folder that match a glob; none if the folder does not exist."""
-        matches = self._system.globStatus(self._path(f"{folder}/{pattern}")) or []
-        return sorted(status.getPath().getName() for status in matches)
+        return [status.getPath().getName() for status in self._matches(folder, pattern)]
+
+    def last_name(self, folder: str, pattern: str) -> str | None:
+        """The last of :meth:`names`, without fetching all the others from the JVM."""
+        matches = self._matches(folder, pattern)
+        return matches[-1].getPath().getName() if matches else None
 
     def read_text(self, path: str) -> str:
         """The content of a UTF-8 file."""
@@ -36,3 +41,6 @@ class Files:
     def remove_at_exit(self, path: str) -> None:
         """Have a folder that this run has made removed when the application ends."""
         self._system.deleteOnExit(self._path(path))
+
+    def _matches(self, folder: str, pattern: str) -> Sequence:
+        return self._system.globStatus(self._path(f"{folder}/{pattern}")) or []

@@ -87,8 +87,8 @@ class StoredTable:
 
     def version(self) -> int:
         """How many times the table has been published."""
-        names = self._files.names(f"{self.path}/_manifests", "*.json")
-        return int(names[-1].removesuffix(".json")) if names else 0
+        name = self._files.last_name(f"{self.path}/_manifests", "*.json")
+        return int(name.removesuffix(".json")) if name else 0
 
     def exists(self) -> bool:
         """Whether a version has been published, even one without rows."""

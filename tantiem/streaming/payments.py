@@ -34,7 +34,7 @@ def extend_payment_fact(
     def store(lines: DataFrame, batch_id: int) -> None:
         if is_stored(fact, batch_id):
             return
-        rows = build_payment_fact(tidy(lines, "payments"), lookups)
+        rows = build_payment_fact(tidy(lines, "payments"), lookups.for_lines(lines))
         draft = fact.draft(arrange_payment_fact(rows), ["load_year"])
         if not is_stored(unplaced, batch_id):
             placed = fact.read(draft).select(*_PLACING_KEY).distinct()

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tantiem.operators.shape import inline_rows
+from tantiem.session import temporary_settings, where_unset
 from tantiem.sources.schemas import SOURCE_TABLES, ddl
 from tantiem.storage import StoredTable
 from tantiem.storage.warehouse import Progress
@@ -64,10 +64,11 @@ def start(writer: DataStreamWriter, table: StoredTable, options: StreamOptions)
     writer = writer.trigger(**trigger).option("checkpointLocation", f"{table.path}/_checkpoint")
     spark = table.spark
     defaults = {**_STATE_SETTINGS, _PARTITIONS: spark.sparkContext.defaultParallelism}
-    settings = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    settings = where_unset(spark, defaults)
     if options.state_partitions:
         settings[_PARTITIONS] = options.state_partitions
-    with _for_a_moment(spark, settings):
+    # A query copies the session's settings when it starts, so they are needed only until then.
+    with temporary_settings(spark, settings):
         return writer.start()
 
 
@@ -137,19 +138,3 @@ def replace_by_key(keys: Sequence[str]) -> Callable[[DataFrame, DataFrame], Data
         return untouched.unionByName(changes)
 
     return merge
-
-
-@contextmanager
-def _for_a_moment(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they are needed only until then."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -9,7 +9,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tantiem.functions import dates, money, text
-from tests.support import frame, settings
+from tantiem.session import temporary_settings
+from tests.support import frame
 
 
 @pytest.fixture
@@ -124,7 +125,7 @@ def test_moving_to_the_first_month_of_the_quarter_keeps_the_day(check):
 
 @pytest.mark.parametrize("ansi", [True, False])
 def test_commission_of_100_percent_is_an_error(spark, check, ansi):
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with temporary_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         cases = [(Decimal(20), Decimal("0.25")), (Decimal("99.99"), 9999), (None, None)]
         check(money.commission_factor("a"), "decimal(5,2)", cases)
         with pytest.raises(PySparkException, match="100 percent"):

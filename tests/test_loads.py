@@ -11,10 +11,11 @@ from tantiem.definitions import sql_definition, sql_files
 from tantiem.plans import facts, grades
 from tantiem.plans.backfill import finished_units
 from tantiem.plans.unique import refused_keys
+from tantiem.session import temporary_settings
 from tantiem.sources import Sources
 from tantiem.storage import Warehouse
 from tests.ledger import commission, grade, ledger, payment, report_row, reservation, snapshot
-from tests.support import assert_same_table, data_files, final_plan, rows_of, run_sql, settings
+from tests.support import assert_same_table, data_files, final_plan, rows_of, run_sql
 
 SMALL_FILES = {
     "spark.sql.shuffle.partitions": 64,
@@ -130,7 +131,7 @@ def test_a_narrow_date_range_is_found_in_few_files(spark, sources_of, warehouse)
             reservations=[reservation(**use, settledtimestp=day) for use in usages for day in days],
         )
     )
-    with settings(spark, SMALL_FILES):
+    with temporary_settings(spark, SMALL_FILES):
         plans.load_payment_fact(spark, folder, warehouse.root)
         plans.load_reservation_fact(spark, folder, warehouse.root)
 

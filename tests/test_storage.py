@@ -8,9 +8,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tantiem.session import temporary_settings
 from tantiem.storage import MissingTableError, Warehouse, materialize, scratch_folder
 from tantiem.storage.layout import in_key_order
-from tests.support import data_files, frame, rows_of, settings
+from tests.support import data_files, frame, rows_of
 
 
 @pytest.fixture
@@ -96,7 +97,7 @@ def test_tables_can_be_queried_in_sql(spark, warehouse, yearly):
 def test_key_order_holds_across_files_and_spreads_a_hot_key(spark, warehouse):
     rows = spark.range(6000).selectExpr("if(id % 2 = 0, 500, pmod(hash(id), 1000)) AS key", "id")
     table = warehouse.table("t")
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         table.replace(in_key_order(rows, ["key"]))
     per_file = [pq.read_table(file)["key"].to_pylist() for file in data_files(table)]
     stored = [key for keys in per_file for key in keys]

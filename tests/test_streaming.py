@@ -10,14 +10,15 @@ from pyspark.errors import StreamingQueryException
 from tantiem import marts, streaming
 from tantiem.marts.facts import FactLookups
 from tantiem.plans.facts import PAYMENT_FACT
+from tantiem.session import temporary_settings
 from tantiem.storage.files import Files
 from tests.ledger import analogy, ledger, payment, process, report_row, reservation
-from tests.support import rows_of, settings, source_table
+from tests.support import rows_of, source_table
 
 
 @pytest.fixture(autouse=True)
 def few_state_stores(spark):
-    with settings(spark, {"spark.sql.shuffle.partitions": 2}):
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": 2}):
         yield
 
 
