@@ -5,7 +5,7 @@ WITH conflicts AS (
         max(commissionpercent) AS highest_percent,
         max(comfact) - min(comfact) AS factor_gap
     FROM commission_factors
-    WHERE processkey IS NOT NULL
+    WHERE processkey IS NOT NULL AND commissionpercent <> 100
     GROUP BY load_year, processkey
     HAVING count(DISTINCT commissionpercent) > 1
 )

@@ -68,12 +68,13 @@ def audit_commission_conflicts(spark: SparkSession, source_dir: str) -> DataFram
     """Processes with several different commission percents, and the commission that hangs on it.
 
     The facts use the greatest. ``commission_at_stake`` is how much less the process's payment
-    lines would show under the smallest.
+    lines would show under the smallest. Percents of 100 are left to the audit of unreadable values.
     """
     sources = Sources(spark, source_dir)
-    commissions = sources.read("process_records", "commission").where("processkey IS NOT NULL")
+    commissions = sources.read("process_records", "commission")
+    usable = commissions.where("processkey IS NOT NULL AND commissionpercent != 100")
     factor = commission_factor("commissionpercent")
-    ranges = commissions.groupBy(*PROCESS_KEY).agg(
+    ranges = usable.groupBy(*PROCESS_KEY).agg(
         F.min("commissionpercent").alias("lowest_percent"),
         F.max("commissionpercent").alias("highest_percent"),
         (F.max(factor) - F.min(factor)).alias("factor_gap"),

@@ -15,7 +15,8 @@ from tantiem import audits, graphs, marts, matching, models, plans, reports, str
 from tantiem.marts.facts import FactLookups
 from tantiem.plans.landing import land_payment_extracts
 from tantiem.session import build_session
-from tantiem.storage import Warehouse, materialize
+from tantiem.sources import SourceSchemaError
+from tantiem.storage import MissingTableError, Warehouse, materialize
 
 Job = Callable[..., DataFrame]
 
@@ -33,6 +34,10 @@ _OPTIONS = {
     "year": ("--year", {"type": int}),
     "years": ("--years", {"type": int, "nargs": "+", "help": "load years; all if left out"}),
     "max_units": ("--max-units", {"type": int, "help": "stop after this many fact years"}),
+    "split_files": (
+        "--split-files",
+        {"action": "store_true", "help": "read large extracts in pieces; no field may span lines"},
+    ),
     "closing_date": ("--closing-date", {"type": date.fromisoformat}),
     "used": ("--used", _DATE_RANGE),
     "settled": ("--settled", _DATE_RANGE),
@@ -65,7 +70,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tantiem").setLevel(logging.INFO)
     spark = build_session(f"tantiem {options.pop('command')}")
-    options.pop("run")(spark, **options)
+    try:
+        options.pop("run")(spark, **options)
+    except (MissingTableError, SourceSchemaError) as refusal:
+        raise SystemExit(f"tantiem: {refusal}") from refusal
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -14,8 +14,8 @@ from tantiem.operators.joins import join_skewed
 from tantiem.operators.shape import project, stack
 from tantiem.storage import materialize
 
-# Members of a group up to this size are paired with each other; a larger group is a crowd.
-LARGEST_PAIRED_GROUP = 64
+# Members of a team up to this size are paired with each other; a larger team is a crowd.
+LARGEST_PAIRED_TEAM = 64
 
 
 def shortest_paths(links: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def count_fellows(memberships: DataFrame, largest_paired: int = LARGEST_PAIRED_GROUP) -> DataFrame:
+def count_fellows(memberships: DataFrame, largest_paired: int = LARGEST_PAIRED_TEAM) -> DataFrame:
     """For each ``member``, exactly how many other members, its ``fellows``, share a ``team``.
 
     ``memberships`` must be distinct. The members of a crowd are never paired. Those who are in

@@ -36,17 +36,20 @@ def extract_years(spark: SparkSession, folder: str) -> list[int]:
     return sorted(int(name.removeprefix(_YEAR_FOLDER)) for name in names)
 
 
-def read_extracts(spark: SparkSession, table: str, folder: str, years: Sequence[int]) -> DataFrame:
+def read_extracts(
+    spark: SparkSession, table: str, folder: str, years: Sequence[int], split_files: bool = False
+) -> DataFrame:
     """Read extracts in the table's declared schema, taking ``load_year`` from the folder names.
 
     A line that does not fit the schema comes with its text in ``unreadable_line``. A file whose
-    header differs from the schema fails the job that reads it.
+    header differs from the schema fails the job that reads it. With ``split_files`` many tasks
+    can share one large file, but then no field may span lines.
     """
     schema = ddl({**SOURCE_TABLES[table].columns, UNREADABLE_LINE: TEXT})
     reader = spark.read.schema(schema).options(
         **_FORMAT,
         basePath=folder,
-        multiLine=True,
+        multiLine=not split_files,
         enforceSchema=False,
         columnNameOfCorruptRecord=UNREADABLE_LINE,
         # Spark reads "" as null too unless null is given a spelling that no field can have.

@@ -4,10 +4,11 @@ An ordinary overwrite deletes before it writes, so a job that stops halfway leav
 a table cannot be rebuilt from itself. Here each write goes to a new folder, and a small manifest
 then names the folders that make up the table::
 
-    <warehouse>/<table>/write_id=<id>/load_year=2017/part-....parquet
+    <warehouse>/<table>/_data/write_id=<id>/load_year=2017/part-....parquet
     <warehouse>/<table>/_manifests/00000007.json
 
-Readers follow the newest manifest. Nothing is ever deleted: a retention job can remove what
+Readers follow the newest manifest; reading a table's path directly finds no files, rather than all
+its versions at once. Nothing is ever deleted: a retention job can remove what
 :meth:`StoredTable.unused_folders` lists. A table takes one writing job at a time.
 """
 
@@ -83,6 +84,7 @@ class StoredTable:
         self.name = name
         self.path = f"{warehouse.root}/{name}"
         self.spark = warehouse.spark
+        self._data = f"{self.path}/_data"
         self._files = warehouse.files
 
     def version(self) -> int:
@@ -104,14 +106,14 @@ class StoredTable:
         if not manifest.schema:
             raise MissingTableError(f"{self.path} has not been loaded")
         reader = self.spark.read.schema(StructType.fromJson(manifest.schema))
-        paths = [f"{self.path}/{folder}" for folder in manifest.folders]
-        rows = reader.option("basePath", self.path).parquet(*paths)
+        paths = [f"{self._data}/{folder}" for folder in manifest.folders]
+        rows = reader.option("basePath", self._data).parquet(*paths)
         return rows.selectExpr(*(f"`{name}`" for name in manifest.columns))
 
     def draft(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Manifest:
         """Write rows without publishing them, so that they can be checked first."""
         folder = f"write_id=w{uuid4().hex}"
-        path = f"{self.path}/{folder}"
+        path = f"{self._data}/{folder}"
         rows.write.parquet(path, partitionBy=list(partition_by), compression=COMPRESSION)
         folders = [folder]
         if partition_by:
@@ -154,13 +156,13 @@ class StoredTable:
         live = set(self._newest()[1].folders)
         partly_live = {folder.split("/")[0] for folder in live if "/" in folder}
         candidates = []
-        for write in self._files.names(self.path, "write_id=*"):
+        for write in self._files.names(self._data, "write_id=*"):
             if write in partly_live:
-                partitions = self._files.names(f"{self.path}/{write}", "*=*")
+                partitions = self._files.names(f"{self._data}/{write}", "*=*")
                 candidates += [f"{write}/{name}" for name in partitions]
             else:
                 candidates.append(write)
-        return [f"{self.path}/{folder}" for folder in candidates if folder not in live]
+        return [f"{self._data}/{folder}" for folder in candidates if folder not in live]
 
     def _extend(self, draft: Manifest, dropped: Iterable[str], progress: Progress | None) -> None:
         version, current = self._newest()

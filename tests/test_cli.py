@@ -22,6 +22,9 @@ def test_every_job_is_a_command_with_a_description(capsys):
 
 def test_load_report_and_list_unused_folders(sources_of, warehouse, tmp_path, capsys):
     folders = ["--sources", sources_of(**ledger((2016, 2017))), "--warehouse", warehouse.root]
+    with pytest.raises(SystemExit, match="fact_payments has not been loaded"):
+        cli.main(["area_right_rollup", *folders])
+
     for _ in range(2):
         cli.main(["load_payment_fact", *folders, "--years", "2016"])
     assert "100.0000" in capsys.readouterr().out
@@ -31,7 +34,7 @@ def test_load_report_and_list_unused_folders(sources_of, warehouse, tmp_path, ca
 
     cli.main(["unused", "--warehouse", warehouse.root])
     [unused] = capsys.readouterr().out.split()
-    assert unused.startswith(f"{warehouse.root}/fact_payments/write_id=")
+    assert unused.startswith(f"{warehouse.root}/fact_payments/_data/write_id=")
 
 
 def test_a_stream_reads_its_inbox(sources_of, warehouse, tmp_path):

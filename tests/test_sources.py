@@ -77,11 +77,11 @@ def test_landed_and_quarantined_lines_equal_the_source(spark, sources_of, wareho
     assert rows_of(stored) == rows_of(source)
 
 
-@pytest.mark.parametrize("ending", ["\n", "\r\n"])
-def test_a_malformed_line_is_kept_with_its_text(spark, warehouse, tmp_path, ending):
+@pytest.mark.parametrize(("ending", "split"), [("\n", False), ("\r\n", False), ("\r\n", True)])
+def test_a_malformed_line_is_kept_with_its_text(spark, warehouse, tmp_path, ending, split):
     good, bad = _line(**KEYS, amount="1.5", deductamount="2"), _line(**KEYS, amount="much")
     folder = _write_extract(tmp_path / "extracts", 2017, HEADER, good, bad, ending=ending)
-    land_payment_extracts(spark, folder, warehouse.root)
+    land_payment_extracts(spark, folder, warehouse.root, split_files=split)
     assert rows_of(landed_lines(warehouse), "amount", "deductamount") == [(1.5, 2)]
     [(outcome, text)] = rows_of(quarantined_lines(warehouse), "outcome", "unreadable_line")
     assert (outcome, text.strip()) == ("malformed", bad)

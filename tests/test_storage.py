@@ -80,6 +80,12 @@ def test_unused_folders_are_listed_but_not_removed(warehouse, yearly):
     assert everything - unused == set(data_files(table))
 
 
+def test_reading_by_path_fails_instead_of_mixing_versions(spark, warehouse, yearly):
+    warehouse.table("t").replace(yearly((2016, "a")))
+    with pytest.raises(PySparkException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(warehouse.table("t").path)
+
+
 def test_a_manifest_is_never_overwritten(warehouse):
     path = f"{warehouse.root}/note.json"
     warehouse.files.create_text(path, "första")
