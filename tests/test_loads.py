@@ -1,6 +1,7 @@
 """What the load jobs leave in the warehouse after reruns, stops and refusals."""
 
 from datetime import date, datetime, timedelta
+from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,7 +15,17 @@ from tantiem.plans.unique import refused_keys
 from tantiem.session import temporary_settings
 from tantiem.sources import Sources
 from tantiem.storage import Warehouse
-from tests.ledger import commission, grade, ledger, payment, report_row, reservation, snapshot
+from tantiem.storage.files import Files
+from tests.ledger import (
+    commission,
+    grade,
+    ledger,
+    payment,
+    report_row,
+    report_work,
+    reservation,
+    snapshot,
+)
 from tests.support import assert_same_table, data_files, final_plan, rows_of, run_sql
 
 SMALL_FILES = {
@@ -31,17 +42,26 @@ def _share_of_files_covering(table, column, day):
 
 @pytest.fixture(scope="module")
 def loaded(spark, small_sources, tmp_path_factory):
-    """A warehouse in which the yearly load has run twice over facts that were already there."""
+    """A warehouse with all years' facts, in which a yearly load was stopped and then rerun."""
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("loaded")))
     plans.load_payment_fact(spark, small_sources, warehouse.root)
     plans.load_reservation_fact(spark, small_sources, warehouse.root)
-    for _ in range(2):
+    published, create_text = count(), Files.create_text
+
+    def publish_only_fifteen_tables(files, path, text):
+        if next(published) >= 15:
+            raise OSError("made-up power cut")
+        create_text(files, path, text)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(Files, "create_text", publish_only_fifteen_tables)
         plans.load_warehouse_year(spark, small_sources, warehouse.root, 2016)
+    plans.load_warehouse_year(spark, small_sources, warehouse.root, 2016)
     return warehouse
 
 
 def test_every_stored_table_equals_its_definition(loaded, small_sources):
-    tables = loaded.tables()
+    tables = [table for table in loaded.tables() if table.name.startswith(("stg", "dim", "fact"))]
     assert len(tables) == 8 + 17 + 2
     for table in (table for table in tables if table.name in sql_files()):
         statement = sql_definition(table.name)
@@ -52,10 +72,27 @@ def test_every_stored_table_equals_its_definition(loaded, small_sources):
         assert_same_table(table.read(), run_sql(statement, small_sources))
 
 
-@pytest.mark.parametrize("report", [reports.event_totals, reports.holder_statements])
-def test_reports_can_read_the_warehouse(spark, loaded, small_sources, empty_sources, report):
-    expected = run_sql(sql_definition(report.__name__), small_sources)
-    assert_same_table(report(spark, empty_sources, loaded.root), expected)
+@pytest.mark.parametrize(
+    ("name", "key_length"),
+    [("stg_report_rows", 3), ("stg_report_works", 4), ("stg_member", 1), ("dim_process", 1)],
+)
+def test_lookup_tables_are_stored_in_key_order(loaded, name, key_length):
+    files = data_files(loaded.table(name))
+    rows = [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+    keys = [[(value is not None, value) for value in row.values()][:key_length] for row in rows]
+    assert len(keys) > 1 and keys == sorted(keys)
+
+
+def test_reports_can_read_the_warehouse(spark, loaded, small_sources, empty_sources):
+    expected = run_sql(sql_definition("event_totals"), small_sources)
+    assert_same_table(reports.event_totals(spark, empty_sources, loaded.root), expected)
+
+
+def test_the_statements_of_one_run_are_read_alone(spark, loaded, small_sources, empty_sources):
+    statements = reports.holder_statements(spark, empty_sources, loaded.root)
+    assert_same_table(statements, run_sql(sql_definition("holder_statements"), small_sources))
+    one_run = statements.where(statements.DistKey == statements.first().DistKey)
+    assert "PartitionFilters: [isnotnull(DistKey" in final_plan(one_run)
 
 
 def test_a_refused_staging_table_holds_back_its_dimension_but_not_the_facts(
@@ -126,7 +163,7 @@ def test_a_narrow_date_range_is_found_in_few_files(spark, sources_of, warehouse)
     folder = sources_of(
         **ledger(
             report_rows=[report_row(**usage, dateofuse=day) for usage, day in zip(usages, days)],
-            report_works=[{**ledger()["report_works"][0], **usage} for usage in usages],
+            report_works=[report_work(**usage) for usage in usages],
             payments=[payment(**usage) for usage in usages],
             reservations=[reservation(**use, settledtimestp=day) for use in usages for day in days],
         )
