@@ -11,8 +11,13 @@ from tantiem.functions.columns import ColumnOrName, column
 
 
 def in_key_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Order rows by key across files. A hot key is spread over neighbouring files by row hash."""
-    return rows.repartitionByRange(*keys, F.xxhash64(*rows.columns)).sortWithinPartitions(*keys)
+    """Order rows by key across files.
+
+    A hot key is spread over neighbouring files by row hash, and a mass of identical rows by the
+    partition they came from. Unlike a random salt, both stay the same if a task is run again.
+    """
+    tie_breakers = [F.xxhash64(*rows.columns), F.spark_partition_id()]
+    return rows.repartitionByRange(*keys, *tie_breakers).sortWithinPartitions(*keys)
 
 
 def in_cells(

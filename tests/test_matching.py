@@ -12,6 +12,7 @@ from tantiem.definitions import sql_definition
 from tantiem.matching.feed_works import REVIEW_LIST
 from tantiem.operators.edit_distance import near_texts
 from tantiem.operators.similarity import similar_texts
+from tests.ledger import snapshot
 from tests.support import frame, read_source, rows_of, run_sql
 
 
@@ -114,6 +115,39 @@ def test_feed_works_are_recognised_without_their_references(
     assert rows_of(blind, "feed_workkey", "suggested_work") == suggested
 
 
+def test_works_of_one_large_publisher_are_told_apart(spark, sources_of):
+    publisher, works = 1, range(100, 400)
+    catalogue = [{"kind": "work_share", "ipbasekey": publisher}]
+    for work in works:
+        for holder, role in ((publisher, "E"), (work, "CA ")):
+            share = {"workkey": work, "ipbasekey": holder, "caecode": role, "shareprc": 50}
+            catalogue.append({"kind": "work_share", **share})
+    for holder in (publisher, 150):
+        catalogue.append({"kind": "holder_link", "veikey": -holder, "vecaen": holder})
+        catalogue.append({"kind": "holder_name", "ipinamenbr": holder, "ipbasekey": holder})
+    durations = [snapshot(n, 1, workduration=f"00:{n // 60:02}:{n % 60:02}") for n in works]
+
+    def line(feed_work, holder, role, seconds=None):
+        owner = {"ipkey": -holder, "caecode": role, "shareprc": 50}
+        return {"workkey": feed_work, "workduration": seconds, **owner}
+
+    by_writer = [line(1, publisher, "E"), line(1, 150, "CA"), line(1, 150, "CA")]
+    by_duration = [line(2, publisher, "E", 333), line(2, 999, "CA", 333)]
+    hopeless = [line(3, 999, "CA", 333), line(None, 150, "CA"), {"workkey": 4}]
+    folder = sources_of(
+        feed_payments=by_writer + by_duration + hopeless,
+        catalogue_records=catalogue * 2,
+        work_history=durations,
+    )
+    suggested = matching.suggest_feed_work_matches(spark, folder)
+    assert rows_of(suggested, "feed_workkey", "suggested_work") == [
+        (1, 150),
+        (2, 333),
+        (3, None),
+        (4, None),
+    ]
+
+
 @pytest.mark.parametrize(
     "job", [matching.similar_catalogue_titles, matching.suggest_feed_work_matches]
 )

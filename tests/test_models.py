@@ -135,6 +135,19 @@ def test_segments_are_compact_and_settled(spark, rough_sources, warehouse):
     assert rows_of(segments.place_holders(stored, result.drop("segment"))) == rows_of(result)
 
 
+@pytest.mark.parametrize(
+    ("job", "in_range"),
+    [
+        (models.predict_settlement, "probability BETWEEN 0 AND 1"),
+        (models.predict_usage_value, "predicted > 0 AND predicted < 1e30"),
+        (models.forecast_work_earnings, "forecast >= 0 AND forecast < 1e40"),
+        (models.segment_holders, "segment BETWEEN 0 AND 4"),
+    ],
+)
+def test_estimates_stay_in_range_on_nonsense(spark, scrambled_sources, job, in_range):
+    assert rows_of(job(spark, scrambled_sources).selectExpr(in_range).distinct()) == [(True,)]
+
+
 def test_models_give_an_answer_with_nothing_to_learn_from(spark, sources_of):
     folder = sources_of(
         **ledger(

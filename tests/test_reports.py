@@ -15,9 +15,14 @@ def _code(text):
     return None if text is None else text.rstrip(" ")
 
 
+@pytest.fixture(scope="module", params=["rough", "scrambled"])
+def folder(request):
+    return request.getfixturevalue(f"{request.param}_sources")
+
+
 @pytest.fixture(scope="module")
-def lines(rough_sources):
-    return read_source(rough_sources, "payments")
+def lines(folder):
+    return read_source(folder, "payments")
 
 
 def test_a_holder_lapses_and_returns(spark, sources_of):
@@ -64,14 +69,14 @@ def test_reserved_balance_is_carried_through_quiet_months(spark, sources_of):
         assert rows_of(ageing) == [("RR", 1, band, 1, 40, 50)]
 
 
-def test_reach_is_close_and_years_can_be_added(spark, rough_sources, lines, warehouse):
+def test_reach_is_close_and_years_can_be_added(spark, folder, lines, warehouse):
     groups = defaultdict(list)
     for line in lines:
         for year in (line["load_year"], None):
             groups[_code(line["distributioncode"]), year].append(line)
     *earlier, last = sorted({line["load_year"] for line in lines})
-    reports.approx_reach(spark, rough_sources, warehouse.root, earlier)
-    reach = reports.approx_reach(spark, rough_sources, warehouse.root, last).collect()
+    reports.approx_reach(spark, folder, warehouse.root, earlier)
+    reach = reports.approx_reach(spark, folder, warehouse.root, last).collect()
 
     assert Counter(row[:3] for row in reach) == Counter((*k, len(v)) for k, v in groups.items())
     for row in reach:
@@ -80,11 +85,11 @@ def test_reach_is_close_and_years_can_be_added(spark, rough_sources, lines, ware
             assert abs(estimate - exact) <= (max(2, 0.05 * exact) if exact else 0)
 
 
-def test_quantiles_are_amounts_near_their_rank(spark, rough_sources, lines):
+def test_quantiles_are_amounts_near_their_rank(spark, folder, lines):
     groups = defaultdict(list)
     for line in (line for line in lines if line["amount"] is not None):
         groups[line["load_year"], _code(line["selectiontype"])].append(line["amount"])
-    summaries = reports.approx_amount_quantiles(spark, rough_sources).collect()
+    summaries = reports.approx_amount_quantiles(spark, folder).collect()
 
     assert Counter(row[:2] for row in summaries) == Counter(list(groups))
     for row in summaries:

@@ -100,8 +100,10 @@ def test_tables_can_be_queried_in_sql(spark, warehouse, yearly):
     assert rows_of(spark.sql("SELECT year FROM stored_years")) == [(2016,)]
 
 
-def test_key_order_holds_across_files_and_spreads_a_hot_key(spark, warehouse):
-    rows = spark.range(6000).selectExpr("if(id % 2 = 0, 500, pmod(hash(id), 1000)) AS key", "id")
+@pytest.mark.parametrize("payload", ["id", "'all alike' AS text"])
+def test_key_order_holds_across_files_and_spreads_a_hot_key(spark, warehouse, payload):
+    numbers = spark.range(0, 6000, numPartitions=16)
+    rows = numbers.selectExpr("if(id % 2 = 0, 500, pmod(hash(id), 1000)) AS key", payload)
     table = warehouse.table("t")
     with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         table.replace(in_key_order(rows, ["key"]))
