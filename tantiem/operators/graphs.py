@@ -62,18 +62,13 @@ def trace_roots(pointers: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` that has an edge from ``one`` to ``other`` with its ``component``.
 
-    The label is one of the component's nodes. In each pass every node merges into whichever of
-    itself and its neighbours a fresh hash ranks first, which shrinks any graph by a constant factor
-    (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    The label is one of the component's nodes. Each pass merges neighbouring nodes and leaves a
+    graph a fraction of the size, so all passes together cost little more than the first.
     """
     merges = []
     edges = materialize(_both_ways(edges), "edges")
     while not edges.isEmpty():
-        own_rank, other_rank = (F.xxhash64(F.lit(len(merges)), end) for end in ("one", "other"))
-        first = F.when(own_rank < other_rank, edges.one).otherwise(edges.other)
-        merge = edges.groupBy(edges.one.alias("node")).agg(
-            F.min_by(first, F.least(own_rank, other_rank)).alias("component")
-        )
+        merge = materialize(_merge_targets(edges), "merges")
         merges.append(merge)
         merged = edges.where("one < other")
         for end in ("one", "other"):
@@ -127,6 +122,18 @@ def _pairs(rows: DataFrame) -> DataFrame:
     return rows.join(others, "team").drop("team").distinct()
 
 
+def _merge_targets(edges: DataFrame) -> DataFrame:
+    """Every node picks the first among itself and its neighbours, and joins that one's pick.
+
+    Nodes are ranked by a hash, since ids that rise along a chain would shorten it only at its end.
+    """
+    own_rank, other_rank = F.xxhash64("one"), F.xxhash64("other")
+    first = F.when(own_rank < other_rank, edges.one).otherwise(edges.other)
+    picks = edges.groupBy("one").agg(F.min_by(first, F.least(own_rank, other_rank)))
+    twice = join_skewed(picks.toDF("node", "pick"), picks.toDF("pick", "component"), "pick")
+    return twice.select("node", "component")
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     directions = "array(struct(one, other), struct(other AS one, one AS other))"
     return edges.where("one != other").selectExpr(f"inline({directions})").distinct()

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from tantiem.functions.money import total
 from tantiem.marts.facts import FactLookups
 from tantiem.operators.shape import inline_rows, project, stack
 from tantiem.plans import facts
+from tantiem.session import in_background
 from tantiem.sources import Sources
 from tantiem.sources.schemas import INT, TEXT
 from tantiem.storage import Warehouse
@@ -55,12 +56,16 @@ def run_attempt(sources: Sources, warehouse: Warehouse, max_units: int | None =
     attempt = max(finished.values(), default=0) + 1
     years = sorted({year for fact in _FACTS for year in sources.load_years(fact.source)})
     units = [(year, fact) for year in years for fact in _FACTS]
-    remaining = [(year, fact) for year, fact in units if (year, fact.source) not in finished]
-    # Built per year, so that a bad record stops its own year and not the earlier ones.
-    lookups = cache(partial(FactLookups.from_sources, sources.spark, sources.folder))
-    for year, fact in remaining[:max_units]:
-        done = {f"{_MARK_PREFIX}{year}": attempt}
-        fact.store(warehouse, sources.read(fact.source), lookups(year), year, done)
+    due = [(year, fact) for year, fact in units if (year, fact.source) not in finished][:max_units]
+
+    # Lookups are prepared ahead but per year, so that a bad record does not stop earlier years.
+    prepare = partial(FactLookups.from_sources, sources.spark, sources.folder)
+    steps = {year: partial(prepare, year) for year, _ in due}
+    with in_background(sources.spark, steps.values()) as prepared:
+        lookups = dict(zip(steps, prepared))
+        for year, fact in due:
+            done = {f"{_MARK_PREFIX}{year}": attempt}
+            fact.store(warehouse, sources.read(fact.source), lookups[year].result(), year, done)
 
 
 def backfill_status(warehouse: Warehouse) -> DataFrame:

@@ -54,16 +54,18 @@ def dimension_builds(sources: Sources) -> dict[str, Callable[[], DataFrame]]:
     }
 
 
-def store_dimensions(warehouse: Warehouse, builds: Mapping[str, Callable[[], DataFrame]]) -> None:
-    """Replace the given dimensions side by side. Each stays readable until its successor is."""
+def store_dimensions(
+    warehouse: Warehouse, builds: Mapping[str, Callable[[], DataFrame]]
+) -> dict[str, DataFrame]:
+    """Replace dimensions side by side and return them as stored. Each stays readable throughout."""
 
-    def store(name: str) -> None:
-        rows = builds[name]()
-        if name in _KEPT_IN_KEY_ORDER:
-            rows = in_key_order(rows, rows.columns[:1])
-        warehouse.table(name).replace(rows)
+    def store(name: str) -> DataFrame:
+        rows, table = builds[name](), warehouse.table(name)
+        table.replace(in_key_order(rows, rows.columns[:1]) if name in _KEPT_IN_KEY_ORDER else rows)
+        return table.read()
 
-    run_together(warehouse.spark, [partial(store, name) for name in builds])
+    stored = run_together(warehouse.spark, [partial(store, name) for name in builds])
+    return dict(zip(builds, stored))
 
 
 def load_dimensions(
@@ -75,7 +77,5 @@ def load_dimensions(
     """
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
     sources.verify(DIMENSION_SOURCES)
-    builds = dimension_builds(sources)
-    store_dimensions(warehouse, builds)
-    stored = {name: warehouse.table(name).read() for name in builds}
+    stored = store_dimensions(warehouse, dimension_builds(sources))
     return key_counts({name: rows.select(rows.columns[0]) for name, rows in stored.items()})

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -61,10 +61,9 @@ def store_staging(sources: Sources, warehouse: Warehouse, year: int) -> dict[str
     return dict(zip(steps, run_together(sources.spark, steps.values())))
 
 
-def staged_lookups(warehouse: Warehouse, year: int) -> FactLookups:
-    """The fact lookups of one year, read from its stored staging tables."""
-    tables = {name: of_years(warehouse.table(name).read(), year) for name in _YEARLY_TABLES}
-    return FactLookups.combine(**tables)
+def staged_lookups(staging: Mapping[str, Offer]) -> FactLookups:
+    """The fact lookups of one year, read from the tables that :func:`store_staging` stored."""
+    return FactLookups.combine(**{name: staging[name].rows for name in _YEARLY_TABLES})
 
 
 def load_staging(

@@ -42,13 +42,11 @@ def load_warehouse_year(
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
     sources.verify({*STAGING_SOURCES, *DIMENSION_SOURCES, "reservations"})
     staging = store_staging(sources, warehouse, year)
-    lookups = staged_lookups(warehouse, year)
-    payments, reservations, _ = run_together(
+    _, (payments, reservations) = run_together(
         spark,
         [
-            partial(store_payment_fact, warehouse, sources.read("payments"), lookups, year),
-            partial(store_reservation_fact, warehouse, sources.read("reservations"), lookups, year),
             partial(_store_dimensions, sources, warehouse, staging),
+            partial(_store_facts, sources, warehouse, staging, year),
         ],
     )
     return totals_by_area_and_right(payments, reservations)
@@ -88,3 +86,14 @@ def _store_dimensions(sources: Sources, warehouse: Warehouse, staging: Mapping[s
             log.warning("%s is held back because %s was refused", dimension, staged)
             del builds[dimension]
     store_dimensions(warehouse, builds)
+
+
+def _store_facts(
+    sources: Sources, warehouse: Warehouse, staging: Mapping[str, Offer], year: int
+) -> list[DataFrame]:
+    lookups = staged_lookups(staging)
+    steps = [
+        partial(store_payment_fact, warehouse, sources.read("payments"), lookups, year),
+        partial(store_reservation_fact, warehouse, sources.read("reservations"), lookups, year),
+    ]
+    return run_together(sources.spark, steps)

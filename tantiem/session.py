@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
@@ -62,12 +62,20 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str | int]) -
                 spark.conf.set(key, value)
 
 
-def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
+@contextmanager
+def in_background(
+    spark: SparkSession, steps: Iterable[Callable[[], T]]
+) -> Iterator[list[Future[T]]]:
     """Submit independent steps at once, so that small ones fill the slots a large one leaves.
 
-    Every step runs to its end before the first failure, if any, is raised. Steps inherit the
-    caller's job group and can be cancelled with it.
+    The block ends when every step has. Steps inherit the caller's job group and can be cancelled
+    with it.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    return [step.result() for step in running]
+        yield [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+
+
+def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
+    """The results of steps run side by side. All run to their end before a failure is raised."""
+    with in_background(spark, steps) as running:
+        return [step.result() for step in running]
