@@ -108,8 +108,9 @@ def _owners(shares: DataFrame) -> DataFrame:
 
 def _clues(owners: DataFrame, durations: DataFrame) -> DataFrame:
     """The distinct clues of each work. A clue with an unknown part is no clue."""
+    all_known = F.bool_and(F.isnotnull("holder"))
     works = owners.groupBy("work").agg(
-        F.expr("if(count(holder) = count(*), sum(hash(holder, role, share)), NULL) AS ownership"),
+        F.when(all_known, F.bit_xor(F.xxhash64("holder", "role", "share"))).alias("ownership"),
         F.expr("sum(hash(role, share)) AS split"),
     )
     described = join_skewed(owners, works.join(durations, "work", "left"), "work")

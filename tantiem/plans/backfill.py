@@ -72,6 +72,7 @@ def backfill_status(warehouse: Warehouse) -> DataFrame:
     """Every finished unit with its attempt and the rows and money that are stored for it."""
     units = [(year, fact, attempt) for (year, fact), attempt in finished_units(warehouse).items()]
     marks = inline_rows(warehouse.spark, units, {"load_year": INT, "fact": TEXT, "attempt": INT})
+    # The marks are totalled along with the stored rows, so that a unit without rows shows too.
     parts = [marks.withColumn("amount", F.lit(0))]
     for fact in _FACTS:
         if (table := warehouse.table(fact.table)).exists():

@@ -140,6 +140,7 @@ def earnings_concentration(
     in_top_percent = _clamp(_divide_up(holders, F.lit(100)) - richer, copies)
     in_top_half = _clamp(_divide_up(everything - 2 * earned_by_richer, 2 * net), copies)
     income_share = net.cast("double") / everything.cast("double")
+    # The Gini coefficient is the income-weighted mean of (poorer - richer) / holders.
     return ranked.groupBy("load_year").agg(
         F.sum(copies).alias("holders"),
         total(net * copies).alias("net"),

@@ -15,6 +15,7 @@ its versions at once. Nothing is ever deleted: a retention job can remove what
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
@@ -26,6 +27,8 @@ from pyspark.sql.types import StructType
 from tantiem.storage.files import Files
 from tantiem.storage.scratch import scratch_folder
 
+log = logging.getLogger(__name__)
+
 COMPRESSION = "zstd"
 
 Progress = Mapping[str, int]
@@ -181,6 +184,7 @@ class StoredTable:
 
     def _commit(self, version: int, manifest: Manifest) -> None:
         self._files.create_text(self._manifest_path(version), json.dumps(asdict(manifest)))
+        log.info("published version %d of %s", version, self.path)
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/_manifests/{version:08d}.json"
