@@ -194,6 +194,9 @@ class FactLookups:
 def match_payments(payments: DataFrame, lookups: FactLookups) -> DataFrame:
     """Payment lines with their terms and reported usage, still under the source's names."""
     with_terms = join_skewed(payments, lookups.terms, PROCESS_KEY)
+    # Picked now, so that the shares of the other rights do not go through the next shuffle.
+    own_shares = F.try_element_at("shares_by_right", "typeofright")
+    with_terms = with_terms.withColumn("shares", own_shares).drop("shares_by_right")
     usages = join_skewed(lookups.report_works, lookups.report_rows, REPORTED_ROW)
     return join_skewed(with_terms, usages, REPORTED_WORK)
 
@@ -203,7 +206,6 @@ def build_payment_fact(payments: DataFrame, lookups: FactLookups) -> DataFrame:
     paid, withheld = F.col("amount"), F.col("deductamount")
     after_commission = paid + withheld
     commission = portion(after_commission, "comfact")
-    shares = F.try_element_at("shares_by_right", "typeofright")
     derived = {
         "ProductionKey": composite_key("selectiontype", "localprodkey"),
         "DateOfUse": date_of_use("used_at"),
@@ -212,7 +214,7 @@ def build_payment_fact(payments: DataFrame, lookups: FactLookups) -> DataFrame:
         "AmountToDistribute": after_commission + commission,
     }
     for name, share in _DEDUCTION_PARTS.items():
-        derived[name] = or_zero(portion(withheld, shares[share]))
+        derived[name] = or_zero(portion(withheld, f"shares.{share}"))
     lines = match_payments(payments, lookups).withColumns(derived)
     named = lines.withColumnsRenamed({**FACT_NAMES, "commisiontype": "CommissionTypeKey"})
     return conform_schema(named, PAYMENT_COLUMNS)
