@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tantiem import audits, graphs, marts, matching, models, plans, reports, streaming
 from tantiem.marts.facts import FactLookups
+from tantiem.models.registry import unused_model_folders
 from tantiem.plans.landing import land_payment_extracts
 from tantiem.session import build_session
 from tantiem.sources import SourceSchemaError
@@ -25,27 +26,27 @@ JOBS: dict[str, Job] = {
     name: getattr(package, name) for package in _PACKAGES for name in package.__all__
 }
 
-_DATE_RANGE = {"type": date.fromisoformat, "nargs": 2, "metavar": ("FIRST", "LAST")}
+_DATE_RANGE = {"type": date.fromisoformat, "nargs": 2, "metavar": "DATE", "required": True}
 # For each parameter that a job can have: its flag, and how the flag is read.
 _OPTIONS = {
     "source_dir": ("--sources", {"help": "folder with the source tables"}),
     "extract_dir": ("--extracts", {"help": "folder with one load_year=<year> folder per extract"}),
     "warehouse_dir": ("--warehouse", {"help": "folder with the stored tables"}),
-    "year": ("--year", {"type": int}),
+    "year": ("--year", {"type": int, "required": True}),
     "years": ("--years", {"type": int, "nargs": "+", "help": "load years; all if left out"}),
     "max_units": ("--max-units", {"type": int, "help": "stop after this many fact years"}),
     "split_files": (
         "--split-files",
         {"action": "store_true", "help": "read large extracts in pieces; no field may span lines"},
     ),
-    "closing_date": ("--closing-date", {"type": date.fromisoformat}),
+    "closing_date": ("--closing-date", {"type": date.fromisoformat, "required": True}),
     "used": ("--used", _DATE_RANGE),
     "settled": ("--settled", _DATE_RANGE),
-    "places": ("--places", {"type": int}),
-    "share": ("--share", {"type": float}),
-    "max_edits": ("--max-edits", {"type": int}),
-    "threshold": ("--threshold", {"type": float}),
-    "segments": ("--segments", {"type": int}),
+    "places": ("--places", {"type": int, "help": "length of each chart (%(default)s)"}),
+    "share": ("--share", {"type": float, "help": "least share of a year's lines (%(default)s)"}),
+    "max_edits": ("--max-edits", {"type": int, "help": "edits between names (%(default)s)"}),
+    "threshold": ("--threshold", {"type": float, "help": "least similarity (%(default)s)"}),
+    "segments": ("--segments", {"type": int, "help": "number of segments (%(default)s)"}),
 }
 
 # For each stream: the job, and the source tables that arrive for it.
@@ -108,8 +109,8 @@ def _add_option(
     command: argparse.ArgumentParser, name: str, default: object = inspect.Parameter.empty
 ) -> None:
     flag, reading = _OPTIONS[name]
-    required = default is inspect.Parameter.empty
-    command.add_argument(flag, dest=name, required=required, default=default, **reading)
+    reading = {"required": default is inspect.Parameter.empty, **reading}
+    command.add_argument(flag, dest=name, default=default, **reading)
 
 
 def _run_job(job: Job, spark: SparkSession, output: str | None, **arguments: object) -> None:
@@ -145,7 +146,8 @@ def _run_stream(
 
 
 def _list_unused(spark: SparkSession, warehouse_dir: str) -> None:
-    """List the data folders that no table uses any more, for a retention job to remove."""
-    for table in Warehouse(spark, warehouse_dir).tables():
-        for folder in table.unused_folders():
+    """List the folders of replaced tables and models, for a retention job to remove."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    for table in warehouse.tables():
+        for folder in table.unused_folders() + unused_model_folders(warehouse, table.name):
             print(folder)

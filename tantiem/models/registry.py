@@ -29,6 +29,13 @@ def current_model_folder(warehouse: Warehouse, name: str) -> str:
     return f"{table.path}/{table.read().first().model}"
 
 
+def unused_model_folders(warehouse: Warehouse, name: str) -> list[str]:
+    """The models under ``name`` that were replaced or never published."""
+    path = warehouse.table(name).path
+    saved = [f"{path}/{folder}" for folder in warehouse.files.names(path, "model-*")]
+    return sorted(set(saved) - {current_model_folder(warehouse, name)}) if saved else []
+
+
 def report_quality(warehouse: Warehouse, name: str, quality: DataFrame) -> None:
     """Store one row of quality figures as the table ``name``, and log it."""
     table = warehouse.table(name)

@@ -20,6 +20,12 @@ def test_every_job_is_a_command_with_a_description(capsys):
     assert all(name in listing and job.__doc__ for name, job in cli.JOBS.items())
 
 
+def test_a_yearly_load_must_be_told_its_year(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["load_warehouse_year", "--sources", "anywhere"])
+    assert "required: --year" in capsys.readouterr().err
+
+
 def test_load_report_and_list_unused_folders(sources_of, warehouse, tmp_path, capsys):
     folders = ["--sources", sources_of(**ledger((2016, 2017))), "--warehouse", warehouse.root]
     with pytest.raises(SystemExit, match="fact_payments has not been loaded"):

@@ -1,12 +1,13 @@
 """The models against simple baselines on held-out data, and their blindness to that data."""
 
 from datetime import datetime
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from tantiem import models
-from tantiem.models import forecast, segments, settlement, usage_value
+from tantiem.models import forecast, registry, segments, settlement, usage_value
 from tantiem.sources import Sources
 from tests.ledger import ledger, payment, report_work, reservation
 from tests.support import assert_same_table, read_source, rows_of, run_sql
@@ -166,3 +167,12 @@ def test_models_give_an_answer_with_nothing_to_learn_from(spark, sources_of):
 @pytest.mark.parametrize("job", [models.forecast_work_earnings, models.segment_holders])
 def test_no_payments_give_no_rows(spark, empty_sources, job):
     assert job(spark, empty_sources).isEmpty()
+
+
+def test_a_newer_model_makes_the_older_one_unused(spark, warehouse):
+    folders = [registry.new_model_folder(warehouse, "model") for _ in range(2)]
+    for folder in folders:
+        Path(folder).mkdir(parents=True)
+        registry.publish_model(warehouse, "model", folder, spark.range(1))
+    assert registry.current_model_folder(warehouse, "model") == folders[1]
+    assert registry.unused_model_folders(warehouse, "model") == folders[:1]
