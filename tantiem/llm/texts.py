@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,6 +11,22 @@ import pyarrow.compute as pc
 from tantiem.llm.arrays import bounds_of, hash_spans, runs
 
 
+def _shape_of(character: str) -> str:
+    if character.isalpha() or unicodedata.category(character).startswith("M"):
+        return "A" if character.isupper() else "a"
+    if character.isdigit() or character.isspace():
+        return "0" if character.isdigit() else " "
+    return character if character.isascii() else "*"
+
+
+# By code point, to be read with ``take(mode="clip")``, which makes all beyond U+FFFF symbols.
+# A shape is "A" or "a" for a letter, "0" for a digit, " " for white space, "*" for a symbol outside
+# ASCII, and else the character itself. A fold is one byte for the character in lower case.
+SHAPES = np.array([ord(_shape_of(chr(point))) for point in range(2**16)], np.uint8)
+_LOWER = np.array([ord(chr(point).lower()[0]) for point in range(2**16)])
+FOLDS = np.where(_LOWER < 256, _LOWER, 128 + _LOWER % 127).astype(np.uint8)
+
+
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of texts that are not null, without copying them."""
     texts = texts.cast(pa.large_binary())
@@ -30,6 +48,11 @@ def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return points, bounds_of(np.asarray(pc.utf8_length(ended)))
 
 
+def is_alphanumeric(shapes: np.ndarray) -> np.ndarray:
+    """Which of some ``SHAPES`` are letters or digits."""
+    return (shapes == ord("a")) | (shapes == ord("A")) | (shapes == ord("0"))
+
+
 def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word between ASCII white space, with A to Z in lower case."""
     data, bounds = utf8_bytes(pc.ascii_lower(_with_line_feeds(texts)))
