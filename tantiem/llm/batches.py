@@ -68,7 +68,7 @@ def annotate(
     schema = _prepare(rows, fields)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for piece in _pieces(map(pa.RecordBatch.from_struct_array, batches), piece_bytes):
+        for piece in pieces(map(pa.RecordBatch.from_struct_array, batches), piece_bytes):
             yield as_batch(compute(*piece.columns), schema).to_struct_array()
 
     # Declared so to keep the optimizer from evaluating it again inside a later filter.
@@ -88,7 +88,7 @@ def map_pieces(
     schema = _prepare(rows, fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (as_batch(columns, schema) for columns in compute(_pieces(batches, piece_bytes)))
+        return (as_batch(columns, schema) for columns in compute(pieces(batches, piece_bytes)))
 
     return rows.mapInArrow(run, fields)
 
@@ -112,6 +112,21 @@ def map_groups(
     return rows.repartition(key).sortWithinPartitions(key).mapInArrow(run, fields)
 
 
+def pieces(
+    batches: Iterable[pa.RecordBatch], piece_bytes: int = PIECE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Whole rows in even pieces of ``piece_bytes`` at most, give or take one row."""
+    for batch in filter(len, batches):
+        first = batch.column(0)
+        if pa.types.is_list(first.type):
+            sizes = pc.multiply(pc.list_value_length(first), first.type.value_type.byte_width)
+        else:
+            sizes = pc.binary_length(first)
+        ends = np.cumsum(np.asarray(sizes.fill_null(0)) + 1)
+        count = -(-ends[-1] // piece_bytes)
+        yield from _split(batch, (ends - 1) * count // ends[-1])
+
+
 def arrow_schema(fields: str) -> pa.Schema:
     """The Arrow form of a DDL list of columns."""
     return to_arrow_schema(StructType.fromDDL(fields))
@@ -142,19 +157,6 @@ def _prepare(rows: DataFrame, fields: str) -> pa.Schema:
     return arrow_schema(fields)
 
 
-def _pieces(batches: Iterable[pa.RecordBatch], piece_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Whole rows in even pieces of ``piece_bytes`` at most, give or take one row."""
-    for batch in filter(len, batches):
-        first = batch.column(0)
-        if pa.types.is_list(first.type):
-            sizes = pc.multiply(pc.list_value_length(first), first.type.value_type.byte_width)
-        else:
-            sizes = pc.binary_length(first)
-        ends = np.cumsum(np.asarray(sizes.fill_null(0)) + 1)
-        count = -(-ends[-1] // piece_bytes)
-        yield from _split(batch, (ends - 1) * count // ends[-1])
-
-
 def _split(batch: pa.RecordBatch, labels: np.ndarray) -> Iterator[pa.RecordBatch]:
     for start, end in pairwise([*np.flatnonzero(changes(labels)), len(batch)]):
         yield batch.slice(start, end - start)
