@@ -8,11 +8,17 @@ from pyspark.sql import functions as F
 from tantiem.llm.bpe import decode_documents, encode_documents, load_tokenizer
 from tantiem.llm.decontamination import find_benchmark_leaks
 from tantiem.llm.language_model import count_ngrams, learn_weights, score_documents
+from tantiem.llm.main_text import extract_main_text
 from tantiem.llm.near_duplicates import group_near_duplicates
+from tantiem.llm.neighbours import build_index, search_index
 from tantiem.llm.odd_sketches import Likeness
+from tantiem.llm.personal_data import find_personal_data, train_tagger
+from tantiem.llm.personal_examples import example_table
+from tantiem.llm.personal_patterns import PATTERN_KINDS
 from tantiem.llm.sharding import document_size, shard_by_bytes
 from tantiem.llm.tables import read_table, tokenizer_file
 from tantiem.llm.token_counts import count_section_tokens, load_encoding
+from tantiem.llm.toxicity import score_toxicity, train_toxicity_model
 
 BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -44,6 +50,26 @@ def benchmark_leaks(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return find_benchmark_leaks(documents, benchmark)
 
 
+def personal_data_spans(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every document's personal data, with counts and a digest of what the patterns alone find."""
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(matched, lambda span: span.kind == kind)).cast("long")
+
+    matched = F.filter("spans", lambda span: span.by_pattern)
+    tagger = train_tagger(example_table(spark))
+    return find_personal_data(read_table(spark, corpus_dir, "documents"), tagger).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(matched), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def token_digests(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Every document encoded and decoded again, with a digest of its ids and of their text."""
     tokenizer = load_tokenizer(tokenizer_file(WORD_VOCABULARY))
@@ -58,6 +84,32 @@ def token_digests(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every document's toxicity, under a model that never saw a fifth of the labels."""
+    documents, held_out = read_table(spark, corpus_dir, "documents"), _fold(5) == 0
+    model = train_toxicity_model(documents, read_table(spark, corpus_dir, "labels").where(~held_out))
+    return score_toxicity(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "toxic_sentences",
+    )
+
+
+def nearest_neighbours(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """For every hundredth id, the ten nearest of all other embeddings."""
+    embeddings = read_table(spark, corpus_dir, "embeddings")
+    return search_index(build_index(embeddings), embeddings.where("vec_id % 100 = 0"), k=10)
+
+
+def page_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The article of every web page."""
+    return extract_main_text(read_table(spark, corpus_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
+
+
 def balanced_shards(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Every document's place in sixteen shards of near equal bytes.
 
