@@ -73,7 +73,7 @@ def annotate(
 
     # Declared so to keep the optimizer from evaluating it again inside a later filter.
     once = F.arrow_udf(run, fields).asNondeterministic()
-    unused = "_" + max([*rows.columns, *schema.names], key=len)
+    unused = "_" * max(len(name) + 1 for name in [*rows.columns, *schema.names])
     computed = rows.withColumn(unused, once(F.struct(*inputs)))
     return computed.withColumns({name: computed[-1][name] for name in schema.names}).drop(unused)
 
