@@ -1,9 +1,10 @@
-"""A web page as its blocks of text, each with the path of elements that leads to it."""
+"""A web page as its blocks of text, each with the elements that hold it."""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
 
@@ -41,17 +42,26 @@ _MARKUP = re.compile(
 )
 _NAMES = re.compile(r"""\s(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"']+)""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""\shidden(?:=|\s*$|\s+[\w-]+=)|display:\s*none""", re.IGNORECASE)
-_NAME = re.compile(r"[A-Za-z][A-Za-z_-]*")
+# A name without any running number: "post" of "post-17".
+_NAME = re.compile(r"[A-Za-z][A-Za-z0-9]*(?:[_-]+[0-9]*[A-Za-z][A-Za-z0-9]*)*")
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block element. ``path`` is equal for elements reached through the same tags and classes."""
+    """A block element with its classes, or else its id, and with all the ``names`` it goes by."""
 
     tag: str
+    classes: tuple[str, ...] = ()
     names: tuple[str, ...] = ()
     parent: Element | None = None
-    path: tuple[str, ...] = ()
+    depth: int = 0
+
+    def upwards(self) -> Iterator[Element]:
+        """This element and all that hold it."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
 
 
 @dataclass(frozen=True, slots=True)
@@ -114,14 +124,14 @@ class _Page:
         closes = _CLOSES.get(tag, ())
         while (open_tag := self._element.tag) == "p" or open_tag in closes:
             self._leave()
-        if len(self._element.path) == _DEEPEST:
+        if self._element.depth == _DEEPEST:
             self._leave()
         given = {key.lower(): _NAME.findall(value) for key, value in _NAMES.findall(attributes)}
         names = [name for of_one_kind in given.values() for name in of_one_kind]
         if _HIDDEN.search(attributes):
             names.append("hidden")
-        step = ".".join([tag, *given.get("class", given.get("id", ()))])
-        self._element = Element(tag, tuple(names), self._element, (*self._element.path, step))
+        classes = tuple(given.get("class", given.get("id", ())))
+        self._element = Element(tag, classes, tuple(names), self._element, self._element.depth + 1)
         self._open[tag] += 1
 
     def _leave(self) -> str:

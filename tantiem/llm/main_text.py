@@ -12,8 +12,9 @@ Every page is judged on its own, so nothing is shuffled and a large site is no h
 from __future__ import annotations
 
 import re
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +23,13 @@ from pyspark.sql import DataFrame
 from tantiem.llm.batches import Columns, annotate, text_of
 from tantiem.llm.html_blocks import Block, Element, text_blocks
 
-Path = tuple[str, ...]
-
 # A path is content if it has this share of the best score.
 THRESHOLD = 0.3
 
 # Elements that shape a text rather than the page. Paths that differ only in them are one region.
 PROSE_TAGS = frozenset(
-    "blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre table"
-    " tbody td tfoot th thead tr ul".split()
+    "blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 header hgroup li ol p pre"
+    " table tbody td tfoot th thead tr ul".split()
 )
 # Elements, and words in a class, id or role, that declare something other than the article.
 FURNITURE_TAGS = frozenset("aside button dialog footer label menu nav".split())
@@ -42,14 +41,25 @@ FURNITURE_WORDS = frozenset(
 )
 PUNCTUATION = ".,;:!?…。，、；：！？؟،।"
 
-_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 # A name such as "has-sidebar" or "tag-cookies" tells of the element's surroundings or subject.
 _NOT_ITSELF = ("has", "with", "no", "tag", "category")
-_MOST_LINKED = 0.7
-# What is left of a score per element that a region lies outside the page's densest one.
+_LEAST_UNLINKED = 0.3
+_SMOOTHING = 0.9
+# What is left of a score for each step that its region is away from the article's centre.
 _DECAY = 0.5
 
 
+class _Step(NamedTuple):
+    tag: str
+    classes: tuple[str, ...]
+    place: int
+    is_prose: bool
+
+
+Path = tuple[_Step, ...]
+
+
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Add the ``text`` of the article in each page's ``html``, its blocks a blank line apart.
 
@@ -66,106 +76,113 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
 
 def main_text(html: str, threshold: float = THRESHOLD) -> str:
     """The article of one page."""
-    blocks = _without_furniture(text_blocks(html))
-    if not blocks:
-        return ""
-    paths, features, linked = _path_features(blocks)
-    fused = np.prod(_smooth(paths, features), axis=1) ** (1 / features.shape[1])
-    fused[linked > _MOST_LINKED] = 0
-    headlines = [path for path in paths if _tag(path) == "h1"]
-    scores = fused * _standing(paths, fused, headlines)
-    if not scores.any():
+    placed = _with_paths(text_blocks(html))
+    features = _path_features(placed)
+    if not features:
         return ""
-    content = {path for path, score in zip(paths, scores) if score >= threshold * scores.max()}
-    # A headline often stands just outside the element that holds the paragraphs.
-    best = _region(paths[scores.argmax()])
-    content.update(path for path in headlines if _shared(path, best) >= max(len(best) - 2, 1))
-    return "\n\n".join(block.text for block in blocks if block.element.path in content)
+    paths, table = list(features), np.array(list(features.values()))
+    top_heading = min((path[-1].tag for path in paths if path[-1].tag in ("h1", "h2")), default="")
+    headlines = [path for path in paths if path[-1].tag == top_heading]
+    regions, centre = _regions(paths, table, headlines)
+    fused = _fuse(_smooth(table, regions))
+    best = max(score for score, region in zip(fused, regions) if region == centre)
+    content = {
+        path
+        for path, region, score in zip(paths, regions, fused)
+        if min(score, best) * _DECAY ** _steps_away(region, centre) >= threshold * best
+    }
+    # A headline often has an element of its own, beside the one that holds the paragraphs.
+    if top_heading == "h1" and content.isdisjoint(headlines):
+        content.update(path for path in headlines if _steps_away(path, centre) <= 3)
+    return "\n\n".join(block.text for path, block in placed if path in content)
 
 
-def _path_features(blocks: Sequence[Block]) -> tuple[list[Path], np.ndarray, np.ndarray]:
-    """Per path: length and punctuation, in all and per block, and the share of text in links."""
+def _path_features(placed: Sequence[tuple[Path, Block]]) -> dict[Path, tuple[float, ...]]:
+    """Length and punctuation, in all and per block, of the paths that are not mostly links."""
     measures = defaultdict(list)
-    for block in blocks:
+    for path, block in placed:
         own, marks = 1 - block.linked_share, sum(map(block.text.count, PUNCTUATION))
-        measures[block.element.path].append((own * len(block.text), own * marks, len(block.text), 1))
-    length, marks, whole, count = np.array([[*map(sum, zip(*rows))] for rows in measures.values()]).T
-    features = np.array([length, length / count, marks + 1, marks / count + 1]).T
-    return list(measures), features, 1 - length / whole
+        measures[path].append((own * len(block.text), own * marks, len(block.text), 1))
+    totals = {path: map(sum, zip(*rows)) for path, rows in measures.items()}
+    return {
+        path: (length, length / blocks, marks + 1, marks / blocks + 1)
+        for path, (length, marks, with_links, blocks) in totals.items()
+        if length >= _LEAST_UNLINKED * with_links
+    }
 
 
-def _smooth(paths: Sequence[Path], features: np.ndarray) -> np.ndarray:
-    """Average features over the paths of each region, weighted by their text, and blend that in."""
+def _smooth(features: np.ndarray, regions: Sequence[Path]) -> np.ndarray:
+    """Draw each path's features towards their mean in its region, weighted by length of text."""
     numbers: dict[Path, int] = {}
-    region = [numbers.setdefault(_region(path), len(numbers)) for path in paths]
-    weights, sums = features[:, 0] + 1, np.zeros((len(numbers), features.shape[1]))
-    np.add.at(sums, region, features * weights[:, None])
-    return 0.1 * features + 0.9 * (sums / np.bincount(region, weights)[:, None])[region]
+    region = [numbers.setdefault(each, len(numbers)) for each in regions]
+    sums = np.zeros((len(numbers), features.shape[1]))
+    np.add.at(sums, region, features * features[:, :1])
+    means = sums / np.bincount(region, features[:, 0])[:, None]
+    return features + _SMOOTHING * (means[region] - features)
+
+
+def _fuse(features: np.ndarray) -> np.ndarray:
+    return features.prod(axis=1) ** (1 / features.shape[1])
 
 
-def _standing(paths: Sequence[Path], fused: np.ndarray, headlines: Sequence[Path]) -> np.ndarray:
-    """How much each path's place speaks for it: 1 within the densest region, less further out.
+def _regions(
+    paths: Sequence[Path], features: np.ndarray, headlines: Sequence[Path]
+) -> tuple[list[Path], Path]:
+    """Each path's region, and the one at the centre of the article.
 
-    In choosing that region, one beside the headline is preferred, as comments can be the longer.
+    That is the densest, but comments can outweigh an article, so being with the headline counts
+    too. If the headline stands in the element just around it, the two are one region.
     """
     regions, titled = list(map(_region, paths)), set(map(_region, headlines))
-    preference = [4 if region in titled or region[1:] and region[:-1] in titled else 1 for region in regions]
-    densest = regions[(fused * preference).argmax()]
-    steps_out = [len(densest) - _shared(region, densest) for region in regions]
-    ceiling = max(score for score, region in zip(fused, regions) if region == densest)
-    beside = [region != densest and region[: len(densest)] != densest for region in regions]
-    return _DECAY ** np.add(steps_out, beside) * np.minimum(1, ceiling / np.maximum(fused, 1e-9))
+    favour = [4 if each in titled else 2 if each[:-1] in titled else 1 for each in regions]
+    centre = regions[(_fuse(_smooth(features, regions)) * favour).argmax()]
+    if centre in titled or centre[:-1] not in titled:
+        return regions, centre
+    return [each[:-1] if each == centre else each for each in regions], centre[:-1]
 
 
 def _region(path: Path) -> Path:
-    """A path up to its innermost article, or else without the prose elements at its end."""
-    end = len(path)
-    while end and _tag(path[:end]) != "article":
-        end -= 1
-    if not end:
-        end = len(path)
-        while end and _tag(path[:end]) in PROSE_TAGS and not path[end - 1].startswith("td."):
-            end -= 1
-    return path[:end]
-
-
-def _without_furniture(blocks: Sequence[Block]) -> list[Block]:
-    """Some sites wrap a whole page in a form or a misleading class. That is not furniture."""
-    held, titled = defaultdict(int), set()
+    while path[-1].is_prose:
+        path = path[:-1]
+    return path
+
+
+def _steps_away(path: Path, centre: Path) -> int:
+    """The elements to leave on the way from the centre, and one more to enter another branch."""
+    unlike = (depth for depth, (one, other) in enumerate(zip(path, centre)) if one != other)
+    shared = next(unlike, min(len(path), len(centre)))
+    return len(centre) - shared + (shared < min(len(path), len(centre)))
+
+
+def _with_paths(blocks: Sequence[Block]) -> list[tuple[Path, Block]]:
+    """The blocks that are not furniture, each with its path."""
+    counts, lengths, titled = Counter(), Counter(), set()
     for block in blocks:
-        for element in _upwards(block.element):
-            held[element] += len(block.text)
+        for element in block.element.upwards():
+            counts[element] += 1
+            lengths[element] += len(block.text)
         if block.element.tag == "h1":
-            titled.update(_upwards(block.element))
-    half = max(held.values(), default=0) / 2
-    furniture = {
-        element
-        for element, length in held.items()
-        if _is_furniture(element, wraps_page=element in titled and length > half)
-    }
-    return [block for block in blocks if furniture.isdisjoint(_upwards(block.element))]
+            titled.update(block.element.upwards())
+    paths, half = {None: ()}, max(lengths.values(), default=0) / 2
+    for number, element in enumerate(sorted(counts, key=lambda each: each.depth)):
+        # Some sites wrap a whole page in a form or a misleading class.
+        wraps_page = element in titled and lengths[element] > half
+        if (above := paths.get(element.parent)) is None or _is_furniture(element, wraps_page):
+            continue
+        # Nothing but their place tells nameless containers apart.
+        nameless = element.tag == "td" or element.tag == "div" and not element.classes
+        place = number if nameless and counts[element] > 1 else 0
+        in_article = element.tag == "section" and any(step.tag == "article" for step in above)
+        is_prose = not place and (element.tag in PROSE_TAGS or in_article and not element.classes)
+        paths[element] = (*above, _Step(element.tag, element.classes, place, is_prose))
+    return [(paths[block.element], block) for block in blocks if block.element in paths]
 
 
 def _is_furniture(element: Element, wraps_page: bool) -> bool:
     if element.tag in FURNITURE_TAGS:
         return True
-    if element.tag == "header" or "header" in element.names and len(element.path) <= 2:
-        return not any(outer.tag in ("article", "main", "section") for outer in _upwards(element))
+    if element.tag == "header" or "header" in element.names and element.depth <= 2:
+        return not any(outer.tag in ("article", "main", "section") for outer in element.upwards())
     words = ([word.lower() for word in _WORD.findall(name)] for name in element.names)
     named = any(each[0] not in _NOT_ITSELF and FURNITURE_WORDS.intersection(each) for each in words)
     return (named or element.tag == "form") and not wraps_page
-
-
-def _upwards(element: Element | None) -> Iterator[Element]:
-    while element:
-        yield element
-        element = element.parent
-
-
-def _tag(path: Path) -> str:
-    return path[-1].partition(".")[0] if path else "body"
-
-
-def _shared(one: Path, other: Path) -> int:
-    unlike = (depth for depth, (mine, theirs) in enumerate(zip(one, other)) if mine != theirs)
-    return next(unlike, min(len(one), len(other)))
