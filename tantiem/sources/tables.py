@@ -5,15 +5,32 @@ from __future__ import annotations
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tantiem.operators.shape import stack
 from tantiem.session import run_together
+from tantiem.sources import schemas
 from tantiem.sources.schemas import CODE, SOURCE_TABLES, ddl
+from tantiem.storage.files import Files
 
 Years = int | Collection[int]
 
+# For each type, a value outside the range of any real column.
+_MARKERS = {
+    schemas.INT: "-2147483647",
+    schemas.LONG: "-9223372036854775807L",
+    schemas.TEXT: "'\U0010ffff'",
+    schemas.DATE: "DATE '+99999-01-01'",
+    schemas.TIMESTAMP: "TIMESTAMP_NTZ '+99999-01-01 00:00:00'",
+    schemas.MONEY: "-899999999999999.9999",
+    schemas.SHARE: "-99999.9999",
+    schemas.PERCENT: "-999.99",
+}
+
 
 class SourceSchemaError(ValueError):
     """A source does not have the columns that are declared for it."""
@@ -49,6 +66,11 @@ class Sources:
     spark: SparkSession
     folder: str
 
+    @classmethod
+    def at(cls, spark: SparkSession, source: str | Sources) -> Sources:
+        """The sources in a folder, or those that are given."""
+        return source if isinstance(source, Sources) else cls(spark, source)
+
     def raw(self, table: str) -> DataFrame:
         """All rows and declared columns of a table, exactly as delivered."""
         schema = ddl(SOURCE_TABLES[table].columns)
@@ -69,14 +91,42 @@ class Sources:
         return sorted(row.load_year for row in years)
 
     def verify(self, tables: Iterable[str]) -> None:
-        """Refuse tables that lack a declared column, which would otherwise read as all nulls."""
+        """Refuse tables of which any file lacks a declared column, which would read as nulls."""
         run_together(self.spark, [partial(self._verify, table) for table in tables])
 
     def _verify(self, table: str) -> None:
-        delivered = {name.lower() for name in self.spark.read.parquet(self._path(table)).columns}
-        missing = [name for name in SOURCE_TABLES[table].columns if name not in delivered]
-        if missing:
-            raise SourceSchemaError(f"{self._path(table)} lacks {', '.join(missing)}")
+        path = self._path(table)
+        self._verify_footer(table, path)
+        if Files(self.spark, path).last_name(path, "*"):
+            for suspect in self._suspect_files(table).toLocalIterator():
+                self._verify_footer(table, unquote(suspect.file_path), basePath=path)
+
+    def _verify_footer(self, table: str, path: str, **options: str) -> None:
+        columns = self.spark.read.options(**options).parquet(path).columns
+        delivered = {name.lower() for name in columns}
+        if missing := [name for name in SOURCE_TABLES[table].columns if name not in delivered]:
+            raise SourceSchemaError(f"{path} lacks {', '.join(missing)}")
+
+    def _suspect_files(self, table: str) -> DataFrame:
+        """The files with rows that seem to lack a column, found by the executors.
+
+        The reader is told to fill a missing column with a marker, and the markers are searched
+        for. A sound file is passed over by the statistics in its footer. Columns that cannot be
+        searched that way, being timestamps or perhaps folder names, get a search of their own.
+        """
+        columns = SOURCE_TABLES[table].columns
+        schema = StructType.fromDDL(ddl(columns))
+        for field in schema:
+            field.metadata = {"EXISTS_DEFAULT": _MARKERS[columns[field.name]]}
+        rows = self.spark.read.schema(schema).parquet(self._path(table))
+        marked = {name: f"{name} = {_MARKERS[type_]}" for name, type_ in columns.items()}
+        searches = [
+            marked.pop(name)
+            for name, type_ in columns.items()
+            if name in ("kind", "load_year") or type_ == schemas.TIMESTAMP
+        ]
+        searches.append(" OR ".join(marked.values()))
+        return stack(rows.where(each).select("_metadata.file_path") for each in searches).distinct()
 
     def _path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"

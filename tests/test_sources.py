@@ -47,6 +47,37 @@ def test_a_load_refuses_a_source_that_lacks_a_column(spark, sources_of, warehous
     assert warehouse.tables() == []
 
 
+@pytest.mark.parametrize(
+    ("table", "column", "place"),
+    [
+        *(("payments", "amount", place) for place in range(3)),
+        ("payments", "currency", 1),
+        ("report_works", "load_year", 2),
+        ("reservations", "settledtimestp", 1),
+        ("code_lists", "disteventorderdate", 2),
+    ],
+)
+def test_a_column_that_any_one_file_lacks_is_refused(
+    spark, sources_of, warehouse, table, column, place
+):
+    folder = sources_of()
+    shards = Path(folder, f"{table}.parquet")
+    shards.unlink()
+    shards.mkdir()
+    for number in range(3):
+        rows = source_table(table, [{}]).drop([column] * (number == place))
+        pq.write_table(rows, shards / f"part {number}.parquet")
+    with pytest.raises(SourceSchemaError, match=f"lacks {column}"):
+        plans.load_warehouse_year(spark, folder, warehouse.root)
+    assert warehouse.tables() == []
+
+
+def test_a_value_that_looks_like_a_missing_column_is_not_refused(spark, tmp_path):
+    rows = source_table("payments", [{"shareprc": "-99999.9999"}])
+    pq.write_to_dataset(rows, tmp_path / "payments.parquet", partition_cols=["load_year"])
+    Sources(spark, str(tmp_path)).verify(["payments"])
+
+
 def test_a_source_in_yearly_folders_is_read_one_folder_at_a_time(spark, tmp_path):
     rows = source_table("payments", [{**KEYS, "load_year": year} for year in (2016, 2017)])
     pq.write_to_dataset(rows, tmp_path / "payments.parquet", partition_cols=["load_year"])
