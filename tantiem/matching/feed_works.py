@@ -1,13 +1,16 @@
 """Recognising the second feed's works in the catalogue by their owners, shares and duration.
 
 Both sides describe each work by the same clues, from its complete ownership down to a single
-owner with the duration. A clue points at the catalogue work that has it, and counts for less the
-more works do. Each clue yields one vote however common it is, so a publisher with a third of the
-catalogue costs no more than anyone else. The catalogue's references play no part in a suggestion.
+owner with the duration. A clue counts for less the more catalogue works have it, and a candidate
+is scored on all the clues that it shares. Every work with a rare clue is a candidate. A crowded
+clue, such as a large publisher, is first narrowed by the feed work's other clues, so that no feed
+work is set against a whole crowd. The catalogue's references play no part in a suggestion.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,7 @@ from tantiem.marts.feed import feed_holder_map, feed_reference, feed_work_map
 from tantiem.models.evaluation import is_held_out
 from tantiem.operators.aggregates import row_count
 from tantiem.operators.joins import join_skewed
-from tantiem.operators.shape import project
+from tantiem.operators.shape import project, stack
 from tantiem.sources import Sources
 from tantiem.storage import Warehouse, materialize
 
@@ -33,6 +36,8 @@ _CLUES = {
     "holder, role, share, split": 1,
     "holder, role, share": 0.5,
 }
+# More catalogue works than this are a crowd.
+_FEW = 32
 
 
 def suggest_feed_work_matches(
@@ -49,7 +54,7 @@ def suggest_feed_work_matches(
         F.expr("if(min(workkey) = max(workkey), min(workkey), NULL) AS known_work")
     )
     feed_works = _feed_works(sources)
-    suggestions = _best_votes(
+    suggestions = _best_candidates(
         _clues(_feed_owners(sources), feed_works),
         _clues(_catalogue_owners(sources), _catalogue_works(sources)),
     )
@@ -124,13 +129,60 @@ def _clues(owners: DataFrame, durations: DataFrame) -> DataFrame:
     return described.select("work", F.inline(F.array(*clues))).dropna().distinct()
 
 
-def _best_votes(feed_clues: DataFrame, catalogue_clues: DataFrame) -> DataFrame:
-    pointers = catalogue_clues.groupBy("clue").agg(
-        F.min("work").alias("candidate"), row_count("rivals")
-    )
-    votes = join_skewed(feed_clues, pointers, "clue").groupBy("work", "candidate")
-    tallied = votes.agg(F.expr("sum(CAST(weight / rivals AS decimal(18,6))) AS evidence"))
+def _best_candidates(feed_clues: DataFrame, catalogue_clues: DataFrame) -> DataFrame:
+    """Each feed work's candidate with the most evidence. Only an exact tie goes by key."""
+    catalogue = materialize(project(catalogue_clues, candidate="work", clue="clue"), "clues")
+    rivals = catalogue.groupBy("clue").agg(row_count("size"))
+    worth = F.expr("CAST(weight / size AS decimal(24,12)) AS worth")
+    feed = join_skewed(feed_clues, rivals, "clue").select("work", "clue", "size", worth)
+    feed = materialize(feed, "clues")
+    crowded = feed.where(feed.size > _FEW).drop("size")
+    in_crowds = join_skewed(catalogue, crowded.select("clue").distinct(), "clue", "semi")
+
+    pair = ["work", "candidate"]
+    rare_votes = join_skewed(feed.where(feed.size <= _FEW), catalogue, "clue")
+    found = stack(rows.select(*pair) for rows in (rare_votes, *_narrow(feed, crowded, in_crowds)))
+    their_clues = join_skewed(found.distinct(), in_crowds, "candidate")
+    votes = stack([rare_votes, join_skewed(their_clues, crowded, ["work", "clue"])])
+    tallied = votes.groupBy(*pair).agg(F.sum("worth").alias("evidence"))
     return tallied.groupBy("work").agg(
         F.expr("min_by(candidate, (-evidence, candidate)) AS suggested_work"),
         F.max("evidence").alias("evidence"),
     )
+
+
+def _narrow(feed: DataFrame, crowded: DataFrame, in_crowds: DataFrame) -> Iterator[DataFrame]:
+    """The candidates of feed works whose crowded clues could outweigh their rare ones.
+
+    Such a work starts in its smallest crowd. Each of its other clues picks out a ``part`` of that
+    crowd. Small parts are candidates, and the smallest large one is the next crowd. When no clue
+    divides a crowd any further, its works are tied and the first stands for all. Feed works that
+    take the same way share their crowds.
+    """
+    options, members = (rows.withColumnRenamed("clue", "part") for rows in (feed, in_crowds))
+    while not (searches := materialize(_smallest_crowds(options), "crowds")).isEmpty():
+        members = join_skewed(members, searches.select("part").distinct(), "part", "semi")
+        members = join_skewed(members, in_crowds, "candidate")
+        members = project(members, part="xxhash64(part, clue)", candidate="candidate")
+        members = materialize(members, "crowd-parts")
+        parts = members.groupBy("part").agg(row_count("size"), F.min("candidate").alias("first"))
+        asked = join_skewed(crowded, searches, "work").withColumn(
+            "part", F.xxhash64("part", "clue")
+        )
+        options = materialize(join_skewed(asked, parts, "part"), "crowd-options")
+        yield join_skewed(options.where(options.size <= _FEW), members, "part")
+        yield project(options, work="work", candidate="first")
+        options = options.where("size < crowd_size")
+
+
+def _smallest_crowds(options: DataFrame) -> DataFrame:
+    large = options.size > _FEW
+    works = options.groupBy("work").agg(
+        F.min(F.when(large, F.struct("size", "part"))).alias("smallest"),
+        (
+            F.sum(F.when(large, options.worth)) >= F.max(F.when(large, 0).otherwise(options.worth))
+        ).alias("open"),
+    )
+    return project(
+        works.where("open"), work="work", part="smallest.part", crowd_size="smallest.size"
+    )

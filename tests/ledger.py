@@ -5,6 +5,11 @@ from datetime import datetime
 USAGE = {"processkey": 1, "reportkey": 2, "reportrowkey": 3, "workkey": 4}
 
 
+def records(kind, columns, *rows):
+    """Rows of one kind from tuples, which may stop short of the named columns."""
+    return [dict(zip(columns.split(), row), kind=kind) for row in rows]
+
+
 def process(**changes):
     complete = {"distributionphase": "D7", "distributionstatus": "+", "distributionareacode": "RR"}
     return {"kind": "process", "processkey": 1, **complete, **changes}

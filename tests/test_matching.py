@@ -3,7 +3,7 @@
 import random
 import re
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, permutations
 
 import pytest
 
@@ -12,7 +12,7 @@ from tantiem.definitions import sql_definition
 from tantiem.matching.feed_works import REVIEW_LIST
 from tantiem.operators.edit_distance import near_texts
 from tantiem.operators.similarity import similar_texts
-from tests.ledger import snapshot
+from tests.ledger import records, snapshot
 from tests.support import frame, read_source, rows_of, run_sql
 
 
@@ -148,6 +148,43 @@ def test_works_of_one_large_publisher_are_told_apart(spark, sources_of):
     ]
 
 
+def _owned(catalogue, feed):
+    """Source tables in which works, given with their holders, differ in nothing else."""
+    alike = {"caecode": "C", "shareprc": 25}
+    mapped = [(holder, holder) for holder in set().union(*catalogue.values())]
+    shares = ((work, holder) for work, holders in catalogue.items() for holder in holders)
+    return {
+        "feed_payments": [
+            {"workkey": work, "ipkey": holder, **alike} for work in feed for holder in feed[work]
+        ],
+        "catalogue_records": [
+            *(share | alike for share in records("work_share", "workkey ipbasekey", *shares)),
+            *records("holder_link", "veikey vecaen", *mapped),
+            *records("holder_name", "ipinamenbr ipbasekey", *mapped),
+        ],
+    }
+
+
+def test_the_work_with_most_owners_in_common_wins_under_any_numbering(spark, sources_of):
+    catalogue, feed, expected = {}, {}, []
+    for case, numbering in enumerate(permutations([1, 2, 9]), 1):
+        owners = [(101, 201, 202), (102, 203, 204), (101, 102, 103)]
+        for work, holders in zip(numbering, owners):
+            catalogue[10 * case + work] = [1000 * case + holder for holder in holders]
+        feed[case] = [1000 * case + holder for holder in (101, 102, 999)]
+        expected.append((case, 10 * case + numbering[-1]))
+    suggested = matching.suggest_feed_work_matches(spark, sources_of(**_owned(catalogue, feed)))
+    assert rows_of(suggested, "feed_workkey", "suggested_work") == expected
+
+
+def test_crowded_owners_narrow_each_other_down_without_pairing_their_works(spark, sources_of):
+    catalogue = {work: [[1, 2], [1, 3], [2, 3]][work % 3] for work in range(30_000)}
+    catalogue[17_777] = [1, 2, 3]
+    feed = {work: [1, 2, 3, 999] if work % 2 else [1, 3, 999] for work in range(20_000)}
+    suggested = matching.suggest_feed_work_matches(spark, sources_of(**_owned(catalogue, feed)))
+    assert rows_of(suggested.groupBy("suggested_work").count()) == [(17_777, 20_000)]
+
+
 @pytest.mark.parametrize(
     "job", [matching.similar_catalogue_titles, matching.suggest_feed_work_matches]
 )
