@@ -8,16 +8,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tantiem.functions.money import or_zero, total
+from tantiem.marts.staging import REPORT_ROW_KEY
 from tantiem.models.evaluation import squared_errors
 from tantiem.models.registry import report_quality
 from tantiem.operators.aggregates import row_count
+from tantiem.operators.shape import extend, stack
 from tantiem.plans.staging import DEFAULT_YEAR
-from tantiem.sources import Sources
+from tantiem.sources import Sources, of_years
 from tantiem.storage import Warehouse, materialize
 
 FORECAST_QUALITY = "forecast_quality"
 
 _REGULARISATION = 0.01
+# What an example from within one year counts for, beside one from year to year.
+_HINT_WEIGHT = 0.05
 # The logarithm of the largest amount that a total can hold.
 _LARGEST_LOG_TOTAL = 78.0
 
@@ -27,15 +31,18 @@ def forecast_work_earnings(
 ) -> DataFrame:
     """Forecast a year's payments for every work paid before it, beside what actually came.
 
-    A regression learns how the year before followed from its own past and is then moved on by one
-    year. Its error and that of repeating the previous year are stored as ``forecast_quality``.
+    A regression learns how the year before followed from its own past. Weaker examples need no
+    past, so one earlier year is enough: how half of that year's usages foretold the other half
+    and, as halves vary more than years do, that year repeating itself. The error and that of
+    repeating the previous year are stored as ``forecast_quality``.
     """
     payments = Sources(spark, source_dir).read("payments")
     relevant = payments.where(payments.iceworkkey.isNotNull() & (payments.load_year <= year))
-    history = relevant.groupBy("iceworkkey", "load_year").agg(
-        or_zero(F.greatest(F.sum("amount"), F.lit(0))).alias("earned"), row_count("lines")
+    half = F.pmod(F.hash(*REPORT_ROW_KEY), F.lit(2)).alias("half")
+    halves = relevant.groupBy("iceworkkey", "load_year", half).agg(
+        total("amount").alias("amount"), row_count("lines")
     )
-    forecasts = _forecast(materialize(history, "work-years"), year)
+    forecasts = _forecast(materialize(halves, "work-years"), year)
     quality = squared_errors(
         forecasts,
         F.log1p("actual"),
@@ -46,27 +53,35 @@ def forecast_work_earnings(
     return forecasts
 
 
-def _forecast(history: DataFrame, year: int) -> DataFrame:
+def _forecast(halves: DataFrame, year: int) -> DataFrame:
     shown = ["iceworkkey", "previous", "actual"]
-    first_year = min(history.agg(F.min("load_year")).first()[0] or year, year - 1)
-    upcoming = _looking_back(history, first_year, year)
-    if first_year == year - 1:
-        # One earlier year has no past of its own to learn from.
-        return upcoming.select(*shown, F.col("previous").cast("double").alias("forecast"))
-    known = _looking_back(history, first_year, year - 1).withColumn("label", F.log1p("actual"))
-    model = LinearRegression(regParam=_REGULARISATION).fit(known)
+    first_year = min(halves.agg(F.min("load_year")).first()[0] or year, year)
+    upcoming = _looking_back(halves, first_year, year)
+    if first_year == year:
+        # Nothing was paid earlier, so there is no work to forecast.
+        return upcoming.select(*shown, F.lit(0.0).alias("forecast"))
+    last = of_years(halves, year - 1)
+    hints = [_looking_back(extend(last, load_year=later), 0, 1) for later in ("half", "1 - half")]
+    hints.append(extend(upcoming, actual="previous"))
+    known = stack(
+        [
+            _looking_back(halves, first_year, year - 1).withColumn("weight", F.lit(1.0)),
+            stack(hints).withColumn("weight", F.lit(_HINT_WEIGHT)),
+        ]
+    ).withColumn("label", F.log1p("actual"))
+    model = LinearRegression(regParam=_REGULARISATION, weightCol="weight").fit(known)
     bounded = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_LARGEST_LOG_TOTAL))
     forecast = F.round(F.expm1(bounded), 4)
     return model.transform(upcoming).select(*shown, forecast.alias("forecast"))
 
 
-def _looking_back(history: DataFrame, first_year: int, year: int) -> DataFrame:
+def _looking_back(halves: DataFrame, first_year: int, year: int) -> DataFrame:
     """The works paid before ``year``, with ``features`` that use nothing from that year on."""
     load_year = F.col("load_year")
     earlier, last = load_year < year, load_year == year - 1
 
     def per_year(value: Column) -> Column:
-        return F.sum(F.when(earlier, value)).cast("double") / (year - first_year)
+        return F.sum(F.when(earlier, value)).cast("double") / max(year - first_year, 1)
 
     features = {
         "log_previous": F.log1p(total("earned", where=last)),
@@ -75,8 +90,11 @@ def _looking_back(history: DataFrame, first_year: int, year: int) -> DataFrame:
         "log_mean_lines": F.log1p(per_year(F.col("lines"))),
         "share_of_years_paid": per_year(F.lit(1)),
     }
-    works = history.where(load_year <= year).groupBy("iceworkkey")
-    described = works.agg(
+    history = halves.where(load_year <= year).repartition("iceworkkey")
+    history = history.groupBy("iceworkkey", "load_year").agg(
+        or_zero(F.greatest(F.sum("amount"), F.lit(0))).alias("earned"), F.expr("sum(lines) lines")
+    )
+    described = history.groupBy("iceworkkey").agg(
         total("earned", where=last).alias("previous"),
         total("earned", where=load_year == year).alias("actual"),
         *(feature.alias(name) for name, feature in features.items()),

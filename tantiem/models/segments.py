@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,6 +50,9 @@ def fit_segments(profiles: DataFrame, segments: int) -> PipelineModel:
             k=segments, seed=_SEED, maxIter=_MAX_PASSES, tol=_TOLERANCE, predictionCol="segment"
         ),
     ]
+    if len(project(profiles, **_COORDINATES).distinct().take(2)) == 1:
+        # Spark's k-means fails on a single point. The scaler's mean is then the only centre.
+        stages[-1] = SQLTransformer(statement="SELECT *, 0 AS segment FROM __THIS__")
     return Pipeline(stages=stages).fit(extend(profiles, **_COORDINATES))
 
 
@@ -68,19 +71,21 @@ def segment_holders(
 ) -> DataFrame:
     """Divide the holders into segments, and store scaling and centres for placing new ones.
 
-    If no two holders differ there is nothing to learn: all get segment 0 and no model is stored.
+    If no two holders differ, the model has one centre. Without holders none is stored.
     """
     payments = Sources(spark, source_dir).read("payments")
     profiles = materialize(holder_profiles(payments), "holder-profiles")
-    if len(project(profiles, **_COORDINATES).distinct().take(2)) < 2:
+    if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))
     model = fit_segments(profiles, segments)
 
     warehouse = Warehouse(spark, warehouse_dir)
     folder = new_model_folder(warehouse, SEGMENT_MODEL)
     model.save(folder)
-    holders = profiles.count()
-    figures = (holders, model.stages[-1].summary.trainingCost / holders)
+    holders, last = profiles.count(), model.stages[-1]
+    figures = (
+        holders, 0.0 if isinstance(last, SQLTransformer) else last.summary.trainingCost / holders
+    )
     quality = inline_rows(spark, [figures], {"holders": "bigint", "squared_distance": "double"})
     publish_model(warehouse, SEGMENT_MODEL, folder, quality)
     return place_holders(model, profiles)

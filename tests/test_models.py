@@ -113,6 +113,25 @@ def test_forecast_beats_repeating_the_previous_year(spark, rough_sources, source
     _assert_same_estimates(again, works, "forecast")
 
 
+def test_one_earlier_year_is_enough_to_beat_repeating_it(
+    spark, regular_sources, sources_of, warehouse
+):
+    lines = [line for line in read_source(regular_sources, "payments") if line["load_year"] >= 2016]
+    models.forecast_work_earnings(spark, sources_of(payments=lines), warehouse.root)
+    quality = warehouse.table(forecast.FORECAST_QUALITY).read().first()
+    assert quality.model_error < 0.9 * quality.previous_year_error
+
+
+@pytest.mark.parametrize("holders", [1, 3])
+def test_holders_that_are_all_alike_store_a_single_centre(spark, sources_of, warehouse, holders):
+    folder = sources_of(payments=[payment(iceipbasekey=key) for key in range(holders)])
+    assert rows_of(
+        models.segment_holders(spark, folder, warehouse.root), "segment"
+    ) == [(0,)] * holders
+    centre = segments.load_segment_model(warehouse).stages[1].mean
+    assert list(centre) == pytest.approx([np.log1p(70), 0, 0, 0])
+
+
 def test_segments_are_compact_and_settled(spark, rough_sources, warehouse):
     result = models.segment_holders(spark, rough_sources, warehouse.root)
     profiles = """
