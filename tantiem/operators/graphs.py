@@ -86,8 +86,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def count_fellows(memberships: DataFrame, largest_paired: int = LARGEST_PAIRED_TEAM) -> DataFrame:
     """For each ``member``, exactly how many other members, its ``fellows``, share a ``team``.
 
-    ``memberships`` must be distinct. The members of a crowd are never paired. Those who are in
-    just the same crowds form a circle, and whole circles are counted at once.
+    ``memberships`` must be distinct. The members of a crowd are never paired. A crowd is kept as
+    bitmaps of 32,768 members each, and those who are in just the same crowds form a circle, for
+    which the bitmaps are united once.
     """
     sizes = memberships.groupBy("team").agg(row_count("size"))
     crowds = sizes.where(sizes.size > largest_paired)
@@ -101,14 +102,28 @@ def count_fellows(memberships: DataFrame, largest_paired: int = LARGEST_PAIRED_T
 def _met_with_crowds(memberships: DataFrame, crowds: DataFrame) -> DataFrame:
     in_crowds = join_skewed(memberships, crowds, "team", "semi")
     fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "team")) for half in range(2)))
-    circles = materialize(in_crowds.groupBy("member").agg(fingerprint.alias("circle")), "circles")
-    attendance = join_skewed(in_crowds, circles, "member").groupBy("team", "circle")
-    meetings = _pairs(attendance.agg(row_count("size")))
-    per_circle = meetings.groupBy("circle").agg(F.sum("other_size").alias("met"))
+    circles = in_crowds.groupBy("member").agg(fingerprint.alias("circle"))
+    # Members are numbered anew, since scattered keys would leave the bitmaps nearly empty.
+    circles = project(
+        materialize(circles.withColumn("number", F.monotonically_increasing_id() + 1), "circles"),
+        member="member",
+        circle="circle",
+        page="bitmap_bucket_number(number)",
+        bit="bitmap_bit_position(number)",
+    )
+    attendance = join_skewed(in_crowds, circles, "member")
+    rosters = attendance.groupBy("team", "page").agg(F.bitmap_construct_agg("bit").alias("roster"))
+    visited = join_skewed(attendance.select("team", "circle").distinct(), rosters, "team")
+    company = visited.groupBy("circle", "page").agg(F.bitmap_or_agg("roster").alias("company"))
+    company = materialize(company.withColumnRenamed("page", "other_page"), "company")
+    per_circle = company.groupBy("circle").agg(F.sum(F.bitmap_count("company")).alias("met"))
 
     in_small_teams = join_skewed(memberships, crowds, "team", "anti")
     pairs = _pairs(join_skewed(in_small_teams, circles, "member", "left"))
-    not_yet_met = join_skewed(pairs, meetings, ["circle", "other_circle"], "anti")
+    others_byte = "int(conv(hex(substring(company, int(other_bit DIV 8) + 1, 1)), 16, 10))"
+    not_yet_met = join_skewed(pairs, company, ["circle", "other_page"], "left").where(
+        f"bit_get({others_byte}, int(other_bit % 8)) IS DISTINCT FROM 1"
+    )
     met = [
         join_skewed(circles, per_circle, "circle").drop("circle"),
         project(not_yet_met, member="member", met="1L"),

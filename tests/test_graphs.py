@@ -85,3 +85,12 @@ def test_members_of_huge_crowds_are_not_paired(spark):
     everyone = spark.range(200_000).selectExpr("id AS member")
     teams = everyone.selectExpr("explode(array(-1, -2 - member % 2, member div 2)) AS team", "*")
     assert rows_of(graphs.count_fellows(teams).groupBy("fellows").count()) == [(199_999, 200_000)]
+
+
+def test_crowds_that_overlap_in_thousands_of_ways_are_not_paired_either(spark):
+    teams = ", ".join(f"pmod(hash(id, {draw}), 30)" for draw in range(4))
+    memberships = spark.range(10_000).selectExpr(
+        f"explode(array(-1, {teams})) AS team", "id AS member"
+    )
+    counted = graphs.count_fellows(memberships.distinct())
+    assert rows_of(counted.groupBy("fellows").count()) == [(9_999, 10_000)]
