@@ -1,15 +1,17 @@
-"""Fast estimates over all payment lines: one scan each, with only small sketches shuffled."""
+"""Fast estimates over all payment lines, with only small sketches shuffled."""
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tantiem.operators.aggregates import row_count
+from tantiem.operators.joins import join_skewed
+from tantiem.operators.shape import project
 from tantiem.sources import Sources, Years, as_years
-from tantiem.storage import Warehouse
+from tantiem.storage import Warehouse, materialize
 
 REACH_SKETCHES = "reach_sketches"
 
@@ -59,22 +61,39 @@ def approx_reach(
 
 
 def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How large payment lines are by year and reporting system: exact extremes, near quantiles."""
+    """How large payment lines are by year and reporting system: exact extremes, near quantiles.
+
+    The sketch works in doubles, of which one can stand for a thousand large amounts. A second scan
+    counts the lines at and between the estimates, and picks the real amounts of the nearest rank.
+    """
     payments = Sources(spark, source_dir).read("payments").where("amount IS NOT NULL")
+    lines = project(
+        payments, series="struct(load_year, selectiontype)", amount="amount", near="double(amount)"
+    )
     fractions = [percent / 100 for percent in _PERCENTILES]
-    summary = payments.groupBy("load_year", "selectiontype").agg(
+    sketched = lines.groupBy("series").agg(
         row_count("line_count"),
-        F.min("amount").alias("smallest"),
-        F.percentile_approx("amount", fractions, _RANK_ACCURACY).alias("quantiles"),
-        F.max("amount").alias("largest"),
+        F.percentile_approx("near", fractions, _RANK_ACCURACY).alias("estimates"),
+    )
+    placed = join_skewed(lines, materialize(sketched, "quantiles"), "series")
+    step = sum(F.expr(f"sign(near - estimates[{at}])") for at in range(len(fractions)))
+    candidate = F.expr("if(array_contains(estimates, near), amount, NULL) AS candidate")
+    steps = placed.groupBy("series", "line_count", step, candidate).agg(
+        row_count("lines"), F.min("amount").alias("smallest"), F.max("amount").alias("largest")
     )
-    return summary.select(
-        "load_year",
-        "selectiontype",
-        "line_count",
-        "smallest",
-        *(summary.quantiles[at].alias(f"p{percent}") for at, percent in enumerate(_PERCENTILES)),
-        "largest",
+    last_rank = F.sum("lines").over(Window.partitionBy("series").orderBy("smallest"))
+
+    def quantile(percent: int) -> Column:
+        wanted = f"line_count * {percent} / 100"
+        miss = f"greatest(0, {wanted} - last_rank, last_rank - lines + 1 - {wanted})"
+        nearest = f"min_by(candidate, ({miss}, candidate)) FILTER (WHERE candidate IS NOT NULL)"
+        return F.expr(f"{nearest} AS p{percent}")
+
+    ranked = steps.select("series.*", "*", last_rank.alias("last_rank"))
+    return ranked.groupBy("load_year", "selectiontype", "line_count").agg(
+        F.min("smallest").alias("smallest"),
+        *map(quantile, _PERCENTILES),
+        F.max("largest").alias("largest"),
     )
 
 
