@@ -94,7 +94,9 @@ def _reconcile_load(lines: DataFrame, sources: Sources, report_tables: list[str]
     for table in report_tables:
         key, steps[table] = _REPORT_LOOKUPS[table]
         reported = sources.read(table).withColumnRenamed("processkey", "ReportProcessKey")
-        routes = join_skewed(routes, reported.groupBy(*key).agg(row_count(table)), key, "left")
+        # A report row may list any number of works, but a usage is one row by now on both sides.
+        join = DataFrame.join if key == REPORTED_WORK else join_skewed
+        routes = join(routes, reported.groupBy(*key).agg(row_count(table)), key, "left")
 
     # Along one route, the number of combinations after each step; null from where it breaks off.
     combinations = list(accumulate(map(F.col, steps), operator.mul))

@@ -10,7 +10,7 @@ from tantiem.functions.text import label_with_key, listed_or
 from tantiem.operators.aggregates import collapse_max, list_distinct_values
 from tantiem.operators.joins import join_skewed
 from tantiem.operators.shape import project
-from tantiem.operators.versions import keep_latest_version, latest_state
+from tantiem.operators.versions import latest_state
 from tantiem.sources import Sources
 
 # The attribute type that holds the grade, the grades that scoring knows, and what it makes of
@@ -41,9 +41,9 @@ def work_grades(attributes: DataFrame) -> DataFrame:
     The latest run is chosen among attributes of all types, so a work whose latest run registers
     no grade gets no row.
     """
-    latest = grade_rows(keep_latest_version(attributes, "iceworkkey", "distributionkey"))
-    ever = list_distinct_values(attributes, ["iceworkkey"], "localattributevalue")
-    return join_skewed(latest, ever, "iceworkkey").select(
+    work, run = "iceworkkey", "distributionkey"
+    ever = list_distinct_values(attributes, [work], "localattributevalue", maxima=[run])
+    return join_skewed(grade_rows(attributes), ever, [work, run]).select(
         "distributionkey",
         "iceworkkey",
         scored_grade().alias(LATEST_GRADE),
@@ -52,9 +52,11 @@ def work_grades(attributes: DataFrame) -> DataFrame:
     )
 
 
-def latest_works(sources: Sources) -> DataFrame:
-    """One row per work: its latest run and there its title, duration text and original work."""
+def latest_works(sources: Sources, among: DataFrame | None = None) -> DataFrame:
+    """For all works or some: the latest run and there the title, duration text and original."""
     snapshots = sources.read("work_history", "work").where("iceworkkey IS NOT NULL")
+    if among is not None:
+        snapshots = join_skewed(snapshots, among.toDF("iceworkkey"), "iceworkkey", "semi")
     return latest_state(snapshots.drop("load_year"), ["iceworkkey"], "distributionkey")
 
 

@@ -37,16 +37,22 @@ def share_of_total(
     return grouped.where("_total != 0").select(*keys, *buckets, *shares)
 
 
-def list_distinct_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def list_distinct_values(
+    rows: DataFrame, keys: Sequence[str], value: str, maxima: Sequence[str] = ()
+) -> DataFrame:
     """Per key, ``value_count`` and ``value_list`` of its non-null texts, ignoring case.
 
     The list holds the smallest spelling of each text followed by ``;``, in ascending order.
-    Repeats are removed first, so a key's task gathers no more than the list that it returns.
+    Repeats are removed first, so a key's task gathers no more than the list that it returns. The
+    greatest values of the columns in ``maxima`` are found along the way.
     """
-    spellings = rows.groupBy(*keys, folded(value)).agg(F.min(value).alias("spelling"))
+    greatest = [F.max(name).alias(name) for name in maxima]
+    spellings = rows.groupBy(*keys, folded(value)).agg(F.min(value).alias("spelling"), *greatest)
     entries = F.sort_array(F.collect_list(F.concat("spelling", F.lit(";"))))
     return spellings.groupBy(*keys).agg(
-        F.count("spelling").alias("value_count"), F.array_join(entries, "").alias("value_list")
+        F.count("spelling").alias("value_count"),
+        F.array_join(entries, "").alias("value_list"),
+        *greatest,
     )
 
 

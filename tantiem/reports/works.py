@@ -8,32 +8,44 @@ from pyspark.sql import functions as F
 from tantiem import marts
 from tantiem.functions.money import total, totals
 from tantiem.marts.star import Star
-from tantiem.marts.works import DEFAULT_GRADE, grade_rows, scored_grade
+from tantiem.marts.works import DEFAULT_GRADE, grade_rows, latest_works, scored_grade
 from tantiem.operators.aggregates import collapse_max, row_count
 from tantiem.operators.shape import stack_named
 from tantiem.operators.versions import validity_periods, value_then_and_now
 from tantiem.sources import Sources
+from tantiem.storage import materialize
 
 WORK = "IceWorkKey"
 
+_CHART = ["load_year", "DistAreaCodeKey"]
+
 
 def top_works_by_area(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, places: int = 10
 ) -> DataFrame:
     """The best-earning works of each year and distribution area, with their latest titles."""
     star = Star(spark, source_dir, warehouse_dir)
-    chart = ["load_year", "DistAreaCodeKey"]
-    payments = star.payments().where(F.isnotnull(WORK))
-    earnings = payments.groupBy(*chart, WORK).agg(
+    top = materialize(best_earning_works(star.payments(), places), "charts")
+    winners = top.select(WORK).distinct()
+    if warehouse_dir:
+        works = star.read(marts.dim_work).join(winners, WORK, "semi")
+    else:
+        works = latest_works(star.sources, among=winners)
+    titles = collapse_max(works.select(WORK, "WorkTitle"), WORK)
+    return top.join(titles, WORK, "left").select(
+        *_CHART, "place", WORK, "WorkTitle", "net", "holders"
+    )
+
+
+def best_earning_works(payments: DataFrame, places: int) -> DataFrame:
+    """The first places of each year and area in a payment fact."""
+    earnings = payments.where(F.isnotnull(WORK)).groupBy(*_CHART, WORK)
+    earnings = earnings.agg(
         *totals(net="AmountDistributed"), F.count_distinct("IceIPBaseKey").alias("holders")
     )
     # Spark applies the limit within each task first, so a chart's task sees only contenders.
-    place = F.row_number().over(Window.partitionBy(*chart).orderBy(F.desc("net"), WORK))
-    top = earnings.withColumn("place", place).where(F.col("place") <= places)
-    titles = collapse_max(star.read(marts.dim_work).select(WORK, "WorkTitle"), WORK)
-    return top.join(titles, WORK, "left").select(
-        *chart, "place", WORK, "WorkTitle", "net", "holders"
-    )
+    place = F.row_number().over(Window.partitionBy(*_CHART).orderBy(F.desc("net"), WORK))
+    return earnings.withColumn("place", place).where(F.col("place") <= places)
 
 
 def work_earnings_all_sources(

@@ -3,7 +3,18 @@
 from pyspark.sql import functions as F
 
 from tantiem import audits, marts
-from tests.ledger import analogy, commission, ledger, payment, process, report_row, report_work
+from tests.ledger import (
+    analogy,
+    commission,
+    ledger,
+    payment,
+    process,
+    records,
+    report_row,
+    report_work,
+    reservation,
+    snapshot,
+)
 from tests.support import rows_of
 
 
@@ -48,3 +59,124 @@ def test_a_copy_may_come_a_year_later_but_a_reversal_is_none(spark, sources_of):
     copies = [payment(), payment(load_year=2016), payment(typeofright="PR  ")]
     folder = sources_of(payments=[*copies, payment(amount=-70), payment(typeofright="pr")])
     assert rows_of(audits.audit_repeated_payments(spark, folder)) == [(1, 1, 2, 140, 3)]
+
+
+def test_deductions_get_the_first_finding_that_applies(spark, sources_of):
+    booked = [
+        (2, 3, 5),
+        (3, 3, 5),
+        (3, 4, -5),
+        (4, None, 10),
+        (5, 3, 4),
+        (6, 3, 10),
+        (6, 3, 10),
+        (None, 3, 1),
+    ]
+    entries = records(
+        "deduction",
+        "typeofright processkey deducttype deductamount",
+        *(("PR ", *row) for row in booked),
+    )
+    lines = [
+        *(payment(processkey=key) for key in (3, 4, 5, 6, 6)),
+        payment(deductamount=None),
+        payment(typeofright=None),
+    ]
+    compared = audits.reconcile_deductions(
+        spark, sources_of(payments=lines, process_records=entries)
+    )
+    assert rows_of(compared.drop("load_year", "typeofright")) == [
+        (1, 0, 0, 0, 0, "no_ledger"),
+        (2, 0, 5, 0, -5, "no_payments"),
+        (3, 10, 0, 0, 10, "zero_ledger"),
+        (4, 10, 10, 10, 0, "untyped"),
+        (5, 10, 4, 0, 6, "differs"),
+        (6, 20, 20, 0, 0, "agrees"),
+    ]
+
+
+def test_null_keys_are_always_orphans_and_repeated_dimension_rows_do_not_matter(spark, sources_of):
+    lines = [payment(iceworkkey=work, distributionkey=5) for work in (1, 2, 2)]
+    reservations = [reservation(), reservation(approvedfordistribution=0, reservedamount=None)]
+    approvals = records("approval", "ascid", (0,), (1,), (1,))
+    tables = ledger(
+        payments=lines,
+        reservations=reservations,
+        work_history=[snapshot(1, 1)],
+        code_lists=approvals,
+    )
+    assert rows_of(audits.audit_orphan_keys(spark, sources_of(**tables))) == [
+        ("ApprovedForDistributionKey", "0", 1, 0),
+        ("CountryOfUseCode", "SE", 3, 210),
+        ("DistKey", "5", 3, 210),
+        ("IceIPBaseKey", None, 3, 210),
+        ("IceIPNameKey", None, 3, 210),
+        ("IceWorkKey", "2", 2, 140),
+        ("ProductionKey", None, 3, 210),
+    ]
+
+
+def test_a_usage_is_unpaid_unless_its_paying_process_has_any_line_for_it(spark, sources_of):
+    borrowed = [(1, 10), (2, 10), (3, 10), (3, 30), (3, None), (4, None), (None, 10)]
+    folder = sources_of(
+        process_records=[
+            process(), process(), analogy(1, 8), process(processkey=8, distributionstatus="-")
+        ],
+        report_works=[
+            report_work(processkey=8, workkey=work, duration=seconds) for work, seconds in borrowed
+        ],
+        payments=[
+            payment(workkey=1, amount=None, load_year=2013), payment(processkey=8, workkey=3)
+        ],
+        reservations=[reservation(workkey=2, approvedfordistribution=3)],
+    )
+    assert rows_of(audits.unpaid_usage(spark, folder)) == [(1, 2, 3, 3, 30), (1, 2, 3, 4, None)]
+
+
+def test_every_reservation_gets_the_first_reason_for_missing_the_fact(spark, sources_of):
+    others = [process(processkey=2, distributionphase="D1"), process(processkey=3)]
+    reservations = [
+        *(reservation(approvedfordistribution=code, processkey=None) for code in (None, 3, 0)),
+        *(reservation(processkey=key) for key in (1, 1, 2, 3)),
+        reservation(reportrowkey=7),
+        reservation(reportrowkey=None, reservedamount=None),
+    ]
+    folder = sources_of(
+        process_records=[process(), commission(), *others],
+        report_rows=[
+            report_row(), *[report_row(reportrowkey=7)] * 3, report_row(reportrowkey=None)
+        ],
+        reservations=reservations,
+    )
+    assert rows_of(audits.reconcile_reservation_load(spark, folder).drop("load_year")) == [
+        ("excluded", 2, 80, 0, 0),
+        ("loaded", 2, 80, 2, 80),
+        ("multiplied", 1, 40, 3, 120),
+        ("no_commission", 1, 40, 0, 0),
+        ("no_process", 1, 40, 0, 0),
+        ("no_report_row", 1, 0, 0, 0),
+        ("not_complete", 1, 40, 0, 0),
+    ]
+
+
+def test_each_unmatched_feed_work_is_told_why(spark, sources_of):
+    links = [(1, 5, "NDREF", 1)] * 2 + [
+        (2, 5, "NDREF", 1), (2, 5, "OTHER", 2), (3, None, "NDREF", 1)
+    ]
+    links += [(4, 5, "NDREF", 1), (4, 6, "NDREF", 1), (5, 5, "NDREF", 9), (5, 6, "NDREF", None)]
+    references = records(
+        "reference",
+        "reference workkey reftype refseqnbr",
+        *((f"{key:09}", *rest) for key, *rest in links),
+    )
+    lines = [{"workkey": key, "amount": 2} for key in (None, 1, 2, 3, 4, 5, 6, 6, 10**9)]
+    folder = sources_of(feed_payments=lines, catalogue_records=references)
+    assert rows_of(audits.unmatched_feed_works(spark, folder)) == [
+        (None, "no_id", 1, 2),
+        (2, "superseded", 1, 2),
+        (3, "no_work", 1, 2),
+        (4, "ambiguous", 1, 2),
+        (5, "ambiguous", 1, 2),
+        (6, "no_reference", 2, 4),
+        (10**9, "too_long", 1, 2),
+    ]
