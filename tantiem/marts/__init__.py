@@ -1,5 +1,6 @@
 """Staging tables, dimensions and facts, each as a DataFrame built from the sources."""
 
+from tantiem.marts.catalogue import catalogue_work_profile
 from tantiem.marts.codes import dim_area, dim_code_lists, dim_country, dim_mandate, dim_society
 from tantiem.marts.facts import fact_payments, fact_reservations
 from tantiem.marts.feed import fact_feed_payments, feed_holder_map, feed_work_map
@@ -30,6 +31,7 @@ from tantiem.marts.staging import (
 from tantiem.marts.works import dim_work, stg_work_grade
 
 __all__ = [
+    "catalogue_work_profile",
     "dim_area",
     "dim_code_group",
     "dim_code_lists",

@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from tantiem.functions.dates import birth_date
 from tantiem.functions.text import decode_number, organisation_number, register_name
 from tantiem.operators.joins import join_skewed
-from tantiem.operators.keys import examples, repeated_keys, repeated_keys_with_variants
+from tantiem.operators.keys import repeated_keys, repeated_keys_with_variants
 from tantiem.sources import Sources
+from tantiem.storage import Warehouse, materialize
 
 log = logging.getLogger(__name__)
 
+REPEATED_MEMBERS = "stg_member_repeated_keys"
+
 # The register's member types, its type of main address, and the country of a domestic address.
 PERSON_TYPES = ("01", "03")
 ORGANISATION_TYPES = ("02", "04", "07")
@@ -100,15 +103,17 @@ def member_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return members.withColumns(columns).selectExpr(*PROFILE_COLUMNS)
 
 
-def stg_member(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The whole profile of every author and publisher, with a warning if member numbers repeat.
+def stg_member(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The whole profile of every author and publisher, with a report if member numbers repeat.
 
-    A member with two main addresses, or listed twice, gets two rows. The staging load refuses to
-    publish those, and :func:`repeated_member_numbers` lists them all.
+    A member with two main addresses, or listed twice, gets two rows, which the staging load
+    refuses to publish. All such numbers are stored as ``stg_member_repeated_keys``.
     """
-    profiles = member_profiles(spark, source_dir)
-    if repeated := examples(repeated_keys(profiles, ["MdlMedlemsnr"])):
-        log.warning("member numbers occur more than once, such as %s", repeated)
+    profiles = materialize(member_profiles(spark, source_dir), "member-profiles")
+    report = Warehouse(spark, warehouse_dir).table(REPEATED_MEMBERS)
+    report.replace(repeated_keys(profiles, ["MdlMedlemsnr"]))
+    if count := report.read().count():
+        log.warning("%d member numbers occur more than once; all are in %s", count, report.path)
     return profiles
 
 

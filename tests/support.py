@@ -130,4 +130,5 @@ def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
 
 
 def _tuples(table: pa.Table) -> list[tuple]:
-    return list(zip(*(values.to_pylist() for values in table.columns)))
+    rows = zip(*(values.to_pylist() for values in table.columns))
+    return [tuple(tuple(cell) if isinstance(cell, list) else cell for cell in row) for row in rows]
