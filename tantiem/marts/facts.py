@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from tantiem.functions.dates import date_of_use, settled_date
 from tantiem.functions.money import AMOUNT, or_zero, portion
 from tantiem.functions.text import composite_key
-from tantiem.marts import staging
-from tantiem.marts.staging import PROCESS_KEY
+from tantiem.marts.staging import PROCESS_KEY, USAGE_KEY, Staging, staging_from_sources
 from tantiem.operators.joins import join_skewed
 from tantiem.operators.shape import conform_schema
 from tantiem.sources import Sources, Years
@@ -28,6 +27,8 @@ RESERVING_APPROVALS = (0, 1, 2, 5, 6, 7, 8, 9)
 
 REPORTED_ROW = ["ReportProcessKey", "reportkey", "reportrowkey"]
 REPORTED_WORK = [*REPORTED_ROW, "workkey"]
+# Whether a payment line reaches the fact depends on these columns alone.
+PAYMENT_KEY = ["load_year", *USAGE_KEY]
 
 # The facts' columns, under the names and in the order that reports know them by.
 _LEADING_COLUMNS = {
@@ -118,90 +119,51 @@ _DEDUCTION_PARTS = {
 
 @dataclass(frozen=True)
 class FactLookups:
-    """Everything a source line is joined to, combined beforehand.
-
-    The lines are by far the largest input. With the six staging tables combined they take part in
-    two joins instead of six. The terms are written out once, so that Spark decides by their true
-    size whether to broadcast them; its estimate for a join of four tables would never allow it.
+    """Everything that one fact's source lines are joined to.
 
     Attributes:
-        terms: per load year and process, the area, commission, report process and, as a map
-            with one entry per type of right, the deduction shares.
-        report_rows: country and time of use per report row.
-        report_works: duration per work on a report row.
+        terms: per load year and process, the area, commission and report process. They are written
+            out once, so that Spark decides by their true size whether to broadcast them.
+        reported: what the report processes reported. Stored staging has it per load year.
     """
 
     terms: DataFrame
-    report_rows: DataFrame
-    report_works: DataFrame
-
-    @classmethod
-    def combine(
-        cls,
-        stg_completed_process: DataFrame,
-        stg_commission: DataFrame,
-        stg_report_process: DataFrame,
-        stg_deduction_shares: DataFrame,
-        stg_report_rows: DataFrame,
-        stg_report_works: DataFrame,
-    ) -> FactLookups:
-        """Combine staging tables. The two report tables must not repeat a row per load year."""
-        entry = F.struct("typeofright", F.struct(*_DEDUCTION_PARTS.values()))
-        shares = stg_deduction_shares.groupBy(*PROCESS_KEY).agg(
-            F.map_from_entries(F.collect_list(entry)).alias("shares_by_right")
-        )
-        prices = stg_commission.join(shares, PROCESS_KEY, "left")
-        terms = join_skewed(stg_completed_process, prices, PROCESS_KEY)
-        terms = join_skewed(stg_report_process, terms, PROCESS_KEY)
-        row_key = ["processkey AS ReportProcessKey", "reportkey", "reportrowkey"]
-        return cls(
-            materialize(terms, "process-terms"),
-            stg_report_rows.selectExpr(*row_key, "countryofuse", "dateofuse AS used_at"),
-            stg_report_works.selectExpr(*row_key, "workkey", "duration"),
-        )
-
-    @classmethod
-    def from_sources(
-        cls, spark: SparkSession, source_dir: str, years: Years | None = None
-    ) -> FactLookups:
-        """The lookups for the lines of some load years, or of all."""
-        sources = Sources(spark, source_dir)
-        lookups = cls.combine(
-            staging.stg_completed_process(spark, source_dir, years),
-            staging.stg_commission(spark, source_dir, years),
-            staging.stg_report_process(spark, source_dir, years),
-            staging.stg_deduction_shares(spark, source_dir, years),
-            sources.read("report_rows"),
-            sources.read("report_works"),
-        )
-        return lookups if years is None else lookups._narrowed_to(lookups.terms)
-
-    def for_lines(self, lines: DataFrame) -> FactLookups:
-        """Only what the given lines' processes need, so that a few lines shuffle few reports."""
-        terms = self.terms.join(lines.select(*PROCESS_KEY).distinct(), PROCESS_KEY, "semi")
-        return self._narrowed_to(materialize(terms, "process-terms"))
-
-    def _narrowed_to(self, terms: DataFrame) -> FactLookups:
-        """These terms with only the reports, of any year, that they point at."""
-        in_use = terms.select("ReportProcessKey").distinct()
-        rows, works = (
-            join_skewed(reported, in_use, "ReportProcessKey", "semi")
-            for reported in (self.report_rows, self.report_works)
-        )
-        return FactLookups(terms, rows, works)
-
-
-def match_payments(payments: DataFrame, lookups: FactLookups) -> DataFrame:
-    """Payment lines with their terms and reported usage, still under the source's names."""
-    with_terms = join_skewed(payments, lookups.terms, PROCESS_KEY)
-    # Picked now, so that the shares of the other rights do not go through the next shuffle.
-    own_shares = F.try_element_at("shares_by_right", "typeofright")
-    with_terms = with_terms.withColumn("shares", own_shares).drop("shares_by_right")
-    usages = join_skewed(lookups.report_works, lookups.report_rows, REPORTED_ROW)
-    return join_skewed(with_terms, usages, REPORTED_WORK)
-
-
-def build_payment_fact(payments: DataFrame, lookups: FactLookups) -> DataFrame:
+    reported: DataFrame
+
+    def combined(self) -> DataFrame:
+        """What was reported, once for each process that pays on it, with that process's terms."""
+        return join_skewed(self.reported, self.terms, _dated(self.reported, ["ReportProcessKey"]))
+
+
+def payment_lookups(staged: Staging) -> FactLookups:
+    """Usages, and terms that hold the deduction shares as a map with an entry per type of right."""
+    entry = F.struct("typeofright", F.struct(*_DEDUCTION_PARTS.values()))
+    shares = staged("stg_deduction_shares").groupBy(*PROCESS_KEY)
+    shares = shares.agg(F.map_from_entries(F.collect_list(entry)).alias("shares_by_right"))
+    rows, works = _reported(staged, "stg_report_rows"), _reported(staged, "stg_report_works")
+    return FactLookups(
+        _terms(staged, staged("stg_commission").join(shares, PROCESS_KEY, "left")),
+        join_skewed(works, rows, _dated(rows, REPORTED_ROW)),
+    )
+
+
+def reservation_lookups(staged: Staging) -> FactLookups:
+    """Report rows and plain terms. Reservations need neither reported works nor deductions."""
+    terms = _terms(staged, staged("stg_commission"))
+    return FactLookups(terms, _reported(staged, "stg_report_rows"))
+
+
+def match_payments(payments: DataFrame, usages: DataFrame) -> DataFrame:
+    """Payment lines with their terms and reported usage, still under the source's names.
+
+    The lines are by far the largest input. With their lookups combined as ``usages`` they take
+    part in one join instead of six, on a key that spreads even the largest process.
+    """
+    matched = join_skewed(payments, usages, PAYMENT_KEY)
+    return matched.withColumn("shares", F.try_element_at("shares_by_right", "typeofright"))
+
+
+def build_payment_fact(payments: DataFrame, usages: DataFrame) -> DataFrame:
     """Turn payment lines into fact rows: add commission back and split the deduction."""
     paid, withheld = F.col("amount"), F.col("deductamount")
     after_commission = paid + withheld
@@ -215,7 +177,7 @@ def build_payment_fact(payments: DataFrame, lookups: FactLookups) -> DataFrame:
     }
     for name, share in _DEDUCTION_PARTS.items():
         derived[name] = or_zero(portion(withheld, f"shares.{share}"))
-    lines = match_payments(payments, lookups).withColumns(derived)
+    lines = match_payments(payments, usages).withColumns(derived)
     named = lines.withColumnsRenamed({**FACT_NAMES, "commisiontype": "CommissionTypeKey"})
     return conform_schema(named, PAYMENT_COLUMNS)
 
@@ -225,7 +187,8 @@ def build_reservation_fact(reservations: DataFrame, lookups: FactLookups) -> Dat
     reserved = reservations.where(F.col("approvedfordistribution").isin(*RESERVING_APPROVALS))
     with_terms = join_skewed(reserved, lookups.terms, PROCESS_KEY)
     commission = portion("reservedamount", "comfact")
-    lines = join_skewed(with_terms, lookups.report_rows, REPORTED_ROW).withColumns(
+    matched = join_skewed(with_terms, lookups.reported, _dated(lookups.reported, REPORTED_ROW))
+    lines = matched.withColumns(
         {
             "DateOfUse": date_of_use("used_at"),
             "SettledDate": settled_date("settledtimestp"),
@@ -239,13 +202,30 @@ def build_reservation_fact(reservations: DataFrame, lookups: FactLookups) -> Dat
 
 def fact_payments(spark: SparkSession, source_dir: str, years: Years | None = None) -> DataFrame:
     """What was paid per usage and owner, from the gross amount down to the amount paid out."""
-    payments = Sources(spark, source_dir).read("payments", years=years)
-    return build_payment_fact(payments, FactLookups.from_sources(spark, source_dir, years))
+    sources = Sources(spark, source_dir)
+    lookups = payment_lookups(staging_from_sources(sources, years))
+    return build_payment_fact(sources.read("payments", years=years), lookups.combined())
 
 
 def fact_reservations(
     spark: SparkSession, source_dir: str, years: Years | None = None
 ) -> DataFrame:
     """What was held back per usage, why, and when it was settled."""
-    reservations = Sources(spark, source_dir).read("reservations", years=years)
-    return build_reservation_fact(reservations, FactLookups.from_sources(spark, source_dir, years))
+    sources = Sources(spark, source_dir)
+    lookups = reservation_lookups(staging_from_sources(sources, years))
+    return build_reservation_fact(sources.read("reservations", years=years), lookups)
+
+
+def _terms(staged: Staging, prices: DataFrame) -> DataFrame:
+    completed = join_skewed(staged("stg_completed_process"), prices, PROCESS_KEY)
+    terms = join_skewed(staged("stg_report_process"), completed, PROCESS_KEY)
+    return materialize(terms, "process-terms")
+
+
+def _reported(staged: Staging, name: str) -> DataFrame:
+    names = {"processkey": "ReportProcessKey", "dateofuse": "used_at"}
+    return staged(name).withColumnsRenamed(names)
+
+
+def _dated(reported: DataFrame, key: list[str]) -> list[str]:
+    return ["load_year", *key] if "load_year" in reported.columns else key

@@ -5,6 +5,8 @@ Each takes ``years`` to build some load years only; by default it covers all of
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,28 +20,39 @@ PROCESS_KEY = ["load_year", "processkey"]
 REPORT_ROW_KEY = ["processkey", "reportkey", "reportrowkey"]
 USAGE_KEY = [*REPORT_ROW_KEY, "workkey"]
 
+# Gives a yearly staging table by its name, only when it is asked for.
+Staging = Callable[[str], DataFrame]
+
+# The source and the columns of the two tables of reports.
+REPORT_TABLES = {
+    "stg_report_rows": ("report_rows", [*REPORT_ROW_KEY, "countryofuse", "dateofuse"]),
+    "stg_report_works": ("report_works", [*USAGE_KEY, "duration"]),
+}
+
 # Phase and status of a process that ran to its end.
 FINAL_PHASE, SUCCEEDED = "D7", "+"
 # Deduction types that have a column of their own: stipends and the members' fund.
 STIPEND_DEDUCTION, MEMBER_DEDUCTION = 3, 4
 
 
-def stg_commission(spark: SparkSession, source_dir: str, years: Years | None = None) -> DataFrame:
+def stg_commission(
+    spark: SparkSession, source_dir: str | Sources, years: Years | None = None
+) -> DataFrame:
     """Each process's greatest commission factor, type and percent, each taken on its own.
 
     The factor turns a net amount into the commission that was taken from it.
     """
-    commissions = Sources(spark, source_dir).read("process_records", "commission", years)
+    commissions = Sources.at(spark, source_dir).read("process_records", "commission", years)
     factor = commission_factor("commissionpercent").alias("comfact")
     terms = commissions.select(*PROCESS_KEY, factor, "commtype", "commissionpercent")
     return collapse_max(terms, PROCESS_KEY)
 
 
 def stg_deduction_shares(
-    spark: SparkSession, source_dir: str, years: Years | None = None
+    spark: SparkSession, source_dir: str | Sources, years: Years | None = None
 ) -> DataFrame:
     """How the deductions booked per process and right divide into stipends, members and other."""
-    ledger = Sources(spark, source_dir).read("process_records", "deduction", years)
+    ledger = Sources.at(spark, source_dir).read("process_records", "deduction", years)
     keys = [*PROCESS_KEY, "typeofright"]
     purpose = F.col("deducttype")
     buckets = {
@@ -51,10 +64,10 @@ def stg_deduction_shares(
 
 
 def stg_report_process(
-    spark: SparkSession, source_dir: str, years: Years | None = None
+    spark: SparkSession, source_dir: str | Sources, years: Years | None = None
 ) -> DataFrame:
     """The process whose reports each process pays on: its analogy's target, or else itself."""
-    sources = Sources(spark, source_dir)
+    sources = Sources.at(spark, source_dir)
     processes = sources.read("process_records", "process", years).select(*PROCESS_KEY)
     analogies = project(
         sources.read("process_records", "analogy", years),
@@ -66,10 +79,10 @@ def stg_report_process(
 
 
 def stg_completed_process(
-    spark: SparkSession, source_dir: str, years: Years | None = None
+    spark: SparkSession, source_dir: str | Sources, years: Years | None = None
 ) -> DataFrame:
     """The processes that ran to their end, with their distribution area."""
-    processes = Sources(spark, source_dir).read("process_records", "process", years)
+    processes = Sources.at(spark, source_dir).read("process_records", "process", years)
     completed = processes.where(
         (F.col("distributionphase") == FINAL_PHASE) & (F.col("distributionstatus") == SUCCEEDED)
     )
@@ -78,19 +91,41 @@ def stg_completed_process(
 
 def stg_report_rows(spark: SparkSession, source_dir: str, years: Years | None = None) -> DataFrame:
     """The report rows, delivered in any year, that each load year's processes pay on."""
-    rows = Sources(spark, source_dir).read("report_rows")
-    details = rows.select(*REPORT_ROW_KEY, "countryofuse", "dateofuse")
-    return _paid_on(details, stg_report_process(spark, source_dir, years))
+    sources = Sources(spark, source_dir)
+    return reports_paid_on(sources, "stg_report_rows", stg_report_process(spark, sources, years))
 
 
 def stg_report_works(spark: SparkSession, source_dir: str, years: Years | None = None) -> DataFrame:
     """The reported works, delivered in any year, that each load year's processes pay on."""
-    works = Sources(spark, source_dir).read("report_works").select(*USAGE_KEY, "duration")
-    return _paid_on(works, stg_report_process(spark, source_dir, years))
+    sources = Sources(spark, source_dir)
+    return reports_paid_on(sources, "stg_report_works", stg_report_process(spark, sources, years))
 
 
-def _paid_on(reported: DataFrame, report_process: DataFrame) -> DataFrame:
+PROCESS_TABLES = {
+    build.__name__: build
+    for build in (stg_commission, stg_deduction_shares, stg_report_process, stg_completed_process)
+}
+
+
+def reports_paid_on(sources: Sources, name: str, report_process: DataFrame) -> DataFrame:
     """Each reported line once for every load year in which some process points at its process."""
+    table, columns = REPORT_TABLES[name]
     in_use = project(report_process, load_year="load_year", processkey="ReportProcessKey")
-    dated = join_skewed(reported, in_use.distinct(), "processkey")
-    return dated.select("load_year", *reported.columns)
+    dated = join_skewed(sources.read(table).select(*columns), in_use.distinct(), "processkey")
+    return dated.select("load_year", *columns)
+
+
+def staging_from_sources(sources: Sources, years: Years | None = None) -> Staging:
+    """Staging for the facts that is never stored. Its reports come once, without a load year."""
+
+    def build(name: str) -> DataFrame:
+        if name in PROCESS_TABLES:
+            return PROCESS_TABLES[name](sources.spark, sources, years)
+        table, columns = REPORT_TABLES[name]
+        reported = sources.read(table).select(*columns)
+        if years is None:
+            return reported
+        in_use = project(build("stg_report_process"), processkey="ReportProcessKey").distinct()
+        return join_skewed(reported, in_use, "processkey", "semi")
+
+    return build

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,16 +28,15 @@ class Star:
 
     def payments(self) -> DataFrame:
         """The payment fact."""
-        if self._warehouse:
-            return self.read(facts.fact_payments)
-        return facts.build_payment_fact(self.sources.read("payments"), self._lookups)
+        return self._fact(facts.fact_payments, "payments")
 
     def reservations(self) -> DataFrame:
         """The reservation fact."""
-        if self._warehouse:
-            return self.read(facts.fact_reservations)
-        return facts.build_reservation_fact(self.sources.read("reservations"), self._lookups)
+        return self._fact(facts.fact_reservations, "reservations")
 
-    @cached_property
-    def _lookups(self) -> facts.FactLookups:
-        return facts.FactLookups.from_sources(self.sources.spark, self.sources.folder)
+    def _fact(self, build: Build, source: str) -> DataFrame:
+        """Reports speak of all years, so a stored fact that lacks a delivered one is refused."""
+        rows = self.read(build)
+        if self._warehouse:
+            self._warehouse.table(build.__name__).require(self.sources.load_years(source))
+        return rows

@@ -6,17 +6,15 @@ with its rows, so a half-written year never counts as done and a restart needs n
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tantiem.functions.money import total
-from tantiem.marts.facts import FactLookups
+from tantiem.marts.staging import staging_from_sources
 from tantiem.operators.shape import inline_rows, project, stack
-from tantiem.plans import facts
+from tantiem.plans.facts import FACT_SOURCES, FACTS
 from tantiem.session import in_background
 from tantiem.sources import Sources
 from tantiem.sources.schemas import INT, TEXT
@@ -25,25 +23,11 @@ from tantiem.storage import Warehouse
 _MARK_PREFIX = "backfill attempt for "
 
 
-@dataclass(frozen=True)
-class _Fact:
-    source: str
-    table: str
-    amount: str
-    store: Callable[..., DataFrame]
-
-
-_FACTS = (
-    _Fact("payments", facts.PAYMENT_FACT, "AmountDistributed", facts.store_payment_fact),
-    _Fact("reservations", facts.RESERVATION_FACT, "AmountReserved", facts.store_reservation_fact),
-)
-
-
 def finished_units(warehouse: Warehouse) -> dict[tuple[int, str], int]:
     """The attempt that stored each finished unit, by load year and fact."""
     return {
         (int(mark.removeprefix(_MARK_PREFIX)), fact.source): attempt
-        for fact in _FACTS
+        for fact in FACTS
         for mark, attempt in warehouse.table(fact.table).progress().items()
         if mark.startswith(_MARK_PREFIX)
     }
@@ -51,21 +35,19 @@ def finished_units(warehouse: Warehouse) -> dict[tuple[int, str], int]:
 
 def run_attempt(sources: Sources, warehouse: Warehouse, max_units: int | None = None) -> None:
     """Store the unfinished units, oldest year first, stopping after ``max_units`` if given."""
-    sources.verify([*(fact.source for fact in _FACTS), *facts.LOOKUP_SOURCES])
+    sources.verify(FACT_SOURCES)
     finished = finished_units(warehouse)
     attempt = max(finished.values(), default=0) + 1
-    years = sorted({year for fact in _FACTS for year in sources.load_years(fact.source)})
-    units = [(year, fact) for year in years for fact in _FACTS]
+    years = sorted({year for fact in FACTS for year in sources.load_years(fact.source)})
+    units = [(year, fact) for year in years for fact in FACTS]
     due = [(year, fact) for year, fact in units if (year, fact.source) not in finished][:max_units]
 
     # Lookups are prepared ahead but per year, so that a bad record does not stop earlier years.
-    prepare = partial(FactLookups.from_sources, sources.spark, sources.folder)
-    steps = {year: partial(prepare, year) for year, _ in due}
-    with in_background(sources.spark, steps.values()) as prepared:
-        lookups = dict(zip(steps, prepared))
-        for year, fact in due:
+    steps = [partial(fact.lookups, staging_from_sources(sources, year)) for year, fact in due]
+    with in_background(sources.spark, steps) as prepared:
+        for (year, fact), lookups in zip(due, prepared):
             done = {f"{_MARK_PREFIX}{year}": attempt}
-            fact.store(warehouse, sources.read(fact.source), lookups[year].result(), year, done)
+            fact.store(warehouse, sources.read(fact.source), lookups.result(), year, done)
 
 
 def backfill_status(warehouse: Warehouse) -> DataFrame:
@@ -74,9 +56,9 @@ def backfill_status(warehouse: Warehouse) -> DataFrame:
     marks = inline_rows(warehouse.spark, units, {"load_year": INT, "fact": TEXT, "attempt": INT})
     # The marks are totalled along with the stored rows, so that a unit without rows shows too.
     parts = [marks.withColumn("amount", F.lit(0))]
-    for fact in _FACTS:
+    for fact in FACTS:
         if (table := warehouse.table(fact.table)).exists():
-            stored = project(table.read(), load_year="load_year", amount=fact.amount)
+            stored = project(table.read(), load_year="load_year", amount=fact.net)
             parts.append(stored.withColumn("fact", F.lit(fact.source)))
     status = stack(parts).groupBy("load_year", "fact")
     return status.agg(

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tantiem import marts
 from tantiem.marts.codes import CODE_DIMENSIONS
+from tantiem.marts.holders import describe_holders
+from tantiem.marts.staging import Staging
+from tantiem.marts.works import describe_works
 from tantiem.operators.keys import key_counts
+from tantiem.plans.staging import stored_staging
 from tantiem.session import run_together
 from tantiem.sources import Sources
 from tantiem.storage import Warehouse
@@ -44,14 +48,24 @@ _SMALL = (
     *CODE_DIMENSIONS,
 )
 _KEPT_IN_KEY_ORDER = {build.__name__ for build in _SMALL}
+DIMENSIONS = {build.__name__: build for build in (*_LARGE, *_SMALL)}
 
+# The dimensions that rest on a global staging table, and how they are built from it.
+BUILT_ON_STAGING = {
+    "dim_work": ("stg_work_grade", describe_works),
+    "dim_rights_holder": ("stg_member", describe_holders),
+}
 
-def dimension_builds(sources: Sources) -> dict[str, Callable[[], DataFrame]]:
-    """How each dimension is built straight from the sources, by table name."""
-    return {
-        build.__name__: partial(build, sources.spark, sources.folder)
-        for build in (*_LARGE, *_SMALL)
-    }
+
+def dimension_builds(
+    sources: Sources, names: Iterable[str] = DIMENSIONS, staged: Staging | None = None
+) -> dict[str, Callable[[], DataFrame]]:
+    """How dimensions are built, by table name: from the sources, and from staging if given."""
+    builds = {name: partial(DIMENSIONS[name], sources.spark, sources.folder) for name in names}
+    for name, (table, describe) in BUILT_ON_STAGING.items():
+        if staged and name in builds:
+            builds[name] = partial(describe, sources, staged(table))
+    return builds
 
 
 def store_dimensions(
@@ -69,13 +83,20 @@ def store_dimensions(
 
 
 def load_dimensions(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    tables: Iterable[str] | None = None,
+    from_staging: bool = False,
 ) -> DataFrame:
-    """Rebuild and store all dimensions, and count each one's rows, keys and null keys.
+    """Rebuild and store all dimensions or some, and count each one's rows, keys and null keys.
 
-    A dimension's key is its first column. Repeated keys are stored as they are.
+    A dimension's key is its first column. Repeated keys are stored as they are. With
+    ``from_staging``, grades and member profiles are those that an earlier staging load stored; if
+    that refused them or never ran, the load says so and writes nothing.
     """
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
     sources.verify(DIMENSION_SOURCES)
-    stored = store_dimensions(warehouse, dimension_builds(sources))
+    staged = stored_staging(warehouse) if from_staging else None
+    stored = store_dimensions(warehouse, dimension_builds(sources, tables or DIMENSIONS, staged))
     return key_counts({name: rows.select(rows.columns[0]) for name, rows in stored.items()})

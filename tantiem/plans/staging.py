@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tantiem import marts
-from tantiem.marts.facts import FactLookups
 from tantiem.marts.members import member_profiles
-from tantiem.marts.staging import REPORT_ROW_KEY, USAGE_KEY
+from tantiem.marts.staging import (
+    PROCESS_TABLES,
+    REPORT_ROW_KEY,
+    REPORT_TABLES,
+    USAGE_KEY,
+    Staging,
+    reports_paid_on,
+)
+from tantiem.marts.works import stg_work_grade
 from tantiem.operators.keys import key_counts
-from tantiem.plans.unique import Offer, publish_if_unique
+from tantiem.plans.unique import Offer, publish_if_unique, refused_keys
 from tantiem.session import run_together
-from tantiem.sources import Sources, of_years
-from tantiem.storage import Warehouse
+from tantiem.sources import Sources, Years, as_years, of_years
+from tantiem.storage import MissingTableError, Warehouse
 from tantiem.storage.layout import in_key_order
 
 DEFAULT_YEAR = 2017
@@ -31,39 +36,62 @@ STAGING_SOURCES = (
     "code_lists",
 )
 
-
-@dataclass(frozen=True)
-class _Staged:
-    build: Callable[..., DataFrame]
-    key: list[str]
-    in_key_order: bool = False
-
-
-_YEARLY_TABLES = {
-    "stg_commission": _Staged(marts.stg_commission, ["processkey"]),
-    "stg_deduction_shares": _Staged(marts.stg_deduction_shares, ["processkey", "typeofright"]),
-    "stg_report_process": _Staged(marts.stg_report_process, ["processkey"]),
-    "stg_completed_process": _Staged(marts.stg_completed_process, ["processkey"]),
-    "stg_report_rows": _Staged(marts.stg_report_rows, REPORT_ROW_KEY, in_key_order=True),
-    "stg_report_works": _Staged(marts.stg_report_works, USAGE_KEY, in_key_order=True),
+_KEYS = {
+    "stg_commission": ["processkey"],
+    "stg_deduction_shares": ["processkey", "typeofright"],
+    "stg_report_process": ["processkey"],
+    "stg_completed_process": ["processkey"],
+    "stg_report_rows": REPORT_ROW_KEY,
+    "stg_report_works": USAGE_KEY,
+    "stg_member": ["MdlMedlemsnr"],
+    "stg_work_grade": ["iceworkkey"],
 }
+_IN_KEY_ORDER = {"stg_completed_process", *REPORT_TABLES}
 # These two are not by year, and their keys must be unique.
-_GLOBAL_TABLES = {
-    "stg_member": _Staged(member_profiles, ["MdlMedlemsnr"]),
-    "stg_work_grade": _Staged(marts.stg_work_grade, ["iceworkkey"]),
-}
+_GLOBAL_TABLES = {"stg_member": member_profiles, "stg_work_grade": stg_work_grade}
+
+Offers = dict[str, Offer]
 
 
-def store_staging(sources: Sources, warehouse: Warehouse, year: int) -> dict[str, Offer]:
+def store_staging(sources: Sources, warehouse: Warehouse, year: int) -> Offers:
     """Replace a year in the six yearly staging tables, and the two global ones whole."""
-    steps = {name: partial(_store_global, sources, warehouse, name) for name in _GLOBAL_TABLES}
-    steps |= {name: partial(_store_year, sources, warehouse, name, year) for name in _YEARLY_TABLES}
-    return dict(zip(steps, run_together(sources.spark, steps.values())))
+    steps = [partial(_store_global, sources, warehouse, name) for name in _GLOBAL_TABLES]
+    return _together(sources, [partial(store_yearly_staging, sources, warehouse, year), *steps])
+
+
+def store_yearly_staging(sources: Sources, warehouse: Warehouse, years: Years) -> Offers:
+    """Replace years in the six yearly tables. The reports follow the stored report processes."""
+
+    def store(name: str, rows: DataFrame) -> Offers:
+        if name in _IN_KEY_ORDER:
+            rows = in_key_order(rows, ["load_year", *_KEYS[name]])
+        warehouse.table(name).replace_partitions(rows, ["load_year"], as_years(years))
+        return {name: Offer(of_years(warehouse.table(name).read(), years))}
+
+    def build(name: str) -> Offers:
+        offers = store(name, PROCESS_TABLES[name](sources.spark, sources, years))
+        if name == "stg_report_process":
+            paid_on = partial(reports_paid_on, sources, report_process=offers[name].rows)
+            steps = [partial(store, each, paid_on(each)) for each in REPORT_TABLES]
+            offers |= _together(sources, steps)
+        return offers
+
+    return _together(sources, [partial(build, name) for name in PROCESS_TABLES])
+
+
+def stored_staging(warehouse: Warehouse, years: Years = ()) -> Staging:
+    """The staging that earlier runs stored. A table that is missing or was refused is an error."""
 
+    def read(name: str) -> DataFrame:
+        table, refused = warehouse.table(name), refused_keys(warehouse, name)
+        if name not in _GLOBAL_TABLES:
+            table.require(as_years(years))
+            return of_years(table.read(), years)
+        if refused.exists() and not refused.read().isEmpty():
+            raise MissingTableError(f"{table.path} was refused for the keys in {refused.path}")
+        return table.read()
 
-def staged_lookups(staging: Mapping[str, Offer]) -> FactLookups:
-    """The fact lookups of one year, read from the tables that :func:`store_staging` stored."""
-    return FactLookups.combine(**{name: staging[name].rows for name in _YEARLY_TABLES})
+    return read
 
 
 def load_staging(
@@ -77,22 +105,16 @@ def load_staging(
     sources = Sources(spark, source_dir)
     sources.verify(STAGING_SOURCES)
     offers = store_staging(sources, Warehouse(spark, warehouse_dir), year)
-    tables = _YEARLY_TABLES | _GLOBAL_TABLES
-    counts = key_counts({name: offers[name].rows.select(*tables[name].key) for name in tables})
+    counts = key_counts({name: offers[name].rows.select(*key) for name, key in _KEYS.items()})
     accepted = [name for name, offer in offers.items() if offer.accepted]
     return counts.drop("null_keys").withColumn("accepted", F.col("table_name").isin(accepted))
 
 
-def _store_year(sources: Sources, warehouse: Warehouse, name: str, year: int) -> Offer:
-    staged, table = _YEARLY_TABLES[name], warehouse.table(name)
-    rows = staged.build(sources.spark, sources.folder, year)
-    if staged.in_key_order:
-        rows = in_key_order(rows, ["load_year", *staged.key])
-    table.replace_partitions(rows, ["load_year"], [year])
-    return Offer(of_years(table.read(), year))
+def _store_global(sources: Sources, warehouse: Warehouse, name: str) -> Offers:
+    rows = _GLOBAL_TABLES[name](sources.spark, sources.folder)
+    return {name: publish_if_unique(warehouse, name, rows, _KEYS[name])}
 
 
-def _store_global(sources: Sources, warehouse: Warehouse, name: str) -> Offer:
-    staged = _GLOBAL_TABLES[name]
-    rows = staged.build(sources.spark, sources.folder)
-    return publish_if_unique(warehouse, name, rows, staged.key)
+def _together(sources: Sources, steps: Iterable[Callable[[], Offers]]) -> Offers:
+    done = run_together(sources.spark, steps)
+    return {name: offer for offers in done for name, offer in offers.items()}

@@ -9,13 +9,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tantiem.functions.money import total
-from tantiem.marts.holders import describe_holders
-from tantiem.marts.works import describe_works
 from tantiem.operators.aggregates import row_count
 from tantiem.operators.shape import project, stack_named
-from tantiem.plans.dimensions import DIMENSION_SOURCES, dimension_builds, store_dimensions
-from tantiem.plans.facts import store_payment_fact, store_reservation_fact
-from tantiem.plans.staging import DEFAULT_YEAR, STAGING_SOURCES, staged_lookups, store_staging
+from tantiem.plans.dimensions import (
+    BUILT_ON_STAGING,
+    DIMENSION_SOURCES,
+    DIMENSIONS,
+    dimension_builds,
+    store_dimensions,
+)
+from tantiem.plans.facts import FACTS, Fact
+from tantiem.plans.staging import DEFAULT_YEAR, STAGING_SOURCES, store_staging
 from tantiem.plans.unique import Offer
 from tantiem.session import run_together
 from tantiem.sources import Sources
@@ -23,12 +27,6 @@ from tantiem.storage import Warehouse
 
 log = logging.getLogger(__name__)
 
-# The dimensions that rest on a global staging table, and how they are built from it.
-_BUILT_ON_STAGING = {
-    "dim_work": ("stg_work_grade", describe_works),
-    "dim_rights_holder": ("stg_member", describe_holders),
-}
-
 
 def load_warehouse_year(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, year: int = DEFAULT_YEAR
@@ -42,11 +40,11 @@ def load_warehouse_year(
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
     sources.verify({*STAGING_SOURCES, *DIMENSION_SOURCES, "reservations"})
     staging = store_staging(sources, warehouse, year)
-    _, (payments, reservations) = run_together(
+    _, payments, reservations = run_together(
         spark,
         [
             partial(_store_dimensions, sources, warehouse, staging),
-            partial(_store_facts, sources, warehouse, staging, year),
+            *(partial(_store_fact, fact, sources, warehouse, staging, year) for fact in FACTS),
         ],
     )
     return totals_by_area_and_right(payments, reservations)
@@ -78,22 +76,16 @@ def totals_by_area_and_right(payments: DataFrame, reservations: DataFrame) -> Da
 
 
 def _store_dimensions(sources: Sources, warehouse: Warehouse, staging: Mapping[str, Offer]) -> None:
-    builds = dimension_builds(sources)
-    for dimension, (staged, describe) in _BUILT_ON_STAGING.items():
-        if staging[staged].accepted:
-            builds[dimension] = partial(describe, sources, staging[staged].rows)
-        else:
+    builds = dimension_builds(sources, DIMENSIONS, lambda name: staging[name].rows)
+    for dimension, (staged, _) in BUILT_ON_STAGING.items():
+        if not staging[staged].accepted:
             log.warning("%s is held back because %s was refused", dimension, staged)
             del builds[dimension]
     store_dimensions(warehouse, builds)
 
 
-def _store_facts(
-    sources: Sources, warehouse: Warehouse, staging: Mapping[str, Offer], year: int
-) -> list[DataFrame]:
-    lookups = staged_lookups(staging)
-    steps = [
-        partial(store_payment_fact, warehouse, sources.read("payments"), lookups, year),
-        partial(store_reservation_fact, warehouse, sources.read("reservations"), lookups, year),
-    ]
-    return run_together(sources.spark, steps)
+def _store_fact(
+    fact: Fact, sources: Sources, warehouse: Warehouse, staging: Mapping[str, Offer], year: int
+) -> DataFrame:
+    lookups = fact.lookups(lambda name: staging[name].rows)
+    return fact.store(warehouse, sources.read(fact.source), lookups, year)

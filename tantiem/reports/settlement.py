@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tantiem import marts
 from tantiem.functions.money import or_zero, totals
 from tantiem.marts.codes import OTHER_AREAS, known_societies, or_unknown_society
-from tantiem.marts.facts import FactLookups, match_payments
+from tantiem.marts.facts import match_payments, payment_lookups
 from tantiem.marts.runs import NO_EVENT
+from tantiem.marts.staging import staging_from_sources
 from tantiem.marts.star import Star
 from tantiem.operators.aggregates import collapse_max, row_count
 from tantiem.operators.joins import join_skewed
@@ -92,7 +93,8 @@ def society_flows(
     )
     flows = flows.withColumn("balance", amount - opposite)
 
-    names = collapse_max(known_societies(star.sources).select("scslsk", "scakny"), "scslsk")
+    listed = known_societies(star.sources).groupBy("scslsk")
+    names = listed.agg(F.max(or_unknown_society("scakny", "scslsk")))
     for code, name in (("from_society", "from_name"), ("to_society", "to_name")):
         named = flows.join(names.toDF(code, name), code, "left")
         flows = named.withColumn(name, or_unknown_society(name, code))
@@ -134,7 +136,8 @@ def analogy_funding(spark: SparkSession, source_dir: str) -> DataFrame:
     key = ["load_year", "processkey", "ReportProcessKey"]
     is_analogy = F.col("processkey") != F.col("ReportProcessKey")
     analogies = marts.stg_report_process(spark, source_dir).where(is_analogy).distinct()
-    matched = match_payments(sources.read("payments"), FactLookups.from_sources(spark, source_dir))
+    usages = payment_lookups(staging_from_sources(sources)).combined()
+    matched = match_payments(sources.read("payments"), usages)
     paid = (
         matched.where(is_analogy)
         .groupBy(*key)

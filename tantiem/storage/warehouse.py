@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import logging
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
@@ -26,6 +27,7 @@ from pyspark.sql.types import StructType
 
 from tantiem.storage.files import Files
 from tantiem.storage.scratch import scratch_folder
+from tantiem.storage.views import define_view
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +37,7 @@ Progress = Mapping[str, int]
 
 
 class MissingTableError(LookupError):
-    """A table was read before any job had published it."""
+    """A table, or some years of it, were needed before any job had published them."""
 
 
 @dataclass(frozen=True)
@@ -46,6 +48,8 @@ class Manifest:
     partition_by: Sequence[str] = ()
     folders: Sequence[str] = ()
     progress: Progress = field(default_factory=dict)
+    # Partitions that were replaced, which tells one that came out empty from one never loaded.
+    replaced: Sequence[str] = ()
 
     @property
     def columns(self) -> dict[str, object]:
@@ -88,6 +92,7 @@ class StoredTable:
         self.path = f"{warehouse.root}/{name}"
         self.spark = warehouse.spark
         self._data = f"{self.path}/_data"
+        self._views = f"{self.path}/_views"
         self._files = warehouse.files
 
     def version(self) -> int:
@@ -103,6 +108,23 @@ class StoredTable:
         """The marks published since the table was last replaced whole."""
         return self._newest()[1].progress
 
+    def partition_by(self) -> Sequence[str]:
+        """The columns that the table's folders are named by."""
+        return self._newest()[1].partition_by
+
+    def folder_counts(self) -> Counter[str]:
+        """The number of data folders per partition, such as "load_year=2017", or else under ""."""
+        manifest = self._newest()[1]
+        counts = Counter(dict.fromkeys(manifest.replaced, 0))
+        counts.update(folder.partition("/")[2] for folder in manifest.folders)
+        return counts
+
+    def require(self, years: Iterable[int]) -> None:
+        """Raise :class:`MissingTableError` unless these years were loaded, with rows or without."""
+        loaded = self.folder_counts()
+        if missing := [str(year) for year in years if f"load_year={year}" not in loaded]:
+            raise MissingTableError(f"{self.path} has not been loaded for {', '.join(missing)}")
+
     def read(self, draft: Manifest | None = None) -> DataFrame:
         """The published rows, or those of a draft. Later writes do not change the result."""
         manifest = draft or self._newest()[1]
@@ -114,14 +136,18 @@ class StoredTable:
         return rows.selectExpr(*(f"`{name}`" for name in manifest.columns))
 
     def draft(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Manifest:
-        """Write rows without publishing them, so that they can be checked first."""
+        """Write rows without publishing them, so that they can be checked first.
+
+        A partition column whose name starts with "_" only keeps files apart, and is not read back.
+        """
         folder = f"write_id=w{uuid4().hex}"
         path = f"{self._data}/{folder}"
         rows.write.parquet(path, partitionBy=list(partition_by), compression=COMPRESSION)
         folders = [folder]
         if partition_by:
             folders = [f"{folder}/{name}" for name in self._files.names(path, "*=*")]
-        return Manifest(rows.schema.jsonValue(), list(partition_by), folders)
+        shown = rows.drop(*(name for name in partition_by if name.startswith("_")))
+        return Manifest(shown.schema.jsonValue(), list(partition_by), folders)
 
     def publish(self, draft: Manifest, progress: Progress | None = None) -> None:
         """Make a draft the whole table."""
@@ -131,6 +157,12 @@ class StoredTable:
         """Add a draft's rows to those already there."""
         self._extend(draft, [], progress)
 
+    def publish_partitions(
+        self, draft: Manifest, values: Sequence[int | str], progress: Progress | None = None
+    ) -> None:
+        """Let a draft's rows replace the given values of the first partition column."""
+        self._extend(draft, [f"{draft.partition_by[0]}={value}" for value in values], progress)
+
     def replace(
         self, rows: DataFrame, partition_by: Sequence[str] = (), progress: Progress | None = None
     ) -> None:
@@ -146,7 +178,7 @@ class StoredTable:
     ) -> None:
         """Replace the given values of the first partition column, even with no rows."""
         draft = self.draft(rows.where(F.col(partition_by[0]).isin(list(values))), partition_by)
-        self._extend(draft, [f"{partition_by[0]}={value}" for value in values], progress)
+        self.publish_partitions(draft, values, progress)
 
     def append(
         self, rows: DataFrame, partition_by: Sequence[str] = (), progress: Progress | None = None
@@ -154,6 +186,12 @@ class StoredTable:
         """Add rows to those already there."""
         self.publish_addition(self.draft(rows, partition_by), progress)
 
+    def name_in_catalog(self, view: str, hidden: Sequence[str] = ()) -> None:
+        """Show the table as a view, ``namespace.name``, that later writes keep up to date."""
+        if view not in self._files.names(self._views, "*"):
+            self._files.create_text(f"{self._views}/{view}", json.dumps(list(hidden)))
+        self._update_views(self._newest()[1])
+
     def unused_folders(self) -> list[str]:
         """Replaced, refused and half-written data folders. Ask while no job is writing."""
         live = set(self._newest()[1].folders)
@@ -167,14 +205,17 @@ class StoredTable:
                 candidates.append(write)
         return [f"{self._data}/{folder}" for folder in candidates if folder not in live]
 
-    def _extend(self, draft: Manifest, dropped: Iterable[str], progress: Progress | None) -> None:
+    def _extend(self, draft: Manifest, dropped: Sequence[str], progress: Progress | None) -> None:
         version, current = self._newest()
         endings = tuple(f"/{partition}" for partition in dropped)
         kept = [folder for folder in current.folders if not folder.endswith(endings)]
         if kept and (current.columns, current.partition_by) != (draft.columns, draft.partition_by):
             raise ValueError(f"the new rows' columns or folders differ from those of {self.path}")
         marks = {**current.progress, **(progress or {})}
-        self._commit(version + 1, replace(draft, folders=[*kept, *draft.folders], progress=marks))
+        folders, replaced = [*kept, *draft.folders], sorted({*current.replaced, *dropped})
+        self._commit(
+            version + 1, replace(draft, folders=folders, progress=marks, replaced=replaced)
+        )
 
     def _newest(self) -> tuple[int, Manifest]:
         version = self.version()
@@ -184,7 +225,16 @@ class StoredTable:
 
     def _commit(self, version: int, manifest: Manifest) -> None:
         self._files.create_text(self._manifest_path(version), json.dumps(asdict(manifest)))
+        self._update_views(manifest)
         log.info("published version %d of %s", version, self.path)
 
+    def _update_views(self, manifest: Manifest) -> None:
+        for view in self._files.names(self._views, "*") if manifest.schema else ():
+            if not view.endswith(".tmp"):
+                hidden = json.loads(self._files.read_text(f"{self._views}/{view}"))
+                fields = StructType.fromJson(manifest.schema)
+                shown = [each for each in fields if each.name not in hidden]
+                define_view(self.spark, view, shown, self._data, manifest.folders)
+
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/_manifests/{version:08d}.json"

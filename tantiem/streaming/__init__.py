@@ -12,7 +12,7 @@ from tantiem.streaming.holders import (
     maintain_holder_snapshots,
     maintain_holder_totals,
 )
-from tantiem.streaming.payments import extend_payment_fact, unplaced_payments
+from tantiem.streaming.payments import extend_payment_fact, store_payment_usages, unplaced_payments
 from tantiem.streaming.reservations import pair_reservations, reservations_with_reports
 from tantiem.streaming.runtime import StreamOptions, read_arrivals
 from tantiem.streaming.usage import maintain_usage_weeks, usage_weeks
@@ -30,6 +30,7 @@ __all__ = [
     "read_arrivals",
     "reservations_with_reports",
     "store_distinct_feed_lines",
+    "store_payment_usages",
     "unplaced_payments",
     "usage_weeks",
 ]

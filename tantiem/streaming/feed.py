@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tantiem.operators.aggregates import row_count
 from tantiem.sources import tidy
 from tantiem.storage import Warehouse
 from tantiem.streaming.runtime import CATCH_UP, AppendBatch, StreamOptions, start
@@ -19,15 +20,17 @@ def store_distinct_feed_lines(
     """Append each feed line to the stored table the first time it arrives, and never again.
 
     ``dropDuplicates`` would send all copies of a line to one task. An aggregate combines them
-    before the shuffle, and a line is new if the first batch that had it is also the last.
+    before the shuffle, and a line is new if its batch holds all the copies ever counted.
     """
-    lines = tidy(feed_payments, "feed_payments")
-    # In a stream this is the time of the batch, and stays the same if the batch is replayed.
-    sightings = lines.withColumn("batch_time", F.current_timestamp()).groupBy(*lines.columns)
-    seen = sightings.agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-    table = warehouse.table(FEED_LINES)
-    writer = seen.where("is_new").drop("is_new").writeStream.outputMode("update")
-    return start(writer.foreachBatch(AppendBatch(table)), table, options)
+    lines, table = tidy(feed_payments, "feed_payments"), warehouse.table(FEED_LINES)
+    ever = lines.groupBy(*lines.columns).agg(row_count("copies"))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        earlier = batch.groupBy(*lines.columns).agg(F.sum("copies").alias("copies"))
+        AppendBatch(table)(earlier.where("copies = 0").drop("copies"), batch_id)
+
+    writer = ever.unionByName(lines.withColumn("copies", F.lit(-1))).writeStream
+    return start(writer.outputMode("update").foreachBatch(store), table, options)
 
 
 def distinct_feed_lines(warehouse: Warehouse) -> DataFrame:

@@ -11,41 +11,33 @@ from tantiem.operators.aggregates import row_count
 from tantiem.operators.versions import keep_latest_version
 from tantiem.sources import tidy
 from tantiem.storage import Warehouse
-from tantiem.streaming.runtime import (
-    CATCH_UP,
-    PART,
-    MergeBatch,
-    StreamOptions,
-    replace_by_key,
-    start,
-)
+from tantiem.streaming.runtime import CATCH_UP, MergeBatch, StreamOptions, newest_by_key, start
 
 HOLDER_TOTALS = "holder_totals"
 HOLDER_SNAPSHOTS = "holder_snapshots"
 
-# Stored snapshots are spread over this many parts by holder. It cannot change for a live table.
-_SNAPSHOT_PARTS = 16
+_HOLDER, _RUN = "iceipbasekey", "distributionkey"
+_TOTALS_KEY = ["load_year", _HOLDER]
 
 
 def maintain_holder_totals(
     payments: DataFrame, warehouse: Warehouse, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
     """Keep every holder's yearly paid and withheld totals current as payment lines arrive."""
-    key = ["load_year", "iceipbasekey"]
-    running = payments.groupBy(*key).agg(
+    running = payments.groupBy(*_TOTALS_KEY).agg(
         row_count("line_count"),
         F.count_if(F.col("amount") < 0).alias("reversals"),
         *totals(paid="amount", withheld="deductamount"),
         F.max("distributionkey").alias("latest_run"),
     )
     table = warehouse.table(HOLDER_TOTALS)
-    upsert = MergeBatch(table, F.col("load_year"), replace_by_key(key))
+    upsert = MergeBatch(table, newest_by_key(_TOTALS_KEY), options.fold_every)
     return start(running.writeStream.outputMode("update").foreachBatch(upsert), table, options)
 
 
 def holder_totals(warehouse: Warehouse) -> DataFrame:
     """The totals per load year and holder of all payment lines streamed so far."""
-    return warehouse.table(HOLDER_TOTALS).read().drop(PART)
+    return MergeBatch(warehouse.table(HOLDER_TOTALS), newest_by_key(_TOTALS_KEY)).current()
 
 
 def maintain_holder_snapshots(
@@ -55,18 +47,17 @@ def maintain_holder_snapshots(
 
     The stored table is the only state: a holder's tied rows are never gathered in one place.
     """
-    key, version = "iceipbasekey", "distributionkey"
     snapshots = tidy(holder_history, "holder_history", "holder").drop("load_year")
-
-    def merge(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return keep_latest_version(stored.unionByName(arrived), key, version)
-
     table = warehouse.table(HOLDER_SNAPSHOTS)
-    upsert = MergeBatch(table, F.pmod(F.hash(key), F.lit(_SNAPSHOT_PARTS)), merge)
-    writer = snapshots.dropna(subset=[key, version]).writeStream
+    upsert = MergeBatch(table, _of_latest_run, options.fold_every)
+    writer = snapshots.dropna(subset=[_HOLDER, _RUN]).writeStream
     return start(writer.foreachBatch(upsert), table, options)
 
 
 def latest_holder_snapshots(warehouse: Warehouse) -> DataFrame:
     """The latest snapshots among all that were streamed so far."""
-    return warehouse.table(HOLDER_SNAPSHOTS).read().drop(PART)
+    return MergeBatch(warehouse.table(HOLDER_SNAPSHOTS), _of_latest_run).current()
+
+
+def _of_latest_run(snapshots: DataFrame) -> DataFrame:
+    return keep_latest_version(snapshots, _HOLDER, _RUN)

@@ -2,43 +2,64 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tantiem.marts.facts import FactLookups, build_payment_fact
-from tantiem.marts.staging import USAGE_KEY
+from tantiem.marts.facts import PAYMENT_KEY, build_payment_fact, payment_lookups
+from tantiem.marts.staging import PROCESS_KEY, Staging
 from tantiem.operators.joins import join_skewed
-from tantiem.plans.facts import PAYMENT_FACT, arrange_payment_fact
+from tantiem.plans.facts import PAYMENT_FACT, PAYMENT_FOLDERS, arrange_payment_fact
 from tantiem.sources import tidy
 from tantiem.storage import Warehouse
+from tantiem.storage.layout import in_cells
 from tantiem.streaming.runtime import CATCH_UP, StreamOptions, batch_mark, is_stored, start
 
+PAYMENT_USAGES = "payment_usages"
 UNPLACED_PAYMENTS = "unplaced_payments"
 
-# Whether a line reaches the fact depends on these columns alone.
-_PLACING_KEY = ["load_year", *USAGE_KEY]
+_BUCKETS_MARK = "buckets"
+
+
+def store_payment_usages(staged: Staging, warehouse: Warehouse, buckets: int = 32) -> None:
+    """Store all that arriving payment lines are joined to, combined, by bucket of the process.
+
+    Within a bucket the files are ordered by process, so a batch skips most of its buckets too.
+    """
+    usages = payment_lookups(staged).combined().withColumn("bucket", _bucket(buckets))
+    arranged = in_cells(usages, ["bucket"], then_by=["processkey"])
+    warehouse.table(PAYMENT_USAGES).replace(arranged, ["bucket"], {_BUCKETS_MARK: buckets})
+
+
+def usages_for(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The stored usages of just the processes that some lines belong to."""
+    table = warehouse.table(PAYMENT_USAGES)
+    usages, bucket = table.read(), _bucket(table.progress()[_BUCKETS_MARK])
+    buckets, first, last = lines.agg(
+        F.collect_set(bucket), F.min("processkey"), F.max("processkey")
+    ).first()
+    near = usages.where(usages.bucket.isin(buckets) & usages.processkey.between(first, last))
+    return join_skewed(near, lines.select(*PROCESS_KEY).distinct(), PROCESS_KEY, "semi")
 
 
 def extend_payment_fact(
-    payments: DataFrame,
-    lookups: FactLookups,
-    warehouse: Warehouse,
-    options: StreamOptions = CATCH_UP,
+    payments: DataFrame, warehouse: Warehouse, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
     """Append arriving payment lines to their years of the stored fact, as the batch load would.
 
-    Lines that yield no fact row go, as delivered, to the table ``unplaced_payments``.
+    Each batch uses what :func:`store_payment_usages` stored last. Lines that yield no fact row go,
+    as delivered, to the table ``unplaced_payments``.
     """
     fact, unplaced = warehouse.table(PAYMENT_FACT), warehouse.table(UNPLACED_PAYMENTS)
 
     def store(lines: DataFrame, batch_id: int) -> None:
         if is_stored(fact, batch_id):
             return
-        rows = build_payment_fact(tidy(lines, "payments"), lookups.for_lines(lines))
-        draft = fact.draft(arrange_payment_fact(rows), ["load_year"])
+        rows = build_payment_fact(tidy(lines, "payments"), usages_for(lines, warehouse))
+        draft = fact.draft(arrange_payment_fact(rows), PAYMENT_FOLDERS)
         if not is_stored(unplaced, batch_id):
-            placed = fact.read(draft).select(*_PLACING_KEY).distinct()
-            left_over = join_skewed(lines, placed, _PLACING_KEY, "anti").select(*lines.columns)
+            placed = fact.read(draft).select(*PAYMENT_KEY).distinct()
+            left_over = join_skewed(lines, placed, PAYMENT_KEY, "anti").select(*lines.columns)
             unplaced.append(left_over, progress=batch_mark(batch_id))
         fact.publish_addition(draft, batch_mark(batch_id))
 
@@ -48,3 +69,7 @@ def extend_payment_fact(
 def unplaced_payments(warehouse: Warehouse) -> DataFrame:
     """The streamed lines that found no completed process, commission or reported usage."""
     return warehouse.table(UNPLACED_PAYMENTS).read()
+
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("processkey"), F.lit(buckets))

@@ -28,25 +28,28 @@ def pair_reservations(
     report_process: DataFrame,
     warehouse: Warehouse,
     options: StreamOptions = CATCH_UP,
-    salts: int = 4,
+    process_salts: int = 128,
+    row_salts: int = 1,
 ) -> StreamingQuery:
     """Store each reservation when it arrives, and each pair when its second half does.
 
-    ``report_process`` holds the rows of ``stg_report_process``. Both streams wait in the join's
-    state for good. Spark cannot split a stateful join at run time, so the reservations of a report
-    row are spread over ``salts`` keys, at the price of keeping each report row that many times.
-    The number cannot change for a live table.
+    ``report_process`` holds the rows of ``stg_report_process``. Spark cannot split a stream's joins
+    at run time, so a process's reservations are spread over ``process_salts`` keys on their way
+    through it. That costs no state and can be raised at any restart.
+
+    Both streams then wait in the state of a join by report row, for good. If single rows get masses
+    of reservations, ``row_salts`` spreads those too, at the price of keeping each report row that
+    many times. That number cannot change for a live table.
     """
     arrived = reservations.select(*_RESERVATION)
-    salted = arrived.withColumn("salt", F.pmod(F.hash(*_RESERVATION), F.lit(salts)))
-    every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
-    routes = report_process.distinct().withColumn("salt", every_salt)
-    reported = (
-        tidy(report_rows, "report_rows")
-        .withColumnRenamed("processkey", "ReportProcessKey")
-        .select(*REPORTED_ROW, *_USAGE, every_salt.alias("salt"))
+    reported = tidy(report_rows, "report_rows").withColumnRenamed("processkey", "ReportProcessKey")
+    # Spark's size estimate ignores the copies, and would let it broadcast too much.
+    routes = _with_every_salt(report_process.distinct(), process_salts).hint("merge")
+    routed = _with_salt(arrived, process_salts).join(routes, [*PROCESS_KEY, "salt"])
+    pairs = _with_salt(routed, row_salts).join(
+        _with_every_salt(reported.select(*REPORTED_ROW, *_USAGE), row_salts),
+        [*REPORTED_ROW, "salt"],
     )
-    pairs = salted.join(routes, [*PROCESS_KEY, "salt"]).join(reported, [*REPORTED_ROW, "salt"])
     events = stack(
         [
             pairs.select(*_RESERVATION, F.lit(True).alias("matched"), *_USAGE),
@@ -63,3 +66,11 @@ def reservations_with_reports(warehouse: Warehouse) -> DataFrame:
     pairs, arrived = events.where("matched"), events.where("NOT matched")
     waiting = join_skewed(arrived, pairs.select(*_PAIRING_KEY).distinct(), _PAIRING_KEY, "anti")
     return pairs.unionByName(waiting)
+
+
+def _with_salt(reservations: DataFrame, salts: int) -> DataFrame:
+    return reservations.withColumn("salt", F.pmod(F.hash(*_RESERVATION), F.lit(salts)))
+
+
+def _with_every_salt(rows: DataFrame, salts: int) -> DataFrame:
+    return rows.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))

@@ -5,18 +5,19 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tantiem.operators.shape import inline_rows
 from tantiem.session import temporary_settings, where_unset
 from tantiem.sources.schemas import SOURCE_TABLES, ddl
 from tantiem.storage import StoredTable
 from tantiem.storage.warehouse import Progress
 
-# The partition column of a table that batches are merged into.
-PART = "part"
+# In a table that batches are merged into, the column that says which batch stored a row.
+BATCH = "batch"
+# A day's batches at five minutes each.
+FOLD_EVERY = 288
 
 _LAST_BATCH = "last stream batch"
 _PARTITIONS = "spark.sql.shuffle.partitions"
@@ -37,12 +38,13 @@ class StreamOptions:
         every: the time between batches, such as ``"5 minutes"``. Without it the stream takes in
             what has arrived and stops, and a later start carries on from there.
         state_partitions: how many tasks share the stream's state. The first start fixes it for
-            good. The default is the session's number of shuffle partitions if that was set, and
-            else one per core.
+            good. The default is the session's number of shuffle partitions.
+        fold_every: after how many batches a merged table is rewritten without its old rows.
     """
 
     every: str | None = None
     state_partitions: int | None = None
+    fold_every: int = FOLD_EVERY
 
 
 CATCH_UP = StreamOptions()
@@ -63,8 +65,7 @@ def start(writer: DataStreamWriter, table: StoredTable, options: StreamOptions)
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     writer = writer.trigger(**trigger).option("checkpointLocation", f"{table.path}/_checkpoint")
     spark = table.spark
-    defaults = {**_STATE_SETTINGS, _PARTITIONS: spark.sparkContext.defaultParallelism}
-    settings = where_unset(spark, defaults)
+    settings = where_unset(spark, _STATE_SETTINGS)
     if options.state_partitions:
         settings[_PARTITIONS] = options.state_partitions
     # A query copies the session's settings when it starts, so they are needed only until then.
@@ -99,42 +100,40 @@ class AppendBatch:
 
 @dataclass(frozen=True)
 class MergeBatch:
-    """For ``foreachBatch``: merge each batch into a table once, rewriting only the parts it hits.
+    """For ``foreachBatch``: merge each batch into a table once, at a cost that follows the batch.
+
+    A batch's rows are appended with its number, and :meth:`current` leaves out what they supersede.
+    Every ``fold_every`` batches the table is replaced by its current rows.
 
     Attributes:
         table: the table to keep current.
-        part: an integer with few values, never null, that is the same for all rows of a key.
-        merge: the rows to keep, given the stored rows and a batch.
+        resolve: the rows to keep, given those of all batches.
     """
 
     table: StoredTable
-    part: Column
-    merge: Callable[[DataFrame, DataFrame], DataFrame]
+    resolve: Callable[[DataFrame], DataFrame]
+    fold_every: int = FOLD_EVERY
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        changes = batch.withColumn(PART, self.part).persist()
-        try:
-            parts = [row[PART] for row in changes.select(PART).distinct().collect()]
-            if is_stored(self.table, batch_id):
-                return
-            if self.table.exists():
-                stored = self.table.read().where(F.col(PART).isin(parts))
-            else:
-                stored = inline_rows(self.table.spark, [], dict(changes.dtypes))
-            merged = self.merge(stored, changes)
-            self.table.replace_partitions(
-                merged.hint("rebalance", PART), [PART], parts, batch_mark(batch_id)
-            )
-        finally:
-            changes.unpersist()
-
-
-def replace_by_key(keys: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
+        changes = batch.withColumn(BATCH, F.lit(batch_id).cast("long"))
+        if not batch_id or batch_id % self.fold_every or is_stored(self.table, batch_id):
+            AppendBatch(self.table)(changes.hint("rebalance"), batch_id)
+        else:
+            # Written first, since resolving may read its input twice and a batch must run once.
+            changes = self.table.read(self.table.draft(changes))
+            folded = self.resolve(self.table.read().unionByName(changes))
+            self.table.replace(folded, progress=batch_mark(batch_id))
+
+    def current(self) -> DataFrame:
+        """The merged rows of all batches so far."""
+        return self.resolve(self.table.read()).drop(BATCH)
+
+
+def newest_by_key(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """A merge in which a changed row replaces the stored row with its key. Null is a key too."""
 
-    def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        same_key = F.expr(" AND ".join(f"stored.{key} <=> changes.{key}" for key in keys))
-        untouched = stored.alias("stored").join(changes.alias("changes"), same_key, "anti")
-        return untouched.unionByName(changes)
+    def resolve(rows: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*rows.drop(*keys).columns), BATCH).alias("newest")
+        return rows.groupBy(*keys).agg(newest).select(*keys, "newest.*")
 
-    return merge
+    return resolve

@@ -10,30 +10,24 @@ from tantiem.functions.dates import date_of_use
 from tantiem.operators.aggregates import row_count
 from tantiem.sources import tidy
 from tantiem.storage import Warehouse
-from tantiem.streaming.runtime import (
-    CATCH_UP,
-    PART,
-    MergeBatch,
-    StreamOptions,
-    replace_by_key,
-    start,
-)
+from tantiem.streaming.runtime import CATCH_UP, MergeBatch, StreamOptions, newest_by_key, start
 
 USAGE_WEEKS = "usage_weeks"
 # A row counts as late if it is delivered this many calendar years after the use, or more.
 LATE_AFTER_YEARS = 2
 
+_KEY = ["week_start", "selecttype"]
+
 
 def maintain_usage_weeks(
     report_rows: DataFrame, warehouse: Warehouse, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
     """Keep counts per week of use, from Monday, and reporting system. No week is ever closed."""
-    key = ["week_start", "selecttype"]
     weeks = (
         tidy(report_rows, "report_rows")
         .withColumn("week_start", F.trunc(date_of_use("dateofuse"), "week"))
         .where("week_start IS NOT NULL")
-        .groupBy(*key)
+        .groupBy(*_KEY)
         .agg(
             row_count("row_count"),
             F.expr(f"count_if(load_year - year(dateofuse) >= {LATE_AFTER_YEARS}) AS late_rows"),
@@ -42,10 +36,10 @@ def maintain_usage_weeks(
         )
     )
     table = warehouse.table(USAGE_WEEKS)
-    upsert = MergeBatch(table, F.year("week_start"), replace_by_key(key))
+    upsert = MergeBatch(table, newest_by_key(_KEY), options.fold_every)
     return start(weeks.writeStream.outputMode("update").foreachBatch(upsert), table, options)
 
 
 def usage_weeks(warehouse: Warehouse) -> DataFrame:
     """The weekly counts of all report rows streamed so far."""
-    return warehouse.table(USAGE_WEEKS).read().drop(PART)
+    return MergeBatch(warehouse.table(USAGE_WEEKS), newest_by_key(_KEY)).current()

@@ -12,7 +12,6 @@ from tantiem.definitions import sql_definition, sql_files
 from tantiem.plans import facts, grades
 from tantiem.plans.backfill import finished_units
 from tantiem.plans.unique import refused_keys
-from tantiem.session import temporary_settings
 from tantiem.sources import Sources
 from tantiem.storage import Warehouse
 from tantiem.storage.files import Files
@@ -28,16 +27,10 @@ from tests.ledger import (
 )
 from tests.support import assert_same_table, data_files, final_plan, rows_of, run_sql
 
-SMALL_FILES = {
-    "spark.sql.shuffle.partitions": 64,
-    "spark.sql.adaptive.coalescePartitions.enabled": False,
-}
 
-
-def _share_of_files_covering(table, column, day):
-    files = data_files(table)
-    days = [pq.read_table(file)[column].drop_null().to_pylist() for file in files]
-    return sum(min(values) <= day <= max(values) for values in days if values) / len(files)
+def _share_of_rows_to_read(table, column, day):
+    days = [pq.ParquetFile(file).read()[column].to_pylist() for file in data_files(table)]
+    return sum(len(each) for each in days if min(each) <= day <= max(each)) / sum(map(len, days))
 
 
 @pytest.fixture(scope="module")
@@ -74,7 +67,13 @@ def test_every_stored_table_equals_its_definition(loaded, small_sources):
 
 @pytest.mark.parametrize(
     ("name", "key_length"),
-    [("stg_report_rows", 3), ("stg_report_works", 4), ("stg_member", 1), ("dim_process", 1)],
+    [
+        ("stg_report_rows", 3),
+        ("stg_report_works", 4),
+        ("stg_completed_process", 1),
+        ("stg_member", 1),
+        ("dim_process", 1),
+    ],
 )
 def test_lookup_tables_are_stored_in_key_order(loaded, name, key_length):
     files = data_files(loaded.table(name))
@@ -158,7 +157,7 @@ def test_a_backfill_that_fails_resumes_without_redoing_anything(spark, sources_o
 
 
 def test_a_narrow_date_range_is_found_in_few_files(spark, sources_of, warehouse):
-    days = [datetime(2015, 1, 15) + timedelta(days=91 * step) for step in range(8)]
+    days = [datetime(2015, 1, 15) + timedelta(days=91 * step) for step in range(16)]
     usages = [{"reportrowkey": row} for row in range(len(days))]
     folder = sources_of(
         **ledger(
@@ -168,15 +167,14 @@ def test_a_narrow_date_range_is_found_in_few_files(spark, sources_of, warehouse)
             reservations=[reservation(**use, settledtimestp=day) for use in usages for day in days],
         )
     )
-    with temporary_settings(spark, SMALL_FILES):
-        plans.load_payment_fact(spark, folder, warehouse.root)
-        plans.load_reservation_fact(spark, folder, warehouse.root)
+    plans.load_payment_fact(spark, folder, warehouse.root)
+    plans.load_reservation_fact(spark, folder, warehouse.root)
 
     day = days[3].date()
-    assert 0 < _share_of_files_covering(warehouse.table(facts.PAYMENT_FACT), "DateOfUse", day) < 0.4
+    assert 0 < _share_of_rows_to_read(warehouse.table(facts.PAYMENT_FACT), "DateOfUse", day) < 0.1
     for column in ("DateOfUse", "SettledDate"):
         table = warehouse.table(facts.RESERVATION_FACT)
-        assert 0 < _share_of_files_covering(table, column, day) < 0.4
+        assert 0 < _share_of_rows_to_read(table, column, day) < 0.4
     settled = facts.reservations_settled(warehouse, day, date(2015, 12, 31))
     assert settled.count() == facts.reservations_used(warehouse, day, day).count() == len(days)
     assert "PartitionFilters: [isnotnull(settled_year" in final_plan(settled)

@@ -3,11 +3,12 @@
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 
 from tantiem import reports
-from tests.ledger import ledger, payment, reservation
+from tests.ledger import ledger, payment, records, report_row, report_work, reservation
 from tests.support import read_source, rows_of
 
 
@@ -103,6 +104,48 @@ def test_quantiles_are_amounts_near_their_rank(spark, folder, lines):
             assert first - slack <= percent / 100 * len(amounts) <= last + slack
 
 
+def test_quantiles_of_amounts_too_close_for_a_double_are_still_those_amounts(spark, sources_of):
+    amounts = [Decimal("12345678901234.5678") + Decimal(step) / 10_000 for step in range(200)]
+    lines = [{"amount": amount} for amount in amounts] + [{"amount": amounts[0], "load_year": 2016}]
+    assert rows_of(reports.approx_amount_quantiles(spark, sources_of(payments=lines))) == [
+        (2016, None, 1, *[amounts[0]] * 6),
+        (2017, None, 200, *(amounts[rank - 1] for rank in (1, 20, 100, 180, 198, 200))),
+    ]
+
+
+def test_a_society_without_a_name_competes_as_unknown_with_its_other_name(spark, sources_of):
+    listed = records("society", "scslsk scland scakny", ("ZZ", "SE", None), ("ZZ", "SE", "Alpha"))
+    lines = [payment(societycode="ZZ", usagereportsocietycode="QQ")]
+    tables = ledger(payments=lines, code_lists=listed + records("country", "lnland", ("SE",)))
+    flows = reports.society_flows(spark, sources_of(**tables))
+    assert rows_of(flows, "from_name", "to_name") == [
+        ("QQ - Okänt sällskap", "ZZ - Okänt sällskap")
+    ]
+
+
+def test_delays_count_from_a_runs_latest_date_and_need_both_dates(spark, sources_of):
+    dates = [(1, (2016, 5, 1)), (2, (2010, 1, 1)), (2, (2017, 5, 4, 23)), (3, (2017, 5, 5))]
+    runs = records(
+        "distribution",
+        "distributionkey distributiondate",
+        *((run, datetime(*day)) for run, day in dates),
+        (4,),
+    )
+    undated = {"reportrowkey": 9}
+    tables = ledger(
+        payments=[
+            *(payment(distributionkey=run) for run in (1, 2, 3, 3, 4, None)),
+            payment(distributionkey=3, **undated),
+        ],
+        report_rows=[report_row(), report_row(dateofuse=datetime(1900, 1, 1), **undated)],
+        report_works=[report_work(), report_work(**undated)],
+        code_lists=runs,
+    )
+    assert rows_of(reports.payout_delay(spark, sources_of(**tables))) == [
+        (2017, "RR", 4, 273.5, 365, 366, 140)
+    ]
+
+
 def test_frequent_works_are_found_among_more_works_than_counters(spark, sources_of):
     works = [*range(1000, 61_000), *(work for work in range(1, 300) for _ in range(work))]
     lines = [{"iceworkkey": work} for work in sorted(works, key=lambda work: work % 7)]

@@ -4,8 +4,10 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tantiem import audits, marts, reports
+from tantiem import audits, graphs, marts, matching, models, reports
+from tantiem.reports.works import best_earning_works
 from tantiem.session import run_together, temporary_settings
 from tests.ledger import ledger, payment, report_row, report_work
 from tests.support import final_plan, source_table
@@ -34,6 +36,36 @@ def test_no_plan_broadcasts_pairs_all_rows_or_leaves_the_jvm(spark, small_source
         assert "SinglePartition" not in plan or job.__name__ in WITH_A_GRAND_TOTAL
 
 
+def test_nor_does_any_stored_step_of_the_graph_matching_and_model_jobs(
+    spark, small_sources, monkeypatch
+):
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        plans.append(_planned(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    jobs = [
+        getattr(module, name) for module in (graphs, matching, models) for name in module.__all__
+    ]
+    results = run_together(spark, [lambda job=job: job(spark, small_sources) for job in jobs])
+    assert len(plans) > 2 * len(jobs)
+    for plan in (*plans, *map(_planned, results)):
+        assert not re.search("Broadcast|Cartesian|Python|InPandas|InArrow", plan), plan
+
+
+def test_payment_lines_are_shuffled_once_on_their_way_into_the_fact(spark, small_sources):
+    lines = _planned(marts.fact_payments(spark, small_sources)).splitlines()
+    scan = next(at for at, line in enumerate(lines) if "/payments.parquet" in line)
+    [exchange] = [line for line in lines[:scan] if "Exchange" in line]
+    assert "workkey" in exchange
+
+
+def test_grades_read_the_work_history_twice_only(spark, small_sources):
+    assert _planned(marts.stg_work_grade(spark, small_sources)).count("/work_history.parquet") == 2
+
+
 def test_a_report_reads_the_payments_once_and_only_the_columns_it_needs(spark, small_sources):
     plan = _planned(reports.society_flows(spark, small_sources))
     [scan] = [line for line in plan.splitlines() if "/payments.parquet" in line]
@@ -55,7 +87,7 @@ def test_years_and_kinds_are_filtered_in_the_scan(spark, small_sources):
 
 
 def test_a_chart_is_cut_to_its_contenders_before_the_shuffle(spark, small_sources):
-    plan = _planned(reports.top_works_by_area(spark, small_sources))
+    plan = _planned(best_earning_works(marts.fact_payments(spark, small_sources), 10))
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan)
 
 
@@ -64,7 +96,7 @@ def test_ranking_does_not_compute_the_fact_twice(spark, small_sources):
     assert plan.count("/payments.parquet") == 1
 
 
-def test_both_joins_of_the_payment_fact_split_a_hot_usage(spark, sources_of):
+def test_the_join_of_the_payment_fact_splits_a_hot_usage(spark, sources_of):
     rows = range(1, 200)
     folder = sources_of(
         **ledger(
@@ -82,5 +114,5 @@ def test_both_joins_of_the_payment_fact_split_a_hot_usage(spark, sources_of):
     }
     with temporary_settings(spark, as_if_large):
         counted = marts.fact_payments(spark, folder).agg({"UsageKey": "count"})
-        assert final_plan(counted).count("Join(skew=true)") == 2
+        assert final_plan(counted).count("Join(skew=true)") == 1
     assert counted.first()[0] == len(lines)

@@ -2,18 +2,22 @@
 
 from datetime import date, datetime
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tantiem import marts, streaming
-from tantiem.marts.facts import FactLookups
+from tantiem.marts.staging import staging_from_sources
 from tantiem.plans.facts import PAYMENT_FACT
 from tantiem.session import temporary_settings
+from tantiem.sources import Sources
 from tantiem.storage.files import Files
+from tantiem.streaming.holders import HOLDER_SNAPSHOTS, HOLDER_TOTALS
+from tantiem.streaming.payments import usages_for
 from tests.ledger import analogy, ledger, payment, process, report_row, reservation
-from tests.support import rows_of, source_table
+from tests.support import data_files, final_plan, rows_of, source_table
 
 
 @pytest.fixture(autouse=True)
@@ -62,15 +66,54 @@ def test_streamed_payments_equal_the_batch_fact(
     first = [payment(), payment(workkey=99, amount=1)]
     second = [payment(), payment(load_year=2013), payment(processkey=None, amount=2)]
     folder = sources_of(**ledger((2013, 2017), payments=first + second))
-    lookups = FactLookups.from_sources(spark, folder)
+    streaming.store_payment_usages(staging_from_sources(Sources(spark, folder)), warehouse)
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    folders = set(scratch.iterdir())
 
     arrivals = deliver("payments", *first)
-    streaming.extend_payment_fact(arrivals, lookups, warehouse).awaitTermination()
-    run_with_a_stop(streaming.extend_payment_fact, deliver("payments", *second), lookups, warehouse)
+    streaming.extend_payment_fact(arrivals, warehouse).awaitTermination()
+    run_with_a_stop(streaming.extend_payment_fact, deliver("payments", *second), warehouse)
+    assert set(scratch.iterdir()) == folders
 
     stored = rows_of(warehouse.table(PAYMENT_FACT).read())
     assert stored == rows_of(marts.fact_payments(spark, folder)) and len(stored) == 3
     assert rows_of(streaming.unplaced_payments(warehouse), "amount") == [(1,), (2,)]
+    needed = usages_for(Sources(spark, folder).read("payments", years=2013), warehouse)
+    assert "PartitionFilters: [isnotnull(bucket" in final_plan(needed)
+
+
+@pytest.mark.parametrize(
+    ("job", "read", "source", "name"),
+    [
+        (streaming.maintain_holder_totals, streaming.holder_totals, "payments", HOLDER_TOTALS),
+        (
+            streaming.maintain_holder_snapshots,
+            streaming.latest_holder_snapshots,
+            "holder_history",
+            HOLDER_SNAPSHOTS,
+        ),
+    ],
+)
+def test_a_small_batch_writes_only_its_own_rows_until_the_table_is_folded(
+    warehouse, deliver, run_with_a_stop, job, read, source, name
+):
+    table, options = warehouse.table(name), streaming.StreamOptions(fold_every=2)
+
+    def holders(count, run):
+        kind = {"kind": "holder"} if source == "holder_history" else {}
+        return deliver(
+            source, *({"iceipbasekey": key, "distributionkey": run, **kind} for key in range(count))
+        )
+
+    job(holders(20_000, 1), warehouse, options).awaitTermination()
+    before = set(data_files(table))
+    job(holders(10, 2), warehouse, options).awaitTermination()
+    assert sum(pq.read_metadata(file).num_rows for file in set(data_files(table)) - before) == 10
+    assert (table.read().count(), read(warehouse).count()) == (20_010, 20_000)
+
+    run_with_a_stop(job, holders(5, 3), warehouse, options)
+    assert rows_of(table.read().groupBy("batch").count()) == [(0, 19_990), (1, 5), (2, 5)]
+    assert table.folder_counts() == {"": 1}
 
 
 def test_holder_totals_take_late_lines_and_null_holders(warehouse, deliver, run_with_a_stop):
@@ -133,13 +176,16 @@ def test_reservations_wait_for_their_reports_across_a_stop(
         paired = streaming.reservations_with_reports(warehouse)
         return rows_of(paired, "usagekey", "matched", "countryofuse")
 
-    streaming.pair_reservations(
+    query = streaming.pair_reservations(
         deliver("reservations", reservation(usagekey=1), reservation(usagekey=2, reportkey=None)),
         deliver("report_rows", report_row(processkey=8, reportrowkey=7, countryofuse="NO ")),
         routes,
         warehouse,
-    ).awaitTermination()
+    )
+    query.awaitTermination()
     assert state() == [(1, False, None), (2, False, None)]
+    # One reservation waits on two routes, and the report row is kept once.
+    assert query.recentProgress[0].stateOperators[0].numRowsTotal == 3
 
     run_with_a_stop(
         streaming.pair_reservations,
