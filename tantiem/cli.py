@@ -12,12 +12,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tantiem import audits, graphs, marts, matching, models, plans, reports, streaming
-from tantiem.marts.facts import FactLookups
+from tantiem.marts.staging import staging_from_sources
 from tantiem.models.registry import unused_model_folders
-from tantiem.plans.landing import land_payment_extracts
+from tantiem.plans.compaction import compact_table
+from tantiem.plans.dimensions import DIMENSIONS
+from tantiem.plans.landing import land_payment_extracts, load_facts_from_extracts
+from tantiem.plans.publishing import publish_views
 from tantiem.session import build_session
-from tantiem.sources import SourceSchemaError
+from tantiem.sources import Sources, SourceSchemaError
 from tantiem.storage import MissingTableError, Warehouse, materialize
+from tantiem.streaming.payments import PAYMENT_USAGES
 
 Job = Callable[..., DataFrame]
 
@@ -25,15 +29,21 @@ _PACKAGES = (plans, marts, audits, reports, graphs, matching, models)
 JOBS: dict[str, Job] = {
     name: getattr(package, name) for package in _PACKAGES for name in package.__all__
 }
+# Jobs that read no source tables.
+_UPKEEP = (land_payment_extracts, load_facts_from_extracts, publish_views, compact_table)
 
 _DATE_RANGE = {"type": date.fromisoformat, "nargs": 2, "metavar": "DATE", "required": True}
 # For each parameter that a job can have: its flag, and how the flag is read.
 _OPTIONS = {
     "source_dir": ("--sources", {"help": "folder with the source tables"}),
-    "extract_dir": ("--extracts", {"help": "folder with one load_year=<year> folder per extract"}),
+    "extract_dir": ("--extracts", {"help": "folder of extracts, each in load_year=<year>"}),
     "warehouse_dir": ("--warehouse", {"help": "folder with the stored tables"}),
     "year": ("--year", {"type": int, "required": True}),
     "years": ("--years", {"type": int, "nargs": "+", "help": "load years; all if left out"}),
+    "from_staging": ("--from-staging", {"action": "store_true", "help": "use the stored staging"}),
+    "tables": ("--tables", {"nargs": "+", "choices": DIMENSIONS, "help": "all if left out"}),
+    "table": ("--table", {"help": "name of a stored table"}),
+    "namespace": ("--namespace", {"help": "namespace in Spark's catalog"}),
     "max_units": ("--max-units", {"type": int, "help": "stop after this many fact years"}),
     "split_files": (
         "--split-files",
@@ -58,11 +68,6 @@ _STREAMS = {
     "feed_lines": (streaming.store_distinct_feed_lines, ["feed_payments"]),
     "reservation_pairs": (streaming.pair_reservations, ["reservations", "report_rows"]),
 }
-# What some streams also need from the sources that are at rest.
-_AT_REST = {
-    "payment_fact": FactLookups.from_sources,
-    "reservation_pairs": lambda *sources: materialize(marts.stg_report_process(*sources), "routes"),
-}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -80,7 +85,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tantiem", description="A music-royalty warehouse.")
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
-    for name, job in {"land_payment_extracts": land_payment_extracts, **JOBS}.items():
+    for name, job in ({job.__name__: job for job in _UPKEEP} | JOBS).items():
         command = _add_command(commands, name, job, partial(_run_job, job))
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter.name, parameter.default)
@@ -137,12 +142,16 @@ def _run_stream(
         streaming.read_arrivals(spark, table, f"{inbox}/{table}", files_per_batch)
         for table in tables
     ]
-    if name in _AT_REST:
+    warehouse = Warehouse(spark, warehouse_dir)
+    if name == "payment_fact" and source_dir:
+        streaming.store_payment_usages(staging_from_sources(Sources(spark, source_dir)), warehouse)
+    elif name == "payment_fact" and not warehouse.table(PAYMENT_USAGES).exists():
+        raise SystemExit(f"the {name} stream needs --sources the first time, and when they change")
+    elif name == "reservation_pairs":
         if source_dir is None:
             raise SystemExit(f"the {name} stream needs --sources")
-        inputs.append(_AT_REST[name](spark, source_dir))
-    options = streaming.StreamOptions(every, state_partitions)
-    job(*inputs, Warehouse(spark, warehouse_dir), options).awaitTermination()
+        inputs.append(materialize(marts.stg_report_process(spark, source_dir), "routes"))
+    job(*inputs, warehouse, streaming.StreamOptions(every, state_partitions)).awaitTermination()
 
 
 def _list_unused(spark: SparkSession, warehouse_dir: str) -> None:

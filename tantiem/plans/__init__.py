@@ -7,12 +7,14 @@ Without a ``warehouse_dir`` a load is a trial run into a new folder in scratch s
 from tantiem.plans.backfill import backfill_facts, backfill_with_restart
 from tantiem.plans.catalogue import load_catalogue
 from tantiem.plans.dimensions import load_dimensions
+from tantiem.plans.export import export_payment_detail
 from tantiem.plans.facts import (
     load_payment_fact,
     load_reservation_fact,
     lookup_reservations_by_date,
 )
 from tantiem.plans.feed import load_second_feed
+from tantiem.plans.refresh import refresh_facts
 from tantiem.plans.staging import load_staging
 from tantiem.plans.work_versions import load_work_versions
 from tantiem.plans.yearly import load_warehouse_year
@@ -20,6 +22,7 @@ from tantiem.plans.yearly import load_warehouse_year
 __all__ = [
     "backfill_facts",
     "backfill_with_restart",
+    "export_payment_detail",
     "load_catalogue",
     "load_dimensions",
     "load_payment_fact",
@@ -29,4 +32,5 @@ __all__ = [
     "load_warehouse_year",
     "load_work_versions",
     "lookup_reservations_by_date",
+    "refresh_facts",
 ]

@@ -23,11 +23,12 @@ _FORMAT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_WRITTEN = {"lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def write_extracts(rows: DataFrame, folder: str) -> None:
     """Write rows as extracts into a folder that does not exist yet."""
-    rows.write.options(**_FORMAT, lineSep="\n").partitionBy("load_year").csv(folder)
+    rows.write.options(**_FORMAT, **_WRITTEN).partitionBy("load_year").csv(folder)
 
 
 def extract_years(spark: SparkSession, folder: str) -> list[int]:

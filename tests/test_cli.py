@@ -35,8 +35,11 @@ def test_load_report_and_list_unused_folders(sources_of, warehouse, tmp_path, ca
         cli.main(["load_payment_fact", *folders, "--years", "2016"])
     assert "100.0000" in capsys.readouterr().out
 
+    with pytest.raises(SystemExit, match="fact_payments has not been loaded for 2017"):
+        cli.main(["area_right_rollup", *folders])
+    cli.main(["load_payment_fact", *folders, "--years", "2017", "--output", str(tmp_path / "fact")])
     cli.main(["area_right_rollup", *folders, "--output", str(tmp_path / "rollup")])
-    assert set(pq.read_table(tmp_path / "rollup")["load_year"].to_pylist()) == {2016, None}
+    assert set(pq.read_table(tmp_path / "rollup")["load_year"].to_pylist()) == {2016, 2017, None}
 
     cli.main(["unused", "--warehouse", warehouse.root])
     [unused] = capsys.readouterr().out.split()
