@@ -32,7 +32,9 @@ BLOCK_BYTES = 16 * 2**20
 _PUNCTUATION = r"[^\p{L}\p{M}\p{N}\x20\x09-\x0D]+"
 _FILTER_BITS = 22
 
-_LEAKS = "leaks array<struct<item_id: long, item_tokens: long, covered_tokens: long, n_tiles: long>>"
+_LEAKS = (
+    "leaks array<struct<item_id: long, item_tokens: long, covered_tokens: long, n_tiles: long>>"
+)
 
 
 def find_benchmark_leaks(

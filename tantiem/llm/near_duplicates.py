@@ -66,7 +66,9 @@ def group_near_duplicates(
     sets = checkpoint(_full_sets(texts, buckets, likeness), "sets")
 
     members = sets.groupBy("node").agg(F.sum("n_shingles").alias("n_shingles"))
-    labels = _merge(members.withColumn("label", members.node), _pivot_links(buckets, sets, likeness))
+    labels = _merge(
+        members.withColumn("label", members.node), _pivot_links(buckets, sets, likeness)
+    )
     tiles = _tiles(join_skewed(buckets, labels, "node"), tile_shingles)
     labels = _merge(labels, _tile_links(tiles, sets, likeness))
 
@@ -100,7 +102,9 @@ def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness())
 def _profile(likeness: Likeness, texts: pa.Array) -> Columns:
     """Each text's set size, the halves of its set's 128-bit fingerprint, bands and sketch."""
     shingles, bounds = shingle_sets(texts, likeness.shingle_words)
-    halves = (reduce_each(np.add, half, bounds).view(np.int64) for half in (shingles, mix(shingles)))
+    halves = (
+        reduce_each(np.add, half, bounds).view(np.int64) for half in (shingles, mix(shingles))
+    )
     samples = minhash_samples(shingles, bounds)
     bands, sketches = band_keys(samples, likeness.band_rows), odd_sketches(samples)
     return np.diff(bounds), *halves, list(bands), list(sketches)
@@ -139,7 +143,9 @@ def _pivot_links(buckets: DataFrame, sets: DataFrame, likeness: Likeness) -> Dat
     close = with_both(offers, "sketch").where(distance <= likeness.differing_bits())
     two = F.array(F.min("pivot"), F.min(F.struct(distance, "pivot"))["pivot"])
     chosen = close.groupBy("node").agg(F.explode(F.array_distinct(two)).alias("pivot"))
-    sizes = (F.size(of).cast("long") for of in (F.array_intersect("own", "theirs"), "own", "theirs"))
+    sizes = (
+        F.size(of).cast("long") for of in (F.array_intersect("own", "theirs"), "own", "theirs")
+    )
     confirmed = with_both(chosen, "shingles").where(likeness.holds(*sizes))
     return project(confirmed, one="node", other="pivot")
 

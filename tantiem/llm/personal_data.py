@@ -73,19 +73,27 @@ def train_tagger(labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> Tagge
     tokens = _Tokens(sample["text"].combine_chunks())
     spans = [
         (span["kind"], origin + span["start"], min(origin + span["end"], end))
-        for origin, end, own in zip(tokens.text_bounds, tokens.text_bounds[1:], sample["spans"].to_pylist())
+        for origin, end, own in zip(
+            tokens.text_bounds, tokens.text_bounds[1:], sample["spans"].to_pylist()
+        )
         for span in own or ()
         if span and None not in span.values()
     ]
     kinds, labels = sorted({kind for kind, _, _ in spans}), np.zeros(len(tokens.starts), int)
     for kind, start, end in spans:
-        inside = labels[np.searchsorted(tokens.ends, start, "right") : np.searchsorted(tokens.starts, end)]
+        inside = labels[
+            np.searchsorted(tokens.ends, start, "right") : np.searchsorted(tokens.starts, end)
+        ]
         inside[:1], inside[1:] = 2 * kinds.index(kind) + 1, 2 * kinds.index(kind) + 2
     counted = (np.unique(values, return_counts=True) for values in tokens.attributes)
     known = [pa.array(values[counts >= _LEAST_SEEN]) for values, counts in counted]
-    n_features = sum(len(window) * (len(values) + _FIRST_KNOWN) for window, values in zip(_WINDOWS, known))
+    n_features = sum(
+        len(window) * (len(values) + _FIRST_KNOWN) for window, values in zip(_WINDOWS, known)
+    )
     shape = n_features, 2 * len(kinds) + 1
-    return Tagger(kinds, known, ChainCrf.fit(tokens.features(known), labels, tokens.line_lengths, shape))
+    return Tagger(
+        kinds, known, ChainCrf.fit(tokens.features(known), labels, tokens.line_lengths, shape)
+    )
 
 
 def find_personal_data(documents: DataFrame, tagger: Tagger) -> DataFrame:
@@ -122,20 +130,28 @@ class _Tokens:
         points, self.text_bounds = code_points(texts)
         shapes = SHAPES.take(points, mode="clip")
         in_word = is_alphanumeric(shapes)
-        between = np.flatnonzero(np.roll(in_word, 1) & np.roll(in_word, -1) & ~in_word & (shapes != ord(" ")))
+        between = np.flatnonzero(
+            np.roll(in_word, 1) & np.roll(in_word, -1) & ~in_word & (shapes != ord(" "))
+        )
         in_word[between] = np.isin(shapes[between], list(_CONNECTORS))
         visible, continues = shapes != ord(" "), in_word & np.roll(in_word, 1)
         self.starts = np.flatnonzero(visible & ~continues)
         self.ends = np.flatnonzero(visible & ~np.roll(continues, -1)) + 1
-        line_lengths = np.diff(np.searchsorted(self.starts, np.flatnonzero(points == ord("\n"))), prepend=0)
+        line_lengths = np.diff(
+            np.searchsorted(self.starts, np.flatnonzero(points == ord("\n"))), prepend=0
+        )
         self.line_lengths = line_lengths[line_lengths > 0]
         self.lines = owners(self.line_lengths)
 
-        # A token's shape has one sign per run of like characters: "Aa" for "Anna", "0.0" for "3.14".
+        # A shape has one sign per run of like characters: "Aa" for "Anna", "0.0" for "3.14".
         runs_begin = np.flatnonzero(visible & (changes(shapes) | ~continues))
-        signs, bounds = shapes[runs_begin], np.append(np.flatnonzero(~continues[runs_begin]), len(runs_begin))
+        signs, bounds = (
+            shapes[runs_begin], np.append(np.flatnonzero(~continues[runs_begin]), len(runs_begin))
+        )
         sorts = reduce_each(np.bitwise_or, _SORTS[signs], bounds)
-        size = np.searchsorted(_LENGTH_STEPS, np.arange(32), "right").take(self.ends - self.starts, mode="clip")
+        size = np.searchsorted(_LENGTH_STEPS, np.arange(32), "right").take(
+            self.ends - self.starts, mode="clip"
+        )
         self.attributes = (
             hash_spans(FOLDS.take(points, mode="clip"), self.starts, self.ends),
             hash_spans(signs, bounds[:-1], bounds[1:]),
@@ -148,7 +164,9 @@ class _Tokens:
         places = np.arange(len(self.lines)) + reach * (self.lines + 1)
         rows, first = [], 0
         for values, listed, window in zip(self.attributes, known, _WINDOWS):
-            spaced = np.full(len(places) + reach * (len(self.line_lengths) + 1), _NO_TOKEN, np.int32)
+            spaced = np.full(
+                len(places) + reach * (len(self.line_lengths) + 1), _NO_TOKEN, np.int32
+            )
             spaced[places] = pc.add(pc.index_in(values, listed), _FIRST_KNOWN).fill_null(_UNKNOWN)
             for offset in window:
                 rows.append(spaced.take(places + offset) + first)

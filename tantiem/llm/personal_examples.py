@@ -32,7 +32,9 @@ _FORMS = {
     ),
     "id_number": "###-##-####|######-####|########-####",
     "name": "^ ^|^ ^|^ ^|^ ^ ^|^-^ ^",
-    "address": "% ^ Street|% ^ ^ Avenue|% ^ Road|% ^ Lane|#### ^ Drive|% rue ^|Calle ^ %|^ Straße %",
+    "address": (
+        "% ^ Street|% ^ ^ Avenue|% ^ Road|% ^ Lane|#### ^ Drive|% rue ^|Calle ^ %|^ Straße %"
+    ),
     "secret": "&|$",
 }
 _MENTIONS = (

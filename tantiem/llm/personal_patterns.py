@@ -22,7 +22,9 @@ def pattern_spans(text: str) -> list[Span]:
     A match that fails its check is dropped whole. The time is linear in the length of the text.
     """
     spans = list(_emails(text))
-    for kind, pattern, passes in (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone)):
+    for kind, pattern, passes in (
+        ("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone)
+    ):
         spans += [(kind, *match.span()) for match in pattern.finditer(text) if passes(match[0])]
     return spans
 

@@ -31,13 +31,17 @@ class Sentences:
 
         spaces = np.cumsum(shapes == ord(" "), dtype=np.int32)[starts]
         single = ends - starts == 1
-        spelled = single[:-1] & single[1:] & (np.diff(starts) == 2) & (points[ends[:-1]] == ord(" "))
+        spelled = (
+            single[:-1] & single[1:] & (np.diff(starts) == 2) & (points[ends[:-1]] == ord(" "))
+        )
         firsts, lasts = runs(spelled | (np.diff(spaces) == 0))
         lengths = bounds[lasts + 1] - bounds[firsts]
         letters = np.concatenate([letters, letters[ranges(bounds[firsts], lengths)]])
         bounds = np.concatenate([bounds, bounds[-1] + np.cumsum(lengths)])
         buffers = [None, pa.py_buffer(bounds), pa.py_buffer(letters)]
-        encoded = pc.dictionary_encode(pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers))
+        encoded = pc.dictionary_encode(
+            pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+        )
         plain, joined = np.split(np.asarray(encoded.indices), [len(starts)])
 
         self.vocabulary: pa.Array = encoded.dictionary

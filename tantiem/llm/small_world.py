@@ -26,9 +26,10 @@ class SmallWorld:
 
     @classmethod
     def build(cls, vectors: np.ndarray, degree: int, beam: int) -> SmallWorld:
-        """Insert distinct vectors, given in random order. A layer has one in ``degree`` of the last.
+        """Insert distinct vectors, given in random order.
 
-        A node keeps ``degree`` neighbours on the upper layers and twice as many on the lowest.
+        One node in ``degree`` is also on the next layer. A node keeps that many neighbours on the
+        upper layers and twice as many on the lowest.
         """
         layers, size = [np.full((len(vectors), 2 * degree), -1, np.int32)], len(vectors)
         while size := size // degree:
@@ -47,7 +48,9 @@ class SmallWorld:
             wave = queries[start : start + _WAVE]
             nodes = np.zeros((len(wave), 1), np.int32)
             for layer in reversed(self.layers):
-                nodes, _ = self._walk(layer, wave, nodes, beam if layer is self.layers[0] else _STRIDE)
+                nodes, _ = self._walk(
+                    layer, wave, nodes, beam if layer is self.layers[0] else _STRIDE
+                )
             found[start : start + _WAVE] = nodes
         return found
 
@@ -61,8 +64,12 @@ class SmallWorld:
                 # The graph does not hold the earlier nodes of this wave yet.
                 earlier = np.where(members < members[:, None], members, -1)
                 candidates = np.hstack([entries[:count], earlier])
-                distances = np.hstack([distances[:count], self._distances(self.vectors[members], earlier)])
-                layer[members, :degree] = self._select(*_nearest(candidates, distances, beam), degree)
+                distances = np.hstack(
+                    [distances[:count], self._distances(self.vectors[members], earlier)]
+                )
+                layer[members, :degree] = self._select(
+                    *_nearest(candidates, distances, beam), degree
+                )
                 self._link_back(layer, members, degree)
 
     def _walk(
@@ -116,7 +123,9 @@ class SmallWorld:
         for length in np.unique((held + offers)[held + offers > width]):
             full = held + offers == length
             distances = self._distances(self.vectors[receivers[full]], lists[full, :length])
-            layer[receivers[full]] = self._select(*_nearest(lists[full, :length], distances, length), width)
+            layer[receivers[full]] = self._select(
+                *_nearest(lists[full, :length], distances, length), width
+            )
 
     def _distances(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """Squared distances from each query to its own row of nodes. Only -1 is infinitely far."""
@@ -131,6 +140,6 @@ class SmallWorld:
 
 
 def _nearest(nodes: np.ndarray, distances: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's nearest nodes. Distances sort as their bits do, so both are sorted as one number."""
+    """Each row's nearest nodes. Distances sort as their bits do, so a pair sorts as one number."""
     packed = np.sort(distances.view(np.int32).astype(np.int64) << 32 | nodes + 1, axis=1)[:, :count]
     return packed.astype(np.int32) - 1, (packed >> 32).astype(np.int32).view(np.float32)

@@ -48,7 +48,9 @@ class Landmarks:
     def project(self, words: pa.Array, coefficients: np.ndarray) -> np.ndarray:
         """``kernel(words) @ coefficients``, without ever holding the whole kernel matrix."""
         starts = range(0, max(len(words), 1), _SLICE)
-        return np.concatenate([self.kernel(words.slice(at, _SLICE)) @ coefficients for at in starts])
+        return np.concatenate(
+            [self.kernel(words.slice(at, _SLICE)) @ coefficients for at in starts]
+        )
 
     def whitening(self) -> np.ndarray:
         """The projection to Nyström features, whose dot products approximate the kernel."""
@@ -57,7 +59,7 @@ class Landmarks:
 
 
 def _subsequences(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word, code and weight of each word's distinct subsequences. Weights have length 1 per word."""
+    """Word, code and weight of each word's distinct subsequences. Weights are normalised."""
     edge, nothing = (pa.scalar(mark, words.type) for mark in (b" ", b""))
     letters, bounds = utf8_bytes(pc.binary_join_element_wise(edge, words, edge, nothing))
     letters, word, keys = letters.astype(np.int64) << _SKIP_BITS, owners(np.diff(bounds)), []

@@ -26,7 +26,9 @@ def greedy_tiles(pattern: np.ndarray, text: np.ndarray, shortest: int) -> list[T
         matches = sorted(_maximal_matches(pattern, pattern_free, text, text_free, width))
         while matches:
             negated_length, at, to = heapq.heappop(matches)
-            here, there = pattern_free[at : at - negated_length], text_free[to : to - negated_length]
+            here, there = (
+                pattern_free[at : at - negated_length], text_free[to : to - negated_length]
+            )
             if here.all() and there.all():
                 here[:] = there[:] = False
                 tiles.append((at, to, -negated_length))
@@ -39,7 +41,11 @@ def greedy_tiles(pattern: np.ndarray, text: np.ndarray, shortest: int) -> list[T
 
 
 def _maximal_matches(
-    pattern: np.ndarray, pattern_free: np.ndarray, text: np.ndarray, text_free: np.ndarray, width: int
+    pattern: np.ndarray,
+    pattern_free: np.ndarray,
+    text: np.ndarray,
+    text_free: np.ndarray,
+    width: int,
 ) -> Iterator[Tile]:
     """Unmarked common stretches of ``width`` or more that neither end of can be extended."""
     starts_by_hash = defaultdict(list)

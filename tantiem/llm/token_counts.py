@@ -153,7 +153,11 @@ def _disjoint_spans(sections: pa.Array, text_bounds: np.ndarray) -> tuple[np.nda
 
 
 def _allocate(
-    token_starts: np.ndarray, token_ends: np.ndarray, starts: np.ndarray, ends: np.ndarray, rule: str
+    token_starts: np.ndarray,
+    token_ends: np.ndarray,
+    starts: np.ndarray,
+    ends: np.ndarray,
+    rule: str,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of each of some ordered, disjoint sections, and how many each token touches."""
     first = np.searchsorted(ends, token_starts, "right")
@@ -162,7 +166,9 @@ def _allocate(
 
     crossing = np.flatnonzero(touched > 1)
     parts = touched[crossing]
-    token, section, bounds = np.repeat(crossing, parts), ranges(first[crossing], parts), bounds_of(parts)
+    token, section, bounds = (
+        np.repeat(crossing, parts), ranges(first[crossing], parts), bounds_of(parts)
+    )
     overlap = np.minimum(token_ends[token], ends[section])
     overlap -= np.maximum(token_starts[token], starts[section])
     if rule == "proportional":

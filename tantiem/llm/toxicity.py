@@ -72,7 +72,9 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
         margins = _margins(model, sentences.vocabulary, remembered)[sentences.words]
         worst = reduce_each(np.maximum, margins, sentences.text_bounds, -1)
         toxic = reduce_each(np.maximum, margins, sentences.sentence_bounds, -1) >= 0
-        counts = np.diff(np.searchsorted(sentences.sentence_bounds[:-1][toxic], sentences.text_bounds))
+        counts = np.diff(
+            np.searchsorted(sentences.sentence_bounds[:-1][toxic], sentences.text_bounds)
+        )
         return (1 + np.tanh(_STEEPNESS / 2 * worst)) / 2, counts
 
     return annotate(documents, [text_of()], score, "score double, toxic_sentences long")
@@ -84,7 +86,9 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
     return scored.where(scored.score < threshold).select("row.*")
 
 
-def _margins(model: ToxicityModel, vocabulary: pa.Array, remembered: dict[bytes, float]) -> np.ndarray:
+def _margins(
+    model: ToxicityModel, vocabulary: pa.Array, remembered: dict[bytes, float]
+) -> np.ndarray:
     words = vocabulary.to_numpy(zero_copy_only=False)
     margins = np.array([remembered.get(word, np.nan) for word in words])
     new = np.isnan(margins)

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from tantiem.llm.arrays import bounds_of, changes, mix, owners, reduce_each, rolling_hashes
+from tantiem.llm.arrays import bounds_of, changes, mix, rolling_hashes
 from tantiem.llm.sentences import Sentences
 from tantiem.llm.string_kernel import Landmarks
 
@@ -59,8 +59,14 @@ def fit_model(texts: Sequence[pa.Array], toxic: np.ndarray, landmarks: int) -> T
         active, chosen = np.union1d(active, worst), np.union1d(chosen, fresh)
         basis = Landmarks(pa.concat_arrays([offensive, clean.take(chosen)]))
         whitening = basis.whitening()
-        features = basis.project(pa.concat_arrays([insults, respelled, clean.take(active)]), whitening)
-        pulls = [np.sqrt(insult_counts), np.full(len(respelled), _RESPELLING_WEIGHT), -np.sqrt(clean_counts[active])]
+        features = basis.project(
+            pa.concat_arrays([insults, respelled, clean.take(active)]), whitening
+        )
+        pulls = [
+            np.sqrt(insult_counts),
+            np.full(len(respelled), _RESPELLING_WEIGHT),
+            -np.sqrt(clean_counts[active]),
+        ]
         model = ToxicityModel(basis, whitening @ _fit_svm(features, np.concatenate(pulls)))
     return model
 
@@ -92,7 +98,9 @@ def _evidence(sample: _Sample, toxic: np.ndarray) -> np.ndarray:
         in_clean[sample.text(number)] += 1
     seen = in_toxic + in_clean
     by_chance = (in_toxic.sum() + 1) / (seen.sum() + 2)
-    ratio = in_toxic * np.log(_PURITY / by_chance) + in_clean * np.log((1 - _PURITY) / (1 - by_chance))
+    ratio = (
+        in_toxic * np.log(_PURITY / by_chance) + in_clean * np.log((1 - _PURITY) / (1 - by_chance))
+    )
     as_frequent = np.cumsum(np.bincount(seen)[::-1])[::-1]
     return ratio - np.log(as_frequent[seen])
 
@@ -107,8 +115,10 @@ def _without_copies(sample: _Sample, numbers: np.ndarray) -> Iterator[np.ndarray
         seen |= phrases
 
 
-def _labelled_sentences(sample: _Sample, toxic: np.ndarray, evidence: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The words that stand for toxic sentences, commonest first, and those of clean ones, counted."""
+def _labelled_sentences(
+    sample: _Sample, toxic: np.ndarray, evidence: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """The words that stand for toxic sentences, commonest first, and those of clean ones."""
     in_toxic = np.repeat(toxic, np.diff(sample.text_bounds))
     telling = np.flatnonzero(in_toxic & (evidence > 0)[sample.words])
     sentence = np.searchsorted(sample.sentence_bounds, telling, "right")
@@ -127,18 +137,24 @@ def _respellings(words: pa.Array) -> Iterator[bytes]:
 
 
 def _fit_svm(features: np.ndarray, pulls: np.ndarray) -> np.ndarray:
-    """Newton's method on the squared hinge loss. A pull's sign is the label, its size the weight."""
+    """Newton's method on the squared hinge loss. A pull is a weight with the label's sign."""
     signs, costs = np.sign(pulls), (_COST * np.abs(pulls)).astype(np.float32)
     weights, ridge = np.zeros(features.shape[1], np.float32), np.eye(features.shape[1])
 
     def loss(candidate: np.ndarray) -> float:
-        return candidate @ candidate + costs @ np.maximum(0, 1 - signs * (features @ candidate - 1)) ** 2
+        return candidate @ candidate + costs @ np.maximum(
+            0, 1 - signs * (features @ candidate - 1)
+        ) ** 2
 
     for _ in range(30):
         support = signs * (features @ weights - 1) <= 1
         weighted = features[support].T * costs[support]
-        step = np.linalg.solve(ridge + weighted @ features[support], weighted @ (signs[support] + 1)) - weights
-        better = min((weights + step.astype(np.float32) / 2**halvings for halvings in range(6)), key=loss)
+        step = np.linalg.solve(
+            ridge + weighted @ features[support], weighted @ (signs[support] + 1)
+        ) - weights
+        better = min(
+            (weights + step.astype(np.float32) / 2**halvings for halvings in range(6)), key=loss
+        )
         if loss(better) > 0.999 * loss(weights):
             break
         weights = better

@@ -67,5 +67,7 @@ def test_a_group_that_spans_several_batches_is_seen_whole(spark):
         return [group["key"][0].as_py()], [len(group)]
 
     with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
-        sizes = map_groups(spark.range(100).selectExpr("id % 3 AS key"), "key", size, "key long, n long")
+        sizes = map_groups(
+            spark.range(100).selectExpr("id % 3 AS key"), "key", size, "key long, n long"
+        )
         assert rows_of(sizes) == [(0, 34), (1, 33), (2, 33)]

@@ -58,7 +58,9 @@ def test_blocks_of_items_find_just_what_tiling_all_pairs_finds(spark):
         if 2 * (covered := sum(tile[2] for tile in tiles_by_definition(item, text, 4))) >= len(item)
     ]
     benchmark = frame(spark, list(enumerate(map(" ".join, items))), ITEMS)
-    leaks = find_benchmark_leaks(documents(spark, list(map(" ".join, texts))), benchmark, block_bytes=200)
+    leaks = find_benchmark_leaks(
+        documents(spark, list(map(" ".join, texts))), benchmark, block_bytes=200
+    )
     assert 20 < len(expected) < 400
     assert rows_of(leaks, "doc_id", "item_id", "covered_tokens") == expected
 
@@ -92,5 +94,12 @@ def test_sample_corpus_leaks_are_the_items_that_it_quotes(spark, regular_sources
         return [(key, " ".join(re.findall(r"\w+", text.lower()))) for key, text in rows]
 
     items = plain("benchmark")
-    quoted = {(key, item_id) for key, text in plain("documents") for item_id, item in items if item in text}
-    assert set(rows_of(queries.benchmark_leaks(spark, regular_sources), "doc_id", "item_id")) == quoted
+    quoted = {
+        (key, item_id)
+        for key, text in plain("documents")
+        for item_id, item in items
+        if item in text
+    }
+    assert (
+        set(rows_of(queries.benchmark_leaks(spark, regular_sources), "doc_id", "item_id")) == quoted
+    )

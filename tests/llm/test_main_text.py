@@ -17,13 +17,20 @@ BODY = (
     "<p>{1}</p><h2>{2}</h2><p class=wide>{3}<ul><li>{4}</ul><p>{5}</p>"
     "<blockquote><p>{6}</blockquote><p>{7}</p>"
 ).format(*BLOCKS)
-LINKS = "<ul>" + "<li><a href='/x'>Another story, with a long and tempting title.</a></li>" * 12 + "</ul>"
-REMARKS = "<div><p>I was there too, and I must say, it was not like that at all. Really.</p></div>" * 9
+LINKS = (
+    "<ul>"
+    + "<li><a href='/x'>Another story, with a long and tempting title.</a></li>" * 12
+    + "</ul>"
+)
+REMARKS = (
+    "<div><p>I was there too, and I must say, it was not like that at all. Really.</p></div>" * 9
+)
 
 LAYOUTS = {
     "semantic": (
-        f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article><header>{HEADLINE}</header>"
-        f"{BODY}<aside>{LONG}</aside><form><p>{LONG}</p></form></article></main><footer>{LONG}</footer>"
+        f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>"
+        f"<header>{HEADLINE}</header>{BODY}<aside>{LONG}</aside><form><p>{LONG}</p></form>"
+        f"</article></main><footer>{LONG}</footer>"
     ),
     "named": (
         f"<div class='page has-sidebar'><div id=cookieNotice>{LONG}</div><div class=post>{HEADLINE}"
@@ -42,8 +49,13 @@ LAYOUTS = {
     "table": (
         f"<table><tr><td>{LINKS}<td>{HEADLINE}{BODY}<tr><td colspan=2>All rights reserved.</table>"
     ),
-    "wrapped": f"<form><div class='layout sidebar-left'>{LINKS}<div>{HEADLINE}{BODY}</div></div></form>",
-    "bare": f"<div><div>{LINKS}</div><div>{HEADLINE}{BODY}</div><div>{REMARKS}</div><div>Imprint</div></div>",
+    "wrapped": (
+        f"<form><div class='layout sidebar-left'>{LINKS}<div>{HEADLINE}{BODY}</div></div></form>"
+    ),
+    "bare": (
+        f"<div><div>{LINKS}</div><div>{HEADLINE}{BODY}</div><div>{REMARKS}</div>"
+        "<div>Imprint</div></div>"
+    ),
 }
 
 
@@ -78,13 +90,17 @@ def test_very_long_deep_and_unfinished_pages_are_read_whole():
 def test_null_empty_and_repeated_pages_each_get_a_text(spark):
     rows = [(1, None), (None, ""), (2, "<p>Hi.</p>"), (2, "<p>Hi.</p>")]
     pages = with_clashes(frame(spark, rows, "page_id long, html string"), "text")
-    assert rows_of(extract_main_text(pages), "page_id", "text") == [(None, ""), (1, ""), *[(2, "Hi.")] * 2]
+    assert rows_of(extract_main_text(pages), "page_id", "text") == [
+        (None, ""), (1, ""), *[(2, "Hi.")] * 2
+    ]
     assert extract_main_text(pages.limit(0)).collect() == []
 
 
 def test_sample_pages_give_their_articles(spark, regular_sources):
     pages = sample_table(regular_sources, "pages").sort_by("page_id")["html"].to_pylist()
-    for page, row in zip(pages, in_order(queries.page_texts(spark, regular_sources), "page_id"), strict=True):
+    for page, row in zip(
+        pages, in_order(queries.page_texts(spark, regular_sources), "page_id"), strict=True
+    ):
         parts = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
         text = "\n\n".join(" ".join(html.unescape(part).split()) for part in parts if part.strip())
         assert (row["text"], row["n_chars"]) == (text, len(text))

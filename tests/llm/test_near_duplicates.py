@@ -35,11 +35,15 @@ def numbered(first: int, last: int) -> str:
 
 def edited(chance: random.Random, words: list[str], edits: int) -> str:
     changed = set(chance.sample(range(len(words)), edits))
-    return " ".join(f"x{chance.random()}" if at in changed else word for at, word in enumerate(words))
+    return " ".join(
+        f"x{chance.random()}" if at in changed else word for at, word in enumerate(words)
+    )
 
 
 def test_sample_corpus_equals_the_sql_definition(spark, small_sources):
-    expected = defined_by_sql("near_duplicate_groups", documents=sample_table(small_sources, "documents"))
+    expected = defined_by_sql(
+        "near_duplicate_groups", documents=sample_table(small_sources, "documents")
+    )
     assert False in expected["kept"].to_pylist()
     assert_same_table(queries.near_duplicate_groups(spark, small_sources), expected)
 
@@ -49,8 +53,12 @@ def test_crowds_around_the_threshold_chains_and_odd_texts_lose_no_link(spark):
     original = prose(chance, 150)
     crowd = [edited(chance, original, chance.randint(2, 4)) for _ in range(300)]
     chain = [numbered(start, start + 102) for start in range(0, 160, 8)]
-    on_the_edge = [numbered(1000, 1102), numbered(1000, 1087), numbered(2000, 2102), numbered(2000, 2086)]
-    corpus = documents(spark, [*crowd, *chain, *on_the_edge, *ODD_TEXTS, *ODD_TEXTS, *[crowd[9]] * 150])
+    on_the_edge = [
+        numbered(1000, 1102), numbered(1000, 1087), numbered(2000, 2102), numbered(2000, 2086)
+    ]
+    corpus = documents(
+        spark, [*crowd, *chain, *on_the_edge, *ODD_TEXTS, *ODD_TEXTS, *[crowd[9]] * 150]
+    )
     expected = defined_by_sql("near_duplicate_groups", documents=corpus.toArrow())
     assert 20 < len(set(expected.sort_by("doc_id")["component_id"].to_pylist()[:300])) < 280
     assert_same_table(group_near_duplicates(corpus, STRICT, tile_shingles=20_000), expected)
@@ -72,7 +80,9 @@ def test_a_mass_of_near_copies_is_settled_by_pivots_without_any_tile(spark, monk
 
 def test_one_of_each_group_stays_with_its_columns_despite_null_and_repeated_ids(spark):
     text, other = numbered(0, 60), numbered(100, 160)
-    rows = [(text, 5), (text + " more", 3), (other, 7), (other, 7), (text, None), (None, 8), (None, 9)]
+    rows = [
+        (text, 5), (text + " more", 3), (other, 7), (other, 7), (text, None), (None, 8), (None, 9)
+    ]
     corpus = with_clashes(frame(spark, rows, "text string, doc_id long"), "kept rows node label")
     kept = drop_near_duplicates(corpus)
     assert kept.dtypes == corpus.dtypes
@@ -94,4 +104,6 @@ def test_sketches_and_bands_pass_every_pair_at_the_threshold_and_stop_distant_on
     base, at_85, at_54 = samples(0), samples(15), samples(55)
     assert distances(at_85).mean() == pytest.approx(STRICT.differing_bits(), abs=2)
     assert distances(at_85).max() <= STRICT.differing_bits(DOUBT) < distances(at_54).min()
-    assert (band_keys(base, STRICT.band_rows) == band_keys(at_85, STRICT.band_rows)).any(axis=1).all()
+    assert (
+        (band_keys(base, STRICT.band_rows) == band_keys(at_85, STRICT.band_rows)).any(axis=1).all()
+    )

@@ -27,12 +27,16 @@ def recall(found, vectors):
 
 def test_sample_embeddings_are_recalled(spark, data_root):
     vectors = sample_table(data_root / "sf0.1", "embeddings").sort_by("vec_id")["embedding"]
-    assert recall(queries.nearest_neighbours(spark, str(data_root / "sf0.1")), vectors.to_pylist()) >= 0.98
+    assert recall(
+        queries.nearest_neighbours(spark, str(data_root / "sf0.1")), vectors.to_pylist()
+    ) >= 0.98
 
 
 def test_shards_and_query_blocks_merge_though_a_third_is_one_vector_and_the_rest_clusters(spark):
     chance = np.random.default_rng(11)
-    vectors = 1000 + chance.normal(size=(7, 24))[np.arange(3000) % 7] + chance.normal(0, 0.01, (3000, 24))
+    vectors = (
+        1000 + chance.normal(size=(7, 24))[np.arange(3000) % 7] + chance.normal(0, 0.01, (3000, 24))
+    )
     vectors[::3] = vectors[0]
     rows = frame(spark, list(enumerate(vectors.tolist())), VECTORS)
     index = build_index(rows, degree=8, beam=40, shard_rows=1000)

@@ -21,7 +21,9 @@ from tantiem.llm.personal_patterns import pattern_spans
 from tests.llm.support import ODD_TEXTS, documents, in_order, sample_table, with_clashes
 from tests.support import frame, rows_of
 
-FRAGMENTS = [*"a_@.- +(5é", "b.c", "@d.e", "255", "256", "0001", "1.2.", "4111", "41111111", "+46 70"]
+FRAGMENTS = [
+    *"a_@.- +(5é", "b.c", "@d.e", "255", "256", "0001", "1.2.", "4111", "41111111", "+46 70"
+]
 LENGTHS = np.array([3, 1, 5, 2, 5])
 
 
@@ -51,7 +53,8 @@ def spans_by_definition(text):
 def path_scores(model, features):
     emissions = model.weights[features].sum(axis=0)
     return {
-        path: emissions[range(len(path)), path].sum() + sum(model.transitions[step] for step in zip(path, path[1:]))
+        path: emissions[range(len(path)), path].sum()
+        + sum(model.transitions[step] for step in zip(path, path[1:]))
         for path in product(range(3), repeat=features.shape[1])
     }
 
@@ -65,7 +68,9 @@ def tagger(spark):
 def random_chain():
     chance = np.random.default_rng(6)
     model = ChainCrf(chance.normal(size=(7, 3)), chance.normal(size=(3, 3)))
-    return model, chance.integers(7, size=(2, LENGTHS.sum())), chance.integers(3, size=LENGTHS.sum())
+    return (
+        model, chance.integers(7, size=(2, LENGTHS.sum())), chance.integers(3, size=LENGTHS.sum())
+    )
 
 
 @settings(deadline=None, database=None, max_examples=500)
@@ -80,17 +85,25 @@ def test_patterns_take_linear_time_on_endless_words_and_numbers():
 
 def test_viterbi_finds_the_best_of_all_paths(random_chain):
     model, features, _ = random_chain
-    scores = [path_scores(model, part) for part in np.split(features, LENGTHS.cumsum()[:-1], axis=1)]
-    assert tuple(model.decode(features, LENGTHS)) == sum((max(each, key=each.get) for each in scores), ())
+    scores = [
+        path_scores(model, part) for part in np.split(features, LENGTHS.cumsum()[:-1], axis=1)
+    ]
+    assert tuple(model.decode(features, LENGTHS)) == sum(
+        (max(each, key=each.get) for each in scores), ()
+    )
 
 
 def test_gradients_are_those_of_the_likelihood_over_all_paths(random_chain):
     model, features, labels = random_chain
 
     def likelihood():
-        parts = zip(*(np.split(values, LENGTHS.cumsum()[:-1], axis=-1) for values in (features, labels)))
+        parts = zip(
+            *(np.split(values, LENGTHS.cumsum()[:-1], axis=-1) for values in (features, labels))
+        )
         scored = [(path_scores(model, part), tuple(path)) for part, path in parts]
-        return sum(scores[path] - np.logaddexp.reduce(list(scores.values())) for scores, path in scored)
+        return sum(
+            scores[path] - np.logaddexp.reduce(list(scores.values())) for scores, path in scored
+        )
 
     before, gradients = likelihood(), model.gradients(features, labels, LENGTHS)
     for values, gradient in zip((model.weights, model.transitions), gradients):
@@ -139,8 +152,13 @@ def test_without_examples_only_patterns_match_and_an_empty_table_stays_empty(spa
 
 def test_sample_corpus_keeps_every_pattern_span_and_plain_prose_has_none(spark, regular_sources):
     texts = sample_table(regular_sources, "documents").sort_by("doc_id")["text"].to_pylist()
-    for text, row in zip(texts, in_order(queries.personal_data_spans(spark, regular_sources)), strict=True):
-        base = [":".join(map(str, span)) for span in sorted(spans_by_definition(text), key=lambda span: span[1])]
+    for text, row in zip(
+        texts, in_order(queries.personal_data_spans(spark, regular_sources)), strict=True
+    ):
+        base = [
+            ":".join(map(str, span))
+            for span in sorted(spans_by_definition(text), key=lambda span: span[1])
+        ]
         assert row["base_sha256"] == hashlib.sha256(",".join(base).encode()).hexdigest()
         assert row["n_email"] + row["n_ip"] + row["n_card"] + row["n_phone"] == len(base)
         assert set(base) <= set(row["spans"].split(","))

@@ -21,8 +21,12 @@ def write_corpus(folder, texts, toxic, items):
     ids, nulls = column(range(len(texts)), pa.int64()), pa.nulls(len(texts), pa.string())
     sizes = column((text and len(text) or None for text in texts), pa.int64())
     tables = {
-        "documents": dict(zip(COLUMNS, [ids, column(texts, pa.string()), nulls, nulls, sizes, ids])),
-        "labels": {"doc_id": ids, "toxic": column((int(text in toxic) for text in texts), pa.int32())},
+        "documents": dict(
+            zip(COLUMNS, [ids, column(texts, pa.string()), nulls, nulls, sizes, ids])
+        ),
+        "labels": {
+            "doc_id": ids, "toxic": column((int(text in toxic) for text in texts), pa.int32())
+        },
         "benchmark": {"item_id": ids[: len(items)], "text": column(items, pa.string())},
     }
     for name, columns in tables.items():

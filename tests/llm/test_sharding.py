@@ -16,16 +16,22 @@ from tests.support import final_plan, frame, rows_of
 
 def assert_gapless(places):
     counts = Counter(shard for shard, *_ in places)
-    assert [place[:2] for place in places] == [(shard, slot) for shard in sorted(counts) for slot in range(counts[shard])]
+    assert [place[:2] for place in places] == [
+        (shard, slot) for shard in sorted(counts) for slot in range(counts[shard])
+    ]
 
 
 @pytest.mark.parametrize("tolerance", [0, 0.05])
 def test_boundaries_meet_the_tolerance_though_one_key_holds_a_third(spark, tolerance):
     chance = random.Random(13)
     keys = [7, 7, 7, -(2**63), 2**63 - 1, 0, 1, 2, 10**12]
-    rows = sorted((chance.choice(keys), number - 900, int(500 ** chance.random())) for number in range(3000))
+    rows = sorted(
+        (chance.choice(keys), number - 900, int(500 ** chance.random())) for number in range(3000)
+    )
     table = frame(spark, chance.sample(rows, len(rows)), "key long, number int, size long")
-    sharded = shard_by_bytes(table, ["key", "number"], F.col("size"), 5, tolerance, part_bytes=20_000)
+    sharded = shard_by_bytes(
+        table, ["key", "number"], F.col("size"), 5, tolerance, part_bytes=20_000
+    )
     places = rows_of(sharded, "shard", "slot", "key", "number", "size")
     assert_gapless(places)
     assert [place[2:] for place in places] == rows
@@ -44,7 +50,9 @@ def test_sample_corpus_is_balanced_by_one_exchange(spark, data_root):
     assert sorted(place[3] for place in places) == list(range(10_000))
     sizes = np.bincount([place[0] for place in places], [place[2] for place in places])
     assert len(sizes) == 16
-    assert abs(sizes - sizes.mean()).max() <= max(0.004 * sizes.mean(), *(place[2] for place in places))
+    assert abs(sizes - sizes.mean()).max() <= max(
+        0.004 * sizes.mean(), *(place[2] for place in places)
+    )
 
 
 def test_odd_and_repeated_rows_are_stored_in_slot_order_with_their_columns(spark, tmp_path):

@@ -31,7 +31,9 @@ def token_spans():
 def allocated(tokens, sections, rule):
     counts = Counter(crossing=0, outside=0)
     for first, last in tokens:
-        overlaps = {at: min(last, end) - max(first, start) for at, (start, end) in enumerate(sections)}
+        overlaps = {
+            at: min(last, end) - max(first, start) for at, (start, end) in enumerate(sections)
+        }
         overlaps = {at: size for at, size in overlaps.items() if size > 0}
         counts.update({"crossing": len(overlaps) > 1, "outside": not overlaps})
         if rule == "proportional":
@@ -49,7 +51,9 @@ def test_random_sections_with_gaps_get_their_tokens_by_the_rule(spark, encoding,
         rows.append((key, text, [span for span in zip(cuts, cuts[1:]) if chance.random() < 0.8]))
     counted = count_section_tokens(frame(spark, rows, SECTIONED), encoding, "parts", rule)
     for (_, text, sections), row in zip(rows, in_order(counted), strict=True):
-        found = [row["n_crossing"], row["n_outside"], *(part["n_tokens"] for part in row["sections"])]
+        found = [
+            row["n_crossing"], row["n_outside"], *(part["n_tokens"] for part in row["sections"])
+        ]
         assert found == pytest.approx(allocated(token_spans(text), sections, rule))
         assert row["n_tokens"] == len(token_spans(text)) == pytest.approx(sum(found[1:]))
 
@@ -91,5 +95,7 @@ def test_millions_of_spaces_and_an_empty_table(spark, encoding):
 
 def test_sample_corpus_totals_are_those_of_whole_documents(spark, small_sources, token_spans):
     texts = sample_table(small_sources, "documents").sort_by("doc_id")["text"].to_pylist()
-    for text, row in zip(texts, in_order(queries.sentence_token_counts(spark, small_sources)), strict=True):
+    for text, row in zip(
+        texts, in_order(queries.sentence_token_counts(spark, small_sources)), strict=True
+    ):
         assert row["n_tokens"] == sum(row["sentence_tokens"]) == len(token_spans(text))

@@ -47,7 +47,9 @@ def model(spark):
     texts += ["Here is a harmless gardener. What a blockhead."] * 200
     labels = [(key, int(key % 4 == 0 or key >= 600)) for key in range(800)]
     odd_labels = [(None, 1), (1, None), (9999, 1), (0, 0), (800, 1)]
-    return train_toxicity_model(documents(spark, [*texts, None]), frame(spark, labels + odd_labels, LABELS))
+    return train_toxicity_model(
+        documents(spark, [*texts, None]), frame(spark, labels + odd_labels, LABELS)
+    )
 
 
 def test_kernel_is_the_sum_over_all_subsequences_and_features_reproduce_it():
@@ -59,8 +61,12 @@ def test_kernel_is_the_sum_over_all_subsequences_and_features_reproduce_it():
 
 
 def test_insults_are_caught_through_gaps_and_inserted_characters(spark, model):
-    disguised = "BLOCKHEAD! block-head b.l.o.c.k.h.e.a.d blockxhead scoundreeeeel nin7compoop dimmwit"
-    toxic = [*disguised.split(), "such d i m w i t", "you,dimwit", "fine words " * 20_000 + "dimwit"]
+    disguised = (
+        "BLOCKHEAD! block-head b.l.o.c.k.h.e.a.d blockxhead scoundreeeeel nin7compoop dimmwit"
+    )
+    toxic = [
+        *disguised.split(), "such d i m w i t", "you,dimwit", "fine words " * 20_000 + "dimwit"
+    ]
     harmless = ["block", "headline", "sound", "a harmless gardener", *ODD_TEXTS, *ODD_TEXTS]
     corpus = with_clashes(documents(spark, [*harmless, *toxic]), "score row toxic_sentences")
     kept = drop_toxic(corpus, model)
@@ -83,12 +89,21 @@ def test_nothing_is_toxic_without_toxic_examples_within_the_bounds(spark, labels
     assert drop_toxic(corpus, untrained).count() == 1
 
 
-def test_held_out_labels_are_predicted_though_the_model_is_shown_false_ones(spark, data_root, tmp_path):
-    truth = {row["doc_id"]: row["toxic"] for row in sample_table(data_root / "sf0.1", "labels").to_pylist()}
+def test_held_out_labels_are_predicted_though_the_model_is_shown_false_ones(
+    spark, data_root, tmp_path
+):
+    truth = {
+        row["doc_id"]: row["toxic"]
+        for row in sample_table(data_root / "sf0.1", "labels").to_pylist()
+    }
     held_out = {key for key in truth if zlib.crc32(str(key).encode()) % 5 == 0}
     shown = [{"doc_id": key, "toxic": toxic ^ (key in held_out)} for key, toxic in truth.items()]
     pq.write_table(pa.Table.from_pylist(shown), tmp_path / "labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(data_root / "sf0.1" / "documents.parquet")
-    predicted = dict(rows_of(queries.toxicity_scores(spark, str(tmp_path)).where("held_out"), "doc_id", "predicted"))
+    predicted = dict(
+        rows_of(
+            queries.toxicity_scores(spark, str(tmp_path)).where("held_out"), "doc_id", "predicted"
+        )
+    )
     outcomes = Counter((truth[key], predicted[key]) for key in held_out)
     assert outcomes[1, 1] > 0.85 * (outcomes[1, 1] + max(outcomes[1, 0], outcomes[0, 1]))
