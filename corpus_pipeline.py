@@ -44,8 +44,9 @@ def mask_people(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add every document's token ``ids`` and their number."""
-    encoded = encode_documents(docs, load_tokenizer(tokenizer_file(WORD_VOCABULARY)))
+    """Add every document's token ``ids``, their number, and the ``decoded`` text they spell."""
+    tokenizer = load_tokenizer(tokenizer_file(WORD_VOCABULARY))
+    encoded = encode_documents(docs, tokenizer, round_trip=True)
     return encoded.drop("n_chunks", "n_reused").withColumn("n_tokens", F.size("ids").cast("long"))
 
 
