@@ -39,8 +39,9 @@ def train_toxicity_model(
     """Learn from the sentences or longer texts whose ``doc_id`` has a label ``toxic`` of 0 or 1.
 
     The sample is chosen by hash. It holds the whole texts of at most ``max_toxic`` and
-    ``max_clean`` ids, and ``max_bytes`` in all. A label with a null or without a document is
-    ignored, and an id with both labels is toxic. Without toxic examples nothing is toxic.
+    ``max_clean`` ids, and ``max_bytes`` in all, of which no text takes over an eighth. A label with
+    a null or without a document is ignored, and an id with both labels is toxic. Without toxic
+    examples nothing is toxic.
     """
     labels = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     labels = labels.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
@@ -50,7 +51,7 @@ def train_toxicity_model(
     )
     sample = documents.select("doc_id", text_of()).join(F.broadcast(chosen), "doc_id")
     sample = sample.select("text", "toxic", F.xxhash64("text").alias("turn")).distinct()
-    sample = checkpoint(sample, "labelled")
+    sample = checkpoint(sample.where(F.octet_length("text") <= max_bytes // 8), "labelled")
     sizes = sample.select("turn", F.octet_length("text").alias("size")).toArrow().sort_by("turn")
     beyond = np.asarray(sizes["turn"])[np.cumsum(sizes["size"]) > max_bytes]
     fitting = sample.where(sample.turn < int(beyond[0])) if len(beyond) else sample

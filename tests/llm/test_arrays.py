@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from tantiem.llm.arrays import GOLDEN, mix, rolling_hashes
 from tantiem.llm.batches import annotate, map_groups, pieces, text_of
+from tantiem.llm.tables import read_table
 from tantiem.llm.texts import code_points, hashed_words
 from tantiem.session import temporary_settings
 from tests.llm.support import documents
-from tests.support import rows_of
+from tests.support import final_plan, rows_of
 
 
 @settings(deadline=None, database=None)
@@ -62,6 +63,12 @@ def test_a_filter_on_an_added_column_does_not_compute_it_twice(spark):
     assert plan.count("ArrowEvalPython") == 1
 
 
+def test_columns_that_are_not_asked_for_are_not_read(spark, small_sources):
+    corpus = read_table(spark, small_sources, "documents")
+    added = annotate(corpus, [text_of()], lambda texts: [texts], "copy string")
+    assert "ReadSchema: struct<text:string>" in final_plan(added.select("copy"))
+
+
 def test_a_group_that_spans_several_batches_is_seen_whole(spark):
     def size(group):
         return [group["key"][0].as_py()], [len(group)]
