@@ -55,6 +55,12 @@ def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def as_binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The sequences' bytes as an Arrow column, without copying them."""
+    buffers = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values.view(np.uint8))]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
 def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The values and bounds of an Arrow column of lists, in which a null list is an empty one."""
     lengths = pc.list_value_length(lists).fill_null(0)

@@ -9,8 +9,7 @@ encoded again, and widened until both its ends agree exactly with the chunks' ow
 from __future__ import annotations
 
 import re
-from array import array
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
 
@@ -22,8 +21,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tantiem.llm.arrays import as_lists, bounds_of, hash_spans, mix, rolling_hashes
-from tantiem.llm.batches import Columns, annotate, map_pieces, text_of
+from tantiem.llm.arrays import (
+    as_binaries,
+    as_lists,
+    bounds_of,
+    changes,
+    hash_spans,
+    mix,
+    rolling_hashes,
+)
+from tantiem.llm.batches import Columns, annotate, map_pieces, share, text_of
+from tantiem.llm.piece_encoder import ID_BYTES, PieceEncoder
 from tantiem.llm.texts import starts_character, utf8_bytes
 
 CHUNK_BYTES = 512
@@ -33,9 +41,7 @@ _LONGEST_SHARED = 4
 
 _HASH_WINDOW = 16
 _BYTE_SYMBOLS = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint32)
-_ID_BYTES = 4
 _FIRST_REACH = 8
-_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 400_000, 64
 _SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
 
 
@@ -52,104 +58,92 @@ def encode_documents(
     tokenizer: Tokenizer,
     chunk_bytes: int = CHUNK_BYTES,
     shared_chunks: int = SHARED_CHUNKS,
+    round_trip: bool = False,
 ) -> DataFrame:
     """Add the ``ids`` that the tokenizer gives each whole ``text``, and ``n_chunks``, ``n_reused``.
 
     No special tokens are added. ``chunk_bytes`` is the average size of a chunk. The
     ``shared_chunks`` whose reuse saves the most bytes are sent to every task, and any other chunk
     is encoded where it occurs, so neither number changes the ids and no document is shuffled.
+    With ``round_trip`` the ids are also ``decoded`` again, in the same pass.
 
     A null or empty text has no ids. Every row gets its own result, and columns with the added
     names are replaced. ``documents`` is read three times.
     """
-    context = documents.sparkSession.sparkContext
-    vocabulary, texts = context.broadcast(tokenizer), documents.select(text_of())
-    shared = context.broadcast(_encode_shared_chunks(texts, vocabulary, chunk_bytes, shared_chunks))
-    encoder = _Encoder(vocabulary)
+    spark, texts = documents.sparkSession, documents.select(text_of())
+    encoder, decoder = share(spark, PieceEncoder(tokenizer)), share(spark, _Decoder(tokenizer))
+    shared = _encode_shared_chunks(texts, encoder, chunk_bytes, shared_chunks)
+    shared = spark.sparkContext.broadcast(shared)
 
     def encode(batch: pa.Array) -> Columns:
         data, cuts, bounds = cut_chunks(batch, chunk_bytes)
-        chunks = _strings(data, cuts).to_pylist()
-        chunked = [chunks[start:end] for start, end in pairwise(bounds)]
-        packed = [_join_chunks(of_one_text, shared.value, encoder) for of_one_text in chunked]
-        id_bounds = bounds_of([len(ids) // _ID_BYTES for ids in packed])
-        reused = [sum(chunk in shared.value for chunk in of_one_text) for of_one_text in chunked]
-        return as_lists(np.frombuffer(b"".join(packed), np.int32), id_bounds), np.diff(bounds), reused
-
-    return annotate(documents, [text_of()], encode, "ids array<int>, n_chunks long, n_reused long")
+        chunks = _strings(data, cuts)
+        spelled = chunks.to_pylist()
+        new = np.array([chunk not in shared.value for chunk in spelled], bool)
+        fresh = iter(encoder.value.many(chunks.filter(new)))
+        encoded = [
+            (each, next(fresh) if is_new else shared.value[each])
+            for each, is_new in zip(spelled, new)
+        ]
+        packed = [_join_chunks(encoded[slice(*own)], encoder.value.one) for own in pairwise(bounds)]
+        id_bounds = bounds_of([len(ids) // ID_BYTES for ids in packed])
+        ids = as_lists(np.frombuffer(b"".join(packed), np.int32), id_bounds)
+        reused = np.diff(bounds_of(~new)[bounds])
+        return [ids, np.diff(bounds), reused] + ([decoder.value(ids)] if round_trip else [])
+
+    fields = "ids array<int>, n_chunks long, n_reused long" + ", decoded string" * round_trip
+    return annotate(documents, [text_of()], encode, fields)
 
 
 def decode_documents(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Add the ``decoded`` text of each row's ``ids``, as the tokenizer gives it with special tokens.
+    """Add the ``decoded`` text of each row's ``ids``, with any special tokens in it.
 
     Null and unknown ids are skipped, and a null array gives an empty text.
     """
-    count = max(tokenizer.get_vocab().values()) + 1
-    spellings = pa.array([tokenizer.id_to_token(number) for number in range(count)])
-    vocabulary = rows.sparkSession.sparkContext.broadcast((tokenizer, spellings))
-
-    def decode(lists: pa.Array) -> Columns:
-        own, tokens = vocabulary.value
-        ids = np.asarray(lists.flatten().fill_null(-1))
-        known = (ids >= 0) & (ids < len(tokens)) & np.asarray(tokens.is_valid()).take(ids, mode="clip")
-        bounds = bounds_of(known)[bounds_of(np.asarray(pc.list_value_length(lists).fill_null(0)))]
-        spelled = as_lists(tokens.take(ids[known]), bounds)
-        if own.decoder is None:
-            return [pc.binary_join(spelled, " ")]
-        return [[own.decoder.decode(of_one_text) for of_one_text in spelled.to_pylist()]]
-
-    return annotate(rows, ["ids"], decode, "decoded string")
+    decoder = share(rows.sparkSession, _Decoder(tokenizer))
+    return annotate(rows, ["ids"], lambda lists: [decoder.value(lists)], "decoded string")
 
 
 def cut_chunks(texts: pa.Array, chunk_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The texts' bytes, the bounds of their chunks in those, and each text's bounds in the chunks.
 
     A chunk ends after any window of its own text whose hash is low, unless that would split a
-    character or another such window ends just before, as in a run of one letter.
+    character or another such window ends just before. Nor does a chunk end in the word that it
+    began in, since a very long word would then be encoded again at every join.
     """
     data, text_bounds = utf8_bytes(texts)
     hashes = rolling_hashes(_BYTE_SYMBOLS.take(data[:-1]), _HASH_WINDOW)
     cuts = np.flatnonzero(hashes <= (2**32 - 1) // chunk_bytes) + _HASH_WINDOW
     text_starts = text_bounds[np.searchsorted(text_bounds, cuts, "right") - 1]
     cuts = cuts[starts_character(data[cuts]) & (cuts - text_starts >= _HASH_WINDOW)]
-    cuts = np.union1d(cuts[np.diff(cuts, prepend=0) >= _HASH_WINDOW], text_bounds)
+    breaks = np.flatnonzero((data[:-1] == ord(" ")) & (data[1:] > ord(" ")))
+    apart = (np.diff(cuts, prepend=0) >= _HASH_WINDOW) & changes(np.searchsorted(breaks, cuts))
+    cuts = np.union1d(cuts[apart], text_bounds)
     return data, cuts, np.searchsorted(cuts, text_bounds)
 
 
-class _Encoder(dict):
-    """Encodes a string to packed ids. If no token spans two words, it remembers each word's."""
-
-    def __init__(self, vocabulary: Broadcast) -> None:
-        self._vocabulary = vocabulary
-        splitter = vocabulary.value.pre_tokenizer
-        probe = "a b 1 2 . , a 1 . a . 1 a"
-        self._by_word = splitter is not None and (
-            len(splitter.pre_tokenize_str(probe)) == len(probe.split())
-        )
+class _Decoder:
+    """Turns lists of ids into texts."""
 
-    def __call__(self, text: str) -> bytes:
-        if not self._by_word:
-            return self._tokenize(text)
-        head, *words = _SPACE_BEFORE_WORD.split(text)
-        return self[head,] + b"".join(map(self.__getitem__, words))
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        count = max(tokenizer.get_vocab().values()) + 1
+        self._tokens = pa.array([tokenizer.id_to_token(number) for number in range(count)])
+        self._decoder = tokenizer.decoder
 
-    def __missing__(self, key: str | tuple[str]) -> bytes:
-        """A word that follows a space, or in a tuple what comes before the first such word."""
-        text = key[0] if isinstance(key, tuple) else " " + key
-        ids = self._tokenize(text)
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        if len(text) <= _LONGEST_REMEMBERED:
-            self[key] = ids
-        return ids
-
-    def _tokenize(self, text: str) -> bytes:
-        encoding = self._vocabulary.value.encode(text, add_special_tokens=False)
-        return array("i", encoding.ids).tobytes()
+    def __call__(self, lists: pa.Array) -> pa.Array | list[str]:
+        ids = np.asarray(lists.flatten().fill_null(-1))
+        listed = np.concatenate([[False], self._tokens.is_valid(), [False]])
+        known = listed.take(ids + 1, mode="clip")
+        bounds = bounds_of(np.asarray(pc.list_value_length(lists).fill_null(0)))
+        bounds -= np.searchsorted(np.flatnonzero(~known), bounds)
+        spelled = as_lists(self._tokens.take(ids[known]), bounds)
+        if self._decoder is None:
+            return pc.binary_join(spelled, " ")
+        return [self._decoder.decode(tokens) for tokens in spelled.to_pylist()]
 
 
 def _encode_shared_chunks(
-    texts: DataFrame, vocabulary: Broadcast, chunk_bytes: int, most: int
+    texts: DataFrame, encoder: Broadcast, chunk_bytes: int, most: int
 ) -> dict[str, bytes]:
     """Count all chunks by fingerprint, and encode one copy of those most worth sharing."""
 
@@ -159,8 +153,12 @@ def _encode_shared_chunks(
             yield hash_spans(data, cuts[:-1], cuts[1:]).view(np.int64), np.diff(cuts)
 
     chunks = map_pieces(texts, fingerprints, "fingerprint long, size long")
-    counts = chunks.where(chunks.size <= _LONGEST_SHARED * chunk_bytes).groupBy(chunks.columns).count()
-    best = counts.where("count > 1").orderBy(F.expr("(1 - count) * size"), "fingerprint").limit(most)
+    counts = (
+        chunks.where(chunks.size <= _LONGEST_SHARED * chunk_bytes).groupBy(chunks.columns).count()
+    )
+    best = (
+        counts.where("count > 1").orderBy(F.expr("(1 - count) * size"), "fingerprint").limit(most)
+    )
     wanted = frozenset(best.toArrow()["fingerprint"].to_pylist())
 
     def copies(pieces: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -171,34 +169,32 @@ def _encode_shared_chunks(
             yield [_strings(data, cuts).filter(np.array([key in missing for key in found], bool))]
             missing.difference_update(found)
 
-    encoder = _Encoder(vocabulary)
+    def encode(batch: pa.Array) -> Columns:
+        return [encoder.value.many(batch)]
+
     once = map_pieces(texts, copies, "chunk string").distinct()
-    encoded = annotate(once, ["chunk"], lambda batch: [list(map(encoder, batch.to_pylist()))], "ids binary")
+    encoded = annotate(once, ["chunk"], encode, "ids binary")
     return dict(zip(*encoded.toArrow().to_pydict().values()))
 
 
 def _strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    return pa.LargeStringArray.from_buffers(len(bounds) - 1, *map(pa.py_buffer, (bounds, data)))
+    return as_binaries(data, bounds).view(pa.large_string())
 
 
-def _join_chunks(chunks: Sequence[str], shared: Mapping[str, bytes], encode: _Encoder) -> bytearray:
-    """The packed ids of a text, from those of its chunks.
+def _join_chunks(chunks: Sequence[tuple[str, bytes]], encode: Callable[[str], bytes]) -> bytearray:
+    """The packed ids of a text, from its chunks and theirs.
 
     Each step extends the exact ids of the text so far by one chunk. A window grows at most to all
     of that, where there is nothing left to disagree with.
     """
-    text, ids, cut, end = "".join(chunks), bytearray(), 0, 0
-    for chunk in chunks:
-        end += len(chunk)
-        if end < len(text) and not _SPACE_BEFORE_WORD.search(chunk):
-            continue  # Nothing can be settled inside a word, so the chunk goes with the next.
-        chunk, reach = text[cut:end], _FIRST_REACH
-        chunk_ids = shared.get(chunk) or encode(chunk)
+    text, ids, cut = "".join(chunk for chunk, _ in chunks), bytearray(), 0
+    for chunk, chunk_ids in chunks:
+        end, reach = cut + len(chunk), _FIRST_REACH
         while cut:
             start, stop = _break_before(text, cut - reach), _break_after(text, cut + reach, end)
             left, right, across = map(encode, (text[start:cut], text[cut:stop], text[start:stop]))
-            left_agrees = ids.endswith(left) and across[:_ID_BYTES] == left[:_ID_BYTES]
-            right_agrees = chunk_ids.startswith(right) and across[-_ID_BYTES:] == right[-_ID_BYTES:]
+            left_agrees = ids.endswith(left) and across[:ID_BYTES] == left[:ID_BYTES]
+            right_agrees = chunk_ids.startswith(right) and across[-ID_BYTES:] == right[-ID_BYTES:]
             if (left_agrees or start == 0) and (right_agrees or stop == end):
                 del ids[len(ids) - len(left) :]
                 chunk_ids = across + chunk_ids[len(right) :]

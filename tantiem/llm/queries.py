@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tantiem.llm.bpe import decode_documents, encode_documents, load_tokenizer
+from tantiem.llm.bpe import encode_documents, load_tokenizer
 from tantiem.llm.decontamination import find_benchmark_leaks
 from tantiem.llm.language_model import count_ngrams, learn_weights, score_documents
 from tantiem.llm.main_text import extract_main_text
@@ -46,7 +46,9 @@ def sentence_token_counts(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Every document and benchmark item of which it holds half or more, in whatever order."""
-    documents, benchmark = (read_table(spark, corpus_dir, name) for name in ("documents", "benchmark"))
+    documents, benchmark = (
+        read_table(spark, corpus_dir, name) for name in ("documents", "benchmark")
+    )
     return find_benchmark_leaks(documents, benchmark)
 
 
@@ -73,8 +75,8 @@ def personal_data_spans(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Every document encoded and decoded again, with a digest of its ids and of their text."""
     tokenizer = load_tokenizer(tokenizer_file(WORD_VOCABULARY))
-    encoded = encode_documents(read_table(spark, corpus_dir, "documents"), tokenizer)
-    return decode_documents(encoded, tokenizer).select(
+    documents = read_table(spark, corpus_dir, "documents")
+    return encode_documents(documents, tokenizer, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
@@ -87,7 +89,9 @@ def token_digests(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Every document's toxicity, under a model that never saw a fifth of the labels."""
     documents, held_out = read_table(spark, corpus_dir, "documents"), _fold(5) == 0
-    model = train_toxicity_model(documents, read_table(spark, corpus_dir, "labels").where(~held_out))
+    model = train_toxicity_model(
+        documents, read_table(spark, corpus_dir, "labels").where(~held_out)
+    )
     return score_toxicity(documents, model).select(
         "doc_id",
         held_out.alias("held_out"),

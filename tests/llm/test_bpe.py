@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -10,11 +11,12 @@ from tokenizers import Tokenizer, models
 
 from tantiem.llm import queries
 from tantiem.llm.bpe import cut_chunks, decode_documents, encode_documents, load_tokenizer
+from tantiem.llm.piece_encoder import PLAIN_CHARACTERS, PieceEncoder
 from tantiem.llm.tables import tokenizer_file
 from tests.llm.support import ODD_TEXTS, documents, in_order, prose, sample_table, with_clashes
 from tests.support import frame, rows_of
 
-FRAGMENTS = [*"   \n\t'se1.é漢Σİ́ \x1c", "ll", "the", "ing", "<|endoftext|>", "  "]
+FRAGMENTS = [*"   \n\t'se1.é漢Σİ́ \x1c", "ll", "the", "ing", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 def assert_exact(spark, tokenizer, texts, **options):
@@ -31,7 +33,12 @@ def assert_exact(spark, tokenizer, texts, **options):
 def test_joins_are_repaired_wherever_the_cuts_fall(spark, vocabulary):
     chance = random.Random(7)
     jumbles = ["".join(chance.choices(FRAGMENTS, k=300)) for _ in range(200)]
-    texts = [*ODD_TEXTS, *jumbles, *(jumble[5:] for jumble in jumbles[:50]), "".join(prose(chance, 20_000))]
+    texts = [
+        *ODD_TEXTS,
+        *jumbles,
+        *(jumble[5:] for jumble in jumbles[:50]),
+        "".join(prose(chance, 20_000)),
+    ]
     tokenizer = load_tokenizer(tokenizer_file(vocabulary))
     rows = assert_exact(spark, tokenizer, texts, chunk_bytes=24, shared_chunks=300)
     assert sum(row["n_chunks"] for row in rows) > 3000 > sum(row["n_reused"] for row in rows) >= 600
@@ -45,7 +52,20 @@ def test_windows_widen_where_merges_reach_across_many_words(spark):
     tokenizer = Tokenizer(models.BPE({token: at for at, token in enumerate(tokens)}, merges))
     chance = random.Random(8)
     texts = [" ".join(chance.choices("aaaaaab", k=400)) for _ in range(50)]
-    assert sum(row["n_chunks"] for row in assert_exact(spark, tokenizer, texts, chunk_bytes=16)) > 200
+    assert sum(
+        row["n_chunks"] for row in assert_exact(spark, tokenizer, texts, chunk_bytes=16)
+    ) > 200
+
+
+def test_every_plain_character_is_prepared_as_the_library_would():
+    tokenizer = load_tokenizer(tokenizer_file(queries.WORD_VOCABULARY))
+    encode = PieceEncoder(tokenizer)
+    signs = re.findall(f"[{PLAIN_CHARACTERS}]", "".join(map(chr, range(2**16))))
+    texts = [sign.join(["", "a", "", "1", "b.", " '", " E", ""]) for sign in signs]
+    for text, packed in zip(texts, encode.many(pa.array(texts)), strict=True):
+        expected = tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(packed, np.int32).tolist() == expected and encode.one(text) == packed
+    assert len(encode) > 20_000
 
 
 def test_a_passage_is_cut_in_the_same_places_wherever_it_stands():
@@ -58,7 +78,9 @@ def test_a_passage_is_cut_in_the_same_places_wherever_it_stands():
 def test_null_and_unknown_ids_are_skipped_and_an_empty_table_stays_empty(spark):
     tokenizer = load_tokenizer(tokenizer_file(queries.WORD_VOCABULARY))
     lists = frame(spark, [(None,), ([320, None, -1, 10**6, 49407],)], "ids array<int>")
-    assert rows_of(decode_documents(lists, tokenizer), "decoded") == [("",), ("a</w> <|endoftext|>",)]
+    assert rows_of(decode_documents(lists, tokenizer), "decoded") == [
+        ("",), ("a</w> <|endoftext|>",)
+    ]
     assert_exact(spark, tokenizer, [])
 
 
