@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tantiem.llm.arrays import bounds_of, changes, mix, rolling_hashes
 from tantiem.llm.sentences import Sentences
@@ -21,6 +22,7 @@ from tantiem.llm.string_kernel import Landmarks
 
 # The share of the texts with an insult in them that are labelled toxic.
 _PURITY = 0.97
+_STEM_LENGTHS = (4, 5, 7)
 _COST = 30.0
 # Altered spellings per insult, and what each counts for beside a sentence.
 _RESPELLINGS, _RESPELLING_WEIGHT = 6, 0.5
@@ -90,19 +92,36 @@ class _Sample:
 
 
 def _evidence(sample: _Sample, toxic: np.ndarray) -> np.ndarray:
-    """Per word, the log odds that it is an insult, if one is among all words as frequent."""
-    in_toxic, in_clean = np.zeros((2, len(sample.vocabulary)), int)
-    for words in _without_copies(sample, np.flatnonzero(toxic)):
-        in_toxic[words] += 1
-    for number in np.flatnonzero(~toxic):
-        in_clean[sample.text(number)] += 1
+    """Per word, the log odds that it is an insult.
+
+    An insult with many forms may be too rare in each. So the toxic texts that no single word
+    explains are looked at again, by the stems of their words.
+    """
+    offending = list(_without_copies(sample, np.flatnonzero(toxic)))
+    clean = list(map(sample.text, np.flatnonzero(~toxic)))
+    evidence = _log_odds(np.arange(len(sample.vocabulary)), offending, clean)
+    unexplained = [words for words in offending if not (evidence[words] > 0).any()]
+    for length in _STEM_LENGTHS if unexplained else ():
+        stems = pc.dictionary_encode(pc.binary_slice(sample.vocabulary, 0, length)).indices
+        by_stem = _log_odds(np.asarray(stems), unexplained, clean)
+        for words in unexplained:
+            evidence[words] = np.maximum(evidence[words], by_stem[words])
+    return evidence
+
+
+def _log_odds(
+    families: np.ndarray, toxic_texts: Sequence[np.ndarray], clean_texts: Sequence[np.ndarray]
+) -> np.ndarray:
+    """That a word's family is an insult, if one is among all families that are as frequent."""
+    in_toxic, in_clean = np.zeros((2, len(families)), int)
+    for counts, texts in ((in_toxic, toxic_texts), (in_clean, clean_texts)):
+        for words in texts:
+            counts[families[words]] += 1
     seen = in_toxic + in_clean
     by_chance = (in_toxic.sum() + 1) / (seen.sum() + 2)
-    ratio = (
-        in_toxic * np.log(_PURITY / by_chance) + in_clean * np.log((1 - _PURITY) / (1 - by_chance))
-    )
+    gain, loss = np.log(_PURITY / by_chance), np.log((1 - by_chance) / (1 - _PURITY))
     as_frequent = np.cumsum(np.bincount(seen)[::-1])[::-1]
-    return ratio - np.log(as_frequent[seen])
+    return (gain * in_toxic - loss * in_clean - np.log(as_frequent[seen]))[families]
 
 
 def _without_copies(sample: _Sample, numbers: np.ndarray) -> Iterator[np.ndarray]:

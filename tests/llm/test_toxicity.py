@@ -74,6 +74,17 @@ def test_insults_are_caught_through_gaps_and_inserted_characters(spark, model):
     assert rows_of(kept, "doc_id", "score") == [(key, "mine") for key in range(len(harmless))]
 
 
+def test_an_insult_whose_every_form_is_seen_once_is_learned_by_its_stem(spark):
+    chance = random.Random(16)
+    forms = [f"blockhead{first}{second}" for first in "aeiou" for second in "lmnr"]
+    texts = [" ".join(prose(chance, 30) + forms[key : key + 1]) for key in range(200)]
+    labels = frame(spark, [(key, int(key < len(forms))) for key in range(200)], LABELS)
+    model = train_toxicity_model(documents(spark, texts), labels)
+    assert (
+        rows_of(drop_toxic(documents(spark, ["blockheaded", "head"]), model), "text") == [("head",)]
+    )
+
+
 def test_toxic_sentences_are_counted_and_wordless_texts_score_low(spark, model):
     corpus = documents(spark, [None, "Dimwit, dimwit. Fine.\n\nScoundrel", "...", "dimwit"])
     rows = in_order(score_toxicity(corpus.coalesce(1), model))
