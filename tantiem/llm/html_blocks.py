@@ -95,7 +95,8 @@ class _Page:
     def add_text(self, raw: str) -> None:
         self._parts.append(text := unescape(raw))
         self._after_break &= text.isspace()
-        if self._in_link:
+        # A headline often links to its own page.
+        if self._in_link and self._element.tag != "h1":
             self._linked += len(" ".join(text.split()))
 
     def add_tag(self, tag: str, closing: bool, attributes: str) -> None:

@@ -45,7 +45,8 @@ _WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 # A name such as "has-sidebar" or "tag-cookies" tells of the element's surroundings or subject.
 _NOT_ITSELF = ("has", "with", "no", "tag", "category")
 _LEAST_UNLINKED = 0.3
-_SMOOTHING = 0.9
+# The features that are per block, and how far all are drawn towards their region's.
+_RATIOS, _SMOOTHING = [1, 3], 0.9
 # What is left of a score for each step that its region is away from the article's centre.
 _DECAY = 0.5
 
@@ -59,6 +60,8 @@ class _Step(NamedTuple):
 
 Path = tuple[_Step, ...]
 
+_LINK = _Step("a", (), 0, is_prose=True)
+
 
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Add the ``text`` of the article in each page's ``html``, its blocks a blank line apart.
@@ -89,11 +92,11 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     content = {
         path
         for path, region, score in zip(paths, regions, fused)
-        if min(score, best) * _DECAY ** _steps_away(region, centre) >= threshold * best
+        if min(score, best) * _DECAY ** _steps_away(path, region, centre) >= threshold * best
     }
     # A headline often has an element of its own, beside the one that holds the paragraphs.
     if top_heading == "h1" and content.isdisjoint(headlines):
-        content.update(path for path in headlines if _steps_away(path, centre) <= 3)
+        content.update(path for path in headlines if _shared(path, centre) >= len(centre) - 2)
     return "\n\n".join(block.text for path, block in placed if path in content)
 
 
@@ -112,13 +115,13 @@ def _path_features(placed: Sequence[tuple[Path, Block]]) -> dict[Path, tuple[flo
 
 
 def _smooth(features: np.ndarray, regions: Sequence[Path]) -> np.ndarray:
-    """Draw each path's features towards their mean in its region, weighted by length of text."""
+    """Draw each path's features towards its region's: the sum of totals, and the mean of ratios."""
     numbers: dict[Path, int] = {}
     region = [numbers.setdefault(each, len(numbers)) for each in regions]
-    sums = np.zeros((len(numbers), features.shape[1]))
-    np.add.at(sums, region, features * features[:, :1])
-    means = sums / np.bincount(region, features[:, 0])[:, None]
-    return features + _SMOOTHING * (means[region] - features)
+    parts, pooled = features.copy(), np.zeros((len(numbers), features.shape[1]))
+    parts[:, _RATIOS] *= (features[:, 0] / np.bincount(region, features[:, 0])[region])[:, None]
+    np.add.at(pooled, region, parts)
+    return features + _SMOOTHING * (pooled[region] - features)
 
 
 def _fuse(features: np.ndarray) -> np.ndarray:
@@ -131,12 +134,12 @@ def _regions(
     """Each path's region, and the one at the centre of the article.
 
     That is the densest, but comments can outweigh an article, so being with the headline counts
-    too. If the headline stands in the element just around it, the two are one region.
+    too. If the headline stands in the element just around it, short of the body, the two are one.
     """
     regions, titled = list(map(_region, paths)), set(map(_region, headlines))
     favour = [4 if each in titled else 2 if each[:-1] in titled else 1 for each in regions]
     centre = regions[(_fuse(_smooth(features, regions)) * favour).argmax()]
-    if centre in titled or centre[:-1] not in titled:
+    if centre in titled or centre[:-1] not in titled or len(centre) == 2:
         return regions, centre
     return [each[:-1] if each == centre else each for each in regions], centre[:-1]
 
@@ -147,11 +150,16 @@ def _region(path: Path) -> Path:
     return path
 
 
-def _steps_away(path: Path, centre: Path) -> int:
-    """The elements to leave on the way from the centre, and one more to enter another branch."""
-    unlike = (depth for depth, (one, other) in enumerate(zip(path, centre)) if one != other)
-    shared = next(unlike, min(len(path), len(centre)))
-    return len(centre) - shared + (shared < min(len(path), len(centre)))
+def _steps_away(path: Path, region: Path, centre: Path) -> int:
+    """The elements to leave and enter from the centre. Paragraphs just within it are no further."""
+    if region[:-1] == centre and path != region:
+        return 0
+    return len(centre) + len(region) - 2 * _shared(region, centre)
+
+
+def _shared(one: Path, other: Path) -> int:
+    unlike = (depth for depth, steps in enumerate(zip(one, other)) if steps[0] != steps[1])
+    return next(unlike, min(len(one), len(other)))
 
 
 def _with_paths(blocks: Sequence[Block]) -> list[tuple[Path, Block]]:
@@ -175,7 +183,8 @@ def _with_paths(blocks: Sequence[Block]) -> list[tuple[Path, Block]]:
         in_article = element.tag == "section" and any(step.tag == "article" for step in above)
         is_prose = not place and (element.tag in PROSE_TAGS or in_article and not element.classes)
         paths[element] = (*above, _Step(element.tag, element.classes, place, is_prose))
-    return [(paths[block.element], block) for block in blocks if block.element in paths]
+    kept = (block for block in blocks if block.element in paths)
+    return [(paths[block.element] + (_LINK,) * (block.linked_share == 1), block) for block in kept]
 
 
 def _is_furniture(element: Element, wraps_page: bool) -> bool:

@@ -46,6 +46,10 @@ LAYOUTS = {
         f"<div class=x1>{LINKS}</div><article>{HEADLINE}<div class=x2>{BODY}</div>"
         f"<div class=x3>Try our ferries!</div></article><div class=x4>{LONG}</div>"
     ),
+    "flat": (
+        f"<h1><a href=/self>{BLOCKS[0]}</a></h1><div class=k1>{BODY}{LINKS}"
+        f"<div class=k2>{REMARKS}</div></div><div class=k3><p>{LONG}<p>{LONG}</div>"
+    ),
     "table": (
         f"<table><tr><td>{LINKS}<td>{HEADLINE}{BODY}<tr><td colspan=2>All rights reserved.</table>"
     ),
