@@ -66,6 +66,8 @@ def _maximal_matches(
             length = room if equal.all() else int(equal.argmin())
             if length >= width:
                 yield -length, at, to
+            if length == len(pattern):
+                return
 
 
 def _free_windows(tokens: np.ndarray, free: np.ndarray, width: int) -> Iterator[tuple[int, int]]:
