@@ -9,7 +9,7 @@ encoded again, and widened until both its ends agree exactly with the chunks' ow
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import pairwise
 from pathlib import Path
 
@@ -76,20 +76,8 @@ def encode_documents(
     shared = spark.sparkContext.broadcast(shared)
 
     def encode(batch: pa.Array) -> Columns:
-        data, cuts, bounds = cut_chunks(batch, chunk_bytes)
-        chunks = _strings(data, cuts)
-        spelled = chunks.to_pylist()
-        new = np.array([chunk not in shared.value for chunk in spelled], bool)
-        fresh = iter(encoder.value.many(chunks.filter(new)))
-        encoded = [
-            (each, next(fresh) if is_new else shared.value[each])
-            for each, is_new in zip(spelled, new)
-        ]
-        packed = [_join_chunks(encoded[slice(*own)], encoder.value.one) for own in pairwise(bounds)]
-        id_bounds = bounds_of([len(ids) // ID_BYTES for ids in packed])
-        ids = as_lists(np.frombuffer(b"".join(packed), np.int32), id_bounds)
-        reused = np.diff(bounds_of(~new)[bounds])
-        return [ids, np.diff(bounds), reused] + ([decoder.value(ids)] if round_trip else [])
+        columns = _encode_batch(batch, chunk_bytes, shared.value, encoder.value)
+        return [*columns, decoder.value(columns[0])] if round_trip else columns
 
     fields = "ids array<int>, n_chunks long, n_reused long" + ", decoded string" * round_trip
     return annotate(documents, [text_of()], encode, fields)
@@ -177,6 +165,21 @@ def _encode_shared_chunks(
     return dict(zip(*encoded.toArrow().to_pydict().values()))
 
 
+def _encode_batch(
+    texts: pa.Array, chunk_bytes: int, shared: Mapping[str, bytes], encoder: PieceEncoder
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Each text's ids, its number of chunks, and how many of those were encoded already."""
+    data, cuts, bounds = cut_chunks(texts, chunk_bytes)
+    chunks = _strings(data, cuts).to_pylist()
+    reused = np.array([chunk in shared for chunk in chunks], bool)
+    fresh = iter(encoder.many(_strings(data, cuts).filter(~reused)))
+    encoded = [(chunk, shared[chunk] if chunk in shared else next(fresh)) for chunk in chunks]
+    packed = [_join_chunks(encoded[start:end], encoder.one) for start, end in pairwise(bounds)]
+    id_bounds = bounds_of([len(ids) // ID_BYTES for ids in packed])
+    ids = as_lists(np.frombuffer(b"".join(packed), np.int32), id_bounds)
+    return ids, np.diff(bounds), np.diff(bounds_of(reused)[bounds])
+
+
 def _strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return as_binaries(data, bounds).view(pa.large_string())
 

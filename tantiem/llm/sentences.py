@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tantiem.llm.arrays import bounds_of, ranges, runs
+from tantiem.llm.arrays import as_binaries, bounds_of, ranges, runs
 from tantiem.llm.texts import FOLDS, SHAPES, code_points, is_alphanumeric, sentence_ends
 
 
@@ -20,32 +20,39 @@ class Sentences:
 
     def __init__(self, texts: pa.Array) -> None:
         points, text_starts = code_points(texts)
-        shapes, folds = SHAPES.take(points, mode="clip"), FOLDS.take(points, mode="clip")
+        shapes = SHAPES.take(points, mode="clip")
         in_word = is_alphanumeric(shapes)
         starts, ends = runs(in_word)
-        doubled = in_word & np.roll(in_word, 1) & (folds == np.roll(folds, 1))
-        drawn_out = doubled & np.roll(doubled, 1)
-        letters = folds[in_word & ~drawn_out]
-        bounds = bounds_of(ends - starts)
-        bounds[1:] -= np.searchsorted(np.flatnonzero(drawn_out), ends)
-
-        spaces = np.cumsum(shapes == ord(" "), dtype=np.int32)[starts]
-        single = ends - starts == 1
-        spelled = (
-            single[:-1] & single[1:] & (np.diff(starts) == 2) & (points[ends[:-1]] == ord(" "))
-        )
-        firsts, lasts = runs(spelled | (np.diff(spaces) == 0))
+        letters, bounds = _spelling(FOLDS.take(points, mode="clip"), in_word, starts, ends)
+
+        firsts, lasts = runs(_joins_next(points, shapes, starts, ends))
         lengths = bounds[lasts + 1] - bounds[firsts]
-        letters = np.concatenate([letters, letters[ranges(bounds[firsts], lengths)]])
-        bounds = np.concatenate([bounds, bounds[-1] + np.cumsum(lengths)])
-        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(letters)]
-        encoded = pc.dictionary_encode(
-            pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
-        )
-        plain, joined = np.split(np.asarray(encoded.indices), [len(starts)])
+        joined = as_binaries(letters[ranges(bounds[firsts], lengths)], bounds_of(lengths))
+        encoded = pc.dictionary_encode(pa.concat_arrays([as_binaries(letters, bounds), joined]))
+        numbers = np.asarray(encoded.indices)
 
         self.vocabulary: pa.Array = encoded.dictionary
-        self.words = np.insert(plain, firsts, joined)
+        self.words = np.insert(numbers[: len(starts)], firsts, numbers[len(starts) :])
         places = np.insert(starts, firsts, starts[firsts])
         self.sentence_bounds = np.append(0, np.searchsorted(places, sentence_ends(points)))
         self.text_bounds = np.searchsorted(places, text_starts)
+
+
+def _spelling(
+    folds: np.ndarray, in_word: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The runs' letters end to end, and their bounds, without any third letter of a kind."""
+    doubled = in_word & np.roll(in_word, 1) & (folds == np.roll(folds, 1))
+    drawn_out = doubled & np.roll(doubled, 1)
+    bounds = bounds_of(ends - starts)
+    bounds[1:] -= np.searchsorted(np.flatnonzero(drawn_out), ends)
+    return folds[in_word & ~drawn_out], bounds
+
+
+def _joins_next(
+    points: np.ndarray, shapes: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> np.ndarray:
+    spaces_before = np.cumsum(shapes == ord(" "), dtype=np.int32)[starts]
+    single = ends - starts == 1
+    one_space = (starts[1:] - ends[:-1] == 1) & (points[ends[:-1]] == ord(" "))
+    return (np.diff(spaces_before) == 0) | (single[:-1] & one_space & single[1:])
