@@ -7,8 +7,9 @@ street addresses, local phone numbers, mistyped cards and passwords. Nothing is
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,25 +17,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tantiem.llm.arrays import changes, hash_spans, owners, reduce_each
+from tantiem.llm.arrays import changes
 from tantiem.llm.batches import Columns, annotate, text_of
 from tantiem.llm.crf import ChainCrf
 from tantiem.llm.personal_patterns import PATTERN_KINDS, Span, pattern_spans
-from tantiem.llm.texts import FOLDS, SHAPES, code_points, is_alphanumeric
+from tantiem.llm.word_shapes import FeatureSpace, Tokens
 
 MAX_EXAMPLES = 20_000
 
-# Characters that keep a token together where they stand between letters or digits.
-_CONNECTORS = b".-_@+/'"
-# One bit for each sort of character that a token may hold.
-_SORTS = np.array([1 << b"aA0.-_@".find(shape) % 8 for shape in range(256)], np.uint8)
-_LENGTH_STEPS = np.array([2, 3, 4, 5, 6, 7, 9, 11, 13, 15, 16, 17, 20, 26])
-# How far before and after a token its neighbours' word, shape and outline count as its features.
-_WINDOWS = (range(-3, 3), range(-2, 3), range(-1, 2))
-# A word or shape that is rarer in the examples is learned as unknown.
-_LEAST_SEEN = 6
-_NO_TOKEN, _UNKNOWN, _FIRST_KNOWN = range(3)
-
 _SPANS = "spans array<struct<kind: string, start: long, end: long, by_pattern: boolean>>"
 _PIECE_BYTES = 2**19
 
@@ -44,21 +34,21 @@ class Tagger:
     """Label 0 is outside any span. Labels 2k + 1 and 2k + 2 begin and continue one of kind k."""
 
     kinds: Sequence[str]
-    known: Sequence[pa.Array]
+    space: FeatureSpace
     crf: ChainCrf
 
     def spans(self, texts: pa.Array) -> list[list[Span]]:
         """The tagged spans of each text."""
-        tokens = _Tokens(texts)
-        labels = self.crf.decode(tokens.features(self.known), tokens.line_lengths)
-        kinds = (labels - 1) // 2
-        edges = np.flatnonzero(changes(kinds) | (labels % 2 == 1) | changes(tokens.lines))
-        firsts, lasts = edges, np.append(edges[1:], len(labels))[: len(edges)] - 1
-        tagged, found = labels[firsts] > 0, [[] for _ in range(len(texts))]
-        for first, last in zip(firsts[tagged], lasts[tagged]):
-            text = np.searchsorted(tokens.text_bounds, tokens.starts[first], "right") - 1
-            span = np.array([tokens.starts[first], tokens.ends[last]]) - tokens.text_bounds[text]
-            found[text].append((self.kinds[kinds[first]], *span.tolist()))
+        tokens = Tokens(texts)
+        labels = self.crf.decode(self.space.features(tokens), tokens.line_lengths)
+        kinds, tagged = (labels - 1) // 2, labels > 0
+        begins = changes(kinds) | (labels % 2 == 1) | changes(tokens.lines)
+        starts, ends = tokens.starts[tagged & begins], tokens.ends[tagged & np.roll(begins, -1)]
+        text = np.searchsorted(tokens.text_bounds, starts, "right") - 1
+        origins, found = tokens.text_bounds[text], [[] for _ in range(len(texts))]
+        spans = np.transpose([text, kinds[tagged & begins], starts - origins, ends - origins])
+        for number, kind, start, end in spans.tolist():
+            found[number].append((self.kinds[kind], start, end))
         return found
 
 
@@ -70,30 +60,12 @@ def train_tagger(labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> Tagge
     """
     distinct = labelled.select(text_of(), "spans").distinct()
     sample = distinct.orderBy(F.xxhash64("text", "spans")).limit(max_examples).toArrow()
-    tokens = _Tokens(sample["text"].combine_chunks())
-    spans = [
-        (span["kind"], origin + span["start"], min(origin + span["end"], end))
-        for origin, end, own in zip(
-            tokens.text_bounds, tokens.text_bounds[1:], sample["spans"].to_pylist()
-        )
-        for span in own or ()
-        if span and None not in span.values()
-    ]
-    kinds, labels = sorted({kind for kind, _, _ in spans}), np.zeros(len(tokens.starts), int)
-    for kind, start, end in spans:
-        inside = labels[
-            np.searchsorted(tokens.ends, start, "right") : np.searchsorted(tokens.starts, end)
-        ]
-        inside[:1], inside[1:] = 2 * kinds.index(kind) + 1, 2 * kinds.index(kind) + 2
-    counted = (np.unique(values, return_counts=True) for values in tokens.attributes)
-    known = [pa.array(values[counts >= _LEAST_SEEN]) for values, counts in counted]
-    n_features = sum(
-        len(window) * (len(values) + _FIRST_KNOWN) for window, values in zip(_WINDOWS, known)
-    )
-    shape = n_features, 2 * len(kinds) + 1
-    return Tagger(
-        kinds, known, ChainCrf.fit(tokens.features(known), labels, tokens.line_lengths, shape)
-    )
+    tokens = Tokens(sample["text"].combine_chunks())
+    kinds, labels = _labels(tokens, sample["spans"].to_pylist())
+    space = FeatureSpace.of(tokens)
+    shape = space.size, 2 * len(kinds) + 1
+    crf = ChainCrf.fit(space.features(tokens), labels, tokens.line_lengths, shape)
+    return Tagger(kinds, space, crf)
 
 
 def find_personal_data(documents: DataFrame, tagger: Tagger) -> DataFrame:
@@ -123,71 +95,43 @@ def mask_personal_data(documents: DataFrame, tagger: Tagger) -> DataFrame:
     return annotate(documents, [text_of(), F.isnull("text")], mask, "text string", _PIECE_BYTES)
 
 
-class _Tokens:
-    """The tokens of some texts, each a connected run of letters and digits or one other sign."""
-
-    def __init__(self, texts: pa.Array) -> None:
-        points, self.text_bounds = code_points(texts)
-        shapes = SHAPES.take(points, mode="clip")
-        in_word = is_alphanumeric(shapes)
-        between = np.flatnonzero(
-            np.roll(in_word, 1) & np.roll(in_word, -1) & ~in_word & (shapes != ord(" "))
-        )
-        in_word[between] = np.isin(shapes[between], list(_CONNECTORS))
-        visible, continues = shapes != ord(" "), in_word & np.roll(in_word, 1)
-        self.starts = np.flatnonzero(visible & ~continues)
-        self.ends = np.flatnonzero(visible & ~np.roll(continues, -1)) + 1
-        line_lengths = np.diff(
-            np.searchsorted(self.starts, np.flatnonzero(points == ord("\n"))), prepend=0
-        )
-        self.line_lengths = line_lengths[line_lengths > 0]
-        self.lines = owners(self.line_lengths)
-
-        # A shape has one sign per run of like characters: "Aa" for "Anna", "0.0" for "3.14".
-        runs_begin = np.flatnonzero(visible & (changes(shapes) | ~continues))
-        signs, bounds = (
-            shapes[runs_begin], np.append(np.flatnonzero(~continues[runs_begin]), len(runs_begin))
-        )
-        sorts = reduce_each(np.bitwise_or, _SORTS[signs], bounds)
-        size = np.searchsorted(_LENGTH_STEPS, np.arange(32), "right").take(
-            self.ends - self.starts, mode="clip"
-        )
-        self.attributes = (
-            hash_spans(FOLDS.take(points, mode="clip"), self.starts, self.ends),
-            hash_spans(signs, bounds[:-1], bounds[1:]),
-            256 * size + sorts,
-        )
-
-    def features(self, known: Sequence[pa.Array]) -> np.ndarray:
-        """For each attribute and offset, the number of every token's feature."""
-        reach = max(abs(offset) for window in _WINDOWS for offset in window)
-        places = np.arange(len(self.lines)) + reach * (self.lines + 1)
-        rows, first = [], 0
-        for values, listed, window in zip(self.attributes, known, _WINDOWS):
-            spaced = np.full(
-                len(places) + reach * (len(self.line_lengths) + 1), _NO_TOKEN, np.int32
-            )
-            spaced[places] = pc.add(pc.index_in(values, listed), _FIRST_KNOWN).fill_null(_UNKNOWN)
-            for offset in window:
-                rows.append(spaced.take(places + offset) + first)
-                first += len(listed) + _FIRST_KNOWN
-        return np.array(rows)
+def _labels(tokens: Tokens, spans_by_text: Sequence[list | None]) -> tuple[list[str], np.ndarray]:
+    """The kinds that occur, and the label of every token. A span takes each token it touches."""
+    spans = [
+        (span["kind"], origin + span["start"], min(origin + span["end"], end))
+        for (origin, end), own in zip(pairwise(tokens.text_bounds), spans_by_text)
+        for span in own or ()
+        if span and None not in span.values()
+    ]
+    kinds, labels = sorted({kind for kind, _, _ in spans}), np.zeros(len(tokens.starts), int)
+    for kind, start, end in spans:
+        first = np.searchsorted(tokens.ends, start, "right")
+        inside = labels[first : np.searchsorted(tokens.starts, end)]
+        inside[:1], inside[1:] = 2 * kinds.index(kind) + 1, 2 * kinds.index(kind) + 2
+    return kinds, labels
 
 
 def _all_spans(tagger: Tagger, texts: pa.Array) -> list[list[tuple]]:
-    order = list(dict.fromkeys([*PATTERN_KINDS, *tagger.kinds])).index
+    rank = [*PATTERN_KINDS, *tagger.kinds].index
     may_match = pc.match_substring_regex(texts, "[0-9@]").to_pylist()
-    found = []
-    for text, worth_searching, tagged in zip(texts, may_match, tagger.spans(texts)):
-        matched = pattern_spans(text.as_py()) if worth_searching else []
-        spans = [(*span, True) for span in matched] + [(*span, False) for span in tagged]
-        kept, covered_to = [], 0
-        for span in sorted(spans, key=lambda span: span[1]):
-            if span[3] or span[2] > covered_to:
-                kept.append(span)
-            covered_to = max(covered_to, span[2] if span[3] else 0)
-        found.append(sorted(kept, key=lambda span: (span[1], order(span[0]))))
-    return found
+    matched = (
+        pattern_spans(text.as_py()) if maybe else [] for text, maybe in zip(texts, may_match)
+    )
+    return [
+        sorted(_united(*both), key=lambda span: (span[1], rank(span[0])))
+        for both in zip(matched, tagger.spans(texts))
+    ]
+
+
+def _united(matched: Sequence[Span], tagged: Sequence[Span]) -> Iterator[tuple]:
+    """All matched spans and the tagged ones within none of those, each marked if it was matched."""
+    spans = [(*span, True) for span in matched] + [(*span, False) for span in tagged]
+    matched_to = 0
+    for kind, start, end, by_pattern in sorted(spans, key=lambda span: span[1]):
+        if by_pattern:
+            matched_to = max(matched_to, end)
+        if by_pattern or end > matched_to:
+            yield kind, start, end, by_pattern
 
 
 def _masked(text: str, spans: Sequence[tuple]) -> str:

@@ -20,8 +20,9 @@ from tantiem.llm.personal_patterns import Span
 
 LABELLED = "text string, spans array<struct<kind: string, start: long, end: long>>"
 
-# In a form, # is a digit, % a number, ~ a word, ^ a capitalised word, & a hexadecimal string and
-# $ a string of capitals and digits. A kind in braces stands for one of its forms.
+# In a form, # is a digit, % a number, ~ a word, ^ a capitalised word, & a hexadecimal string,
+# $ a string of capitals and digits, and ? any compound of words and numbers, as in a path or in
+# code. A kind in braces stands for one of its forms.
 _FORMS = {
     "email": "~@~.com|~.~@~.org|~.%@~%.~.com|~_~%@~.net|~.%@~.~.~|^.^@~.de|~%@~-~.~",
     "ip": "%.%.%.%",
@@ -52,13 +53,15 @@ _LOOKALIKES = (
     "|in 20##|####|####-##-##|##/##/####|##:##|% ~|% ^|% ^ ^|^ %|#,###,###|(%)|(####)|19##-19##"
     '|#######|ISBN ###-#-###-#####-#|~ = "~"|~=%|"~ ~"|https://~.com/~/%|www.~.org|@~|~-~|~_~'
     "|~%|~.~|% + % = %|% % %|the name of ^|contact the ~|the password is ~|token ~|dear ~"
+    "|~'~|^'~|~^|^^|?|?|?|?|?|?|?|?|<~>|[~]|~(~, %)|~ = ~|~ = ?|“~” – ~;|#.####|>>> ~"
     "|the street|© 20## ^ ^|...|~!! ~!!|~*** ~***|^ ^ ^ ^ ^ ^ ^ ^ ^ ^|" + "^ " * 60
 )
+_COMPOUND_PARTS = list(map("".join, product(["", *".-_/'+"], "~~^%")))
 _COMMON_WORDS = "the of and to in is a for with at by from der die und de la le el que".split()
 _SYLLABLES = list(map("".join, product(["", *"bdfghjklmnprstvw"], "aeiouyéö", ["", *"dklmnrst"])))
 
 
-def example_table(spark: SparkSession, count: int = 2000, seed: int = 0) -> DataFrame:
+def example_table(spark: SparkSession, count: int = 3000, seed: int = 0) -> DataFrame:
     """Made-up sentences as ``text``, with the ``spans`` of personal data in them."""
     rows = as_batch(list(zip(*examples(count, seed))), arrow_schema(LABELLED))
     return spark.createDataFrame(pa.Table.from_batches([rows]))
@@ -98,5 +101,6 @@ def _fill(form: str, chance: random.Random) -> str:
         "^": lambda: drawn(_SYLLABLES, 1, chance.choice([2, 3, 4, 9])).capitalize(),
         "&": lambda: drawn("0123456789abcdef", 16, 48),
         "$": lambda: drawn(string.ascii_uppercase + string.digits, 18, 32),
+        "?": lambda: _fill(chance.choice("~^%") + drawn(_COMPOUND_PARTS, 1, 4), chance),
     }
     return "".join(makers[symbol]() if symbol in makers else symbol for symbol in form)

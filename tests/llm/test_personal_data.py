@@ -129,7 +129,9 @@ def test_masking_covers_what_only_the_tagger_sees_and_leaves_the_rest(spark, tag
         "use password=0a1b2c3d4e5f6a7b8c now": "use password=[SECRET] now",
         "word " * 20_000 + "4111 1111 1111 1111": "word " * 20_000 + "[CARD]",
     }
-    unchanged = [*ODD_TEXTS, *["Licensed under the General Public License, version 3."] * 2]
+    unchanged = [
+        *ODD_TEXTS, *["Licensed under the General Public License, version 3."] * 2, "Ed " * 500
+    ]
     corpus = with_clashes(documents(spark, [*masked, *unchanged]), "spans")
     result = mask_personal_data(corpus, tagger)
     assert result.dtypes == corpus.dtypes
