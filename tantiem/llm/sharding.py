@@ -68,9 +68,8 @@ def shard_by_bytes(
     in_part = F.row_number().over(Window.partitionBy("part").orderBy("key")) - 1
     row = F.col("row").withField("shard", F.expr(f"int(part DIV {per_shard})"))
     row = row.withField("slot", F.col("first_slot") + in_part)
-    return (
-        placed.repartitionById(shards * per_shard, "part").select(row.alias("row")).select("row.*")
-    )
+    exchanged = placed.repartitionById(shards * per_shard, "part")
+    return exchanged.select(row.alias("row")).select("row.*")
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
@@ -103,9 +102,9 @@ class _Histogram:
 
     def probes_in(self, gap: int, count: int) -> Iterator[str]:
         """Keys that cut a gap evenly, from above its lowest key up to its highest."""
-        low, high, digits = (
-            int(self.lowest[gap], 16), int(self.highest[gap], 16), len(self.lowest[gap])
-        )
+        low = int(self.lowest[gap], 16)
+        high = int(self.highest[gap], 16)
+        digits = len(self.lowest[gap])
         return (f"{high - (high - low) * step // count:0{digits}X}" for step in range(count))
 
 

@@ -48,9 +48,8 @@ class SmallWorld:
             wave = queries[start : start + _WAVE]
             nodes = np.zeros((len(wave), 1), np.int32)
             for layer in reversed(self.layers):
-                nodes, _ = self._walk(
-                    layer, wave, nodes, beam if layer is self.layers[0] else _STRIDE
-                )
+                width = beam if layer is self.layers[0] else _STRIDE
+                nodes, _ = self._walk(layer, wave, nodes, width)
             found[start : start + _WAVE] = nodes
         return found
 
@@ -64,12 +63,9 @@ class SmallWorld:
                 # The graph does not hold the earlier nodes of this wave yet.
                 earlier = np.where(members < members[:, None], members, -1)
                 candidates = np.hstack([entries[:count], earlier])
-                distances = np.hstack(
-                    [distances[:count], self._distances(self.vectors[members], earlier)]
-                )
-                layer[members, :degree] = self._select(
-                    *_nearest(candidates, distances, beam), degree
-                )
+                to_earlier = self._distances(self.vectors[members], earlier)
+                nearest = _nearest(candidates, np.hstack([distances[:count], to_earlier]), beam)
+                layer[members, :degree] = self._select(*nearest, degree)
                 self._link_back(layer, members, degree)
 
     def _walk(
@@ -123,9 +119,8 @@ class SmallWorld:
         for length in np.unique((held + offers)[held + offers > width]):
             full = held + offers == length
             distances = self._distances(self.vectors[receivers[full]], lists[full, :length])
-            layer[receivers[full]] = self._select(
-                *_nearest(lists[full, :length], distances, length), width
-            )
+            nearest = _nearest(lists[full, :length], distances, length)
+            layer[receivers[full]] = self._select(*nearest, width)
 
     def _distances(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """Squared distances from each query to its own row of nodes. Only -1 is infinitely far."""

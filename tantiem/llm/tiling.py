@@ -26,9 +26,8 @@ def greedy_tiles(pattern: np.ndarray, text: np.ndarray, shortest: int) -> list[T
         matches = sorted(_maximal_matches(pattern, pattern_free, text, text_free, width))
         while matches:
             negated_length, at, to = heapq.heappop(matches)
-            here, there = (
-                pattern_free[at : at - negated_length], text_free[to : to - negated_length]
-            )
+            here = pattern_free[at : at - negated_length]
+            there = text_free[to : to - negated_length]
             if here.all() and there.all():
                 here[:] = there[:] = False
                 tiles.append((at, to, -negated_length))

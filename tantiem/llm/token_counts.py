@@ -166,9 +166,9 @@ def _allocate(
 
     crossing = np.flatnonzero(touched > 1)
     parts = touched[crossing]
-    token, section, bounds = (
-        np.repeat(crossing, parts), ranges(first[crossing], parts), bounds_of(parts)
-    )
+    token = np.repeat(crossing, parts)
+    section = ranges(first[crossing], parts)
+    bounds = bounds_of(parts)
     overlap = np.minimum(token_ends[token], ends[section])
     overlap -= np.maximum(token_starts[token], starts[section])
     if rule == "proportional":
