@@ -2,118 +2,56 @@
 
 Each order's maximum-likelihood estimate is mixed with the next lower order's result, down to a
 uniform distribution. The weight depends on how often the context was seen, in buckets by powers
-of two, and is learned by expectation-maximisation on documents deleted from the counts.
-
-The counts grow with the corpus and are never broadcast or pruned. The corpus is stored once as
-blocks of token ids. For each order, every block sends its distinct n-grams with their own counts
-to the shards that own their hashes, and gets the totals back. A frequent n-gram is therefore one
-entry per block, not a hot key, and blocks and shards are both of bounded size.
+of two. It is learned by expectation-maximisation on held-out counts: the documents that were set
+apart are deleted from the counts one at a time, and predicted from all the others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tantiem.llm.arrays import GOLDEN, as_lists, bounds_of, changes, from_lists, mix, owners
-from tantiem.llm.batches import Columns, checkpoint, map_groups, map_pieces, text_of
-from tantiem.llm.texts import hashed_words
-from tantiem.operators.shape import stack
-
-# Bytes of text in a block, and tokens whose n-grams one shard adds up.
-BLOCK_BYTES = 4 * 2**20
-SHARD_TOKENS = 1_000_000
+from tantiem.llm.arrays import owners
+from tantiem.llm.batches import Columns, checkpoint, map_pieces
+from tantiem.llm.ngram_counts import Block, NgramCounts, TrainingSize
 
-# One training document in so many is deleted from the counts, in turn, to learn the weights.
-DELETED_EVERY = 20
 EM_STEPS = 12
 
 _BUCKETS = 64
-_START, _END = mix(np.array([1, 2], np.uint64))
-_SCORED, _COUNTED, _DELETED = range(3)
-
-_BLOCK = (
-    "tokens binary, vocabulary binary, doc_ids array<long>, lengths array<long>,"
-    " roles array<int>, n_tokens long, train_tokens long, train_documents long"
-)
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long,"
     " base_score double, score double"
 )
 
 
-@dataclass(frozen=True)
-class NgramCounts:
-    """A corpus in ``blocks``, with the training ``totals`` of every n-gram in each."""
-
-    blocks: DataFrame
-    totals: DataFrame
-    order: int
-    sizes: _Sizes
-
-
-@dataclass(frozen=True)
-class _Sizes:
-    documents: int
-    tokens: int
-    vocabulary: int
-
-
-def count_ngrams(
-    documents: DataFrame,
-    learn_from: Column,
-    order: int = 3,
-    deleted_every: int = DELETED_EVERY,
-    block_bytes: int = BLOCK_BYTES,
-    shard_tokens: int = SHARD_TOKENS,
-) -> NgramCounts:
-    """Count all n-grams up to ``order`` in the rows for which ``learn_from`` is true.
-
-    Tokens are the words between ASCII white space, with A to Z in lower case, and one end token,
-    which is all that a null or empty text has. Repeated rows are counted as often as they come.
-    To score further texts, add them as rows that are not learned from.
-    """
-    deleted = F.pmod(F.xxhash64("doc_id"), F.lit(deleted_every)) == 0
-    role = F.when(learn_from & deleted, _DELETED).when(learn_from, _COUNTED).otherwise(_SCORED)
-    texts = documents.select(text_of(), F.col("doc_id").cast("long"), role.alias("role"))
-    blocks = map_pieces(texts, _pack_blocks, _BLOCK, block_bytes)
-    blocks = checkpoint(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
-    n_tokens, train_tokens, train_documents = _sums(
-        blocks, "n_tokens", "train_tokens", "train_documents"
-    )
-    shards = n_tokens // shard_tokens + 1
-    totals = [checkpoint(_totals(blocks, n, shards), "totals") for n in range(1, order + 1)]
-    sizes = _Sizes(train_documents, train_tokens, *_sums(totals[0], "known"))
-    return NgramCounts(blocks, stack(totals).drop("known"), order, sizes)
-
-
 def learn_weights(counts: NgramCounts, steps: int = EM_STEPS) -> np.ndarray:
     """The weight of each order's own estimate, by order and bucket of the context's count.
 
-    An unseen context has weight 0. A bucket that no deleted token falls in keeps one half.
+    An unseen context has weight 0. A bucket that no held-out token falls in keeps one half.
     """
-    sizes, order = counts.sizes, counts.order
+    size, order = counts.size, counts.order
 
-    def deleted_counts(block: pa.Table) -> Columns:
-        _, estimates, buckets = _Block(block).evidence(sizes, order, deleted_only=True)
-        return [estimates.astype(np.float32).tobytes()], [buckets.tobytes()]
+    def held_out(block: Block) -> Columns:
+        others = [block.counts(n) - _within_document(block, n) for n in range(1, order + 1)]
+        tokens = np.repeat(size.tokens - block.lengths, block.lengths)
+        estimates, buckets = _evidence(block, others, tokens, size.documents - 1)
+        return [np.array(estimates, np.float32).tobytes()], [np.array(buckets, np.uint8).tobytes()]
 
-    evidence = _map_blocks(counts, deleted_counts, "estimates binary, buckets binary")
-    evidence = checkpoint(evidence, "deleted-counts")
+    evidence = counts.map_blocks(held_out, "estimates binary, buckets binary", only_apart=True)
+    evidence = checkpoint(evidence, "held-out-counts")
     weights = np.full((order, _BUCKETS), 0.5) * (np.arange(_BUCKETS) > 0)
     for _ in range(steps):
-        expect = partial(_expectations, weights.copy(), sizes)
-        expected = map_pieces(evidence, expect, "level int, bucket int, used double, reached double")
-        for level, bucket, used, reached in (
-            expected.groupBy("level", "bucket").sum("used", "reached").where("bucket > 0").collect()
-        ):
+        expect = partial(_expectations, weights.copy(), size)
+        expected = map_pieces(
+            evidence, expect, "level int, bucket int, used double, reached double"
+        )
+        summed = expected.where("bucket > 0").groupBy("level", "bucket").sum("used", "reached")
+        for level, bucket, used, reached in summed.collect():
             weights[level, bucket] = (used + 0.5) / (reached + 1)
     return weights
 
@@ -123,159 +61,68 @@ def score_documents(counts: NgramCounts, weights: np.ndarray) -> DataFrame:
 
     ``base_score`` is that of a unigram model with one added to every count. ``n_known`` tokens
     of ``n_tokens`` occur among the ``train_tokens``, and ``held_out`` rows were not learned from.
-    All unknown words share one place in the vocabulary. With nothing to learn from, every score
-    is 0. A null ``doc_id`` is passed on, and other columns are ignored.
+    All unknown words share one place in the vocabulary. A null or empty text has its end token
+    only, and with nothing to learn from every score is 0. A null ``doc_id`` is passed on, and
+    other columns are ignored.
     """
-    sizes, order = counts.sizes, counts.order
-
-    def score(rows: pa.Table) -> Columns:
-        block = _Block(rows)
-        unigrams, estimates, buckets = block.evidence(sizes, order)
-        base = (unigrams + 1) / (sizes.tokens + sizes.vocabulary + 1)
-        model = _interpolate(weights, sizes, estimates, buckets)[-1]
-        n_known, base_score, model_score = (
-            np.add.reduceat(values, block.starts)
-            for values in (np.sign(unigrams), np.log10(base), np.log10(model))
-        )
-        train_tokens = np.full(len(block.starts), sizes.tokens)
-        held_out = block.roles == _SCORED
-        return block.doc_ids, held_out, block.lengths, n_known, train_tokens, base_score, model_score
-
-    scores = _map_blocks(counts, score, _SCORES)
-    return scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
-
-
-class _Block:
-    """A stored block, unpacked from its row and any rows of totals that come with it."""
-
-    def __init__(self, rows: pa.Table | pa.RecordBatch) -> None:
-        self._rows, own = rows, pc.index(rows["tokens"].is_valid(), True).as_py()
-        vocabulary = np.frombuffer(rows["vocabulary"][own].as_buffer(), np.uint64)
-        self.tokens = vocabulary[np.frombuffer(rows["tokens"][own].as_buffer(), np.int32)]
-        self.doc_ids = rows["doc_ids"][own].values
-        self.lengths = np.asarray(rows["lengths"][own].values)
-        self.roles = np.asarray(rows["roles"][own].values)
-        self.starts = bounds_of(self.lengths)[:-1]
-
-    def ngrams(self, n: int) -> np.ndarray:
-        """The hash of the n-gram that ends at each token."""
-        if n == 1:
-            return self.tokens
-        return mix(_before(self.ngrams(n - 1), self.starts, _START) * GOLDEN + self.tokens)
-
-    def evidence(
-        self, sizes: _Sizes, order: int, deleted_only: bool = False
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each token's count, and per order its estimate and the bucket of its context's count.
-
-        A context's count is that of the shorter n-gram one token earlier. With ``deleted_only``,
-        just the deleted documents are looked at, each without its own part in the counts.
-        """
-        chosen = (self.roles == _DELETED) | (not deleted_only)
-        lengths, wanted = self.lengths[chosen], np.repeat(chosen, self.lengths)
-        counts, contexts = [], [np.repeat(sizes.tokens - lengths * deleted_only, lengths)]
-        for n in range(1, order + 1):
-            packets = self._rows.select(["shard", "totals"]).filter(pc.equal(self._rows["n"], n))
-            totals, ngrams = from_lists(packets.sort_by("shard")["totals"])[0], self.ngrams(n)
-            if deleted_only:
-                ordered = np.sort(ngrams)
-                slots = np.searchsorted(ordered[changes(ordered)], ngrams[wanted])
-                counts.append(totals[slots] - _repeats(owners(lengths) * len(totals) + slots))
-            else:
-                counts.append(totals[np.unique(ngrams, return_inverse=True)[1]])
-            openings = sizes.documents - deleted_only
-            contexts.append(_before(counts[-1], bounds_of(lengths)[:-1], openings))
-        contexts = np.array(contexts[:-1])
-        buckets = np.frexp(contexts)[1].astype(np.uint8)
-        buckets[0] = contexts[0] > 0
-        return counts[0], np.array(counts) / np.maximum(contexts, 1), buckets
-
-
-def _pack_blocks(pieces: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for piece in pieces:
-        words, bounds = hashed_words(piece["text"])
-        tokens = pc.dictionary_encode(pa.array(np.insert(words, bounds[1:], _END)))
-        lengths, roles = np.diff(bounds) + 1, np.asarray(piece["role"])
-        packed = [np.asarray(part).tobytes() for part in (tokens.indices, tokens.dictionary)]
-        learned = lengths[roles != _SCORED]
-        sizes = len(tokens), learned.sum(), len(learned)
-        yield [[value] for value in (*packed, piece["doc_id"].to_pylist(), lengths, roles, *sizes)]
-
-
-def _totals(blocks: DataFrame, n: int, shards: int) -> DataFrame:
-    """Per block and shard, the training counts of the block's n-grams in the order of their hashes.
-
-    The ``known`` column adds up to the number of distinct n-grams that were learned.
+    size, order = counts.size, counts.order
+
+    def score(block: Block) -> Columns:
+        seen = [block.counts(n) for n in range(1, order + 1)]
+        base = (seen[0] + 1) / (size.tokens + size.vocabulary + 1)
+        model = _interpolate(
+            weights, size, *_evidence(block, seen, size.tokens, size.documents)
+        )[-1]
+        per_token = np.sign(seen[0]), np.log10(base), np.log10(model)
+        n_known, *scores = (np.add.reduceat(values, block.starts) for values in per_token)
+        train_tokens = np.full(len(block.starts), size.tokens)
+        return block.doc_ids, ~block.learned, block.lengths, n_known, train_tokens, *scores
+
+    scored = counts.map_blocks(score, _SCORES)
+    return scored.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
+
+
+def _evidence(
+    block: Block, counts: list[np.ndarray], tokens: np.ndarray | int, documents: int
+) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Per order, each token's estimate and the bucket of its context's count.
+
+    A context's count is that of the shorter n-gram one token earlier. The empty context has a
+    single bucket, however many tokens there are.
     """
+    contexts = [tokens, *(block.before(shorter, documents) for shorter in counts[:-1])]
+    estimates = [count / np.maximum(context, 1) for count, context in zip(counts, contexts)]
+    return estimates, [np.sign(tokens), *(np.frexp(context)[1] for context in contexts[1:])]
 
-    def ask(pieces: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for row in (piece.slice(at, 1) for piece in pieces for at in range(len(piece))):
-            block = _Block(row)
-            learned = np.repeat(block.roles != _SCORED, block.lengths)
-            keys, slots = np.unique(block.ngrams(n), return_inverse=True)
-            counts = np.bincount(slots[learned], minlength=len(keys))
-            shard = ((keys >> 32) * shards >> 32).astype(np.int64)
-            firsts = np.flatnonzero(changes(shard))
-            bounds, sender = np.append(firsts, len(keys)), np.repeat(row["block"], len(firsts))
-            yield shard[firsts], sender, as_lists(keys.view(np.int64), bounds), as_lists(counts, bounds)
 
-    def answer(packets: pa.Table) -> Columns:
-        keys, bounds = from_lists(packets["keys"])
-        slots = np.asarray(pc.dictionary_encode(pa.array(keys)).indices)
-        totals = np.bincount(slots, from_lists(packets["counts"])[0]).astype(np.int64)
-        known = (np.arange(len(packets)) == 0) * np.count_nonzero(totals)
-        senders = (packets[name].combine_chunks() for name in ("block", "shard"))
-        return *senders, as_lists(totals[slots], bounds), known
+def _within_document(block: Block, n: int) -> np.ndarray:
+    own = block.ngrams(n).view(np.int64) + owners(block.lengths)
+    _, places, counts = np.unique(own, return_inverse=True, return_counts=True)
+    return counts[places]
 
-    asked = map_pieces(blocks, ask, "shard long, block long, keys array<long>, counts array<int>")
-    fields = "block long, shard long, totals array<long>, known long"
-    return map_groups(asked, "shard", answer, fields).withColumn("n", F.lit(n))
 
-
-def _map_blocks(counts: NgramCounts, compute, fields: str) -> DataFrame:
-    return map_groups(stack([counts.blocks, counts.totals]), "block", compute, fields)
-
-
-def _interpolate(
-    weights: np.ndarray, sizes: _Sizes, estimates: np.ndarray, buckets: np.ndarray
-) -> list[np.ndarray]:
+def _interpolate(weights: np.ndarray, size: TrainingSize, estimates, buckets) -> list[np.ndarray]:
     """Each token's probability under the model cut off at each order."""
-    levels = [1 / (sizes.vocabulary + 1)]
+    levels = [1 / (size.vocabulary + 1)]
     for by_bucket, estimate, bucket in zip(weights, estimates, buckets):
-        levels.append(levels[-1] + by_bucket[bucket] * (estimate - levels[-1]))
+        levels.append(levels[-1] + by_bucket.take(bucket) * (estimate - levels[-1]))
     return levels[1:]
 
 
 def _expectations(
-    weights: np.ndarray, sizes: _Sizes, pieces: Iterator[pa.RecordBatch]
+    weights: np.ndarray, size: TrainingSize, pieces: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
-    """How many deleted tokens are expected to reach each order and bucket, and to stop there."""
+    """How many held-out tokens are expected to reach each order and bucket, and to stop there."""
     used, reached = np.zeros((2, *weights.shape))
     for row in (row for piece in pieces for row in piece.to_pylist()):
         estimates = np.frombuffer(row["estimates"], np.float32).reshape(len(weights), -1)
         buckets = np.frombuffer(row["buckets"], np.uint8).reshape(len(weights), -1)
-        levels = _interpolate(weights, sizes, estimates.astype(float), buckets)
+        levels = _interpolate(weights, size, estimates.astype(float), buckets)
         passed_down = 1 / levels[-1]
         for level, bucket in reversed(list(enumerate(buckets))):
-            weight = weights[level, bucket]
+            weight = weights[level].take(bucket)
             used[level] += np.bincount(bucket, passed_down * weight * estimates[level], _BUCKETS)
             reached[level] += np.bincount(bucket, passed_down * levels[level], _BUCKETS)
             passed_down *= 1 - weight
     cells = np.nonzero(reached)
     yield *cells, used[cells], reached[cells]
-
-
-def _before(values: np.ndarray, starts: np.ndarray, opening: int) -> np.ndarray:
-    """The value one token earlier, which at the start of a document is ``opening``."""
-    earlier = np.roll(values, 1)
-    earlier[starts] = opening
-    return earlier
-
-
-def _repeats(values: np.ndarray) -> np.ndarray:
-    _, slots, counts = np.unique(values, return_inverse=True, return_counts=True)
-    return counts[slots]
-
-
-def _sums(rows: DataFrame, *columns: str) -> list[int]:
-    return [total or 0 for total in rows.agg(*map(F.sum, columns)).first()]

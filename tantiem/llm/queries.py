@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tantiem.llm.bpe import encode_documents, load_tokenizer
 from tantiem.llm.decontamination import find_benchmark_leaks
-from tantiem.llm.language_model import count_ngrams, learn_weights, score_documents
+from tantiem.llm.language_model import learn_weights, score_documents
 from tantiem.llm.main_text import extract_main_text
 from tantiem.llm.near_duplicates import group_near_duplicates
 from tantiem.llm.neighbours import build_index, search_index
+from tantiem.llm.ngram_counts import count_ngrams
 from tantiem.llm.odd_sketches import Likeness
 from tantiem.llm.personal_data import find_personal_data, train_tagger
 from tantiem.llm.personal_examples import example_table

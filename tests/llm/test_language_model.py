@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tantiem.llm import queries
-from tantiem.llm.language_model import count_ngrams, learn_weights, score_documents
+from tantiem.llm.language_model import learn_weights, score_documents
+from tantiem.llm.ngram_counts import count_ngrams
 from tests.llm.support import (
     ODD_TEXTS,
     defined_by_sql,
@@ -25,14 +26,18 @@ from tests.support import assert_same_table, frame, rows_of
 
 CHANCE = random.Random(14)
 PHRASES = [" ".join(prose(CHANCE, 4, 200)) for _ in range(40)]
-TEXTS = [" ".join(CHANCE.choices(PHRASES, k=6) + prose(CHANCE, 3)) for _ in range(90)] + ODD_TEXTS[:-1] * 2
+TEXTS = [
+    " ".join(CHANCE.choices(PHRASES, k=6) + prose(CHANCE, 3)) for _ in range(90)
+] + ODD_TEXTS[:-1] * 2
 TRAINING = [text for key, text in enumerate(TEXTS) if key % 4]
 
 
 def events(text):
     """For each token, its context and itself at the orders one to three."""
     tokens = ["start", "start", *(text or "").encode().lower().split(), "end"]
-    return [[(tuple(tokens[at - n : at]), tokens[at]) for n in range(3)] for at in range(2, len(tokens))]
+    return [
+        [(tuple(tokens[at - n : at]), tokens[at]) for n in range(3)] for at in range(2, len(tokens))
+    ]
 
 
 def counted(texts):
@@ -41,13 +46,15 @@ def counted(texts):
 
 
 def parts(event, counts, weights, vocabulary):
-    """What the uniform distribution and each order add to a token's probability, and the buckets."""
+    """What the uniform distribution and each order add to a probability, and the buckets."""
     shares, buckets = [1 / (vocabulary + 1)], []
     for level, ngram in enumerate(event):
         seen = counts[1][ngram[0]]
         buckets.append(seen.bit_length() if level else min(seen, 1))
         weight = weights[level, buckets[-1]]
-        shares = [share * (1 - weight) for share in shares] + [weight * counts[0][ngram] / max(seen, 1)]
+        shares = [share * (1 - weight) for share in shares] + [
+            weight * counts[0][ngram] / max(seen, 1)
+        ]
     return shares, buckets
 
 
@@ -57,7 +64,9 @@ VOCABULARY = sum(not context for context, _ in counted(TRAINING)[0])
 @pytest.fixture(scope="module")
 def counts(spark):
     corpus = with_clashes(documents(spark, TEXTS), "role block tokens score")
-    return count_ngrams(corpus, F.col("doc_id") % 4 > 0, deleted_every=1, block_bytes=2000, shard_tokens=500)
+    return count_ngrams(
+        corpus, F.col("doc_id") % 4 > 0, apart_every=1, block_bytes=2000, shard_tokens=500
+    )
 
 
 @pytest.fixture(scope="module")
@@ -71,14 +80,18 @@ def test_weights_are_those_of_expectation_maximisation_on_deleted_documents(weig
     for _ in range(3):
         used, reached = np.zeros((2, *weights.shape))
         for text, rest in zip(TRAINING, rests):
-            for shares, buckets in (parts(event, rest, expected, VOCABULARY) for event in events(text)):
+            for shares, buckets in (
+                parts(event, rest, expected, VOCABULARY) for event in events(text)
+            ):
                 used[range(3), buckets] += np.array(shares[1:]) / sum(shares)
                 reached[range(3), buckets] += np.cumsum(shares)[1:] / sum(shares)
         expected[:, 1:] = ((used + 0.5) / (reached + 1))[:, 1:]
     assert weights == pytest.approx(expected, rel=1e-5)
 
 
-def test_scores_are_the_interpolated_probabilities_and_beat_unigrams_on_unseen_text(counts, weights):
+def test_scores_are_the_interpolated_probabilities_and_beat_unigrams_on_unseen_text(
+    counts, weights
+):
     rows, learned = in_order(score_documents(counts, weights)), counted(TRAINING)
     for text, row in zip(TEXTS, rows, strict=True):
         chances = (sum(parts(event, learned, weights, VOCABULARY)[0]) for event in events(text))
@@ -91,18 +104,28 @@ def test_probabilities_add_up_to_one_in_any_context(weights):
     tokens = [token for context, token in learned[0] if not context] + ["unknown"]
     for event in events(TEXTS[0]):
         nexts = ([(context, token) for context, _ in event] for token in tokens)
-        assert sum(sum(parts(each, learned, weights, VOCABULARY)[0]) for each in nexts) == pytest.approx(1)
+        assert sum(
+            sum(parts(each, learned, weights, VOCABULARY)[0]) for each in nexts
+        ) == pytest.approx(1)
 
 
 @pytest.mark.parametrize("rows", [[], [(None, "a b")]])
 def test_with_nothing_to_learn_from_every_score_is_zero(spark, rows):
-    counts = count_ngrams(frame(spark, rows, "doc_id long, text string"), F.col("doc_id") > 0, order=2)
+    counts = count_ngrams(
+        frame(spark, rows, "doc_id long, text string"), F.col("doc_id") > 0, order=2
+    )
     scores = score_documents(counts, learn_weights(counts, steps=1))
     assert rows_of(scores) == [(None, True, 3, 0, 0, 0.0, 0.0, 1.0)] * len(rows)
 
 
 def test_sample_corpus_base_scores_equal_the_sql_definition(spark, small_sources):
     corpus = sample_table(small_sources, "documents")
-    held_out = [key for key in corpus["doc_id"].to_pylist() if zlib.crc32(str(key).encode()) % 7 == 2]
-    expected = defined_by_sql("unigram_scores", documents=corpus, held_out_documents=pa.table({"doc_id": held_out}))
-    assert_same_table(queries.language_model_scores(spark, small_sources).select(expected.column_names), expected)
+    held_out = [
+        key for key in corpus["doc_id"].to_pylist() if zlib.crc32(str(key).encode()) % 7 == 2
+    ]
+    expected = defined_by_sql(
+        "unigram_scores", documents=corpus, held_out_documents=pa.table({"doc_id": held_out})
+    )
+    assert_same_table(
+        queries.language_model_scores(spark, small_sources).select(expected.column_names), expected
+    )
