@@ -178,7 +178,8 @@ def test_models_give_an_answer_with_nothing_to_learn_from(spark, sources_of):
     )
     assert models.predict_settlement(spark, folder).first().probability == pytest.approx(0.5)
     assert models.predict_usage_value(spark, folder).first().predicted == pytest.approx(1)
-    assert rows_of(models.forecast_work_earnings(spark, folder)) == [(1, 70, 0, 70)]
+    # One line says "never again" as much as "the same again": halfway in logarithms, √71 - 1.
+    assert rows_of(models.forecast_work_earnings(spark, folder)) == [(1, 70, 0, 7.4261)]
     assert rows_of(models.forecast_work_earnings(spark, folder, year=2018)) == [(1, 0, 0, 0)]
     assert rows_of(models.segment_holders(spark, folder), "segment") == [(0,)]
 
