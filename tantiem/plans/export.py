@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tantiem import marts
@@ -15,6 +17,7 @@ from tantiem.storage.layout import in_cells
 
 PAYMENT_DETAIL = "payment_detail"
 
+_FOLDERS = ["feed", "DistKey"]
 _COLUMNS = (
     "feed load_year DistKey DistDesc DistDate DistAreaCodeKey DistAreaDesc ProcessKey UsageKey"
     " IceWorkKey WorkTitle IceIPBaseKey IceIPNameKey IPInfoName SocietyCode SocietyName"
@@ -30,24 +33,25 @@ def export_payment_detail(
     """Store every row of both payment facts with the names behind its keys, and return them.
 
     A key with several dimension rows gets the greatest of each label, so no row is lost or
-    multiplied. Given a warehouse, the facts and dimensions are read from it. Each feed has a
-    folder, in which files are ordered by run.
+    multiplied. Given a warehouse, the facts and dimensions are read from it. Each run of each feed
+    has a folder, and can be read alone.
     """
     star = Star(spark, source_dir, warehouse_dir)
-    rows = _by_feed(star.payments(), star.read(marts.fact_feed_payments))
-    labels = _labels(star)
-    keys = {key: [key, *{"feed"} & {*named.columns}] for key, named in labels.items()}
-    # Written out so that the small ones are broadcast by their true size, before any shuffle.
-    steps = [
-        lambda key=key: materialize(collapse_max(labels[key], keys[key]), "labels") for key in keys
-    ]
-    for key, named in zip(keys, run_together(spark, steps)):
-        rows = join_skewed(rows, named, keys[key], "left")
+    rows, labels = _by_feed(star.payments(), star.read(marts.fact_feed_payments)), _labels(star)
+    steps = [partial(_one_per_key, *each) for each in labels.items()]
+    for keys, named in run_together(spark, steps):
+        rows = join_skewed(rows, named, keys, "left")
     table = Warehouse(spark, warehouse_dir).table(PAYMENT_DETAIL)
-    table.replace(in_cells(rows.select(*_COLUMNS), ["feed", "DistKey"]), ["feed"])
+    table.replace(in_cells(rows.select(*_COLUMNS), _FOLDERS), _FOLDERS)
     return table.read()
 
 
+def _one_per_key(key: str, labels: DataFrame) -> tuple[list[str], DataFrame]:
+    """Written out, so that Spark decides by their true size whether to broadcast them."""
+    keys = [key, "feed"] if "feed" in labels.columns else [key]
+    return keys, materialize(collapse_max(labels, keys), "labels")
+
+
 def _labels(star: Star) -> dict[str, DataFrame]:
     """The labels for each key. The large ones come first, while the rows are still narrow."""
 
