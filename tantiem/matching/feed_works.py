@@ -19,7 +19,7 @@ from tantiem.marts.feed import feed_holder_map, feed_reference, feed_work_map
 from tantiem.models.evaluation import is_held_out
 from tantiem.operators.aggregates import row_count
 from tantiem.operators.joins import join_skewed
-from tantiem.operators.shape import project, stack
+from tantiem.operators.shape import extend, project, stack
 from tantiem.sources import Sources
 from tantiem.storage import Warehouse, materialize
 
@@ -166,9 +166,7 @@ def _narrow(feed: DataFrame, crowded: DataFrame, in_crowds: DataFrame) -> Iterat
         members = project(members, part="xxhash64(part, clue)", candidate="candidate")
         members = materialize(members, "crowd-parts")
         parts = members.groupBy("part").agg(row_count("size"), F.min("candidate").alias("first"))
-        asked = join_skewed(crowded, searches, "work").withColumn(
-            "part", F.xxhash64("part", "clue")
-        )
+        asked = extend(join_skewed(crowded, searches, "work"), part="xxhash64(part, clue)")
         options = materialize(join_skewed(asked, parts, "part"), "crowd-options")
         yield join_skewed(options.where(options.size <= _FEW), members, "part")
         yield project(options, work="work", candidate="first")
@@ -179,10 +177,8 @@ def _smallest_crowds(options: DataFrame) -> DataFrame:
     large = options.size > _FEW
     works = options.groupBy("work").agg(
         F.min(F.when(large, F.struct("size", "part"))).alias("smallest"),
-        (
-            F.sum(F.when(large, options.worth)) >= F.max(F.when(large, 0).otherwise(options.worth))
-        ).alias("open"),
-    )
-    return project(
-        works.where("open"), work="work", part="smallest.part", crowd_size="smallest.size"
+        F.sum(F.when(large, options.worth)).alias("crowded_worth"),
+        F.max(F.when(large, 0).otherwise(options.worth)).alias("rare_worth"),
     )
+    undecided = works.where("crowded_worth >= rare_worth")
+    return project(undecided, work="work", part="smallest.part", crowd_size="smallest.size")
