@@ -22,6 +22,7 @@ from tantiem.llm.string_kernel import Landmarks
 
 # The share of the texts with an insult in them that are labelled toxic.
 _PURITY = 0.97
+_PHRASE_SLOTS = 2**24
 _STEM_LENGTHS = (4, 5, 7)
 _COST = 30.0
 # Altered spellings per insult, and what each counts for beside a sentence.
@@ -45,6 +46,8 @@ class ToxicityModel:
 def fit_model(texts: Sequence[pa.Array], toxic: np.ndarray, landmarks: int) -> ToxicityModel:
     """Train on texts that come in pieces, with one label each."""
     sample = _Sample(texts)
+    # Arrow would otherwise hold on to the pieces' vocabularies for as long as the application runs.
+    pa.default_memory_pool().release_unused()
     evidence = _evidence(sample, toxic)
     insults, insult_counts, clean, clean_counts = _labelled_sentences(sample, toxic, evidence)
     insults, clean = sample.vocabulary.take(insults), sample.vocabulary.take(clean)
@@ -126,12 +129,12 @@ def _log_odds(
 
 def _without_copies(sample: _Sample, numbers: np.ndarray) -> Iterator[np.ndarray]:
     """Copies of one toxic text would make each of its rare words look like an insult."""
-    seen: set[int] = set()
+    seen = np.zeros(_PHRASE_SLOTS, bool)
     for words in map(sample.text, numbers):
-        phrases = set(rolling_hashes(mix(words.astype(np.uint64) + 1), 3).tolist())
-        if 2 * len(phrases & seen) <= len(phrases):
+        phrases = rolling_hashes(mix(words.astype(np.uint64) + 1), 3) % _PHRASE_SLOTS
+        if 2 * seen[phrases].sum() <= len(phrases):
             yield words
-        seen |= phrases
+        seen[phrases] = True
 
 
 def _labelled_sentences(
@@ -144,7 +147,9 @@ def _labelled_sentences(
     strongest = np.lexsort((-evidence[sample.words[telling]], sentence))[changes(sentence)]
     insults, counts = np.unique(sample.words[telling[strongest]], return_counts=True)
     order = np.argsort(-counts, kind="stable")
-    return insults[order], counts[order], *np.unique(sample.words[~in_toxic], return_counts=True)
+    in_clean = np.zeros(len(sample.vocabulary), int)
+    np.add.at(in_clean, sample.words[~in_toxic], 1)
+    return insults[order], counts[order], np.flatnonzero(in_clean), in_clean[in_clean > 0]
 
 
 def _respellings(words: pa.Array) -> Iterator[bytes]:
