@@ -39,9 +39,9 @@ def train_toxicity_model(
     """Learn from the sentences or longer texts whose ``doc_id`` has a label ``toxic`` of 0 or 1.
 
     The sample is chosen by hash. It holds the whole texts of at most ``max_toxic`` and
-    ``max_clean`` ids, and ``max_bytes`` in all, of which no text takes over an eighth. A label with
-    a null or without a document is ignored, and an id with both labels is toxic. Without toxic
-    examples nothing is toxic.
+    ``max_clean`` ids, no more texts than that even where ids repeat, and ``max_bytes`` in all, of
+    which no text takes over an eighth. A label with a null or without a document is ignored, and an
+    id with both labels is toxic. Without toxic examples nothing is toxic.
     """
     labels = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     labels = labels.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
@@ -52,9 +52,7 @@ def train_toxicity_model(
     sample = documents.select("doc_id", text_of()).join(F.broadcast(chosen), "doc_id")
     sample = sample.select("text", "toxic", F.xxhash64("text").alias("turn")).distinct()
     sample = checkpoint(sample.where(F.octet_length("text") <= max_bytes // 8), "labelled")
-    sizes = sample.select("turn", F.octet_length("text").alias("size")).toArrow().sort_by("turn")
-    beyond = np.asarray(sizes["turn"])[np.cumsum(sizes["size"]) > max_bytes]
-    fitting = sample.where(sample.turn < int(beyond[0])) if len(beyond) else sample
+    fitting = _first_turns(sample, max_toxic + max_clean, max_bytes)
     rows = fitting.toArrow().sort_by([("turn", "ascending"), ("toxic", "ascending")])
     texts = [piece["text"] for piece in pieces(rows.to_batches())]
     return fit_model(texts, np.asarray(rows["toxic"]), landmarks)
@@ -87,6 +85,15 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
     return scored.where(scored.score < threshold).select("row.*")
 
 
+def _first_turns(sample: DataFrame, max_texts: int, max_bytes: int) -> DataFrame:
+    """The texts that fit both bounds. Bounding the ids is not enough, as one may have many."""
+    sizes = sample.select("turn", F.octet_length("text").alias("size"))
+    sizes = sizes.orderBy("turn").limit(max_texts + 1).toArrow()
+    too_much = (np.cumsum(sizes["size"]) > max_bytes) | (np.arange(len(sizes)) == max_texts)
+    beyond = np.asarray(sizes["turn"])[too_much]
+    return sample.where(sample.turn < int(beyond[0])) if len(beyond) else sample
+
+
 def _margins(
     model: ToxicityModel, vocabulary: pa.Array, remembered: dict[bytes, float]
 ) -> np.ndarray:

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tantiem.llm import queries
+from tantiem.llm import queries, toxicity
 from tantiem.llm.string_kernel import GAP_DECAY, MOST_SKIPPED, Landmarks
 from tantiem.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
 from tests.llm.support import ODD_TEXTS, documents, in_order, prose, sample_table, with_clashes
@@ -100,6 +100,13 @@ def test_nothing_is_toxic_without_toxic_examples_within_the_bounds(spark, labels
     assert drop_toxic(corpus, untrained).count() == 1
 
 
+def test_the_sample_keeps_its_bound_though_one_id_has_a_mass_of_texts(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "fit_model", lambda texts, toxic, landmarks: len(toxic))
+    corpus = spark.range(3000).selectExpr("0L AS doc_id", "concat('text ', id) AS text")
+    labels = frame(spark, [(0, 1)], LABELS)
+    assert train_toxicity_model(corpus, labels, max_toxic=10, max_clean=30) == 40
+
+
 def test_held_out_labels_are_predicted_though_the_model_is_shown_false_ones(
     spark, data_root, tmp_path
 ):
