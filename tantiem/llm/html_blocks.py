@@ -15,7 +15,12 @@ BLOCK_TAGS = frozenset(
     " pre section summary table tbody td tfoot th thead tr ul".split()
 )
 # Elements whose content no reader sees as text.
-UNSEEN_TAGS = "script style title textarea noscript template iframe svg select object".split()
+UNSEEN_TAGS = (
+    "audio canvas iframe noframes noscript object script select style svg template textarea title"
+    " video".split()
+)
+# Elements that have no content and no end tag.
+VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # The open elements that a start tag closes, besides a paragraph.
 _CLOSES = {
     "li": {"li"},
@@ -42,6 +47,10 @@ _MARKUP = re.compile(
 )
 _NAMES = re.compile(r"""\s(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"']+)""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""\shidden(?:=|\s*$|\s+[\w-]+=)|display:\s*none""", re.IGNORECASE)
+_ADVERT = re.compile(
+    r"""\sclass\s*=\s*(?:["'](?:[^"']*\s)?)?(?:ads?|advert\w*|sponsor(?:ed)?)\b""", re.IGNORECASE
+)
+_LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 # A name without any running number: "post" of "post-17".
 _NAME = re.compile(r"[A-Za-z][A-Za-z0-9]*(?:[_-]+[0-9]*[A-Za-z][A-Za-z0-9]*)*")
 
@@ -85,15 +94,32 @@ def text_blocks(html: str) -> list[Block]:
     return page.blocks
 
 
+def _decoded(raw: str) -> str:
+    """Python refuses numbers of thousands of digits. Eight are already beyond any character."""
+    return unescape(_LONG_REFERENCE.sub(lambda number: f"&#0{number[1].lstrip('0')[:8]}", raw))
+
+
+@dataclass(slots=True)
+class _Skipped:
+    """An inline element whose text is left out, until it or the block it began ``within`` ends."""
+
+    tag: str
+    within: Element
+    unclosed: int = 1
+
+
 class _Page:
     def __init__(self) -> None:
         self.blocks: list[Block] = []
         self._element, self._open = Element("body"), Counter()
         self._parts: list[str] = []
         self._linked, self._in_link, self._after_break = 0, False, False
+        self._skipped: _Skipped | None = None
 
     def add_text(self, raw: str) -> None:
-        self._parts.append(text := unescape(raw))
+        if self._skipped:
+            return
+        self._parts.append(text := _decoded(raw))
         self._after_break &= text.isspace()
         # A headline often links to its own page.
         if self._in_link and self._element.tag != "h1":
@@ -108,8 +134,8 @@ class _Page:
                     pass
             else:
                 self._enter(tag, attributes)
-        elif tag == "a":
-            self._in_link = not closing and "href" in attributes.lower()
+        elif tag not in VOID_TAGS:
+            self._add_inline_tag(tag, closing, attributes)
         elif tag == "hr" or tag == "br" and self._after_break:
             self.end_block()
         elif tag == "br":
@@ -121,6 +147,20 @@ class _Page:
             self.blocks.append(Block(self._element, text, min(self._linked / len(text), 1.0)))
         self._parts, self._linked = [], 0
 
+    def _add_inline_tag(self, tag: str, closing: bool, attributes: str) -> None:
+        if tag == "a":
+            self._in_link = not closing and "href" in attributes.lower()
+        # Scripts often hide the whole page until it has loaded.
+        if attributes.endswith("/") or tag in ("html", "body"):
+            return
+        if not self._skipped:
+            if not closing and (_HIDDEN.search(attributes) or _ADVERT.search(attributes)):
+                self._skipped = _Skipped(tag, self._element)
+        elif tag == self._skipped.tag:
+            self._skipped.unclosed += -1 if closing else 1
+            if not self._skipped.unclosed:
+                self._skipped = None
+
     def _enter(self, tag: str, attributes: str) -> None:
         closes = _CLOSES.get(tag, ())
         while (open_tag := self._element.tag) == "p" or open_tag in closes:
@@ -138,4 +178,6 @@ class _Page:
     def _leave(self) -> str:
         left, self._element = self._element, self._element.parent
         self._open[left.tag] -= 1
+        if self._skipped and self._skipped.within is left:
+            self._skipped = None
         return left.tag

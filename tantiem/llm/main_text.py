@@ -86,7 +86,8 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     paths, table = list(features), np.array(list(features.values()))
     top_heading = min((path[-1].tag for path in paths if path[-1].tag in ("h1", "h2")), default="")
     headlines = [path for path in paths if path[-1].tag == top_heading]
-    regions, centre = _regions(paths, table, headlines)
+    declared = _declared_article(placed).intersection(paths).difference(headlines)
+    regions, centre = _regions(paths, table, headlines, declared or set(paths))
     fused = _fuse(_smooth(table, regions))
     best = max(score for score, region in zip(fused, regions) if region == centre)
     content = {
@@ -128,17 +129,37 @@ def _fuse(features: np.ndarray) -> np.ndarray:
     return features.prod(axis=1) ** (1 / features.shape[1])
 
 
+def _declared_article(placed: Sequence[tuple[Path, Block]]) -> set[Path]:
+    """The paths in the ``article`` or ``main`` element that holds the headline, if there is one.
+
+    Teasers and comments are articles too, so on a page without headline it must be the only one.
+    """
+    headlines = {path for path, _ in placed if path[-1].tag == "h1"}
+    holders = {"article": defaultdict(set), "main": defaultdict(set)}
+    for path, block in placed:
+        for element in block.element.upwards():
+            if element.tag in holders:
+                holders[element.tag][element].add(path)
+    for of_tag in holders.values():
+        fitting = [paths for paths in of_tag.values() if paths & headlines or not headlines]
+        if len(fitting) == 1:
+            return fitting[0]
+    return set()
+
+
 def _regions(
-    paths: Sequence[Path], features: np.ndarray, headlines: Sequence[Path]
+    paths: Sequence[Path], features: np.ndarray, headlines: Sequence[Path], eligible: set[Path]
 ) -> tuple[list[Path], Path]:
     """Each path's region, and the one at the centre of the article.
 
-    That is the densest, but comments can outweigh an article, so being with the headline counts
-    too. If the headline stands in the element just around it, short of the body, the two are one.
+    That is the densest among the ``eligible`` paths, but comments can outweigh an article, so being
+    with the headline counts too. If the headline stands in the element just around it, short of the
+    body, the two are one.
     """
     regions, titled = list(map(_region, paths)), set(map(_region, headlines))
     favour = [4 if each in titled else 2 if each[:-1] in titled else 1 for each in regions]
-    centre = regions[(_fuse(_smooth(features, regions)) * favour).argmax()]
+    density = _fuse(_smooth(features, regions)) * [path in eligible for path in paths]
+    centre = regions[(density * favour).argmax()]
     if centre in titled or centre[:-1] not in titled or len(centre) == 2:
         return regions, centre
     return [each[:-1] if each == centre else each for each in regions], centre[:-1]
@@ -164,17 +185,20 @@ def _shared(one: Path, other: Path) -> int:
 
 def _with_paths(blocks: Sequence[Block]) -> list[tuple[Path, Block]]:
     """The blocks that are not furniture, each with its path."""
-    counts, lengths, titled = Counter(), Counter(), set()
+    counts, lengths, titled, around_main = Counter(), Counter(), set(), set()
     for block in blocks:
         for element in block.element.upwards():
             counts[element] += 1
             lengths[element] += len(block.text)
         if block.element.tag == "h1":
             titled.update(block.element.upwards())
+    for element in counts:
+        if element.tag == "main" and "hidden" not in element.names:
+            around_main.update(element.upwards())
     paths, half = {None: ()}, max(lengths.values(), default=0) / 2
     for number, element in enumerate(sorted(counts, key=lambda each: each.depth)):
         # Some sites wrap a whole page in a form or a misleading class.
-        wraps_page = element in titled and lengths[element] > half
+        wraps_page = element in around_main or element in titled and lengths[element] > half
         if (above := paths.get(element.parent)) is None or _is_furniture(element, wraps_page):
             continue
         # Nothing but their place tells nameless containers apart.

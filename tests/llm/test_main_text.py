@@ -69,6 +69,12 @@ def test_just_the_article_is_kept_with_its_short_blocks(layout):
     assert main_text(page).split("\n\n") == BLOCKS
 
 
+@pytest.mark.parametrize("wrapper", ["form", "div class=content-sidebar-wrap"])
+def test_what_holds_the_main_element_is_no_furniture_though_comments_outweigh_it(wrapper):
+    page = f"<{wrapper}><main>{BODY}</main><div id=comments>{REMARKS * 3}</div>"
+    assert main_text(page).split("\n\n") == BLOCKS[1:]
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
@@ -79,12 +85,32 @@ def test_just_the_article_is_kept_with_its_short_blocks(layout):
         ("</div></p>1 < 2 and <p>more</p></p><a href=", "1 < 2 and\n\nmore"),
         ("<p>See <a href=x>this</a> for more.", "See this for more."),
         (f"<nav>{LINKS}</nav>{LINKS}<footer>{LONG}</footer>", ""),
+        ("<p>a<span hidden>no<span>no</span>no</span> b<img hidden> c<i hidden/> d", "a b c d"),
+        ("<p>a <a class='x ad-link' href=x>no</a><b class=adjective>b</b>", "a b"),
+        ("<body style='display:none'><p>a<span hidden>never closed<p>b", "a\n\nb"),
+        ("<p>a<video><source src=x>Cannot play this.</video>", "a"),
     ],
 )
 def test_markup_is_read_as_a_browser_would(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("tag", ["article", "main"])
+@pytest.mark.parametrize("headline", [HEADLINE, ""])
+def test_a_short_declared_article_beats_a_long_nameless_sidebar(tag, headline):
+    page = f"<div class=q1><p>{LONG}<p>{LONG}</div><{tag}>{headline}<p>Cancelled</p></{tag}>"
+    assert main_text(page).split("\n\n") == [*BLOCKS[: bool(headline)], "Cancelled"]
+
+
+def test_a_comment_marked_as_an_article_does_not_replace_the_text_under_the_headline():
+    page = f"<div class=q1>{HEADLINE}{BODY}</div><article><p>Well said.</p></article>"
+    assert main_text(page).split("\n\n") == BLOCKS
+
+
+def test_character_references_of_any_length_are_decoded():
+    assert main_text(f"&#{'0' * 5000}65; &#{'1' * 5000}; &#{'0' * 5000};") == "A \ufffd \ufffd"
+
+
 def test_very_long_deep_and_unfinished_pages_are_read_whole():
     assert main_text(f"<p>{LONG}" * 20_000).count(LONG) == 20_000
     assert main_text("<div>" * 20_000 + LONG) == LONG
