@@ -60,7 +60,8 @@ def search_index(
 
     Queries have the columns, and follow the rules, of indexed rows. A query never finds its own
     id. The score is the exact distance in double precision, and ties go to the smaller ``vec_id``.
-    With fewer than ``k`` candidates all are returned, and with none there is no row.
+    With fewer than ``k`` candidates all are returned, and with none there is no row. Different
+    vectors under one id are candidates each, and as queries they share one ranking.
     """
     queries = _usable(queries)
     shards = (index.agg(F.max("shard")).first()[0] or 0) + 1

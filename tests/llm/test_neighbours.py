@@ -65,6 +65,13 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
     assert rows_of(found) == [(0, 1, 3, 0.0), (0, 2, 5, 2.0), (0, 3, 7, 2.0)]
 
 
+def test_vectors_under_one_id_are_found_each_and_share_a_ranking(spark):
+    rows = frame(spark, [(1, [1.0]), (1, [8.0]), (2, [3.0])], VECTORS)
+    assert rows_of(search_index(build_index(rows), rows)) == [
+        (1, 1, 2, 2.0), (1, 2, 2, 5.0), (2, 1, 1, 2.0), (2, 2, 1, 5.0)
+    ]
+
+
 def test_empty_tables_find_nothing(spark):
     rows = frame(spark, [(1, [1.0]), (2, [2.0])], VECTORS)
     assert search_index(build_index(rows.limit(0)), rows).collect() == []
