@@ -78,9 +78,40 @@ class ChainCrf:
         return np.transpose(by_feature), by_transition
 
     def decode(self, features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The labels of each sequence's most likely path, by the Viterbi algorithm."""
+        """The labels of each sequence's most likely path, by the Viterbi algorithm.
+
+        Sequences are cut at the tokens whose label no neighbour can change, which leaves the best
+        path as it is. Only the doubtful stretches between them are searched, side by side.
+        """
+        scores = self._emissions(features)
+        labels = scores.argmax(axis=1)
+        is_open = self._is_open(scores, labels)
+        follows = np.ones(len(labels), bool)
+        follows[bounds_of(lengths)[:-1]] = False
+
+        after_cut = np.flatnonzero(follows & is_open & ~np.roll(is_open, 1))
+        scores[after_cut] += self.transitions[labels[after_cut - 1]]
+        cuts = np.flatnonzero(follows & ~is_open & np.roll(is_open, 1))
+        scores[cuts - 1] += self.transitions.T[labels[cuts]]
+
+        begins = ~(follows & np.roll(is_open, 1))[is_open]
+        stretches = np.diff(np.flatnonzero(begins), append=len(begins))
+        labels[is_open] = self._viterbi(scores[is_open], stretches)
+        return labels
+
+    def _is_open(self, scores: np.ndarray, leaders: np.ndarray) -> np.ndarray:
+        """Where some label could catch up with the leading one by the transitions on both sides."""
+        entering = (self.transitions[:, None, :] - self.transitions[:, :, None]).max(axis=0)
+        leaving = (self.transitions[None, :, :] - self.transitions[:, None, :]).max(axis=2)
+        # By leader and rival. The first and last token of a sequence gain nothing on one side.
+        gains = np.maximum(entering, 0) + np.maximum(leaving, 0)
+        np.fill_diagonal(gains, -np.inf)
+        lead = np.take_along_axis(scores, leaders[:, None], axis=1)
+        return (scores + gains.take(leaders, axis=0) >= lead).any(axis=1)
+
+    def _viterbi(self, scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         order, steps = _by_position(lengths)
-        best = np.ascontiguousarray(self._emissions(features).take(order, axis=0).T)
+        best = np.ascontiguousarray(scores.take(order, axis=0).T)
         for before, here in steps:
             best[:, here] += (best[:, None, before] + self.transitions[:, :, None]).max(axis=0)
         path = best.argmax(axis=0)

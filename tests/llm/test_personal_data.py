@@ -4,6 +4,7 @@ All names, addresses, numbers and credentials here are made up.
 """
 
 import hashlib
+import random
 import re
 from itertools import product
 
@@ -18,7 +19,7 @@ from tantiem.llm.crf import ChainCrf
 from tantiem.llm.personal_data import find_personal_data, mask_personal_data, train_tagger
 from tantiem.llm.personal_examples import LABELLED, example_table, examples
 from tantiem.llm.personal_patterns import pattern_spans
-from tests.llm.support import ODD_TEXTS, documents, in_order, sample_table, with_clashes
+from tests.llm.support import ODD_TEXTS, documents, in_order, prose, sample_table, with_clashes
 from tests.support import frame, rows_of
 
 FRAGMENTS = [
@@ -93,6 +94,31 @@ def test_viterbi_finds_the_best_of_all_paths(random_chain):
     )
 
 
+@pytest.mark.parametrize("seed", range(30))
+def test_cutting_at_certain_labels_keeps_the_best_path(seed):
+    chance = np.random.default_rng(seed)
+    certainty = chance.choice([0.3, 3, 30], size=(7, 1))
+    model = ChainCrf(certainty * chance.normal(size=(7, 3)), chance.normal(size=(3, 3)))
+    features = chance.integers(7, size=(1, LENGTHS.sum()))
+    parts = np.split(features, LENGTHS.cumsum()[:-1], axis=1)
+    best = [max(each, key=each.get) for each in (path_scores(model, part) for part in parts)]
+    assert tuple(model.decode(features, LENGTHS)) == sum(best, ())
+
+
+def test_a_very_long_line_of_prose_is_decoded_in_short_stretches(tagger, monkeypatch):
+    stretches, viterbi = [], ChainCrf._viterbi
+
+    def record(model, scores, lengths):
+        stretches.extend(lengths)
+        return viterbi(model, scores, lengths)
+
+    monkeypatch.setattr(ChainCrf, "_viterbi", record)
+    passage = [*"we moved to 12 Quarry Road last year".split(), *prose(random.Random(0), 100)]
+    [spans] = tagger.spans(pa.array([" ".join(passage * 500)]))
+    assert [kind for kind, _, _ in spans] == ["address"] * 500
+    assert max(stretches) < len(passage)
+
+
 def test_gradients_are_those_of_the_likelihood_over_all_paths(random_chain):
     model, features, labels = random_chain
 
