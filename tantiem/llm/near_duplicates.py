@@ -51,8 +51,9 @@ def group_near_duplicates(
     A component is what chains of alike texts connect. It is named after its smallest ``doc_id``,
     which is the one kept. A text that is null or has no word is alike to nothing, and one shorter
     than a shingle only to the same words. Rows that repeat a ``doc_id`` each get a result, and
-    link through any of their texts. A row without ``doc_id`` is kept, with a null component.
-    Other columns are ignored, and an empty table gives an empty result.
+    link through any of their texts, except one whose set a smaller id has too: that row follows
+    the smaller id alone. A row without ``doc_id`` is kept, with a null component. Other columns
+    are ignored, and an empty table gives an empty result.
     """
     texts = documents.select(F.col("doc_id").cast("long"), text_of())
     profiles = annotate(texts, ["text"], partial(_profile, likeness), _PROFILE).drop("text")

@@ -89,6 +89,14 @@ def test_one_of_each_group_stays_with_its_columns_despite_null_and_repeated_ids(
     assert rows_of(kept, "doc_id", "kept") == [(key, "mine") for key in (None, 3, 7, 8, 9)]
 
 
+def test_of_two_texts_under_one_id_only_the_copy_follows_a_smaller_id(spark):
+    text, other = numbered(0, 60), numbered(100, 160)
+    rows = frame(spark, [(1, text), (5, text), (5, other), (7, other)], "doc_id long, text string")
+    assert rows_of(group_near_duplicates(rows), "doc_id", "component_id") == [
+        (1, 1), (5, 1), (5, 5), (7, 5)
+    ]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert group_near_duplicates(documents(spark, [])).isEmpty()
 
