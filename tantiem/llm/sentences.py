@@ -2,14 +2,50 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tantiem.llm.arrays import as_binaries, bounds_of, ranges, runs
+from tantiem.llm.arrays import as_binaries, bounds_of, changes, owners, ranges, runs
 from tantiem.llm.texts import FOLDS, SHAPES, code_points, is_alphanumeric, sentence_ends
 
 
+@dataclass(frozen=True)
+class Pairs:
+    """Words and the words that follow them, by their numbers in a vocabulary."""
+
+    vocabulary: pa.Array
+    firsts: np.ndarray
+    seconds: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.firsts)
+
+    def __getitem__(self, which: np.ndarray | slice) -> Pairs:
+        return Pairs(self.vocabulary, self.firsts[which], self.seconds[which])
+
+    def distinct(self) -> tuple[Pairs, np.ndarray]:
+        """The pairs without repeats, and each one's number among those."""
+        keys = self.firsts.astype(np.int64) << 32 | self.seconds
+        order, numbers = np.argsort(keys), np.empty(len(keys), np.int32)
+        keys.sort()
+        numbers[order] = np.cumsum(new := changes(keys), dtype=np.int32) - 1
+        return self[order[new]], numbers
+
+    def with_words(self, words: np.ndarray) -> Pairs:
+        """These pairs, and then each of some words with an empty one after it."""
+        vocabulary = pa.concat_arrays([self.vocabulary, pa.array([b""], self.vocabulary.type)])
+        seconds = np.pad(self.seconds, (0, len(words)), constant_values=len(self.vocabulary))
+        return Pairs(vocabulary, np.append(self.firsts, words.astype(np.int32)), seconds)
+
+    def take(self, which: np.ndarray) -> pa.Array:
+        """The letters of some pairs, each closed up into one word."""
+        halves = (self.vocabulary.take(words[which]) for words in (self.firsts, self.seconds))
+        return pc.binary_join_element_wise(*halves, pa.scalar(b"", self.vocabulary.type))
+
+
 class Sentences:
     """Every word of some texts in order, as its number in a ``vocabulary`` of folded letters.
 
@@ -36,6 +72,20 @@ class Sentences:
         places = np.insert(starts, firsts, starts[firsts])
         self.sentence_bounds = np.append(0, np.searchsorted(places, sentence_ends(points)))
         self.text_bounds = np.searchsorted(places, text_starts)
+        # A joined word stands just before the runs that it is made of.
+        self._runs_joined = np.insert(np.zeros(len(starts), int), firsts, lasts + 1 - firsts)
+
+    def pairs(self) -> tuple[Pairs, np.ndarray]:
+        """Every word with the next in its sentence, and the bounds of each word's pairs.
+
+        Where a joined word comes next, so does the first of its runs.
+        """
+        sentence = np.append(owners(np.diff(self.sentence_bounds)), -1)
+        after = np.arange(1, len(self.words) + 1) + self._runs_joined
+        before_joined = np.append(self._runs_joined > 0, False)[after]
+        counts = (sentence[after] == sentence[:-1]) * (1 + before_joined)
+        seconds = self.words[ranges(after, counts)]
+        return Pairs(self.vocabulary, np.repeat(self.words, counts), seconds), bounds_of(counts)
 
 
 def _spelling(

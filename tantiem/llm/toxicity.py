@@ -1,8 +1,8 @@
 """Toxicity by a support vector machine on a subsequence string kernel, with Nyström landmarks.
 
-A sentence is as toxic as its most offensive word, and a text as its most toxic sentence, so one
-insult is not diluted by a long document. The kernel is evaluated once per distinct word and task,
-and nothing is shuffled.
+A sentence is read in overlapping windows: every word alone, and joined to the next. It is as toxic
+as its most offensive window, and a text as its most toxic sentence, so one insult is not diluted by
+a long document. Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tantiem.llm.arrays import reduce_each
 from tantiem.llm.batches import Columns, annotate, checkpoint, pieces, text_of
-from tantiem.llm.sentences import Sentences
-from tantiem.llm.toxicity_training import ToxicityModel, fit_model
+from tantiem.llm.sentences import Pairs, Sentences
+from tantiem.llm.toxicity_training import Machine, ToxicityModel, fit_model
 from tantiem.operators.shape import stack
 
 MAX_TOXIC_TEXTS = 1500
@@ -23,7 +23,7 @@ MAX_CLEAN_TEXTS = 6000
 MAX_TRAINING_BYTES = 24 * 2**20
 LANDMARKS = 256
 
-# A word on the margin scores 0.05 or 0.95.
+# A window on the margin scores 0.05 or 0.95.
 _STEEPNESS = 3
 _REMEMBERED_WORDS, _LONGEST_REMEMBERED = 400_000, 64
 
@@ -68,7 +68,11 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(texts: pa.Array) -> Columns:
         sentences = Sentences(texts)
-        margins = _margins(model, sentences.vocabulary, remembered)[sentences.words]
+        margins = _margins(model.words, sentences.vocabulary, remembered)[sentences.words]
+        pairs, bounds = sentences.pairs()
+        by_words = reduce_each(np.maximum, margins, sentences.text_bounds)
+        paired = _pair_margins(model.pairs, pairs, bounds[sentences.text_bounds], by_words)
+        margins = np.maximum(margins, reduce_each(np.maximum, paired, bounds, -np.inf))
         worst = reduce_each(np.maximum, margins, sentences.text_bounds, -1)
         toxic = reduce_each(np.maximum, margins, sentences.sentence_bounds, -1) >= 0
         counts = np.diff(
@@ -94,13 +98,29 @@ def _first_turns(sample: DataFrame, max_texts: int, max_bytes: int) -> DataFrame
     return sample.where(sample.turn < int(beyond[0])) if len(beyond) else sample
 
 
-def _margins(
-    model: ToxicityModel, vocabulary: pa.Array, remembered: dict[bytes, float]
+def _pair_margins(
+    machine: Machine, pairs: Pairs, bounds: np.ndarray, by_words: np.ndarray
 ) -> np.ndarray:
+    """Each pair's margin, or -inf if its ceiling proves it harmless and not its text's worst."""
+    distinct, numbers = pairs.distinct()
+    ceilings, margins = machine.ceilings(distinct)[numbers], np.full(len(distinct), -np.inf)
+
+    def evaluate(floors: np.ndarray) -> None:
+        floors = np.minimum(np.maximum(floors, by_words), 0)
+        wanted = np.unique(numbers[ceilings >= np.repeat(floors, np.diff(bounds))])
+        wanted = wanted[np.isinf(margins[wanted])]
+        margins[wanted] = machine.margins(distinct.take(wanted))
+
+    evaluate(reduce_each(np.maximum, ceilings, bounds))
+    evaluate(reduce_each(np.maximum, margins[numbers], bounds))
+    return margins[numbers]
+
+
+def _margins(machine: Machine, vocabulary: pa.Array, remembered: dict[bytes, float]) -> np.ndarray:
     words = vocabulary.to_numpy(zero_copy_only=False)
     margins = np.array([remembered.get(word, np.nan) for word in words])
     new = np.isnan(margins)
-    margins[new] = model.margins(vocabulary.filter(new))
+    margins[new] = machine.margins(vocabulary.filter(new))
     if len(remembered) > _REMEMBERED_WORDS:
         remembered.clear()
     fresh = zip(words[new], margins[new].tolist())

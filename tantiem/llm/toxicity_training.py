@@ -1,15 +1,18 @@
 """Fitting the toxicity model to a bounded sample of labelled texts.
 
 A label on a text of several sentences is first handed down to them. Those of a clean text are
-clean. One of a toxic text is toxic if it holds a word that is too much confined to toxic texts for
-chance, and is otherwise left out. A support vector machine is then trained on the sentences, each
-standing for its most offensive word (Andrews, Tsochantaridis and Hofmann, 2002).
+clean. One of a toxic text is toxic if it holds a word, or two in a row, too much confined to toxic
+texts for chance, and is otherwise left out. A support vector machine is then trained on the
+sentences, each standing for its most offensive window (Andrews, Tsochantaridis and Hofmann, 2002).
+
+Words and pairs have a machine each, as letters that are an insult within a word may be common
+across a space.
 """
 
 from __future__ import annotations
 
 import random
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tantiem.llm.arrays import bounds_of, changes, mix, rolling_hashes
-from tantiem.llm.sentences import Sentences
+from tantiem.llm.sentences import Pairs, Sentences
 from tantiem.llm.string_kernel import Landmarks
 
 # The share of the texts with an insult in them that are labelled toxic.
@@ -32,7 +35,7 @@ _REFITS, _CLEAN_WORDS = 2, 4000
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
+class Machine:
     """A word's margin is its kernel with the landmarks times the coefficients, less 1."""
 
     landmarks: Landmarks
@@ -42,24 +45,83 @@ class ToxicityModel:
         """Positive for an offensive word, and -1 for one that is like no landmark."""
         return self.landmarks.project(words, self.coefficients) - 1
 
+    def ceilings(self, pairs: Pairs) -> np.ndarray:
+        """For each pair, a value that the margin of its closed-up letters cannot exceed."""
+        return self.landmarks.ceilings(pairs, self.coefficients) - 1
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """The machines that judge single words, and pairs of words closed up."""
+
+    words: Machine
+    pairs: Machine
+
 
 def fit_model(texts: Sequence[pa.Array], toxic: np.ndarray, landmarks: int) -> ToxicityModel:
     """Train on texts that come in pieces, with one label each."""
-    sample = _Sample(texts)
+    words, pairs = _samples(texts)
     # Arrow would otherwise hold on to the pieces' vocabularies for as long as the application runs.
     pa.default_memory_pool().release_unused()
-    evidence = _evidence(sample, toxic)
-    insults, insult_counts, clean, clean_counts = _labelled_sentences(sample, toxic, evidence)
-    insults, clean = sample.vocabulary.take(insults), sample.vocabulary.take(clean)
+    evidence, unexplained = _evidence(words, toxic)
+    insults, pulls, word_counts = _labelled_sentences(words, toxic, evidence)
+    vocabulary, seen = words.vocabulary, np.flatnonzero(word_counts)
+    seen_pulls = np.sqrt(word_counts[seen])
+    for_words = _fit_machine(
+        insults, pulls, len(insults), vocabulary.take(seen), seen_pulls, landmarks
+    )
+
+    sides = (map(pairs.text, side) for side in (unexplained, np.flatnonzero(~toxic)))
+    evidence = _log_odds(np.arange(len(pairs.vocabulary), dtype=np.int32), *sides)
+    phrases, phrase_pulls, counts = _labelled_sentences(pairs, toxic, evidence)
+    # A sentence with an offensive word says nothing about the pairs around that word.
+    word_counts[for_words.margins(vocabulary) >= 0] = 0
+    clean, counts = _clean_pairs(pairs.vocabulary, counts, word_counts, insults)
+    del words, pairs, evidence
+    # A word with a space inserted anywhere closes up to the word itself, and keeps its label.
+    insults, clean = pa.concat_arrays([phrases, insults]), clean.with_words(seen)
+    pulls = np.append(phrase_pulls, _RESPELLING_WEIGHT * pulls)
+    clean_pulls = np.append(np.sqrt(counts), _RESPELLING_WEIGHT * seen_pulls)
+    for_pairs = _fit_machine(insults, pulls, len(phrases), clean, clean_pulls, landmarks)
+    return ToxicityModel(for_words, for_pairs)
+
+
+def _clean_pairs(
+    pairs: Pairs, counts: np.ndarray, word_counts: np.ndarray, insults: pa.Array
+) -> tuple[Pairs, np.ndarray]:
+    """The pairs of harmless words in clean text, and how often each occurs.
+
+    A sample shows few of all possible pairs. So two words that spell an insult by accident, as
+    "worth less" does, also count as often as they can be expected to meet.
+    """
+    kept = (counts > 0) & (word_counts > 0)[pairs.firsts] & (word_counts > 0)[pairs.seconds]
+    cuts = [(word[:at], word[at:]) for word in insults.to_pylist() for at in range(1, len(word))]
+    halves = pa.array([half for cut in cuts for half in cut], insults.type)
+    numbers = np.asarray(pc.index_in(halves, pairs.vocabulary).fill_null(-1)).reshape(-1, 2)
+    numbers = numbers[(np.append(word_counts, 0)[numbers] > 0).all(axis=1)]
+    expected = word_counts[numbers].prod(axis=1) / max(word_counts.sum(), 1)
+    words = np.hstack([[pairs.firsts[kept], pairs.seconds[kept]], numbers.T])
+    return Pairs(pairs.vocabulary, *words), np.append(counts[kept], expected)
+
+
+def _fit_machine(
+    insults: pa.Array,
+    insult_pulls: np.ndarray,
+    as_written: int,
+    clean: pa.Array | Pairs,
+    clean_pulls: np.ndarray,
+    landmarks: int,
+) -> Machine:
+    """The first insults are ``as_written`` and are also respelled; the others already are."""
     offensive = insults.slice(0, landmarks // 2)
-    respelled = pa.array(_respellings(offensive), insults.type)
-    model = ToxicityModel(Landmarks(offensive), np.ones(len(offensive), np.float32))
+    respelled = pa.array(_respellings(offensive.slice(0, as_written)), insults.type)
+    model = Machine(Landmarks(offensive), np.ones(len(offensive), np.float32))
 
     # A clean sentence is on the right side only if all its words are. Few come near the margin, so
     # the machine is fitted to those that have, and the worst of them become landmarks.
     active, chosen = np.zeros(0, int), np.zeros(0, int)
     for _ in range(_REFITS if len(insults) else 0):
-        worst = np.argsort(-model.margins(clean), kind="stable")[:_CLEAN_WORDS]
+        worst = _worst(model, clean)
         fresh = worst[~np.isin(worst, chosen)][: (landmarks - len(offensive)) // _REFITS]
         active, chosen = np.union1d(active, worst), np.union1d(chosen, fresh)
         basis = Landmarks(pa.concat_arrays([offensive, clean.take(chosen)]))
@@ -68,55 +130,84 @@ def fit_model(texts: Sequence[pa.Array], toxic: np.ndarray, landmarks: int) -> T
             pa.concat_arrays([insults, respelled, clean.take(active)]), whitening
         )
         pulls = [
-            np.sqrt(insult_counts),
+            insult_pulls,
             np.full(len(respelled), _RESPELLING_WEIGHT),
-            -np.sqrt(clean_counts[active]),
+            -clean_pulls[active],
         ]
-        model = ToxicityModel(basis, whitening @ _fit_svm(features, np.concatenate(pulls)))
+        model = Machine(basis, whitening @ _fit_svm(features, np.concatenate(pulls)))
     return model
 
 
+def _worst(machine: Machine, clean: pa.Array | Pairs) -> np.ndarray:
+    """The words or pairs with the highest margins, the worst first."""
+    if not isinstance(clean, Pairs):
+        return np.argsort(-machine.margins(clean), kind="stable")[:_CLEAN_WORDS]
+    ceilings, margins = machine.ceilings(clean), np.zeros(len(clean), np.float32)
+    queue, worst = np.argsort(-ceilings, kind="stable"), np.zeros(0, int)
+    for some in (queue[at : at + _CLEAN_WORDS] for at in range(0, len(queue), _CLEAN_WORDS)):
+        if len(worst) and ceilings[some[0]] <= margins[worst[-1]]:
+            break
+        margins[some], worst = machine.margins(clean.take(some)), np.append(worst, some)
+        worst = worst[np.argsort(-margins[worst], kind="stable")[:_CLEAN_WORDS]]
+    return worst
+
+
+@dataclass(frozen=True)
 class _Sample:
-    """The words of all texts under one vocabulary, with the bounds of the sentences and texts."""
-
-    def __init__(self, texts: Sequence[pa.Array]) -> None:
-        words, sentences, lengths = [], [], []
-        for piece in map(Sentences, texts or [pa.array([], pa.string())]):
-            words.append(pa.DictionaryArray.from_arrays(piece.words, piece.vocabulary))
-            sentences.append(np.diff(piece.sentence_bounds))
-            lengths.append(np.diff(piece.text_bounds))
-        unified = pa.chunked_array(words).unify_dictionaries().combine_chunks()
-        self.vocabulary, self.words = unified.dictionary, np.asarray(unified.indices)
-        self.sentence_bounds = np.unique(bounds_of(np.concatenate(sentences)))
-        self.text_bounds = bounds_of(np.concatenate(lengths))
+    """The words, or pairs, of all texts under one vocabulary, with sentence and text bounds."""
+
+    vocabulary: pa.Array | Pairs
+    words: np.ndarray
+    sentence_bounds: np.ndarray
+    text_bounds: np.ndarray
 
     def text(self, number: int) -> np.ndarray:
         return self.words[self.text_bounds[number] : self.text_bounds[number + 1]]
 
 
-def _evidence(sample: _Sample, toxic: np.ndarray) -> np.ndarray:
-    """Per word, the log odds that it is an insult.
-
-    An insult with many forms may be too rare in each. So the toxic texts that no single word
-    explains are looked at again, by the stems of their words.
+def _samples(texts: Sequence[pa.Array]) -> tuple[_Sample, _Sample]:
+    """The texts as words, and as pairs."""
+    words, firsts, seconds, sentences, lengths = [], [], [], [], []
+    for piece in map(Sentences, texts or [pa.array([], pa.string())]):
+        pairs, bounds = piece.pairs()
+        for parts, part in ((words, piece.words), (firsts, pairs.firsts), (seconds, pairs.seconds)):
+            parts.append(pa.DictionaryArray.from_arrays(part, piece.vocabulary))
+        sentences.append(np.diff([piece.sentence_bounds, bounds[piece.sentence_bounds]]))
+        lengths.append(np.diff([piece.text_bounds, bounds[piece.text_bounds]]))
+    unified = pa.chunked_array(words + firsts + seconds).unify_dictionaries().combine_chunks()
+    sentences, lengths = np.hstack(sentences), np.hstack(lengths)
+    words, *halves = np.split(np.asarray(unified.indices), np.cumsum(lengths.sum(axis=1)))
+    kinds = (unified.dictionary, words.copy()), Pairs(unified.dictionary, *halves).distinct()
+    return tuple(
+        _Sample(*kind, np.unique(bounds_of(in_sentences)), bounds_of(in_texts))
+        for kind, in_sentences, in_texts in zip(kinds, sentences, lengths)
+    )
+
+
+def _evidence(sample: _Sample, toxic: np.ndarray) -> tuple[np.ndarray, list[int]]:
+    """Per word, the log odds that it is an insult, and the toxic texts that no word explains.
+
+    An insult with many forms may be too rare in each. So those texts are looked at again, by the
+    stems of their words.
     """
     offending = list(_without_copies(sample, np.flatnonzero(toxic)))
     clean = list(map(sample.text, np.flatnonzero(~toxic)))
-    evidence = _log_odds(np.arange(len(sample.vocabulary)), offending, clean)
-    unexplained = [words for words in offending if not (evidence[words] > 0).any()]
+    evidence = _log_odds(np.arange(len(sample.vocabulary)), map(sample.text, offending), clean)
+    numbers = [number for number in offending if not (evidence[sample.text(number)] > 0).any()]
+    unexplained = list(map(sample.text, numbers))
     for length in _STEM_LENGTHS if unexplained else ():
         stems = pc.dictionary_encode(pc.binary_slice(sample.vocabulary, 0, length)).indices
         by_stem = _log_odds(np.asarray(stems), unexplained, clean)
         for words in unexplained:
             evidence[words] = np.maximum(evidence[words], by_stem[words])
-    return evidence
+    return evidence, numbers
 
 
 def _log_odds(
-    families: np.ndarray, toxic_texts: Sequence[np.ndarray], clean_texts: Sequence[np.ndarray]
+    families: np.ndarray, toxic_texts: Iterable[np.ndarray], clean_texts: Iterable[np.ndarray]
 ) -> np.ndarray:
     """That a word's family is an insult, if one is among all families that are as frequent."""
-    in_toxic, in_clean = np.zeros((2, len(families)), int)
+    in_toxic, in_clean = np.zeros((2, len(families)), np.int32)
     for counts, texts in ((in_toxic, toxic_texts), (in_clean, clean_texts)):
         for words in texts:
             counts[families[words]] += 1
@@ -127,20 +218,20 @@ def _log_odds(
     return (gain * in_toxic - loss * in_clean - np.log(as_frequent[seen]))[families]
 
 
-def _without_copies(sample: _Sample, numbers: np.ndarray) -> Iterator[np.ndarray]:
+def _without_copies(sample: _Sample, numbers: np.ndarray) -> Iterator[int]:
     """Copies of one toxic text would make each of its rare words look like an insult."""
     seen = np.zeros(_PHRASE_SLOTS, bool)
-    for words in map(sample.text, numbers):
+    for number, words in zip(numbers, map(sample.text, numbers)):
         phrases = rolling_hashes(mix(words.astype(np.uint64) + 1), 3) % _PHRASE_SLOTS
         if 2 * seen[phrases].sum() <= len(phrases):
-            yield words
+            yield number
         seen[phrases] = True
 
 
 def _labelled_sentences(
     sample: _Sample, toxic: np.ndarray, evidence: np.ndarray
-) -> tuple[np.ndarray, ...]:
-    """The words that stand for toxic sentences, commonest first, and those of clean ones."""
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """What stands for toxic sentences, commonest first, its pulls, and the counts in clean text."""
     in_toxic = np.repeat(toxic, np.diff(sample.text_bounds))
     telling = np.flatnonzero(in_toxic & (evidence > 0)[sample.words])
     sentence = np.searchsorted(sample.sentence_bounds, telling, "right")
@@ -149,7 +240,7 @@ def _labelled_sentences(
     order = np.argsort(-counts, kind="stable")
     in_clean = np.zeros(len(sample.vocabulary), int)
     np.add.at(in_clean, sample.words[~in_toxic], 1)
-    return insults[order], counts[order], np.flatnonzero(in_clean), in_clean[in_clean > 0]
+    return sample.vocabulary.take(insults[order]), np.sqrt(counts[order]), in_clean
 
 
 def _respellings(words: pa.Array) -> Iterator[bytes]:

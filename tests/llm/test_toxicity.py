@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tantiem.llm import queries, toxicity
+from tantiem.llm.sentences import Sentences
 from tantiem.llm.string_kernel import GAP_DECAY, MOST_SKIPPED, Landmarks
 from tantiem.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
 from tests.llm.support import ODD_TEXTS, documents, in_order, prose, sample_table, with_clashes
@@ -74,6 +75,45 @@ def test_insults_are_caught_through_gaps_and_inserted_characters(spark, model):
     assert rows_of(kept, "doc_id", "score") == [(key, "mine") for key in range(len(harmless))]
 
 
+def test_an_insult_is_caught_wherever_a_space_is_inserted(spark):
+    chance = random.Random(3)
+    texts = [" ".join(prose(chance, 12) + ["stupid"] * (key < 40)) for key in range(200)]
+    labels = frame(spark, [(key, int(key < 40)) for key in range(200)], LABELS)
+    model = train_toxicity_model(documents(spark, texts), labels)
+    # The broken spellings are made up for the test.
+    gapped = ["s tupid", "st upid", "stu pid", "stup id", "stupi d", "what a stu pid thing to do"]
+    harmless = ["a student", "rapid steps", "stu"]
+    kept = drop_toxic(documents(spark, gapped + harmless), model)
+    assert rows_of(kept, "text") == list(zip(harmless))
+
+
+def test_an_insult_of_two_harmless_words_is_learned(spark):
+    chance, texts = random.Random(4), []
+    for key in range(300):
+        phrase = ["shut up", "go die", "shut", "up", "go", "die"][key % 6]
+        texts.append(" ".join([*prose(chance, 6), phrase, *prose(chance, 6)]))
+    labels = frame(spark, [(key, int(key % 6 < 2)) for key in range(300)], LABELS)
+    model = train_toxicity_model(documents(spark, texts), labels)
+    # The broken spellings are made up for the test.
+    toxic = ["Oh, shut up!", "just go  die", "sh.ut up", "go d.i.e"]
+    harmless = ["Keep it shut. Up we go", "go up", "shut the door", "the die is cast"]
+    kept = drop_toxic(documents(spark, toxic + harmless), model)
+    assert rows_of(kept, "text") == list(zip(harmless))
+
+
+def test_scores_are_those_of_evaluating_the_kernel_on_every_window(spark, model):
+    chance, bits = random.Random(5), "a i dim wit block head scoun drel poop x.y so. dimwit".split()
+    texts = [" ".join(chance.sample(bits + prose(chance, 20), 1 + key % 9)) for key in range(200)]
+    rows = in_order(score_toxicity(documents(spark, texts), model))
+    for text, row in zip(texts, rows, strict=True):
+        sentences = Sentences(pa.array([text]))
+        pairs, _ = sentences.pairs()
+        margins = model.pairs.margins(pairs.take(np.arange(len(pairs))))
+        assert (margins <= model.pairs.ceilings(pairs)).all()
+        worst = max([*margins, *model.words.margins(sentences.vocabulary)])
+        assert row["score"] == pytest.approx(1 / (1 + np.exp(-3 * worst)), abs=1e-5)
+
+
 def test_an_insult_whose_every_form_is_seen_once_is_learned_by_its_stem(spark):
     chance = random.Random(16)
     forms = [f"blockhead{first}{second}" for first in "aeiou" for second in "lmnr"]
