@@ -4,6 +4,7 @@ An article's paragraphs share a path from the root, and hold long text with much
 for each path of a page, text length and punctuation are added up and also taken per block. These
 four features are smoothed between neighbouring paths, fused into one score and thresholded against
 the page's best. Smoothing is what keeps the short headings, lists and quotes within an article.
+Where an article is split over several containers, each is judged by its own ratios.
 
 Text in links counts for nothing, nor does text under markup that declares it page furniture.
 Every page is judged on its own, so nothing is shuffled and a large site is no hot key.
@@ -14,6 +15,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Sequence
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -86,15 +88,22 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     paths, table = list(features), np.array(list(features.values()))
     top_heading = min((path[-1].tag for path in paths if path[-1].tag in ("h1", "h2")), default="")
     headlines = [path for path in paths if path[-1].tag == top_heading]
-    declared = _declared_article(placed).intersection(paths).difference(headlines)
-    regions, centre = _regions(paths, table, headlines, declared or set(paths))
-    fused = _fuse(_smooth(table, regions))
-    best = max(score for score, region in zip(fused, regions) if region == centre)
+    declared = _declared_article(placed).intersection(paths)
+    regions, centre = _regions(paths, table, headlines, declared - set(headlines) or set(paths))
+    smoothed = _smooth(table, regions)
+    fused, ratios = _fuse(smoothed), _fuse(smoothed[:, _RATIOS])
+    best, usual = max(pair for pair, region in zip(zip(fused, ratios), regions) if region == centre)
     content = {
         path
         for path, region, score in zip(paths, regions, fused)
         if min(score, best) * _DECAY ** _steps_away(path, region, centre) >= threshold * best
     }
+    parts = _article_parts(paths, declared, headlines, centre)
+    passing = (fused >= threshold * best) | (ratios >= threshold * usual)
+    content.update(parts.intersection(compress(paths, passing)))
+    # Paragraphs marked up just like the article's belong to it, however short their container.
+    kinds = {_markup(_region(path)) for path in content & declared if path[-1].is_prose}
+    content.update(path for path in parts if path[-1].is_prose and _markup(_region(path)) in kinds)
     # A headline often has an element of its own, beside the one that holds the paragraphs.
     if top_heading == "h1" and content.isdisjoint(headlines):
         content.update(path for path in headlines if _shared(path, centre) >= len(centre) - 2)
@@ -132,7 +141,8 @@ def _fuse(features: np.ndarray) -> np.ndarray:
 def _declared_article(placed: Sequence[tuple[Path, Block]]) -> set[Path]:
     """The paths in the ``article`` or ``main`` element that holds the headline, if there is one.
 
-    Teasers and comments are articles too, so on a page without headline it must be the only one.
+    Teasers and comments are articles too, so on a page without headline it must be the only one
+    that is not within another.
     """
     headlines = {path for path, _ in placed if path[-1].tag == "h1"}
     holders = {"article": defaultdict(set), "main": defaultdict(set)}
@@ -140,6 +150,9 @@ def _declared_article(placed: Sequence[tuple[Path, Block]]) -> set[Path]:
         for element in block.element.upwards():
             if element.tag in holders:
                 holders[element.tag][element].add(path)
+    for element in [] if headlines else list(holders["article"]):
+        if sum(outer.tag == "article" for outer in element.upwards()) > 1:
+            del holders["article"][element]
     for of_tag in holders.values():
         fitting = [paths for paths in of_tag.values() if paths & headlines or not headlines]
         if len(fitting) == 1:
@@ -147,6 +160,30 @@ def _declared_article(placed: Sequence[tuple[Path, Block]]) -> set[Path]:
     return set()
 
 
+def _article_parts(
+    paths: Sequence[Path], declared: set[Path], headlines: Sequence[Path], centre: Path
+) -> set[Path]:
+    """The paths that lie in the article however far they are from its centre.
+
+    These are the ``declared`` ones, short of articles within it, which are comments or teasers.
+    Without any, they are those in containers just like the centre, unless that has the headline.
+    """
+
+    def articles(path: Path) -> int:
+        return sum(step.tag == "article" for step in path)
+
+    if declared.difference(headlines):
+        return {path for path in declared if articles(path) <= articles(centre)}
+    if any(path[-1].tag == "h1" and _region(path) == centre for path in headlines):
+        return set()
+    return {path for path in paths if _markup(_region(path)) == _markup(centre)}
+
+
+def _markup(path: Path) -> Path:
+    """A path without the places that tell its nameless divisions apart."""
+    return tuple(step._replace(place=0) if step.tag == "div" else step for step in path)
+
+
 def _regions(
     paths: Sequence[Path], features: np.ndarray, headlines: Sequence[Path], eligible: set[Path]
 ) -> tuple[list[Path], Path]:
@@ -157,7 +194,7 @@ def _regions(
     body, the two are one.
     """
     regions, titled = list(map(_region, paths)), set(map(_region, headlines))
-    favour = [4 if each in titled else 2 if each[:-1] in titled else 1 for each in regions]
+    favour = [4 if each in titled else 2 if _around(each) & titled else 1 for each in regions]
     density = _fuse(_smooth(features, regions)) * [path in eligible for path in paths]
     centre = regions[(density * favour).argmax()]
     if centre in titled or centre[:-1] not in titled or len(centre) == 2:
@@ -165,6 +202,11 @@ def _regions(
     return [each[:-1] if each == centre else each for each in regions], centre[:-1]
 
 
+def _around(region: Path) -> set[Path]:
+    """The element that holds a region, and those further out short of the body."""
+    return {region[:-1], *(region[:depth] for depth in range(2, len(region)))}
+
+
 def _region(path: Path) -> Path:
     while path[-1].is_prose:
         path = path[:-1]

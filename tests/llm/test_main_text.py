@@ -102,6 +102,28 @@ def test_a_short_declared_article_beats_a_long_nameless_sidebar(tag, headline):
     assert main_text(page).split("\n\n") == [*BLOCKS[: bool(headline)], "Cancelled"]
 
 
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+@pytest.mark.parametrize("sizes", [(2, 2), (40, 2, 300, 1, 40)])
+def test_an_article_split_over_several_containers_is_kept_whole(tag, sizes):
+    parts = [[f"{LONG} {part}-{at}" for at in range(size)] for part, size in enumerate(sizes)]
+    body = "".join(f"<div><p>{'<p>'.join(part)}</div>" for part in parts)
+    page = f"<{tag}>{HEADLINE}<div class=body>{body}</div></{tag}><div class=q1>{REMARKS}</div>"
+    assert main_text(page).split("\n\n") == sum(parts, BLOCKS[:1])
+
+
+def test_differently_named_parts_of_an_article_are_kept_but_not_the_comments_within_it():
+    page = (
+        f"<article><div class=lead><p>{LONG}</div><div class=body>{BODY * 50}</div>"
+        f"<div class=q1>Buy now</div><article>{REMARKS}</article></article>"
+    )
+    assert main_text(page).split("\n\n") == [LONG, *BLOCKS[1:] * 50]
+
+
+def test_a_very_short_last_container_of_an_article_is_kept():
+    page = f"<article>{HEADLINE}<div class=body><div>{BODY}</div><div><p>End</div></div></article>"
+    assert main_text(page).split("\n\n") == [*BLOCKS, "End"]
+
+
 def test_a_comment_marked_as_an_article_does_not_replace_the_text_under_the_headline():
     page = f"<div class=q1>{HEADLINE}{BODY}</div><article><p>Well said.</p></article>"
     assert main_text(page).split("\n\n") == BLOCKS
