@@ -41,7 +41,8 @@ def train_toxicity_model(
     The sample is chosen by hash. It holds the whole texts of at most ``max_toxic`` and
     ``max_clean`` ids, no more texts than that even where ids repeat, and ``max_bytes`` in all, of
     which no text takes over an eighth. A label with a null or without a document is ignored, and an
-    id with both labels is toxic. Without toxic examples nothing is toxic.
+    id with both labels is toxic. Without toxic examples nothing is toxic. There are more than
+    ``landmarks`` where that many would leave an insult of the sample unrecognised.
     """
     labels = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     labels = labels.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))

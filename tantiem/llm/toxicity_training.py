@@ -112,29 +112,37 @@ def _fit_machine(
     clean_pulls: np.ndarray,
     landmarks: int,
 ) -> Machine:
-    """The first insults are ``as_written`` and are also respelled; the others already are."""
-    offensive = insults.slice(0, landmarks // 2)
-    respelled = pa.array(_respellings(offensive.slice(0, as_written)), insults.type)
-    model = Machine(Landmarks(offensive), np.ones(len(offensive), np.float32))
+    """The first insults are ``as_written`` and are also respelled; the others already are.
+
+    The commonest insults are landmarks from the start, and any other becomes one if it would
+    otherwise score as clean.
+    """
+    is_landmark = np.arange(len(insults)) < landmarks // 2
+    model = Machine(Landmarks(insults.filter(is_landmark)), np.ones(is_landmark.sum(), np.float32))
+    places = (landmarks - is_landmark.sum()) // _REFITS
+
+    def fit(active: np.ndarray, chosen: np.ndarray) -> Machine:
+        written = insults.take(np.flatnonzero(is_landmark[:as_written]))
+        respelled = pa.array(_respellings(written), insults.type)
+        basis = Landmarks(pa.concat_arrays([insults.filter(is_landmark), clean.take(chosen)]))
+        whitening = basis.whitening()
+        features = basis.project(
+            pa.concat_arrays([insults, respelled, clean.take(active)]), whitening
+        )
+        pulls = insult_pulls, np.full(len(respelled), _RESPELLING_WEIGHT), -clean_pulls[active]
+        return Machine(basis, whitening @ _fit_svm(features, np.concatenate(pulls)))
 
     # A clean sentence is on the right side only if all its words are. Few come near the margin, so
     # the machine is fitted to those that have, and the worst of them become landmarks.
     active, chosen = np.zeros(0, int), np.zeros(0, int)
     for _ in range(_REFITS if len(insults) else 0):
         worst = _worst(model, clean)
-        fresh = worst[~np.isin(worst, chosen)][: (landmarks - len(offensive)) // _REFITS]
+        fresh = worst[~np.isin(worst, chosen)][:places]
         active, chosen = np.union1d(active, worst), np.union1d(chosen, fresh)
-        basis = Landmarks(pa.concat_arrays([offensive, clean.take(chosen)]))
-        whitening = basis.whitening()
-        features = basis.project(
-            pa.concat_arrays([insults, respelled, clean.take(active)]), whitening
-        )
-        pulls = [
-            insult_pulls,
-            np.full(len(respelled), _RESPELLING_WEIGHT),
-            -clean_pulls[active],
-        ]
-        model = Machine(basis, whitening @ _fit_svm(features, np.concatenate(pulls)))
+        model = fit(active, chosen)
+        while (missed := ~is_landmark & (model.margins(insults) < 0)).any():
+            is_landmark |= missed
+            model = fit(active, chosen)
     return model
 
 

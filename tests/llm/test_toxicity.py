@@ -125,6 +125,19 @@ def test_an_insult_whose_every_form_is_seen_once_is_learned_by_its_stem(spark):
     )
 
 
+def test_every_labelled_insult_is_learned_though_they_outnumber_the_landmarks(spark):
+    chance = random.Random(6)
+    insults = ["".join(chance.choices("cdfghjqwxyz", k=8)) for _ in range(200)]
+    texts = [" ".join([*prose(chance, 4), insult]) for insult in insults * 7]
+    texts += [" ".join(prose(chance, 10)) for _ in range(3000)]
+    labels = frame(spark, [(key, int(key < 1400)) for key in range(len(texts))], LABELS)
+    model = train_toxicity_model(documents(spark, texts), labels)
+    # The broken spellings are made up for the test.
+    gapped = [f"{insult[:4]} {insult[4:]}" for insult in insults]
+    kept = drop_toxic(documents(spark, [*insults, *gapped, texts[-1]]), model)
+    assert rows_of(kept, "text") == [(texts[-1],)]
+
+
 def test_toxic_sentences_are_counted_and_wordless_texts_score_low(spark, model):
     corpus = documents(spark, [None, "Dimwit, dimwit. Fine.\n\nScoundrel", "...", "dimwit"])
     rows = in_order(score_toxicity(corpus.coalesce(1), model))
