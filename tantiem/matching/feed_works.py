@@ -9,9 +9,7 @@ work is set against a whole crowd. The catalogue's references play no part in a
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tantiem.functions.dates import duration_seconds
@@ -130,55 +128,74 @@ def _clues(owners: DataFrame, durations: DataFrame) -> DataFrame:
 
 
 def _best_candidates(feed_clues: DataFrame, catalogue_clues: DataFrame) -> DataFrame:
-    """Each feed work's candidate with the most evidence. Only an exact tie goes by key."""
+    """Each feed work's candidate with the most evidence. Only an exact tie goes by key.
+
+    The search starts with the whole catalogue as its crowd, of which each clue picks out a
+    ``part``. All works of a small part are candidates, and the first of a large one. A large part
+    that could still hold a better work is a crowd of the next step. Feed works that take the same
+    way share their crowds.
+    """
     catalogue = materialize(project(catalogue_clues, candidate="work", clue="clue"), "clues")
-    rivals = catalogue.groupBy("clue").agg(row_count("size"))
+    sizes = row_count("size"), F.min("candidate").alias("first")
     worth = F.expr("CAST(weight / size AS decimal(24,12)) AS worth")
-    feed = join_skewed(feed_clues, rivals, "clue").select("work", "clue", "size", worth)
-    feed = materialize(feed, "clues")
-    crowded = feed.where(feed.size > _FEW).drop("size")
+    feed = join_skewed(feed_clues, catalogue.groupBy("clue").agg(*sizes), "clue")
+    feed = materialize(feed.select("work", "clue", "size", "first", worth), "clues")
+    crowded = feed.where(feed.size > _FEW)
     in_crowds = join_skewed(catalogue, crowded.select("clue").distinct(), "clue", "semi")
 
-    pair = ["work", "candidate"]
+    def tally(found: DataFrame, *other_votes: DataFrame) -> DataFrame:
+        pair = ["work", "candidate"]
+        their_clues = join_skewed(found.select(*pair).distinct(), in_crowds, "candidate")
+        votes = stack([*other_votes, join_skewed(their_clues, crowded, ["work", "clue"])])
+        return votes.groupBy(*pair).agg(F.sum("worth").alias("evidence"))
+
     rare_votes = join_skewed(feed.where(feed.size <= _FEW), catalogue, "clue")
-    found = stack(rows.select(*pair) for rows in (rare_votes, *_narrow(feed, crowded, in_crowds)))
-    their_clues = join_skewed(found.distinct(), in_crowds, "candidate")
-    votes = stack([rare_votes, join_skewed(their_clues, crowded, ["work", "clue"])])
-    tallied = votes.groupBy(*pair).agg(F.sum("worth").alias("evidence"))
-    return tallied.groupBy("work").agg(
-        F.expr("min_by(candidate, (-evidence, candidate)) AS suggested_work"),
+    best = _strongest(tally(stack([rare_votes, extend(crowded, candidate="first")]), rare_votes))
+    options = extend(crowded, part="clue", crowd="0L", divides="true", held="0")
+    members = in_crowds.withColumnRenamed("clue", "part")
+    while not (asked := materialize(_open_searches(options, best), "crowds")).isEmpty():
+        members = join_skewed(members, project(asked, part="crowd").distinct(), "part", "semi")
+        members = join_skewed(members, in_crowds, "candidate")
+        members = project(members, part="xxhash64(part, clue)", candidate="candidate")
+        members = join_skewed(members, asked.select("part").distinct(), "part", "semi")
+        members = materialize(members, "crowd-parts")
+        options = join_skewed(asked, members.groupBy("part").agg(*sizes), "part")
+        options = materialize(extend(options, divides="size < crowd_size"), "crowd-options")
+        few = join_skewed(options.where(options.size <= _FEW), members, "part")
+        # A candidate that has a rare clue was tallied in full at the start.
+        best = _strongest(stack([best, tally(stack([few, extend(options, candidate="first")]))]))
+    return best.withColumnRenamed("candidate", "suggested_work")
+
+
+def _strongest(tallied: DataFrame) -> DataFrame:
+    best = tallied.groupBy("work").agg(
+        F.expr("min_by(candidate, (-evidence, candidate)) AS candidate"),
         F.max("evidence").alias("evidence"),
     )
+    return materialize(best, "best-candidates")
 
 
-def _narrow(feed: DataFrame, crowded: DataFrame, in_crowds: DataFrame) -> Iterator[DataFrame]:
-    """The candidates of feed works whose crowded clues could outweigh their rare ones.
+def _open_searches(options: DataFrame, best: DataFrame) -> DataFrame:
+    """The large parts that could hold a better candidate, with each clue left to divide them by.
 
-    Such a work starts in its smallest crowd. Each of its other clues picks out a ``part`` of that
-    crowd. Small parts are candidates, and the smallest large one is the next crowd. When no clue
-    divides a crowd any further, its works are tied and the first stands for all. Feed works that
-    take the same way share their crowds.
+    A work is looked for in the smallest part that it lies in. There it can have no more evidence
+    than is ``held`` by the whole crowd, plus that of this part and the larger ones.
     """
-    options, members = (rows.withColumnRenamed("clue", "part") for rows in (feed, in_crowds))
-    while not (searches := materialize(_smallest_crowds(options), "crowds")).isEmpty():
-        members = join_skewed(members, searches.select("part").distinct(), "part", "semi")
-        members = join_skewed(members, in_crowds, "candidate")
-        members = project(members, part="xxhash64(part, clue)", candidate="candidate")
-        members = materialize(members, "crowd-parts")
-        parts = members.groupBy("part").agg(row_count("size"), F.min("candidate").alias("first"))
-        asked = extend(join_skewed(crowded, searches, "work"), part="xxhash64(part, clue)")
-        options = materialize(join_skewed(asked, parts, "part"), "crowd-options")
-        yield join_skewed(options.where(options.size <= _FEW), members, "part")
-        yield project(options, work="work", candidate="first")
-        options = options.where("size < crowd_size")
-
-
-def _smallest_crowds(options: DataFrame) -> DataFrame:
-    large = options.size > _FEW
-    works = options.groupBy("work").agg(
-        F.min(F.when(large, F.struct("size", "part"))).alias("smallest"),
-        F.sum(F.when(large, options.worth)).alias("crowded_worth"),
-        F.max(F.when(large, 0).otherwise(options.worth)).alias("rare_worth"),
+    crowd = Window.partitionBy("work", "crowd")
+    largest_first = crowd.orderBy(F.desc("size"), "clue")
+    large = options.where(options.size > _FEW).withColumn(
+        "held", F.col("held") + F.sum(F.expr("if(divides, 0, worth)")).over(crowd)
+    )
+    large = extend(large.where("divides"), held="CAST(held AS decimal(24,12))").withColumns(
+        {"turn": F.row_number().over(largest_first), "open": F.sum("worth").over(largest_first)}
+    )
+    searches = large.join(best, "work").where(
+        "held + open > evidence OR held + open = evidence AND first < candidate"
+    )
+    searches = searches.selectExpr(
+        "work", "crowd", "part", "size", "held + worth AS held", "turn AS own_turn"
     )
-    undecided = works.where("crowded_worth >= rare_worth")
-    return project(undecided, work="work", part="smallest.part", crowd_size="smallest.size")
+    clues = large.select("work", "crowd", "clue", "worth", "turn")
+    asked = searches.join(clues, ["work", "crowd"]).where("turn < own_turn")
+    narrowed = "part AS crowd", "size AS crowd_size", "xxhash64(part, clue) AS part"
+    return asked.selectExpr("work", "clue", "worth", "held", *narrowed)

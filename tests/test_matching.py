@@ -177,6 +177,17 @@ def test_the_work_with_most_owners_in_common_wins_under_any_numbering(spark, sou
     assert rows_of(suggested, "feed_workkey", "suggested_work") == expected
 
 
+def test_the_best_work_is_found_outside_the_smallest_crowd(spark, sources_of):
+    owners = [[1]] * 40 + [[2]] * 49 + [[3]] * 59 + [[2, 3]]
+    owners += [[4]] * 35 + [[5, 6]] * 40 + [[5, 7]] * 40 + [[6, 7]] * 40 + [[5, 6, 7]] * 2
+    feed = {1: [1, 2, 3, 999], 2: [4, 5, 6, 7, 999]}
+    sources = sources_of(**_owned(dict(enumerate(owners)), feed))
+    suggested = matching.suggest_feed_work_matches(spark, sources)
+    assert rows_of(suggested, "feed_workkey", "suggested_work") == [
+        (1, owners.index([2, 3])), (2, owners.index([5, 6, 7]))
+    ]
+
+
 def test_crowded_owners_narrow_each_other_down_without_pairing_their_works(spark, sources_of):
     catalogue = {work: [[1, 2], [1, 3], [2, 3]][work % 3] for work in range(30_000)}
     catalogue[17_777] = [1, 2, 3]
