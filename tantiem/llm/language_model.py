@@ -2,8 +2,8 @@
 
 Each order's maximum-likelihood estimate is mixed with the next lower order's result, down to a
 uniform distribution. The weight depends on how often the context was seen, in buckets by powers
-of two. It is learned by expectation-maximisation on held-out counts: the documents that were set
-apart are deleted from the counts one at a time, and predicted from all the others.
+of two. It is learned by expectation-maximisation on held-out counts: all training documents
+are deleted from the counts one at a time, and predicted from all the others.
 """
 
 from __future__ import annotations
@@ -16,13 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tantiem.llm.arrays import owners
+from tantiem.llm.arrays import bounds_of, owners
 from tantiem.llm.batches import Columns, checkpoint, map_pieces
-from tantiem.llm.ngram_counts import Block, NgramCounts, TrainingSize
+from tantiem.llm.ngram_counts import Block, NgramCounts, TrainingSize, before
 
 EM_STEPS = 12
 
 _BUCKETS = 64
+# Tokens whose expectations are worked out together, within the cache.
+_SLICE = 2**14
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long,"
     " base_score double, score double"
@@ -38,12 +40,11 @@ def learn_weights(counts: NgramCounts, steps: int = EM_STEPS) -> np.ndarray:
 
     def held_out(block: Block) -> Columns:
         others = [block.counts(n) - _within_document(block, n) for n in range(1, order + 1)]
-        tokens = np.repeat(size.tokens - block.lengths, block.lengths)
-        estimates, buckets = _evidence(block, others, tokens, size.documents - 1)
-        return [np.array(estimates, np.float32).tobytes()], [np.array(buckets, np.uint8).tobytes()]
+        learned = np.compress(np.repeat(block.learned, block.lengths), others, axis=1)
+        return [_pack(learned, size)], [block.lengths[block.learned]]
 
-    evidence = counts.map_blocks(held_out, "estimates binary, buckets binary", only_apart=True)
-    evidence = checkpoint(evidence, "held-out-counts")
+    evidence = counts.map_blocks(held_out, "others binary, lengths array<long>")
+    evidence = checkpoint(evidence.where("size(lengths) > 0"), "held-out-counts")
     weights = np.full((order, _BUCKETS), 0.5) * (np.arange(_BUCKETS) > 0)
     for _ in range(steps):
         expect = partial(_expectations, weights.copy(), size)
@@ -71,7 +72,7 @@ def score_documents(counts: NgramCounts, weights: np.ndarray) -> DataFrame:
         seen = [block.counts(n) for n in range(1, order + 1)]
         base = (seen[0] + 1) / (size.tokens + size.vocabulary + 1)
         model = _interpolate(
-            weights, size, *_evidence(block, seen, size.tokens, size.documents)
+            weights, size, *_evidence(block.starts, seen, size.tokens, size.documents)
         )[-1]
         per_token = np.sign(seen[0]), np.log10(base), np.log10(model)
         n_known, *scores = (np.add.reduceat(values, block.starts) for values in per_token)
@@ -83,14 +84,14 @@ def score_documents(counts: NgramCounts, weights: np.ndarray) -> DataFrame:
 
 
 def _evidence(
-    block: Block, counts: list[np.ndarray], tokens: np.ndarray | int, documents: int
+    starts: np.ndarray, counts: list[np.ndarray], tokens: np.ndarray | int, documents: int
 ) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """Per order, each token's estimate and the bucket of its context's count.
 
     A context's count is that of the shorter n-gram one token earlier. The empty context has a
     single bucket, however many tokens there are.
     """
-    contexts = [tokens, *(block.before(shorter, documents) for shorter in counts[:-1])]
+    contexts = [tokens, *(before(shorter, starts, documents) for shorter in counts[:-1])]
     estimates = [count / np.maximum(context, 1) for count, context in zip(counts, contexts)]
     return estimates, [np.sign(tokens), *(np.frexp(context)[1] for context in contexts[1:])]
 
@@ -101,6 +102,25 @@ def _within_document(block: Block, n: int) -> np.ndarray:
     return counts[places]
 
 
+def _pack(counts: np.ndarray, size: TrainingSize) -> bytes:
+    """Counts with their bytes of like significance side by side, where most compress to nothing."""
+    narrow = counts.astype(np.min_scalar_type(size.tokens)).reshape(-1, 1)
+    return pa.compress(narrow.view(np.uint8).T.tobytes(), "zstd", asbytes=True)
+
+
+def _held_out_evidence(row: dict, size: TrainingSize, order: int) -> Iterator[tuple[list, list]]:
+    """The estimates and buckets of a block's packed counts, slice by slice."""
+    lengths, kind = np.array(row["lengths"]), np.min_scalar_type(size.tokens)
+    planes = pa.decompress(row["others"], kind.itemsize * order * lengths.sum(), "zstd")
+    others = np.stack(np.frombuffer(planes, np.uint8).reshape(kind.itemsize, -1), 1).ravel()
+    tokens, starts = np.repeat(size.tokens - lengths, lengths), bounds_of(lengths)[:-1]
+    estimates, buckets = _evidence(
+        starts, list(others.view(kind).reshape(order, -1)), tokens, size.documents - 1
+    )
+    for part in (slice(at, at + _SLICE) for at in range(0, len(tokens), _SLICE)):
+        yield [each[part] for each in estimates], [each[part].astype(int) for each in buckets]
+
+
 def _interpolate(weights: np.ndarray, size: TrainingSize, estimates, buckets) -> list[np.ndarray]:
     """Each token's probability under the model cut off at each order."""
     levels = [1 / (size.vocabulary + 1)]
@@ -114,10 +134,10 @@ def _expectations(
 ) -> Iterator[Columns]:
     """How many held-out tokens are expected to reach each order and bucket, and to stop there."""
     used, reached = np.zeros((2, *weights.shape))
-    for row in (row for piece in pieces for row in piece.to_pylist()):
-        estimates = np.frombuffer(row["estimates"], np.float32).reshape(len(weights), -1)
-        buckets = np.frombuffer(row["buckets"], np.uint8).reshape(len(weights), -1)
-        levels = _interpolate(weights, size, estimates.astype(float), buckets)
+    rows = (piece.slice(at, 1).to_pylist()[0] for piece in pieces for at in range(len(piece)))
+    parts = (part for row in rows for part in _held_out_evidence(row, size, len(weights)))
+    for estimates, buckets in parts:
+        levels = _interpolate(weights, size, estimates, buckets)
         passed_down = 1 / levels[-1]
         for level, bucket in reversed(list(enumerate(buckets))):
             weight = weights[level].take(bucket)

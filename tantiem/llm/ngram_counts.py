@@ -35,7 +35,7 @@ _LARGE = 255
 
 _BLOCK = (
     "tokens binary, vocabulary binary, doc_ids array<long>, lengths array<long>,"
-    " learned array<boolean>, apart boolean, n_tokens long, train_tokens long, train_documents long"
+    " learned array<boolean>, n_tokens long, train_tokens long, train_documents long"
 )
 _PACKET = "block long, shard long, small binary, large array<long>"
 
@@ -47,6 +47,13 @@ class TrainingSize:
     vocabulary: int
 
 
+def before(values: np.ndarray, starts: np.ndarray, opening: int) -> np.ndarray:
+    """For each token the value of the one before, or ``opening`` at a document's start."""
+    earlier = np.roll(values, 1)
+    earlier[starts] = opening
+    return earlier
+
+
 class Block:
     """Some documents' tokens end to end, from a stored row and any totals that come with it."""
 
@@ -60,17 +67,11 @@ class Block:
         vocabulary = np.frombuffer(rows["vocabulary"][own].as_py(), np.uint64)
         self._ngrams = [vocabulary.take(np.frombuffer(ids, np.int32))]
 
-    def before(self, values: np.ndarray, opening: int) -> np.ndarray:
-        """For each token the value of the one before, or ``opening`` at a document's start."""
-        earlier = np.roll(values, 1)
-        earlier[self.starts] = opening
-        return earlier
-
     def ngrams(self, n: int) -> np.ndarray:
         """The hash of the n-gram that ends at each token."""
         while len(self._ngrams) < n:
             self._ngrams.append(
-                mix(self.before(self._ngrams[-1], _START) * GOLDEN + self._ngrams[0])
+                mix(before(self._ngrams[-1], self.starts, _START) * GOLDEN + self._ngrams[0])
             )
         return self._ngrams[n - 1]
 
@@ -104,19 +105,15 @@ class NgramCounts:
     order: int
     size: TrainingSize
 
-    def map_blocks(
-        self, compute: Callable[[Block], Columns], fields: str, only_apart: bool = False
-    ) -> DataFrame:
-        """The rows that ``compute`` makes of each block, or of each with documents set apart."""
-        rows = self.rows.where("block < 0") if only_apart else self.rows
-        return map_groups(rows, "block", lambda group: compute(Block(group)), fields)
+    def map_blocks(self, compute: Callable[[Block], Columns], fields: str) -> DataFrame:
+        """The rows that ``compute`` makes of each block."""
+        return map_groups(self.rows, "block", lambda group: compute(Block(group)), fields)
 
 
 def count_ngrams(
     documents: DataFrame,
     learn_from: Column,
     order: int = 3,
-    apart_every: int = 20,
     block_bytes: int = BLOCK_BYTES,
     shard_tokens: int = SHARD_TOKENS,
 ) -> NgramCounts:
@@ -124,15 +121,11 @@ def count_ngrams(
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and one end token,
     which is all that a null or empty text has. Repeated rows are counted as often as they come.
-    One counted document in ``apart_every`` is also set apart, for a model to tune itself on. To
-    score further texts, add them as rows that are not learned from.
+    To score further texts, add them as rows that are not learned from.
     """
     learned = learn_from.eqNullSafe(True)
-    apart = learned & (F.pmod(F.xxhash64("doc_id"), F.lit(apart_every)) == 0)
-    texts = documents.select(
-        text_of(), F.col("doc_id").cast("long"), learned.alias("learned"), apart.alias("apart")
-    )
-    number = (F.monotonically_increasing_id() + 1) * F.expr("if(apart, -1, 1)")
+    texts = documents.select(text_of(), F.col("doc_id").cast("long"), learned.alias("learned"))
+    number = F.monotonically_increasing_id()
     blocks = map_pieces(texts, _pack_blocks, _BLOCK, block_bytes).withColumn("block", number)
     blocks = checkpoint(blocks, "blocks")
     n_tokens, *training = _sums(blocks, "n_tokens", "train_documents", "train_tokens")
@@ -143,15 +136,12 @@ def count_ngrams(
 
 
 def _pack_blocks(pieces: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    parts = (
-        piece.filter(pc.equal(piece["apart"], side)) for piece in pieces for side in (False, True)
-    )
-    for part in filter(len, parts):
+    for part in filter(len, pieces):
         words, bounds = hashed_words(part["text"])
         ids, vocabulary = pd.factorize(np.insert(words, bounds[1:], _END), size_hint=2**16)
         lengths, learned = np.diff(bounds) + 1, np.asarray(part["learned"])
         packed = pa.compress(ids.astype(np.int32), "zstd", asbytes=True), vocabulary.tobytes()
-        documents = part["doc_id"].to_pylist(), lengths, learned, part["apart"][0].as_py()
+        documents = part["doc_id"].to_pylist(), lengths, learned
         sizes = len(ids), lengths[learned].sum(), learned.sum()
         yield [[value] for value in (*packed, *documents, *sizes)]
 

@@ -64,9 +64,7 @@ VOCABULARY = sum(not context for context, _ in counted(TRAINING)[0])
 @pytest.fixture(scope="module")
 def counts(spark):
     corpus = with_clashes(documents(spark, TEXTS), "role block tokens score")
-    return count_ngrams(
-        corpus, F.col("doc_id") % 4 > 0, apart_every=1, block_bytes=2000, shard_tokens=500
-    )
+    return count_ngrams(corpus, F.col("doc_id") % 4 > 0, block_bytes=2000, shard_tokens=500)
 
 
 @pytest.fixture(scope="module")
@@ -89,6 +87,11 @@ def test_weights_are_those_of_expectation_maximisation_on_deleted_documents(weig
     assert weights == pytest.approx(expected, rel=1e-5)
 
 
+def test_weights_do_not_depend_on_how_the_documents_are_numbered(spark, weights):
+    renumbered = count_ngrams(documents(spark, TRAINING), F.lit(True))
+    assert learn_weights(renumbered, steps=3) == pytest.approx(weights)
+
+
 def test_scores_are_the_interpolated_probabilities_and_beat_unigrams_on_unseen_text(
     counts, weights
 ):
