@@ -17,8 +17,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write rows to scratch space and read them back.
+def materialize(rows: DataFrame, purpose: str, **options: object) -> DataFrame:
+    """Write rows to scratch space, with any ``options`` for the writer, and read them back.
 
     This computes them once for several readers, cuts their lineage in a way that survives lost
     executors, and tells the optimizer their true size. The write fails unless its folder is new,
@@ -26,7 +26,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
-    rows.write.mode("errorifexists").parquet(folder)
+    rows.write.mode("errorifexists").options(**options).parquet(folder)
     Files(spark, folder).remove_at_exit(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
