@@ -28,10 +28,10 @@ PIECE_BYTES = 2**20
 # Used unless the session says otherwise. No result depends on it.
 _ARROW_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 
-_CHECKPOINT_SETTINGS = {
-    # Nothing reads a step's shuffle files once its result is written.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.parquet.compression.codec": "zstd",
+# Nothing reads a step's shuffle files once its result is written.
+_CHECKPOINT_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_CHECKPOINT_OPTIONS = {
+    "compression": "zstd",
     # A row may hold megabytes, and readers take in up to a row group at once.
     "parquet.block.size": 16 * 2**20,
     "parquet.page.size.row.check.min": 1,
@@ -46,7 +46,7 @@ def text_of(column: str = "text") -> Column:
 def checkpoint(rows: DataFrame, purpose: str) -> DataFrame:
     """Write a step's result to the shared folder, and free the shuffle space that it took."""
     with temporary_settings(rows.sparkSession, _CHECKPOINT_SETTINGS):
-        return materialize(rows, purpose)
+        return materialize(rows, purpose, **_CHECKPOINT_OPTIONS)
 
 
 def share(spark: SparkSession, model: object) -> Broadcast:
@@ -85,10 +85,17 @@ def map_pieces(
     piece_bytes: int = PIECE_BYTES,
 ) -> DataFrame:
     """The rows that ``compute`` makes of each partition, cut by the size of the first column."""
+    return map_batches(rows, lambda batches: compute(pieces(batches, piece_bytes)), fields)
+
+
+def map_batches(
+    rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], fields: str
+) -> DataFrame:
+    """The rows that ``compute`` makes of each partition, in the batches that Spark sends."""
     schema = _prepare(rows, fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (as_batch(columns, schema) for columns in compute(pieces(batches, piece_bytes)))
+        return (as_batch(columns, schema) for columns in compute(batches))
 
     return rows.mapInArrow(run, fields)
 
@@ -103,7 +110,7 @@ def map_groups(
     schema = _prepare(rows, fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (part for batch in batches for part in _split(batch, np.asarray(batch[key])))
+        parts = (part for batch in batches for part in split_runs(batch, np.asarray(batch[key])))
         for _, group in groupby(parts, lambda part: part[key][0]):
             columns = compute(pa.Table.from_batches(group))
             if len(columns[0]):
@@ -124,7 +131,13 @@ def pieces(
             sizes = pc.binary_length(first)
         ends = np.cumsum(np.asarray(sizes.fill_null(0)) + 1)
         count = -(-ends[-1] // piece_bytes)
-        yield from _split(batch, (ends - 1) * count // ends[-1])
+        yield from split_runs(batch, (ends - 1) * count // ends[-1])
+
+
+def split_runs(batch: pa.RecordBatch, labels: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """A batch cut wherever its rows' labels change."""
+    for start, end in pairwise([*np.flatnonzero(changes(labels)), len(batch)]):
+        yield batch.slice(start, end - start)
 
 
 def arrow_schema(fields: str) -> pa.Schema:
@@ -155,8 +168,3 @@ def _prepare(rows: DataFrame, fields: str) -> pa.Schema:
     for key, value in where_unset(rows.sparkSession, _ARROW_SETTINGS).items():
         rows.sparkSession.conf.set(key, value)
     return arrow_schema(fields)
-
-
-def _split(batch: pa.RecordBatch, labels: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for start, end in pairwise([*np.flatnonzero(changes(labels)), len(batch)]):
-        yield batch.slice(start, end - start)

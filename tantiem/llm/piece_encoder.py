@@ -39,7 +39,7 @@ _WORDS = regex.compile(_WORD_PATTERN)
 
 # Byte-level vocabularies write the bytes that are not visible in Latin-1 as U+0100 and onwards.
 _INVISIBLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
-_BYTE_SPELLING = "".join(
+BYTE_SPELLING = "".join(
     chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256)
 )
 
@@ -102,7 +102,7 @@ class PieceEncoder(dict):
         ) != [text]:
             return b"".join([self[part.encode()] for part in parts])
         else:
-            spelled = text if word.isascii() else charmap_decode(word, "strict", _BYTE_SPELLING)[0]
+            spelled = text if word.isascii() else charmap_decode(word, "strict", BYTE_SPELLING)[0]
             ids = array("i", [token.id for token in self._model.tokenize(spelled)]).tobytes()
         if len(self) >= _REMEMBERED_WORDS:
             self.clear()
