@@ -5,26 +5,34 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tantiem.llm.alignment import align_tokens
+from tantiem.llm.batches import checkpoint
 from tantiem.llm.bpe import encode_documents, load_tokenizer
 from tantiem.llm.decontamination import find_benchmark_leaks
+from tantiem.llm.hard_negatives import mine_hard_negatives
 from tantiem.llm.language_model import learn_weights, score_documents
 from tantiem.llm.main_text import extract_main_text
 from tantiem.llm.near_duplicates import group_near_duplicates
 from tantiem.llm.neighbours import build_index, search_index
 from tantiem.llm.ngram_counts import count_ngrams
 from tantiem.llm.odd_sketches import Likeness
+from tantiem.llm.packing import cut_documents, place_pieces
 from tantiem.llm.personal_data import find_personal_data, train_tagger
 from tantiem.llm.personal_examples import example_table
 from tantiem.llm.personal_patterns import PATTERN_KINDS
 from tantiem.llm.sharding import document_size, shard_by_bytes
 from tantiem.llm.tables import read_table, tokenizer_file
 from tantiem.llm.token_counts import count_section_tokens, load_encoding
+from tantiem.llm.token_links import count_links, score_links
 from tantiem.llm.toxicity import score_toxicity, train_toxicity_model
+from tantiem.llm.vocabularies import ByteLevelVocabulary, SentencePieceVocabulary
 
 BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
 WORD_VOCABULARY = "word_bpe_49k.json"
+ALIGNED_VOCABULARIES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 SHARDS = 16
+END_OF_DOCUMENT = 2
 
 
 def near_duplicate_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -140,5 +148,36 @@ def language_model_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return score_documents(counts, learn_weights(counts))
 
 
+def packed_pieces(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Where every document's tokens lie in sequences of 4096, with a checksum of each piece."""
+    tokenizer = load_tokenizer(tokenizer_file(WORD_VOCABULARY))
+    pieces = cut_documents(read_table(spark, corpus_dir, "documents"), tokenizer, END_OF_DOCUMENT)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+
+
+def token_alignments(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every document's tokens aligned between two tokenizers, and how usual its links are."""
+    a, b = map(tokenizer_file, ALIGNED_VOCABULARIES)
+    documents = read_table(spark, corpus_dir, "documents")
+    aligned = align_tokens(documents, ByteLevelVocabulary(a), SentencePieceVocabulary(b))
+    sizes = ["doc_id", "n_a", "n_b", "n_groups", "n_links"]
+    digest = F.when(aligned.n_groups > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = aligned.select(*sizes, digest.alias("groups_sha256"), "packed_groups")
+    aligned = checkpoint(aligned, "aligned")
+    scored = score_links(aligned, count_links(aligned))
+    return scored.select(*sizes, "n_best", "count_sum", "groups_sha256")
+
+
+def hard_negatives(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """For every hundredth id, five positives and five negatives that score just below each.
+
+    Every seventh id counts under the next label, as a stand-in for labelling mistakes.
+    """
+    label = F.expr("if(vec_id % 7 = 0, (CAST(label AS long) + 1) % 10, label)")
+    embeddings = read_table(spark, corpus_dir, "embeddings").withColumn("label", label)
+    return mine_hard_negatives(embeddings, is_anchor=F.col("vec_id") % 100 == 0)
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
