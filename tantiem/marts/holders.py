@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tantiem.functions.dates import date_of_death
 from tantiem.functions.text import full_name, label_with_key, read_number
 from tantiem.marts.members import PROFILE_COLUMNS, member_profiles
-from tantiem.operators.joins import join_skewed
+from tantiem.operators.joins import join_lookup, join_skewed
 from tantiem.operators.versions import keep_latest_version
 from tantiem.sources import Sources
 
@@ -30,7 +30,7 @@ def describe_holders(sources: Sources, members: DataFrame) -> DataFrame:
         "IPBDateOfDeath": date_of_death("dateofdeath"),
     }
     profiles = members.withColumn("member_number", F.col("MdlMedlemsnr"))
-    holders = join_skewed(latest_holders(sources), profiles, "member_number", "left")
+    holders = join_lookup(latest_holders(sources), profiles, "member_number")
     return holders.withColumns(own).selectExpr(*own, *PROFILE_COLUMNS)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tantiem.functions.dates import birth_date
 from tantiem.functions.text import decode_number, organisation_number, register_name
-from tantiem.operators.joins import join_skewed
+from tantiem.operators.joins import join_lookup, join_skewed
 from tantiem.operators.keys import repeated_keys, repeated_keys_with_variants
 from tantiem.sources import Sources
 from tantiem.storage import Warehouse, materialize
@@ -139,7 +139,7 @@ def _with_address(members: DataFrame, sources: Sources) -> DataFrame:
     main = addresses.where(F.col("adadtp") == MAIN_ADDRESS).drop("adadtp")
     for kind in ("domestic", "foreign"):
         details = join_skewed(sources.read("member_register", kind), main, ["mdmdnr", "adadnr"])
-        members = join_skewed(members, details.drop("adadnr"), "mdmdnr", "left")
+        members = join_lookup(members, details.drop("adadnr"), "mdmdnr")
     postcodes = sources.code_list("postcode").withColumnRenamed("pnponr", "asponr")
     return join_skewed(members, postcodes, "asponr", "left")
 

@@ -11,7 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_KEY_HASH = "_key_hash"
+from tantiem.storage.scratch import materialize
+from tantiem.storage.sizes import is_small, rows_per_task
+
+_KEY_HASH, _ENTRY, _PIECE, _PIECES = "_key_hash", "_entry", "_piece", "_pieces"
 
 
 def join_skewed(
@@ -26,17 +29,45 @@ def join_skewed(
     partitioning that no neighbour shares. The result is that of ``rows.join(lookup, keys, how)``.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    unlike = [key for key in keys if rows.schema[key].dataType != lookup.schema[key].dataType]
-    if unlike:
+    ours, theirs = ({name.lower(): type_ for name, type_ in side.dtypes} for side in (rows, lookup))
+    if unlike := [key for key in keys if ours[key.lower()] != theirs[key.lower()]]:
         raise TypeError(f"join keys must have one type on both sides: {', '.join(unlike)}")
     hashed = ["*", f"hash({', '.join(keys)}) AS {_KEY_HASH}"]
     joined = rows.selectExpr(*hashed).join(lookup.selectExpr(*hashed), [*keys, _KEY_HASH], how)
     return joined.drop(_KEY_HASH)
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str]) -> DataFrame:
+    """A left join in which a key may be hot in the lookup too. Spark can split only the left side.
+
+    Unless the lookup is small its keys are counted first. A key with more entries than suit one
+    task is dealt into pieces, and the rows with that key visit each piece. If there is no such key,
+    the plan is that of :func:`join_skewed`. The result always is.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    if is_small(lookup) or _hot_keys(lookup, keys).isEmpty():
+        return join_skewed(rows, lookup, keys, "left")
+    # Stored with their numbers, entries keep their piece if a task is run again, even equal ones.
+    numbered = lookup.dropna(subset=keys).withColumn(_ENTRY, F.monotonically_increasing_id())
+    entries = materialize(numbered, "lookup-entries")
+    hot, pieces = materialize(_hot_keys(entries, keys), "hot-keys"), F.coalesce(_PIECES, F.lit(1))
+    entries = join_skewed(entries, hot, keys, "left")
+    entries = entries.withColumn(_PIECE, F.pmod(F.xxhash64(_ENTRY), pieces)).drop(_PIECES)
+    visits = join_skewed(rows, hot, keys, "left")
+    visits = visits.withColumn(_PIECE, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    joined = join_skewed(visits, entries, [*keys, _PIECE], "left")
+    # A row with a hot key has matches, so a piece that happens to be empty must not add a null one.
+    return joined.where(F.isnull(_PIECES) | F.isnotnull(_ENTRY)).drop(_ENTRY, _PIECE, _PIECES)
+
+
 def redirect_key(
     rows: DataFrame, mapping: DataFrame, key: str, target: str, within: Sequence[str] = ()
 ) -> DataFrame:
     """Add the ``target`` that ``mapping`` gives for ``key``, else the key itself. One hop only."""
-    mapped = join_skewed(rows, mapping, [*within, key], "left")
+    mapped = join_lookup(rows, mapping, [*within, key])
     return mapped.withColumn(target, F.coalesce(target, key))
+
+
+def _hot_keys(lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    pieces = F.ceil(F.count("*") / rows_per_task(lookup.sparkSession)).alias(_PIECES)
+    return lookup.dropna(subset=keys).groupBy(*keys).agg(pieces).where(F.col(_PIECES) > 1)

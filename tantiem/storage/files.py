@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from contextlib import closing
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -25,6 +26,10 @@ class Files:
         matches = self._matches(folder, pattern)
         return matches[-1].getPath().getName() if matches else None
 
+    def size(self, path: str) -> int:
+        """The bytes of a file."""
+        return self._system.getFileStatus(self._path(path)).getLen()
+
     def read_text(self, path: str) -> str:
         """The content of a UTF-8 file."""
         with closing(self._system.open(self._path(path))) as stream:
@@ -44,3 +49,9 @@ class Files:
 
     def _matches(self, folder: str, pattern: str) -> Sequence:
         return self._system.globStatus(self._path(f"{folder}/{pattern}")) or []
+
+
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes of a file that Spark has named, as it does, in percent-encoded form."""
+    path = unquote(uri)
+    return Files(spark, path).size(path)

@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from tantiem.session import build_session
+from tantiem.session import build_session, temporary_settings
 from tantiem.storage import Warehouse
 from tests.scramble import scramble
 from tests.support import roughen, write_sources
@@ -74,3 +74,10 @@ def sources_of(tmp_path):
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def without_broadcasts(spark):
+    """Plan as if no table were small."""
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield

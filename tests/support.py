@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tantiem.session import temporary_settings
 from tantiem.sources import SOURCE_TABLES, schemas
 from tantiem.storage import StoredTable
 
@@ -125,6 +126,20 @@ def final_plan(result: DataFrame) -> str:
     return plan.split("== Initial Plan ==")[0]
 
 
+def rows_read(result: DataFrame, table: str = "") -> int:
+    """Run a result and count the rows that its scans decode, of one table's files or of all."""
+    with temporary_settings(result.sparkSession, {"spark.sql.adaptive.enabled": False}):
+        fresh = result.select("*")
+        fresh.collect()
+    leaves = fresh._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(
+        scan.metrics().apply("numOutputRows").value()
+        for scan in map(leaves.apply, range(leaves.size()))
+        if scan.nodeName().startswith("Scan parquet")
+        and f"/{table}" in scan.relation().location().rootPaths().toString()
+    )
+
+
 def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
     return [(field.name, field.type) for field in table.schema]
 
