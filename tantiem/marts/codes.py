@@ -91,11 +91,13 @@ def dim_mandate(spark: SparkSession, source_dir: str) -> DataFrame:
     return conform_schema(Sources(spark, source_dir).code_list("mandate"), _MANDATE_COLUMNS)
 
 
-def dim_distribution_code(spark: SparkSession, source_dir: str) -> DataFrame:
+def dim_distribution_code(
+    spark: SparkSession, source_dir: str, collation: str | None = None
+) -> DataFrame:
     """One row per distribution code, which may be listed with several descriptions."""
     codes = Sources(spark, source_dir).code_list("distribution_code")
     columns = _labelled("distributioncode", "pdcdescriptionswe", "DistCodeKey", "DistCodeDesc")
-    return collapse_max(codes.select(*columns), "DistCodeKey")
+    return collapse_max(codes.select(*columns), "DistCodeKey", collation)
 
 
 def dim_role_code(spark: SparkSession, _source_dir: str) -> DataFrame:

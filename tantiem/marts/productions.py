@@ -18,17 +18,17 @@ NO_PRODUCTION, NO_PRODUCTION_NAME = 0, "Ingen produktion"
 _SHOWING = ["selecttype", "localprodkey", "reportkey", "reportrowkey"]
 
 
-def dim_production(spark: SparkSession, source_dir: str) -> DataFrame:
+def dim_production(spark: SparkSession, source_dir: str, collation: str | None = None) -> DataFrame:
     """One row per reporting system and production, plus a placeholder for payments without one.
 
     A report can be delivered again under a later process, and only its last delivery counts.
     That delivery describes the production if its run belongs to a payout event.
     """
     sources = Sources(spark, source_dir)
-    return _reported_productions(sources).unionByName(_placeholders(sources))
+    return _reported_productions(sources, collation).unionByName(_placeholders(sources))
 
 
-def _reported_productions(sources: Sources) -> DataFrame:
+def _reported_productions(sources: Sources, collation: str | None) -> DataFrame:
     systems = sources.read("report_rows").select(*REPORT_ROW_KEY, "selecttype").distinct()
     paid_runs = sources.code_list("event_link").selectExpr("distributionkey", "true AS paid_out")
     productions = sources.read("report_productions").where("localprodkey IS NOT NULL")
@@ -44,11 +44,10 @@ def _reported_productions(sources: Sources) -> DataFrame:
     # Rows of runs that were not paid out still hide older deliveries, but describe nothing.
     paid_out = F.col("paid_out")
     candidates = [F.when(paid_out, value).alias(name) for name, value in description.items()]
-    showings = latest_state(
-        deliveries.select(*_SHOWING, "processkey", paid_out, *candidates), _SHOWING, "processkey"
-    )
+    showings = deliveries.select(*_SHOWING, "processkey", paid_out, *candidates)
+    showings = latest_state(showings, _SHOWING, "processkey", collation)
     described = showings.where(paid_out).select(key.alias("ProductionKey"), *description)
-    return collapse_max(described, "ProductionKey")
+    return collapse_max(described, "ProductionKey", collation)
 
 
 def _placeholders(sources: Sources) -> DataFrame:

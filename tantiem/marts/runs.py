@@ -104,11 +104,11 @@ def feed_process(spark: SparkSession, source_dir: str) -> DataFrame:
     return _processes(Sources(spark, source_dir), "feed_process")
 
 
-def dim_code_group(spark: SparkSession, source_dir: str) -> DataFrame:
+def dim_code_group(spark: SparkSession, source_dir: str, collation: str | None = None) -> DataFrame:
     """One row per distribution code group, whose processes may each describe it differently."""
     key, text = "DistCodeGroupKey", "DistCodeGroupDesc"
     label = label_with_key(text, key).alias("DistCodeGroupDescAndKey")
-    return collapse_max(dim_process(spark, source_dir).select(key, text, label), key)
+    return collapse_max(dim_process(spark, source_dir).select(key, text, label), key, collation)
 
 
 def _processes(sources: Sources, kind: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tantiem.functions.dates import duration_seconds
 from tantiem.functions.text import label_with_key, listed_or
 from tantiem.operators.aggregates import collapse_max, list_distinct_values
-from tantiem.operators.joins import join_skewed
+from tantiem.operators.joins import join_lookup, join_skewed
 from tantiem.operators.shape import project
 from tantiem.operators.versions import latest_state
 from tantiem.sources import Sources
@@ -52,15 +52,17 @@ def work_grades(attributes: DataFrame) -> DataFrame:
     )
 
 
-def latest_works(sources: Sources, among: DataFrame | None = None) -> DataFrame:
+def latest_works(
+    sources: Sources, among: DataFrame | None = None, collation: str | None = None
+) -> DataFrame:
     """For all works or some: the latest run and there the title, duration text and original."""
     snapshots = sources.read("work_history", "work").where("iceworkkey IS NOT NULL")
     if among is not None:
         snapshots = join_skewed(snapshots, among.toDF("iceworkkey"), "iceworkkey", "semi")
-    return latest_state(snapshots.drop("load_year"), ["iceworkkey"], "distributionkey")
+    return latest_state(snapshots.drop("load_year"), ["iceworkkey"], "distributionkey", collation)
 
 
-def describe_works(sources: Sources, grades: DataFrame) -> DataFrame:
+def describe_works(sources: Sources, grades: DataFrame, collation: str | None = None) -> DataFrame:
     """The work dimension, given the rows of :func:`stg_work_grade`."""
     original_key = ["iceworkkeyorig", "distributionkey"]
     titles = project(
@@ -69,8 +71,9 @@ def describe_works(sources: Sources, grades: DataFrame) -> DataFrame:
         distributionkey="distributionkey",
         OriginalWorkTitle="worktitleoriginal",
     )
-    graded = latest_works(sources).join(grades.drop("distributionkey"), "iceworkkey", "left")
-    works = join_skewed(graded, collapse_max(titles, original_key), original_key, "left")
+    latest = latest_works(sources, collation=collation)
+    graded = join_lookup(latest, grades.drop("distributionkey"), "iceworkkey")
+    works = join_skewed(graded, collapse_max(titles, original_key, collation), original_key, "left")
     return works.fillna(_UNGRADED).select(
         F.col("iceworkkey").alias("IceWorkKey"),
         F.col("worktitle").alias("WorkTitle"),
@@ -90,6 +93,6 @@ def stg_work_grade(spark: SparkSession, source_dir: str) -> DataFrame:
     return work_grades(Sources(spark, source_dir).read("work_history", "attribute"))
 
 
-def dim_work(spark: SparkSession, source_dir: str) -> DataFrame:
+def dim_work(spark: SparkSession, source_dir: str, collation: str | None = None) -> DataFrame:
     """Each work's latest title, duration and grade, and its original's title in that same run."""
-    return describe_works(Sources(spark, source_dir), stg_work_grade(spark, source_dir))
+    return describe_works(Sources(spark, source_dir), stg_work_grade(spark, source_dir), collation)

@@ -10,16 +10,41 @@ from pyspark.sql import functions as F
 from tantiem.functions.money import ratio, total
 from tantiem.functions.text import folded
 
+# The Swedish alphabet, which ends in Z, Å, Ä, Ö, regardless of case and of trailing spaces.
+SWEDISH = "sv_CI_RTRIM"
+
 
 def row_count(name: str) -> Column:
     """Aggregate: the number of rows, under the given name."""
     return F.expr(f"count(*) AS {name}")
 
 
-def collapse_max(rows: DataFrame, keys: str | Sequence[str]) -> DataFrame:
-    """One row per key, with the greatest value of every other column, each taken on its own."""
+def greatest_text(text: str, collation: str) -> Column:
+    """Aggregate: the last text in the order of a Spark collation, as it is spelled.
+
+    Among texts that the collation holds equal, code points decide, so the order of the rows never
+    does. The result is an ordinary string.
+    """
+    ranked = F.struct(F.collate(text, collation).alias("rank"), F.col(text).alias("spelling"))
+    return F.max(ranked)["spelling"]
+
+
+def collapse_max(
+    rows: DataFrame, keys: str | Sequence[str], collation: str | None = None
+) -> DataFrame:
+    """One row per key, with the greatest value of every other column, each taken on its own.
+
+    Texts are ordered by code point, or by a ``collation`` such as :data:`SWEDISH`. Keys are always
+    compared exactly.
+    """
     keys = [keys] if isinstance(keys, str) else keys
-    maxima = [F.expr(f"max({name}) AS {name}") for name in rows.columns if name not in keys]
+    maxima = [
+        greatest_text(name, collation).alias(name)
+        if collation and type_ == "string"
+        else F.expr(f"max({name}) AS {name}")
+        for name, type_ in rows.dtypes
+        if name not in keys
+    ]
     return rows.groupBy(*keys).agg(*maxima)
 
 

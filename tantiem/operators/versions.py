@@ -30,12 +30,14 @@ def keep_unsuperseded(rows: DataFrame, key: str, sequence: str) -> DataFrame:
     return compared.where(f"({sequence} < _highest) IS NOT TRUE").select(*rows.columns)
 
 
-def latest_state(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+def latest_state(
+    rows: DataFrame, keys: Sequence[str], version: str, collation: str | None = None
+) -> DataFrame:
     """One row per key: its greatest version and there the separate maxima of all other columns.
 
     A null key is a key of its own; rows without a version are ignored.
     """
-    states = collapse_max(rows.where(f"{version} IS NOT NULL"), [*keys, version])
+    states = collapse_max(rows.where(f"{version} IS NOT NULL"), [*keys, version], collation)
     state = F.struct(*(name for name in states.columns if name not in keys))
     latest = states.groupBy(*keys).agg(F.max_by(state, version).alias("_state"))
     return latest.select(*keys, "_state.*")
