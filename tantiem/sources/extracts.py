@@ -1,7 +1,7 @@
 """Yearly extracts of a source table: CSV files with a header, in folders ``load_year=<year>``.
 
 An empty field is null and a quoted empty field is the empty text. Spaces are kept, a quote inside
-a field is doubled, and a quoted field may span lines.
+a field is doubled, and a quoted field may span lines. Lines end in LF or CR LF.
 """
 
 from __future__ import annotations
@@ -10,13 +10,17 @@ from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tantiem.sources.records import cut_records
 from tantiem.sources.schemas import SOURCE_TABLES, TEXT, ddl
 from tantiem.storage.files import Files
+from tantiem.storage.sizes import byte_setting
 
 UNREADABLE_LINE = "unreadable_line"
 
 _YEAR_FOLDER = "load_year="
+_TASK_BYTES = "spark.sql.files.maxPartitionBytes"
 _FORMAT = {
     "header": True,
     "escape": '"',
@@ -43,17 +47,28 @@ def read_extracts(
     """Read extracts in the table's declared schema, taking ``load_year`` from the folder names.
 
     A line that does not fit the schema comes with its text in ``unreadable_line``. A file whose
-    header differs from the schema fails the job that reads it. With ``split_files`` many tasks
-    can share one large file, but then no field may span lines.
+    header differs from the schema fails the job that reads it.
+
+    A file larger than ``spark.sql.files.maxPartitionBytes`` is shared by many tasks, which first
+    store its lines to find out where its records begin. ``split_files`` promises that no field
+    spans lines, and saves that step.
     """
-    schema = ddl({**SOURCE_TABLES[table].columns, UNREADABLE_LINE: TEXT})
-    reader = spark.read.schema(schema).options(
-        **_FORMAT,
-        basePath=folder,
-        multiLine=not split_files,
-        enforceSchema=False,
-        columnNameOfCorruptRecord=UNREADABLE_LINE,
-        # Spark reads "" as null too unless null is given a spelling that no field can have.
-        nullValue=uuid4().hex,
-    )
-    return reader.csv([f"{folder}/{_YEAR_FOLDER}{year}" for year in years])
+    header = [name for name in SOURCE_TABLES[table].columns if name != "load_year"]
+    fields = {**SOURCE_TABLES[table].columns, UNREADABLE_LINE: TEXT}
+    paths = [f"{folder}/{_YEAR_FOLDER}{year}" for year in years]
+    # Spark reads "" as null too unless null is given a spelling that no field can have.
+    options = {**_FORMAT, "columnNameOfCorruptRecord": UNREADABLE_LINE, "nullValue": uuid4().hex}
+    reader = spark.read.schema(ddl(fields)).options(**options, basePath=folder, enforceSchema=False)
+    by_file = reader.csv(paths, multiLine=not split_files)
+    if split_files or not paths:
+        return by_file
+
+    is_large = F.col("_metadata.file_size") > byte_setting(spark, _TASK_BYTES)
+    text = spark.read.option("basePath", folder).text(paths, lineSep="\n").where(is_large)
+    if text.isEmpty():
+        return by_file
+    records, irregular = cut_records(text, header)
+    del fields["load_year"]
+    parsed = records.select("load_year", F.from_csv("value", ddl(fields), options).alias("line"))
+    others = by_file.where(~is_large | F.col("_metadata.file_path").isin(irregular))
+    return others.unionByName(parsed.select("load_year", "line.*"))
