@@ -1,4 +1,4 @@
-"""Arranging rows before a write, so that readers can skip files by their Parquet statistics."""
+"""Laying rows out in files, so that readers can skip most of them by what the footers say."""
 
 from __future__ import annotations
 
@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from tantiem.functions.columns import ColumnOrName, column
 
+# A row group is what a bloom filter lets a reader skip, so it is a quarter of the usual size.
+ROW_GROUP_BYTES = 32 * 2**20
+
 
 def in_key_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Order rows by key across files.
@@ -31,3 +34,18 @@ def in_cells(
     names = [f"_cell{position}" for position in range(len(cell))]
     placed = rows.withColumns(dict(zip(names, map(column, cell))))
     return placed.hint("rebalance", *names).drop(*names).sortWithinPartitions(*cell, *then_by)
+
+
+def bloom_filter_options(columns: Sequence[str]) -> dict[str, object]:
+    """Writer options by which a search for single values of these columns skips row groups.
+
+    Least and greatest values serve only the column that the files are ordered by. A bloom filter
+    serves any, and takes the size that its row group's distinct values call for. Parquet omits it
+    for a column with a dictionary, which is several times as much to read.
+    """
+    options = {"parquet.block.size": ROW_GROUP_BYTES, "parquet.bloom.filter.adaptive.enabled": True}
+    for name in columns:
+        options[f"parquet.bloom.filter.enabled#{name}"] = True
+        options[f"parquet.bloom.filter.candidates.number#{name}"] = 12
+        options[f"parquet.enable.dictionary#{name}"] = False
+    return options

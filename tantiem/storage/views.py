@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructField
@@ -12,12 +12,12 @@ log = logging.getLogger(__name__)
 
 
 def define_view(
-    spark: SparkSession, view: str, fields: Sequence[StructField], root: str, folders: Sequence[str]
+    spark: SparkSession, view: str, fields: Sequence[StructField], paths: Mapping[str, str]
 ) -> None:
-    """Point a view at some Parquet folders under ``root``, all at once.
+    """Point a view at the Parquet ``paths`` of some partitions, all at once.
 
-    Each folder is one branch of a union, with its partition value as a constant, so a filter on
-    that value opens no other folder.
+    Each partition, such as "load_year=2017", is one branch of a union with its value as a constant,
+    so a filter on that value opens no other.
     """
 
     def select(constants: dict[str, str]) -> str:
@@ -31,8 +31,8 @@ def define_view(
         log.warning("%s is not in this session's catalog and was not brought up to date", view)
         return
     branches = []
-    for folder in folders:
-        column, _, value = folder.partition("/")[2].partition("=")
-        branches.append(f"{select({column: repr(value)})} FROM parquet.`{root}/{folder}`")
+    for partition, path in paths.items():
+        column, _, value = partition.partition("=")
+        branches.append(f"{select({column: repr(value)})} FROM parquet.`{path}`")
     nothing = f"{select({field.name: 'NULL' for field in fields})} WHERE false"
     spark.sql(f"CREATE OR REPLACE VIEW {view} AS {' UNION ALL '.join(branches) or nothing}")

@@ -16,12 +16,12 @@ from __future__ import annotations
 
 import json
 import logging
-from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,8 +32,19 @@ from tantiem.storage.views import define_view
 log = logging.getLogger(__name__)
 
 COMPRESSION = "zstd"
+# The column that says which file a row was read from.
+FILE = "_file"
 
 Progress = Mapping[str, int]
+# Finishes a write to a path, for tables that need more than plain Parquet.
+Save = Callable[[DataFrameWriter, str], None]
+
+_DATA_NAMES = "{*=*,part-*}"
+
+
+def save_plain(writer: DataFrameWriter, path: str) -> None:
+    """Write ordinary Parquet files."""
+    writer.parquet(path)
 
 
 class MissingTableError(LookupError):
@@ -46,6 +57,7 @@ class Manifest:
 
     schema: dict = field(default_factory=dict)
     partition_by: Sequence[str] = ()
+    # Where some of a folder's files were merged away, its remaining subfolders and files instead.
     folders: Sequence[str] = ()
     progress: Progress = field(default_factory=dict)
     # Partitions that were replaced, which tells one that came out empty from one never loaded.
@@ -91,7 +103,7 @@ class StoredTable:
         self.name = name
         self.path = f"{warehouse.root}/{name}"
         self.spark = warehouse.spark
-        self._data = f"{self.path}/_data"
+        self.data_root = f"{self.path}/_data"
         self._views = f"{self.path}/_views"
         self._files = warehouse.files
 
@@ -116,7 +128,7 @@ class StoredTable:
         """The number of data folders per partition, such as "load_year=2017", or else under ""."""
         manifest = self._newest()[1]
         counts = Counter(dict.fromkeys(manifest.replaced, 0))
-        counts.update(folder.partition("/")[2] for folder in manifest.folders)
+        counts.update(map(_partition_of, manifest.folders))
         return counts
 
     def require(self, years: Iterable[int]) -> None:
@@ -127,22 +139,54 @@ class StoredTable:
 
     def read(self, draft: Manifest | None = None) -> DataFrame:
         """The published rows, or those of a draft. Later writes do not change the result."""
-        manifest = draft or self._newest()[1]
-        if not manifest.schema:
-            raise MissingTableError(f"{self.path} has not been loaded")
-        reader = self.spark.read.schema(StructType.fromJson(manifest.schema))
-        paths = [f"{self._data}/{folder}" for folder in manifest.folders]
-        rows = reader.option("basePath", self._data).parquet(*paths)
+        manifest = draft or self._published()
+        rows = self._scan(StructType.fromJson(manifest.schema), manifest.folders)
         return rows.selectExpr(*(f"`{name}`" for name in manifest.columns))
 
-    def draft(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Manifest:
+    def read_partitions(self, values: Iterable[int | str]) -> DataFrame:
+        """The rows with some values of the first partition column. No other folder is listed."""
+        return self.read_paths(self.paths_of(values))
+
+    def read_paths(self, paths: Sequence[str]) -> DataFrame:
+        """The rows in some folders or files, named from ``data_root`` on."""
+        return self.read(replace(self._published(), folders=paths))
+
+    def read_with_origin(self, paths: Sequence[str]) -> DataFrame:
+        """:meth:`read_paths` with each row's file, and the hidden partition columns as text."""
+        manifest = self._published()
+        schema = StructType.fromJson(manifest.schema)
+        for name in (name for name in manifest.partition_by if name not in manifest.columns):
+            schema.add(name, "string")
+        columns = (f"`{name}`" for name in schema.names)
+        return self._scan(schema, paths).select(*columns, _own_path().alias(FILE))
+
+    def paths_of(self, values: Iterable[int | str]) -> list[str]:
+        """What holds the rows with some values of the first partition column."""
+        manifest = self._published()
+        wanted = {f"{manifest.partition_by[0]}={value}" for value in values}
+        return [path for path in manifest.folders if _partition_of(path) in wanted]
+
+    def subfolders(self, value: int | str) -> dict[str, str]:
+        """One partition's folders of the next level, by their value. Each must occur only once."""
+        paths = (inner for path in self.paths_of([value]) for inner in self._inside(path))
+        return {path.rpartition("=")[2]: path for path in paths}
+
+    def file_sizes(self) -> dict[str, int]:
+        """The bytes of every data file. The files are listed, but not opened."""
+        paths = [f"{self.data_root}/{path}" for path in self._published().folders]
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        return dict(reader.load(paths).select(_own_path(), "length").collect())
+
+    def draft(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), save: Save = save_plain
+    ) -> Manifest:
         """Write rows without publishing them, so that they can be checked first.
 
         A partition column whose name starts with "_" only keeps files apart, and is not read back.
         """
         folder = f"write_id=w{uuid4().hex}"
-        path = f"{self._data}/{folder}"
-        rows.write.parquet(path, partitionBy=list(partition_by), compression=COMPRESSION)
+        path = f"{self.data_root}/{folder}"
+        save(rows.write.partitionBy(*partition_by).option("compression", COMPRESSION), path)
         folders = [folder]
         if partition_by:
             folders = [f"{folder}/{name}" for name in self._files.names(path, "*=*")]
@@ -163,6 +207,12 @@ class StoredTable:
         """Let a draft's rows replace the given values of the first partition column."""
         self._extend(draft, [f"{draft.partition_by[0]}={value}" for value in values], progress)
 
+    def publish_instead_of(self, draft: Manifest, files: Collection[str]) -> None:
+        """Let a draft's rows take the place of those in some files."""
+        version, current = self._newest()
+        folders = [*self._apart_from(files, current.folders), *draft.folders]
+        self._commit(version + 1, replace(current, folders=folders))
+
     def replace(
         self, rows: DataFrame, partition_by: Sequence[str] = (), progress: Progress | None = None
     ) -> None:
@@ -175,10 +225,11 @@ class StoredTable:
         partition_by: Sequence[str],
         values: Sequence[int],
         progress: Progress | None = None,
+        save: Save = save_plain,
     ) -> None:
         """Replace the given values of the first partition column, even with no rows."""
-        draft = self.draft(rows.where(F.col(partition_by[0]).isin(list(values))), partition_by)
-        self.publish_partitions(draft, values, progress)
+        rows = rows.where(F.col(partition_by[0]).isin(list(values)))
+        self.publish_partitions(self.draft(rows, partition_by, save), values, progress)
 
     def append(
         self, rows: DataFrame, partition_by: Sequence[str] = (), progress: Progress | None = None
@@ -190,25 +241,39 @@ class StoredTable:
         """Show the table as a view, ``namespace.name``, that later writes keep up to date."""
         if view not in self._files.names(self._views, "*"):
             self._files.create_text(f"{self._views}/{view}", json.dumps(list(hidden)))
+        self.update_views()
+
+    def update_views(self) -> None:
+        """Bring the views up to the table, which a job that stopped just after a write did not."""
         self._update_views(self._newest()[1])
 
     def unused_folders(self) -> list[str]:
-        """Replaced, refused and half-written data folders. Ask while no job is writing."""
-        live = set(self._newest()[1].folders)
-        partly_live = {folder.split("/")[0] for folder in live if "/" in folder}
-        candidates = []
-        for write in self._files.names(self._data, "write_id=*"):
-            if write in partly_live:
-                partitions = self._files.names(f"{self._data}/{write}", "*=*")
-                candidates += [f"{write}/{name}" for name in partitions]
-            else:
-                candidates.append(write)
-        return [f"{self._data}/{folder}" for folder in candidates if folder not in live]
+        """Replaced, refused and half-written folders, and merged files. Ask while no job writes."""
+        writes = self._files.names(self.data_root, "write_id=*")
+        unused = self._apart_from(self._newest()[1].folders, writes)
+        return [f"{self.data_root}/{path}" for path in unused]
+
+    def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(schema).option("basePath", self.data_root)
+        return reader.parquet(*(f"{self.data_root}/{path}" for path in paths))
+
+    def _inside(self, folder: str) -> list[str]:
+        names = self._files.names(f"{self.data_root}/{folder}", _DATA_NAMES)
+        return [f"{folder}/{name}" for name in names]
+
+    def _apart_from(self, excluded: Collection[str], folders: Iterable[str]) -> Iterator[str]:
+        """The fewest paths that hold all data in some folders, except for the excluded paths."""
+        excluded, waiting = set(excluded), sorted(folders, reverse=True)
+        around = {path.rsplit("/", up + 1)[0] for path in excluded for up in range(path.count("/"))}
+        while waiting:
+            if (path := waiting.pop()) in around:
+                waiting += reversed(self._inside(path))
+            elif path not in excluded:
+                yield path
 
     def _extend(self, draft: Manifest, dropped: Sequence[str], progress: Progress | None) -> None:
         version, current = self._newest()
-        endings = tuple(f"/{partition}" for partition in dropped)
-        kept = [folder for folder in current.folders if not folder.endswith(endings)]
+        kept = [path for path in current.folders if _partition_of(path) not in dropped]
         if kept and (current.columns, current.partition_by) != (draft.columns, draft.partition_by):
             raise ValueError(f"the new rows' columns or folders differ from those of {self.path}")
         marks = {**current.progress, **(progress or {})}
@@ -223,6 +288,11 @@ class StoredTable:
             return 0, Manifest()
         return version, Manifest(**json.loads(self._files.read_text(self._manifest_path(version))))
 
+    def _published(self) -> Manifest:
+        if not (manifest := self._newest()[1]).schema:
+            raise MissingTableError(f"{self.path} has not been loaded")
+        return manifest
+
     def _commit(self, version: int, manifest: Manifest) -> None:
         self._files.create_text(self._manifest_path(version), json.dumps(asdict(manifest)))
         self._update_views(manifest)
@@ -234,7 +304,25 @@ class StoredTable:
                 hidden = json.loads(self._files.read_text(f"{self._views}/{view}"))
                 fields = StructType.fromJson(manifest.schema)
                 shown = [each for each in fields if each.name not in hidden]
-                define_view(self.spark, view, shown, self._data, manifest.folders)
+                define_view(self.spark, view, shown, self._patterns(manifest))
+
+    def _patterns(self, manifest: Manifest) -> dict[str, str]:
+        """Per partition, one glob of its innermost folders and single files."""
+        depth, innermost = len(manifest.partition_by), defaultdict(list)
+        for path in manifest.folders:
+            innermost[_partition_of(path)].append(path + "/*=*" * (depth - path.count("/")))
+        return {name: f"{self.data_root}/{{{','.join(own)}}}" for name, own in innermost.items()}
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/_manifests/{version:08d}.json"
+
+
+def _partition_of(path: str) -> str:
+    """The outermost partition in a path, such as "load_year=2017", or "" if it has none."""
+    return next((name for name in path.split("/")[1:] if "=" in name), "")
+
+
+def _own_path() -> Column:
+    """The file that a row is being read from, named from its table's ``data_root`` on."""
+    encoded = F.regexp_extract("_metadata.file_path", ".*/_data/(write_id=.*)", 1)
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
