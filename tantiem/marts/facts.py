@@ -115,6 +115,8 @@ _DEDUCTION_PARTS = {
     "DeductAmountMem": "dedammemshare",
     "DeductAmountOther": "dedamothershare",
 }
+# Terms have one of these maps. Its name says how it is keyed, also once they have been stored.
+_SHARES, _CASE_BLIND_SHARES = "shares_by_right", "shares_by_lower_case_right"
 
 
 @dataclass(frozen=True)
@@ -138,19 +140,17 @@ class FactLookups:
 def payment_lookups(staged: Staging) -> FactLookups:
     """Usages, and terms that hold the deduction shares as a map with an entry per type of right."""
     entry = F.struct("typeofright", F.struct(*_DEDUCTION_PARTS.values()))
-    shares = staged("stg_deduction_shares").groupBy(*PROCESS_KEY)
-    shares = shares.agg(F.map_from_entries(F.collect_list(entry)).alias("shares_by_right"))
-    rows, works = _reported(staged, "stg_report_rows"), _reported(staged, "stg_report_works")
-    return FactLookups(
-        _terms(staged, staged("stg_commission").join(shares, PROCESS_KEY, "left")),
-        join_skewed(works, rows, _dated(rows, REPORTED_ROW)),
-    )
+    by_right = F.map_from_entries(F.collect_list(entry))
+    shares = staged.read("stg_deduction_shares").groupBy(*PROCESS_KEY)
+    shares = shares.agg(by_right.alias(_CASE_BLIND_SHARES if staged.case_blind else _SHARES))
+    prices = staged.read("stg_commission").join(shares, PROCESS_KEY, "left")
+    return FactLookups(_terms(staged, prices), _as_reported(staged.usages()))
 
 
 def reservation_lookups(staged: Staging) -> FactLookups:
     """Report rows and plain terms. Reservations need neither reported works nor deductions."""
-    terms = _terms(staged, staged("stg_commission"))
-    return FactLookups(terms, _reported(staged, "stg_report_rows"))
+    terms = _terms(staged, staged.read("stg_commission"))
+    return FactLookups(terms, _as_reported(staged.read("stg_report_rows")))
 
 
 def match_payments(payments: DataFrame, usages: DataFrame) -> DataFrame:
@@ -160,7 +160,10 @@ def match_payments(payments: DataFrame, usages: DataFrame) -> DataFrame:
     part in one join instead of six, on a key that spreads even the largest process.
     """
     matched = join_skewed(payments, usages, PAYMENT_KEY)
-    return matched.withColumn("shares", F.try_element_at("shares_by_right", "typeofright"))
+    shares = F.try_element_at(_SHARES, "typeofright")
+    if _CASE_BLIND_SHARES in usages.columns:
+        shares = F.try_element_at(_CASE_BLIND_SHARES, F.lower("typeofright"))
+    return matched.withColumn("shares", shares)
 
 
 def build_payment_fact(payments: DataFrame, usages: DataFrame) -> DataFrame:
@@ -217,14 +220,13 @@ def fact_reservations(
 
 
 def _terms(staged: Staging, prices: DataFrame) -> DataFrame:
-    completed = join_skewed(staged("stg_completed_process"), prices, PROCESS_KEY)
-    terms = join_skewed(staged("stg_report_process"), completed, PROCESS_KEY)
+    completed = join_skewed(staged.read("stg_completed_process"), prices, PROCESS_KEY)
+    terms = join_skewed(staged.read("stg_report_process"), completed, PROCESS_KEY)
     return materialize(terms, "process-terms")
 
 
-def _reported(staged: Staging, name: str) -> DataFrame:
-    names = {"processkey": "ReportProcessKey", "dateofuse": "used_at"}
-    return staged(name).withColumnsRenamed(names)
+def _as_reported(reports: DataFrame) -> DataFrame:
+    return reports.withColumnsRenamed({"processkey": "ReportProcessKey", "dateofuse": "used_at"})
 
 
 def _dated(reported: DataFrame, key: list[str]) -> list[str]:

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tantiem.functions.text import zero_padded
 from tantiem.marts.facts import FACT_NAMES, PAYMENT_COLUMNS
-from tantiem.operators.joins import join_skewed
+from tantiem.operators.joins import join_lookup
 from tantiem.operators.shape import conform_schema, project
 from tantiem.operators.versions import keep_unsuperseded
 from tantiem.sources import Sources
@@ -36,14 +35,16 @@ def feed_reference(feed_work: str) -> Column:
     return zero_padded(feed_work, FEED_REFERENCE_WIDTH)
 
 
-def feed_work_map(spark: SparkSession, source_dir: str) -> DataFrame:
+def feed_work_map(spark: SparkSession, source_dir: str | Sources) -> DataFrame:
     """The current links from the feed's work ids to catalogue works.
 
     A reference is superseded by a newer one of any type, so the type is tested last.
     """
-    references = Sources(spark, source_dir).read("catalogue_records", "reference")
-    current = keep_unsuperseded(references, "reference", "refseqnbr")
-    links = current.where(F.col("reftype") == FEED_REFERENCE_TYPE)
+    sources = Sources.at(spark, source_dir)
+    references = sources.read("catalogue_records", "reference")
+    references = references.withColumn("compared", sources.compared("reference"))
+    current = keep_unsuperseded(references, "compared", "refseqnbr")
+    links = current.where(sources.is_code("reftype", FEED_REFERENCE_TYPE))
     return links.select("reference", "refseqnbr", "workkey")
 
 
@@ -51,7 +52,7 @@ def map_feed_holders(links: DataFrame, holder_names: DataFrame) -> DataFrame:
     """Follow each current link from a feed holder id to the names with its public name number."""
     numbered = holder_names.where("ipinamenbr > 0").withColumnRenamed("ipinamenbr", "vecaen")
     current = keep_unsuperseded(links, "veikey", "vetkey")
-    named = join_skewed(current, numbered, "vecaen", "left")
+    named = join_lookup(current, numbered, "vecaen")
     return named.select("veikey", "vetkey", "vecaen", "ipbasekey", "ipnamekey")
 
 
@@ -71,8 +72,8 @@ def build_feed_fact(lines: DataFrame, work_map: DataFrame, holder_map: DataFrame
         holder_map, ipkey="veikey", IceIPBaseKey="ipbasekey", IceIPNameKey="ipnamekey"
     )
     lines = lines.withColumn("reference", feed_reference("workkey"))
-    lines = join_skewed(lines, works, "reference", "left")
-    lines = join_skewed(lines, holders, "ipkey", "left")
+    lines = join_lookup(lines, works, "reference")
+    lines = join_lookup(lines, holders, "ipkey")
     return conform_schema(lines.withColumnsRenamed(FACT_NAMES), FEED_COLUMNS)
 
 

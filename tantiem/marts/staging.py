@@ -6,6 +6,8 @@ Each takes ``years`` to build some load years only; by default it covers all of
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 from tantiem.functions.money import commission_factor
 from tantiem.operators.aggregates import collapse_max, share_of_total
 from tantiem.operators.joins import join_skewed, redirect_key
+from tantiem.operators.pruning import join_semi, near_keys
 from tantiem.operators.shape import project
 from tantiem.sources import Sources, Years
 
@@ -20,9 +23,6 @@ PROCESS_KEY = ["load_year", "processkey"]
 REPORT_ROW_KEY = ["processkey", "reportkey", "reportrowkey"]
 USAGE_KEY = [*REPORT_ROW_KEY, "workkey"]
 
-# Gives a yearly staging table by its name, only when it is asked for.
-Staging = Callable[[str], DataFrame]
-
 # The source and the columns of the two tables of reports.
 REPORT_TABLES = {
     "stg_report_rows": ("report_rows", [*REPORT_ROW_KEY, "countryofuse", "dateofuse"]),
@@ -35,6 +35,22 @@ FINAL_PHASE, SUCCEEDED = "D7", "+"
 STIPEND_DEDUCTION, MEMBER_DEDUCTION = 3, 4
 
 
+@dataclass(frozen=True)
+class Staging:
+    """Staging tables, stored or not. None is touched until it is asked for.
+
+    Attributes:
+        read: gives a table by its name.
+        usages: gives the reported works joined to their report rows.
+        case_blind: whether codes were compared regardless of case. Types of right are then in lower
+            case in the deduction shares.
+    """
+
+    read: Callable[[str], DataFrame]
+    usages: Callable[[], DataFrame]
+    case_blind: bool = False
+
+
 def stg_commission(
     spark: SparkSession, source_dir: str | Sources, years: Years | None = None
 ) -> DataFrame:
@@ -52,7 +68,9 @@ def stg_deduction_shares(
     spark: SparkSession, source_dir: str | Sources, years: Years | None = None
 ) -> DataFrame:
     """How the deductions booked per process and right divide into stipends, members and other."""
-    ledger = Sources.at(spark, source_dir).read("process_records", "deduction", years)
+    sources = Sources.at(spark, source_dir)
+    ledger = sources.read("process_records", "deduction", years)
+    ledger = ledger.withColumn("typeofright", sources.compared("typeofright"))
     keys = [*PROCESS_KEY, "typeofright"]
     purpose = F.col("deducttype")
     buckets = {
@@ -82,9 +100,10 @@ def stg_completed_process(
     spark: SparkSession, source_dir: str | Sources, years: Years | None = None
 ) -> DataFrame:
     """The processes that ran to their end, with their distribution area."""
-    processes = Sources.at(spark, source_dir).read("process_records", "process", years)
-    completed = processes.where(
-        (F.col("distributionphase") == FINAL_PHASE) & (F.col("distributionstatus") == SUCCEEDED)
+    sources = Sources.at(spark, source_dir)
+    completed = sources.read("process_records", "process", years).where(
+        sources.is_code("distributionphase", FINAL_PHASE)
+        & sources.is_code("distributionstatus", SUCCEEDED)
     )
     return completed.select(*PROCESS_KEY, "distributionareacode")
 
@@ -111,13 +130,14 @@ def reports_paid_on(sources: Sources, name: str, report_process: DataFrame) -> D
     """Each reported line once for every load year in which some process points at its process."""
     table, columns = REPORT_TABLES[name]
     in_use = project(report_process, load_year="load_year", processkey="ReportProcessKey")
-    dated = join_skewed(sources.read(table).select(*columns), in_use.distinct(), "processkey")
-    return dated.select("load_year", *columns)
+    reported = near_keys(sources.read(table).select(*columns), in_use, ["processkey"])
+    return join_skewed(reported, in_use.distinct(), "processkey").select("load_year", *columns)
 
 
 def staging_from_sources(sources: Sources, years: Years | None = None) -> Staging:
     """Staging for the facts that is never stored. Its reports come once, without a load year."""
 
+    @cache
     def build(name: str) -> DataFrame:
         if name in PROCESS_TABLES:
             return PROCESS_TABLES[name](sources.spark, sources, years)
@@ -125,7 +145,10 @@ def staging_from_sources(sources: Sources, years: Years | None = None) -> Stagin
         reported = sources.read(table).select(*columns)
         if years is None:
             return reported
-        in_use = project(build("stg_report_process"), processkey="ReportProcessKey").distinct()
-        return join_skewed(reported, in_use, "processkey", "semi")
+        in_use = project(build("stg_report_process"), processkey="ReportProcessKey")
+        return join_semi(reported, in_use, ["processkey"], ordered_by=["processkey"])
+
+    def usages() -> DataFrame:
+        return join_skewed(build("stg_report_works"), build("stg_report_rows"), REPORT_ROW_KEY)
 
-    return build
+    return Staging(build, usages, sources.case_blind)

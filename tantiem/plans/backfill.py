@@ -36,6 +36,8 @@ def finished_units(warehouse: Warehouse) -> dict[tuple[int, str], int]:
 def run_attempt(sources: Sources, warehouse: Warehouse, max_units: int | None = None) -> None:
     """Store the unfinished units, oldest year first, stopping after ``max_units`` if given."""
     sources.verify(FACT_SOURCES)
+    for fact in FACTS:
+        warehouse.table(fact.table).update_views()
     finished = finished_units(warehouse)
     attempt = max(finished.values(), default=0) + 1
     years = sorted({year for fact in FACTS for year in sources.load_years(fact.source)})
@@ -73,10 +75,11 @@ def backfill_facts(
     source_dir: str,
     warehouse_dir: str | None = None,
     max_units: int | None = None,
+    case_blind: bool = False,
 ) -> DataFrame:
     """Load both facts for every year that no earlier backfill finished, and report on all."""
     warehouse = Warehouse(spark, warehouse_dir)
-    run_attempt(Sources(spark, source_dir), warehouse, max_units)
+    run_attempt(Sources(spark, source_dir, case_blind), warehouse, max_units)
     return backfill_status(warehouse)
 
 

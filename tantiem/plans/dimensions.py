@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tantiem import marts
 from tantiem.marts.codes import CODE_DIMENSIONS
 from tantiem.marts.holders import describe_holders
-from tantiem.marts.staging import Staging
 from tantiem.marts.works import describe_works
 from tantiem.operators.keys import key_counts
 from tantiem.plans.staging import stored_staging
@@ -50,6 +49,20 @@ _SMALL = (
 _KEPT_IN_KEY_ORDER = {build.__name__ for build in _SMALL}
 DIMENSIONS = {build.__name__: build for build in (*_LARGE, *_SMALL)}
 
+# What each dimension reads, where that is not just the code lists.
+_SOURCES_OF = {
+    "dim_rights_holder": ("holder_history", "member_register", "code_lists"),
+    "dim_work": ("work_history",),
+    "dim_production": ("payments", "report_rows", "report_productions", "code_lists"),
+    "dim_rights_holder_name": ("holder_history",),
+    "dim_society": ("payments", "code_lists"),
+    "dim_country": ("report_rows", "code_lists"),
+    "dim_process": ("process_records",),
+    "dim_code_group": ("process_records",),
+}
+# The dimensions that choose the greatest of several texts.
+_COLLATED = {"dim_work", "dim_production", "dim_code_group", "dim_distribution_code"}
+
 # The dimensions that rest on a global staging table, and how they are built from it.
 BUILT_ON_STAGING = {
     "dim_work": ("stg_work_grade", describe_works),
@@ -58,24 +71,34 @@ BUILT_ON_STAGING = {
 
 
 def dimension_builds(
-    sources: Sources, names: Iterable[str] = DIMENSIONS, staged: Staging | None = None
+    sources: Sources,
+    names: Iterable[str] = DIMENSIONS,
+    staged: Callable[[str], DataFrame] | None = None,
+    collation: str | None = None,
 ) -> dict[str, Callable[[], DataFrame]]:
     """How dimensions are built, by table name: from the sources, and from staging if given."""
     builds = {name: partial(DIMENSIONS[name], sources.spark, sources.folder) for name in names}
     for name, (table, describe) in BUILT_ON_STAGING.items():
         if staged and name in builds:
             builds[name] = partial(describe, sources, staged(table))
+    for name in _COLLATED & builds.keys():
+        builds[name] = partial(builds[name], collation=collation)
     return builds
 
 
+def arrange_dimension(name: str, rows: DataFrame) -> DataFrame:
+    """A dimension's rows as they are to lie in its files."""
+    return in_key_order(rows, rows.columns[:1]) if name in _KEPT_IN_KEY_ORDER else rows
+
+
 def store_dimensions(
     warehouse: Warehouse, builds: Mapping[str, Callable[[], DataFrame]]
 ) -> dict[str, DataFrame]:
     """Replace dimensions side by side and return them as stored. Each stays readable throughout."""
 
     def store(name: str) -> DataFrame:
-        rows, table = builds[name](), warehouse.table(name)
-        table.replace(in_key_order(rows, rows.columns[:1]) if name in _KEPT_IN_KEY_ORDER else rows)
+        table = warehouse.table(name)
+        table.replace(arrange_dimension(name, builds[name]()))
         return table.read()
 
     stored = run_together(warehouse.spark, [partial(store, name) for name in builds])
@@ -88,15 +111,19 @@ def load_dimensions(
     warehouse_dir: str | None = None,
     tables: Iterable[str] | None = None,
     from_staging: bool = False,
+    collation: str | None = None,
 ) -> DataFrame:
     """Rebuild and store all dimensions or some, and count each one's rows, keys and null keys.
 
     A dimension's key is its first column. Repeated keys are stored as they are. With
     ``from_staging``, grades and member profiles are those that an earlier staging load stored; if
-    that refused them or never ran, the load says so and writes nothing.
+    that refused them or never ran, the load says so and writes nothing. Where a key has several
+    texts the greatest is taken, by code point or by a Spark ``collation``.
     """
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
-    sources.verify(DIMENSION_SOURCES)
-    staged = stored_staging(warehouse) if from_staging else None
-    stored = store_dimensions(warehouse, dimension_builds(sources, tables or DIMENSIONS, staged))
+    names = list(tables or DIMENSIONS)
+    needed = {table for name in names for table in _SOURCES_OF.get(name, ["code_lists"])}
+    sources.verify(needed - {"member_register"} if from_staging else needed)
+    staged = stored_staging(warehouse).read if from_staging else None
+    stored = store_dimensions(warehouse, dimension_builds(sources, names, staged, collation))
     return key_counts({name: rows.select(rows.columns[0]) for name, rows in stored.items()})

@@ -20,14 +20,15 @@ FEED_SOURCES = ("feed_payments", "catalogue_records", "process_records", "code_l
 
 
 def load_second_feed(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, case_blind: bool = False
 ) -> DataFrame:
     """Store the second feed under catalogue ids, with its runs and processes; return its fact.
 
     Holder names come from the warehouse's catalogue copy, so that every name the fact refers to
-    can be found there. That copy is made first if it is missing.
+    can be found there. That copy is made first if it is missing. With ``case_blind``, a reference
+    of type "ndref" links a work too.
     """
-    sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
+    sources, warehouse = Sources(spark, source_dir, case_blind), Warehouse(spark, warehouse_dir)
     sources.verify(FEED_SOURCES)
     run_together(
         spark,
@@ -45,7 +46,7 @@ def _store_fact(sources: Sources, warehouse: Warehouse) -> None:
     if not names.exists():
         copy_catalogue_kind(sources, warehouse, "holder_name")
     holders = map_feed_holders(sources.read("catalogue_records", "holder_link"), names.read())
-    works = feed_work_map(sources.spark, sources.folder)
+    works = feed_work_map(sources.spark, sources)
     fact = build_feed_fact(sources.read("feed_payments"), works, holders)
     warehouse.table(FEED_FACT).replace(fact)
 

@@ -21,8 +21,9 @@ from tantiem.marts.works import stg_work_grade
 from tantiem.operators.keys import key_counts
 from tantiem.plans.unique import Offer, publish_if_unique, refused_keys
 from tantiem.session import run_together
-from tantiem.sources import Sources, Years, as_years, of_years
+from tantiem.sources import Sources, Years, as_years
 from tantiem.storage import MissingTableError, Warehouse
+from tantiem.storage.buckets import BucketedPair
 from tantiem.storage.layout import in_key_order
 
 DEFAULT_YEAR = 2017
@@ -46,7 +47,8 @@ _KEYS = {
     "stg_member": ["MdlMedlemsnr"],
     "stg_work_grade": ["iceworkkey"],
 }
-_IN_KEY_ORDER = {"stg_completed_process", *REPORT_TABLES}
+# The two largest, which every load of the payment fact joins to each other.
+_REPORTS = BucketedPair(REPORT_ROW_KEY, {name: _KEYS[name] for name in reversed(REPORT_TABLES)})
 # These two are not by year, and their keys must be unique.
 _GLOBAL_TABLES = {"stg_member": member_profiles, "stg_work_grade": stg_work_grade}
 
@@ -61,48 +63,69 @@ def store_staging(sources: Sources, warehouse: Warehouse, year: int) -> Offers:
 
 def store_yearly_staging(sources: Sources, warehouse: Warehouse, years: Years) -> Offers:
     """Replace years in the six yearly tables. The reports follow the stored report processes."""
+    years = as_years(years)
+    marks = {_case_mark(year): int(sources.case_blind) for year in years}
 
-    def store(name: str, rows: DataFrame) -> Offers:
-        if name in _IN_KEY_ORDER:
-            rows = in_key_order(rows, ["load_year", *_KEYS[name]])
-        warehouse.table(name).replace_partitions(rows, ["load_year"], as_years(years))
-        return {name: Offer(of_years(warehouse.table(name).read(), years))}
+    def stored(*names: str) -> Offers:
+        return {name: Offer(warehouse.table(name).read_partitions(years)) for name in names}
 
     def build(name: str) -> Offers:
-        offers = store(name, PROCESS_TABLES[name](sources.spark, sources, years))
+        rows = PROCESS_TABLES[name](sources.spark, sources, years)
+        if name == "stg_completed_process":
+            rows = in_key_order(rows, ["load_year", *_KEYS[name]])
+        warehouse.table(name).replace_partitions(rows, ["load_year"], years, marks)
+        offers = stored(name)
         if name == "stg_report_process":
             paid_on = partial(reports_paid_on, sources, report_process=offers[name].rows)
-            steps = [partial(store, each, paid_on(each)) for each in REPORT_TABLES]
-            offers |= _together(sources, steps)
+            reports = {each: paid_on(each) for each in REPORT_TABLES}
+            _REPORTS.replace_years(warehouse, reports, years)
+            offers |= stored(*REPORT_TABLES)
         return offers
 
     return _together(sources, [partial(build, name) for name in PROCESS_TABLES])
 
 
-def stored_staging(warehouse: Warehouse, years: Years = ()) -> Staging:
-    """The staging that earlier runs stored. A table that is missing or was refused is an error."""
+def stored_staging(warehouse: Warehouse, years: Years = (), case_blind: bool = False) -> Staging:
+    """The staging that earlier runs stored.
+
+    A table that is missing, was refused, or has compared codes the other way is an error.
+    """
+    years = as_years(years)
 
     def read(name: str) -> DataFrame:
         table, refused = warehouse.table(name), refused_keys(warehouse, name)
         if name not in _GLOBAL_TABLES:
-            table.require(as_years(years))
-            return of_years(table.read(), years)
+            table.require(years)
+            marks = table.progress()
+            if any(marks.get(_case_mark(year), case_blind) != case_blind for year in years):
+                raise MissingTableError(f"{table.path} was stored with case_blind={not case_blind}")
+            return table.read_partitions(years)
         if refused.exists() and not refused.read().isEmpty():
             raise MissingTableError(f"{table.path} was refused for the keys in {refused.path}")
         return table.read()
 
-    return read
+    def usages() -> DataFrame:
+        for name in REPORT_TABLES:
+            warehouse.table(name).require(years)
+        return _REPORTS.joined(warehouse, years)
+
+    return Staging(read, usages, case_blind)
 
 
 def load_staging(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, year: int = DEFAULT_YEAR
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    year: int = DEFAULT_YEAR,
+    case_blind: bool = False,
 ) -> DataFrame:
     """Build, check and store the eight staging tables for a year, and count their rows and keys.
 
     ``accepted`` is false for a global table that was not published because its key repeats. The
-    offending keys are then in the table ``<name>_refused_keys``.
+    offending keys are then in the table ``<name>_refused_keys``. With ``case_blind``, phase "d7"
+    is final too, and rights "pr" and "PR" share their deductions. Grades heed case either way.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source_dir, case_blind)
     sources.verify(STAGING_SOURCES)
     offers = store_staging(sources, Warehouse(spark, warehouse_dir), year)
     counts = key_counts({name: offers[name].rows.select(*key) for name, key in _KEYS.items()})
@@ -110,6 +133,10 @@ def load_staging(
     return counts.drop("null_keys").withColumn("accepted", F.col("table_name").isin(accepted))
 
 
+def _case_mark(year: int) -> str:
+    return f"case-blind in {year}"
+
+
 def _store_global(sources: Sources, warehouse: Warehouse, name: str) -> Offers:
     rows = _GLOBAL_TABLES[name](sources.spark, sources.folder)
     return {name: publish_if_unique(warehouse, name, rows, _KEYS[name])}

@@ -19,7 +19,7 @@ from tantiem.plans.dimensions import (
     store_dimensions,
 )
 from tantiem.plans.facts import FACTS, Fact
-from tantiem.plans.staging import DEFAULT_YEAR, STAGING_SOURCES, store_staging
+from tantiem.plans.staging import DEFAULT_YEAR, STAGING_SOURCES, store_staging, stored_staging
 from tantiem.plans.unique import Offer
 from tantiem.session import run_together
 from tantiem.sources import Sources
@@ -29,22 +29,27 @@ log = logging.getLogger(__name__)
 
 
 def load_warehouse_year(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, year: int = DEFAULT_YEAR
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    year: int = DEFAULT_YEAR,
+    case_blind: bool = False,
+    collation: str | None = None,
 ) -> DataFrame:
     """Load a year (staging, dimensions, payments, reservations) and total it by area and right.
 
     Once staging is stored the other three stages depend on nothing else, and run side by side.
     If a global staging table is refused, its dimension keeps its previous version; the facts
-    are loaded all the same.
+    are loaded all the same. ``case_blind`` and ``collation`` are as for the single stages.
     """
-    sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
+    sources, warehouse = Sources(spark, source_dir, case_blind), Warehouse(spark, warehouse_dir)
     sources.verify({*STAGING_SOURCES, *DIMENSION_SOURCES, "reservations"})
     staging = store_staging(sources, warehouse, year)
     _, payments, reservations = run_together(
         spark,
         [
-            partial(_store_dimensions, sources, warehouse, staging),
-            *(partial(_store_fact, fact, sources, warehouse, staging, year) for fact in FACTS),
+            partial(_store_dimensions, sources, warehouse, staging, collation),
+            *(partial(_store_fact, fact, sources, warehouse, year) for fact in FACTS),
         ],
     )
     return totals_by_area_and_right(payments, reservations)
@@ -75,8 +80,10 @@ def totals_by_area_and_right(payments: DataFrame, reservations: DataFrame) -> Da
     )
 
 
-def _store_dimensions(sources: Sources, warehouse: Warehouse, staging: Mapping[str, Offer]) -> None:
-    builds = dimension_builds(sources, DIMENSIONS, lambda name: staging[name].rows)
+def _store_dimensions(
+    sources: Sources, warehouse: Warehouse, staging: Mapping[str, Offer], collation: str | None
+) -> None:
+    builds = dimension_builds(sources, DIMENSIONS, lambda name: staging[name].rows, collation)
     for dimension, (staged, _) in BUILT_ON_STAGING.items():
         if not staging[staged].accepted:
             log.warning("%s is held back because %s was refused", dimension, staged)
@@ -84,8 +91,6 @@ def _store_dimensions(sources: Sources, warehouse: Warehouse, staging: Mapping[s
     store_dimensions(warehouse, builds)
 
 
-def _store_fact(
-    fact: Fact, sources: Sources, warehouse: Warehouse, staging: Mapping[str, Offer], year: int
-) -> DataFrame:
-    lookups = fact.lookups(lambda name: staging[name].rows)
+def _store_fact(fact: Fact, sources: Sources, warehouse: Warehouse, year: int) -> DataFrame:
+    lookups = fact.lookups(stored_staging(warehouse, year, sources.case_blind))
     return fact.store(warehouse, sources.read(fact.source), lookups, year)

@@ -27,6 +27,8 @@ DEFAULT_SETTINGS = {
     # Where every partition of a lookup is measured to be this small, hash it instead of sorting
     # the lines that are joined to it.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Buckets that were sorted when they were written are not sorted again for a join.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
 }
 
 MAX_CONCURRENT_STEPS = 8

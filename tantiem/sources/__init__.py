@@ -1,6 +1,23 @@
 """The raw source tables: their declared schemas and how they are read."""
 
 from tantiem.sources.schemas import SOURCE_TABLES
-from tantiem.sources.tables import Sources, SourceSchemaError, Years, as_years, of_years, tidy
+from tantiem.sources.tables import (
+    Sources,
+    SourceSchemaError,
+    Years,
+    as_years,
+    of_years,
+    tidy,
+    years_in,
+)
 
-__all__ = ["SOURCE_TABLES", "SourceSchemaError", "Sources", "Years", "as_years", "of_years", "tidy"]
+__all__ = [
+    "SOURCE_TABLES",
+    "SourceSchemaError",
+    "Sources",
+    "Years",
+    "as_years",
+    "of_years",
+    "tidy",
+    "years_in",
+]

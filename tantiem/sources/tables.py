@@ -7,10 +7,11 @@ from dataclasses import dataclass
 from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tantiem.functions.columns import ColumnOrName, column
 from tantiem.operators.shape import stack
 from tantiem.session import run_together
 from tantiem.sources import schemas
@@ -46,6 +47,11 @@ def of_years(rows: DataFrame, years: Years) -> DataFrame:
     return rows.where(F.col("load_year").isin(as_years(years)))
 
 
+def years_in(rows: DataFrame) -> list[int]:
+    """The load years that have rows, oldest first."""
+    return sorted(row.load_year for row in rows.select("load_year").distinct().collect())
+
+
 def tidy(rows: DataFrame, table: str, kind: str | None = None) -> DataFrame:
     """Cut delivered rows, batch or stream, down to one relation and right-trim its codes."""
     columns = SOURCE_TABLES[table].relation(kind)
@@ -61,10 +67,12 @@ class Sources:
     """The source tables in ``folder``, each a Parquet file or data set named ``<table>.parquet``.
 
     A data set may be partitioned by ``load_year`` or ``kind``; reads then skip whole folders.
+    With ``case_blind``, staging and the facts compare the sources' codes regardless of case.
     """
 
     spark: SparkSession
     folder: str
+    case_blind: bool = False
 
     @classmethod
     def at(cls, spark: SparkSession, source: str | Sources) -> Sources:
@@ -87,8 +95,15 @@ class Sources:
 
     def load_years(self, table: str) -> list[int]:
         """The years in which a table had a delivery, oldest first."""
-        years = self.raw(table).select("load_year").distinct().collect()
-        return sorted(row.load_year for row in years)
+        return years_in(self.raw(table))
+
+    def compared(self, code: ColumnOrName) -> Column:
+        """A code in the form in which it is grouped and matched."""
+        return F.lower(code) if self.case_blind else column(code)
+
+    def is_code(self, code: ColumnOrName, value: str) -> Column:
+        """Whether a code counts as the given one."""
+        return self.compared(code) == self.compared(F.lit(value))
 
     def verify(self, tables: Iterable[str]) -> None:
         """Refuse tables of which any file lacks a declared column, which would read as nulls."""

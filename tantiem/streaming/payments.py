@@ -2,44 +2,60 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tantiem.marts.facts import PAYMENT_KEY, build_payment_fact, payment_lookups
 from tantiem.marts.staging import PROCESS_KEY, Staging
 from tantiem.operators.joins import join_skewed
-from tantiem.plans.facts import PAYMENT_FACT, PAYMENT_FOLDERS, arrange_payment_fact
+from tantiem.operators.pruning import join_semi, key_ranges
+from tantiem.plans.facts import PAYMENT_FACT, PAYMENT_FOLDERS, arrange_payment_fact, save_fact
 from tantiem.sources import tidy
-from tantiem.storage import Warehouse
+from tantiem.storage import MissingTableError, Warehouse
 from tantiem.storage.layout import in_cells
+from tantiem.storage.sizes import rows_per_task
 from tantiem.streaming.runtime import CATCH_UP, StreamOptions, batch_mark, is_stored, start
 
 PAYMENT_USAGES = "payment_usages"
 UNPLACED_PAYMENTS = "unplaced_payments"
 
-_BUCKETS_MARK = "buckets"
+LEAST_RANGES = 32
 
+# A folder of the stored usages holds the processes whose keys differ only in their last bits.
+_RANGE, _BITS_MARK = "process_range", "bits within a range"
+_FILE_ORDER = ["processkey", "reportkey"]
 
-def store_payment_usages(staged: Staging, warehouse: Warehouse, buckets: int = 32) -> None:
-    """Store all that arriving payment lines are joined to, combined, by bucket of the process.
 
-    Within a bucket the files are ordered by process, so a batch skips most of its buckets too.
+def store_payment_usages(
+    staged: Staging, warehouse: Warehouse, least_ranges: int = LEAST_RANGES
+) -> None:
+    """Store all that arriving payment lines are joined to, combined, by range of processes.
+
+    The processes of a run have neighbouring keys, so its lines need only a range or two. The more
+    was reported, the narrower the ranges are.
     """
-    usages = payment_lookups(staged).combined().withColumn("bucket", _bucket(buckets))
-    arranged = in_cells(usages, ["bucket"], then_by=["processkey"])
-    warehouse.table(PAYMENT_USAGES).replace(arranged, ["bucket"], {_BUCKETS_MARK: buckets})
+    lookups = payment_lookups(staged)
+    tasks = staged.read("stg_report_works").count() // rows_per_task(warehouse.spark)
+    bits = _range_bits(lookups.terms, max(tasks, least_ranges))
+    usages = lookups.combined().withColumn(_RANGE, F.shiftright("processkey", bits))
+    arranged = in_cells(usages, [_RANGE], then_by=_FILE_ORDER)
+    warehouse.table(PAYMENT_USAGES).replace(arranged, [_RANGE], {_BITS_MARK: bits})
 
 
 def usages_for(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The stored usages of just the processes that some lines belong to."""
+    """The stored usages of just the processes and reports that some lines belong to.
+
+    Only the folders of those processes are listed. Within them, the lines' keys go to the scan.
+    """
     table = warehouse.table(PAYMENT_USAGES)
-    usages, bucket = table.read(), _bucket(table.progress()[_BUCKETS_MARK])
-    buckets, first, last = lines.agg(
-        F.collect_set(bucket), F.min("processkey"), F.max("processkey")
-    ).first()
-    near = usages.where(usages.bucket.isin(buckets) & usages.processkey.between(first, last))
-    return join_skewed(near, lines.select(*PROCESS_KEY).distinct(), PROCESS_KEY, "semi")
+    if not table.exists():
+        raise MissingTableError(f"{table.path} has not been stored")
+    ranges = lines.select(F.shiftright("processkey", table.progress()[_BITS_MARK]).alias(_RANGE))
+    wanted = key_ranges(ranges, _RANGE)
+    stored = (int(name.partition("=")[2]) for name in table.folder_counts())
+    near = [each for each in stored if any(first <= each <= last for first, last in wanted)]
+    return join_semi(table.read_partitions(near), lines, [*PROCESS_KEY, "reportkey"], _FILE_ORDER)
 
 
 def extend_payment_fact(
@@ -56,7 +72,7 @@ def extend_payment_fact(
         if is_stored(fact, batch_id):
             return
         rows = build_payment_fact(tidy(lines, "payments"), usages_for(lines, warehouse))
-        draft = fact.draft(arrange_payment_fact(rows), PAYMENT_FOLDERS)
+        draft = fact.draft(arrange_payment_fact(rows), PAYMENT_FOLDERS, save_fact)
         if not is_stored(unplaced, batch_id):
             placed = fact.read(draft).select(*PAYMENT_KEY).distinct()
             left_over = join_skewed(lines, placed, PAYMENT_KEY, "anti").select(*lines.columns)
@@ -71,5 +87,8 @@ def unplaced_payments(warehouse: Warehouse) -> DataFrame:
     return warehouse.table(UNPLACED_PAYMENTS).read()
 
 
-def _bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64("processkey"), F.lit(buckets))
+def _range_bits(processes: DataFrame, ranges: int) -> int:
+    """The most bits that can be cut off the keys and still leave about so many different ones."""
+    cut = processes.selectExpr("processkey", "explode(sequence(0, 63)) AS bits").groupBy("bits")
+    left = cut.agg(F.expr("approx_count_distinct(shiftright(processkey, bits))")).collect()
+    return max((bits for bits, count in left if count >= ranges), default=0)

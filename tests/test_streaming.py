@@ -17,7 +17,7 @@ from tantiem.storage.files import Files
 from tantiem.streaming.holders import HOLDER_SNAPSHOTS, HOLDER_TOTALS
 from tantiem.streaming.payments import usages_for
 from tests.ledger import analogy, ledger, payment, process, report_row, reservation
-from tests.support import data_files, final_plan, rows_of, source_table
+from tests.support import data_files, rows_of, source_table
 
 
 @pytest.fixture(autouse=True)
@@ -79,7 +79,7 @@ def test_streamed_payments_equal_the_batch_fact(
     assert stored == rows_of(marts.fact_payments(spark, folder)) and len(stored) == 3
     assert rows_of(streaming.unplaced_payments(warehouse), "amount") == [(1,), (2,)]
     needed = usages_for(Sources(spark, folder).read("payments", years=2013), warehouse)
-    assert "PartitionFilters: [isnotnull(bucket" in final_plan(needed)
+    assert rows_of(needed, "load_year", "processkey") == [(2013, 1)]
 
 
 @pytest.mark.parametrize(
