@@ -1,12 +1,18 @@
-"""Bringing the facts up to date after a delivery, without rewriting years that it leaves alone.
+"""Bringing the facts up to date after a delivery, at a cost that follows what it changed.
 
-Lines match reports of any year, so a late report can add rows to an earlier year. What is due is
-worked out from the sources and the store alone, so a restart finds what a stopped refresh left.
+Lines match reports of any year, so a late report can add rows to an earlier year. Each refresh
+stores digests of the fact's inputs as ``<fact>_inputs``. The next one rebuilds just the processes
+whose digest has changed, to see whether their rows have too. With nothing new it joins no line.
+
+Digests vouch only for the very files that they were stored with. A year that another job has
+written since, or that a stopped refresh left, is compared whole.
 """
 
 from __future__ import annotations
 
+import hashlib
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +20,15 @@ from pyspark.sql import functions as F
 
 from tantiem.functions.money import total
 from tantiem.marts.facts import FactLookups
-from tantiem.marts.staging import staging_from_sources
+from tantiem.marts.staging import PROCESS_KEY, staging_from_sources
+from tantiem.operators.pruning import join_semi, near_keys
 from tantiem.operators.shape import inline_rows, project, stack
+from tantiem.plans.digests import changed_processes, digest, input_digests
 from tantiem.plans.facts import FACT_SOURCES, FACTS, Fact
 from tantiem.session import run_together
-from tantiem.sources import Sources
+from tantiem.sources import Sources, of_years, years_in
 from tantiem.sources.schemas import INT, TEXT
-from tantiem.storage import Warehouse
+from tantiem.storage import Warehouse, materialize
 
 log = logging.getLogger(__name__)
 
@@ -28,25 +36,27 @@ LOADED, RELOADED, KEPT = "loaded", "reloaded", "kept"
 
 
 def refresh_facts(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    case_blind: bool = False,
+    compare_all: bool = False,
 ) -> DataFrame:
     """Load each fact's missing years, replace its stale ones, and count rows before and after.
 
-    Every delivered year gets a row with its ``action``: loaded, reloaded or kept. Telling them
-    apart takes the fact's join, but neither its layout nor a write.
+    Every delivered year gets a row with its ``action``: loaded, reloaded or kept. ``compare_all``
+    distrusts the stored digests, which is called for after the rules of a fact have changed.
     """
-    sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
+    sources, warehouse = Sources(spark, source_dir, case_blind), Warehouse(spark, warehouse_dir)
     sources.verify(FACT_SOURCES)
-    plans = run_together(spark, [partial(_plan, fact, sources, warehouse) for fact in FACTS])
-    states, loads = [], []
-    for fact, (lookups, actions) in zip(FACTS, plans):
-        log.info("%s: %s", fact.table, actions)
-        rows = [(fact.source, *each, None, 0) for each in actions.items()]
+    steps = [partial(_Refresh, fact, sources, warehouse, compare_all) for fact in FACTS]
+    refreshes, states = run_together(spark, steps), []
+    for fact, refresh in zip(FACTS, refreshes):
+        log.info("%s: %s", fact.table, refresh.actions)
+        rows = [(fact.source, *each, None, 0) for each in refresh.actions.items()]
         schema = {"fact": TEXT, "load_year": INT, "action": TEXT, "state": TEXT, "amount": INT}
         states += [inline_rows(spark, rows, schema), *_amounts(fact, warehouse, "before")]
-        if due := [year for year, action in actions.items() if action != KEPT]:
-            loads.append(partial(fact.store, warehouse, sources.read(fact.source), lookups, due))
-    run_together(spark, loads)
+    run_together(spark, [refresh.carry_out for refresh in refreshes])
     states += [rows for fact in FACTS for rows in _amounts(fact, warehouse, "after")]
     when = {state: F.col("state") == state for state in ("before", "after")}
     years = stack(states).groupBy("fact", "load_year")
@@ -57,22 +67,63 @@ def refresh_facts(
     ).where("action IS NOT NULL")
 
 
-def _plan(fact: Fact, sources: Sources, warehouse: Warehouse) -> tuple[FactLookups, dict[int, str]]:
-    table, lookups = warehouse.table(fact.table), fact.lookups(staging_from_sources(sources))
-    actions, folders = dict.fromkeys(sources.load_years(fact.source), LOADED), table.folder_counts()
-    if known := [year for year in actions if f"load_year={year}" in folders]:
-        fresh = fact.build(sources.read(fact.source, years=known), lookups)
-        wanted, stored = _fingerprints(fresh), _fingerprints(table.read().select(*fresh.columns))
-        actions |= {
-            year: KEPT if wanted.get(year) == stored.get(year) else RELOADED for year in known
-        }
-    return lookups, actions
-
-
-def _fingerprints(fact: DataFrame) -> dict[int, object]:
-    """Per year a sum of row hashes. A hash skips nulls, so it is also told where they are."""
-    row = F.xxhash64(*fact.columns, *map(F.isnull, fact.columns)).cast("decimal(28,0)")
-    return dict(fact.groupBy("load_year").agg(F.sum(row)).collect())
+class _Refresh:
+    """The ``actions`` that one fact needs, by year. Working them out publishes nothing."""
+
+    def __init__(self, fact: Fact, sources: Sources, warehouse: Warehouse, compare_all: bool):
+        self._fact, self._sources, self._warehouse = fact, sources, warehouse
+        self._table = warehouse.table(fact.table)
+        self._inputs = warehouse.table(f"{fact.table}_inputs")
+        self._draft = self._inputs.draft(input_digests(fact, sources))
+
+        digests = self._inputs.read(self._draft)
+        self.actions = dict.fromkeys(years_in(digests), LOADED)
+        loaded, marks = self._table.folder_counts(), {} if compare_all else self._inputs.progress()
+        stored = [year for year in self.actions if f"load_year={year}" in loaded]
+        vouched = [year for year in stored if marks.get(str(year)) == self._signature(year)]
+        stale, self._touched = self._stale(sorted({*stored} - {*vouched})), []
+        if vouched:
+            states = (of_years(each, vouched) for each in (self._inputs.read(), digests))
+            changed = materialize(changed_processes(*states), "changed-processes")
+            self._touched = years_in(changed)
+            among = partial(join_semi, keys=changed, on=PROCESS_KEY, ordered_by=["processkey"])
+            stale += self._stale(self._touched, among)
+        self.actions |= dict.fromkeys(stored, KEPT) | dict.fromkeys(stale, RELOADED)
+
+    def carry_out(self) -> None:
+        """Store the years that are due, and only then the digests that vouch for them."""
+        if due := [year for year, action in self.actions.items() if action != KEPT]:
+            lines = self._sources.read(self._fact.source)
+            self._fact.store(self._warehouse, lines, self._lookups(due), due)
+        else:
+            self._table.update_views()
+        marks = {str(year): self._signature(year) for year in self.actions}
+        if self._touched or marks != self._inputs.progress():
+            self._inputs.publish(self._draft, marks)
+
+    def _stale(
+        self, years: list[int], among: Callable[[DataFrame], DataFrame] | None = None
+    ) -> list[int]:
+        """Those years whose rows would come out otherwise now, for all processes or some."""
+        if not years:
+            return []
+        lines = self._sources.read(self._fact.source, years=years)
+        lookups, stored = self._lookups(years), self._table.read_partitions(years)
+        if among:
+            lines, stored, terms = map(among, (lines, stored, lookups.terms))
+            lookups = FactLookups(terms, near_keys(lookups.reported, terms, ["ReportProcessKey"]))
+        fresh = self._fact.build(lines, lookups)
+        sums = (rows.groupBy("load_year").agg(digest(fresh)).collect for rows in (fresh, stored))
+        wanted, found = map(dict, run_together(self._sources.spark, sums))
+        return [year for year in years if wanted.get(year) != found.get(year)]
+
+    def _lookups(self, years: list[int]) -> FactLookups:
+        return self._fact.lookups(staging_from_sources(self._sources, years))
+
+    def _signature(self, year: int) -> int:
+        """A number for a year's present files and for the way in which codes are compared."""
+        state = repr((self._table.paths_of([year]), self._sources.case_blind))
+        return int(hashlib.sha256(state.encode()).hexdigest()[:15], 16)
 
 
 def _amounts(fact: Fact, warehouse: Warehouse, state: str) -> list[DataFrame]:
