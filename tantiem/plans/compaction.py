@@ -1,47 +1,105 @@
-"""Merging the many small folders that appends leave in a stored table."""
+"""Merging the small files that appends leave in a stored table, and leaving the large ones alone.
+
+Files are merged only within their innermost folder, so a year or a range of dates is found as
+before. A file is rewritten only together with enough others to grow by a good part, and never once
+it has half the target size. However often compaction runs, a row is thus rewritten only a
+logarithmic number of times.
+"""
 
 from __future__ import annotations
 
+import json
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tantiem.operators.shape import stack_named
-from tantiem.plans import facts
-from tantiem.storage import Warehouse
+from tantiem.operators.joins import join_skewed
+from tantiem.operators.shape import inline_rows
+from tantiem.plans.facts import FILE_ORDERS, save_fact
+from tantiem.sources.schemas import LONG, TEXT
+from tantiem.storage import StoredTable, Warehouse
+from tantiem.storage.warehouse import FILE, save_plain
 
-# The tables whose files have a layout of their own.
-_LAYOUTS = {
-    facts.PAYMENT_FACT: facts.arrange_payment_fact,
-    facts.RESERVATION_FACT: facts.arrange_reservation_fact,
-}
+TARGET_MEGABYTES = 128
+# A file is left alone if it is over this many times as large as all smaller ones together.
+MOST_OUTWEIGHS = 4
 
+_REPORT = {"state": TEXT, "row_count": LONG, "files": LONG, "bytes": LONG, "merged_bytes": LONG}
 
-def compact_table(spark: SparkSession, warehouse_dir: str, table: str) -> DataFrame:
-    """Rewrite each partition of a table that lies in several folders, and count files and bytes.
 
-    No row changes, a stream carries on where it was, and a second run rewrites nothing. Run it
-    while no other job writes the table. The replaced folders are then listed as unused.
+def compact_table(
+    spark: SparkSession, warehouse_dir: str, table: str, target_megabytes: float = TARGET_MEGABYTES
+) -> DataFrame:
+    """Merge a table's small files up to a target size, and count files and bytes before and after.
+
+    ``merged_bytes`` are those of the files that went and came. No row changes, a stream carries on
+    where it was, and a second run rewrites nothing. Run it while no other job writes the table. The
+    replaced files are then listed as unused.
     """
     stored = Warehouse(spark, warehouse_dir).table(table)
-    before, partition_by = stored.read(), stored.partition_by()
-    scattered = [
-        name.partition("=")[2] for name, count in stored.folder_counts().items() if count > 1
+    stored.update_views()
+    rows_before, before = stored.read().count(), stored.file_sizes()
+    after = before
+    while merges := plan_merges(after, int(target_megabytes * 2**20)):
+        _merge(stored, merges)
+        after = stored.file_sizes()
+
+    def measures(sizes: Mapping[str, int], others: Mapping[str, int]) -> tuple[int, int, int]:
+        return len(sizes), sum(sizes.values()), sum(map(sizes.get, sizes.keys() - others))
+
+    states = [
+        ("before", rows_before, *measures(before, after)),
+        ("after", stored.read().count(), *measures(after, before)),
+    ]
+    return inline_rows(spark, states, _REPORT)
+
+
+def plan_merges(sizes: Mapping[str, int], target_bytes: int) -> list[list[str]]:
+    """Lists of files that are each to become one, given the size of every file by its path.
+
+    Files of a single write are not merged among themselves, as it laid them out so on purpose.
+    """
+    small = defaultdict(list)
+    for path in sorted(sizes, key=lambda path: (sizes[path], path)):
+        if 2 * sizes[path] < target_bytes:
+            small[tuple(path.split("/")[1:-1])].append(path)
+    return [
+        merge
+        for paths in small.values()
+        for merge in _up_to(target_bytes, _comparable(paths, sizes), sizes)
+        if len({path.partition("/")[0] for path in merge}) > 1
     ]
-    arrange = _LAYOUTS.get(table, lambda rows: rows.hint("rebalance", *partition_by))
-    if scattered and partition_by:
-        rows = before.where(F.col(partition_by[0]).cast("string").isin(scattered))
-        stored.publish_partitions(stored.draft(arrange(rows), partition_by), scattered)
-    elif scattered:
-        stored.replace(arrange(before), progress=stored.progress())
-    states = stack_named({"before": _pieces(before), "after": _pieces(stored.read())}, "state")
-    return states.groupBy("state").agg(
-        F.sum("count").alias("row_count"),
-        F.count_distinct("file").alias("files"),
-        F.sum("bytes").alias("bytes"),
-    )
-
-
-def _pieces(rows: DataFrame) -> DataFrame:
-    file, size = F.input_file_name().alias("file"), F.input_file_block_length().alias("bytes")
-    pieces = rows.select(file, F.input_file_block_start().alias("start"), size)
-    return pieces.groupBy(*pieces.columns).count()
+
+
+def _comparable(ascending: list[str], sizes: Mapping[str, int]) -> list[str]:
+    smaller = accumulate(map(sizes.get, ascending), initial=0)
+    worthwhile = [sizes[path] <= MOST_OUTWEIGHS * total for path, total in zip(ascending, smaller)]
+    return ascending[: max((at for at, worth in enumerate(worthwhile, 1) if worth), default=0)]
+
+
+def _up_to(target_bytes: int, paths: list[str], sizes: Mapping[str, int]) -> Iterator[list[str]]:
+    merge, filled = [], 0
+    for path in paths:
+        if filled + sizes[path] > target_bytes:
+            yield merge
+            merge, filled = [], 0
+        merge.append(path)
+        filled += sizes[path]
+    yield merge
+
+
+def _merge(table: StoredTable, merges: list[list[str]]) -> None:
+    """Give every merge a task of its own, which writes one file, and publish them all at once."""
+    paths, folders = [path for merge in merges for path in merge], table.partition_by()
+    listed = F.from_json(F.lit(json.dumps(merges)), "array<array<string>>")
+    tasks = table.spark.range(0, 1, numPartitions=1).select(F.posexplode(listed))
+    tasks = tasks.select(tasks.pos.alias("_task"), F.explode(tasks.col).alias(FILE))
+    rows = join_skewed(table.read_with_origin(paths), tasks, FILE)
+    rows = rows.repartitionById(len(merges), "_task").drop("_task", FILE)
+    save = save_plain
+    if table.name in FILE_ORDERS:
+        rows, save = rows.sortWithinPartitions(*folders, *FILE_ORDERS[table.name]), save_fact
+    table.publish_instead_of(table.draft(rows, folders, save), paths)
