@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tantiem import audits, graphs, marts, matching, models, plans, reports, streaming
 from tantiem.marts.staging import staging_from_sources
 from tantiem.models.registry import unused_model_folders
+from tantiem.operators.aggregates import SWEDISH
 from tantiem.plans.compaction import compact_table
 from tantiem.plans.dimensions import DIMENSIONS
+from tantiem.plans.facts import lookup_processes
 from tantiem.plans.landing import land_payment_extracts, load_facts_from_extracts
 from tantiem.plans.publishing import publish_views
 from tantiem.session import build_session
@@ -30,7 +32,13 @@ JOBS: dict[str, Job] = {
     name: getattr(package, name) for package in _PACKAGES for name in package.__all__
 }
 # Jobs that read no source tables.
-_UPKEEP = (land_payment_extracts, load_facts_from_extracts, publish_views, compact_table)
+_UPKEEP = (
+    land_payment_extracts,
+    load_facts_from_extracts,
+    publish_views,
+    compact_table,
+    lookup_processes,
+)
 
 _DATE_RANGE = {"type": date.fromisoformat, "nargs": 2, "metavar": "DATE", "required": True}
 # For each parameter that a job can have: its flag, and how the flag is read.
@@ -41,13 +49,18 @@ _OPTIONS = {
     "year": ("--year", {"type": int, "required": True}),
     "years": ("--years", {"type": int, "nargs": "+", "help": "load years; all if left out"}),
     "from_staging": ("--from-staging", {"action": "store_true", "help": "use the stored staging"}),
+    "case_blind": ("--case-blind", {"action": "store_true", "help": "ignore the case of codes"}),
+    "collation": ("--collation", {"help": f"text order, such as {SWEDISH}; else code points"}),
+    "compare_all": ("--compare-all", {"action": "store_true", "help": "distrust stored digests"}),
+    "processes": ("--processes", {"type": int, "nargs": "+", "help": "process keys"}),
+    "target_megabytes": ("--target-megabytes", {"type": float, "help": "per file (%(default)s)"}),
     "tables": ("--tables", {"nargs": "+", "choices": DIMENSIONS, "help": "all if left out"}),
     "table": ("--table", {"help": "name of a stored table"}),
     "namespace": ("--namespace", {"help": "namespace in Spark's catalog"}),
     "max_units": ("--max-units", {"type": int, "help": "stop after this many fact years"}),
     "split_files": (
         "--split-files",
-        {"action": "store_true", "help": "read large extracts in pieces; no field may span lines"},
+        {"action": "store_true", "help": "no field spans lines, which speeds up large extracts"},
     ),
     "closing_date": ("--closing-date", {"type": date.fromisoformat, "required": True}),
     "used": ("--used", _DATE_RANGE),

@@ -6,6 +6,7 @@ Without a ``warehouse_dir`` a load is a trial run into a new folder in scratch s
 
 from tantiem.plans.backfill import backfill_facts, backfill_with_restart
 from tantiem.plans.catalogue import load_catalogue
+from tantiem.plans.changes import export_changes
 from tantiem.plans.dimensions import load_dimensions
 from tantiem.plans.export import export_payment_detail
 from tantiem.plans.facts import (
@@ -22,6 +23,7 @@ from tantiem.plans.yearly import load_warehouse_year
 __all__ = [
     "backfill_facts",
     "backfill_with_restart",
+    "export_changes",
     "export_payment_detail",
     "load_catalogue",
     "load_dimensions",

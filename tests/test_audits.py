@@ -1,5 +1,7 @@
 """Hand-worked cases for the audits, and the identities that tie them to the facts."""
 
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
 from tantiem import audits, marts
@@ -180,3 +182,19 @@ def test_each_unmatched_feed_work_is_told_why(spark, sources_of):
         (6, "no_reference", 2, 4),
         (10**9, "too_long", 1, 2),
     ]
+
+
+def test_a_profile_orders_values_in_their_own_type_and_shows_an_emptied_column(spark, sources_of):
+    moments = [datetime(2016, 5, 4, 1, 2, 3, micros) for micros in (1, 2)]
+    rows = [{"reportkey": key, "countryofuse": code} for key, code in zip((9, 10), ("SE", " "))]
+    rows += [{"dateofuse": moment, "load_year": 2016} for moment in moments]
+    profile = audits.profile_sources(spark, sources_of(report_rows=rows))
+    nothing, second = (0, 0, None, None, None, 0), "2016-05-04 01:02:03"
+    assert rows_of(profile.drop("table_name", "kind")) == [
+        (2016, "countryofuse", 2, 2, *nothing),
+        (2016, "dateofuse", 2, 0, 0, 2, second, second, second, 1),
+        (2016, "reportkey", 2, 2, *nothing),
+        (2017, "countryofuse", 2, 0, 1, 2, " ", "SE", " ", 1),
+        (2017, "dateofuse", 2, 2, *nothing),
+        (2017, "reportkey", 2, 0, 0, 2, "9", "10", "9", 1),
+    ]
