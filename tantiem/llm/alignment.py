@@ -33,8 +33,8 @@ def align_tokens(documents: DataFrame, a: Vocabulary, b: Vocabulary) -> DataFram
 
     Also added are the numbers of tokens ``n_a`` and ``n_b``, ``n_groups``, ``n_links`` (the pairs
     of an A and a B token in one group), and ``packed_groups`` for :mod:`token_links`. A text that
-    is null or empty, or that a tokenizer does not spell byte for byte, has no tokens. Every row gets
-    its own result, an empty table stays empty, and columns with the added names are replaced.
+    is null or empty, or that a tokenizer does not spell byte for byte, has no tokens. Every row
+    gets its own result, an empty table stays empty, and columns with the added names are replaced.
     """
     spark, ids = documents.sparkSession, range(max(len(a), len(b)))
     vocabularies = share(spark, (a, b))

@@ -119,7 +119,9 @@ class Best:
         """The least score that can still be of use to each of some queries."""
         return np.maximum(lows[queries], self.scores[queries, -1])
 
-    def offer(self, queries: np.ndarray, points: slice, scores: np.ndarray, fit: np.ndarray) -> None:
+    def offer(
+        self, queries: np.ndarray, points: slice, scores: np.ndarray, fit: np.ndarray
+    ) -> None:
         """Take in those ``scores`` of some queries and points that ``fit``."""
         counts = fit.sum(axis=1)
         if (crowded := counts > self._k).any():

@@ -60,7 +60,7 @@ def mine_hard_negatives(
     scale: int = SCALE,
     shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
-    """Triplets of ``anchor_id``, ``positive_id`` and ``negative_id``, with ``rank`` and both scores.
+    """Triplets of ``anchor_id``, ``positive_id`` and ``negative_id``, with ``rank`` and scores.
 
     ``embeddings`` has ``vec_id``, an integer ``label`` and ``embedding``. Other columns serve only
     ``is_anchor``. Each component x counts as floor(scale * x), a score is the exact inner product

@@ -73,9 +73,9 @@ def place_pieces(
     """Add each piece's ``sequence_id`` and its ``offset`` there. Both are gapless from 0.
 
     Pieces of equal ``length`` take their turn by a hash of the ``identity`` columns, which mixes
-    the corpus and gives the same packing on every run. Repeated rows get a place each. A piece whose
-    length is null, below 1 or above the window has nulls for a place. Columns with the added names
-    are replaced. All others are stored and shuffled once, so drop what is not needed first.
+    the corpus and gives the same packing on every run. Repeated rows get a place each. A piece
+    whose length is null, below 1 or above the window has nulls for a place. Columns with the added
+    names are replaced. All others are stored and shuffled, so drop what is not needed first.
     """
     length = F.when(F.col("length").between(1, window), F.col("length")).otherwise(0).cast("long")
     rows = pieces.select(

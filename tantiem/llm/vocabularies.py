@@ -123,7 +123,8 @@ def encode_with_each(
     cuts = text_bounds
     if all(vocabulary.keeps_words_apart for vocabulary in vocabularies):
         cuts = _word_bounds(data, text_bounds)
-    words, firsts = pc.dictionary_encode(as_binaries(data, cuts)), np.searchsorted(cuts, text_bounds)
+    words = pc.dictionary_encode(as_binaries(data, cuts))
+    firsts = np.searchsorted(cuts, text_bounds)
     distinct, numbers = np.asarray(words.dictionary), np.asarray(words.indices)
     encoded = [vocabulary.encode_words(distinct) for vocabulary in vocabularies]
     spelled = np.all([pc.binary_length(packed) for packed in encoded], axis=0)

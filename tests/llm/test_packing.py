@@ -85,7 +85,8 @@ def test_a_length_that_most_pieces_share_is_numbered_in_lots(spark):
     placed = [place_pieces(pieces.repartition(n), 64, pieces_per_lot=40) for n in (1, 5)]
     assert rows_of(placed[0]) == rows_of(placed[1])
     assert rows_of(placed[0], "doc_id", "start", "length") == sorted(rows)
-    assert fills(rows_of(placed[0], "sequence_id", "offset", "length")) == plain_best_fit(lengths, 64)
+    places = rows_of(placed[0], "sequence_id", "offset", "length")
+    assert fills(places) == plain_best_fit(lengths, 64)
 
 
 def test_other_columns_stay_and_impossible_pieces_get_no_place(spark):
