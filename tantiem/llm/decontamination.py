@@ -30,6 +30,8 @@ BLOCK_BYTES = 16 * 2**20
 
 # What separates tokens, besides ASCII white space.
 _PUNCTUATION = r"[^\p{L}\p{M}\p{N}\x20\x09-\x0D]+"
+# The scripts that are written without spaces. Each of their characters is a token.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Khmer}\p{Lao}\p{Myanmar}\p{Thai}]"
 _FILTER_BITS = 22
 
 _LEAKS = (
@@ -47,10 +49,12 @@ def find_benchmark_leaks(
     """Every ``doc_id`` and ``item_id`` where tiles cover ``coverage_percent`` of the item.
 
     Further columns are ``item_tokens``, ``covered_tokens``, ``n_tiles`` and ``coverage``. Tokens
-    are runs of letters and digits in lower case. A null or empty text, or one with fewer tokens
-    than the shortest tile, matches nothing. Repeated rows of ``benchmark`` count once, and those
-    of ``documents`` each get their results. Null ids are passed on, other columns are ignored, and
-    an empty table gives an empty result.
+    are runs of letters and digits in lower case, and single characters in scripts without spaces.
+    An item with fewer tokens than the shortest tile must occur whole, so leave out items as common
+    as "Yes". A null text, or one without tokens, matches nothing, and a long or repetitive one
+    takes time in proportion to its length. Repeated rows of ``benchmark`` count once, and those of
+    ``documents`` each get their results. Null ids are passed on, other columns are ignored, and an
+    empty table gives an empty result.
     """
     texts, found = documents.select("doc_id", "text"), []
     for index in _seed_indexes(_blocks(benchmark, block_bytes), shortest_tile, coverage_percent):
@@ -79,7 +83,7 @@ def drop_contaminated(
 
 
 class _SeedIndex:
-    """The seeds of a block of items in sorted order, with where each occurs."""
+    """The seeds of some items in sorted order, with where each occurs."""
 
     def __init__(self, items: pa.Table, shortest_tile: int, coverage_percent: int) -> None:
         self.width, self.percent = shortest_tile, coverage_percent
@@ -92,14 +96,13 @@ class _SeedIndex:
         self.maybe = np.zeros(2**_FILTER_BITS, bool)
         self.maybe[self.seeds >> (64 - _FILTER_BITS)] = True
 
-    def leaks(self, texts: pa.Array) -> list[list[tuple]]:
+    def leaks(self, tokens: np.ndarray, bounds: np.ndarray) -> list[list[tuple]]:
         """For each text, the items of which its tiles cover enough."""
-        tokens, bounds = _tokens(texts)
         seeds = rolling_hashes(tokens, self.width)
         hits = np.flatnonzero(self.maybe[seeds >> (64 - _FILTER_BITS)])
         text = np.searchsorted(bounds, hits, "right") - 1
         shared = (hits + self.width <= bounds[text + 1]) & (self._entries(seeds[hits])[1] > 0)
-        hits, text, found = hits[shared], text[shared], [[] for _ in texts]
+        hits, text, found = hits[shared], text[shared], [[] for _ in bounds[1:]]
         firsts = np.flatnonzero(changes(text))
         for number, own in zip(text[firsts], np.split(hits, firsts[1:])):
             for item in self._promising_items(np.unique(seeds[own])):
@@ -131,7 +134,8 @@ class _SeedIndex:
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return hashed_words(pc.utf8_lower(pc.replace_substring_regex(texts, _PUNCTUATION, " ")))
+    spaced = pc.replace_substring_regex(texts, _UNSPACED, r" \0 ")
+    return hashed_words(pc.utf8_lower(pc.replace_substring_regex(spaced, _PUNCTUATION, " ")))
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
@@ -144,13 +148,21 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
 def _seed_indexes(
     blocks: list[DataFrame], shortest_tile: int, coverage_percent: int
 ) -> Iterator[Broadcast]:
-    for items in blocks:
-        index = _SeedIndex(items.toArrow(), shortest_tile, coverage_percent)
-        yield share(items.sparkSession, index)
+    """For each block, one index per length of seed. A short item is its own only seed."""
+    for block in blocks:
+        items = block.toArrow()
+        widths = np.minimum(np.diff(_tokens(items["text"].combine_chunks())[1]), shortest_tile)
+        indexes = [
+            _SeedIndex(items.filter(widths == width), width, coverage_percent)
+            for width in set(widths.tolist()) - {0}
+        ]
+        yield share(block.sparkSession, indexes)
 
 
 def _with_leaks(rows: DataFrame, index: Broadcast) -> DataFrame:
     def search(texts: pa.Array) -> Columns:
-        return [index.value.leaks(texts)]
+        tokens, bounds = _tokens(texts)
+        found = [seeds.leaks(tokens, bounds) for seeds in index.value]
+        return [[[leak for own in found for leak in own[text]] for text in range(len(texts))]]
 
     return annotate(rows, [text_of()], search, _LEAKS)

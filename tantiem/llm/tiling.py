@@ -1,14 +1,18 @@
-"""Greedy string tiling with running Karp-Rabin matching (Wise, 1993)."""
+"""Greedy string tiling with running Karp-Rabin matching (Wise, 1993).
+
+Matches are never listed, since repetitive texts have one for nearly every pair of places. The
+longest length that still matches is found by comparing sets of window hashes, and every window of
+the pattern then takes at most one of the text.
+"""
 
 from __future__ import annotations
 
-import heapq
-from collections import defaultdict
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
 
-from tantiem.llm.arrays import bounds_of, rolling_hashes, runs
+from tantiem.llm.arrays import bounds_of, rolling_hashes
 
 Tile = tuple[int, int, int]
 
@@ -18,58 +22,47 @@ def greedy_tiles(pattern: np.ndarray, text: np.ndarray, shortest: int) -> list[T
 
     The longest common stretch of unmarked tokens becomes a tile and is marked on both sides, until
     none of ``shortest`` tokens is left. Of equally long ones the first in the pattern goes first,
-    then the first in the text. Tokens are unsigned 64-bit hashes.
+    then the first in the text. Tokens are unsigned 64-bit hashes. For a pattern of m tokens, the
+    text's windows are sorted at most about sqrt(2m) * log2(m) times, whatever they hold.
     """
-    pattern_free, text_free, tiles = np.ones(len(pattern), bool), np.ones(len(text), bool), []
-    width = min(len(pattern), len(text))
-    while width >= shortest and pattern_free.sum() >= shortest:
-        matches = sorted(_maximal_matches(pattern, pattern_free, text, text_free, width))
-        while matches:
-            negated_length, at, to = heapq.heappop(matches)
-            here = pattern_free[at : at - negated_length]
-            there = text_free[to : to - negated_length]
-            if here.all() and there.all():
-                here[:] = there[:] = False
-                tiles.append((at, to, -negated_length))
-                continue
-            for start, end in np.transpose(runs(here & there)).tolist():
-                if end - start >= width:
-                    heapq.heappush(matches, (start - end, at + start, to + start))
-        width = max(width // 2, shortest) if width > shortest else 0
+    here, there, tiles = _Tokens(pattern), _Tokens(text), []
+
+    def is_too_long(length: int) -> bool:
+        return not np.isin(here.windows(length)[1], there.windows(length)[1]).any()
+
+    lengths = range(shortest, min(len(pattern), len(text)) + 1)
+    while matching := bisect_left(lengths, True, key=is_too_long):
+        tiles += _mark_tiles(here, there, lengths[matching - 1])
+        lengths = range(shortest, min(lengths[matching - 1], here.free.sum() + 1))
     return tiles
 
 
-def _maximal_matches(
-    pattern: np.ndarray,
-    pattern_free: np.ndarray,
-    text: np.ndarray,
-    text_free: np.ndarray,
-    width: int,
-) -> Iterator[Tile]:
-    """Unmarked common stretches of ``width`` or more that neither end of can be extended."""
-    starts_by_hash = defaultdict(list)
-    for start, window in _free_windows(pattern, pattern_free, width):
-        starts_by_hash[window].append(start)
-    starts_by_hash = {window: np.array(starts) for window, starts in starts_by_hash.items()}
-    for to, window in _free_windows(text, text_free, width):
-        starts = starts_by_hash.get(window)
-        if starts is None:
-            continue
-        if to and text_free[to - 1]:
-            inner = (starts > 0) & pattern_free[starts - 1] & (pattern[starts - 1] == text[to - 1])
-            starts = starts[~inner]
-        for at in starts.tolist():
-            room = min(len(pattern) - at, len(text) - to)
-            here, there = slice(at, at + room), slice(to, to + room)
-            equal = (pattern[here] == text[there]) & pattern_free[here] & text_free[there]
-            length = room if equal.all() else int(equal.argmin())
-            if length >= width:
-                yield -length, at, to
-            if length == len(pattern):
-                return
-
-
-def _free_windows(tokens: np.ndarray, free: np.ndarray, width: int) -> Iterator[tuple[int, int]]:
-    free_before = bounds_of(free)
-    starts = np.flatnonzero(free_before[width:] - free_before[:-width] == width)
-    return zip(starts.tolist(), rolling_hashes(tokens, width)[starts].tolist())
+class _Tokens:
+    def __init__(self, tokens: np.ndarray) -> None:
+        self.tokens, self.free = tokens, np.ones(len(tokens), bool)
+
+    def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and hashes of the windows without a marked token."""
+        free_before = bounds_of(self.free)
+        starts = np.flatnonzero(free_before[length:] - free_before[:-length] == length)
+        return starts, rolling_hashes(self.tokens, length)[starts]
+
+
+def _mark_tiles(pattern: _Tokens, text: _Tokens, length: int) -> Iterator[Tile]:
+    (starts, hashes), (places, offered) = pattern.windows(length), text.windows(length)
+    order = np.argsort(offered, kind="stable")
+    places, offered = places[order], offered[order]
+    firsts, ends = (np.searchsorted(offered, hashes, side) for side in ("left", "right"))
+    # A window of the text that has become marked stays so, and is passed over only once.
+    next_free = {}
+    for at, first, end in np.column_stack([starts, firsts, ends])[firsts < ends].tolist():
+        own, slot = slice(at, at + length), next_free.get(first, first)
+        while slot < end and not text.free[places[slot] : places[slot] + length].all():
+            slot += 1
+        next_free[first] = slot
+        for to in places[slot:end] if pattern.free[own].all() else ():
+            other = slice(to, to + length)
+            if text.free[other].all() and (pattern.tokens[own] == text.tokens[other]).all():
+                pattern.free[own] = text.free[other] = False
+                yield at, int(to), length
+                break

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import numpy as np
 from hypothesis import given, settings
@@ -50,12 +51,17 @@ def test_tiles_are_those_of_the_plain_greedy_choice(pattern, text, shortest):
 def test_blocks_of_items_find_just_what_tiling_all_pairs_finds(spark):
     chance = random.Random(4)
     items = [prose(chance, chance.randint(3, 14), 5) for _ in range(12)]
+    items += [prose(chance, length, 5) for length in (1, 2, 3)]
     texts = [prose(chance, chance.randint(0, 40), 5) for _ in range(40)]
+
+    def covered(item, text):
+        return sum(length for _, _, length in tiles_by_definition(item, text, min(4, len(item))))
+
     expected = [
-        (key, item_id, covered)
+        (key, item_id, covered(item, text))
         for key, text in enumerate(texts)
         for item_id, item in enumerate(items)
-        if 2 * (covered := sum(tile[2] for tile in tiles_by_definition(item, text, 4))) >= len(item)
+        if 2 * covered(item, text) >= len(item)
     ]
     benchmark = frame(spark, list(enumerate(map(" ".join, items))), ITEMS)
     leaks = find_benchmark_leaks(
@@ -73,13 +79,29 @@ def test_reordered_shouted_and_buried_items_go_and_the_rest_stays(spark):
         f"{filler} {' '.join(SENTENCES[1:])}",
     ]
     clean = [filler, filler, SENTENCES[0] * 5, *ODD_TEXTS[:-1]]
-    items = [(1, " ".join(SENTENCES))] * 2 + [(2, None), (3, "two words"), (None, "the " * 30)]
+    items = [(1, " ".join(SENTENCES))] * 2 + [(2, None), (3, "words two"), (None, "the " * 30)]
     corpus = with_clashes(documents(spark, [*clean, *leaking, ODD_TEXTS[-1]]), "leaks row item_id")
     kept = drop_contaminated(corpus, frame(spark, items, ITEMS), block_bytes=200)
     assert kept.dtypes == corpus.dtypes
     assert rows_of(kept, "doc_id", "leaks") == [(key, "mine") for key in range(len(clean))]
 
 
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    # Made-up test questions.
+    clauses = ["小明有五个苹果", "他吃了两个", "还剩下几个苹果"]
+    items = [(1, "，".join(clauses) + "？"), (2, "Who wrote Hamlet?")]
+    texts = [f"请问{'，然后'.join(reversed(clauses))}呢", "So, who WROTE Hamlet?", "who wrote it", "苹果"]
+    leaks = find_benchmark_leaks(documents(spark, texts), frame(spark, items, ITEMS))
+    assert rows_of(leaks) == [(0, 1, 19, 19, 3, 1.0), (1, 2, 3, 3, 1, 1.0)]
+
+
+def test_a_long_table_of_zeros_and_ones_is_tiled_at_once():
+    text = mix(np.random.default_rng(0).choice([1, 2], 24_000, p=[0.8, 0.2]).astype(np.uint64))
+    started = time.process_time()
+    tiles = greedy_tiles(mix(np.ones(200, np.uint64)), text, 4)
+    assert sum(length for _, _, length in tiles) > 196 and time.process_time() - started < 1
+
+
 def test_null_ids_are_passed_on_and_empty_tables_find_nothing(spark):
     corpus = frame(spark, [(None, SENTENCES[0])] * 2, "doc_id long, text string")
     benchmark = frame(spark, [(None, SENTENCES[0])] * 2, ITEMS)
