@@ -19,6 +19,9 @@ UNSEEN_TAGS = (
     "audio canvas iframe noframes noscript object script select style svg template textarea title"
     " video".split()
 )
+# Those of them that can stand within one of their own kind.
+_NESTING_TAGS = ("object", "svg", "template")
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that have no content and no end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # The open elements that a start tag closes, besides a paragraph.
@@ -45,6 +48,10 @@ _MARKUP = re.compile(
     )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+_OWN_TAGS = {
+    tag: re.compile(rf"<(/?){tag}(?=[\s>]){_ATTRIBUTES}>?", re.IGNORECASE) for tag in _NESTING_TAGS
+}
+_TO_THIS_PAGE = re.compile(r"""href\s*=\s*["']?#[^\s"']""", re.IGNORECASE)
 _NAMES = re.compile(r"""\s(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"']+)""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""\shidden(?:=|\s*$|\s+[\w-]+=)|display:\s*none""", re.IGNORECASE)
 _ADVERT = re.compile(
@@ -57,13 +64,17 @@ _NAME = re.compile(r"[A-Za-z][A-Za-z0-9]*(?:[_-]+[0-9]*[A-Za-z][A-Za-z0-9]*)*")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block element with its classes, or else its id, and with all the ``names`` it goes by."""
+    """A block element with its classes, or else its id, and with all the ``names`` it goes by.
+
+    The id of a heading or section is kept apart as its ``anchor``, as it mostly spells a title.
+    """
 
     tag: str
     classes: tuple[str, ...] = ()
     names: tuple[str, ...] = ()
     parent: Element | None = None
     depth: int = 0
+    anchor: str = ""
 
     def upwards(self) -> Iterator[Element]:
         """This element and all that hold it."""
@@ -83,17 +94,27 @@ class Block:
 def text_blocks(html: str) -> list[Block]:
     """The blocks in page order, with character references decoded and white space made single."""
     page, position = _Page(), 0
-    for markup in _MARKUP.finditer(html):
+    while markup := _MARKUP.search(html, position):
         if position < markup.start():
             page.add_text(html[position : markup.start()])
         if tag := markup["tag"]:
             page.add_tag(tag.lower(), bool(markup["slash"]), markup["attributes"])
-        position = markup.end()
+        own_tags = _OWN_TAGS.get((markup["unseen"] or "").lower())
+        position = _end_of_nest(html, markup.start(), own_tags) if own_tags else markup.end()
     page.add_text(html[position:])
     page.end_block()
     return page.blocks
 
 
+def _end_of_nest(html: str, start: int, own_tags: re.Pattern) -> int:
+    depth = 0
+    for tag in own_tags.finditer(html, start):
+        depth += -1 if tag[1] else not tag[0].endswith("/>")
+        if not depth:
+            return tag.end()
+    return len(html)
+
+
 def _decoded(raw: str) -> str:
     """Python refuses numbers of thousands of digits. Eight are already beyond any character."""
     return unescape(_LONG_REFERENCE.sub(lambda number: f"&#0{number[1].lstrip('0')[:8]}", raw))
@@ -149,7 +170,8 @@ class _Page:
 
     def _add_inline_tag(self, tag: str, closing: bool, attributes: str) -> None:
         if tag == "a":
-            self._in_link = not closing and "href" in attributes.lower()
+            is_anchor = self._element.tag in HEADING_TAGS and _TO_THIS_PAGE.search(attributes)
+            self._in_link = not closing and not is_anchor and "href" in attributes.lower()
         # Scripts often hide the whole page until it has loaded.
         if attributes.endswith("/") or tag in ("html", "body"):
             return
@@ -168,11 +190,13 @@ class _Page:
         if self._element.depth == _DEEPEST:
             self._leave()
         given = {key.lower(): _NAME.findall(value) for key, value in _NAMES.findall(attributes)}
+        anchor = " ".join(given.pop("id", ())) if tag == "section" or tag in HEADING_TAGS else ""
         names = [name for of_one_kind in given.values() for name in of_one_kind]
         if _HIDDEN.search(attributes):
             names.append("hidden")
         classes = tuple(given.get("class", given.get("id", ())))
-        self._element = Element(tag, classes, tuple(names), self._element, self._element.depth + 1)
+        parent = self._element
+        self._element = Element(tag, classes, tuple(names), parent, parent.depth + 1, anchor)
         self._open[tag] += 1
 
     def _leave(self) -> str:

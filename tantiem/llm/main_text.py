@@ -6,15 +6,17 @@ four features are smoothed between neighbouring paths, fused into one score and
 the page's best. Smoothing is what keeps the short headings, lists and quotes within an article.
 Where an article is split over several containers, each is judged by its own ratios.
 
-Text in links counts for nothing, nor does text under markup that declares it page furniture.
+Text in links counts for nothing, nor does hidden text or that in elements such as ``nav``. A class
+or id that sounds like page furniture only lowers a score, since articles carry such names too.
 Every page is judged on its own, so nothing is shuffled and a large site is no hot key.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Hashable, Sequence
 from itertools import compress
 from typing import NamedTuple
 
@@ -23,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tantiem.llm.batches import Columns, annotate, text_of
-from tantiem.llm.html_blocks import Block, Element, text_blocks
+from tantiem.llm.html_blocks import HEADING_TAGS, Block, Element, text_blocks
 
 # A path is content if it has this share of the best score.
 THRESHOLD = 0.3
@@ -35,12 +37,15 @@ PROSE_TAGS = frozenset(
 )
 # Elements, and words in a class, id or role, that declare something other than the article.
 FURNITURE_TAGS = frozenset("aside button dialog footer label menu nav".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies copyright dialog discussion footer hidden"
-    " masthead menu modal nav navbar navigation newsletter notice pagination popup promo related"
-    " replies reply share sidebar signup social sponsor sponsored subscribe widget".split()
+COMMENT_WORDS = frozenset("comment comments reactions replies reply respond responses".split())
+FURNITURE_WORDS = COMMENT_WORDS | frozenset(
+    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs complementary consent"
+    " contentinfo cookie cookies copyright dialog discussion footer masthead menu modal nav navbar"
+    " navigation newsletter notice pagination popup promo related share sidebar signup social"
+    " sponsor sponsored subscribe widget".split()
 )
+# Classes of the paragraph that opens an article.
+LEAD_CLASSES = frozenset("abstract intro lead lede standfirst summary".split())
 PUNCTUATION = ".,;:!?…。，、；：！？؟،।"
 
 _WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
@@ -51,6 +56,10 @@ _LEAST_UNLINKED = 0.3
 _RATIOS, _SMOOTHING = [1, 3], 0.9
 # What is left of a score for each step that its region is away from the article's centre.
 _DECAY = 0.5
+# What is left of it under an element whose names are all furniture words, and at most if one is.
+_WHOLLY_NAMED, _PARTLY_NAMED = 0.01, 0.25
+# A division around nothing but one of these is only its frame.
+_FRAMED_TAGS = ("figure", "pre", "table")
 
 
 class _Step(NamedTuple):
@@ -58,6 +67,7 @@ class _Step(NamedTuple):
     classes: tuple[str, ...]
     place: int
     is_prose: bool
+    weight: float = 1.0
 
 
 Path = tuple[_Step, ...]
@@ -70,7 +80,8 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
 
     A null or empty page, or one with nothing but furniture and links, has an empty text. Markup
     may be unbalanced or cut off, and a page of any length is read whole. Paths that tie are all
-    kept. Every row gets its own result, and a column named ``text`` is replaced.
+    kept. Every row gets its own result, an empty table stays empty, and a column named ``text`` is
+    replaced.
     """
 
     def extract(batch: pa.Array) -> Columns:
@@ -86,19 +97,26 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     if not features:
         return ""
     paths, table = list(features), np.array(list(features.values()))
-    top_heading = min((path[-1].tag for path in paths if path[-1].tag in ("h1", "h2")), default="")
-    headlines = [path for path in paths if path[-1].tag == top_heading]
+    headings = [path for path in paths if path[-1].tag in ("h1", "h2") and _weight(path) == 1]
+    top_heading = min((path[-1].tag for path in headings), default="")
+    headlines = [path for path in headings if path[-1].tag == top_heading]
     declared = _declared_article(placed).intersection(paths)
-    regions, centre = _regions(paths, table, headlines, declared - set(headlines) or set(paths))
-    smoothed = _smooth(table, regions)
-    fused, ratios = _fuse(smoothed), _fuse(smoothed[:, _RATIOS])
+    weights = np.array(list(map(_weight, paths)))
+    eligible = declared - set(headlines) or set(paths)
+    claims = weights * [path in eligible for path in paths]
+    regions, centre = _regions(paths, table, headlines, claims)
+    if _weight(centre) <= _WHOLLY_NAMED and not declared:
+        return ""
+    # A name that the article itself goes by says nothing against any part of it.
+    weights = np.minimum(weights / max(_weight(centre), np.finfo(float).tiny), 1)
+    fused, ratios = (weights * scores for scores in path_scores(table, regions))
     best, usual = max(pair for pair, region in zip(zip(fused, ratios), regions) if region == centre)
     content = {
         path
         for path, region, score in zip(paths, regions, fused)
         if min(score, best) * _DECAY ** _steps_away(path, region, centre) >= threshold * best
     }
-    parts = _article_parts(paths, declared, headlines, centre)
+    parts = _article_parts(paths, declared, headlines, centre) | _leads(paths, regions, centre)
     passing = (fused >= threshold * best) | (ratios >= threshold * usual)
     content.update(parts.intersection(compress(paths, passing)))
     # Paragraphs marked up just like the article's belong to it, however short their container.
@@ -110,6 +128,16 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     return "\n\n".join(block.text for path, block in placed if path in content)
 
 
+def path_scores(features: np.ndarray, regions: Sequence[Hashable]) -> tuple[np.ndarray, np.ndarray]:
+    """Each path's smoothed features fused into one score: all four, and just the two ratios."""
+    smoothed = _smooth(features, regions)
+    return _fuse(smoothed), _fuse(smoothed[:, _RATIOS])
+
+
+def _weight(path: Path) -> float:
+    return math.prod(step.weight for step in path)
+
+
 def _path_features(placed: Sequence[tuple[Path, Block]]) -> dict[Path, tuple[float, ...]]:
     """Length and punctuation, in all and per block, of the paths that are not mostly links."""
     measures = defaultdict(list)
@@ -124,9 +152,9 @@ def _path_features(placed: Sequence[tuple[Path, Block]]) -> dict[Path, tuple[flo
     }
 
 
-def _smooth(features: np.ndarray, regions: Sequence[Path]) -> np.ndarray:
+def _smooth(features: np.ndarray, regions: Sequence[Hashable]) -> np.ndarray:
     """Draw each path's features towards its region's: the sum of totals, and the mean of ratios."""
-    numbers: dict[Path, int] = {}
+    numbers: dict[Hashable, int] = {}
     region = [numbers.setdefault(each, len(numbers)) for each in regions]
     parts, pooled = features.copy(), np.zeros((len(numbers), features.shape[1]))
     parts[:, _RATIOS] *= (features[:, 0] / np.bincount(region, features[:, 0])[region])[:, None]
@@ -144,6 +172,7 @@ def _declared_article(placed: Sequence[tuple[Path, Block]]) -> set[Path]:
     Teasers and comments are articles too, so on a page without headline it must be the only one
     that is not within another.
     """
+    placed = [(path, block) for path, block in placed if _weight(path) > _WHOLLY_NAMED]
     headlines = {path for path, _ in placed if path[-1].tag == "h1"}
     holders = {"article": defaultdict(set), "main": defaultdict(set)}
     for path, block in placed:
@@ -165,7 +194,8 @@ def _article_parts(
 ) -> set[Path]:
     """The paths that lie in the article however far they are from its centre.
 
-    These are the ``declared`` ones, short of articles within it, which are comments or teasers.
+    These are the ``declared`` ones, short of articles within it, which are comments or teasers. Of
+    a mere ``main`` element, only the part that holds both headline and centre counts.
     Without any, they are those in containers just like the centre, unless that has the headline.
     """
 
@@ -173,29 +203,44 @@ def _article_parts(
         return sum(step.tag == "article" for step in path)
 
     if declared.difference(headlines):
-        return {path for path in declared if articles(path) <= articles(centre)}
+        titles = [path for path in headlines if path[-1].tag == "h1" and not articles(centre)]
+        holder = _markup(centre[: max((_shared(path, centre) for path in titles), default=0)])
+        inside = (path for path in declared if _markup(path[: len(holder)]) == holder)
+        return {path for path in inside if articles(path) <= articles(centre)}
     if any(path[-1].tag == "h1" and _region(path) == centre for path in headlines):
         return set()
     return {path for path in paths if _markup(_region(path)) == _markup(centre)}
 
 
+def _leads(paths: Sequence[Path], regions: Sequence[Path], centre: Path) -> set[Path]:
+    """The paths beside the centre and before it that follow the headline or are named a lead."""
+    leads, after_headline = set(), False
+    body = (at for at, path in enumerate(paths) if regions[at] == centre and path[-1].tag != "h1")
+    for path in paths[: next(body, 0)]:
+        is_named = any(LEAD_CLASSES.intersection(step.classes) for step in path)
+        if (after_headline or is_named) and _shared(path, centre) >= len(centre) - 1:
+            leads.add(path)
+        after_headline |= path[-1].tag == "h1"
+    return leads
+
+
 def _markup(path: Path) -> Path:
     """A path without the places that tell its nameless divisions apart."""
     return tuple(step._replace(place=0) if step.tag == "div" else step for step in path)
 
 
 def _regions(
-    paths: Sequence[Path], features: np.ndarray, headlines: Sequence[Path], eligible: set[Path]
+    paths: Sequence[Path], features: np.ndarray, headlines: Sequence[Path], weights: np.ndarray
 ) -> tuple[list[Path], Path]:
     """Each path's region, and the one at the centre of the article.
 
-    That is the densest among the ``eligible`` paths, but comments can outweigh an article, so being
+    That is the densest under the paths' ``weights``, but comments can outweigh an article, so being
     with the headline counts too. If the headline stands in the element just around it, short of the
     body, the two are one.
     """
     regions, titled = list(map(_region, paths)), set(map(_region, headlines))
     favour = [4 if each in titled else 2 if _around(each) & titled else 1 for each in regions]
-    density = _fuse(_smooth(features, regions)) * [path in eligible for path in paths]
+    density = path_scores(features, regions)[0] * weights
     centre = regions[(density * favour).argmax()]
     if centre in titled or centre[:-1] not in titled or len(centre) == 2:
         return regions, centre
@@ -237,27 +282,51 @@ def _with_paths(blocks: Sequence[Block]) -> list[tuple[Path, Block]]:
     for element in counts:
         if element.tag == "main" and "hidden" not in element.names:
             around_main.update(element.upwards())
+    frames = {
+        outer
+        for element in counts
+        if element.tag in _FRAMED_TAGS
+        for outer in element.upwards()
+        if outer.tag == "div" and counts[outer] == counts[element]
+    }
     paths, half = {None: ()}, max(lengths.values(), default=0) / 2
     for number, element in enumerate(sorted(counts, key=lambda each: each.depth)):
+        if (above := paths.get(element.parent)) is None or _is_furniture(element):
+            continue
         # Some sites wrap a whole page in a form or a misleading class.
         wraps_page = element in around_main or element in titled and lengths[element] > half
-        if (above := paths.get(element.parent)) is None or _is_furniture(element, wraps_page):
-            continue
+        anchor = () if _is_named_by_title(element, above) else tuple(element.anchor.split())
+        weight = 1 if wraps_page else _weight_by_names(element.tag, element.names + anchor)
         # Nothing but their place tells nameless containers apart.
-        nameless = element.tag == "td" or element.tag == "div" and not element.classes
-        place = number if nameless and counts[element] > 1 else 0
+        classes = element.classes or anchor
+        nameless = element.tag == "td" or element.tag == "div" and not classes
+        place = number if nameless and counts[element] > 1 and element not in frames else 0
         in_article = element.tag == "section" and any(step.tag == "article" for step in above)
-        is_prose = not place and (element.tag in PROSE_TAGS or in_article and not element.classes)
-        paths[element] = (*above, _Step(element.tag, element.classes, place, is_prose))
+        is_prose = element.tag in PROSE_TAGS or element in frames or in_article and not classes
+        step = _Step(element.tag, classes, place, is_prose and not place, weight)
+        paths[element] = (*above, step)
     kept = (block for block in blocks if block.element in paths)
     return [(paths[block.element] + (_LINK,) * (block.linked_share == 1), block) for block in kept]
 
 
-def _is_furniture(element: Element, wraps_page: bool) -> bool:
-    if element.tag in FURNITURE_TAGS:
+def _is_named_by_title(element: Element, above: Path) -> bool:
+    in_text = element.tag in HEADING_TAGS or any(step.tag in ("article", "main") for step in above)
+    return in_text and element.anchor.lower() not in COMMENT_WORDS
+
+
+def _is_furniture(element: Element) -> bool:
+    if element.tag in FURNITURE_TAGS or "hidden" in element.names:
         return True
     if element.tag == "header" or "header" in element.names and element.depth <= 2:
         return not any(outer.tag in ("article", "main", "section") for outer in element.upwards())
-    words = ([word.lower() for word in _WORD.findall(name)] for name in element.names)
-    named = any(each[0] not in _NOT_ITSELF and FURNITURE_WORDS.intersection(each) for each in words)
-    return (named or element.tag == "form") and not wraps_page
+    return False
+
+
+def _weight_by_names(tag: str, names: Sequence[str]) -> float:
+    """The lower, the more of an element's names sounds like furniture. A form is nothing else."""
+    words = [[word.lower() for word in _WORD.findall(name)] for name in names]
+    own = (word for each in words if each[0] not in _NOT_ITSELF for word in each)
+    share = sum(word in FURNITURE_WORDS for word in own) / max(sum(map(len, words)), 1)
+    if tag == "form":
+        return _WHOLLY_NAMED
+    return min(_WHOLLY_NAMED**share, _PARTLY_NAMED) if share else 1

@@ -1,7 +1,9 @@
 """Main-text extraction on made-up pages whose article is known."""
 
 import html
+import random
 import re
+from statistics import geometric_mean
 
 import pytest
 
@@ -88,6 +90,8 @@ def test_what_holds_the_main_element_is_no_furniture_though_comments_outweigh_it
         ("<p>a<span hidden>no<span>no</span>no</span> b<img hidden> c<i hidden/> d", "a b c d"),
         ("<p>a <a class='x ad-link' href=x>no</a><b class=adjective>b</b>", "a b"),
         ("<body style='display:none'><p>a<span hidden>never closed<p>b", "a\n\nb"),
+        ("<p>a<svg><svg><text>no</text></svg><svg/><text>no</text></SVG> b", "a b"),
+        (f"<div class=cookie-banner><p>{LONG}</div><form><p>{LONG}</form>", ""),
         ("<p>a<video><source src=x>Cannot play this.</video>", "a"),
     ],
 )
@@ -129,6 +133,78 @@ def test_a_comment_marked_as_an_article_does_not_replace_the_text_under_the_head
     assert main_text(page).split("\n\n") == BLOCKS
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<main>Top<article class='post comments-open'><h2>{BLOCKS[0]}</h2>{BODY}</article></main>",
+        f"<main>{HEADLINE}<div class='prose overflow-hidden'>{BODY}<p class=hidden>no</div></main>",
+        f"<article>{HEADLINE}{BODY}<section id=comments>{REMARKS}</section><p class=ad>{LONG}",
+        f"<main>{HEADLINE}{BODY}<div class=responses>{REMARKS * 20}</div></main>",
+        f"<main><div class=q1>{HEADLINE}{BODY}</div><div class=q2>{REMARKS}</div></main>",
+    ],
+)
+def test_names_neither_delete_an_article_nor_let_its_comments_in(page):
+    assert main_text(page).split("\n\n") == BLOCKS
+
+
+@pytest.mark.parametrize(
+    "part",
+    [
+        "<section id=discussion><p>{}</section>",
+        "<section id=related-work><p>{}</section>",
+        "<h2 id=social-history>{}</h2>",
+        "<h2><a href='#s'>{}</a></h2>",
+        "<div class=highlight><div class=code><pre>{}</pre></div></div>",
+    ],
+)
+def test_anchored_and_framed_parts_of_an_article_are_kept(part):
+    page = f"<article>{HEADLINE}<div class=body>{BODY}{part.format('x = 1')}</div></article>"
+    assert main_text(page).split("\n\n") == [*BLOCKS, "x = 1"]
+
+
+@pytest.mark.parametrize("lead", [LONG, f"<p>{LONG}</p>"])
+@pytest.mark.parametrize("start", ["<div class=lead>", f"{HEADLINE}<div class=q1>"])
+def test_a_lead_beside_the_body_is_kept_on_a_page_that_declares_no_article(start, lead):
+    page = f"{start}{lead}</div><div class=body>{BODY * 9}</div><div class=q2>{lead}</div>"
+    expected = [*BLOCKS[: HEADLINE in start], LONG, *BLOCKS[1:] * 9]
+    assert main_text(page).split("\n\n") == main_text(f"<div>{page}").split("\n\n") == expected
+
+
+def test_unnamed_boxes_are_chosen_by_the_ratios_worked_out_by_hand():
+    def features(texts):
+        length, marks = sum(map(len, texts)), sum(text.count(".") for text in texts)
+        return [length, length / len(texts), marks + 1, marks / len(texts) + 1]
+
+    def scores(box):
+        paths = {tag: features(texts) for tag, texts in box.items()}
+        length, _, marks, _ = map(sum, zip(*paths.values()))
+        means = [sum(own[at] * own[0] for own in paths.values()) / length for at in (1, 3)]
+        pooled = [length, means[0], marks, means[1]]
+        return {
+            tag: geometric_mean(0.1 * one + 0.9 * all_ for one, all_ in zip(own, pooled))
+            for tag, own in paths.items()
+        }
+
+    def texts():
+        sizes = chance.sample(range(1, 40), chance.randint(1, 5))
+        return [" ".join(chance.choices(["word", "end."], k=size)) for size in sizes]
+
+    chance, outcomes = random.Random(0), set()
+    for _ in range(200):
+        boxes = [{tag: texts() for tag in ("p", "h3")} for _ in range(4)]
+        best, page, expected = max(max(scores(box).values()) for box in boxes), "", []
+        for number, box in enumerate(boxes):
+            blocks = [(tag, text) for tag in box for text in box[tag]]
+            markup = "".join(f"<{tag}>{text}</{tag}>" for tag, text in blocks)
+            page += f"<div class=q{number}>{markup}</div>"
+            nearness = 1 if best in scores(box).values() else 0.25
+            passing = {tag for tag, own in scores(box).items() if own * nearness >= 0.2 * best}
+            expected += [text for tag, text in blocks if tag in passing]
+            outcomes.add((nearness, len(passing)))
+        assert main_text(page, threshold=0.2).split("\n\n") == expected
+    assert outcomes >= {(0.25, 0), (0.25, 1), (0.25, 2)}
+
+
 def test_character_references_of_any_length_are_decoded():
     assert main_text(f"&#{'0' * 5000}65; &#{'1' * 5000}; &#{'0' * 5000};") == "A \ufffd \ufffd"
 
