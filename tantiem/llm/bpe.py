@@ -1,15 +1,17 @@
 """BPE encoding that reuses the chunks which documents share, and decoding.
 
 A rolling hash cuts texts wherever their content says so, which is in the same places in every
-copy of a passage, whatever comes before it. Chunks that occur more than once in the corpus are
-encoded once. A cut may fall inside a word, so each join is repaired: a window around it is
-encoded again, and widened until both its ends agree exactly with the chunks' own tokens.
+copy of a passage, whatever comes before it. Every chunk that occurs more than once in the corpus is
+encoded once, and its ids are joined back to the texts that hold it. A cut may fall inside a word,
+so each join is repaired: a window around it is encoded again, and widened until both its ends agree
+exactly with the chunks' own tokens.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from hashlib import blake2b
 from itertools import pairwise
 from pathlib import Path
 
@@ -30,14 +32,12 @@ from tantiem.llm.arrays import (
     mix,
     rolling_hashes,
 )
-from tantiem.llm.batches import Columns, annotate, map_pieces, share, text_of
+from tantiem.llm.batches import Columns, annotate, checkpoint, map_pieces, share, text_of
 from tantiem.llm.piece_encoder import ID_BYTES, PieceEncoder
 from tantiem.llm.texts import starts_character, utf8_bytes
+from tantiem.operators.joins import join_skewed
 
 CHUNK_BYTES = 512
-# With chunks of up to four times the average, every task holds 64 MiB of shared text at most.
-SHARED_CHUNKS = 32_768
-_LONGEST_SHARED = 4
 
 _HASH_WINDOW = 16
 _BYTE_SYMBOLS = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint32)
@@ -57,30 +57,40 @@ def encode_documents(
     documents: DataFrame,
     tokenizer: Tokenizer,
     chunk_bytes: int = CHUNK_BYTES,
-    shared_chunks: int = SHARED_CHUNKS,
     round_trip: bool = False,
+    count_chunks: bool = True,
 ) -> DataFrame:
-    """Add the ``ids`` that the tokenizer gives each whole ``text``, and ``n_chunks``, ``n_reused``.
+    """Add the ``ids`` that the tokenizer gives each whole ``text``.
 
-    No special tokens are added. ``chunk_bytes`` is the average size of a chunk. The
-    ``shared_chunks`` whose reuse saves the most bytes are sent to every task, and any other chunk
-    is encoded where it occurs, so neither number changes the ids and no document is shuffled.
-    With ``round_trip`` the ids are also ``decoded`` again, in the same pass.
+    No special tokens are added. ``chunk_bytes`` is the average size of a chunk, and does not change
+    the ids. With ``round_trip`` the ids are also ``decoded`` again, in the same pass, and
+    ``count_chunks`` adds a text's ``n_chunks`` and how many of them were shared, ``n_reused``.
 
-    A null or empty text has no ids. Every row gets its own result, and columns with the added
-    names are replaced. ``documents`` is read three times.
+    A null or empty text has no ids. Every row gets its own result, an empty table stays empty, and
+    columns with the added names are replaced. ``documents`` is read four times, and is shuffled to
+    meet the shared chunks unless Spark finds those small enough to broadcast.
     """
-    spark, texts = documents.sparkSession, documents.select(text_of())
+    spark, holder = documents.sparkSession, F.xxhash64(text_of()).alias("holder")
     encoder, decoder = share(spark, PieceEncoder(tokenizer)), share(spark, _Decoder(tokenizer))
-    shared = _encode_shared_chunks(texts, encoder, chunk_bytes, shared_chunks)
-    shared = spark.sparkContext.broadcast(shared)
-
-    def encode(batch: pa.Array) -> Columns:
-        columns = _encode_batch(batch, chunk_bytes, shared.value, encoder.value)
-        return [*columns, decoder.value(columns[0])] if round_trip else columns
-
-    fields = "ids array<int>, n_chunks long, n_reused long" + ", decoded string" * round_trip
-    return annotate(documents, [text_of()], encode, fields)
+    shared = _encode_shared_chunks(documents.select(text_of(), holder), encoder, chunk_bytes)
+
+    def encode(batch: pa.Array, lent: pa.Array) -> Columns:
+        known = dict(zip(*(field.to_pylist() for field in lent.flatten().flatten())))
+        ids, *counts = _encode_batch(batch, chunk_bytes, known, encoder.value)
+        columns = [ids, *counts] if count_chunks else [ids]
+        return [*columns, decoder.value(ids)] if round_trip else columns
+
+    added = {"ids": "array<int>"}
+    added |= {"n_chunks": "long", "n_reused": "long"} if count_chunks else {}
+    added |= {"decoded": "string"} if round_trip else {}
+    rows = documents.select(F.struct("*").dropFields(*added).alias("row"), holder)
+    # The holders alone are far smaller than their chunks, and may spare all other rows the shuffle.
+    holders = checkpoint(shared.select("holder"), "chunk-holders")
+    sharing, alone = (join_skewed(rows, holders, "holder", how) for how in ("semi", "anti"))
+    rows = join_skewed(sharing, shared, "holder", "left").unionByName(alone, True)
+    fields = ", ".join(map(" ".join, added.items()))
+    encoded = annotate(rows.select("row", "row.text", "lent"), [text_of(), "lent"], encode, fields)
+    return encoded.select("row.*", *added)
 
 
 def decode_documents(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -105,7 +115,8 @@ def cut_chunks(texts: pa.Array, chunk_bytes: int) -> tuple[np.ndarray, np.ndarra
     text_starts = text_bounds[np.searchsorted(text_bounds, cuts, "right") - 1]
     cuts = cuts[starts_character(data[cuts]) & (cuts - text_starts >= _HASH_WINDOW)]
     breaks = np.flatnonzero((data[:-1] == ord(" ")) & (data[1:] > ord(" ")))
-    apart = (np.diff(cuts, prepend=0) >= _HASH_WINDOW) & changes(np.searchsorted(breaks, cuts))
+    in_new_word = changes(np.searchsorted(breaks, cuts) + np.searchsorted(text_bounds, cuts))
+    apart = (np.diff(cuts, prepend=0) >= _HASH_WINDOW) & in_new_word
     cuts = np.union1d(cuts[apart], text_bounds)
     return data, cuts, np.searchsorted(cuts, text_bounds)
 
@@ -130,50 +141,54 @@ class _Decoder:
         return [self._decoder.decode(tokens) for tokens in spelled.to_pylist()]
 
 
-def _encode_shared_chunks(
-    texts: DataFrame, encoder: Broadcast, chunk_bytes: int, most: int
-) -> dict[str, bytes]:
-    """Count all chunks by fingerprint, and encode one copy of those most worth sharing."""
+def _encode_shared_chunks(texts: DataFrame, encoder: Broadcast, chunk_bytes: int) -> DataFrame:
+    """For the ``holder`` hash of each text with shared chunks, their digests and ids as ``lent``.
 
-    def fingerprints(pieces: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for piece in pieces:
-            data, cuts, _ = cut_chunks(piece["text"], chunk_bytes)
-            yield hash_spans(data, cuts[:-1], cuts[1:]).view(np.int64), np.diff(cuts)
-
-    chunks = map_pieces(texts, fingerprints, "fingerprint long, size long")
-    counts = (
-        chunks.where(chunks.size <= _LONGEST_SHARED * chunk_bytes).groupBy(chunks.columns).count()
-    )
-    best = (
-        counts.where("count > 1").orderBy(F.expr("(1 - count) * size"), "fingerprint").limit(most)
-    )
-    wanted = frozenset(best.toArrow()["fingerprint"].to_pylist())
-
-    def copies(pieces: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        missing = set(wanted)
+    Chunks are counted by a short fingerprint, and one holder of each encodes it. A wrong match of
+    fingerprints or holders is caught by the digest, and only costs the reuse.
+    """
+
+    def chunks_of(piece: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        data, cuts, bounds = cut_chunks(piece["text"], chunk_bytes)
+        holders = np.repeat(np.asarray(piece["holder"]), np.diff(bounds))
+        return _strings(data, cuts), holders, hash_spans(data, cuts[:-1], cuts[1:]).view(np.int64)
+
+    def list_chunks(pieces: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return (chunks_of(piece)[1:] for piece in pieces)
+
+    def encode_given(pieces: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for piece in pieces:
-            data, cuts, _ = cut_chunks(piece["text"], chunk_bytes)
-            found = hash_spans(data, cuts[:-1], cuts[1:]).view(np.int64).tolist()
-            yield [_strings(data, cuts).filter(np.array([key in missing for key in found], bool))]
-            missing.difference_update(found)
+            chunks, _, fingerprints = chunks_of(piece)
+            places = pc.index_in(piece["given"].flatten(), pa.array(fingerprints)).drop_null()
+            chunks, fingerprints = chunks.take(places), fingerprints[np.asarray(places)]
+            yield fingerprints, list(map(_digest, chunks.to_pylist())), encoder.value.many(chunks)
+
+    held = map_pieces(texts, list_chunks, "holder long, fingerprint long")
+    held = checkpoint(held.groupBy(*held.columns).count(), "held-chunks")
+    repeated = held.groupBy("fingerprint").agg(F.expr("min(holder) holder"), F.expr("sum(count) n"))
+    given = F.collect_list("fingerprint").alias("given")
+    duties = repeated.where("n > 1").groupBy("holder").agg(given)
+    givers = join_skewed(texts, checkpoint(duties, "chunk-duties"), "holder")
+    givers = givers.select("text", "holder", "given").distinct()
+    encoded = map_pieces(givers, encode_given, "fingerprint long, digest binary, ids binary")
+    lent = join_skewed(held, checkpoint(encoded, "shared-chunks"), "fingerprint").groupBy("holder")
+    return checkpoint(lent.agg(F.expr("collect_list(struct(digest, ids)) lent")), "lent-chunks")
 
-    def encode(batch: pa.Array) -> Columns:
-        return [encoder.value.many(batch)]
 
-    once = map_pieces(texts, copies, "chunk string").distinct()
-    encoded = annotate(once, ["chunk"], encode, "ids binary")
-    return dict(zip(*encoded.toArrow().to_pydict().values()))
+def _digest(chunk: str) -> bytes:
+    return blake2b(chunk.encode(), digest_size=16).digest()
 
 
 def _encode_batch(
-    texts: pa.Array, chunk_bytes: int, shared: Mapping[str, bytes], encoder: PieceEncoder
+    texts: pa.Array, chunk_bytes: int, shared: Mapping[bytes, bytes], encoder: PieceEncoder
 ) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Each text's ids, its number of chunks, and how many of those were encoded already."""
     data, cuts, bounds = cut_chunks(texts, chunk_bytes)
     chunks = _strings(data, cuts).to_pylist()
-    reused = np.array([chunk in shared for chunk in chunks], bool)
+    known = [shared.get(_digest(chunk)) if shared else None for chunk in chunks]
+    reused = np.array([ids is not None for ids in known], bool)
     fresh = iter(encoder.many(_strings(data, cuts).filter(~reused)))
-    encoded = [(chunk, shared[chunk] if chunk in shared else next(fresh)) for chunk in chunks]
+    encoded = [(chunk, next(fresh) if ids is None else ids) for chunk, ids in zip(chunks, known)]
     packed = [_join_chunks(encoded[start:end], encoder.one) for start, end in pairwise(bounds)]
     id_bounds = bounds_of([len(ids) // ID_BYTES for ids in packed])
     ids = as_lists(np.frombuffer(b"".join(packed), np.int32), id_bounds)

@@ -3,6 +3,8 @@
 import hashlib
 import random
 import re
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,15 @@ def assert_exact(spark, tokenizer, texts, **options):
     return rows
 
 
+def repeats_of_chunks(texts, chunk_bytes):
+    """For each chunk that occurs more than once, how often it does."""
+    counts = Counter()
+    for text, copies in Counter(texts).items():
+        data, cuts, _ = cut_chunks(pa.array([text or ""]), chunk_bytes)
+        counts.update([data[start:end].tobytes() for start, end in pairwise(cuts)] * copies)
+    return [count for count in counts.values() if count > 1]
+
+
 @pytest.mark.parametrize("vocabulary", [queries.WORD_VOCABULARY, "byte_bpe_50k.json"])
 def test_joins_are_repaired_wherever_the_cuts_fall(spark, vocabulary):
     chance = random.Random(7)
@@ -40,12 +51,22 @@ def test_joins_are_repaired_wherever_the_cuts_fall(spark, vocabulary):
         "".join(prose(chance, 20_000)),
     ]
     tokenizer = load_tokenizer(tokenizer_file(vocabulary))
-    rows = assert_exact(spark, tokenizer, texts, chunk_bytes=24, shared_chunks=300)
-    assert sum(row["n_chunks"] for row in rows) > 3000 > sum(row["n_reused"] for row in rows) >= 600
+    rows = assert_exact(spark, tokenizer, texts, chunk_bytes=24)
+    assert sum(row["n_chunks"] for row in rows) > 3000
+    assert sum(row["n_reused"] for row in rows) == sum(repeats_of_chunks(texts, 24)) >= 600
     if tokenizer.decoder:
         assert [row["decoded"] for row in rows] == [text or "" for text in texts]
 
 
+def test_every_shared_chunk_is_reused_however_many_there_are(spark, without_broadcasts):
+    chance = random.Random(17)
+    texts = [" ".join(prose(chance, 1500)) for _ in range(300)] * 2 + ["a mass of copies"] * 3000
+    tokenizer = load_tokenizer(tokenizer_file(queries.WORD_VOCABULARY))
+    rows = assert_exact(spark, tokenizer, texts, chunk_bytes=24)
+    assert len(repeats_of_chunks(texts, 24)) > 50_000
+    assert all(row["n_reused"] == row["n_chunks"] for row in rows)
+
+
 def test_windows_widen_where_merges_reach_across_many_words(spark):
     merges = [("a", " "), ("a ", "a "), ("b", " "), ("a a ", "a a "), ("b ", "a "), ("a a ", "b ")]
     tokens = ["a", "b", " ", *map("".join, merges)]
