@@ -9,7 +9,6 @@ from tantiem.llm.alignment import align_tokens
 from tantiem.llm.batches import checkpoint
 from tantiem.llm.bpe import encode_documents, load_tokenizer
 from tantiem.llm.decontamination import find_benchmark_leaks
-from tantiem.llm.hard_negatives import mine_hard_negatives
 from tantiem.llm.language_model import learn_weights, score_documents
 from tantiem.llm.main_text import extract_main_text
 from tantiem.llm.near_duplicates import group_near_duplicates
@@ -169,15 +168,5 @@ def token_alignments(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return scored.select(*sizes, "n_best", "count_sum", "groups_sha256")
 
 
-def hard_negatives(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """For every hundredth id, five positives and five negatives that score just below each.
-
-    Every seventh id counts under the next label, as a stand-in for labelling mistakes.
-    """
-    label = F.expr("if(vec_id % 7 = 0, (CAST(label AS long) + 1) % 10, label)")
-    embeddings = read_table(spark, corpus_dir, "embeddings").withColumn("label", label)
-    return mine_hard_negatives(embeddings, is_anchor=F.col("vec_id") % 100 == 0)
-
-
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds

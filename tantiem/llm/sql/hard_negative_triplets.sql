@@ -1,11 +1,8 @@
--- Every anchor against every other row.
+-- Every hundredth id against every other row.
 WITH usable AS (
-    SELECT
-        vec_id,
-        CASE WHEN vec_id % 7 = 0 THEN (label + 1) % 10 ELSE label END AS label,
-        [floor(256 * x::DOUBLE)::BIGINT FOR x IN embedding IF isfinite(x)] AS vector
+    SELECT vec_id, label, [floor(256 * x::DOUBLE)::BIGINT FOR x IN embedding IF isfinite(x)] AS vector
     FROM embeddings
-    WHERE embeddings.label IS NOT NULL AND len(vector) = len(embedding)
+    WHERE label IS NOT NULL AND len(vector) = len(embedding)
 ),
 scored AS (
     SELECT

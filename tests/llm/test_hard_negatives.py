@@ -4,7 +4,6 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,11 +11,12 @@ from pyspark.sql import functions as F
 
 from tantiem.llm.cover_tree import HIGHEST, LOWEST, Best, build_tree, level_radius, onto_sphere
 from tantiem.llm.hard_negatives import Hardness, mine_hard_negatives
-from tantiem.llm.queries import hard_negatives
+from tantiem.llm.tables import read_table
 from tests.llm.support import defined_by_sql, sample_table, with_clashes
 from tests.support import assert_same_table, frame, rows_of
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
+TRIPLETS, ANCHORS = "hard_negative_triplets", "vec_id % 100 = 0"
 
 
 def clustered(chance, rows, dimensions=16, clusters=40):
@@ -84,12 +84,14 @@ def test_clustered_vectors_are_mostly_skipped_on_both_sides_of_the_window():
 
 def test_the_sample_embeddings_give_the_triplets_that_sql_defines(spark, data_root):
     folder = str(data_root / "sf0.1")
-    expected = defined_by_sql("hard_negatives", embeddings=sample_table(folder, "embeddings"))
+    expected = defined_by_sql(TRIPLETS, embeddings=sample_table(folder, "embeddings"))
     assert len(expected) > 400
-    assert_same_table(hard_negatives(spark, folder), expected)
+    embeddings = read_table(spark, folder, "embeddings")
+    assert_same_table(mine_hard_negatives(embeddings, F.expr(ANCHORS)), expected)
 
 
-def test_a_hot_label_a_hot_vector_and_odd_rows_over_many_shards(spark, tmp_path):
+@pytest.mark.parametrize("shard_bytes", [8000, 10**8])
+def test_a_hot_label_a_hot_vector_and_odd_rows_in_shards_of_any_size(spark, shard_bytes):
     chance = np.random.default_rng(2)
     vectors = (clustered(chance, 3000, 6) / 256).tolist()
     labels = (chance.integers(0, 10, 3000) * (chance.random(3000) < 0.6)).tolist()
@@ -97,16 +99,9 @@ def test_a_hot_label_a_hot_vector_and_odd_rows_over_many_shards(spark, tmp_path)
     vectors[100], vectors[200], vectors[400], labels[500] = None, [0.0] * 6, [None] * 6, None
     vectors[700][0], vectors[800][1], labels[1000] = float("nan"), float("-inf"), -5
     table = pa.table({"vec_id": range(3000), "embedding": vectors, "label": labels})
-    pq.write_table(table, tmp_path / "embeddings.parquet")
-    assert_same_table(
-        hard_negatives(spark, str(tmp_path)), defined_by_sql("hard_negatives", embeddings=table)
-    )
-    unchanged = table.filter(np.arange(3000) % 7 > 0)
-    rows = with_clashes(spark.createDataFrame(unchanged), "row vector anchor score rank")
-    assert_same_table(
-        mine_hard_negatives(rows, F.expr("vec_id % 100 = 0"), shard_bytes=8000),
-        defined_by_sql("hard_negatives", embeddings=unchanged),
-    )
+    rows = with_clashes(spark.createDataFrame(table), "row vector anchor score rank")
+    mined = mine_hard_negatives(rows, F.expr(ANCHORS), shard_bytes=shard_bytes)
+    assert_same_table(mined, defined_by_sql(TRIPLETS, embeddings=table))
 
 
 def test_window_ends_repeats_other_lengths_and_overflow(spark):
