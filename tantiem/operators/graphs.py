@@ -87,8 +87,8 @@ def count_fellows(memberships: DataFrame, largest_paired: int = LARGEST_PAIRED_T
     """For each ``member``, exactly how many other members, its ``fellows``, share a ``team``.
 
     ``memberships`` must be distinct. The members of a crowd are never paired. A crowd is kept as
-    bitmaps of 32,768 members each, and those who are in just the same crowds form a circle, for
-    which the bitmaps are united once.
+    bitmaps of 64 members each, and those who are in just the same crowds form a circle, for which
+    the bitmaps are united once. No bitmap is empty, so there are never more of them than pairs.
     """
     sizes = memberships.groupBy("team").agg(row_count("size"))
     crowds = sizes.where(sizes.size > largest_paired)
@@ -100,30 +100,31 @@ def count_fellows(memberships: DataFrame, largest_paired: int = LARGEST_PAIRED_T
 
 
 def _met_with_crowds(memberships: DataFrame, crowds: DataFrame) -> DataFrame:
-    in_crowds = join_skewed(memberships, crowds, "team", "semi")
+    in_crowds = join_skewed(memberships, crowds, "team")
     fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "team")) for half in range(2)))
-    circles = in_crowds.groupBy("member").agg(fingerprint.alias("circle"))
-    # Members are numbered anew, since scattered keys would leave the bitmaps nearly empty.
+    largest = F.expr("max(struct(size, team)).team AS largest")
+    circles = in_crowds.groupBy("member").agg(fingerprint.alias("circle"), largest)
+    # Members are numbered by their largest crowd, as scattered keys would leave its bitmaps sparse.
+    order = ["largest", "circle", "member"]
+    circles = circles.repartitionByRange(*order).sortWithinPartitions(*order)
     circles = project(
-        materialize(circles.withColumn("number", F.monotonically_increasing_id() + 1), "circles"),
+        materialize(circles.withColumn("number", F.monotonically_increasing_id()), "circles"),
         member="member",
         circle="circle",
-        page="bitmap_bucket_number(number)",
-        bit="bitmap_bit_position(number)",
+        page="number DIV 64",
+        bit="shiftleft(1L, int(number % 64))",
     )
     attendance = join_skewed(in_crowds, circles, "member")
-    rosters = attendance.groupBy("team", "page").agg(F.bitmap_construct_agg("bit").alias("roster"))
+    rosters = attendance.groupBy("team", "page").agg(F.bit_or("bit").alias("roster"))
     visited = join_skewed(attendance.select("team", "circle").distinct(), rosters, "team")
-    company = visited.groupBy("circle", "page").agg(F.bitmap_or_agg("roster").alias("company"))
+    company = visited.groupBy("circle", "page").agg(F.bit_or("roster").alias("company"))
     company = materialize(company.withColumnRenamed("page", "other_page"), "company")
-    per_circle = company.groupBy("circle").agg(F.sum(F.bitmap_count("company")).alias("met"))
+    per_circle = company.groupBy("circle").agg(F.sum(F.bit_count("company")).alias("met"))
 
     in_small_teams = join_skewed(memberships, crowds, "team", "anti")
     pairs = _pairs(join_skewed(in_small_teams, circles, "member", "left"))
-    others_byte = "int(conv(hex(substring(company, int(other_bit DIV 8) + 1, 1)), 16, 10))"
-    not_yet_met = join_skewed(pairs, company, ["circle", "other_page"], "left").where(
-        f"bit_get({others_byte}, int(other_bit % 8)) IS DISTINCT FROM 1"
-    )
+    pairs = join_skewed(pairs, company, ["circle", "other_page"], "left")
+    not_yet_met = pairs.where("zeroifnull(company & other_bit) = 0")
     met = [
         join_skewed(circles, per_circle, "circle").drop("circle"),
         project(not_yet_met, member="member", met="1L"),

@@ -6,6 +6,7 @@ from collections import defaultdict, deque
 import pytest
 
 from tantiem.operators import graphs
+from tantiem.session import temporary_settings
 from tests.support import frame, rows_of
 
 
@@ -94,3 +95,18 @@ def test_crowds_that_overlap_in_thousands_of_ways_are_not_paired_either(spark):
     )
     counted = graphs.count_fellows(memberships.distinct())
     assert rows_of(counted.groupBy("fellows").count()) == [(9_999, 10_000)]
+
+
+def test_bitmaps_are_far_fewer_than_pairs_however_many_the_partitions(spark, monkeypatch):
+    stored, materialize, chance = {}, graphs.materialize, random.Random(6)
+    monkeypatch.setattr(
+        graphs, "materialize", lambda rows, name: stored.setdefault(name, materialize(rows, name))
+    )
+    rows = [(team, member) for member in range(2000) for team in chance.sample(range(60), 3)]
+    scattered = {
+        "spark.sql.shuffle.partitions": 64,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    with temporary_settings(spark, scattered):
+        counted = graphs.count_fellows(frame(spark, rows, "team long, member long"))
+    assert 4 * stored["company"].count() < sum(fellows for _, fellows in rows_of(counted))
