@@ -110,8 +110,7 @@ def map_groups(
     schema = _prepare(rows, fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (part for batch in batches for part in split_runs(batch, np.asarray(batch[key])))
-        for _, group in groupby(parts, lambda part: part[key][0]):
+        for _, group in grouped(batches, key):
             columns = compute(pa.Table.from_batches(group))
             if len(columns[0]):
                 yield as_batch(columns, schema)
@@ -131,13 +130,15 @@ def pieces(
             sizes = pc.binary_length(first)
         ends = np.cumsum(np.asarray(sizes.fill_null(0)) + 1)
         count = -(-ends[-1] // piece_bytes)
-        yield from split_runs(batch, (ends - 1) * count // ends[-1])
+        yield from _split(batch, (ends - 1) * count // ends[-1])
 
 
-def split_runs(batch: pa.RecordBatch, labels: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """A batch cut wherever its rows' labels change."""
-    for start, end in pairwise([*np.flatnonzero(changes(labels)), len(batch)]):
-        yield batch.slice(start, end - start)
+def grouped(
+    batches: Iterable[pa.RecordBatch], key: str
+) -> Iterator[tuple[object, Iterator[pa.RecordBatch]]]:
+    """Each value of the key that rows are sorted by, with its rows as they come in."""
+    parts = (part for batch in batches for part in _split(batch, np.asarray(batch[key])))
+    return groupby(parts, lambda part: part[key][0].as_py())
 
 
 def arrow_schema(fields: str) -> pa.Schema:
@@ -168,3 +169,8 @@ def _prepare(rows: DataFrame, fields: str) -> pa.Schema:
     for key, value in where_unset(rows.sparkSession, _ARROW_SETTINGS).items():
         rows.sparkSession.conf.set(key, value)
     return arrow_schema(fields)
+
+
+def _split(batch: pa.RecordBatch, labels: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for start, end in pairwise([*np.flatnonzero(changes(labels)), len(batch)]):
+        yield batch.slice(start, end - start)

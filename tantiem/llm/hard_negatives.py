@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tantiem.llm.arrays import from_lists, owners, ranges
-from tantiem.llm.batches import Columns, checkpoint, map_batches, split_runs
+from tantiem.llm.batches import Columns, checkpoint, grouped, map_batches
 from tantiem.llm.cover_tree import HIGHEST, LOWEST, Best, CoverTree, build_tree
 from tantiem.operators.joins import join_skewed
 from tantiem.operators.shape import stack
@@ -143,7 +143,7 @@ def _build_index(rows: DataFrame, shard_bytes: int) -> DataFrame:
 
 def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.Table]:
     """A task's rows, cut wherever the number of components changes or a shard is full."""
-    for dimensions, parts in _runs(batches, "dimensions"):
+    for dimensions, parts in grouped(batches, "dimensions"):
         most, held = max(shard_bytes // ((dimensions + 2) * 8), 1), []
         for part in parts:
             table = pa.Table.from_batches([*held, part])
@@ -158,7 +158,7 @@ def _search(index: DataFrame, anchors: DataFrame, k: int, same_label: bool) -> D
     """For each anchor and each ``slot`` of its ``lows`` and ``highs``, the best ``k`` between."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for _, parts in _runs(batches, "shard"):
+        for _, parts in grouped(batches, "shard"):
             shard = None
             for part in parts:
                 if shard is None:
@@ -204,11 +204,6 @@ class _Shard:
         return anchors[query], slots[query], best.ids[query, place], best.scores[query, place]
 
 
-def _runs(batches: Iterator[pa.RecordBatch], key: str) -> groupby:
-    parts = (part for batch in batches for part in split_runs(batch, np.asarray(batch[key])))
-    return groupby(parts, lambda part: part[key][0].as_py())
-
-
 def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     values, bounds = from_lists(rows["vector"])
     return values.reshape(len(rows), bounds[1])

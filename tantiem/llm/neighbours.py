@@ -2,12 +2,13 @@
 
 Rows are dealt to shards of bounded size by a hash of their id, so a popular vector burdens all
 shards alike, and within a shard it is a single node. The index is an ordinary table with one row
-per node, which can be stored and searched again. Every block of queries visits every shard, and
-the shards' answers are merged by their exact distances.
+per node, which can be stored and searched again. In a search each shard is shuffled and loaded once,
+all queries stream past it in blocks, and the shards' answers are merged by their exact distances.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -16,12 +17,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tantiem.llm.arrays import as_lists, bounds_of, from_lists, ranges
-from tantiem.llm.batches import Columns, checkpoint, map_groups
+from tantiem.llm.batches import Columns, checkpoint, grouped, map_batches, map_groups
 from tantiem.llm.small_world import SmallWorld
 from tantiem.operators.shape import stack
 
 SHARD_ROWS = 16_384
-BLOCK_QUERIES = 16_384
+BLOCK_QUERIES = 4096
 
 DEGREE = 24
 BUILD_BEAM = 96
@@ -63,18 +64,22 @@ def search_index(
     With fewer than ``k`` candidates all are returned, and with none there is no row. Different
     vectors under one id are candidates each, and as queries they share one ranking.
     """
-    queries = _usable(queries)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for _, parts in grouped(batches, "graph"):
+            nodes, shard = [], None
+            for part in parts:
+                if count := len(part) - part["node"].null_count:
+                    nodes.append(part.slice(0, count))
+                for at in range(count, len(part), block_queries) if nodes else ():
+                    shard = shard or _Shard(pa.Table.from_batches(nodes))
+                    yield shard.search(part.slice(at, block_queries), k, max(beam, k + 1))
+
     shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
-    blocks = queries.count() // block_queries + 1
-    block = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(blocks))
-    visits = stack(
-        [
-            index.withColumn("block", _each_of(blocks)),
-            queries.withColumn("block", block).withColumn("shard", _each_of(shards)),
-        ]
-    ).withColumn("visit", F.xxhash64(_graph(), "block"))
-    fields = "query_id long, vec_id long, score double"
-    found = map_groups(visits, "visit", partial(_search_shard, k, max(beam, k + 1)), fields)
+    visits = stack([index, _usable(queries).withColumn("shard", _each_of(shards))])
+    queue = visits.withColumn("graph", _graph()).repartition("graph")
+    queue = queue.sortWithinPartitions("graph", F.asc_nulls_last("node"))
+    found = map_batches(queue, search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -94,7 +99,7 @@ def _each_of(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
+def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return from_lists(rows["embedding"])[0].reshape(len(rows), -1)
 
 
@@ -121,25 +126,27 @@ def _build_shard(degree: int, beam: int, rows: pa.Table) -> Columns:
     )
 
 
-def _search_shard(k: int, beam: int, rows: pa.Table) -> Columns:
-    nodes = rows.filter(rows["node"].is_valid()).sort_by("node")
-    queries = rows.filter(rows["node"].is_null())
-    if not len(nodes) or not len(queries):
-        return [], [], []
-    vectors, points = _matrix(nodes), _matrix(queries)
-    graph = SmallWorld(_for_walking(vectors, vectors), _layers(nodes))
-    ids, id_bounds = from_lists(nodes["vec_ids"])
-    # A node's ids are in order, so later ones cannot be among the nearest.
-    useful, answers = np.minimum(np.diff(id_bounds), k + 1), []
-    found = graph.search(_for_walking(points, vectors), beam)
-    for query_id, point, near in zip(queries["vec_id"].to_pylist(), points, found):
-        near = near[near >= 0]
-        scores = np.repeat(np.sqrt(np.square(vectors[near] - point).sum(axis=1)), useful[near])
-        candidates = ids[ranges(id_bounds[near], useful[near])]
-        order = np.lexsort((candidates, scores))
-        best = order[candidates[order] != query_id][:k]
-        answers.append((np.repeat(query_id, len(best)), candidates[best], scores[best]))
-    return [np.concatenate(column) for column in zip(*answers)]
+class _Shard:
+    """One graph of the index, from its rows in the order of their nodes."""
+
+    def __init__(self, nodes: pa.Table) -> None:
+        self._vectors = _matrix(nodes)
+        self._graph = SmallWorld(_for_walking(self._vectors, self._vectors), _layers(nodes))
+        self._ids, self._id_bounds = from_lists(nodes["vec_ids"])
+
+    def search(self, queries: pa.RecordBatch, k: int, beam: int) -> Columns:
+        vectors, points = self._vectors, _matrix(queries)
+        # A node's ids are in order, so later ones cannot be among the nearest.
+        useful, answers = np.minimum(np.diff(self._id_bounds), k + 1), []
+        found = self._graph.search(_for_walking(points, vectors), beam)
+        for query_id, point, near in zip(queries["vec_id"].to_pylist(), points, found):
+            near = near[near >= 0]
+            scores = np.repeat(np.sqrt(np.square(vectors[near] - point).sum(axis=1)), useful[near])
+            candidates = self._ids[ranges(self._id_bounds[near], useful[near])]
+            order = np.lexsort((candidates, scores))
+            best = order[candidates[order] != query_id][:k]
+            answers.append((np.repeat(query_id, len(best)), candidates[best], scores[best]))
+        return [np.concatenate(column) for column in zip(*answers)]
 
 
 def _layers(nodes: pa.Table) -> list[np.ndarray]:

@@ -7,7 +7,7 @@ from tantiem.llm import queries
 from tantiem.llm.neighbours import build_index, search_index
 from tantiem.llm.small_world import SmallWorld
 from tests.llm.support import sample_table, with_clashes
-from tests.support import frame, rows_of
+from tests.support import final_plan, frame, rows_of
 
 VECTORS = "vec_id long, embedding array<float>"
 
@@ -45,6 +45,15 @@ def test_shards_and_query_blocks_merge_though_a_third_is_one_vector_and_the_rest
     assert recall(found, vectors) >= 0.95
 
 
+def test_many_shards_are_each_shuffled_once_and_recall_as_well(spark):
+    vectors = np.random.default_rng(13).normal(size=(4000, 32))
+    rows = frame(spark, list(enumerate(vectors.tolist())), VECTORS)
+    index = build_index(rows, degree=6, beam=20, shard_rows=100)
+    found = search_index(index, rows.where("vec_id % 100 = 0"), beam=12, block_queries=7)
+    assert final_plan(found).count("Generate") == 1
+    assert recall(found, vectors) >= 0.95
+
+
 def test_layers_shrink_and_hold_no_loop_or_repeated_link():
     vectors = np.random.default_rng(12).normal(size=(700, 8)).astype(np.float32)
     graph = SmallWorld.build(vectors, degree=6, beam=30)
