@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -39,6 +39,8 @@ from tantiem.operators.joins import join_skewed
 
 CHUNK_BYTES = 512
 
+# The bitmap of the texts with shared chunks goes to every task, and has 32 MiB at most.
+_MOST_FILTER_WORDS = 2**22
 _HASH_WINDOW = 16
 _BYTE_SYMBOLS = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint32)
 _FIRST_REACH = 8
@@ -67,8 +69,8 @@ def encode_documents(
     ``count_chunks`` adds a text's ``n_chunks`` and how many of them were shared, ``n_reused``.
 
     A null or empty text has no ids. Every row gets its own result, an empty table stays empty, and
-    columns with the added names are replaced. ``documents`` is read four times, and is shuffled to
-    meet the shared chunks unless Spark finds those small enough to broadcast.
+    columns with the added names are replaced. ``documents`` is read four times, and the rows that
+    may hold a shared chunk are shuffled to meet it.
     """
     spark, holder = documents.sparkSession, F.xxhash64(text_of()).alias("holder")
     encoder, decoder = share(spark, PieceEncoder(tokenizer)), share(spark, _Decoder(tokenizer))
@@ -84,10 +86,9 @@ def encode_documents(
     added |= {"n_chunks": "long", "n_reused": "long"} if count_chunks else {}
     added |= {"decoded": "string"} if round_trip else {}
     rows = documents.select(F.struct("*").dropFields(*added).alias("row"), holder)
-    # The holders alone are far smaller than their chunks, and may spare all other rows the shuffle.
-    holders = checkpoint(shared.select("holder"), "chunk-holders")
-    sharing, alone = (join_skewed(rows, holders, "holder", how) for how in ("semi", "anti"))
-    rows = join_skewed(sharing, shared, "holder", "left").unionByName(alone, True)
+    may_share = _may_be_among(shared)
+    sharing = _shuffled_join(rows.where(may_share), shared, "holder", "left")
+    rows = sharing.unionByName(rows.where(~may_share), allowMissingColumns=True)
     fields = ", ".join(map(" ".join, added.items()))
     encoded = annotate(rows.select("row", "row.text", "lent"), [text_of(), "lent"], encode, fields)
     return encoded.select("row.*", *added)
@@ -167,12 +168,35 @@ def _encode_shared_chunks(texts: DataFrame, encoder: Broadcast, chunk_bytes: int
     held = checkpoint(held.groupBy(*held.columns).count(), "held-chunks")
     repeated = held.groupBy("fingerprint").agg(F.expr("min(holder) holder"), F.expr("sum(count) n"))
     given = F.collect_list("fingerprint").alias("given")
-    duties = repeated.where("n > 1").groupBy("holder").agg(given)
-    givers = join_skewed(texts, checkpoint(duties, "chunk-duties"), "holder")
+    duties = checkpoint(repeated.where("n > 1").groupBy("holder").agg(given), "chunk-duties")
+    givers = _shuffled_join(texts.where(_may_be_among(duties)), duties, "holder")
     givers = givers.select("text", "holder", "given").distinct()
     encoded = map_pieces(givers, encode_given, "fingerprint long, digest binary, ids binary")
-    lent = join_skewed(held, checkpoint(encoded, "shared-chunks"), "fingerprint").groupBy("holder")
-    return checkpoint(lent.agg(F.expr("collect_list(struct(digest, ids)) lent")), "lent-chunks")
+    lent = _shuffled_join(held, checkpoint(encoded, "shared-chunks"), "fingerprint")
+    lent = lent.groupBy("holder").agg(F.expr("collect_list(struct(digest, ids)) lent"))
+    return checkpoint(lent, "lent-chunks")
+
+
+def _shuffled_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """These lookups grow with the corpus and take far more memory than their files suggest."""
+    return join_skewed(rows, lookup.hint("merge"), key, how)
+
+
+def _may_be_among(holders: DataFrame) -> Column:
+    """True for every ``holder`` of a table, and for few others until the bitmap is crowded."""
+    size = min(holders.count() + 1, _MOST_FILTER_WORDS)
+    words = holders.groupBy(F.pmod(F.shiftright("holder", 6), size))
+    places, bits = words.agg(F.expr("bit_or(shiftleft(1L, int(holder & 63)))")).toArrow().columns
+    bitmap = np.zeros(size, np.int64)
+    bitmap[np.asarray(places, np.int64)] = bits
+    sent = holders.sparkSession.sparkContext.broadcast(bitmap)
+
+    def is_set(batch: pa.Array) -> pa.Array:
+        keys = np.asarray(batch)
+        return pa.array(sent.value[(keys >> 6) % size] >> (keys & 63) & 1 == 1)
+
+    # Declared so to keep the optimizer from copying the test to the other side of a join.
+    return F.arrow_udf(is_set, "boolean").asNondeterministic()("holder")
 
 
 def _digest(chunk: str) -> bytes:
