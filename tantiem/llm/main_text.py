@@ -37,12 +37,16 @@ PROSE_TAGS = frozenset(
 )
 # Elements, and words in a class, id or role, that declare something other than the article.
 FURNITURE_TAGS = frozenset("aside button dialog footer label menu nav".split())
-COMMENT_WORDS = frozenset("comment comments reactions replies reply respond responses".split())
-FURNITURE_WORDS = COMMENT_WORDS | frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs complementary consent"
-    " contentinfo cookie cookies copyright dialog discussion footer masthead menu modal nav navbar"
-    " navigation newsletter notice pagination popup promo related share sidebar signup social"
-    " sponsor sponsored subscribe widget".split()
+FURNITURE_WORDS = frozenset(
+    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments"
+    " complementary consent contentinfo cookie cookies copyright dialog discussion footer masthead"
+    " menu modal nav navbar navigation newsletter notice pagination popup promo reactions related"
+    " replies reply respond responses share sidebar signup social sponsor sponsored subscribe"
+    " widget".split()
+)
+# Those of the words that are as likely in the title of one of an article's own sections.
+TITLE_WORDS = frozenset(
+    "consent cookie cookies copyright discussion menu navigation reactions related social".split()
 )
 # Classes of the paragraph that opens an article.
 LEAD_CLASSES = frozenset("abstract intro lead lede standfirst summary".split())
@@ -107,14 +111,15 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     regions, centre = _regions(paths, table, headlines, claims)
     if _weight(centre) <= _WHOLLY_NAMED and not declared:
         return ""
+    fused, ratios = path_scores(table, regions)
+    best, usual = max(pair for pair, region in zip(zip(fused, ratios), regions) if region == centre)
     # A name that the article itself goes by says nothing against any part of it.
     weights = np.minimum(weights / max(_weight(centre), np.finfo(float).tiny), 1)
-    fused, ratios = (weights * scores for scores in path_scores(table, regions))
-    best, usual = max(pair for pair, region in zip(zip(fused, ratios), regions) if region == centre)
+    fused, ratios = np.minimum(fused, best) * weights, np.minimum(ratios, usual) * weights
     content = {
         path
         for path, region, score in zip(paths, regions, fused)
-        if min(score, best) * _DECAY ** _steps_away(path, region, centre) >= threshold * best
+        if score * _DECAY ** _steps_away(path, region, centre) >= threshold * best
     }
     parts = _article_parts(paths, declared, headlines, centre) | _leads(paths, regions, centre)
     passing = (fused >= threshold * best) | (ratios >= threshold * usual)
@@ -310,8 +315,9 @@ def _with_paths(blocks: Sequence[Block]) -> list[tuple[Path, Block]]:
 
 
 def _is_named_by_title(element: Element, above: Path) -> bool:
-    in_text = element.tag in HEADING_TAGS or any(step.tag in ("article", "main") for step in above)
-    return in_text and element.anchor.lower() not in COMMENT_WORDS
+    in_text = any(step.tag in ("article", "main") for step in above)
+    words = {word.lower() for word in _WORD.findall(element.anchor)}
+    return element.tag in HEADING_TAGS or in_text and words & FURNITURE_WORDS <= TITLE_WORDS
 
 
 def _is_furniture(element: Element) -> bool:

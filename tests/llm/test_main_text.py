@@ -140,6 +140,9 @@ def test_a_comment_marked_as_an_article_does_not_replace_the_text_under_the_head
         f"<main>{HEADLINE}<div class='prose overflow-hidden'>{BODY}<p class=hidden>no</div></main>",
         f"<article>{HEADLINE}{BODY}<section id=comments>{REMARKS}</section><p class=ad>{LONG}",
         f"<main>{HEADLINE}{BODY}<div class=responses>{REMARKS * 20}</div></main>",
+        f"<main>{HEADLINE}{BODY}<section id=newsletter><p>{LONG}</section></main>",
+        f"<div>{HEADLINE}<div class='ad flex mx-auto'><p>{LONG}</div><div class=q1>{BODY}</div>",
+        f"<div>{HEADLINE}{BODY}<div class=comments-area>{('<p>' + LONG) * 300}</div></div>",
         f"<main><div class=q1>{HEADLINE}{BODY}</div><div class=q2>{REMARKS}</div></main>",
     ],
 )
