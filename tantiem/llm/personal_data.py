@@ -73,7 +73,9 @@ def find_personal_data(documents: DataFrame, tagger: Tagger) -> DataFrame:
 
     Positions are in characters, end excluded. Spans are ordered by start and then by kind, and may
     overlap; a tagged one is left out only if it lies within a pattern's. A null or empty text has
-    none. Every row gets its own result, and a column named ``spans`` is replaced.
+    none. Of equally likely labels a token gets none, or else the kind that comes first in the
+    alphabet. Every row gets its own result, an empty table stays empty, and a column named
+    ``spans`` is replaced.
     """
 
     def find(texts: pa.Array) -> Columns:

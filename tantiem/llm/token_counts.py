@@ -61,7 +61,8 @@ def count_section_tokens(
 
     A null text is empty, and a null array has no sections. A section is cut back to the text and
     to what earlier ones leave; one with a null bound is empty. The spelling of a special token is
-    ordinary text. Every row gets its own result, and columns with the added names are replaced.
+    ordinary text. Every row gets its own result, an empty table stays empty, and columns with the
+    added names are replaced.
     """
     inputs = [text_of()] if sections is None else [text_of(), sections]
     return _count(documents, inputs, encoding, rule)
