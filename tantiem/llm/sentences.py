@@ -1,57 +1,41 @@
-"""Texts as sentences of words, including the words that someone has tried to break up."""
+"""Texts as sentences of words, and the stretches of them in which a known insult may be hiding."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from tantiem.llm.arrays import as_binaries, bounds_of, changes, owners, ranges, runs
+from tantiem.llm.arrays import as_binaries, bounds_of, owners, ranges, reduce_each, runs
 from tantiem.llm.texts import FOLDS, SHAPES, code_points, is_alphanumeric, sentence_ends
 
+# An insult is followed while no more letters were passed over than matched, give or take these.
+SPARE_LETTERS = 3
+# Words that can be expected to meet this often, as "worth less" does, are nobody's disguise.
+_BY_ACCIDENT = 1e-9
 
-@dataclass(frozen=True)
-class Pairs:
-    """Words and the words that follow them, by their numbers in a vocabulary."""
 
-    vocabulary: pa.Array
-    firsts: np.ndarray
-    seconds: np.ndarray
-
-    def __len__(self) -> int:
-        return len(self.firsts)
-
-    def __getitem__(self, which: np.ndarray | slice) -> Pairs:
-        return Pairs(self.vocabulary, self.firsts[which], self.seconds[which])
-
-    def distinct(self) -> tuple[Pairs, np.ndarray]:
-        """The pairs without repeats, and each one's number among those."""
-        keys = self.firsts.astype(np.int64) << 32 | self.seconds
-        order, numbers = np.argsort(keys), np.empty(len(keys), np.int32)
-        keys.sort()
-        numbers[order] = np.cumsum(new := changes(keys), dtype=np.int32) - 1
-        return self[order[new]], numbers
-
-    def with_words(self, words: np.ndarray) -> Pairs:
-        """These pairs, and then each of some words with an empty one after it."""
-        vocabulary = pa.concat_arrays([self.vocabulary, pa.array([b""], self.vocabulary.type)])
-        seconds = np.pad(self.seconds, (0, len(words)), constant_values=len(self.vocabulary))
-        return Pairs(vocabulary, np.append(self.firsts, words.astype(np.int32)), seconds)
+class Stretches(NamedTuple):
+    """Runs of consecutive words, by the number of the first and of the one after the last."""
 
-    def take(self, which: np.ndarray) -> pa.Array:
-        """The letters of some pairs, each closed up into one word."""
-        halves = (self.vocabulary.take(words[which]) for words in (self.firsts, self.seconds))
-        return pc.binary_join_element_wise(*halves, pa.scalar(b"", self.vocabulary.type))
+    firsts: np.ndarray
+    ends: np.ndarray
 
 
 class Sentences:
-    """Every word of some texts in order, as its number in a ``vocabulary`` of folded letters.
+    """The words of some texts, end to end, as folded ``letters`` without anything between them.
+
+    A word is a run of letters and digits, with no letter more than twice in a row. A sentence ends
+    with its line, or at a stop that neither a small letter nor the rest of a spelling follows.
 
-    A word is a run of letters and digits, with no letter more than twice in a row. Runs with only
-    signs between them, as in "cl.own", and single letters a space apart, as in "c l o w n", also
-    count joined together.
+    Attributes:
+        word_bounds: the bounds of the words among the letters.
+        sentence_bounds: those of the sentences among the words.
+        text_bounds: those of the texts among the words.
+        broken_words: the words with only signs between them, as in "cl.own", and the single letters
+            in a row, as in "c l o w n".
     """
 
     def __init__(self, texts: pa.Array) -> None:
@@ -59,33 +43,86 @@ class Sentences:
         shapes = SHAPES.take(points, mode="clip")
         in_word = is_alphanumeric(shapes)
         starts, ends = runs(in_word)
-        letters, bounds = _spelling(FOLDS.take(points, mode="clip"), in_word, starts, ends)
-
-        firsts, lasts = runs(_joins_next(points, shapes, starts, ends))
-        lengths = bounds[lasts + 1] - bounds[firsts]
-        joined = as_binaries(letters[ranges(bounds[firsts], lengths)], bounds_of(lengths))
-        encoded = pc.dictionary_encode(pa.concat_arrays([as_binaries(letters, bounds), joined]))
-        numbers = np.asarray(encoded.indices)
-
-        self.vocabulary: pa.Array = encoded.dictionary
-        self.words = np.insert(numbers[: len(starts)], firsts, numbers[len(starts) :])
-        places = np.insert(starts, firsts, starts[firsts])
-        self.sentence_bounds = np.append(0, np.searchsorted(places, sentence_ends(points)))
-        self.text_bounds = np.searchsorted(places, text_starts)
-        # A joined word stands just before the runs that it is made of.
-        self._runs_joined = np.insert(np.zeros(len(starts), int), firsts, lasts + 1 - firsts)
-
-    def pairs(self) -> tuple[Pairs, np.ndarray]:
-        """Every word with the next in its sentence, and the bounds of each word's pairs.
-
-        Where a joined word comes next, so does the first of its runs.
-        """
-        sentence = np.append(owners(np.diff(self.sentence_bounds)), -1)
-        after = np.arange(1, len(self.words) + 1) + self._runs_joined
-        before_joined = np.append(self._runs_joined > 0, False)[after]
-        counts = (sentence[after] == sentence[:-1]) * (1 + before_joined)
-        seconds = self.words[ranges(after, counts)]
-        return Pairs(self.vocabulary, np.repeat(self.words, counts), seconds), bounds_of(counts)
+        folds = FOLDS.take(points, mode="clip")
+        self.letters, self.word_bounds = _spelling(folds, in_word, starts, ends)
+        self.text_bounds = np.searchsorted(starts, text_starts)
+
+        stops = sentence_ends(points)
+        after_stop, after_line, joined = np.zeros((3, len(starts) + 1), bool)
+        after_stop[np.searchsorted(starts, stops)] = True
+        after_line[np.searchsorted(starts, np.append(0, stops[points[stops - 1] == 10]))] = True
+        spaces, single = np.cumsum(shapes == ord(" "), dtype=np.int32)[starts], ends - starts == 1
+        joined[1:-1] = ((np.diff(spaces) == 0) | single[:-1] & single[1:]) & ~after_line[1:-1]
+        carries_on = joined | np.append(shapes[starts] == ord("a"), False)
+        self.sentence_bounds = np.flatnonzero(after_line | after_stop & ~carries_on)
+        seconds, afters = runs(joined)
+        self.broken_words = Stretches(seconds - 1, afters)
+
+    def words(self) -> pa.Array:
+        """The letters of every word."""
+        return as_binaries(self.letters, self.word_bounds)
+
+    def closed_up(self, stretches: Stretches) -> pa.Array:
+        """The letters of each stretch."""
+        starts = self.word_bounds[stretches.firsts]
+        lengths = self.word_bounds[stretches.ends] - starts
+        return as_binaries(self.letters[ranges(starts, lengths)], bounds_of(lengths))
+
+    def sentence_numbers(self) -> np.ndarray:
+        """For each word, the number of its sentence."""
+        return owners(np.diff(self.sentence_bounds))
+
+
+class SpreadFinder:
+    """Finds the stretches, of any number of words, that hold all letters of an insult in order.
+
+    Whatever spaces, signs or letters were inserted into an insult, it is such a *spread*. So is
+    much harmless text, and telling the two apart is left to the classifier. Only words that are
+    likely to meet, by their ``shares`` of clean text, are passed over, except as one of the insults
+    that are ``phrases``.
+    """
+
+    def __init__(
+        self, insults: Sequence[bytes], phrases: Collection[bytes], shares: Mapping[bytes, float]
+    ) -> None:
+        self._is_phrase = np.array([each in phrases for each in insults], bool)
+        self._shares = shares
+        prefixes = sorted({b"", *(each[: at + 1] for each in insults for at in range(len(each)))})
+        nodes = {prefix: node for node, prefix in enumerate(prefixes)}
+        self._next = np.zeros((len(nodes), 256), np.min_scalar_type(len(nodes)))
+        for prefix in prefixes[1:]:
+            self._next[nodes[prefix[:-1]], prefix[-1]] = nodes[prefix]
+        self._reach = np.array([2 * len(prefix) + SPARE_LETTERS for prefix in prefixes], np.int32)
+        self._insult = np.full(len(nodes), -1)
+        self._insult[[nodes[each] for each in insults]] = np.arange(len(insults))
+
+    def find(self, sentences: Sentences) -> tuple[Stretches, np.ndarray]:
+        """The spreads that begin with a word and stay in its sentence, and the insult of each."""
+        letters, bounds = sentences.letters, sentences.word_bounds.astype(np.int32)
+        sentence_end = bounds[sentences.sentence_bounds[1:]][sentences.sentence_numbers()]
+        previous, node = _previous_equal(letters), self._next[0].take(letters[bounds[:-1]])
+        word = np.flatnonzero(node)
+        node, after, found = node[word], bounds[word] + 1, [np.zeros((3, 0), int)]
+        while len(word):
+            limit = np.minimum(bounds[word] + self._reach[node], sentence_end[word])
+            whole = np.flatnonzero(self._insult[node] >= 0)
+            ends = np.searchsorted(bounds, after[whole])
+            spreads = np.array([word[whole], ends, self._insult[node[whole]]])
+            found.append(spreads[:, bounds[ends] <= limit[whole]])
+
+            choices = np.minimum(limit + 1, sentence_end[word]) - after
+            state, place = owners(choices), ranges(after, choices)
+            onward = self._next.take((node.astype(np.int32) << 8)[state] | letters[place])
+            taken = np.flatnonzero(onward)
+            # Taking the first of equal letters leaves every way open that a later one would.
+            taken = taken[previous[place[taken]] < after[state[taken]]]
+            word, node, after = word[state[taken]], onward[taken], place[taken] + 1
+        firsts, ends, insults = np.hstack(found)
+        words = sentences.words().take(ranges(firsts, ends - firsts)).to_pylist()
+        shares = np.array([self._shares.get(word, 0.0) for word in words])
+        likely = reduce_each(np.multiply, shares, bounds_of(ends - firsts)) >= _BY_ACCIDENT
+        kept = self._is_phrase[insults] | ~likely | (ends - firsts == 1)
+        return Stretches(firsts[kept], ends[kept]), insults[kept]
 
 
 def _spelling(
@@ -99,10 +136,9 @@ def _spelling(
     return folds[in_word & ~drawn_out], bounds
 
 
-def _joins_next(
-    points: np.ndarray, shapes: np.ndarray, starts: np.ndarray, ends: np.ndarray
-) -> np.ndarray:
-    spaces_before = np.cumsum(shapes == ord(" "), dtype=np.int32)[starts]
-    single = ends - starts == 1
-    one_space = (starts[1:] - ends[:-1] == 1) & (points[ends[:-1]] == ord(" "))
-    return (np.diff(spaces_before) == 0) | (single[:-1] & one_space & single[1:])
+def _previous_equal(letters: np.ndarray) -> np.ndarray:
+    """For each letter, the place of the last equal one before it, or -1."""
+    order, previous = np.argsort(letters, kind="stable"), np.full(len(letters), -1, np.int32)
+    ordered = letters[order]
+    previous[order[1:]] = np.where(ordered[1:] == ordered[:-1], order[:-1], -1)
+    return previous

@@ -1,188 +1,89 @@
 """The gap-weighted subsequence kernel (Lodhi et al., 2002), and its Nyström features.
 
-Two words are alike as far as they hold the same three letters in the same order, even with other
-letters between them. Every skipped letter costs a factor, so an inserted character lowers the
-similarity a little where it would destroy a match of substrings. A word's two ends count as
-letters. A pair of words is closed up into one, so that subsequences run across the space.
+Two windows of text are alike as far as they hold the same three letters in the same order, even
+with other letters between them. Every skipped letter costs a factor, so an inserted character
+lowers the similarity a little where it would destroy a match of substrings. Only the tightest
+occurrence of each subsequence counts, lest a repeated filler drown the rest. A window's two ends
+count as letters. Windows of different topics are not alike at all.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from tantiem.llm.arrays import bounds_of, changes, owners, ranges
-from tantiem.llm.sentences import Pairs
 from tantiem.llm.texts import utf8_bytes
 
 GAP_DECAY = 0.9
-# Occurrences that skip more letters are left out of the kernel, which makes it linear in length.
-MOST_SKIPPED = 2
-
-_CODE_BITS, _SKIP_BITS = 24, 2
-_SLICE = 512
-# Pairs times landmarks whose words' products are held at once.
-_CELLS = 2**24
-# What a ceiling allows for rounding and for the faintest axes.
-_SLACK = 1e-3
-# How far the second and third letter of a subsequence can be from its first, and its weight then.
-_SHAPES = [
-    (middle, skipped + 2, GAP_DECAY**skipped)
-    for skipped in range(MOST_SKIPPED + 1)
-    for middle in range(1, skipped + 2)
-]
+
+_CODE_BITS, _SKIP_BITS = 24, 8
+# Beyond so many skipped letters, decay has left nothing that a float could hold beside the rest.
+ANY_GAP = 2**_SKIP_BITS - 1
+_SLICE = 256
+
+
+def windows_of(letters: pa.Array | Sequence[bytes], topics: np.ndarray | int = 0) -> pa.RecordBatch:
+    """Windows with their ``letters``, one byte each, and the number of their ``topic``."""
+    topics = np.broadcast_to(np.asarray(topics, np.int64), len(letters))
+    return pa.record_batch({"letters": pa.array(letters, pa.large_binary()), "topic": topics})
 
 
 class Landmarks:
-    """Some words, as binary strings of one byte per letter, to which all others are compared."""
+    """Some ``windows`` to which all others are compared, by subsequences up to ``most_skipped``."""
 
-    def __init__(self, words: pa.Array) -> None:
-        word, codes, weights = _subsequences(words)
+    def __init__(self, windows: pa.RecordBatch, most_skipped: int = ANY_GAP) -> None:
+        window, codes, weights = _subsequences(windows, most_skipped)
         order = np.argsort(codes, kind="stable")
         codes, self._counts = np.unique(codes, return_counts=True)
         self._codes, self._firsts = pa.array(codes), bounds_of(self._counts)
-        self._landmarks, self._weights = word[order], weights[order]
-        self.words = pa.concat_arrays([words])
+        self._landmarks, self._weights = window[order], weights[order]
+        self.windows, self._most_skipped = windows, most_skipped
 
-    def kernel(self, words: pa.Array) -> np.ndarray:
-        """Each word against each landmark, normalised and squared so that faint likeness fades."""
-        word, codes, weights = _subsequences(words)
+    def kernel(self, windows: pa.RecordBatch) -> np.ndarray:
+        """Each window against each landmark, normalised and squared, so faint likeness fades."""
+        window, codes, weights = _subsequences(windows, self._most_skipped)
         slots = np.asarray(pc.index_in(codes, self._codes).fill_null(-1))
         shared = np.flatnonzero(slots >= 0)
-        counts, width = self._counts[slots[shared]], len(self.words)
+        counts, width = self._counts[slots[shared]], len(self.windows)
         own, theirs = np.repeat(shared, counts), ranges(self._firsts[slots[shared]], counts)
-        cells = word[own] * width + self._landmarks[theirs]
-        cosines = np.bincount(cells, weights[own] * self._weights[theirs], len(words) * width)
-        return np.square(cosines, dtype=np.float32).reshape(len(words), width)
+        cells = window[own] * width + self._landmarks[theirs]
+        cosines = np.bincount(cells, weights[own] * self._weights[theirs], len(windows) * width)
+        return np.square(cosines, dtype=np.float32).reshape(len(windows), width)
 
-    def project(self, words: pa.Array, coefficients: np.ndarray) -> np.ndarray:
-        """``kernel(words) @ coefficients``, without ever holding the whole kernel matrix."""
-        starts = range(0, max(len(words), 1), _SLICE)
+    def project(self, windows: pa.RecordBatch, coefficients: np.ndarray) -> np.ndarray:
+        """``kernel(windows) @ coefficients``, without ever holding the whole kernel matrix."""
+        starts = range(0, max(len(windows), 1), _SLICE)
         return np.concatenate(
-            [self.kernel(words.slice(at, _SLICE)) @ coefficients for at in starts]
+            [self.kernel(windows.slice(at, _SLICE)) @ coefficients for at in starts]
         )
 
-    def ceilings(self, pairs: Pairs, coefficients: np.ndarray) -> np.ndarray:
-        """Upper bounds of ``project`` on the closed-up pairs, at a fraction of its cost.
-
-        A pair's product with a landmark is that of its two words plus that of the subsequences
-        across the joint. These are taken along the principal axes of the coefficients' quadratic
-        form, less those that lower it. The norm is taken at its least, with no subsequence twice.
-        """
-        table = np.zeros((len(self._counts) + 1, len(self.words)))
-        table[owners(self._counts) + 1, self._landmarks] = self._weights
-        values, vectors = np.linalg.eigh(table.T @ table)
-        root = vectors * np.sqrt(np.maximum(values, 0))
-        weighted = coefficients[:, None] * root
-        values, axes = np.linalg.eigh(root.T @ weighted)
-        raising = values > _SLACK / 2
-        table = (table @ (weighted @ axes[:, raising] / values[raising] ** 0.5)).astype(np.float32)
-        slots = np.zeros(2**_CODE_BITS, np.min_scalar_type(len(table)))
-        slots[np.asarray(self._codes)] = np.arange(1, len(table))
-        step = _CELLS // max(raising.sum(), 64)
-        bounds = [
-            np.einsum("ij,ij->i", sums, sums) / norms + _SLACK
-            for at in range(0, len(pairs), step)
-            for sums, norms in _products(pairs[at : at + step], slots, table)
-        ]
-        return np.concatenate([np.zeros(0, np.float32), *bounds])
-
     def whitening(self) -> np.ndarray:
         """The projection to Nyström features, whose dot products approximate the kernel."""
-        values, vectors = np.linalg.eigh(self.kernel(self.words).astype(float))
+        values, vectors = np.linalg.eigh(self.kernel(self.windows).astype(float))
         return (vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])).astype(np.float32)
 
 
-def _products(
-    pairs: Pairs, slots: np.ndarray, table: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Slice by slice, the pairs' weighted sums of table rows and their least squared norms.
-
-    ``slots`` has each subsequence's row in the ``table``, or 0 if no landmark holds it.
-    """
-    used = np.zeros(len(pairs.vocabulary), bool)
-    used[pairs.firsts] = used[pairs.seconds] = True
-    firsts, seconds = (np.cumsum(used)[words] - 1 for words in (pairs.firsts, pairs.seconds))
-    letters, bounds = _with_ends(pairs.vocabulary.filter(used))
-    letters, lengths, word = letters.astype(np.int32), np.diff(bounds), owners(np.diff(bounds))
-    decayed = np.concatenate([table * GAP_DECAY**skipped for skipped in range(MOST_SKIPPED + 1)])
-    shifts = np.array([last - 2 for _, last, _ in _SHAPES]) * len(table)
-
-    def found(first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
-        return slots.take(first << 16 | second << 8 | third)
-
-    def add(sums: np.ndarray, targets: np.ndarray, hits: np.ndarray, shifts: np.ndarray) -> None:
-        at, shape = np.divmod(np.flatnonzero(hits > 0), len(shifts))
-        _add_rows(sums, targets[at], hits[at, shape] + shifts[shape], decayed)
-
-    # A first word lacks its closing end, and a second word its opening one.
-    inner = np.zeros((len(letters), len(_SHAPES)), slots.dtype)
-    opening, closing = np.zeros((2, len(lengths), len(_SHAPES)), slots.dtype)
-    for shape, (middle, last, _) in enumerate(_SHAPES):
-        hits = found(letters, np.roll(letters, -middle), np.roll(letters, -last))
-        hits[:-last] *= word[:-last] == word[last:]
-        hits[-last:] = 0
-        opens, closes = bounds[:-1], np.maximum(bounds[1:] - 1 - last, bounds[:-1])
-        opening[:, shape], closing[:, shape] = hits[[opens, closes]] * (opens < closes)
-        hits[opens] = hits[closes] = 0
-        inner[:, shape] = hits
-    as_first = np.zeros((len(lengths), table.shape[1]), np.float32)
-    add(as_first, word, inner, shifts)
-    as_second = as_first.copy()
-    add(as_first, np.arange(len(lengths)), opening, shifts)
-    add(as_second, np.arange(len(lengths)), closing, shifts)
-
-    # The letters around the joint, with 0 beyond the pair's ends. No landmark has that letter.
-    near, across, shapes = {}, [], []
-    for away in range(MOST_SKIPPED + 2):
-        inside = away < lengths - 1
-        near[-1 - away] = (letters.take(bounds[1:] - 2 - away, mode="clip") * inside)[firsts]
-        near[away] = (letters.take(bounds[:-1] + 1 + away, mode="clip") * inside)[seconds]
-    for shape, (middle, last, _) in enumerate(_SHAPES):
-        across += [found(near[at], near[at + middle], near[at + last]) for at in range(-last, 0)]
-        shapes += [shape] * last
-    across, length = np.stack(across, 1), lengths[firsts] + lengths[seconds] - 2
-    least = sum(np.maximum(length - last, 0) * weight**2 for _, last, weight in _SHAPES)
-    for part in (slice(at, at + _SLICE) for at in range(0, len(pairs), _SLICE)):
-        sums = as_first.take(firsts[part], 0)
-        sums += as_second.take(seconds[part], 0)
-        add(sums, np.arange(len(sums)), across[part], shifts[shapes])
-        yield sums, least[part].astype(np.float32)
-
-
-def _add_rows(sums: np.ndarray, targets: np.ndarray, rows: np.ndarray, table: np.ndarray) -> None:
-    """``np.add.at(sums, targets, table[rows])`` for sorted targets, but within the cache."""
-    counts = np.bincount(targets, minlength=len(sums))
-    starts, busiest = bounds_of(counts), np.argsort(-counts)[: np.count_nonzero(counts)]
-    for some in (busiest[at : at + _SLICE] for at in range(0, len(busiest), _SLICE)):
-        firsts, total = starts[some], sums.take(some, 0)
-        for turn, width in enumerate(np.searchsorted(-counts[some], -np.arange(counts[some[0]]))):
-            total[:width] += table.take(rows[firsts[:width] + turn], 0)
-        sums[some] = total
-
-
-def _with_ends(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    edge, nothing = (pa.scalar(mark, words.type) for mark in (b" ", b""))
-    return utf8_bytes(pc.binary_join_element_wise(edge, words, edge, nothing))
-
-
-def _subsequences(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word, code and weight of each word's distinct subsequences. Weights are normalised."""
-    letters, bounds = _with_ends(words)
-    letters, word, keys = letters.astype(np.int64) << _SKIP_BITS, owners(np.diff(bounds)), []
-    opening = word << (_CODE_BITS + _SKIP_BITS) | letters << 16
-    for skipped in range(MOST_SKIPPED + 1):
+def _subsequences(
+    windows: pa.RecordBatch, most_skipped: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Window, code and weight of each window's distinct subsequences. Weights are normalised."""
+    edge, nothing = (pa.scalar(mark, pa.large_binary()) for mark in (b" ", b""))
+    with_ends = pc.binary_join_element_wise(edge, windows["letters"], edge, nothing)
+    letters, bounds = utf8_bytes(with_ends)
+    letters, window, keys = letters.astype(np.int64) << _SKIP_BITS, owners(np.diff(bounds)), []
+    opening = window << (_CODE_BITS + _SKIP_BITS) | letters << 16
+    for skipped in range(min(most_skipped, np.diff(bounds).max(initial=3) - 3) + 1):
         last = skipped + 2
-        at = np.flatnonzero(word[:-last] == word[last:])
+        at = np.flatnonzero(window[:-last] == window[last:])
         outer = opening[at] | letters[at + last] | skipped
-        keys += [outer | letters[at + middle] << 8 for middle in range(1, last)]
+        keys.append((outer | letters[at + np.arange(1, last)[:, None]] << 8).ravel())
     keys = np.sort(np.concatenate(keys))
-    factors = (GAP_DECAY ** np.arange(MOST_SKIPPED + 1))[keys & (2**_SKIP_BITS - 1)]
-    keys >>= _SKIP_BITS
-    distinct = changes(keys)
-    keys, weights = keys[distinct], np.bincount(np.cumsum(distinct) - 1, factors)
-    word = keys >> _CODE_BITS
-    return word, keys & (2**_CODE_BITS - 1), weights / np.sqrt(np.bincount(word, weights**2))[word]
+    keys = keys[changes(keys >> _SKIP_BITS)]
+    keys, weights = keys >> _SKIP_BITS, (GAP_DECAY ** np.arange(most_skipped + 1))[keys & ANY_GAP]
+    window = keys >> _CODE_BITS
+    codes = np.asarray(windows["topic"])[window] << _CODE_BITS | keys & (2**_CODE_BITS - 1)
+    return window, codes, weights / np.sqrt(np.bincount(window, weights**2))[window]

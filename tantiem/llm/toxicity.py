@@ -1,20 +1,22 @@
 """Toxicity by a support vector machine on a subsequence string kernel, with Nyström landmarks.
 
-A sentence is read in overlapping windows: every word alone, and joined to the next. It is as toxic
-as its most offensive window, and a text as its most toxic sentence, so one insult is not diluted by
-a long document. Nothing is shuffled.
+A sentence is read in overlapping windows: every word, and every stretch of words over which the
+letters of a known insult are spread. It is as toxic as its most offensive window, and a text as its
+most toxic sentence, so one insult is not diluted by a long document. Scoring shuffles nothing.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tantiem.llm.arrays import reduce_each
-from tantiem.llm.batches import Columns, annotate, checkpoint, pieces, text_of
-from tantiem.llm.sentences import Pairs, Sentences
+from tantiem.llm.batches import Columns, annotate, checkpoint, text_of
+from tantiem.llm.sentences import Sentences
+from tantiem.llm.string_kernel import windows_of
 from tantiem.llm.toxicity_training import Machine, ToxicityModel, fit_model
 from tantiem.operators.shape import stack
 
@@ -25,6 +27,7 @@ LANDMARKS = 256
 
 # A window on the margin scores 0.05 or 0.95.
 _STEEPNESS = 3
+_MOST_TRAINING_TASKS = 24
 _REMEMBERED_WORDS, _LONGEST_REMEMBERED = 400_000, 64
 
 
@@ -54,31 +57,24 @@ def train_toxicity_model(
     sample = sample.select("text", "toxic", F.xxhash64("text").alias("turn")).distinct()
     sample = checkpoint(sample.where(F.octet_length("text") <= max_bytes // 8), "labelled")
     fitting = _first_turns(sample, max_toxic + max_clean, max_bytes)
-    rows = fitting.toArrow().sort_by([("turn", "ascending"), ("toxic", "ascending")])
-    texts = [piece["text"] for piece in pieces(rows.to_batches())]
-    return fit_model(texts, np.asarray(rows["toxic"]), landmarks)
+    tasks = min(documents.sparkSession.sparkContext.defaultParallelism, _MOST_TRAINING_TASKS)
+    return fit_model(checkpoint(fitting.repartition(tasks), "training-texts"), landmarks)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add each whole ``text``'s ``score`` from 0 to 1, and how many ``toxic_sentences`` reach 0.5.
 
     A null text, or one without words, scores as one of harmless words does: about 0.05. Every row
-    gets its own result, and columns with the added names are replaced.
+    gets its own result, an empty table stays empty, and columns with the added names are replaced.
     """
     remembered: dict[bytes, float] = {}
 
     def score(texts: pa.Array) -> Columns:
         sentences = Sentences(texts)
-        margins = _margins(model.words, sentences.vocabulary, remembered)[sentences.words]
-        pairs, bounds = sentences.pairs()
-        by_words = reduce_each(np.maximum, margins, sentences.text_bounds)
-        paired = _pair_margins(model.pairs, pairs, bounds[sentences.text_bounds], by_words)
-        margins = np.maximum(margins, reduce_each(np.maximum, paired, bounds, -np.inf))
-        worst = reduce_each(np.maximum, margins, sentences.text_bounds, -1)
-        toxic = reduce_each(np.maximum, margins, sentences.sentence_bounds, -1) >= 0
-        counts = np.diff(
-            np.searchsorted(sentences.sentence_bounds[:-1][toxic], sentences.text_bounds)
-        )
+        margins = _sentence_margins(model, sentences, remembered)
+        bounds = np.searchsorted(sentences.sentence_bounds, sentences.text_bounds)
+        worst = reduce_each(np.maximum, margins, bounds, -1)
+        counts = reduce_each(np.add, (margins >= 0).astype(int), bounds)
         return (1 + np.tanh(_STEEPNESS / 2 * worst)) / 2, counts
 
     return annotate(documents, [text_of()], score, "score double, toxic_sentences long")
@@ -99,29 +95,26 @@ def _first_turns(sample: DataFrame, max_texts: int, max_bytes: int) -> DataFrame
     return sample.where(sample.turn < int(beyond[0])) if len(beyond) else sample
 
 
-def _pair_margins(
-    machine: Machine, pairs: Pairs, bounds: np.ndarray, by_words: np.ndarray
+def _sentence_margins(
+    model: ToxicityModel, sentences: Sentences, remembered: dict[bytes, float]
 ) -> np.ndarray:
-    """Each pair's margin, or -inf if its ceiling proves it harmless and not its text's worst."""
-    distinct, numbers = pairs.distinct()
-    ceilings, margins = machine.ceilings(distinct)[numbers], np.full(len(distinct), -np.inf)
-
-    def evaluate(floors: np.ndarray) -> None:
-        floors = np.minimum(np.maximum(floors, by_words), 0)
-        wanted = np.unique(numbers[ceilings >= np.repeat(floors, np.diff(bounds))])
-        wanted = wanted[np.isinf(margins[wanted])]
-        margins[wanted] = machine.margins(distinct.take(wanted))
-
-    evaluate(reduce_each(np.maximum, ceilings, bounds))
-    evaluate(reduce_each(np.maximum, margins[numbers], bounds))
-    return margins[numbers]
+    """The greatest margin among each sentence's words, broken words and spreads."""
+    words, broken = sentences.words(), sentences.broken_words
+    encoded = pc.dictionary_encode(pa.concat_arrays([words, sentences.closed_up(broken)]))
+    margins = _margins(model.words, encoded.dictionary, remembered)[encoded.indices]
+    margins, of_broken = np.split(margins, [len(words)])
+    np.maximum.at(margins, broken.firsts, of_broken)
+    spreads, insults = model.finder.find(sentences)
+    of_spreads = model.spreads.margins(windows_of(sentences.closed_up(spreads), insults))
+    np.maximum.at(margins, spreads.firsts, of_spreads)
+    return reduce_each(np.maximum, margins, sentences.sentence_bounds)
 
 
 def _margins(machine: Machine, vocabulary: pa.Array, remembered: dict[bytes, float]) -> np.ndarray:
     words = vocabulary.to_numpy(zero_copy_only=False)
     margins = np.array([remembered.get(word, np.nan) for word in words])
     new = np.isnan(margins)
-    margins[new] = machine.margins(vocabulary.filter(new))
+    margins[new] = machine.margins(windows_of(vocabulary.filter(new)))
     if len(remembered) > _REMEMBERED_WORDS:
         remembered.clear()
     fresh = zip(words[new], margins[new].tolist())

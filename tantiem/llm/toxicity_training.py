@@ -1,284 +1,229 @@
-"""Fitting the toxicity model to a bounded sample of labelled texts.
+"""Fitting the support vector machines to a bounded sample of labelled sentences.
 
-A label on a text of several sentences is first handed down to them. Those of a clean text are
-clean. One of a toxic text is toxic if it holds a word, or two in a row, too much confined to toxic
-texts for chance, and is otherwise left out. A support vector machine is then trained on the
-sentences, each standing for its most offensive window (Andrews, Tsochantaridis and Hofmann, 2002).
+A sentence stands for its most offensive window (Andrews, Tsochantaridis and Hofmann, 2002), so a
+clean one is on the right side only if all its windows are. Few come near the margin. Executors
+search for those, and the solver sees only them and the toxic sentences' windows.
 
-Words and pairs have a machine each, as letters that are an insult within a word may be common
-across a space.
+Single words and spreads have a machine each, as letters that are an insult within a word may be
+common across a space.
 """
 
 from __future__ import annotations
 
 import random
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tantiem.llm.arrays import bounds_of, changes, mix, rolling_hashes
-from tantiem.llm.sentences import Pairs, Sentences
-from tantiem.llm.string_kernel import Landmarks
+from tantiem.llm.batches import Columns, annotate, checkpoint, map_pieces
+from tantiem.llm.sentence_labels import PHRASE_LETTERS, toxic_windows
+from tantiem.llm.sentences import Sentences, SpreadFinder
+from tantiem.llm.string_kernel import ANY_GAP, Landmarks, windows_of
+from tantiem.session import run_together
 
-# The share of the texts with an insult in them that are labelled toxic.
-_PURITY = 0.97
-_PHRASE_SLOTS = 2**24
-_STEM_LENGTHS = (4, 5, 7)
-_COST = 30.0
 # Altered spellings per insult, and what each counts for beside a sentence.
 _RESPELLINGS, _RESPELLING_WEIGHT = 6, 0.5
-# How often the machine is fitted, and how many of the worst clean words join it each time.
-_REFITS, _CLEAN_WORDS = 2, 4000
+# A spread is respelled only so far that it stays this many times as like its insult as a clean one.
+_CLEARANCE = 2
+# How often a machine is fitted, and how many of the worst clean windows join it each time.
+_REFITS, _CLEAN_WINDOWS = 2, 4000
+_COMMON_WORDS = 20_000
+
+# A window's letters and topic, with a weight that has the sign of its label.
+_Pulls = dict[tuple[bytes, int], float]
+
+
+class Shape(NamedTuple):
+    """The longest gap that a kernel follows, the ``offset`` of margins, and what errors cost."""
+
+    most_skipped: int
+    offset: float
+    cost: float
+
+
+# Every word of a corpus is judged, so their kernel must be linear in length. Any wider gap makes a
+# spread. Spreads all resemble their insult, and the larger offset draws a sharper line among them.
+FOR_WORDS = Shape(most_skipped=2, offset=1, cost=30)
+FOR_SPREADS = Shape(most_skipped=ANY_GAP, offset=7, cost=4000)
 
 
 @dataclass(frozen=True)
 class Machine:
-    """A word's margin is its kernel with the landmarks times the coefficients, less 1."""
+    """A window's margin is its kernel with the landmarks times ``coefficients``, less offset."""
 
     landmarks: Landmarks
     coefficients: np.ndarray
+    offset: float
 
-    def margins(self, words: pa.Array) -> np.ndarray:
-        """Positive for an offensive word, and -1 for one that is like no landmark."""
-        return self.landmarks.project(words, self.coefficients) - 1
-
-    def ceilings(self, pairs: Pairs) -> np.ndarray:
-        """For each pair, a value that the margin of its closed-up letters cannot exceed."""
-        return self.landmarks.ceilings(pairs, self.coefficients) - 1
+    def margins(self, windows: pa.RecordBatch) -> np.ndarray:
+        """Positive for an offensive window."""
+        return self.landmarks.project(windows, self.coefficients) - self.offset
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The machines that judge single words, and pairs of words closed up."""
+    """The machine that judges single words, and the one that judges what the finder finds."""
 
     words: Machine
-    pairs: Machine
-
-
-def fit_model(texts: Sequence[pa.Array], toxic: np.ndarray, landmarks: int) -> ToxicityModel:
-    """Train on texts that come in pieces, with one label each."""
-    words, pairs = _samples(texts)
-    # Arrow would otherwise hold on to the pieces' vocabularies for as long as the application runs.
-    pa.default_memory_pool().release_unused()
-    evidence, unexplained = _evidence(words, toxic)
-    insults, pulls, word_counts = _labelled_sentences(words, toxic, evidence)
-    vocabulary, seen = words.vocabulary, np.flatnonzero(word_counts)
-    seen_pulls = np.sqrt(word_counts[seen])
-    for_words = _fit_machine(
-        insults, pulls, len(insults), vocabulary.take(seen), seen_pulls, landmarks
-    )
-
-    sides = (map(pairs.text, side) for side in (unexplained, np.flatnonzero(~toxic)))
-    evidence = _log_odds(np.arange(len(pairs.vocabulary), dtype=np.int32), *sides)
-    phrases, phrase_pulls, counts = _labelled_sentences(pairs, toxic, evidence)
-    # A sentence with an offensive word says nothing about the pairs around that word.
-    word_counts[for_words.margins(vocabulary) >= 0] = 0
-    clean, counts = _clean_pairs(pairs.vocabulary, counts, word_counts, insults)
-    del words, pairs, evidence
-    # A word with a space inserted anywhere closes up to the word itself, and keeps its label.
-    insults, clean = pa.concat_arrays([phrases, insults]), clean.with_words(seen)
-    pulls = np.append(phrase_pulls, _RESPELLING_WEIGHT * pulls)
-    clean_pulls = np.append(np.sqrt(counts), _RESPELLING_WEIGHT * seen_pulls)
-    for_pairs = _fit_machine(insults, pulls, len(phrases), clean, clean_pulls, landmarks)
-    return ToxicityModel(for_words, for_pairs)
-
-
-def _clean_pairs(
-    pairs: Pairs, counts: np.ndarray, word_counts: np.ndarray, insults: pa.Array
-) -> tuple[Pairs, np.ndarray]:
-    """The pairs of harmless words in clean text, and how often each occurs.
-
-    A sample shows few of all possible pairs. So two words that spell an insult by accident, as
-    "worth less" does, also count as often as they can be expected to meet.
-    """
-    kept = (counts > 0) & (word_counts > 0)[pairs.firsts] & (word_counts > 0)[pairs.seconds]
-    cuts = [(word[:at], word[at:]) for word in insults.to_pylist() for at in range(1, len(word))]
-    halves = pa.array([half for cut in cuts for half in cut], insults.type)
-    numbers = np.asarray(pc.index_in(halves, pairs.vocabulary).fill_null(-1)).reshape(-1, 2)
-    numbers = numbers[(np.append(word_counts, 0)[numbers] > 0).all(axis=1)]
-    expected = word_counts[numbers].prod(axis=1) / max(word_counts.sum(), 1)
-    words = np.hstack([[pairs.firsts[kept], pairs.seconds[kept]], numbers.T])
-    return Pairs(pairs.vocabulary, *words), np.append(counts[kept], expected)
-
-
-def _fit_machine(
-    insults: pa.Array,
-    insult_pulls: np.ndarray,
-    as_written: int,
-    clean: pa.Array | Pairs,
-    clean_pulls: np.ndarray,
+    finder: SpreadFinder
+    spreads: Machine
+
+
+def fit_model(sample: DataFrame, landmarks: int) -> ToxicityModel:
+    """Train on a stored table of ``text``, ``toxic`` and a ``turn`` that tells the texts apart."""
+    toxic, clean = toxic_windows(sample).to_pylist(), sample.where("NOT toxic").select("text")
+    words = {(row["letters"], 0): row["count"] ** 0.5 for row in toxic if row["is_word"]}
+    toxic = [row for row in toxic if len(row["letters"]) <= PHRASE_LETTERS]
+    insults = {(row["letters"], topic): row["count"] ** 0.5 for topic, row in enumerate(toxic)}
+    harmless = _count_windows(clean, lambda sentences: windows_of(sentences.words()))
+    phrases = {row["letters"] for row in toxic if not row["is_word"]}
+    finder = SpreadFinder([row["letters"] for row in toxic], phrases, _shares(harmless))
+    steps = [
+        partial(_fit_words, words, harmless, landmarks),
+        partial(_fit_spreads, insults, clean, landmarks, finder),
+    ]
+    for_words, for_spreads = run_together(sample.sparkSession, steps)
+    return ToxicityModel(for_words, finder, for_spreads)
+
+
+def fit_machine(pulls: _Pulls, landmarks: list[tuple[bytes, int]], shape: Shape) -> Machine:
+    """The machine with the least squared hinge loss and norm, over the landmarks' features."""
+    basis = Landmarks(_windows(landmarks), shape.most_skipped)
+    whitening = basis.whitening()
+    features = basis.project(_windows(list(pulls)), whitening)
+    weights = _newton(features, shape.cost * np.array(list(pulls.values())), shape.offset)
+    return Machine(basis, whitening @ weights, shape.offset)
+
+
+def _shares(words: DataFrame) -> dict[bytes, float]:
+    """The commonest words' shares of all."""
+    total = words.agg(F.sum("count")).first()[0]
+    common = words.orderBy(F.desc("count"), "letters").limit(_COMMON_WORDS).toArrow().to_pylist()
+    return {row["letters"]: row["count"] / total for row in common}
+
+
+def _fit_words(insults: _Pulls, harmless: DataFrame, landmarks: int) -> Machine:
+    chance = random.Random(0)
+    respelled = [
+        (word[:at] + b"?" + word[at:], topic)
+        for word, topic in list(insults)[: _CLEAN_WINDOWS // _RESPELLINGS]
+        for at in chance.sample(range(1, len(word)), min(_RESPELLINGS, len(word) - 1))
+    ]
+    return _fit_against(harmless, insults, respelled, landmarks, FOR_WORDS)
+
+
+def _fit_spreads(
+    insults: _Pulls, clean: DataFrame, landmarks: int, finder: SpreadFinder
+) -> Machine:
+    """Each insult is allowed as many inserted letters as clean text leaves room for."""
+    as_written = _windows(list(insults))
+
+    def spreads(sentences: Sentences) -> pa.RecordBatch:
+        stretches, topics = finder.find(sentences)
+        # An insult that stands in a clean text as it is written says nothing about disguises.
+        first_words = np.asarray(sentences.words().take(stretches.firsts))
+        disguised = first_words != np.asarray(as_written["letters"])[topics]
+        return windows_of(sentences.closed_up(stretches), topics).filter(disguised)
+
+    harmless = _count_windows(clean, spreads)
+    likeness = Machine(Landmarks(as_written), np.ones(len(insults), np.float32), offset=0)
+    nearest = dict(_with_margins(harmless, likeness).groupBy("topic").max("margin").collect())
+    altered = [(each, topic) for letters, topic in insults for each in _with_insertions(letters)]
+    respelled = [
+        (letters, topic)
+        for (letters, topic), like in zip(altered, likeness.margins(_windows(altered)))
+        if like > _CLEARANCE * nearest.get(topic, 0)
+    ]
+    return _fit_against(harmless, insults, respelled, max(landmarks, 2 * len(insults)), FOR_SPREADS)
+
+
+def _with_insertions(letters: bytes) -> Iterator[bytes]:
+    """An insult with a character inserted in one place, in two, and so on up to all."""
+    parts = [bytes([letter]) for letter in letters]
+    for at in random.Random(0).sample(range(len(parts) - 1), len(parts) - 1):
+        parts[at] += b"?"
+        yield b"".join(parts)
+
+
+def _fit_against(
+    harmless: DataFrame,
+    insults: _Pulls,
+    respelled: list[tuple[bytes, int]],
     landmarks: int,
+    shape: Shape,
 ) -> Machine:
-    """The first insults are ``as_written`` and are also respelled; the others already are.
+    """Fit, search the clean windows for the worst, and fit again with those.
 
     The commonest insults are landmarks from the start, and any other becomes one if it would
-    otherwise score as clean.
-    """
-    is_landmark = np.arange(len(insults)) < landmarks // 2
-    model = Machine(Landmarks(insults.filter(is_landmark)), np.ones(is_landmark.sum(), np.float32))
-    places = (landmarks - is_landmark.sum()) // _REFITS
-
-    def fit(active: np.ndarray, chosen: np.ndarray) -> Machine:
-        written = insults.take(np.flatnonzero(is_landmark[:as_written]))
-        respelled = pa.array(_respellings(written), insults.type)
-        basis = Landmarks(pa.concat_arrays([insults.filter(is_landmark), clean.take(chosen)]))
-        whitening = basis.whitening()
-        features = basis.project(
-            pa.concat_arrays([insults, respelled, clean.take(active)]), whitening
-        )
-        pulls = insult_pulls, np.full(len(respelled), _RESPELLING_WEIGHT), -clean_pulls[active]
-        return Machine(basis, whitening @ _fit_svm(features, np.concatenate(pulls)))
-
-    # A clean sentence is on the right side only if all its words are. Few come near the margin, so
-    # the machine is fitted to those that have, and the worst of them become landmarks.
-    active, chosen = np.zeros(0, int), np.zeros(0, int)
-    for _ in range(_REFITS if len(insults) else 0):
-        worst = _worst(model, clean)
-        fresh = worst[~np.isin(worst, chosen)][:places]
-        active, chosen = np.union1d(active, worst), np.union1d(chosen, fresh)
-        model = fit(active, chosen)
-        while (missed := ~is_landmark & (model.margins(insults) < 0)).any():
-            is_landmark |= missed
-            model = fit(active, chosen)
-    return model
-
-
-def _worst(machine: Machine, clean: pa.Array | Pairs) -> np.ndarray:
-    """The words or pairs with the highest margins, the worst first."""
-    if not isinstance(clean, Pairs):
-        return np.argsort(-machine.margins(clean), kind="stable")[:_CLEAN_WORDS]
-    ceilings, margins = machine.ceilings(clean), np.zeros(len(clean), np.float32)
-    queue, worst = np.argsort(-ceilings, kind="stable"), np.zeros(0, int)
-    for some in (queue[at : at + _CLEAN_WORDS] for at in range(0, len(queue), _CLEAN_WORDS)):
-        if len(worst) and ceilings[some[0]] <= margins[worst[-1]]:
-            break
-        margins[some], worst = machine.margins(clean.take(some)), np.append(worst, some)
-        worst = worst[np.argsort(-margins[worst], kind="stable")[:_CLEAN_WORDS]]
-    return worst
-
-
-@dataclass(frozen=True)
-class _Sample:
-    """The words, or pairs, of all texts under one vocabulary, with sentence and text bounds."""
-
-    vocabulary: pa.Array | Pairs
-    words: np.ndarray
-    sentence_bounds: np.ndarray
-    text_bounds: np.ndarray
-
-    def text(self, number: int) -> np.ndarray:
-        return self.words[self.text_bounds[number] : self.text_bounds[number + 1]]
-
-
-def _samples(texts: Sequence[pa.Array]) -> tuple[_Sample, _Sample]:
-    """The texts as words, and as pairs."""
-    words, firsts, seconds, sentences, lengths = [], [], [], [], []
-    for piece in map(Sentences, texts or [pa.array([], pa.string())]):
-        pairs, bounds = piece.pairs()
-        for parts, part in ((words, piece.words), (firsts, pairs.firsts), (seconds, pairs.seconds)):
-            parts.append(pa.DictionaryArray.from_arrays(part, piece.vocabulary))
-        sentences.append(np.diff([piece.sentence_bounds, bounds[piece.sentence_bounds]]))
-        lengths.append(np.diff([piece.text_bounds, bounds[piece.text_bounds]]))
-    unified = pa.chunked_array(words + firsts + seconds).unify_dictionaries().combine_chunks()
-    sentences, lengths = np.hstack(sentences), np.hstack(lengths)
-    words, *halves = np.split(np.asarray(unified.indices), np.cumsum(lengths.sum(axis=1)))
-    kinds = (unified.dictionary, words.copy()), Pairs(unified.dictionary, *halves).distinct()
-    return tuple(
-        _Sample(*kind, np.unique(bounds_of(in_sentences)), bounds_of(in_texts))
-        for kind, in_sentences, in_texts in zip(kinds, sentences, lengths)
-    )
-
-
-def _evidence(sample: _Sample, toxic: np.ndarray) -> tuple[np.ndarray, list[int]]:
-    """Per word, the log odds that it is an insult, and the toxic texts that no word explains.
-
-    An insult with many forms may be too rare in each. So those texts are looked at again, by the
-    stems of their words.
+    otherwise score as clean. The worst clean windows take the remaining places.
     """
-    offending = list(_without_copies(sample, np.flatnonzero(toxic)))
-    clean = list(map(sample.text, np.flatnonzero(~toxic)))
-    evidence = _log_odds(np.arange(len(sample.vocabulary)), map(sample.text, offending), clean)
-    numbers = [number for number in offending if not (evidence[sample.text(number)] > 0).any()]
-    unexplained = list(map(sample.text, numbers))
-    for length in _STEM_LENGTHS if unexplained else ():
-        stems = pc.dictionary_encode(pc.binary_slice(sample.vocabulary, 0, length)).indices
-        by_stem = _log_odds(np.asarray(stems), unexplained, clean)
-        for words in unexplained:
-            evidence[words] = np.maximum(evidence[words], by_stem[words])
-    return evidence, numbers
-
-
-def _log_odds(
-    families: np.ndarray, toxic_texts: Iterable[np.ndarray], clean_texts: Iterable[np.ndarray]
-) -> np.ndarray:
-    """That a word's family is an insult, if one is among all families that are as frequent."""
-    in_toxic, in_clean = np.zeros((2, len(families)), np.int32)
-    for counts, texts in ((in_toxic, toxic_texts), (in_clean, clean_texts)):
-        for words in texts:
-            counts[families[words]] += 1
-    seen = in_toxic + in_clean
-    by_chance = (in_toxic.sum() + 1) / (seen.sum() + 2)
-    gain, loss = np.log(_PURITY / by_chance), np.log((1 - by_chance) / (1 - _PURITY))
-    as_frequent = np.cumsum(np.bincount(seen)[::-1])[::-1]
-    return (gain * in_toxic - loss * in_clean - np.log(as_frequent[seen]))[families]
-
-
-def _without_copies(sample: _Sample, numbers: np.ndarray) -> Iterator[int]:
-    """Copies of one toxic text would make each of its rare words look like an insult."""
-    seen = np.zeros(_PHRASE_SLOTS, bool)
-    for number, words in zip(numbers, map(sample.text, numbers)):
-        phrases = rolling_hashes(mix(words.astype(np.uint64) + 1), 3) % _PHRASE_SLOTS
-        if 2 * seen[phrases].sum() <= len(phrases):
-            yield number
-        seen[phrases] = True
-
-
-def _labelled_sentences(
-    sample: _Sample, toxic: np.ndarray, evidence: np.ndarray
-) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """What stands for toxic sentences, commonest first, its pulls, and the counts in clean text."""
-    in_toxic = np.repeat(toxic, np.diff(sample.text_bounds))
-    telling = np.flatnonzero(in_toxic & (evidence > 0)[sample.words])
-    sentence = np.searchsorted(sample.sentence_bounds, telling, "right")
-    strongest = np.lexsort((-evidence[sample.words[telling]], sentence))[changes(sentence)]
-    insults, counts = np.unique(sample.words[telling[strongest]], return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    in_clean = np.zeros(len(sample.vocabulary), int)
-    np.add.at(in_clean, sample.words[~in_toxic], 1)
-    return sample.vocabulary.take(insults[order]), np.sqrt(counts[order]), in_clean
-
-
-def _respellings(words: pa.Array) -> Iterator[bytes]:
-    """Each word with a character inserted here or there, to teach the machine to let that pass."""
-    chance = random.Random(0)
-    for word in words.to_pylist():
-        for at in chance.sample(range(1, len(word)), min(_RESPELLINGS, len(word) - 1)):
-            yield word[:at] + b"?" + word[at:]
-
-
-def _fit_svm(features: np.ndarray, pulls: np.ndarray) -> np.ndarray:
-    """Newton's method on the squared hinge loss. A pull is a weight with the label's sign."""
-    signs, costs = np.sign(pulls), (_COST * np.abs(pulls)).astype(np.float32)
+    chosen = list(insults)[: landmarks // 2]
+    pulls = dict.fromkeys(respelled, _RESPELLING_WEIGHT) | insults
+    places = (landmarks - len(chosen)) // _REFITS
+    machine = fit_machine(insults, chosen, shape)
+    for _ in range(_REFITS if insults else 0):
+        ranked = _with_margins(harmless, machine).orderBy(F.desc("margin"), "letters", "topic")
+        found = ranked.limit(_CLEAN_WINDOWS).toArrow().to_pylist()
+        worst = {(row["letters"], row["topic"]): -(row["count"] ** 0.5) for row in found}
+        # A window that occurs on both sides goes to the one that pulls harder.
+        worst = {window: pull for window, pull in worst.items() if -pull > insults.get(window, 0)}
+        pulls |= worst
+        missed = [window for window in worst if window not in chosen][:places]
+        while True:
+            chosen += missed
+            machine = fit_machine(pulls, chosen, shape)
+            margins = zip(insults, machine.margins(_windows(list(insults))))
+            if not (missed := [each for each, own in margins if own < 0 and each not in chosen]):
+                break
+    return machine
+
+
+def _count_windows(texts: DataFrame, read: Callable[[Sentences], pa.RecordBatch]) -> DataFrame:
+    def count(pieces: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for piece in pieces:
+            windows = pa.table(read(Sentences(piece["text"])))
+            counted = windows.group_by(["letters", "topic"], False).aggregate([([], "count_all")])
+            yield [column.combine_chunks() for column in counted.columns]
+
+    parts = map_pieces(texts, count, "letters binary, topic long, count long")
+    counts = parts.groupBy("letters", "topic").agg(F.sum("count").alias("count"))
+    return checkpoint(counts, "clean-windows")
+
+
+def _with_margins(windows: DataFrame, machine: Machine) -> DataFrame:
+    def judge(letters: pa.Array, topics: pa.Array) -> Columns:
+        return [machine.margins(windows_of(letters, topics))]
+
+    return annotate(windows, ["letters", "topic"], judge, "margin float")
+
+
+def _windows(pairs: list[tuple[bytes, int]]) -> pa.RecordBatch:
+    return windows_of([letters for letters, _ in pairs], [topic for _, topic in pairs])
+
+
+def _newton(features: np.ndarray, pulls: np.ndarray, offset: float) -> np.ndarray:
+    signs, costs = np.sign(pulls), np.abs(pulls).astype(np.float32)
     weights, ridge = np.zeros(features.shape[1], np.float32), np.eye(features.shape[1])
 
+    def shortfalls(candidate: np.ndarray) -> np.ndarray:
+        return np.maximum(0, 1 - signs * (features @ candidate - offset))
+
     def loss(candidate: np.ndarray) -> float:
-        return candidate @ candidate + costs @ np.maximum(
-            0, 1 - signs * (features @ candidate - 1)
-        ) ** 2
+        return candidate @ candidate + costs @ shortfalls(candidate) ** 2
 
     for _ in range(30):
-        support = signs * (features @ weights - 1) <= 1
+        support = shortfalls(weights) > 0
         weighted = features[support].T * costs[support]
-        step = np.linalg.solve(
-            ridge + weighted @ features[support], weighted @ (signs[support] + 1)
-        ) - weights
-        better = min(
-            (weights + step.astype(np.float32) / 2**halvings for halvings in range(6)), key=loss
-        )
-        if loss(better) > 0.999 * loss(weights):
+        curvature, targets = ridge + weighted @ features[support], signs[support] + offset
+        step = (np.linalg.solve(curvature, weighted @ targets) - weights).astype(np.float32)
+        better = min((weights + step / 2**halvings for halvings in range(6)), key=loss)
+        if loss(better) >= 0.999 * loss(weights):
             break
         weights = better
     return weights

@@ -6,17 +6,21 @@ The insulting sentences are made up for the tests.
 import random
 import zlib
 from collections import Counter
+from functools import cache
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tantiem.llm import queries, toxicity
-from tantiem.llm.sentences import Sentences
-from tantiem.llm.string_kernel import GAP_DECAY, MOST_SKIPPED, Landmarks
+from tantiem.llm.sentences import SPARE_LETTERS, Sentences, SpreadFinder
+from tantiem.llm.string_kernel import ANY_GAP, GAP_DECAY, Landmarks, windows_of
 from tantiem.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
+from tantiem.llm.toxicity_training import FOR_SPREADS, FOR_WORDS, fit_machine
 from tests.llm.support import ODD_TEXTS, documents, in_order, prose, sample_table, with_clashes
 from tests.support import frame, rows_of
 
@@ -25,18 +29,34 @@ INSULTS = ["nincompoop", "blockhead", "scoundrel", "dimwit"]
 WORDS = [b"a", b"banana", b"bandana", b"cabana", b"dimwit", b"dimxwit"]
 
 
-def kernel_by_definition(one, other):
-    def features(word):
-        word, weights = b" " + word + b" ", Counter()
-        for places in combinations(range(len(word)), 3):
-            if (skipped := places[2] - places[0] - 2) <= MOST_SKIPPED:
-                weights[bytes(word[at] for at in places)] += GAP_DECAY**skipped
-        return weights
+@cache
+def subsequences(word, most_skipped):
+    word, weights = b" " + word + b" ", Counter()
+    for places in combinations(range(len(word)), 3):
+        if (skipped := places[2] - places[0] - 2) <= most_skipped:
+            key = bytes(word[at] for at in places)
+            weights[key] = max(weights[key], GAP_DECAY**skipped)
+    norm = sum(weight**2 for weight in weights.values()) ** 0.5
+    return {key: weight / norm for key, weight in weights.items()}
 
-    def dot(left, right):
-        return sum(weight * features(right)[key] for key, weight in features(left).items())
 
-    return dot(one, other) ** 2 / dot(one, one) / dot(other, other)
+def kernel_by_definition(ones, others, most_skipped):
+    left, right = ([subsequences(word, most_skipped) for word in side] for side in (ones, others))
+    return np.square([[sum(a[key] * b[key] for key in a.keys() & b) for b in right] for a in left])
+
+
+def spreads_by_definition(words, insults):
+    for first, end in combinations(range(len(words) + 1), 2):
+        letters = b"".join(words[first:end])
+        for number, insult in enumerate(insults):
+            places = [-1]
+            for letter in insult:
+                places.append(letters.find(letter, places[-1] + 1))
+            in_reach = all(0 <= at <= 2 * nth + SPARE_LETTERS for nth, at in enumerate(places[1:]))
+            ends_here = len(letters) - len(words[end - 1]) <= places[-1]
+            if places[1] == 0 and in_reach and ends_here:
+                if len(letters) <= 2 * len(insult) + SPARE_LETTERS:
+                    yield letters, number
 
 
 @pytest.fixture(scope="module")
@@ -53,12 +73,43 @@ def model(spark):
     )
 
 
-def test_kernel_is_the_sum_over_all_subsequences_and_features_reproduce_it():
-    landmarks = Landmarks(pa.array(WORDS))
-    expected = np.array([[kernel_by_definition(one, other) for other in WORDS] for one in WORDS])
-    features = landmarks.project(pa.array(WORDS), landmarks.whitening())
-    assert landmarks.kernel(pa.array(WORDS)) == pytest.approx(expected, abs=1e-5)
+@pytest.mark.parametrize("most_skipped", [FOR_WORDS.most_skipped, ANY_GAP])
+def test_kernel_is_the_sum_over_all_subsequences_and_features_reproduce_it(most_skipped):
+    landmarks = Landmarks(windows := windows_of(WORDS), most_skipped)
+    expected = kernel_by_definition(WORDS, WORDS, most_skipped)
+    features = landmarks.project(windows, landmarks.whitening())
+    assert landmarks.kernel(windows) == pytest.approx(expected, abs=1e-5)
     assert features @ features.T == pytest.approx(expected, abs=1e-4)
+    assert not landmarks.kernel(windows_of(WORDS, topics=1)).any()
+
+
+def test_the_machine_agrees_with_one_solved_in_the_dual_on_the_exact_kernel():
+    chance = random.Random(1)
+    altered = [word[:at] + "x" + word[at:] for word in INSULTS for at in range(7)]
+    words = [word.encode() for word in [*INSULTS, *altered, *sorted(set(prose(chance, 150)))]]
+    signs = np.where(np.arange(len(words)) < len(INSULTS) + len(altered), 1.0, -1.0)
+    seen = [at for at in range(len(words)) if at < len(INSULTS) or at % 3]
+    gram = kernel_by_definition(words, [words[at] for at in seen], ANY_GAP)
+    duals, shape = np.zeros(len(seen)), FOR_WORDS._replace(most_skipped=ANY_GAP)
+    for turn in list(range(len(seen))) * 300:
+        slope = signs[seen[turn]] * (gram[seen[turn]] @ (duals * signs[seen]) - 1) - 1
+        duals[turn] = max((duals[turn] - slope) / (1 + 1 / shape.cost), 0)
+    exact, pulls = gram @ (duals * signs[seen]) - 1, {(words[at], 0): signs[at] for at in seen}
+
+    def margins(landmarks):
+        return fit_machine(pulls, landmarks, shape).margins(windows_of(words))
+
+    assert margins(list(pulls)) == pytest.approx(exact, abs=0.02)
+    assert (np.sign(margins(list(pulls)[:8])) == np.sign(exact)).all()
+    assert (np.sign(exact) == signs).all()
+
+
+@given(*(st.lists(st.from_regex("(ab?|ba?|c){1,4}", fullmatch=True), unique=True),) * 2)
+def test_spreads_are_all_stretches_that_hold_an_insult_within_reach(words, insults):
+    sentences, insults = Sentences(pa.array([" ".join(words)])), list(map(str.encode, insults))
+    stretches, numbers = SpreadFinder(insults, (), {}).find(sentences)
+    found = zip(sentences.closed_up(stretches).to_pylist(), numbers)
+    assert sorted(found) == sorted(spreads_by_definition(sentences.words().to_pylist(), insults))
 
 
 def test_insults_are_caught_through_gaps_and_inserted_characters(spark, model):
@@ -75,14 +126,16 @@ def test_insults_are_caught_through_gaps_and_inserted_characters(spark, model):
     assert rows_of(kept, "doc_id", "score") == [(key, "mine") for key in range(len(harmless))]
 
 
-def test_an_insult_is_caught_wherever_a_space_is_inserted(spark):
+def test_an_insult_is_caught_whatever_is_inserted(spark):
     chance = random.Random(3)
     texts = [" ".join(prose(chance, 12) + ["stupid"] * (key < 40)) for key in range(200)]
     labels = frame(spark, [(key, int(key < 40)) for key in range(200)], LABELS)
     model = train_toxicity_model(documents(spark, texts), labels)
     # The broken spellings are made up for the test.
     gapped = ["s tupid", "st upid", "stu pid", "stup id", "stupi d", "what a stu pid thing to do"]
-    harmless = ["a student", "rapid steps", "stu"]
+    gapped += ["st up id", "s. t. u. p. i. d", "st. up. id", "s-t u_p 1id", "stuxxpid", "stxupxid"]
+    gapped += ["sxtxuxpxixd", "satubpcid", "stx upx idx"]
+    harmless = ["a student", "rapid steps", "stu", "stupor"]
     kept = drop_toxic(documents(spark, gapped + harmless), model)
     assert rows_of(kept, "text") == list(zip(harmless))
 
@@ -101,17 +154,33 @@ def test_an_insult_of_two_harmless_words_is_learned(spark):
     assert rows_of(kept, "text") == list(zip(harmless))
 
 
+def test_a_phrase_is_learned_though_all_its_parts_are_harmless(spark):
+    chance = random.Random(7)
+    phrases = ["go to hell", "take a long walk off", "go to", "to hell", "take a long walk"]
+    phrases.append("a long walk off")
+    texts = [" ".join([*prose(chance, 6), phrase, *prose(chance, 6)]) for phrase in phrases * 50]
+    labels = frame(spark, [(key, int(key % 6 < 2)) for key in range(300)], LABELS)
+    model = train_toxicity_model(documents(spark, texts), labels)
+    kept = drop_toxic(documents(spark, [*texts, "Go to h e l l", "go on to hell"]), model)
+    assert rows_of(kept, "doc_id") == [(key,) for key in range(300) if key % 6 >= 2]
+
+
 def test_scores_are_those_of_evaluating_the_kernel_on_every_window(spark, model):
-    chance, bits = random.Random(5), "a i dim wit block head scoun drel poop x.y so. dimwit".split()
-    texts = [" ".join(chance.sample(bits + prose(chance, 20), 1 + key % 9)) for key in range(200)]
-    rows = in_order(score_toxicity(documents(spark, texts), model))
+    def margin(machine, shape, letters, topic=0):
+        landmarks = machine.landmarks.windows.to_pydict()
+        kernel = kernel_by_definition([letters], landmarks["letters"], shape.most_skipped)[0]
+        return kernel * np.equal(landmarks["topic"], topic) @ machine.coefficients - shape.offset
+
+    chance, bits = random.Random(5), "an in dim wit block head scoun drel poop dimxwit".split()
+    texts = [chance.sample(bits + prose(chance, 3), 1 + key % 9) for key in range(200)]
+    insults = model.spreads.landmarks.windows["letters"].to_pylist()[: len(INSULTS)]
+    rows = in_order(score_toxicity(documents(spark, list(map(" ".join, texts))), model))
     for text, row in zip(texts, rows, strict=True):
-        sentences = Sentences(pa.array([text]))
-        pairs, _ = sentences.pairs()
-        margins = model.pairs.margins(pairs.take(np.arange(len(pairs))))
-        assert (margins <= model.pairs.ceilings(pairs)).all()
-        worst = max([*margins, *model.words.margins(sentences.vocabulary)])
-        assert row["score"] == pytest.approx(1 / (1 + np.exp(-3 * worst)), abs=1e-5)
+        words = list(map(str.encode, text))
+        margins = [margin(model.words, FOR_WORDS, word) for word in words]
+        spreads = spreads_by_definition(words, insults)
+        margins += [margin(model.spreads, FOR_SPREADS, *spread) for spread in spreads]
+        assert row["score"] == pytest.approx(1 / (1 + np.exp(-3 * max(margins))), abs=1e-4)
 
 
 def test_an_insult_whose_every_form_is_seen_once_is_learned_by_its_stem(spark):
@@ -154,7 +223,7 @@ def test_nothing_is_toxic_without_toxic_examples_within_the_bounds(spark, labels
 
 
 def test_the_sample_keeps_its_bound_though_one_id_has_a_mass_of_texts(spark, monkeypatch):
-    monkeypatch.setattr(toxicity, "fit_model", lambda texts, toxic, landmarks: len(toxic))
+    monkeypatch.setattr(toxicity, "fit_model", lambda sample, landmarks: sample.count())
     corpus = spark.range(3000).selectExpr("0L AS doc_id", "concat('text ', id) AS text")
     labels = frame(spark, [(0, 1)], LABELS)
     assert train_toxicity_model(corpus, labels, max_toxic=10, max_clean=30) == 40
