@@ -185,18 +185,13 @@ def _shuffled_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inn
 def _may_be_among(holders: DataFrame) -> Column:
     """True for every ``holder`` of a table, and for few others until the bitmap is crowded."""
     size = min(holders.count() + 1, _MOST_FILTER_WORDS)
-    words = holders.groupBy(F.pmod(F.shiftright("holder", 6), size))
-    places, bits = words.agg(F.expr("bit_or(shiftleft(1L, int(holder & 63)))")).toArrow().columns
+    word = F.pmod(F.shiftright("holder", 6), size)
+    filled = holders.groupBy(word).agg(F.expr("bit_or(shiftleft(1L, int(holder & 63)))"))
+    places, bits = filled.toArrow().columns
     bitmap = np.zeros(size, np.int64)
     bitmap[np.asarray(places, np.int64)] = bits
-    sent = holders.sparkSession.sparkContext.broadcast(bitmap)
-
-    def is_set(batch: pa.Array) -> pa.Array:
-        keys = np.asarray(batch)
-        return pa.array(sent.value[(keys >> 6) % size] >> (keys & 63) & 1 == 1)
-
-    # Declared so to keep the optimizer from copying the test to the other side of a join.
-    return F.arrow_udf(is_set, "boolean").asNondeterministic()("holder")
+    sent = holders.sparkSession.createDataFrame(pa.table({"bitmap": [bitmap]})).scalar()
+    return F.bit_get(F.get(sent, word.cast("int")), F.expr("int(holder & 63)")) == 1
 
 
 def _digest(chunk: str) -> bytes:
