@@ -2,6 +2,9 @@
 
 The corpus folder holds ``documents``, the ``labels`` that the toxicity model learns from, and the
 ``benchmark`` that must not leak. Every stage but the last returns the columns of ``documents``.
+
+All stages read whole texts of any length, take nulls in any column, return an empty table for an
+empty one, and pass on further columns untouched, whatever their names, unless they say otherwise.
 """
 
 from __future__ import annotations
@@ -22,32 +25,48 @@ from tantiem.llm.toxicity import drop_toxic, train_toxicity_model
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out the documents that a model of the corpus's labels rejects."""
+    """Leave out the documents that a model of the corpus's labels rejects.
+
+    A null or empty text stays. Repeated rows share one fate, and a score of exactly 0.5 goes.
+    """
     labelled = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
     return drop_toxic(docs, train_toxicity_model(*labelled))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of every group that shares 80 percent of its five-word shingles."""
+    """Keep the first of every group that shares 80 percent of its five-word shingles.
+
+    The first is the one with the smallest id. A null or empty text is a copy of nothing, and stays.
+    So does every row without an id, and of rows that repeat an id one does.
+    """
     return drop_near_duplicates(docs, Likeness(shingle_words=5, percent=80))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out the documents that hold half of a benchmark item or more."""
+    """Leave out the documents that hold half of a benchmark item or more.
+
+    Exactly half is enough. A null or empty text stays, and repeated rows share one fate.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_people(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind, and bring ``n_chars`` up to date."""
+    """Replace personal data by its kind, and bring ``n_chars`` up to date.
+
+    Every row stays, also a repeated one. A null text stays null, and has a null ``n_chars``.
+    """
     masked = mask_personal_data(docs, train_tagger(example_table(spark)))
     return masked.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add every document's token ``ids``, their number, and the ``decoded`` text they spell."""
+    """Add every document's token ``ids``, the ``decoded`` text they spell, and ``n_tokens``.
+
+    These replace any columns of their names. Every row stays, and a null or empty text has no ids.
+    """
     tokenizer = load_tokenizer(tokenizer_file(WORD_VOCABULARY))
-    encoded = encode_documents(docs, tokenizer, round_trip=True)
-    return encoded.drop("n_chunks", "n_reused").withColumn("n_tokens", F.size("ids").cast("long"))
+    encoded = encode_documents(docs, tokenizer, round_trip=True, count_chunks=False)
+    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 STAGES = [

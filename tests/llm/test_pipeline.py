@@ -9,7 +9,8 @@ import corpus_pipeline
 from tantiem.llm.bpe import load_tokenizer
 from tantiem.llm.queries import WORD_VOCABULARY
 from tantiem.llm.tables import tokenizer_file
-from tests.llm.support import in_order, prose
+from tests.llm.support import in_order, prose, with_clashes
+from tests.support import frame, rows_of
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars", "score"]
 
@@ -51,6 +52,18 @@ def test_every_stage_takes_effect_and_clean_documents_come_through(spark, tmp_pa
         assert row["n_chars"] == (None if row["text"] is None else len(row["text"]))
 
 
+def test_each_stage_takes_odd_rows_and_keeps_the_callers_columns(spark, tmp_path):
+    chance, folder = random.Random(16), write_corpus(tmp_path, [""], [], ["never quoted at all"])
+    long, other = " ".join(prose(chance, 100_000)), " ".join(prose(chance, 20))
+    rows = [(None, other), (1, long), (2, None), (3, ""), (4, "twice"), (4, "twice")]
+    names = "n_chunks n_reused row holder lent leaks spans score kept component_id"
+    docs = with_clashes(frame(spark, rows, "doc_id long, text string"), names)
+    for name, stage in corpus_pipeline.STAGES:
+        kept = rows_of(stage(spark, docs, folder), "doc_id", "text", *names.split())
+        expected = rows[:-1] if name == "near_duplicates" else rows
+        assert kept == [row + ("mine",) * len(names.split()) for row in expected], name
+
+
 def test_an_empty_corpus_gives_an_empty_result(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(tmp_path, [], [], []))
     assert result.isEmpty() and result.columns[: len(COLUMNS)] == COLUMNS
