@@ -14,7 +14,6 @@ from __future__ import annotations
 import io
 from collections.abc import Iterator
 from dataclasses import dataclass, fields
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa

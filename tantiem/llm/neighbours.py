@@ -2,8 +2,8 @@
 
 Rows are dealt to shards of bounded size by a hash of their id, so a popular vector burdens all
 shards alike, and within a shard it is a single node. The index is an ordinary table with one row
-per node, which can be stored and searched again. In a search each shard is shuffled and loaded once,
-all queries stream past it in blocks, and the shards' answers are merged by their exact distances.
+per node, which can be stored and searched again. In a search each shard is shuffled and loaded
+once, all queries stream past it in blocks, and the answers are merged by their exact distances.
 """
 
 from __future__ import annotations
