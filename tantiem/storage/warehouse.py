@@ -162,9 +162,15 @@ class StoredTable:
 
     def paths_of(self, values: Iterable[int | str]) -> list[str]:
         """What holds the rows with some values of the first partition column."""
-        manifest = self._published()
-        wanted = {f"{manifest.partition_by[0]}={value}" for value in values}
-        return [path for path in manifest.folders if _partition_of(path) in wanted]
+        paths = self.paths_by_partition()
+        return [path for value in values for path in paths.get(str(value), ())]
+
+    def paths_by_partition(self) -> dict[str, list[str]]:
+        """What holds the rows with each value of the first partition column, in one version."""
+        paths = defaultdict(list)
+        for path in self._published().folders:
+            paths[_partition_of(path).partition("=")[2]].append(path)
+        return paths
 
     def subfolders(self, value: int | str) -> dict[str, str]:
         """One partition's folders of the next level, by their value. Each must occur only once."""

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+from math import inf
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,10 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tantiem.marts.facts import PAYMENT_KEY, build_payment_fact, payment_lookups
 from tantiem.marts.staging import PROCESS_KEY, Staging
 from tantiem.operators.joins import join_skewed
-from tantiem.operators.pruning import join_semi, key_ranges
+from tantiem.operators.pruning import in_ranges, join_semi, key_ranges
 from tantiem.plans.facts import PAYMENT_FACT, PAYMENT_FOLDERS, arrange_payment_fact, save_fact
 from tantiem.sources import tidy
-from tantiem.storage import MissingTableError, Warehouse
+from tantiem.storage import Warehouse
 from tantiem.storage.layout import in_cells
 from tantiem.storage.sizes import rows_per_task
 from tantiem.streaming.runtime import CATCH_UP, StreamOptions, batch_mark, is_stored, start
@@ -22,8 +25,8 @@ UNPLACED_PAYMENTS = "unplaced_payments"
 
 LEAST_RANGES = 32
 
-# A folder of the stored usages holds the processes whose keys differ only in their last bits.
-_RANGE, _BITS_MARK = "process_range", "bits within a range"
+# A folder of the stored usages holds the processes from its own key up to that of the next.
+_RANGE = "from_process"
 _FILE_ORDER = ["processkey", "reportkey"]
 
 
@@ -38,9 +41,9 @@ def store_payment_usages(
     lookups = payment_lookups(staged)
     tasks = staged.read("stg_report_works").count() // rows_per_task(warehouse.spark)
     bits = _range_bits(lookups.terms, max(tasks, least_ranges))
-    usages = lookups.combined().withColumn(_RANGE, F.shiftright("processkey", bits))
-    arranged = in_cells(usages, [_RANGE], then_by=_FILE_ORDER)
-    warehouse.table(PAYMENT_USAGES).replace(arranged, [_RANGE], {_BITS_MARK: bits})
+    first_key = F.shiftleft(F.shiftright("processkey", bits), bits)
+    arranged = in_cells(lookups.combined().withColumn(_RANGE, first_key), [_RANGE], _FILE_ORDER)
+    warehouse.table(PAYMENT_USAGES).replace(arranged, [_RANGE])
 
 
 def usages_for(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -48,14 +51,16 @@ def usages_for(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     Only the folders of those processes are listed. Within them, the lines' keys go to the scan.
     """
-    table = warehouse.table(PAYMENT_USAGES)
-    if not table.exists():
-        raise MissingTableError(f"{table.path} has not been stored")
-    ranges = lines.select(F.shiftright("processkey", table.progress()[_BITS_MARK]).alias(_RANGE))
-    wanted = key_ranges(ranges, _RANGE)
-    stored = (int(name.partition("=")[2]) for name in table.folder_counts())
-    near = [each for each in stored if any(first <= each <= last for first, last in wanted)]
-    return join_semi(table.read_partitions(near), lines, [*PROCESS_KEY, "reportkey"], _FILE_ORDER)
+    table, wanted = warehouse.table(PAYMENT_USAGES), key_ranges(lines, "processkey")
+    folders = {int(key): paths for key, paths in table.paths_by_partition().items()}
+    near = [
+        path
+        for own, following in pairwise([*sorted(folders), inf])
+        if any(first < following and own <= last for first, last in wanted)
+        for path in folders[own]
+    ]
+    usages = table.read_paths(near).where(in_ranges("processkey", wanted))
+    return join_semi(usages, lines, [*PROCESS_KEY, "reportkey"], ordered_by=["reportkey"])
 
 
 def extend_payment_fact(
