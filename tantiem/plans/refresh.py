@@ -68,15 +68,14 @@ def refresh_facts(
 
 
 class _Refresh:
-    """The ``actions`` that one fact needs, by year. Working them out publishes nothing."""
+    """The ``actions`` that one fact needs, by year. Working them out changes no table."""
 
     def __init__(self, fact: Fact, sources: Sources, warehouse: Warehouse, compare_all: bool):
         self._fact, self._sources, self._warehouse = fact, sources, warehouse
         self._table = warehouse.table(fact.table)
         self._inputs = warehouse.table(f"{fact.table}_inputs")
-        self._draft = self._inputs.draft(input_digests(fact, sources))
+        self._digests = digests = materialize(input_digests(fact, sources), "input-digests")
 
-        digests = self._inputs.read(self._draft)
         self.actions = dict.fromkeys(years_in(digests), LOADED)
         loaded, marks = self._table.folder_counts(), {} if compare_all else self._inputs.progress()
         stored = [year for year in self.actions if f"load_year={year}" in loaded]
@@ -99,7 +98,7 @@ class _Refresh:
             self._table.update_views()
         marks = {str(year): self._signature(year) for year in self.actions}
         if self._touched or marks != self._inputs.progress():
-            self._inputs.publish(self._draft, marks)
+            self._inputs.replace(self._digests, progress=marks)
 
     def _stale(
         self, years: list[int], among: Callable[[DataFrame], DataFrame] | None = None
