@@ -33,7 +33,8 @@ def is_small(rows: DataFrame) -> bool:
     A job that prepares the join of such rows costs more than it can save. Rows that come from no
     files are of unknown size, and so not small.
     """
-    spark, files = rows.sparkSession, rows.inputFiles()
+    # The names stay in the JVM, as a large table has a mass of them and the first few decide.
+    spark, files = rows.sparkSession, rows._jdf.inputFiles()
     limit = byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
     so_far = accumulate(file_size(spark, file) for file in files)
     return bool(files) and all(size <= limit for size in so_far)
