@@ -69,6 +69,8 @@ def _forecast(halves: DataFrame, year: int) -> DataFrame:
             stack(hints).withColumn("weight", F.lit(_HINT_WEIGHT)),
         ]
     ).withColumn("label", F.log1p("actual"))
+    # A fit reads its rows several times.
+    known = materialize(known.select("features", "label", "weight"), "known-years")
     model = LinearRegression(regParam=_REGULARISATION, weightCol="weight").fit(known)
     bounded = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_LARGEST_LOG_TOTAL))
     forecast = F.round(F.expm1(bounded), 4)
