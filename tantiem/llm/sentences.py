@@ -11,6 +11,8 @@ import pyarrow as pa
 from tantiem.llm.arrays import as_binaries, bounds_of, owners, ranges, reduce_each, runs
 from tantiem.llm.texts import FOLDS, SHAPES, code_points, is_alphanumeric, sentence_ends
 
+# So much text is read at once. It takes about a hundred times that on the way.
+TEXT_BYTES = 2**18
 # An insult is followed while no more letters were passed over than matched, give or take these.
 SPARE_LETTERS = 3
 # Words that can be expected to meet this often, as "worth less" does, are nobody's disguise.

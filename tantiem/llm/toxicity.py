@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tantiem.llm.arrays import reduce_each
 from tantiem.llm.batches import Columns, annotate, checkpoint, text_of
-from tantiem.llm.sentences import Sentences
+from tantiem.llm.sentences import TEXT_BYTES, Sentences
 from tantiem.llm.string_kernel import windows_of
 from tantiem.llm.toxicity_training import Machine, ToxicityModel, fit_model
 from tantiem.operators.shape import stack
@@ -28,7 +28,7 @@ LANDMARKS = 256
 # A window on the margin scores 0.05 or 0.95.
 _STEEPNESS = 3
 _MOST_TRAINING_TASKS = 24
-_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 400_000, 64
+_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 250_000, 64
 
 
 def train_toxicity_model(
@@ -77,7 +77,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
         counts = reduce_each(np.add, (margins >= 0).astype(int), bounds)
         return (1 + np.tanh(_STEEPNESS / 2 * worst)) / 2, counts
 
-    return annotate(documents, [text_of()], score, "score double, toxic_sentences long")
+    fields = "score double, toxic_sentences long"
+    return annotate(documents, [text_of()], score, fields, TEXT_BYTES)
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:

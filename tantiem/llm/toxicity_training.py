@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tantiem.llm.batches import Columns, annotate, checkpoint, map_pieces
 from tantiem.llm.sentence_labels import PHRASE_LETTERS, toxic_windows
-from tantiem.llm.sentences import Sentences, SpreadFinder
+from tantiem.llm.sentences import TEXT_BYTES, Sentences, SpreadFinder
 from tantiem.llm.string_kernel import ANY_GAP, Landmarks, windows_of
 from tantiem.session import run_together
 
@@ -191,7 +191,7 @@ def _count_windows(texts: DataFrame, read: Callable[[Sentences], pa.RecordBatch]
             counted = windows.group_by(["letters", "topic"], False).aggregate([([], "count_all")])
             yield [column.combine_chunks() for column in counted.columns]
 
-    parts = map_pieces(texts, count, "letters binary, topic long, count long")
+    parts = map_pieces(texts, count, "letters binary, topic long, count long", TEXT_BYTES)
     counts = parts.groupBy("letters", "topic").agg(F.sum("count").alias("count"))
     return checkpoint(counts, "clean-windows")
 
