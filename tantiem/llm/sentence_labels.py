@@ -15,12 +15,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tantiem.llm.arrays import changes, hash_spans, mix, owners, reduce_each, rolling_hashes
 from tantiem.llm.batches import Columns, annotate, map_pieces
-from tantiem.llm.sentences import Sentences, Stretches
+from tantiem.llm.sentences import TEXT_BYTES, Sentences, Stretches
 
 # A phrase has any number of words, within so many letters. A longer one is known by its parts.
 PHRASE_LETTERS = 24
@@ -101,7 +101,7 @@ def _counts(texts: DataFrame, read: _Reader) -> DataFrame:
                 counts = np.bincount(numbers), np.bincount(numbers[toxic[own]], minlength=len(keys))
                 yield np.full(len(keys), kind), keys, *counts
 
-    parts = map_pieces(texts, count, "kind int, key long, seen long, in_toxic long")
+    parts = map_pieces(texts, count, "kind int, key long, seen long, in_toxic long", TEXT_BYTES)
     return parts.groupBy("kind", "key").sum("seen", "in_toxic").toDF(*parts.columns)
 
 
@@ -133,7 +133,7 @@ def _without_any(texts: DataFrame, odds: Mapping[int, float]) -> list[int]:
         [words] = _words(sentences := Sentences(batch))
         return [reduce_each(np.logical_or, _evidence(words.keys, odds) > 0, sentences.text_bounds)]
 
-    judged = annotate(texts, ["text"], explain, "explained boolean")
+    judged = annotate(texts, ["text"], explain, "explained boolean", TEXT_BYTES)
     return [row.turn for row in judged.where("NOT explained").select("turn").collect()]
 
 
@@ -150,7 +150,7 @@ def _strongest(texts: DataFrame, read: _Reader, odds: Mapping[int, float]) -> Da
             chosen = Stretches(firsts[best], ends[best])
             yield sentences.closed_up(chosen), chosen.ends - chosen.firsts == 1
 
-    return map_pieces(texts, choose, "letters binary, is_word boolean")
+    return map_pieces(texts, choose, "letters binary, is_word boolean", TEXT_BYTES)
 
 
 def _copies(texts: DataFrame) -> list[int]:
@@ -163,7 +163,8 @@ def _copies(texts: DataFrame) -> list[int]:
             hashes, within = rolling_hashes(words.keys.view(np.uint64), 3), turns[2:] == turns[:-2]
             yield turns[2:][within], hashes[within].view(np.int64)
 
-    first = F.min("turn").over(Window.partitionBy("triple"))
-    seen = map_pieces(texts, triples, "turn long, triple long").withColumn("first", first)
-    copies = seen.groupBy("turn").agg(F.expr("2 * count_if(first < turn) > count(*) AS is_copy"))
-    return [row.turn for row in copies.where("is_copy").collect()]
+    held = map_pieces(texts, triples, "turn long, triple long", TEXT_BYTES).distinct()
+    firsts = held.groupBy("triple").agg(F.min("turn").alias("turn"))
+    votes = held.selectExpr("turn", "1 AS vote").union(firsts.selectExpr("turn", "-2"))
+    copies = votes.groupBy("turn").agg(F.sum("vote").alias("votes")).where("votes > 0")
+    return [row.turn for row in copies.collect()]
