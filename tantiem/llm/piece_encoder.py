@@ -43,7 +43,7 @@ BYTE_SPELLING = "".join(
     chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256)
 )
 
-_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 600_000, 64
+_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 300_000, 64
 
 
 class PieceEncoder(dict):
