@@ -8,6 +8,7 @@ the pieces of each length, and :mod:`best_fit` says from the counts alone where
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,6 @@ from tantiem.operators.joins import join_skewed
 WINDOW = 4096
 # A column ``ids`` holds its ids end to end in this form, which a data loader can map into memory.
 ID_TYPE = np.dtype("<u4")
-# The pieces of one length are numbered in lots of about this many, each by a task of its own.
-PIECES_PER_LOT = 50_000
 
 _PIECE_FIELDS = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
@@ -65,10 +64,7 @@ def cut_documents(
 
 
 def place_pieces(
-    pieces: DataFrame,
-    window: int = WINDOW,
-    identity: Sequence[str] = ("doc_id", "start"),
-    pieces_per_lot: int = PIECES_PER_LOT,
+    pieces: DataFrame, window: int = WINDOW, identity: Sequence[str] = ("doc_id", "start")
 ) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there. Both are gapless from 0.
 
@@ -84,7 +80,8 @@ def place_pieces(
     rows = checkpoint(rows, "pieces")
     counts = dict(rows.where("length > 0").groupBy("length").count().collect())
     plan = _bounded_table(rows, Placement._fields, list(best_fit_decreasing(counts, window)))
-    lots = [(length, -(-count // pieces_per_lot)) for length, count in counts.items()]
+    # Neither a lot's pieces nor a length's lots then grow faster than the root of the corpus.
+    lots = [(length, isqrt(count) // 2 + 1) for length, count in counts.items()]
     ranked = _ranked(rows.join(_bounded_table(rows, ("length", "lots"), lots), "length"))
     placed = (
         ranked.join(plan, "length")

@@ -82,7 +82,7 @@ def test_a_length_that_most_pieces_share_is_numbered_in_lots(spark):
     lengths = [7 if key % 2 else chance.randint(1, 64) for key in range(1500)]
     rows = [(key // 3, 0, length) for key, length in enumerate(lengths)]
     pieces = frame(spark, rows, "doc_id long, start long, length long")
-    placed = [place_pieces(pieces.repartition(n), 64, pieces_per_lot=40) for n in (1, 5)]
+    placed = [place_pieces(pieces.repartition(n), 64) for n in (1, 5)]
     assert rows_of(placed[0]) == rows_of(placed[1])
     assert rows_of(placed[0], "doc_id", "start", "length") == sorted(rows)
     places = rows_of(placed[0], "sequence_id", "offset", "length")
