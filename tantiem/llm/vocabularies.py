@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from itertools import chain, compress
@@ -12,10 +13,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from tantiem.llm.arrays import as_binaries, bounds_of, reduce_each
-from tantiem.llm.piece_encoder import BYTE_SPELLING
+from tantiem.llm.piece_encoder import BYTE_SPELLING, PLAIN_CHARACTERS
 from tantiem.llm.texts import utf8_bytes
 
 # How SentencePiece writes a space.
@@ -24,6 +26,10 @@ _SPACE_MARK = "▁"
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _BEGINS_WORD = np.array([byte > 0x20 and byte not in _WIDE_SPACE_LEADS for byte in range(256)])
 
+# The pattern by which byte-level tokenizers cut a text before they merge its bytes.
+_BYTE_LEVEL_CUTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_PLAIN_WORD = re.compile(f"[{PLAIN_CHARACTERS}]{{,200}}")
+
 _REMEMBERED_WORDS, _LONGEST_REMEMBERED = 400_000, 64
 
 
@@ -80,16 +86,36 @@ class ByteLevelVocabulary(Vocabulary):
         self._tokenizer = Tokenizer.from_str(json.dumps(plain))
         as_latin = {ord(letter): byte for byte, letter in enumerate(BYTE_SPELLING)}
         count = max(self._tokenizer.get_vocab().values()) + 1
-        entries = (self._tokenizer.id_to_token(number) or "" for number in range(count))
+        entries = [self._tokenizer.id_to_token(number) or "" for number in range(count)]
+        spellings = [entry.translate(as_latin).encode("latin-1", "replace") for entry in entries]
         splitter = setup["pre_tokenizer"] or {}
         by_pattern = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-        super().__init__(
-            [entry.translate(as_latin).encode("latin-1", "replace") for entry in entries],
-            keeps_words_apart=by_pattern and not added and setup["normalizer"] is None,
-        )
+        super().__init__(spellings, by_pattern and not added and setup["normalizer"] is None)
+        self._by_rank = None
+        if self.keeps_words_apart and (ids := self._ids_as_ranks(setup["model"].get("merges", []))):
+            ranks = {spellings[number]: number for number in ids}
+            self._by_rank = Encoding(
+                "ranks", pat_str=_BYTE_LEVEL_CUTS, mergeable_ranks=ranks, special_tokens={}
+            )
+
+    def _ids_as_ranks(self, merges: Sequence) -> list[int]:
+        """The ids of all bytes and merges, if merging by id gives just what the merges do.
+
+        That holds where ids rise with the merges and every token is its own encoding. It is three
+        times as fast, and serves the words whose characters all versions of Unicode class alike.
+        """
+        made = ["".join(merge).replace(" ", "") for merge in merges]
+        encoded = [self._tokenizer.model.tokenize(entry) for entry in [*BYTE_SPELLING, *made]]
+        ids = [tokens[0].id for tokens in encoded if len(tokens) == 1]
+        return ids if len(ids) == len(encoded) and (np.diff(ids[256:]) > 0).all() else []
 
     def _encode(self, texts: Sequence[str]) -> list[list[int]]:
-        return [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        return [
+            self._by_rank.encode_ordinary(text)
+            if self._by_rank and _PLAIN_WORD.fullmatch(text)
+            else self._tokenizer.encode(text, add_special_tokens=False).ids
+            for text in texts
+        ]
 
 
 class SentencePieceVocabulary(Vocabulary):

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import accumulate, product
 
@@ -14,6 +15,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tantiem.llm.alignment import align_tokens, coalesce_intervals, group_ids
+from tantiem.llm.piece_encoder import PLAIN_CHARACTERS
 from tantiem.llm.queries import ALIGNED_VOCABULARIES, token_alignments
 from tantiem.llm.tables import tokenizer_file
 from tantiem.llm.token_links import count_links, score_links
@@ -93,6 +95,13 @@ def test_words_encoded_alone_give_the_ids_of_the_whole_text(vocabularies, plain_
         assert [each.tolist() for each in np.split(ids, bounds[1:-1])] == expected
 
 
+def test_plain_characters_are_merged_by_rank_as_by_the_listed_merges(vocabularies, plain_groups):
+    signs = re.findall(f"[{PLAIN_CHARACTERS}]", "".join(map(chr, range(2**16))))
+    texts = [sign.join(["", "a", "", "", "1", "b.", " '", "s E", ""]) for sign in signs]
+    [(ids, _)] = encode_with_each(pa.array(texts), vocabularies[:1])
+    assert ids.tolist() == [n for text in texts for a_ids, _ in plain_groups(text) for n in a_ids]
+
+
 @pytest.mark.parametrize("common_pairs", [0, 60, 10**6])
 def test_odd_and_repeated_rows_score_alike_whatever_is_broadcast(
     spark, vocabularies, plain_groups, common_pairs
