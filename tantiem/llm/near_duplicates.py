@@ -5,10 +5,12 @@ Groups need only enough links to connect them, so no step lists the pairs of a b
 1. Documents with equal shingle sets become one node.
 2. Every bucket's smallest node is its pivot. A node is tried against two of its pivots at most,
    which connects a mass of near copies at a cost in proportion to its size.
-3. A bucket that still holds several components is cut into tiles of bounded size, in which the
-   nodes outside its largest component meet all the others. So no candidate goes untried.
+3. Where that leaves a crowd unconnected, as pages of one template are, :mod:`rare_shingles` rules
+   out most of its pairs exactly, and the few others are tried once, whatever bands they share.
+4. A bucket that still has open pairs is cut into tiles of bounded size, in which the nodes in
+   question meet all the others. So no candidate goes untried.
 
-In both steps the sketches choose the pairs, and every link is confirmed on the full sets.
+In all steps the sketches verify the pairs, and every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -32,13 +34,16 @@ from tantiem.llm.odd_sketches import (
     shingle_sets,
     sketch_distances,
 )
+from tantiem.llm.rare_shingles import sift_crowd
 from tantiem.operators.graphs import connected_components
 from tantiem.operators.joins import join_skewed
-from tantiem.operators.shape import project
+from tantiem.operators.shape import project, stack
 
 # One side of a tile holds about this many shingles, and a node counts as some more than it has.
 TILE_SHINGLES = 500_000
 _NODE_SHINGLES = 500
+# A bucket with more nodes than this outside its largest component is sifted before it is tiled.
+CROWD_STRAYS = 64
 
 _PROFILE = "n_shingles long, high long, low long, bands array<long>, sketch array<long>"
 
@@ -70,8 +75,7 @@ def group_near_duplicates(
     labels = _merge(
         members.withColumn("label", members.node), _pivot_links(buckets, sets, likeness)
     )
-    tiles = _tiles(join_skewed(buckets, labels, "node"), tile_shingles)
-    labels = _merge(labels, _tile_links(tiles, sets, likeness))
+    labels = _merge(labels, _remaining_links(buckets, labels, sets, likeness, tile_shingles))
 
     smallest = labels.groupBy("label").agg(F.min("node").alias("smallest"))
     named = nodes.join(join_skewed(labels, smallest, "label"), "node", "left")
@@ -134,21 +138,29 @@ def _full_sets(texts: DataFrame, buckets: DataFrame, likeness: Likeness) -> Data
 
 def _pivot_links(buckets: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
     """Confirmed links from each node to the smallest and to the closest pivot that looks alike."""
+    offers = project(buckets.where("node != pivot"), node="node", partner="pivot").distinct()
+    close = _within_bits(offers, sets, likeness.differing_bits())
+    two = F.array(F.min("partner"), F.min(F.struct("distance", "partner"))["partner"])
+    chosen = close.groupBy("node").agg(F.explode(F.array_distinct(two)).alias("partner"))
+    return project(_confirmed(chosen, sets, likeness), one="node", other="partner")
 
-    def with_both(pairs: DataFrame, column: str) -> DataFrame:
-        pairs = join_skewed(pairs, project(sets, node="node", own=column), "node")
-        return join_skewed(pairs, project(sets, pivot="node", theirs=column), "pivot")
 
-    offers = buckets.where("node != pivot").select("node", "pivot").distinct()
+def _within_bits(pairs: DataFrame, sets: DataFrame, bits: int) -> DataFrame:
     distance = sum(F.expr(f"bit_count(own[{i}] ^ theirs[{i}])") for i in range(SKETCH_WORDS))
-    close = with_both(offers, "sketch").where(distance <= likeness.differing_bits())
-    two = F.array(F.min("pivot"), F.min(F.struct(distance, "pivot"))["pivot"])
-    chosen = close.groupBy("node").agg(F.explode(F.array_distinct(two)).alias("pivot"))
+    measured = _with_both(pairs, sets, "sketch").select(*pairs.columns, distance.alias("distance"))
+    return measured.where(measured.distance <= bits)
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
     sizes = (
         F.size(of).cast("long") for of in (F.array_intersect("own", "theirs"), "own", "theirs")
     )
-    confirmed = with_both(chosen, "shingles").where(likeness.holds(*sizes))
-    return project(confirmed, one="node", other="pivot")
+    return _with_both(pairs, sets, "shingles").where(likeness.holds(*sizes))
+
+
+def _with_both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    pairs = join_skewed(pairs, project(sets, node="node", own=column), "node")
+    return join_skewed(pairs, project(sets, partner="node", theirs=column), "partner")
 
 
 def _merge(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -157,16 +169,43 @@ def _merge(labels: DataFrame, links: DataFrame) -> DataFrame:
     return checkpoint(merged.withColumn("label", F.coalesce("new", "label")).drop("new"), "labels")
 
 
+def _remaining_links(
+    buckets: DataFrame, labels: DataFrame, sets: DataFrame, likeness: Likeness, tile_shingles: int
+) -> DataFrame:
+    """Confirmed links between labels. Two nodes that sifting has ``cleared`` need no tile."""
+    members = join_skewed(buckets, labels, "node")
+    sizes = members.groupBy("bucket", "label").count().groupBy("bucket")
+    strays = sizes.agg((F.sum("count") - F.max("count")).alias("strays"))
+    crowded = checkpoint(strays.where(strays.strays > CROWD_STRAYS), "crowded")
+    links, marked = [], labels.withColumn("cleared", F.lit(False))
+    if not crowded.isEmpty():
+        crowd = join_skewed(members, crowded, "bucket", "semi").select("node", "label").distinct()
+        crowd = checkpoint(crowd, "crowd")
+        pairs, plain = sift_crowd(join_skewed(sets, crowd, "node"), likeness)
+        close = checkpoint(_within_bits(pairs, sets, likeness.differing_bits(DOUBT)), "close")
+        links.append(_confirmed(close, sets, likeness).select("one", "other"))
+        cleared = project(crowd.join(plain, "node", "anti"), node="node", cleared="true")
+        marked = checkpoint(labels.join(cleared, "node", "left").fillna(False), "cleared")
+    tiles = _tiles(join_skewed(buckets, marked, "node"), tile_shingles)
+    return stack([*links, _tile_links(tiles, sets, likeness)])
+
+
 def _tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
-    """Deal out each unsettled bucket as a grid: its strays down the side, all its nodes across.
+    """Deal out each unsettled bucket as a grid: its probes down the side, all its nodes across.
 
-    A stray is a node outside the bucket's largest component. It enters a ``tile`` as a ``probe``.
+    An open pair has a stray, which is a node outside the bucket's largest component, and also a
+    node that is not ``cleared``. Whichever of the two kinds is less enters a ``tile`` as ``probe``.
     """
-    weight = F.sum(F.col("n_shingles") + _NODE_SHINGLES).alias("weight")
-    grids = members.groupBy("bucket", "label").agg(weight).groupBy("bucket")
-    grids = grids.agg(
+    weight = F.col("n_shingles") + _NODE_SHINGLES
+    components = members.groupBy("bucket", "label").agg(
+        F.sum(weight).alias("weight"),
+        F.sum(F.when(F.col("cleared"), 0).otherwise(weight)).alias("uncleared"),
+    )
+    strays, uncleared = F.sum("weight") - F.max("weight"), F.sum("uncleared")
+    grids = components.groupBy("bucket").agg(
         F.max(F.struct("weight", "label"))["label"].alias("largest"),
-        F.ceil((F.sum("weight") - F.max("weight")) / tile_shingles).alias("down"),
+        (strays <= uncleared).alias("by_strays"),
+        F.ceil(F.least(strays, uncleared) / tile_shingles).alias("down"),
         F.ceil(F.sum("weight") / tile_shingles).alias("across"),
     )
 
@@ -182,7 +221,8 @@ def _tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
 
     as_target = F.transform(every("down"), lambda row: place(row, own("across"), False))
     as_probe = F.transform(every("across"), lambda column: place(own("down"), column, True))
-    places = F.when(F.expr("label = largest"), as_target).otherwise(F.concat(as_target, as_probe))
+    is_probe = F.expr("if(by_strays, label != largest, NOT cleared)")
+    places = F.when(is_probe, F.concat(as_target, as_probe)).otherwise(as_target)
     unsettled = join_skewed(members, grids.where("down > 0"), "bucket")
     return unsettled.select("node", "label", F.inline(places))
 

@@ -1,10 +1,12 @@
 """Near-duplicate groups against a comparison of all pairs."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tantiem.llm import near_duplicates, queries
 from tantiem.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
@@ -16,6 +18,7 @@ from tantiem.llm.odd_sketches import (
     odd_sketches,
     shingle_sets,
 )
+from tantiem.llm.rare_shingles import sift_crowd
 from tests.llm.support import (
     ODD_TEXTS,
     defined_by_sql,
@@ -40,6 +43,11 @@ def edited(chance: random.Random, words: list[str], edits: int) -> str:
     )
 
 
+def filled_in(page: int, own_words: int) -> str:
+    """A template of 160 shingles, followed by words that only this page has."""
+    return f"{numbered(0, 162)} {numbered(1000 * (page + 1), 1000 * (page + 1) + own_words)}"
+
+
 def test_sample_corpus_equals_the_sql_definition(spark, small_sources):
     expected = defined_by_sql(
         "near_duplicate_groups", documents=sample_table(small_sources, "documents")
@@ -78,6 +86,62 @@ def test_a_mass_of_near_copies_is_settled_by_pivots_without_any_tile(spark, monk
     assert tiles[0].isEmpty()
 
 
+@pytest.mark.parametrize("pages", [1000, 2000])
+def test_pages_of_a_template_just_short_of_the_threshold_take_linear_work(spark, monkeypatch, pages):
+    compared, make_tiles, verify = [], near_duplicates._tiles, near_duplicates._within_bits
+
+    def watch_tiles(*arguments):
+        tiles = make_tiles(*arguments)
+        cells = F.expr("count_if(probe) * count_if(NOT probe) AS cells")
+        compared.extend(row.cells for row in tiles.groupBy("tile").agg(cells).collect())
+        return tiles
+
+    def watch_pairs(pairs, *arguments):
+        compared.append(pairs.count())
+        return verify(pairs, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_tiles", watch_tiles)
+    monkeypatch.setattr(near_duplicates, "_within_bits", watch_pairs)
+    texts = [filled_in(page, 20) for page in range(pages)] + [filled_in(500, 19)]
+    groups = group_near_duplicates(documents(spark, texts), STRICT)
+    assert rows_of(groups.where("NOT kept"), "doc_id", "component_id") == [(pages, 500)]
+    assert sum(compared) < 10 * pages
+
+
+def test_a_template_with_plain_pages_and_shared_fillings_loses_no_link(spark):
+    chance = random.Random(3)
+
+    def page(number: int) -> str:
+        shared = filled_in(chance.randrange(150), chance.randint(2, 12))
+        return f"{shared} {numbered(10**6 + 100 * number, 10**6 + 100 * number + 15)}"
+
+    plain = [filled_in(200 + number, 9) for number in range(3)]
+    corpus = documents(spark, [*map(page, range(400)), *plain])
+    expected = defined_by_sql("near_duplicate_groups", documents=corpus.toArrow())
+    assert 100 < sum(expected["kept"].to_pylist()) < 350
+    assert_same_table(group_near_duplicates(corpus, STRICT), expected)
+
+
+def test_sifting_names_every_alike_pair_or_calls_one_of_the_two_plain(spark):
+    chance, loose = random.Random(4), Likeness(percent=60)
+    sets = [
+        {*chance.sample(range(10), chance.randint(5, 9)), *range(first, first + chance.randint(1, 6))}
+        for first in chance.choices(range(100, 300), k=200)
+    ]
+    rows = [(node, node // 2, len(own), sorted(own)) for node, own in enumerate(sets)]
+    crowd = frame(spark, rows, "node long, label long, n_shingles long, shingles array<long>")
+    sifted = sift_crowd(crowd, loose, rare_holders=6)
+    pairs, plain = set(rows_of(sifted.pairs, "node", "partner")), set(rows_of(sifted.plain))
+    alike = {
+        (one, other)
+        for (one, a), (other, b) in combinations(enumerate(sets), 2)
+        if one // 2 != other // 2 and loose.holds(len(a & b), len(a), len(b))
+    }
+    wanted = {(one, other) for one, other in alike if not {(one,), (other,)} & plain}
+    assert plain and len(wanted) > 10
+    assert wanted <= pairs and len(pairs) < len(sets)
+
+
 def test_one_of_each_group_stays_with_its_columns_despite_null_and_repeated_ids(spark):
     text, other = numbered(0, 60), numbered(100, 160)
     rows = [
