@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 from tantiem.llm.arrays import bounds_of, owners, ranges
 
@@ -100,14 +101,27 @@ class ChainCrf:
         return labels
 
     def _is_open(self, scores: np.ndarray, leaders: np.ndarray) -> np.ndarray:
-        """Where some label could catch up with the leading one by the transitions on both sides."""
-        entering = (self.transitions[:, None, :] - self.transitions[:, :, None]).max(axis=0)
-        leaving = (self.transitions[None, :, :] - self.transitions[:, None, :]).max(axis=2)
-        # By leader and rival. The first and last token of a sequence gain nothing on one side.
-        gains = np.maximum(entering, 0) + np.maximum(leaving, 0)
-        np.fill_diagonal(gains, -np.inf)
-        lead = np.take_along_axis(scores, leaders[:, None], axis=1)
-        return (scores + gains.take(leaders, axis=0) >= lead).any(axis=1)
+        """Where some label could catch up with the leading one by the transitions on both sides.
+
+        The neighbours may first have any label, and then only those that this has left them.
+        """
+        behind = np.take_along_axis(scores, leaders[:, None], axis=1) - scores
+        [at_most] = sum(self._gains(np.ones((1, len(self.transitions)), bool)))
+        choices, chosen = _distinct_rows(at_most.take(leaders, axis=0) >= behind)
+        entering, leaving = self._gains(choices)
+        gains = entering[np.roll(chosen, 1), leaders] + leaving[np.roll(chosen, -1), leaders]
+        return np.count_nonzero(gains >= behind, axis=1) > 1
+
+    def _gains(self, choices: np.ndarray) -> Iterator[np.ndarray]:
+        """For each side: by the neighbour's choice of labels, how much a rival gains on a leader.
+
+        No gain is below 0, which is that of a sequence's first or last token on its outer side.
+        """
+        for transitions in (self.transitions, self.transitions.T):
+            gains = np.zeros((len(choices), *transitions.shape), transitions.dtype)
+            for allowed, weights in zip(choices.T, transitions):
+                gains[allowed] = np.maximum(gains[allowed], weights - weights[:, None])
+            yield gains
 
     def _viterbi(self, scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         order, steps = _by_position(lengths)
@@ -140,6 +154,16 @@ def _by_position(lengths: np.ndarray) -> tuple[np.ndarray, list[tuple[slice, sli
     return starts[ranges(0, alive)] + owners(alive), steps
 
 
+def _distinct_rows(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different rows of a boolean matrix, and which of them each row is."""
+    packed = np.packbits(flags, axis=1)
+    row_type, buffers = pa.binary(packed.shape[1]), [None, pa.py_buffer(packed)]
+    encoded = pa.Array.from_buffers(row_type, len(flags), buffers).dictionary_encode()
+    which, example = np.asarray(encoded.indices), np.zeros(len(encoded.dictionary), int)
+    example[which] = np.arange(len(flags))
+    return flags[example], which
+
+
 def _cache_sized(tokens: int) -> Iterator[slice]:
     return (slice(start, start + 512) for start in range(0, tokens, 512))
 

@@ -1,8 +1,8 @@
 """A small labelled table to train the personal-data tagger on, for users who have none yet.
 
 Its sentences are templates filled with random values, so nothing in it is about a real person.
-Names and filler words are random syllables, which leaves the tagger only shapes and cue words to
-learn from. Append your own labelled rows to teach it further kinds or languages.
+Surnames and filler words are random syllables, which leaves the tagger only shapes, cue words and
+word classes to learn from. Append your own labelled rows to teach it further kinds or languages.
 """
 
 from __future__ import annotations
@@ -17,12 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tantiem.llm.batches import arrow_schema, as_batch
 from tantiem.llm.personal_patterns import Span
+from tantiem.llm.word_classes import DIGEST_WORDS, GIVEN_NAMES, OFFICE_WORDS, STREET_WORDS
 
 LABELLED = "text string, spans array<struct<kind: string, start: long, end: long>>"
 
 # In a form, # is a digit, % a number, ~ a word, ^ a capitalised word, & a hexadecimal string,
 # $ a string of capitals and digits, and ? any compound of words and numbers, as in a path or in
-# code. A kind in braces stands for one of its forms.
+# code. § is a given name, ¶ a word for a street, ¤ one for an office and ¬ one for a digest.
+# A kind in braces stands for one of its forms, or for the form after its colon.
 _FORMS = {
     "email": "~@~.com|~.~@~.org|~.%@~%.~.com|~_~%@~.net|~.%@~.~.~|^.^@~.de|~%@~-~.~",
     "ip": "%.%.%.%",
@@ -32,9 +34,9 @@ _FORMS = {
         "|+## ### #######|+###########"
     ),
     "id_number": "###-##-####|######-####|########-####",
-    "name": "^ ^|^ ^|^ ^|^ ^ ^|^-^ ^",
+    "name": "^ ^|^ ^|^ ^|^ ^ ^|^-^ ^|§ ^",
     "address": (
-        "% ^ Street|% ^ ^ Avenue|% ^ Road|% ^ Lane|#### ^ Drive|% rue ^|Calle ^ %|^ Straße %"
+        "% ^ ¶|% ^ ¶|% ^ ^ ¶|%A ^ ¶|%B ^ ¶|#### ^ ¶|% rue ^|Calle ^ %|^ Straße %"
     ),
     "secret": "&|$",
 }
@@ -46,6 +48,7 @@ _MENTIONS = (
     "|Monsieur {name}|Madame {name}|Señor {name}|Señora {name}|{address}|{address}"
     '|lives at {address}|Address: {address}|token = "{secret}"|password={secret}'
     "|api_key: {secret}|secret={secret}|Bearer {secret}|{secret}"
+    "|{name:§ ^}|{name:§ ^}|{name:§ ^}|^ {name:§ ^}|by {name:§ ^}|{address}|{id_number}|{phone}"
 )
 # What looks a little like personal data and is none.
 _LOOKALIKES = (
@@ -54,8 +57,11 @@ _LOOKALIKES = (
     '|#######|ISBN ###-#-###-#####-#|~ = "~"|~=%|"~ ~"|https://~.com/~/%|www.~.org|@~|~-~|~_~'
     "|~%|~.~|% + % = %|% % %|the name of ^|contact the ~|the password is ~|token ~|dear ~"
     "|~'~|^'~|~^|^^|?|?|?|?|?|?|?|?|<~>|[~]|~(~, %)|~ = ~|~ = ?|“~” – ~;|#.####|>>> ~"
+    "|contact ^ ¤|Dear ^ ¤,|signed by ^ ¤|¬ &|¬ &|¬: &|the ¬ &|^ ~ st|~ ~ ¶|~. ¶ ~|~ ~ road"
     "|the street|© 20## ^ ^|...|~!! ~!!|~*** ~***|^ ^ ^ ^ ^ ^ ^ ^ ^ ^|" + "^ " * 60
 )
+# The share of sentences with one word over and over, as in junk, which is no long name either.
+_STUTTERS = 0.06
 _COMPOUND_PARTS = list(map("".join, product(["", *".-_/'+"], "~~^%")))
 _COMMON_WORDS = "the of and to in is a for with at by from der die und de la le el que".split()
 _SYLLABLES = list(map("".join, product(["", *"bdfghjklmnprstvw"], "aeiouyéö", ["", *"dklmnrst"])))
@@ -77,15 +83,19 @@ def _example(chance: random.Random) -> tuple[str, list[Span]]:
     parts = chance.choices(_MENTIONS.split("|"), k=chance.randint(0, 2))
     parts += chance.choices(_LOOKALIKES.split("|"), k=chance.randint(0, 3))
     parts += chance.choices(["~", "~", "^", chance.choice(_COMMON_WORDS)], k=chance.randint(1, 6))
+    if chance.random() < _STUTTERS:
+        word = _fill(chance.choice(["~", "¶", chance.choice(_COMMON_WORDS)]), chance)
+        parts.append(" ".join([word.capitalize()] * chance.randint(8, 30)))
     chance.shuffle(parts)
     gaps = [" "] * 6 + [", ", ". ", " | ", "!! "]
     template = "".join(part + chance.choice(gaps) for part in parts).rstrip()
     text, spans = "", []
-    for number, piece in enumerate(re.split(r"\{(\w+)\}", template)):
-        filled = _fill(chance.choice(_FORMS[piece].split("|")) if number % 2 else piece, chance)
-        if number % 2:
-            spans.append((piece, len(text), len(text) + len(filled)))
-        text += filled
+    for before, kind, form in re.findall(r"([^{]*)(?:\{(\w+):?([^}]*)\})?", template):
+        text += _fill(before, chance)
+        if kind:
+            filled = _fill(form or chance.choice(_FORMS[kind].split("|")), chance)
+            spans.append((kind, len(text), len(text) + len(filled)))
+            text += filled
     shouted = chance.random() < 0.05 and "ß" not in text
     return text.upper() if shouted else text, spans
 
@@ -99,6 +109,10 @@ def _fill(form: str, chance: random.Random) -> str:
         "%": lambda: str(chance.randint(1, chance.choice([9, 99, 255]))),
         "~": lambda: drawn(_SYLLABLES, 1, chance.choice([2, 3, 4, 12])),
         "^": lambda: drawn(_SYLLABLES, 1, chance.choice([2, 3, 4, 9])).capitalize(),
+        "§": lambda: chance.choice(GIVEN_NAMES),
+        "¶": lambda: chance.choice(STREET_WORDS),
+        "¤": lambda: chance.choice(OFFICE_WORDS),
+        "¬": lambda: chance.choice(DIGEST_WORDS),
         "&": lambda: drawn("0123456789abcdef", 16, 48),
         "$": lambda: drawn(string.ascii_uppercase + string.digits, 18, 32),
         "?": lambda: _fill(chance.choice("~^%") + drawn(_COMPOUND_PARTS, 1, 4), chance),

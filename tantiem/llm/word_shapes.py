@@ -3,7 +3,7 @@
 A shape has one sign per run of like characters: "Aa" for "Anna" and "0.0" for "3.14". An outline
 is coarser, and still says something about a token whose shape was never seen: which sorts of
 character it holds, and about how many. The length of a series of tokens with one shape tells a
-name from a heading.
+name from a heading. The words of one of the :mod:`word_classes` count as the same word.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 
 from tantiem.llm.arrays import changes, hash_spans, owners, reduce_each
 from tantiem.llm.texts import FOLDS, SHAPES, code_points, is_alphanumeric
+from tantiem.llm.word_classes import WORD_CLASSES
 
 # Characters that keep a token together where they stand between letters or digits.
 _CONNECTORS = b".-_@+/'"
@@ -34,6 +35,15 @@ _LEAST_SEEN = 6
 _NO_TOKEN, _UNKNOWN, _FIRST_KNOWN = range(3)
 
 
+def _hashed(words: list[str]) -> pa.Array:
+    points, bounds = code_points(pa.array(words))
+    return pa.array(hash_spans(FOLDS.take(points, mode="clip"), bounds[:-1], bounds[1:] - 1))
+
+
+_CLASSED_WORDS = _hashed([word for words in WORD_CLASSES for word in words])
+_CLASS_NUMBERS = pa.array(owners([len(words) for words in WORD_CLASSES]), pa.uint64())
+
+
 class Tokens:
     """The tokens of some texts, each a connected run of letters and digits or one other sign.
 
@@ -56,8 +66,9 @@ class Tokens:
         sorts = reduce_each(np.bitwise_or, _SORTS[shapes[signs]], bounds)
         shape = hash_spans(shapes[signs], bounds[:-1], bounds[1:])
         series = np.diff(np.flatnonzero(changes(shape) | changes(self.lines)), append=len(shape))
+        words = hash_spans(FOLDS.take(points, mode="clip"), self.starts, self.ends)
         self.attributes = (
-            hash_spans(FOLDS.take(points, mode="clip"), self.starts, self.ends),
+            np.asarray(pc.coalesce(_CLASS_NUMBERS.take(pc.index_in(words, _CLASSED_WORDS)), words)),
             shape,
             256 * _SIZES.take(self.ends - self.starts, mode="clip") + sorts,
             np.repeat(np.minimum(series, _LONG_SERIES), series),
