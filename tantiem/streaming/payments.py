@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tantiem.marts.facts import PAYMENT_KEY, build_payment_fact, payment_lookups
+from tantiem.marts.facts import join_by_report, payment_lookups
 from tantiem.marts.staging import PROCESS_KEY, Staging
-from tantiem.operators.joins import join_skewed
 from tantiem.operators.pruning import in_ranges, join_semi, key_ranges
-from tantiem.plans.facts import PAYMENT_FACT, PAYMENT_FOLDERS, arrange_payment_fact, save_fact
+from tantiem.plans.facts import PAYMENT_FACT, PAYMENT_FOLDERS, arrange_joined_payments, save_fact
 from tantiem.sources import tidy
 from tantiem.storage import Warehouse
 from tantiem.storage.layout import in_cells
+from tantiem.storage.scratch import materialized
 from tantiem.storage.sizes import rows_per_task
+from tantiem.storage.warehouse import COMPRESSION
 from tantiem.streaming.runtime import CATCH_UP, StreamOptions, batch_mark, is_stored, start
 
 PAYMENT_USAGES = "payment_usages"
@@ -69,19 +70,21 @@ def extend_payment_fact(
     """Append arriving payment lines to their years of the stored fact, as the batch load would.
 
     Each batch uses what :func:`store_payment_usages` stored last. Lines that yield no fact row go,
-    as delivered, to the table ``unplaced_payments``.
+    as delivered, to the table ``unplaced_payments``. One join serves both tables.
     """
     fact, unplaced = warehouse.table(PAYMENT_FACT), warehouse.table(UNPLACED_PAYMENTS)
 
     def store(lines: DataFrame, batch_id: int) -> None:
         if is_stored(fact, batch_id):
             return
-        rows = build_payment_fact(tidy(lines, "payments"), usages_for(lines, warehouse))
-        draft = fact.draft(arrange_payment_fact(rows), PAYMENT_FOLDERS, save_fact)
-        if not is_stored(unplaced, batch_id):
-            placed = fact.read(draft).select(*PAYMENT_KEY).distinct()
-            left_over = join_skewed(lines, placed, PAYMENT_KEY, "anti").select(*lines.columns)
-            unplaced.append(left_over, progress=batch_mark(batch_id))
+        usages = usages_for(lines, warehouse)
+        joined, is_placed = join_by_report(lines, usages, "left"), F.isnotnull("ReportProcessKey")
+        with materialized(joined, "joined-payments", compression=COMPRESSION) as batch:
+            placed = tidy(batch.where(is_placed), "payments", keep=usages.columns)
+            draft = fact.draft(arrange_joined_payments(placed), PAYMENT_FOLDERS, save_fact)
+            if not is_stored(unplaced, batch_id):
+                left_over = batch.where(~is_placed).select(*lines.columns)
+                unplaced.append(left_over, progress=batch_mark(batch_id))
         fact.publish_addition(draft, batch_mark(batch_id))
 
     return start(payments.writeStream.foreachBatch(store), fact, options)

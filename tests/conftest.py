@@ -7,6 +7,7 @@ from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tantiem.session import build_session, temporary_settings
 from tantiem.storage import Warehouse
@@ -81,3 +82,23 @@ def without_broadcasts(spark):
     """Plan as if no table were small."""
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         yield
+
+
+@pytest.fixture
+def small_tasks(spark, without_broadcasts):
+    """Plan as if no table were small and a task held 64 narrow rows."""
+    with temporary_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"}):
+        yield
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> dict[str, str]:
+    """The physical plan of everything that the test writes as Parquet, by its path."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def record(writer, path, **options):
+        plans[path] = writer._df._jdf.queryExecution().executedPlan().toString()
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans

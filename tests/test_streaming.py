@@ -211,3 +211,19 @@ def test_a_stream_can_keep_running_and_leaves_the_session_as_it_was(spark, wareh
         query.stop()
     assert rows_of(streaming.holder_totals(warehouse), "line_count") == [(2,)]
     assert spark.conf.getAll == before
+
+
+def test_one_join_of_a_batch_yields_its_fact_rows_and_its_unplaced_lines(
+    spark, sources_of, warehouse, deliver, small_tasks, written_plans
+):
+    lines = [payment(typeofright="PR ", workkey=key) for key in (4, 4, 99, None)] * 10
+    folder = sources_of(**ledger(payments=lines, report_rows=[report_row()] * 2))
+    streaming.store_payment_usages(staging_from_sources(Sources(spark, folder)), warehouse)
+    written_plans.clear()
+    streaming.extend_payment_fact(deliver("payments", *lines), warehouse).awaitTermination()
+    assert sum("Join" in plan for plan in written_plans.values()) == 1
+
+    stored = rows_of(warehouse.table(PAYMENT_FACT).read())
+    assert stored == rows_of(marts.fact_payments(spark, folder)) and len(stored) == 40
+    unplaced = rows_of(streaming.unplaced_payments(warehouse), "workkey", "typeofright")
+    assert unplaced == [(None, "PR ")] * 10 + [(99, "PR ")] * 10
