@@ -230,6 +230,13 @@ def fact_payments(spark: SparkSession, source_dir: str, years: Years | None = No
     return build_payment_fact(sources.read("payments", years=years), lookups.combined())
 
 
+def payments_by_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The rows of :func:`fact_payments`, a report's side by side, for a job that stores them."""
+    sources = Sources(spark, source_dir)
+    usages = payment_lookups(staging_from_sources(sources)).combined()
+    return price_payments(with_own_shares(join_by_report(sources.read("payments"), usages)))
+
+
 def fact_reservations(
     spark: SparkSession, source_dir: str, years: Years | None = None
 ) -> DataFrame:

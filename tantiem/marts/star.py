@@ -26,8 +26,10 @@ class Star:
             return self._warehouse.table(build.__name__).read()
         return build(self.sources.spark, self.sources.folder)
 
-    def payments(self) -> DataFrame:
-        """The payment fact."""
+    def payments(self, by_report: bool = False) -> DataFrame:
+        """The payment fact. If it has to be built, ``by_report`` keeps a report's rows together."""
+        if by_report and not self._warehouse:
+            return self.read(facts.payments_by_report)
         return self._fact(facts.fact_payments, "payments")
 
     def reservations(self) -> DataFrame:

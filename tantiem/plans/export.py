@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +14,14 @@ from tantiem.operators.joins import join_skewed
 from tantiem.operators.shape import project, stack_named
 from tantiem.session import run_together
 from tantiem.storage import Warehouse, materialize
-from tantiem.storage.layout import in_cells
+from tantiem.storage.layout import deal_cells
+from tantiem.storage.sizes import is_small
+from tantiem.storage.warehouse import COMPRESSION
 
 PAYMENT_DETAIL = "payment_detail"
 
 _FOLDERS = ["feed", "DistKey"]
+_TASK = "_task"
 _COLUMNS = (
     "feed load_year DistKey DistDesc DistDate DistAreaCodeKey DistAreaDesc ProcessKey UsageKey"
     " IceWorkKey WorkTitle IceIPBaseKey IceIPNameKey IPInfoName SocietyCode SocietyName"
@@ -37,15 +41,38 @@ def export_payment_detail(
     has a folder, and can be read alone.
     """
     star = Star(spark, source_dir, warehouse_dir)
-    rows, labels = _by_feed(star.payments(), star.read(marts.fact_feed_payments)), _labels(star)
-    steps = [partial(_one_per_key, *each) for each in labels.items()]
-    for keys, named in run_together(spark, steps):
-        rows = join_skewed(rows, named, keys, "left")
+    steps = [partial(_one_per_key, *each) for each in _labels(star).items()]
+    rows, *labels = run_together(spark, [partial(_unlabelled, star), *steps])
     table = Warehouse(spark, warehouse_dir).table(PAYMENT_DETAIL)
-    table.replace(in_cells(rows.select(*_COLUMNS), _FOLDERS), _FOLDERS)
+    table.replace(_labelled(rows, labels).select(*_COLUMNS), _FOLDERS)
     return table.read()
 
 
+def _unlabelled(star: Star) -> DataFrame:
+    """The exported columns of both facts. Written out, as their keys are read more than once."""
+    rows = _by_feed(star.payments(by_report=True), star.read(marts.fact_feed_payments))
+    exported = rows.select(*(name for name in _COLUMNS if name in rows.columns))
+    return materialize(exported, "unlabelled-payments", compression=COMPRESSION)
+
+
+def _labelled(stored: DataFrame, labels: Iterable[tuple[list[str], DataFrame]]) -> DataFrame:
+    """Shuffle the rows once, to the tasks that write them, and send each task the labels it needs.
+
+    A label thus travels once per task and not once per row, and a hot key crowds no task.
+    """
+    task, tasks = deal_cells(stored, _FOLDERS)
+    dealt = stored.withColumn(_TASK, task)
+    rows = dealt.repartitionById(tasks, _TASK)
+    for keys, named in labels:
+        if is_small(named):
+            rows = rows.join(named, keys, "left")
+        else:
+            needed = join_skewed(dealt.select(*keys, _TASK).distinct(), named, keys)
+            sent = needed.repartitionById(tasks, _TASK).hint("shuffle_hash")
+            rows = rows.join(sent, [*keys, _TASK], "left")
+    return rows
+
+
 def _one_per_key(key: str, labels: DataFrame) -> tuple[list[str], DataFrame]:
     """Written out, so that Spark decides by their true size whether to broadcast them."""
     keys = [key, "feed"] if "feed" in labels.columns else [key]
@@ -53,7 +80,7 @@ def _one_per_key(key: str, labels: DataFrame) -> tuple[list[str], DataFrame]:
 
 
 def _labels(star: Star) -> dict[str, DataFrame]:
-    """The labels for each key. The large ones come first, while the rows are still narrow."""
+    """The labels for each key."""
 
     def catalogue(kind: str, **columns: str) -> DataFrame:
         return project(star.sources.read("catalogue_records", kind), **columns)
@@ -62,7 +89,7 @@ def _labels(star: Star) -> dict[str, DataFrame]:
     names, countries = star.read(marts.dim_rights_holder_name), star.read(marts.dim_country)
     return {
         "IceWorkKey": _by_feed(
-            star.read(marts.dim_work).select("IceWorkKey", "WorkTitle"),
+            star.read(marts.dim_work).select("IceWorkKey", "WorkTitle").distinct(),
             catalogue("header", IceWorkKey="workkey", WorkTitle="label"),
         ),
         "IceIPNameKey": _by_feed(

@@ -3,15 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import accumulate
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tantiem.functions.columns import ColumnOrName, column
+from tantiem.storage.sizes import rows_per_task, wide_rows_per_task
 
 # A row group is what a bloom filter lets a reader skip, so it is a quarter of the usual size.
 ROW_GROUP_BYTES = 32 * 2**20
 
+# Cells are counted by their hash, so that the driver gets at most this many numbers.
+_CELL_SLOTS = 2048
+# Rows whose places in a file differ only in so many last bits are dealt to the same task.
+_STRETCH_BITS = 8
+
 
 def in_key_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Order rows by key across files.
@@ -41,6 +49,26 @@ def in_cells(
     return (finish(gathered) if finish else gathered).sortWithinPartitions(*cell, *then_by)
 
 
+def deal_cells(stored: DataFrame, cell: Sequence[str]) -> tuple[Column, int]:
+    """The task that is to write each row of some Parquet files, and the number of those tasks.
+
+    As in :func:`in_cells`, large cells are split and small ones combined. But here a row's task is
+    known before the shuffle, so whatever else the row needs can be sent there too.
+    """
+    spark, slot = stored.sparkSession, F.pmod(F.hash(*cell), F.lit(_CELL_SLOTS))
+    counted = dict(stored.groupBy(slot).count().collect())
+    sizes = [counted.get(at, 0) for at in range(_CELL_SLOTS)]
+    total, usual = max(sum(sizes), 1), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = max(ceil(total / wide_rows_per_task(spark)), spark.sparkContext.defaultParallelism)
+    tasks = max(min(wanted, usual), ceil(total / rows_per_task(spark)))
+    start, size = (
+        F.expr(f"array({', '.join(f'{number}L' for number in numbers)})")[slot]
+        for numbers in (accumulate(sizes, initial=0), sizes)
+    )
+    stretch = F.xxhash64("_metadata.file_name", F.shiftright("_metadata.row_index", _STRETCH_BITS))
+    return ((start + F.pmod(stretch, size)) / ceil(total / tasks)).cast("int"), tasks
+
+
 def bloom_filter_options(columns: Sequence[str]) -> dict[str, object]:
     """Writer options by which a search for single values of these columns skips row groups.
 
