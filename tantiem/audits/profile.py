@@ -9,11 +9,25 @@ from pyspark.sql import functions as F
 
 from tantiem.operators.aggregates import row_count
 from tantiem.operators.shape import stack
+from tantiem.session import temporary_settings
 from tantiem.sources import SOURCE_TABLES, Sources
 from tantiem.sources.schemas import INT, TEXT, TIMESTAMP
+from tantiem.storage import materialize
+from tantiem.storage.sizes import byte_setting, rows_per_task
 
 _GROUP = {"kind": TEXT, "load_year": INT}
-_KEY = ["table_name", *_GROUP, "column_name"]
+# While values are counted, a column goes by its place in this list instead of by two names.
+_COLUMNS = [
+    (table, name, type_)
+    for table, declared in SOURCE_TABLES.items()
+    for name, type_ in declared.columns.items()
+    if name not in _GROUP
+]
+_KEY = ["place", *_GROUP]
+
+_TASK_BYTES = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+# A counted value takes about this many times as much room in memory as in a file or a shuffle.
+_SWELLING = 8
 
 
 def profile_sources(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -21,15 +35,33 @@ def profile_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Everything is exact, and values are taken as delivered. Of equally common values the least is
     shown. A column that a kind never fills is left out. Each column is read once, together with the
-    others of its type, and equal values are counted before they are shuffled.
+    others of its type, and equal values are counted before they are shuffled. The profile is worked
+    out at once, in tasks whose memory does not grow with the sources.
     """
     sources, by_type = Sources(spark, source_dir), defaultdict(list)
     for table, declared in SOURCE_TABLES.items():
         for type_ in {declared.columns[name] for name in declared.columns.keys() - _GROUP}:
             by_type[type_].append(_values(sources, table, type_))
     profiles = stack(_profile(stack(parts), type_) for type_, parts in by_type.items())
-    ever = F.max("distinct_values").over(Window.partitionBy("table_name", "kind", "column_name"))
-    return profiles.withColumn("ever", ever).where("ever > 0").drop("ever")
+    ever = F.max("distinct_values").over(Window.partitionBy("place", "kind"))
+    with temporary_settings(spark, _task_sizes(sources)):
+        filled = materialize(profiles.withColumn("ever", ever).where("ever > 0"), "profile")
+    tables, names, _ = zip(*_COLUMNS)
+    return filled.selectExpr(
+        f"array{tables}[place] AS table_name",
+        *_GROUP,
+        f"array{names}[place] AS column_name",
+        *profiles.drop(*_KEY).columns,
+    )
+
+
+def _task_sizes(sources: Sources) -> dict[str, int]:
+    """Spark sizes a task by the compressed bytes it reads. These go by the values it holds."""
+    spark = sources.spark
+    sizes = {name: max(byte_setting(spark, name) // _SWELLING, 1) for name in _TASK_BYTES}
+    rows = stack(sources.raw(table).select() for table in SOURCE_TABLES).count()
+    tasks = max(rows // rows_per_task(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return sizes | {"spark.sql.shuffle.partitions": tasks}
 
 
 def _values(sources: Sources, table: str, type_: str) -> DataFrame:
@@ -39,30 +71,42 @@ def _values(sources: Sources, table: str, type_: str) -> DataFrame:
         for name, own in _GROUP.items()
     )
     cells = ", ".join(
-        f"named_struct('column_name', '{name}', 'value', {name})"
-        for name, own in columns.items()
-        if own == type_ and name not in _GROUP
+        f"named_struct('place', {place}, 'value', {name})"
+        for place, (own_table, name, own_type) in enumerate(_COLUMNS)
+        if (own_table, own_type) == (table, type_)
     )
-    rows = sources.raw(table)
-    return rows.selectExpr(f"'{table}' AS table_name", *group, f"inline(array({cells}))")
+    return sources.raw(table).selectExpr(*group, f"inline(array({cells}))")
 
 
 def _profile(values: DataFrame, type_: str) -> DataFrame:
+    """Equally common values are summed up first, so that only one of each such tier is ranked."""
+
     def shown(value: str) -> str:
         text = f"CAST({value} AS string)"
         return f"substring_index({text}, '.', 1)" if type_ == TIMESTAMP else text
 
     blank = "trim(value) = ''" if type_ == TEXT else "false"
-    top = "(min(struct(-copies AS rank, value)) FILTER (WHERE value IS NOT NULL))"
+    per_tier = {
+        "members": "count(*)",
+        "known": "count(value)",
+        "blanks": f"count_if({blank})",
+        "least": "min(value)",
+        "greatest": "max(value)",
+    }
+    top = "(min(struct(-copies AS rank, least)) FILTER (WHERE known > 0))"
     measures = {
-        "row_count": "sum(copies)",
-        "null_count": "sum(if(value IS NULL, copies, 0))",
-        "blank_count": f"sum(if({blank}, copies, 0))",
-        "distinct_values": "count(value)",
-        "min_value": shown("min(value)"),
-        "max_value": shown("max(value)"),
-        "top_value": shown(f"{top}.value"),
+        "row_count": "sum(copies * members)",
+        "null_count": "sum(copies * (members - known))",
+        "blank_count": "sum(copies * blanks)",
+        "distinct_values": "sum(known)",
+        "min_value": shown("min(least)"),
+        "max_value": shown("max(greatest)"),
+        "top_value": shown(f"{top}.least"),
         "top_count": f"zeroifnull(-{top}.rank)",
     }
     counted = values.groupBy(*_KEY, "value").agg(row_count("copies"))
-    return counted.groupBy(*_KEY).agg(*(F.expr(how).alias(name) for name, how in measures.items()))
+    return _summed_up(_summed_up(counted, [*_KEY, "copies"], per_tier), _KEY, measures)
+
+
+def _summed_up(rows: DataFrame, keys: list[str], measures: dict[str, str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(F.expr(how).alias(name) for name, how in measures.items()))

@@ -1,5 +1,6 @@
 """Hand-worked cases for the audits, and the identities that tie them to the facts."""
 
+import re
 from datetime import datetime
 
 from pyspark.sql import functions as F
@@ -198,3 +199,17 @@ def test_a_profile_orders_values_in_their_own_type_and_shows_an_emptied_column(s
         (2017, "dateofuse", 2, 2, *nothing),
         (2017, "reportkey", 2, 0, 0, 2, "9", "10", "9", 1),
     ]
+
+
+def test_the_tasks_of_a_profile_grow_in_number_with_the_sources(
+    spark, sources_of, small_tasks, written_plans
+):
+    works = [{"workkey": key} for key in [*range(1276), 7, 9, None, None]]
+    profile = audits.profile_sources(spark, sources_of(report_works=works))
+    assert rows_of(profile) == [
+        ("report_works", None, 2017, "workkey", 1280, 2, 0, 1276, "0", "1275", "7", 2)
+    ]
+    [plan] = written_plans.values()
+    assert set(re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), ENSURE", plan)) == {"20"}
+    assert not re.search("Broadcast|Cartesian|Python|InPandas|InArrow|SinglePartition", plan)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
