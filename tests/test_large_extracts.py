@@ -76,3 +76,21 @@ def test_a_large_extract_with_another_header_is_refused(spark, tmp_path):
     write(tmp_path, 2017, [",".join(reversed(HEADER)), *[line(1, "name")] * 1000])
     with temporary_settings(spark, SMALL_TASKS), pytest.raises(Py4JJavaError, match="header"):
         read_extracts(spark, TABLE, str(tmp_path), [2017]).collect()
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_a_large_extract_of_one_line_per_record_is_not_copied(
+    spark, tmp_path, written_plans, ending
+):
+    lines = [",".join(HEADER), *(line(key, '"a, ""b""\rc"') for key in range(1000))]
+    # These lines are damaged on purpose.
+    write(tmp_path, 2017, [*lines, "", line("many", "x")], ending)
+
+    def read():
+        rows = read_extracts(spark, TABLE, str(tmp_path), [2017])
+        return rows_of(rows.withColumn("unreadable_line", F.isnotnull("unreadable_line")))
+
+    whole = read()
+    with temporary_settings(spark, SMALL_TASKS):
+        assert read() == whole and len(whole) == 1001
+    assert not written_plans
