@@ -4,6 +4,9 @@ Files are merged only within their innermost folder, so a year or a range of dat
 before. A file is rewritten only together with enough others to grow by a good part, and never once
 it has half the target size. However often compaction runs, a row is thus rewritten only a
 logarithmic number of times.
+
+One task sorts all rows of a merged fact file, and needs many times the memory that they take on
+disk. Such a file therefore also counts as full once it has as many rows as suit a task.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from tantiem.operators.shape import inline_rows
 from tantiem.plans.facts import FILE_ORDERS, save_fact
 from tantiem.sources.schemas import LONG, TEXT
 from tantiem.storage import StoredTable, Warehouse
+from tantiem.storage.sizes import rows_per_task
 from tantiem.storage.warehouse import FILE, save_plain
 
 TARGET_MEGABYTES = 128
@@ -42,8 +46,8 @@ def compact_table(
     stored = Warehouse(spark, warehouse_dir).table(table)
     stored.update_views()
     rows_before, before = stored.read().count(), stored.file_sizes()
-    after = before
-    while merges := plan_merges(after, int(target_megabytes * 2**20)):
+    after, target_bytes = before, int(target_megabytes * 2**20)
+    while merges := plan_merges(_weights(stored, after, target_bytes), target_bytes):
         _merge(stored, merges)
         after = stored.file_sizes()
 
@@ -74,6 +78,14 @@ def plan_merges(sizes: Mapping[str, int], target_bytes: int) -> list[list[str]]:
     ]
 
 
+def _weights(table: StoredTable, sizes: Mapping[str, int], target_bytes: int) -> Mapping[str, int]:
+    """How much of the target each file fills, by its bytes or by the rows that it gives to sort."""
+    if table.name not in FILE_ORDERS or not sizes:
+        return sizes
+    rows, most = table.file_rows(), rows_per_task(table.spark)
+    return {path: max(sizes[path], rows.get(path, 0) * target_bytes // most) for path in sizes}
+
+
 def _comparable(ascending: list[str], sizes: Mapping[str, int]) -> list[str]:
     smaller = accumulate(map(sizes.get, ascending), initial=0)
     worthwhile = [sizes[path] <= MOST_OUTWEIGHS * total for path, total in zip(ascending, smaller)]

@@ -183,6 +183,13 @@ class StoredTable:
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         return dict(reader.load(paths).select(_own_path(), "length").collect())
 
+    def file_rows(self) -> dict[str, int]:
+        """The number of rows of every data file that has any. No column is decoded."""
+        manifest = self._published()
+        rows = self._scan(StructType.fromJson(manifest.schema), manifest.folders)
+        counted = rows.select("_metadata.file_path").groupBy("file_path").count()
+        return dict(counted.select(_own_path("file_path"), "count").collect())
+
     def draft(
         self, rows: DataFrame, partition_by: Sequence[str] = (), save: Save = save_plain
     ) -> Manifest:
@@ -328,7 +335,7 @@ def _partition_of(path: str) -> str:
     return next((name for name in path.split("/")[1:] if "=" in name), "")
 
 
-def _own_path() -> Column:
+def _own_path(uri: str = "_metadata.file_path") -> Column:
     """The file that a row is being read from, named from its table's ``data_root`` on."""
-    encoded = F.regexp_extract("_metadata.file_path", ".*/_data/(write_id=.*)", 1)
+    encoded = F.regexp_extract(uri, ".*/_data/(write_id=.*)", 1)
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))

@@ -98,3 +98,20 @@ def test_a_small_file_leaves_a_folder_whose_large_one_stays(spark, warehouse, mo
     assert largest in data_files(table)
     assert not any(largest.startswith(path) for path in table.unused_folders())
     assert rows_of(table.read().groupBy("kind").count()) == [(kind, 50_002)]
+
+
+def test_a_merge_sorts_no_more_rows_than_suit_a_task(spark, warehouse, small_tasks):
+    table = warehouse.table(facts.PAYMENT_FACT)
+    rows = spark.range(0, 30, numPartitions=1).selectExpr(
+        "2017 AS load_year", "id AS ProcessKey", "DATE '2016-01-01' + int(id) AS DateOfUse"
+    )
+    for _ in range(4):
+        table.append(facts.arrange_payment_fact(rows), facts.PAYMENT_FOLDERS)
+    before = rows_of(table.read())
+    compact_table(spark, warehouse.root, table.name)
+    assert [pq.read_metadata(file).num_rows for file in data_files(table)] == [60, 60]
+    assert rows_of(table.read()) == before
+
+    version = table.version()
+    compact_table(spark, warehouse.root, table.name)
+    assert table.version() == version
