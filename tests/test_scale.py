@@ -6,11 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tantiem import audits, graphs, marts, matching, models, reports
+from tantiem import audits, graphs, marts, matching, models, plans, reports
 from tantiem.reports.works import best_earning_works
 from tantiem.session import run_together, temporary_settings
 from tests.ledger import ledger, payment, report_row, report_work
-from tests.support import final_plan, source_table
+from tests.support import final_plan, rows_of, source_table
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 # Jobs with a single-row aggregate, which is the only thing that may end in one task.
@@ -116,3 +116,21 @@ def test_the_join_of_the_payment_fact_splits_a_hot_usage(spark, sources_of):
         counted = marts.fact_payments(spark, folder).agg({"UsageKey": "count"})
         assert final_plan(counted).count("Join(skew=true)") == 1
     assert counted.first()[0] == len(lines)
+
+
+def test_a_load_keeps_reports_together_and_shuffles_no_derived_column(
+    spark, sources_of, small_tasks, written_plans
+):
+    usages = [{"reportkey": n % 7, "reportrowkey": n * 20} for n in range(40)]
+    folder = sources_of(
+        **ledger(
+            report_rows=[report_row(**usage) for usage in usages],
+            report_works=[report_work(**usage) for usage in usages[1:]],
+            payments=[payment(**usage) for usage in usages * 2],
+        )
+    )
+    stored = rows_of(plans.load_payment_fact(spark, folder))
+    assert stored == rows_of(marts.fact_payments(spark, folder)) and len(stored) == 78
+    [plan] = [plan for path, plan in written_plans.items() if "/fact_payments/" in path]
+    after_shuffles, _, of_lines, *_ = plan.split("Exchange")
+    assert "AS ProductionKey" in after_shuffles and "workkey" not in of_lines.splitlines()[0]
