stream_payment_fact: find a batch's usages from its list of reports

Symptom: Each batch of payment lines was read up to eight times, always with all its columns, as Spark cannot prune those of a stream's batch.
Evidence: At ten times sf0.1, 17.5 of 38.9 million rows read were the batches' 2.2 million lines; six of the eight passes only looked for their process and report keys.
Fix: List a batch's distinct reports once, and take the key ranges and the semi-join from that list. The lines are now read three times; the list is removed when the batch ends.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2463 -> 1992 s, shuffle 6.01 -> 5.07 GB, spill 0.00 -> 0.00 GB, read 10.09 -> 6.37 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 11485 -> 10020 s, shuffle 36.29 -> 36.43 GB, spill 17.65 -> 17.66 GB, read 70.56 -> 38.30 GB, longest task 62 -> 59 s, peak JVM execution memory of a task 3590 -> 3590 MB.

@@ -29,6 +29,8 @@ LEAST_RANGES = 32
 # A folder of the stored usages holds the processes from its own key up to that of the next.
 _RANGE = "from_process"
 _FILE_ORDER = ["processkey", "reportkey"]
+# All that decides which usages a line needs.
+_REPORT_KEY = [*PROCESS_KEY, "reportkey"]
 
 
 def store_payment_usages(
@@ -51,6 +53,7 @@ def usages_for(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The stored usages of just the processes and reports that some lines belong to.
 
     Only the folders of those processes are listed. Within them, the lines' keys go to the scan.
+    This takes several passes over ``lines``, for which one row per report is enough.
     """
     table, wanted = warehouse.table(PAYMENT_USAGES), key_ranges(lines, "processkey")
     folders = {int(key): paths for key, paths in table.paths_by_partition().items()}
@@ -61,7 +64,7 @@ def usages_for(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
         for path in folders[own]
     ]
     usages = table.read_paths(near).where(in_ranges("processkey", wanted))
-    return join_semi(usages, lines, [*PROCESS_KEY, "reportkey"], ordered_by=["reportkey"])
+    return join_semi(usages, lines, _REPORT_KEY, ordered_by=["reportkey"])
 
 
 def extend_payment_fact(
@@ -77,7 +80,11 @@ def extend_payment_fact(
     def store(lines: DataFrame, batch_id: int) -> None:
         if is_stored(fact, batch_id):
             return
-        usages = usages_for(lines, warehouse)
+        # Spark cannot prune a batch's columns, so every pass over it decodes whole lines.
+        with materialized(lines.select(*_REPORT_KEY).distinct(), "batch-reports") as reports:
+            place(lines, usages_for(reports, warehouse), batch_id)
+
+    def place(lines: DataFrame, usages: DataFrame, batch_id: int) -> None:
         joined, is_placed = join_by_report(lines, usages, "left"), F.isnotnull("ReportProcessKey")
         with materialized(joined, "joined-payments", compression=COMPRESSION) as batch:
             placed = tidy(batch.where(is_placed), "payments", keep=usages.columns)

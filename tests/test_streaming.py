@@ -227,3 +227,34 @@ def test_one_join_of_a_batch_yields_its_fact_rows_and_its_unplaced_lines(
     assert stored == rows_of(marts.fact_payments(spark, folder)) and len(stored) == 40
     unplaced = rows_of(streaming.unplaced_payments(warehouse), "workkey", "typeofright")
     assert unplaced == [(None, "PR ")] * 10 + [(99, "PR ")] * 10
+
+
+def test_a_batch_is_read_only_to_list_its_reports_to_size_its_join_and_to_join(
+    spark, sources_of, warehouse, deliver, small_tasks
+):
+    odd = [payment(processkey=None), payment(reportkey=None), payment(load_year=2013)]
+    lines = [payment(), *odd] * 10
+    folder = sources_of(**ledger(payments=lines))
+    streaming.store_payment_usages(staging_from_sources(Sources(spark, folder)), warehouse)
+    query = streaming.extend_payment_fact(deliver("payments", *lines), warehouse)
+    query.awaitTermination()
+    # Spark counts a batch's rows again each time that they are read.
+    assert query.lastProgress.numInputRows <= 3 * len(lines)
+
+    stored = rows_of(warehouse.table(PAYMENT_FACT).read())
+    assert stored == rows_of(marts.fact_payments(spark, folder)) and len(stored) == 10
+    unplaced = rows_of(streaming.unplaced_payments(warehouse), "processkey", "reportkey")
+    assert unplaced == [(None, 2)] * 10 + [(1, None)] * 10 + [(1, 2)] * 10
+
+
+def test_a_batch_without_lines_or_keys_adds_no_fact_row(
+    spark, sources_of, warehouse, deliver, tmp_path
+):
+    folder = sources_of(**ledger())
+    streaming.store_payment_usages(staging_from_sources(Sources(spark, folder)), warehouse)
+    arrivals, inbox = deliver("payments"), tmp_path / "inbox" / "payments"
+    for number, lines in enumerate(([], [payment(processkey=None, reportkey=None)])):
+        pq.write_table(source_table("payments", lines), inbox / f"{number}.parquet")
+        streaming.extend_payment_fact(arrivals, warehouse).awaitTermination()
+        assert warehouse.table(PAYMENT_FACT).read().isEmpty()
+        assert streaming.unplaced_payments(warehouse).count() == len(lines)
