@@ -17,7 +17,7 @@ from tantiem.operators.aggregates import collapse_max, share_of_total
 from tantiem.operators.joins import join_skewed, redirect_key
 from tantiem.operators.pruning import join_semi, near_keys
 from tantiem.operators.shape import project
-from tantiem.sources import Sources, Years
+from tantiem.sources import Sources, Years, of_years
 
 PROCESS_KEY = ["load_year", "processkey"]
 REPORT_ROW_KEY = ["processkey", "reportkey", "reportrowkey"]
@@ -134,11 +134,18 @@ def reports_paid_on(sources: Sources, name: str, report_process: DataFrame) -> D
     return join_skewed(reported, in_use.distinct(), "processkey").select("load_year", *columns)
 
 
-def staging_from_sources(sources: Sources, years: Years | None = None) -> Staging:
-    """Staging for the facts that is never stored. Its reports come once, without a load year."""
+def staging_from_sources(
+    sources: Sources, years: Years | None = None, report_process: DataFrame | None = None
+) -> Staging:
+    """Staging for the facts that is never stored. Its reports come once, without a load year.
+
+    A job that already has the rows of :func:`stg_report_process` gives them as ``report_process``.
+    """
 
     @cache
     def build(name: str) -> DataFrame:
+        if name == "stg_report_process" and report_process is not None:
+            return report_process if years is None else of_years(report_process, years)
         if name in PROCESS_TABLES:
             return PROCESS_TABLES[name](sources.spark, sources, years)
         table, columns = REPORT_TABLES[name]

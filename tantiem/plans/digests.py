@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tantiem.marts.staging import PROCESS_KEY, REPORT_TABLES, stg_report_process
 from tantiem.operators.joins import join_skewed
-from tantiem.operators.shape import stack
+from tantiem.operators.shape import stack, stack_named
 from tantiem.plans.facts import Fact
 from tantiem.sources import Sources
 
@@ -26,15 +26,26 @@ def digest(rows: DataFrame, origin: str = "") -> Column:
     return F.sum(row.cast("decimal(28,0)")).alias("digest")
 
 
-def input_digests(fact: Fact, sources: Sources) -> DataFrame:
-    """The ``digest`` of every load year and process that has lines in the fact's source."""
-    lines = sources.read(fact.source)
+def lookup_digests(sources: Sources, report_process: DataFrame) -> DataFrame:
+    """Per load year and process, the ``digest`` of each ``source`` that lines are joined to."""
     owner = F.expr("if(kind = 'analogy', selectionkey, processkey)")
     records = sources.raw("process_records").where("kind != 'feed_process'")
+    own = records.groupBy("load_year", owner.alias("processkey")).agg(digest(records, "records"))
+    named = own.withColumn("source", F.lit("process_records"))
+    return stack([named, _reports_paid_on(sources, report_process)])
+
+
+def input_digests(fact: Fact, sources: Sources, lookups: DataFrame | None = None) -> DataFrame:
+    """The ``digest`` of every load year and process that has lines in the fact's source.
+
+    Both facts can share one result of :func:`lookup_digests`, given as ``lookups``.
+    """
+    if lookups is None:
+        lookups = lookup_digests(sources, stg_report_process(sources.spark, sources))
+    lines = sources.read(fact.source)
     parts = [
         lines.groupBy(*PROCESS_KEY).agg(digest(lines, "lines"), F.lit(True).alias("has_lines")),
-        records.groupBy("load_year", owner.alias("processkey")).agg(digest(records, "records")),
-        _reports_paid_on(fact, sources),
+        lookups.where(F.col("source").isin(*fact.lookup_sources)).drop("source"),
     ]
     totals = F.sum("digest").alias("digest"), F.bool_or("has_lines").alias("has_lines")
     return stack(parts).groupBy(*PROCESS_KEY).agg(*totals).where("has_lines").drop("has_lines")
@@ -47,15 +58,13 @@ def changed_processes(earlier: DataFrame, later: DataFrame) -> DataFrame:
     return changes.where("change != 0").drop("change")
 
 
-def _reports_paid_on(fact: Fact, sources: Sources) -> DataFrame:
+def _reports_paid_on(sources: Sources, report_process: DataFrame) -> DataFrame:
     reports = {
-        table: sources.read(table).select(*columns)
-        for table, columns in REPORT_TABLES.values()
-        if table in fact.lookup_sources
+        table: sources.read(table).select(*columns) for table, columns in REPORT_TABLES.values()
     }
-    reported = stack(
-        rows.groupBy(rows.processkey.alias("ReportProcessKey")).agg(digest(rows, table))
+    digests = {
+        table: rows.groupBy(rows.processkey.alias("ReportProcessKey")).agg(digest(rows, table))
         for table, rows in reports.items()
-    )
-    paying = stg_report_process(sources.spark, sources).distinct()
+    }
+    paying, reported = report_process.distinct(), stack_named(digests, "source")
     return join_skewed(paying, reported, "ReportProcessKey").drop("ReportProcessKey")

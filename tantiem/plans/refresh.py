@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from tantiem.functions.money import total
 from tantiem.marts.facts import FactLookups
-from tantiem.marts.staging import PROCESS_KEY, staging_from_sources
+from tantiem.marts.staging import PROCESS_KEY, staging_from_sources, stg_report_process
 from tantiem.operators.pruning import join_semi, near_keys
 from tantiem.operators.shape import inline_rows, project, stack
-from tantiem.plans.digests import changed_processes, digest, input_digests
+from tantiem.plans.digests import changed_processes, digest, input_digests, lookup_digests
 from tantiem.plans.facts import FACT_SOURCES, FACTS, Fact
 from tantiem.session import run_together
 from tantiem.sources import Sources, of_years, years_in
@@ -49,16 +49,26 @@ def refresh_facts(
     """
     sources, warehouse = Sources(spark, source_dir, case_blind), Warehouse(spark, warehouse_dir)
     sources.verify(FACT_SOURCES)
-    steps = [partial(_Refresh, fact, sources, warehouse, compare_all) for fact in FACTS]
+    # Both facts rest on these, and need the first again for each comparison and each load.
+    report_process = materialize(stg_report_process(spark, sources), "report-process")
+    looked_up = materialize(lookup_digests(sources, report_process), "lookup-digests")
+    steps = [
+        partial(_Refresh, fact, sources, warehouse, report_process, looked_up, compare_all)
+        for fact in FACTS
+    ]
     refreshes, states = run_together(spark, steps), []
     for fact, refresh in zip(FACTS, refreshes):
         log.info("%s: %s", fact.table, refresh.actions)
         rows = [(fact.source, *each, None, 0) for each in refresh.actions.items()]
         schema = {"fact": TEXT, "load_year": INT, "action": TEXT, "state": TEXT, "amount": INT}
-        states += [inline_rows(spark, rows, schema), *_amounts(fact, warehouse, "before")]
+        before = _amounts(fact, warehouse, "before", refresh.years(RELOADED))
+        states += [inline_rows(spark, rows, schema), *before]
     run_together(spark, [refresh.carry_out for refresh in refreshes])
-    states += [rows for fact in FACTS for rows in _amounts(fact, warehouse, "after")]
-    when = {state: F.col("state") == state for state in ("before", "after")}
+    for fact, refresh in zip(FACTS, refreshes):
+        states += _amounts(fact, warehouse, "after", refresh.years(LOADED, RELOADED))
+        # A kept year has the same files before and after, so one reading counts for both.
+        states += _amounts(fact, warehouse, KEPT, refresh.years(KEPT))
+    when = {state: F.col("state").isin(state, KEPT) for state in ("before", "after")}
     years = stack(states).groupBy("fact", "load_year")
     return years.agg(
         F.max("action").alias("action"),
@@ -70,11 +80,21 @@ def refresh_facts(
 class _Refresh:
     """The ``actions`` that one fact needs, by year. Working them out changes no table."""
 
-    def __init__(self, fact: Fact, sources: Sources, warehouse: Warehouse, compare_all: bool):
+    def __init__(
+        self,
+        fact: Fact,
+        sources: Sources,
+        warehouse: Warehouse,
+        report_process: DataFrame,
+        looked_up: DataFrame,
+        compare_all: bool,
+    ):
         self._fact, self._sources, self._warehouse = fact, sources, warehouse
+        self._report_process = report_process
         self._table = warehouse.table(fact.table)
         self._inputs = warehouse.table(f"{fact.table}_inputs")
-        self._digests = digests = materialize(input_digests(fact, sources), "input-digests")
+        digests = materialize(input_digests(fact, sources, looked_up), "input-digests")
+        self._digests = digests
 
         self.actions = dict.fromkeys(years_in(digests), LOADED)
         loaded, marks = self._table.folder_counts(), {} if compare_all else self._inputs.progress()
@@ -89,9 +109,13 @@ class _Refresh:
             stale += self._stale(self._touched, among)
         self.actions |= dict.fromkeys(stored, KEPT) | dict.fromkeys(stale, RELOADED)
 
+    def years(self, *actions: str) -> list[int]:
+        """The years that get any of these actions."""
+        return [year for year, action in self.actions.items() if action in actions]
+
     def carry_out(self) -> None:
         """Store the years that are due, and only then the digests that vouch for them."""
-        if due := [year for year, action in self.actions.items() if action != KEPT]:
+        if due := self.years(LOADED, RELOADED):
             lines = self._sources.read(self._fact.source)
             self._fact.store(self._warehouse, lines, self._lookups(due), due)
         else:
@@ -117,7 +141,7 @@ class _Refresh:
         return [year for year in years if wanted.get(year) != found.get(year)]
 
     def _lookups(self, years: list[int]) -> FactLookups:
-        return self._fact.lookups(staging_from_sources(self._sources, years))
+        return self._fact.lookups(staging_from_sources(self._sources, years, self._report_process))
 
     def _signature(self, year: int) -> int:
         """A number for a year's present files and for the way in which codes are compared."""
@@ -125,8 +149,9 @@ class _Refresh:
         return int(hashlib.sha256(state.encode()).hexdigest()[:15], 16)
 
 
-def _amounts(fact: Fact, warehouse: Warehouse, state: str) -> list[DataFrame]:
-    if not (table := warehouse.table(fact.table)).exists():
+def _amounts(fact: Fact, warehouse: Warehouse, state: str, years: list[int]) -> list[DataFrame]:
+    if not years:
         return []
+    stored = warehouse.table(fact.table).read_partitions(years)
     labels = {"fact": repr(fact.source), "state": repr(state)}
-    return [project(table.read(), **labels, load_year="load_year", amount=fact.net)]
+    return [project(stored, **labels, load_year="load_year", amount=fact.net)]

@@ -1,5 +1,7 @@
 """What a refresh rebuilds, and that it ends with the facts of a full load all the same."""
 
+from functools import partial
+
 import pytest
 
 from tantiem import plans
@@ -20,7 +22,7 @@ from tests.ledger import (
     report_work,
     reservation,
 )
-from tests.support import assert_same_table, rows_of, run_sql
+from tests.support import assert_same_table, rows_of, rows_read, run_sql
 
 # Process 3 pays on the reports of process 1, from the year before.
 YEAR_OF = {1: 2016, 2: 2016, 3: 2017, 4: 2017}
@@ -43,11 +45,11 @@ def delivery(**added):
 @pytest.fixture
 def refresh(spark, sources_of, warehouse, monkeypatch):
     """Refresh from some tables; return the years' actions and the processes of each fact join."""
-    joined, build = [], facts.build_payment_fact
+    joined = []
 
-    def watch(lines, usages):
+    def watch(join, lines, usages):
         joined.append({key for key, in rows_of(lines, "processkey")})
-        return build(lines, usages)
+        return join(lines, usages)
 
     def run(tables, **options):
         joined.clear()
@@ -58,7 +60,9 @@ def refresh(spark, sources_of, warehouse, monkeypatch):
             assert_same_table(warehouse.table(PAYMENT_FACT).read(), expected)
         return [action for _, action in rows_of(result, "load_year", "action")], list(joined)
 
-    monkeypatch.setattr(facts, "build_payment_fact", watch)
+    # Lines are joined by the first to be compared, and by the second to be stored.
+    for name in ("build_payment_fact", "join_by_report"):
+        monkeypatch.setattr(facts, name, partial(watch, getattr(facts, name)))
     run(delivery())
     return run
 
@@ -119,3 +123,23 @@ def test_a_restart_moves_the_view_that_a_stop_left_behind(spark, warehouse, refr
     assert spark.table("left_behind.payment_fact").count() == 4
     assert refresh(later) == (["kept", "kept"], [{3, 4}])
     assert spark.table("left_behind.payment_fact").count() == 5
+
+
+def test_what_both_facts_rest_on_and_a_kept_year_are_read_once(
+    spark, sources_of, warehouse, written_plans
+):
+    odd = [payment(processkey=None), payment(processkey=4, amount=None), payment(processkey=4)]
+    held = [reservation(load_year=2016), reservation(processkey=None, load_year=2015)]
+    plans.refresh_facts(spark, sources_of(**delivery(reservations=held)), warehouse.root)
+    written_plans.clear()
+    later = delivery(reservations=held, payments=odd, process_records=[analogy(3, None)])
+    result = plans.refresh_facts(spark, sources_of(**later), warehouse.root)
+    assert rows_of(result) == [
+        ("payments", 2016, "kept", 2, 2, 140, 140),
+        ("payments", 2017, "reloaded", 2, 5, 140, 280),
+        ("reservations", 2015, "kept", 0, 0, 0, 0),
+        ("reservations", 2016, "kept", 1, 1, 40, 40),
+    ]
+    assert rows_read(result) == 2 + (2 + 5) + 1
+    assert sum("EqualTo(kind,analogy)" in plan for plan in written_plans.values()) == 1
+    assert sum("xxhash64(report_rows" in plan for plan in written_plans.values()) == 1
