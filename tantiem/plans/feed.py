@@ -12,7 +12,7 @@ from tantiem.marts.star import Build
 from tantiem.plans.catalogue import catalogue_table, copy_catalogue_kind
 from tantiem.session import run_together
 from tantiem.sources import Sources
-from tantiem.storage import Warehouse
+from tantiem.storage import Warehouse, materialize
 from tantiem.storage.layout import in_key_order
 
 FEED_FACT = fact_feed_payments.__name__
@@ -47,6 +47,8 @@ def _store_fact(sources: Sources, warehouse: Warehouse) -> None:
         copy_catalogue_kind(sources, warehouse, "holder_name")
     holders = map_feed_holders(sources.read("catalogue_records", "holder_link"), names.read())
     works = feed_work_map(sources.spark, sources)
+    # Each map is searched for hot keys before it is joined, which would repeat its own joins.
+    works, holders = materialize(works, "feed-works"), materialize(holders, "feed-holders")
     fact = build_feed_fact(sources.read("feed_payments"), works, holders)
     warehouse.table(FEED_FACT).replace(fact)
 
